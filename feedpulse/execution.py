@@ -8,7 +8,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -59,6 +59,16 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def with_computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that a later filter will mention several times.
+
+    Catalyst pushes a filter through ``withColumns`` by pasting in each column's expression at
+    every mention. It cannot do so through a generator, so these come from a one-row ``inline``.
+    """
+    row = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return df.select("*", F.inline_outer(F.array(row)))
+
+
 def stack(*frames: DataFrame) -> DataFrame:
     """All rows of the frames, matched by column name; a column a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -6,10 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
 def array_mean(values: Column) -> Column:
     """The mean, null for an empty array. Summing offsets keeps it exact for equal values."""
     origin = F.get(values, 0)

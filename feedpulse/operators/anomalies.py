@@ -13,7 +13,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.execution import broadcast_if_small, literal_table
+from feedpulse.execution import broadcast_if_small, literal_table, with_computed_once
 from feedpulse.functions.arrays import array_mean, array_sd, sorted_quantile
 from feedpulse.functions.metrics import deviation
 from feedpulse.functions.text import fixed_point, percent
@@ -75,17 +75,15 @@ def with_baseline(
 
 def with_statistics(points: DataFrame) -> DataFrame:
     """Add the baseline's quartiles ``q25`` and ``q75``, its ``mean`` and its ``sd``."""
-    baseline = F.col("baseline")
-    return (
-        points.withColumn("baseline", F.sort_array(baseline))
-        .withColumns(
-            {
-                "q25": sorted_quantile(baseline, 0.25),
-                "q75": sorted_quantile(baseline, 0.75),
-                "mean": array_mean(baseline),
-            }
-        )
-        .withColumn("sd", array_sd(baseline, F.col("mean")))
+    ordered = F.col("ordered")
+    points = with_computed_once(
+        points, ordered=F.sort_array("baseline"), mean=array_mean(F.col("baseline"))
+    )
+    return with_computed_once(
+        points,
+        q25=sorted_quantile(ordered, 0.25),
+        q75=sorted_quantile(ordered, 0.75),
+        sd=array_sd(ordered, F.col("mean")),
     )
 
 
@@ -105,18 +103,22 @@ def with_verdict(points: DataFrame) -> DataFrame:
     return banded.withColumn("is_alert", F.coalesce(outside, F.lit(False)))
 
 
+def judge(points: DataFrame) -> DataFrame:
+    """Statistics and verdict for points that have their baseline and their rule."""
+    return with_verdict(with_statistics(points))
+
+
 def score(buckets: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Judge every bucket by every rule, separately per ``by`` value."""
     points = with_rules(to_long(buckets, [*by, "ts"], METRICS), rules)
-    points = with_baseline(points, [*by, "metric"], "ts", {rule.n for rule in rules})
-    return with_verdict(with_statistics(points))
+    return judge(with_baseline(points, [*by, "metric"], "ts", {rule.n for rule in rules}))
 
 
 def score_series(points: DataFrame, rule: Rule, by: Sequence[str], order: str) -> DataFrame:
     """Judge many series of one metric, such as one per post or per user, by one rule."""
     settings = {"detector": F.lit(rule.detector), "n": F.lit(rule.n), "a": F.lit(rule.a)}
     points = points.withColumns({"value": F.col(rule.metric).cast("double"), **settings})
-    return with_verdict(with_statistics(with_baseline(points, by, order, [rule.n])))
+    return judge(with_baseline(points, by, order, [rule.n]))
 
 
 def with_display_bands(scored: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.metrics import action_counts, ctr
+from feedpulse.functions.metrics import action_counts, ctr, totals
 from feedpulse.functions.times import QUARTER_HOUR, clock_label, period_start, utc_date
 
 METRICS = ("users_lenta", "likes", "views", "ctr", "users_mes", "messages_sent")
@@ -38,6 +38,11 @@ def per_user(events: DataFrame, *keys: Column | str) -> DataFrame:
     return events.groupBy(*keys, "is_feed", "user_id").agg(*event_counts())
 
 
+def merged(users: DataFrame) -> DataFrame:
+    """Add up first steps that were taken apart, such as those of several micro-batches."""
+    return users.groupBy("ts", "is_feed", "user_id").agg(*totals("likes", "views", "messages_sent"))
+
+
 def per_bucket(users: DataFrame, *keys: Column | str) -> DataFrame:
     """Second step: the five count metrics per key, from one row per key, log and user."""
     is_feed, one_user = F.col("is_feed"), F.col("user_id").isNotNull().cast("long")

@@ -29,11 +29,12 @@ MEASURES = ("views", "likes", "messages_received", "messages_sent", "users_recei
 CUBE_SCHEMA = "event_date date, dimension string, dimensions_value string, " + ", ".join(
     f"{measure} bigint" for measure in MEASURES
 )
+FACT_SCHEMA = (
+    "event_date date, user_id bigint, gender int, age int, os string, receiver_id bigint, "
+    "time timestamp, views bigint, likes bigint, messages bigint"
+)
 
 _USER_DAY = ("event_date", "user_id", *PROFILE)
-_FACT_SCHEMA = "event_date date, user_id bigint, gender int, age int, os string, time timestamp"
-FEED_FACT_SCHEMA = f"{_FACT_SCHEMA}, views bigint, likes bigint"
-MESSAGE_FACT_SCHEMA = f"{_FACT_SCHEMA}, receiver_id bigint, messages bigint"
 
 
 class Facts(NamedTuple):
@@ -53,10 +54,21 @@ class Facts(NamedTuple):
         )
         return cls(feed_facts, _message_facts(messages))
 
-    def compacted(self) -> Facts:
-        """The same facts in one row per user-day, and per receiver for messages."""
-        pairs = self.messages.groupBy(*_USER_DAY, "receiver_id")
-        return Facts(_feed_days(self.feed), pairs.agg(_last_time(), *totals("messages")))
+    @classmethod
+    def of_rows(cls, rows: DataFrame) -> Facts:
+        """The reverse of ``rows``."""
+        is_message = F.col("receiver_id").isNotNull()
+        return cls(rows.where(~is_message), rows.where(is_message))
+
+    def rows(self) -> DataFrame:
+        """Both kinds of fact in one table, in which only the messages have a receiver."""
+        return stack(self.feed, self.messages)
+
+
+def compacted(fact_rows: DataFrame) -> DataFrame:
+    """The same facts in one row per date, user, profile and receiver."""
+    grouped = fact_rows.groupBy(*_USER_DAY, "receiver_id")
+    return grouped.agg(_last_time(), *totals("views", "likes", "messages"))
 
 
 def message_activity(messages: DataFrame) -> DataFrame:

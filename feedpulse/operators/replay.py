@@ -45,7 +45,7 @@ def replay_polls(events: DataFrame, rules: Sequence[anomalies.Rule]) -> DataFram
         .where("has_own_bucket")
         .withColumn("ts", F.timestamp_seconds(F.col("poll") * QUARTER_HOUR))
     )
-    return anomalies.with_verdict(anomalies.with_statistics(points))
+    return anomalies.judge(points)
 
 
 def _additions(events: DataFrame) -> DataFrame:

@@ -104,16 +104,24 @@ def daily_actions_by_segment(feed: DataFrame, attributes: Sequence[str]) -> Data
     return members.groupBy("segment", "event_date").agg(*totals("actions"))
 
 
-def hourly_load(feed: DataFrame, days: DateRange, attributes: Sequence[str] = ()) -> DataFrame:
+def hourly_load(
+    feed: DataFrame,
+    days: DateRange,
+    attributes: Sequence[str] = (),
+    always: Sequence[str] = (EVERYONE,),
+) -> DataFrame:
     """Feed actions in every hour of ``days``, for everyone and for each attribute value.
 
-    Gives ``series``, ``ts``, ``hour_index`` (from 0) and ``actions``, partitioned by series.
+    Gives ``series``, ``ts``, ``hour_index`` (from 0) and ``actions``, partitioned by series. The
+    series named in ``always`` are there even if they have no actions at all.
     """
-    hour_index = period_index("time", HOUR) - epoch_seconds(days.first) // HOUR
-    cells = _action_counts(days.select(feed), hour_index.cast("int").alias("hour_index"), attributes)
-    anchor = literal_table(feed.sparkSession, [(EVERYONE, 0)], "series string, hour_index int")
+    hour = (period_index("time", HOUR) - epoch_seconds(days.first) // HOUR).cast("int")
+    cells = _action_counts(days.select(feed), hour.alias("hour_index"), attributes)
+    anchors = literal_table(
+        feed.sparkSession, [(name, 0) for name in always], "series string, hour_index int"
+    )
     points = (
-        stack(_by_segment(cells, "series", attributes), anchor)
+        stack(_by_segment(cells, "series", attributes), anchors)
         .groupBy("series", "hour_index")
         .agg(*totals("actions"))
     )

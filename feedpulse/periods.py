@@ -86,3 +86,8 @@ class Delivery:
 def yesterday(run_date: date) -> date:
     """The last complete day that a job started on ``run_date`` can report."""
     return run_date - timedelta(days=1)
+
+
+def settled_history(first: date, run_date: date) -> DateRange:
+    """The days that models learn from. Yesterday is left out, as its late rows are still due."""
+    return DateRange(first, run_date - timedelta(days=2))

@@ -73,15 +73,13 @@ def export_load(
     Broken lines go to ``quarantine`` unchanged. A delivery holds only part of each date, so rows
     are appended, and ``line_id`` keeps a rerun from adding any twice. Returns the stored table.
     """
-    if log not in LOGS:
-        raise ValueError(f"unknown log {log!r}; the logs are {', '.join(LOGS)}")
     folder = output_folder(spark, output_dir)
     lines = exports.lines_of(read_table(spark, data_dir, EXPORT_LINES), log)
     path = f"{folder}/exported_{log}"
     table = Table(spark, path, exports.typed_schema(log), ["event_date"], bulky=True)
     table.append_new(exports.typed_rows(lines, log), key=["event_date", "line_id"])
     _quarantine(spark, folder).append_new(exports.broken_lines(lines), key=["line_id"])
-    return table.read()
+    return table.read().drop("event_date")
 
 
 def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:

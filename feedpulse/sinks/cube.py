@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.execution import materialize
 from feedpulse.operators import cube
-from feedpulse.sinks.tables import Table
+from feedpulse.sinks.tables import Table, event_dates
 
 
 def cube_table(spark: SparkSession, output_dir: str, name: str = "daily_cube") -> Table:
@@ -26,16 +24,11 @@ def merge_late_facts(table: Table, late: cube.Facts, facts: cube.Facts) -> DataF
     different are rewritten, which also drops their vanished cells. Merging the same facts again
     writes nothing. Returns the cells that were added or changed.
     """
-    affected = _dates(cube.dates_affected_by(late, facts))
+    affected = event_dates(cube.dates_affected_by(late, facts))
     fresh = materialize(cube.cube_of_dates(facts, affected))
     stored = table.read().where(F.col("event_date").isin(*affected))
     changes = materialize(cube.differences(fresh, stored))
-    changed = _dates(changes)
+    changed = event_dates(changes)
     if changed:
         table.replace_partitions(fresh.where(F.col("event_date").isin(*changed)))
     return changes.dropna(subset=cube.MEASURES)
-
-
-def _dates(rows: DataFrame) -> list[date]:
-    """The distinct dates, as literals that let a scan skip all other partitions."""
-    return [row.event_date for row in rows.select("event_date").distinct().collect()]

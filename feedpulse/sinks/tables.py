@@ -5,8 +5,9 @@ Neither ever clears its folder. Both assume one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +37,13 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows, with the declared columns in their order; none for a new table."""
-        self.create()
-        declared = StructType.fromDDL(self.schema)
-        return self.spark.read.schema(declared).parquet(self.path).select(*declared.names)
+        return self._read([self.path] if _exists(self.spark, self.path) else [])
+
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows with these values in the first partition column, listing no other folder."""
+        wanted = {f"{self.partition_by[0]}={value}" for value in values}
+        stored = _children(self.spark, self.path)
+        return self._read([f"{self.path}/{name}" for name in stored if name in wanted])
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and leave all others as they are."""
@@ -52,6 +57,13 @@ class Table:
         unseen = rows.join(self.read().select(*key), list(key), "left_anti")
         self._writer(unseen).mode("append").parquet(self.path)
 
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], self.schema)
+        declared = StructType.fromDDL(self.schema)
+        reader = self.spark.read.schema(declared).option("basePath", self.path)
+        return reader.parquet(*folders).select(*declared.names)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.to(StructType.fromDDL(self.schema))
         if self.bulky or not self.partition_by:
@@ -75,26 +87,24 @@ class SnapshotTable:
 
     def read(self, must_exist: bool = False) -> DataFrame:
         """The latest published rows; none for a new table."""
-        published = self._versions("/_SUCCESS")
-        if published:
-            return self.spark.read.schema(self.schema).parquet(self._folder(max(published)))
+        for version in sorted(self._versions(), reverse=True):
+            if _exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
+                return self.spark.read.schema(self.schema).parquet(self._folder(version))
         if must_exist:
             raise FileNotFoundError(f"nothing has been published to {self.path}")
         return literal_table(self.spark, [], self.schema)
 
     def publish(self, rows: DataFrame) -> None:
-        version = max(self._versions(""), default=0) + 1
         writer = rows.to(StructType.fromDDL(self.schema)).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(version))
+        writer.parquet(self._folder(max(self._versions(), default=0) + 1))
 
-    def _folder(self, version: int | str) -> str:
+    def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"
 
-    def _versions(self, marker: str) -> list[int]:
-        pattern, file_system = _locate(self.spark, self._folder("*") + marker)
-        found = (status.getPath().toString() for status in file_system.globStatus(pattern) or [])
-        return [int(path.removesuffix(marker).rpartition("=")[2]) for path in found]
+    def _versions(self) -> list[int]:
+        names = (name.partition("=") for name in _children(self.spark, self.path))
+        return [int(number) for label, _, number in names if label == "version"]
 
 
 def store_result(rows: DataFrame, path: str, run: object) -> DataFrame:
@@ -105,7 +115,28 @@ def store_result(rows: DataFrame, path: str, run: object) -> DataFrame:
     schema = f"{rows.schema.toNullable().toDDL()}, run string"
     table = Table(rows.sparkSession, path, schema, ["run"], bulky=True)
     table.replace_partitions(rows.withColumn("run", F.lit(str(run))))
-    return table.read().where(F.col("run") == str(run)).drop("run")
+    return table.read_partitions([run]).drop("run")
+
+
+def read_result(spark: SparkSession, path: str, run: object) -> DataFrame:
+    """What ``store_result`` stored for a run; it is an error if there is nothing."""
+    return spark.read.parquet(f"{path}/run={run}")
+
+
+def event_dates(rows: DataFrame) -> list[date]:
+    """The distinct dates of some rows, as literals that let a scan skip all other partitions."""
+    return [row.event_date for row in rows.select("event_date").distinct().collect()]
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    path, file_system = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def _children(spark: SparkSession, location: str) -> list[str]:
+    path, file_system = _locate(spark, location)
+    found = file_system.listStatus(path) if file_system.exists(path) else []
+    return [status.getPath().getName() for status in found]
 
 
 def _locate(spark: SparkSession, location: str):

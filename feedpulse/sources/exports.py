@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.execution import with_computed_once
 from feedpulse.sources.schemas import COLUMNS, LOGS, ddl
 from feedpulse.sources.tables import with_event_date
 
@@ -28,6 +29,8 @@ def typed_schema(log: str) -> str:
 
 
 def lines_of(lines: DataFrame, log: str) -> DataFrame:
+    if log not in LOGS:
+        raise ValueError(f"unknown log {log!r}; the logs are {', '.join(LOGS)}")
     return lines.where(F.col("log_name") == log)
 
 
@@ -51,20 +54,16 @@ def broken_lines(lines: DataFrame) -> DataFrame:
 
 def typed_rows(lines: DataFrame, log: str) -> DataFrame:
     """The good lines of one log as typed rows, with their ``line_id`` and ``event_date``."""
-    row = F.struct(
-        *(
-            _typed(F.get("fields", position), data_type).alias(name)
-            for position, (name, data_type) in enumerate(COLUMNS[log].items())
-        )
+    columns = (
+        _typed(F.get("fields", position), data_type).alias(name)
+        for position, (name, data_type) in enumerate(COLUMNS[log].items())
     )
-    # A filter would be pushed below the split and repeat it for every check; a generator is not.
-    row_if_good = F.when(_first_fault(log).isNull(), F.array(row))
-    rows = _with_fields(lines_of(lines, log)).select("line_id", F.inline(row_if_good))
-    return with_event_date(rows)
+    good = _with_fields(lines_of(lines, log)).where(_first_fault(log).isNull())
+    return with_event_date(good.select("line_id", *columns))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", F.split("raw_line", "\t", _SPLIT_LIMIT))
+    return with_computed_once(lines, fields=F.split("raw_line", "\t", _SPLIT_LIMIT))
 
 
 def _first_fault(log: str) -> Column:
