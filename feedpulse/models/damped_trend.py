@@ -59,10 +59,14 @@ class Smoother:
         return np.roll(np.stack(np.broadcast_arrays(*self._upcoming)), self._hours, axis=0)
 
 
-def straight_lines(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The least-squares line of each series along the last axis: intercept, slope and values."""
+def straight_lines(counts: np.ndarray, seasonal: bool) -> tuple[np.ndarray, ...]:
+    """The least-squares line of each series along the last axis: intercept, slope and values.
+
+    With ``seasonal``, hours are compared only with the same hour of other days, so that busy
+    evenings after quiet mornings do not pass for growth.
+    """
     hours = np.arange(counts.shape[-1])
-    centred = hours - hours.mean()
+    centred = hours - (mean_season(hours)[hours % PERIOD] if seasonal else hours.mean())
     slope = (counts * centred).sum(axis=-1) / np.square(centred).sum()
     intercept = counts.mean(axis=-1) - slope * hours.mean()
     return intercept, slope, np.asarray(intercept)[..., None] + np.multiply.outer(slope, hours)
@@ -78,7 +82,8 @@ def mean_season(values: np.ndarray) -> np.ndarray:
 def trace(counts: np.ndarray, damping: float, weights: Sequence[float]) -> dict[str, np.ndarray]:
     """Each hour's one-step prediction and new state, from given weights and a state of zeros."""
     smoother, steps = Smoother(damping, weights), []
-    for count, line in zip(counts.tolist(), straight_lines(counts)[2].tolist()):
+    _, _, lines = straight_lines(counts, seasonal=False)
+    for count, line in zip(counts.tolist(), lines.tolist()):
         fitted = line + smoother.expected()
         smoother.observe(count - line)
         steps.append((fitted, smoother.level, smoother.slope, smoother.latest_offset))
@@ -91,7 +96,7 @@ def fit(counts: np.ndarray, dampings: Sequence[float]) -> dict[str, np.ndarray]:
     The global trend is the least-squares line, and the weights minimize the squared one-step
     errors, found on a coarse grid that is then refined around its best point.
     """
-    intercept, slope, line = straight_lines(counts)
+    intercept, slope, line = straight_lines(counts, seasonal=True)
     around_line = counts - line
     hours = around_line.T[:, :, None, None]
     season = mean_season(around_line)[:, :, None, None]

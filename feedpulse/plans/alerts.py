@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -73,7 +73,8 @@ def alert_poll(
     latest_day = scored.where(times.utc_date("ts") == times.utc_date("latest"))
     charts = latest_day.join(verdicts.where("is_alert").select("metric"), "metric", "left_semi")
     folder = output_folder(spark, output_dir)
-    store_result(charts.select(*_CHART), f"{folder}/alert_charts", f"{now:%Y-%m-%dT%H%M}")
+    due = now - timedelta(seconds=int(now.timestamp()) % times.QUARTER_HOUR)
+    store_result(charts.select(*_CHART), f"{folder}/alert_charts", f"{due:%Y-%m-%dT%H%M}")
     outbox.post(anomalies.alert_messages(verdicts), folder)
     return verdicts.select(*_POINT, *_VERDICT)
 

@@ -210,6 +210,12 @@ rated AS (
                   / nullif(sum(views) FILTER (is_control) OVER test, 0) AS control_ctr
     FROM so_far WINDOW test AS (PARTITION BY experiment, through_date)
 )
-SELECT experiment, through_date, n_a, n_b, control_ctr, t, df, p_value
-FROM ({welch("rated", "likes - control_ctr * views", "experiment, through_date, control_ctr")})
+SELECT sizes.*, t, df, p_value
+FROM (
+    SELECT experiment, through_date, count(*) FILTER (is_a) AS n_a,
+           count(*) FILTER (NOT is_a) AS n_b, control_ctr
+    FROM rated GROUP BY ALL
+) AS sizes
+JOIN ({welch("rated", "likes - control_ctr * views", "experiment, through_date")})
+USING (experiment, through_date)
 """
