@@ -22,7 +22,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
             if path.exists():
                 files = path / "**" / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def to_pandas(result: DataFrame | pa.Table) -> pd.DataFrame:
