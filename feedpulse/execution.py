@@ -52,6 +52,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if max_rows <= MAX_BROADCAST_ROWS else df
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores, evenly or by ``keys``, ahead of work that outweighs their size.
+
+    Adaptive execution sizes tasks by bytes, and would hand a thousand model fits to one core.
+    """
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of job parameters that lives in the plan and needs no Python worker to scan."""
     struct = StructType.fromDDL(schema)

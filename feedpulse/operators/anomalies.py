@@ -7,14 +7,14 @@ standard deviations around its mean. A null value or an undefined band never ale
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedpulse.execution import broadcast_if_small, literal_table, with_computed_once
-from feedpulse.functions.arrays import array_mean, array_sd, sorted_quantile
+from feedpulse.functions.arrays import sorted_quantile
 from feedpulse.functions.metrics import deviation
 from feedpulse.functions.text import fixed_point, percent
 from feedpulse.functions.times import QUARTER_HOUR, clock_label, period_index, utc_date
@@ -56,37 +56,38 @@ def rules_from(table: DataFrame) -> list[Rule]:
     return rules
 
 
-def with_rules(points: DataFrame, rules: Sequence[Rule], on: Sequence[str] = ("metric",)):
+def with_rules(
+    points: DataFrame, rules: Sequence[Rule], on: Sequence[str] = ("metric",)
+) -> DataFrame:
     """Give each point the ``detector``, ``n`` and ``a`` of every rule that matches it."""
     table = literal_table(points.sparkSession, map(astuple, rules), _RULE_SCHEMA)
     return points.join(broadcast_if_small(table, len(rules)), list(on))
 
 
-def with_baseline(
-    points: DataFrame, by: Sequence[str], order: str, lengths: Collection[int]
-) -> DataFrame:
-    """Add each point's ``baseline`` array. ``lengths`` lists the values that ``n`` takes."""
-    in_order = Window.partitionBy(*by).orderBy(order)
-    baseline = _for_own_n(
-        lengths, lambda n: F.collect_list("value").over(in_order.rowsBetween(-n, -1))
-    )
-    return points.withColumn("baseline", baseline)
+def baseline_aggregates(value: Column) -> dict[str, Column]:
+    """What the detectors need to know of a baseline, for use over a window or a group."""
+    return {"baseline": F.collect_list(value), "mean": F.avg(value), "sd": F.stddev_samp(value)}
 
 
-def with_statistics(points: DataFrame) -> DataFrame:
-    """Add the baseline's quartiles ``q25`` and ``q75``, its ``mean`` and its ``sd``."""
+def with_quartiles(points: DataFrame) -> DataFrame:
+    """Add the baseline's linearly interpolated quartiles, ``q25`` and ``q75``."""
     ordered = F.col("ordered")
-    points = with_computed_once(
-        points, ordered=F.sort_array("baseline"), mean=array_mean(F.col("baseline"))
-    )
-    return with_computed_once(
-        points,
-        q25=sorted_quantile(ordered, 0.25),
-        q75=sorted_quantile(ordered, 0.75),
-        sd=array_sd(ordered, F.col("mean")),
+    return with_computed_once(points, ordered=F.sort_array("baseline")).withColumns(
+        {"q25": sorted_quantile(ordered, 0.25), "q75": sorted_quantile(ordered, 0.75)}
     )
 
 
+def with_baseline(
+    points: DataFrame, by: Sequence[str], order: str, lengths: Collection[int]
+) -> DataFrame:
+    """Add each point's baseline and its statistics. ``lengths`` lists the values of ``n``."""
+    in_order = Window.partitionBy(*by).orderBy(order)
+    previous = {n: in_order.rowsBetween(-n, -1) for n in lengths or [1]}
+    aggregates = baseline_aggregates(F.col("value"))
+    statistics = {name: _over_own_frame(value, previous) for name, value in aggregates.items()}
+    return with_quartiles(points.withColumns(statistics))
+
+
 def with_verdict(points: DataFrame) -> DataFrame:
     """From the statistics and the rule, add ``low``, ``up``, ``deviation`` and ``is_alert``."""
     value, q25, q75, mean = (F.col(name) for name in ("value", "q25", "q75", "mean"))
@@ -103,22 +104,22 @@ def with_verdict(points: DataFrame) -> DataFrame:
     return banded.withColumn("is_alert", F.coalesce(outside, F.lit(False)))
 
 
-def judge(points: DataFrame) -> DataFrame:
-    """Statistics and verdict for points that have their baseline and their rule."""
-    return with_verdict(with_statistics(points))
-
-
 def score(buckets: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Judge every bucket by every rule, separately per ``by`` value."""
-    points = with_rules(to_long(buckets, [*by, "ts"], METRICS), rules)
-    return judge(with_baseline(points, [*by, "metric"], "ts", {rule.n for rule in rules}))
+    return score_points(to_long(buckets, [*by, "ts"], METRICS), rules, by)
+
+
+def score_points(points: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
+    """``score`` for buckets that come as ``metric``, ``ts`` and ``value`` rows."""
+    lengths = {rule.n for rule in rules}
+    return with_verdict(with_baseline(with_rules(points, rules), [*by, "metric"], "ts", lengths))
 
 
 def score_series(points: DataFrame, rule: Rule, by: Sequence[str], order: str) -> DataFrame:
     """Judge many series of one metric, such as one per post or per user, by one rule."""
-    settings = {"detector": F.lit(rule.detector), "n": F.lit(rule.n), "a": F.lit(rule.a)}
-    points = points.withColumns({"value": F.col(rule.metric).cast("double"), **settings})
-    return judge(with_baseline(points, by, order, [rule.n]))
+    points = points.withColumn("value", F.col(rule.metric).cast("double"))
+    settings = {"detector": F.lit(rule.detector), "a": F.lit(rule.a)}
+    return with_verdict(with_baseline(points, by, order, [rule.n]).withColumns(settings))
 
 
 def with_display_bands(scored: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -128,18 +129,17 @@ def with_display_bands(scored: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     over the latest ones, the upper around the bucket. Sigma bands are shown as they are.
     """
     day = Window.partitionBy("metric", utc_date("ts")).orderBy("ts")
-    lengths = {rule.n for rule in rules if rule.detector == IQR}
-    smoothed = {
-        "low": lambda n: F.avg("low").over(day.rowsBetween(1 - n, 0)),
-        "up": lambda n: F.avg("up").over(day.rowsBetween(-(n // 2), (n - 1) // 2)),
+    lengths = {rule.n for rule in rules if rule.detector == IQR} or {1}
+    frames = {
+        "low": {n: day.rowsBetween(1 - n, 0) for n in lengths},
+        "up": {n: day.rowsBetween(-(n // 2), (n - 1) // 2) for n in lengths},
     }
-    is_sigma = F.col("detector") == SIGMA
-    return scored.withColumns(
-        {
-            f"display_{bound}": F.when(is_sigma, F.col(bound)).otherwise(_for_own_n(lengths, mean))
-            for bound, mean in smoothed.items()
-        }
-    )
+
+    def shown(bound: str) -> Column:
+        smoothed = _over_own_frame(F.avg(bound), frames[bound])
+        return F.when(F.col("detector") == IQR, smoothed).otherwise(F.col(bound))
+
+    return scored.withColumns({"display_low": shown("low"), "display_up": shown("up")})
 
 
 def outages(buckets: DataFrame, rules: Sequence[Rule], quarter_hours: range) -> DataFrame:
@@ -168,7 +168,7 @@ def alert_rates(buckets: DataFrame, candidates: Sequence[Rule]) -> DataFrame:
     """
     lengths = sorted({rule.n for rule in candidates})
     points = to_long(buckets, ["ts"], METRICS).withColumn("n", F.explode(F.lit(lengths)))
-    described = with_statistics(with_baseline(points, ["metric", "n"], "ts", lengths))
+    described = with_baseline(points, ["metric", "n"], "ts", lengths)
     rule = ["metric", "detector", "n", "a"]
     counts = (
         with_verdict(with_rules(described, candidates, on=["metric", "n"]))
@@ -183,35 +183,24 @@ def alert_rates(buckets: DataFrame, candidates: Sequence[Rule]) -> DataFrame:
     return rates.withColumn("alert_share", F.try_divide("alerts", "judged"))
 
 
-def alert_text() -> Column:
-    """The message for a scored bucket."""
-    return F.format_string(
+def alert_messages(scored: DataFrame) -> DataFrame:
+    """The alerting points with their outbox ``kind``, ``key`` and ``text``."""
+    bucket = F.concat_ws(" ", utc_date("ts").cast("string"), clock_label("ts"))
+    text = F.format_string(
         "Metric %s at %s UTC\nCurrent value: %s\nDeviation from the recent mean: %s",
         "metric",
-        _bucket_label(),
+        bucket,
         fixed_point(F.col("value"), 2),
         percent(100 * F.col("deviation")),
     )
+    message = {"kind": F.lit("alert"), "key": F.concat_ws(" ", "metric", bucket), "text": text}
+    return scored.where("is_alert").withColumns(message)
 
 
-def alert_messages(scored: DataFrame) -> DataFrame:
-    """One outbox row per alert, keyed by metric and bucket."""
-    return scored.where("is_alert").select(
-        F.lit("alert").alias("kind"),
-        F.concat_ws(" ", "metric", _bucket_label()).alias("key"),
-        "ts",
-        alert_text().alias("text"),
-    )
-
-
-def _bucket_label() -> Column:
-    return F.concat_ws(" ", utc_date("ts").cast("string"), clock_label("ts"))
-
-
-def _for_own_n(lengths: Collection[int], over_frame: Callable[[int], Column]) -> Column:
-    """Pick the window result for the row's own ``n``, since frame bounds must be constants."""
-    first, *others = sorted(lengths) or [1]
-    result = over_frame(first)
+def _over_own_frame(aggregate: Column, frames: Mapping[int, WindowSpec]) -> Column:
+    """The aggregate over the frame for the row's own ``n``; a frame's bounds must be constants."""
+    first, *others = sorted(frames)
+    result = aggregate.over(frames[first])
     for n in others:
-        result = F.when(F.col("n") == n, over_frame(n)).otherwise(result)
+        result = F.when(F.col("n") == n, aggregate.over(frames[n])).otherwise(result)
     return result

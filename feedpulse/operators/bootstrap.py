@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.execution import spread
 from feedpulse.functions.hashing import derived_seed
 from feedpulse.functions.metrics import pooled_ctr, totals
 from feedpulse.operators.significance import side_moments, with_welch
@@ -42,7 +43,7 @@ def poisson_replicates(units: DataFrame, seed: int, replicates: int = REPLICATES
                 yield _weighted_totals(of_arm, replicates).assign(**dict(zip(ARM, arm)))
 
     return (
-        cohorts.repartition(units.sparkSession.sparkContext.defaultParallelism)
+        spread(cohorts)
         .sortWithinPartitions(*ARM)
         .mapInPandas(weigh, _PARTIAL_SCHEMA)
         .groupBy(*ARM, "replicate")

@@ -8,8 +8,8 @@ else an unknown one. Every dimension of the cube therefore adds up to the same t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Collection, Sequence
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from feedpulse.execution import stack
 from feedpulse.functions.metrics import LIKE, VIEW, total, totals
 from feedpulse.functions.segments import dimension_values, known_age
-from feedpulse.functions.times import midnight
 from feedpulse.operators.audience import of_known_users
 from feedpulse.operators.profiles import PROFILE, by_recency
 from feedpulse.periods import DateRange
@@ -118,39 +117,38 @@ def cube(activity: DataFrame) -> DataFrame:
     return cells.groupBy(*CELL).agg(*totals(*MEASURES))
 
 
-def cube_of_range(facts: Facts, days: DateRange) -> DataFrame:
-    """The cube of a date range. Earlier feed rows only lend their profiles to receivers."""
-    # Dating all of them the eve of the range folds the history into one row per user and profile.
+def cube_of_range(facts: Facts, days: DateRange, earlier_profiles: DataFrame) -> DataFrame:
+    """The cube of a date range, given the users' profiles from before it, for its receivers."""
     eve = F.date_sub(F.lit(days.first), 1)
-    earlier = facts.feed.where((F.col("event_date") <= eve) & (F.col("time") < midnight(days.first)))
-    lenders = earlier.select(eve.alias("event_date"), "user_id", *PROFILE, "time")
-    activity = user_days(Facts(stack(days.select(facts.feed), lenders), days.select(facts.messages)))
-    return cube(activity.where(F.col("event_date") > eve))
+    lenders = earlier_profiles.withColumns({"event_date": eve, "time": F.col("profile_time")})
+    in_range = Facts(stack(days.select(facts.feed), lenders), days.select(facts.messages))
+    return cube(user_days(in_range).where(F.col("event_date") > eve))
 
 
-def cube_of_dates(facts: Facts, dates: Sequence[date]) -> DataFrame:
-    """The cube of scattered dates. Other dates are read only for their receivers' profiles."""
-    wanted = F.col("event_date").isin(*dates)
-    messages = facts.messages.where(wanted)
-    receivers = messages.select(F.col("receiver_id").alias("user_id")).distinct()
-    others = facts.feed.where(~wanted & (F.col("event_date") < F.lit(max(dates, default=None))))
-    lenders = _feed_days(others).join(receivers, "user_id", "left_semi")
-    activity = user_days(Facts(stack(facts.feed.where(wanted), lenders), messages))
-    return cube(activity.where(wanted))
+def cube_of_dates(facts: Facts, dates: Collection[date]) -> DataFrame:
+    """The cube of scattered dates. Feed rows of other dates only lend profiles to receivers."""
+    event_date = F.col("event_date")
+    wanted = event_date.isin(list(dates))
+    # Redating a whole gap to its last day folds it into one row per user and profile.
+    gap_end = F.when(wanted, event_date)
+    for day in sorted(dates):
+        if day == date.min or day - timedelta(days=1) not in dates:
+            gap_end = gap_end.when(event_date < day, F.date_sub(F.lit(day), 1))
+    feed = facts.feed.where(event_date <= F.lit(max(dates, default=None)))
+    folded = Facts(feed.withColumn("event_date", gap_end), facts.messages.where(wanted))
+    return cube(user_days(folded).where(wanted))
 
 
-def dates_affected_by(late: Facts, facts: Facts) -> DataFrame:
-    """The dates whose cells may change now that ``late`` has become part of ``facts``.
+def receipts_after(late_feed: DataFrame, message_facts: DataFrame) -> DataFrame:
+    """The dates on which users received messages after a late feed row of theirs.
 
-    Besides its own date, a late feed row reaches every later date on which its user received a
-    message, since it may now be the profile that those messages count under.
+    Cells may change there too, since the late row may be the profile those messages count under.
     """
-    late_readers = late.feed.groupBy(F.col("user_id").alias("receiver_id")).agg(
+    readers = late_feed.groupBy(F.col("user_id").alias("receiver_id")).agg(
         F.min("event_date").alias("since")
     )
-    receipts = facts.messages.select("event_date", "receiver_id").distinct()
-    reached = receipts.join(late_readers, "receiver_id").where(F.col("event_date") > F.col("since"))
-    return stack(*(rows.select("event_date") for rows in (*late, reached))).distinct()
+    receipts = message_facts.select("event_date", "receiver_id").distinct()
+    return receipts.join(readers, "receiver_id").where(F.col("event_date") > F.col("since"))
 
 
 def differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:

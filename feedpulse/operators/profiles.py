@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.execution import stack
 from feedpulse.functions.segments import known_age
+from feedpulse.functions.times import midnight
 from feedpulse.operators.audience import of_known_users
+from feedpulse.periods import DateRange
 
 PROFILE = ("gender", "age", "os")
 PROFILE_SCHEMA = "user_id bigint, gender int, age int, os string, profile_time timestamp"
@@ -37,6 +40,27 @@ def latest_profiles(candidates: DataFrame) -> DataFrame:
     return latest.select("user_id", *(f"latest.{name}" for name in (*PROFILE, "profile_time")))
 
 
+def profiles_before(feed: DataFrame, days: DateRange, stored: DataFrame | None = None) -> DataFrame:
+    """Candidates for the profile that each user brings into ``days``.
+
+    This takes all earlier feed rows, unless a table of ``stored`` latest profiles stands in for
+    those loaded before the days began. Should it be so fresh that it shows some users only as they
+    were later, their history is read after all.
+    """
+    start, profile_time = midnight(days.first), F.col("profile_time")
+    earlier = feed.where((F.col("event_date") < days.first) & (F.col("time") < start))
+    if stored is None:
+        return profile_candidates(earlier)
+    parts = [
+        stored.where(profile_time < start),
+        profile_candidates(earlier.where(F.col("loaded_at") >= start)),
+    ]
+    too_fresh = stored.where(profile_time >= midnight(days.first, days_later=1))
+    if not too_fresh.isEmpty():
+        parts.append(profile_candidates(earlier).join(too_fresh, "user_id", "left_semi"))
+    return stack(*parts)
+
+
 def _sightings(feed: DataFrame) -> DataFrame:
     return (
         of_known_users(feed)

@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedpulse.execution import spread
 from feedpulse.functions.times import DAY, QUARTER_HOUR, period_index
 from feedpulse.operators import anomalies, buckets
 
@@ -24,28 +25,29 @@ def replay_polls(events: DataFrame, rules: Sequence[anomalies.Rule]) -> DataFram
     bucket, and all later steps work on that calendar-sized table.
     """
     newest_first = Window.partitionBy("poll").orderBy(F.col("bucket").desc())
-    age, metric = F.col("age"), F.col("metric")
     seen = (
         _as_seen_by_polls(_additions(events))
         .withColumn("place", F.row_number().over(newest_first))
         .where(F.col("place") <= max((rule.n for rule in rules), default=0) + 1)
-        .withColumns({"age": F.col("place") - 1, "metric": F.explode(F.map_keys("so_far"))})
+        .withColumn("metric", F.lit(list(buckets.METRICS)))
+        .select("poll", "bucket", "place", F.inline(F.arrays_zip("metric", "so_far", "final")))
     )
-    own_bucket = F.col("bucket") == F.col("poll")
+    own_bucket, so_far = F.col("bucket") == F.col("poll"), F.col("so_far")
+    baseline = anomalies.baseline_aggregates(F.when(~own_bucket, so_far))
     points = (
         anomalies.with_rules(seen, rules)
-        .where(age <= F.col("n"))
+        .where(F.col("place") <= F.col("n") + 1)
         .groupBy("poll", "metric", "detector", "a")
         .agg(
             F.bool_or(own_bucket).alias("has_own_bucket"),
-            F.max(F.when(own_bucket, F.col("so_far")[metric])).alias("value"),
-            F.max(F.when(own_bucket, F.col("final")[metric])).alias("final_value"),
-            F.collect_list(F.when(~own_bucket, F.col("so_far")[metric])).alias("baseline"),
+            F.max(F.when(own_bucket, so_far)).alias("value"),
+            F.max(F.when(own_bucket, F.col("final"))).alias("final_value"),
+            *(aggregate.alias(name) for name, aggregate in baseline.items()),
         )
         .where("has_own_bucket")
         .withColumn("ts", F.timestamp_seconds(F.col("poll") * QUARTER_HOUR))
     )
-    return anomalies.judge(points)
+    return anomalies.with_verdict(anomalies.with_quartiles(points))
 
 
 def _additions(events: DataFrame) -> DataFrame:
@@ -65,7 +67,8 @@ def _additions(events: DataFrame) -> DataFrame:
         F.when(~as_user, F.col("action")).alias("action"),
         F.when(~as_user, F.col("receiver_id")).alias("receiver_id"),
     )
-    arrivals = roles.groupBy("bucket", "is_feed", "user_id", F.when(~as_user, F.col("seen_by"))).agg(
+    own_poll = F.when(~as_user, F.col("seen_by"))
+    arrivals = roles.groupBy("bucket", "is_feed", "user_id", own_poll).agg(
         F.min("seen_by").alias("poll"), *buckets.event_counts()
     )
     return buckets.per_bucket(arrivals, "bucket", "poll")
@@ -73,17 +76,19 @@ def _additions(events: DataFrame) -> DataFrame:
 
 def _as_seen_by_polls(additions: DataFrame) -> DataFrame:
     """Each bucket once per poll that sees it, with its metrics ``so_far`` and ``final``."""
-    whole = Window.partitionBy("bucket")
+    # The rows multiply below, so they are spread first; by day, to keep a poll's buckets together.
+    days = spread(additions.withColumn("day", F.floor(F.col("bucket") / _POLLS_PER_DAY)), "day")
+    whole = Window.partitionBy("day", "bucket")
     in_order = whole.orderBy("poll")
 
-    def metrics_over(window: Window):
+    def metrics_over(window: WindowSpec) -> Column:
         sums = {name: F.sum(name).over(window).cast("double") for name in buckets.COUNT_METRICS}
         sums["ctr"] = F.try_divide(sums["likes"], sums["views"])
-        return F.map_from_arrays(F.lit(list(sums)), F.array(*sums.values()))
+        return F.array(*(sums[name] for name in buckets.METRICS))
 
     # The poll at midnight belongs to the new day, so it is the first to have lost the bucket.
-    last_poll = (F.floor(F.col("bucket") / _POLLS_PER_DAY) + 2) * _POLLS_PER_DAY - 2
-    versions = additions.select(
+    last_poll = (F.col("day") + 2) * _POLLS_PER_DAY - 2
+    versions = days.select(
         "bucket",
         "poll",
         F.least(F.lead("poll").over(in_order) - 1, last_poll).alias("until"),

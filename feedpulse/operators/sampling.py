@@ -58,6 +58,8 @@ def ctr_tally(users: DataFrame) -> DataFrame:
 
 def one_pair(tally: DataFrame, arm_a: int, arm_b: int, sample_size: int | None = None) -> DataFrame:
     """One row for two arms, with their sizes and the sample size to compare them at."""
+    if arm_a == arm_b:
+        raise ValueError("an A/A check needs two different arms")
 
     def size_of(arm: int) -> Column:
         return total(F.when(F.col("exp_group") == arm, F.col("units")))
@@ -87,7 +89,7 @@ def every_pair(tally: DataFrame, sample_size: int | None = None) -> DataFrame:
 def aa_tests(tally: DataFrame, pairs: DataFrame, seed: int, runs: int = RUNS) -> DataFrame:
     """Welch's test on fresh samples of both arms, ``runs`` times for each pair.
 
-    A pair with an arm smaller than its sample gets no rows. Pairs that share an arm and a sample
+    A pair with an arm of fewer than two users gets no rows. Pairs that share an arm and a sample
     size share that arm's draws.
     """
     size = F.col("sample_size")
@@ -128,13 +130,14 @@ def _third_of(units: Column) -> Column:
 
 
 def _with_sample_size(pairs: DataFrame, sample_size: int | None) -> DataFrame:
+    pairs, smaller = materialize(pairs), F.least("units_a", "units_b")
     if sample_size is None:
-        size = F.greatest(_third_of(F.least("units_a", "units_b")), F.lit(2))
-    elif sample_size >= 2:
-        size = F.lit(sample_size)
-    else:
+        return pairs.withColumn("sample_size", F.greatest(_third_of(smaller), F.lit(2)))
+    if sample_size < 2:
         raise ValueError("a test needs samples of at least two users")
-    return materialize(pairs.withColumn("sample_size", size))
+    if short := pairs.where(smaller < sample_size).first():
+        raise ValueError(f"cannot draw {sample_size} users from each arm of {short.asDict()}")
+    return pairs.withColumn("sample_size", F.lit(sample_size))
 
 
 def _sample_moments(tally: DataFrame, requests: DataFrame, seed: int, runs: int) -> DataFrame:

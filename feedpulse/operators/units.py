@@ -225,4 +225,4 @@ def crossovers(feed: DataFrame, plans: Plans) -> DataFrame:
 
 
 def _block(day: str) -> Column:
-    return F.floor(F.unix_date(day) / _BLOCK_DAYS)
+    return F.floor(F.unix_date(day) / _BLOCK_DAYS).cast("int")

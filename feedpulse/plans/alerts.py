@@ -99,11 +99,16 @@ def alert_chart_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_outbox_backfill(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply every rule to all history, and post each alert that the outbox does not hold yet."""
-    scored = _scored_history(spark, data_dir, IQR, SIGMA)
-    alerts = materialize(scored.where("is_alert").select(*_POINT, *_VERDICT))
-    outbox.post(anomalies.alert_messages(alerts), output_folder(spark, output_dir))
-    return alerts.select(*_POINT, "deviation", anomalies.alert_text().alias("alert_text"))
+    """Apply every rule to all history, and post each alert that the outbox does not hold yet.
+
+    Returns the alerts with their messages as stored.
+    """
+    folder = output_folder(spark, output_dir)
+    scored = _scored_history(spark, data_dir, IQR, SIGMA).select(*_POINT, *_VERDICT)
+    alerts = materialize(anomalies.alert_messages(scored))
+    outbox.post(alerts, folder)
+    posted = outbox.outbox(spark, folder).read().withColumnRenamed("text", "alert_text")
+    return alerts.join(posted, ["kind", "key", "ts"]).select(*_POINT, "deviation", "alert_text")
 
 
 def alert_poll_replay(spark: SparkSession, data_dir: str) -> DataFrame:

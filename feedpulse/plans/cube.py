@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from feedpulse.execution import output_folder
 from feedpulse.functions.times import as_utc
-from feedpulse.operators import cube
+from feedpulse.operators import cube, profiles
 from feedpulse.periods import DateRange, Delivery, yesterday
 from feedpulse.plans import defaults
+from feedpulse.plans.audience import profile_table
 from feedpulse.sinks.cube import cube_table, merge_late_facts
 from feedpulse.sources.tables import read_logs, read_messages
 
@@ -35,7 +36,7 @@ def message_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the table that the cube sums: all six measures per date, user and profile."""
-    return cube.user_days(_facts(read_logs(spark, data_dir)))
+    return cube.user_days(cube.Facts.of_logs(*read_logs(spark, data_dir)))
 
 
 def daily_cube_load(
@@ -43,16 +44,22 @@ def daily_cube_load(
     data_dir: str,
     *,
     run_date: date = defaults.RUN_DATE,
+    profiles_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load yesterday into the cube table, and return that day as stored.
 
     The day replaces any earlier copy of itself, and other days stay untouched.
+
+    Finding the receivers' profiles takes five columns of the whole feed. To avoid that, pass as
+    ``profiles_dir`` the folder where ``user_profile_upsert`` has merged every row that was loaded
+    before yesterday began.
     """
     day = yesterday(run_date)
-    facts = _facts(read_logs(spark, data_dir))
+    stored = profile_table(spark, profiles_dir).read(must_exist=True) if profiles_dir else None
+    cells = _cube_of(read_logs(spark, data_dir), DateRange.ending(day), stored)
     table = cube_table(spark, output_folder(spark, output_dir))
-    table.replace_partitions(cube.cube_of_range(facts, DateRange.ending(day)))
+    table.replace_partitions(cells)
     return table.read().where(F.col("event_date") == day)
 
 
@@ -82,10 +89,9 @@ def daily_cube_backfill(
     Each date comes out as its own nightly load would. With ``known_at``, rows loaded from then on
     are left out.
     """
-    facts = _facts(read_logs(spark, data_dir), Delivery(until=known_at))
+    logs = _delivered(read_logs(spark, data_dir), Delivery(until=known_at))
     table = cube_table(spark, output_folder(spark, output_dir))
-    cells = cube.cube_of_range(facts, days) if days else cube.cube(cube.user_days(facts))
-    table.replace_partitions(cells)
+    table.replace_partitions(_cube_of(logs, days))
     return table.read()
 
 
@@ -104,8 +110,8 @@ def daily_cube_append(
     table = cube_table(spark, output_folder(spark, output_dir), "daily_cube_as_reported")
     for run_time in run_times:
         day = DateRange.ending(yesterday(as_utc(run_time).date()))
-        known = _facts(logs, Delivery(until=run_time))
-        table.append_new(cube.cube_of_range(known, day), key=["event_date"])
+        known = _delivered(logs, Delivery(until=run_time))
+        table.append_new(_cube_of(known, day), key=["event_date"])
     return table.read()
 
 
@@ -117,8 +123,8 @@ def daily_cube_repair(
     Afterwards the table equals the cube of all rows. Dates without a change are not rewritten.
     """
     logs = read_logs(spark, data_dir)
-    late = _facts(logs, Delivery(since=since))
-    return merge_late_facts(cube_table(spark, output_dir), late, _facts(logs))
+    late = cube.Facts.of_logs(*_delivered(logs, Delivery(since=since)))
+    return merge_late_facts(cube_table(spark, output_dir), late, cube.Facts.of_logs(*logs))
 
 
 def daily_cube_late_repair(
@@ -138,5 +144,15 @@ def daily_cube_late_repair(
     return changes.where(F.col("event_date") < as_utc(cutoff).date())
 
 
-def _facts(logs: Sequence[DataFrame], delivery: Delivery = Delivery()) -> cube.Facts:
-    return cube.Facts.of_logs(*(delivery.select(log) for log in logs))
+def _delivered(logs: Sequence[DataFrame], delivery: Delivery) -> list[DataFrame]:
+    return [delivery.select(log) for log in logs]
+
+
+def _cube_of(
+    logs: Sequence[DataFrame], days: DateRange | None, stored_profiles: DataFrame | None = None
+) -> DataFrame:
+    feed, messages = logs
+    facts = cube.Facts.of_logs(feed, messages)
+    if days is None:
+        return cube.cube(cube.user_days(facts))
+    return cube.cube_of_range(facts, days, profiles.profiles_before(feed, days, stored_profiles))

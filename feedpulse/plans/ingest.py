@@ -77,8 +77,9 @@ def export_load(
     lines = exports.lines_of(read_table(spark, data_dir, EXPORT_LINES), log)
     path = f"{folder}/exported_{log}"
     table = Table(spark, path, exports.typed_schema(log), ["event_date"], bulky=True)
-    table.append_new(exports.typed_rows(lines, log), key=["event_date", "line_id"])
-    _quarantine(spark, folder).append_new(exports.broken_lines(lines), key=["line_id"])
+    ids = exports.id_range(lines)
+    table.append_new(exports.typed_rows(lines, log), key=["line_id"], near=ids)
+    _quarantine(spark, folder).append_new(exports.broken_lines(lines), key=["line_id"], near=ids)
     return table.read().drop("event_date")
 
 

@@ -24,11 +24,13 @@ def merge_late_facts(table: Table, late: cube.Facts, facts: cube.Facts) -> DataF
     different are rewritten, which also drops their vanished cells. Merging the same facts again
     writes nothing. Returns the cells that were added or changed.
     """
-    affected = event_dates(cube.dates_affected_by(late, facts))
+    event_date = F.col("event_date")
+    affected = event_dates(late.rows())
+    if affected:
+        elsewhere = facts.messages.where((event_date > min(affected)) & ~event_date.isin(affected))
+        affected |= event_dates(cube.receipts_after(late.feed, elsewhere))
     fresh = materialize(cube.cube_of_dates(facts, affected))
-    stored = table.read().where(F.col("event_date").isin(*affected))
-    changes = materialize(cube.differences(fresh, stored))
-    changed = event_dates(changes)
-    if changed:
-        table.replace_partitions(fresh.where(F.col("event_date").isin(*changed)))
+    changes = materialize(cube.differences(fresh, table.read_partitions(affected)))
+    if changed := event_dates(changes):
+        table.replace_partitions(fresh.where(event_date.isin(changed)))
     return changes.dropna(subset=cube.MEASURES)

@@ -9,11 +9,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedpulse.execution import literal_table
+from feedpulse.execution import literal_table, spread
 
 
 @dataclass(frozen=True)
@@ -52,9 +52,13 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose ``key`` is not stored yet. Stored files are never rewritten."""
-        unseen = rows.join(self.read().select(*key), list(key), "left_anti")
+    def append_new(self, rows: DataFrame, key: Sequence[str], near: Column | None = None) -> None:
+        """Append the rows whose ``key`` is not stored yet. Stored files are never rewritten.
+
+        ``near`` is a condition that all their keys meet, so that the check can skip older files.
+        """
+        stored = self.read() if near is None else self.read().where(near)
+        unseen = rows.join(stored.select(*key), list(key), "left_anti")
         self._writer(unseen).mode("append").parquet(self.path)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
@@ -69,7 +73,7 @@ class Table:
         if self.bulky or not self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         else:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
+            rows = spread(rows, *self.partition_by)
         return rows.write.partitionBy(*self.partition_by)
 
 
@@ -123,9 +127,9 @@ def read_result(spark: SparkSession, path: str, run: object) -> DataFrame:
     return spark.read.parquet(f"{path}/run={run}")
 
 
-def event_dates(rows: DataFrame) -> list[date]:
+def event_dates(rows: DataFrame) -> set[date]:
     """The distinct dates of some rows, as literals that let a scan skip all other partitions."""
-    return [row.event_date for row in rows.select("event_date").distinct().collect()]
+    return {row.event_date for row in rows.select("event_date").distinct().collect()}
 
 
 def _exists(spark: SparkSession, location: str) -> bool:

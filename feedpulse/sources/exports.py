@@ -34,6 +34,12 @@ def lines_of(lines: DataFrame, log: str) -> DataFrame:
     return lines.where(F.col("log_name") == log)
 
 
+def id_range(lines: DataFrame) -> Column:
+    """The condition that ``line_id`` lies between the least and the greatest of these lines."""
+    least, greatest = lines.agg(F.min("line_id"), F.max("line_id")).first()
+    return F.col("line_id").between(F.lit(least), F.lit(greatest))
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Every line with the ``reason`` it fails, which is null for a good line.
 
@@ -44,7 +50,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(log_name.isNull() | ~log_name.isin(*LOGS), "unknown_log")
     for log in LOGS:
         reason = reason.when(log_name == log, _first_fault(log))
-    return _with_fields(lines).select("line_id", "log_name", reason.alias("reason"), "raw_line")
+    checked = with_computed_once(_with_fields(lines), reason=reason)
+    return checked.select("line_id", "log_name", "reason", "raw_line")
 
 
 def broken_lines(lines: DataFrame) -> DataFrame:

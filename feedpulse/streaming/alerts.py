@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections import deque
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -29,36 +27,37 @@ def raise_alerts(streams: Streams, buckets: DataFrame, rules: Sequence[anomalies
     verdicts = Table(streams.spark, f"{streams.folder}/alert_verdicts", _VERDICT_SCHEMA, ["batch"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        judged = anomalies.judge(anomalies.with_rules(batch, rules))
+        judged = anomalies.score_points(batch, rules).where("is_new")
         verdicts.replace_partitions(judged.withColumn("batch", F.lit(batch_id)))
         outbox.post(anomalies.alert_messages(verdicts.read_partitions([batch_id])), streams.folder)
 
-    streams.start("alert_verdicts", _with_baseline(buckets, rules).writeStream.foreachBatch(write))
+    points = _with_recent_history(buckets, rules)
+    streams.start("alert_verdicts", points.writeStream.foreachBatch(write))
     return verdicts
 
 
-def _with_baseline(buckets: DataFrame, rules: Sequence[anomalies.Rule]) -> DataFrame:
-    """Each metric's points with their baselines. The state is the metric's last ``n`` values."""
+def _with_recent_history(buckets: DataFrame, rules: Sequence[anomalies.Rule]) -> DataFrame:
+    """Each metric's new points, led by the ``n`` before them, which are all of its state."""
     lengths = {rule.metric: rule.n for rule in rules}
 
-    def advance(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState):
-        recent = deque(state.get[0] if state.exists else (), maxlen=lengths[key[0]])
-        points = pd.concat(frames).sort_values("second")
-        baselines = []
-        for value in points["value"].tolist():
-            baselines.append([earlier for earlier in recent if not math.isnan(earlier)])
-            recent.append(value)
-        state.update((list(recent),))
-        yield points.assign(baseline=baselines)
+    def recall(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> list[pd.DataFrame]:
+        (metric,) = key
+        seconds, values = state.get if state.exists else ([], [])
+        new = pd.concat(frames).sort_values("second")
+        is_new = [False] * len(seconds) + [True] * len(new)
+        seconds, values = [*seconds, *new["second"].tolist()], [*values, *new["value"].tolist()]
+        state.update((seconds[-lengths[metric] :], values[-lengths[metric] :]))
+        points = {"metric": metric, "second": seconds, "value": values, "is_new": is_new}
+        return [pd.DataFrame(points)]
 
     return (
         to_long(buckets.withColumn("second", F.unix_seconds("ts")), ["second"], METRICS)
         .where(F.col("metric").isin(list(lengths)))
         .groupBy("metric")
         .applyInPandasWithState(
-            advance,
-            outputStructType="second bigint, metric string, value double, baseline array<double>",
-            stateStructType="recent array<double>",
+            recall,
+            outputStructType="metric string, second bigint, value double, is_new boolean",
+            stateStructType="seconds array<bigint>, values array<double>",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedpulse.execution import spread
+
 Task = SimpleNamespace
 Columns = Mapping[str, np.ndarray]
 
@@ -35,9 +37,6 @@ def map_task_batches(
     The routine sees a few tasks at a time, their columns as attributes and their arrays as NumPy
     arrays. For each it gives the columns of the schema ``returns``, all of one length; a
     two-dimensional one becomes an array column. Nulls arrive as NaN, and NaN leaves as null.
-
-    Tasks are few in bytes but long in CPU time. Adaptive execution sizes partitions by bytes and
-    would hand them all to one core, so they are dealt out evenly here.
     """
     results = StructType.fromDDL(returns)
     schema = StructType([*(tasks.schema[name] for name in keep), *results]).toNullable()
@@ -57,8 +56,7 @@ def map_task_batches(
                     columns[field.name] = pa.array(cells, field.type, from_pandas=True)
                 yield pa.record_batch(columns)
 
-    cores = tasks.sparkSession.sparkContext.defaultParallelism
-    return tasks.repartition(cores).mapInArrow(run, schema)
+    return spread(tasks).mapInArrow(run, schema)
 
 
 def _as_tasks(batch: pa.RecordBatch) -> list[Task]:

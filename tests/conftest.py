@@ -15,10 +15,9 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # The inputs are tiny, so the JVM's optimizing compiler would cost more than it gains.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "3",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # Far from UTC and off the hour, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -2,8 +2,10 @@
 
 from datetime import date
 
-from feedpulse.periods import DateRange
-from feedpulse.plans import cube, cube_sql
+import pytest
+
+from feedpulse.periods import DateRange, Delivery
+from feedpulse.plans import audience, cube, cube_sql
 from feedpulse.sinks.cube import cube_table
 from tests.builders import at, data_files, deliver, feed_row, message_row
 from tests.compare import assert_matches_sql
@@ -60,6 +62,30 @@ def test_a_nightly_load_replaces_its_day_of_a_backfill_and_no_other(spark, odd_d
     assert_matches_sql(cube_table(spark, str(outputs)).read(), expected, odd_dir)
 
 
+@pytest.mark.parametrize("merged_until", ["2023-08-20", "2023-09-30"])
+def test_stored_profiles_can_stand_in_for_the_history(spark, odd_dir, outputs, merged_until):
+    merged = [Delivery(until=at(merged_until))]
+    audience.user_profile_upsert(spark, odd_dir, deliveries=merged, output_dir=str(outputs))
+    run_date = date(2023, 8, 21)
+    day = cube.daily_cube_load(spark, odd_dir, run_date=run_date, profiles_dir=str(outputs))
+    assert_matches_sql(day, f"FROM ({cube_sql.CUBE}) WHERE event_date = '2023-08-20'", odd_dir)
+
+
+def test_with_stored_profiles_only_recently_loaded_rows_are_needed(spark, inputs, outputs):
+    history = [feed_row(user, "2023-08-01", os="stored") for user in (2, 3)]
+    folder = str(outputs)
+    archive = deliver(inputs / "archive", feed_actions=history)
+    audience.user_profile_upsert(spark, archive, deliveries=[Delivery()], output_dir=folder)
+    recent = deliver(
+        inputs / "recent",
+        feed_actions=[feed_row(3, "2023-09-04", loaded_at="2023-09-06", os="late")],
+        message_actions=[message_row(1, user, "2023-09-06") for user in (2, 3)],
+    )
+    cells = cube.daily_cube_load(spark, recent, profiles_dir=folder)
+    receivers = cells.where("dimension = 'os' AND messages_received > 0").collect()
+    assert {row.dimensions_value for row in receivers} == {"stored", "late"}
+
+
 def test_an_appended_day_stays_as_first_reported(spark, inputs, outputs):
     late = feed_row(2, "2023-09-06 10:00", loaded_at="2023-09-07 23:00")
     data_dir = deliver(inputs, feed_actions=[feed_row(1, "2023-09-06 10:00"), late])

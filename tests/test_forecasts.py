@@ -134,7 +134,7 @@ def test_the_lowest_error_wins_the_damping_search(spark, small_dir):
     scores = to_pandas(backtests.damping_grid_search(spark, small_dir))
     for _, own in scores.groupby("series"):
         assert tuple(sorted(own.damping)) == backtest.DAMPINGS
-        assert own.index[own.is_best].tolist() == [own.smape.idxmin()]
+        assert own.sort_values(["smape", "damping"]).is_best.tolist() == [True] + [False] * 8
 
 
 def test_each_model_wins_on_its_own_trend_and_ties_go_to_the_point_fit(spark):

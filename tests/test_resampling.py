@@ -34,6 +34,8 @@ def test_a_sample_larger_than_an_arm_is_refused(spark, sample_dir):
     assert studies.arm_sample_exact(spark, sample_dir, sample_size=4).count() == 5 * 4
     with pytest.raises(ValueError, match="cannot draw 5000 users from arm"):
         studies.arm_sample_exact(spark, sample_dir, sample_size=5000)
+    with pytest.raises(ValueError, match="cannot draw 5000 users from each arm"):
+        studies.aa_split_check(spark, sample_dir, sample_size=5000)
 
 
 @pytest.mark.parametrize("values_per_block", [250_000, 10])

@@ -1,5 +1,7 @@
 """Every exact result equals its plain SQL statement, on realistic rows and on odd ones."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feedpulse.plans import (
@@ -99,14 +101,26 @@ EVEN_IN_SILENCE = [
     forecasts.hourly_load_series,
 ]
 
+CASES = [
+    *((job, tables) for job in STATEMENTS for tables in ("sample", "odd")),
+    *((job, "silent") for job in EVEN_IN_SILENCE),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, silent_dir):
+    """The selected cases, started side by side: a tiny job spends its time in planning."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "silent": silent_dir}
+
+    def compare(job, tables):
+        assert_matches_sql(job(spark, folders[tables]), STATEMENTS[job], folders[tables])
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-@pytest.mark.parametrize("job", STATEMENTS)
-def test_result_matches_sql(spark, request, job, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {item.name: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", EVEN_IN_SILENCE)
-def test_result_matches_sql_on_empty_logs(spark, silent_dir, job):
-    assert_matches_sql(job(spark, silent_dir), STATEMENTS[job], silent_dir)
+@pytest.mark.parametrize("job, tables", CASES)
+def test_result_matches_sql(comparisons, request, job, tables):
+    comparisons[request.node.name].result()

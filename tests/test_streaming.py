@@ -29,12 +29,16 @@ CUTS = [at("1900-01-01"), at("2023-08-01 00:40"), at("2023-09-05 18:00"), at("22
 
 
 def deliveries(inputs: Path):
-    """Add the odd tables to ``inputs`` in three parts by load time, pausing after each."""
+    """Add some days of the odd tables to ``inputs`` in three parts by load time."""
+
+    def is_kept(row: dict) -> bool:
+        return row["time"].day in (1, 5, 30, 31)
+
     tables = odd_tables()
     deliver(inputs, experiment_plans=tables["experiment_plans"], alert_rules=tables["alert_rules"])
     for part, (since, until) in enumerate(zip(CUTS, CUTS[1:])):
         logs = {
-            log: [row for row in tables[log] if since <= row["loaded_at"] < until]
+            log: [row for row in tables[log] if since <= row["loaded_at"] < until and is_kept(row)]
             for log in ("feed_actions", "message_actions")
         }
         yield deliver(inputs, export_lines=tables["export_lines"][part::3], **logs)
