@@ -23,7 +23,7 @@ def student_t_p_value(t: Column, df: Column) -> Column:
     square, half = t * t, F.lit(0.5)
     tails = _special("Beta", "regularizedBeta", df / (df + square), df / 2, half)
     centre = _special("Beta", "regularizedBeta", square / (df + square), half, df / 2)
-    # With billions of degrees of freedom, df / (df + square) would round a small t away.
+    # With billions of degrees of freedom, df / (df + square) would lose a small t.
     return F.when(df > 0, F.when(square < 1, 1 - centre).when(square >= 1, tails))
 
 

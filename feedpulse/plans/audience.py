@@ -19,6 +19,7 @@ __all__ = [
     "dau_by_source",
     "new_users_daily",
     "approx_active_users",
+    "approx_users_in_range",
     "first_seen_upsert",
     "user_profile_variants",
     "user_profile_upsert",
@@ -81,6 +82,14 @@ def approx_active_users(
     return audience.estimated_daily_and_weekly_users(table.read())
 
 
+def approx_users_in_range(spark: SparkSession, data_dir: str, *, days: DateRange) -> DataFrame:
+    """Estimate the distinct users of any date range, without reading the logs.
+
+    Here ``data_dir`` is the folder in which ``approx_active_users`` stores its sketches.
+    """
+    return audience.estimated_users(sketch_table(spark, data_dir).read(), days)
+
+
 def first_seen_upsert(
     spark: SparkSession,
     data_dir: str,

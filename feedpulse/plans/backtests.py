@@ -126,5 +126,7 @@ def forecast_model_selection(
     return backtest.choose_model(materialize(channel_load(spark, data_dir, days)), design, seed)
 
 
-def _rolling_folds(spark: SparkSession, data_dir: str, days: DateRange, design: Design) -> DataFrame:
+def _rolling_folds(
+    spark: SparkSession, data_dir: str, days: DateRange, design: Design
+) -> DataFrame:
     return backtest.folds(materialize(segment_load(spark, data_dir, days)), design)

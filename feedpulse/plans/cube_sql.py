@@ -26,7 +26,8 @@ own AS (
     FROM known GROUP BY ALL
 ),
 inbox AS (
-    SELECT day, receiver_id, count(*) AS messages_received, count(DISTINCT user_id) AS users_received
+    SELECT day, receiver_id,
+           count(*) AS messages_received, count(DISTINCT user_id) AS users_received
     FROM known WHERE product = 'message' GROUP BY ALL
 ),
 received AS (

@@ -104,7 +104,7 @@ def welch_ctr_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def smoothed_ctr_test(
     spark: SparkSession, data_dir: str, *, smoothing: float = units.SMOOTHING
 ) -> DataFrame:
-    """Test every experiment by Welch's t-test on smoothed CTR, with a chosen weight of smoothing."""
+    """Test every experiment by Welch's t-test on smoothed CTR, with a chosen smoothing weight."""
     plans, rows = _read_unit_metrics(spark, data_dir, smoothing)
     return plans.complete(welch_test(rows, "smoothed_ctr", ["experiment"]))
 

@@ -74,7 +74,8 @@ SELECT *, CASE WHEN z <= 0 THEN 1 ELSE {_NORMAL_P} END AS p_value FROM (
                count(is_a) AS n, sum(place + (tied - 1) / 2) FILTER (is_a) AS rank_sum,
                sum(tied * tied - 1) AS ties
         FROM plans LEFT JOIN (
-            SELECT experiment, is_a, rank() OVER (PARTITION BY experiment ORDER BY {value}) AS place,
+            SELECT experiment, is_a,
+                   rank() OVER (PARTITION BY experiment ORDER BY {value}) AS place,
                    count(*) OVER (PARTITION BY experiment, {value}) AS tied
             FROM {rows} WHERE {value} IS NOT NULL
         ) USING (experiment) GROUP BY experiment

@@ -231,7 +231,8 @@ def load_forecast_study(
     else:
         hours = posterior.predict(draws, _BY, seed, horizon)
     labels = (F.lit(winner.model).alias("model"), F.lit(winner.smape).alias("backtest_smape"))
-    hours = store("load_forecast", hours.select("ts", *labels, *_PREDICTION, "trend", "seasonality"))
+    hours = hours.select("ts", *labels, *_PREDICTION, "trend", "seasonality")
+    hours = store("load_forecast", hours)
     with_trend = forecast.with_mean_trend(hours, ["model"])
     store("load_peaks", forecast.daily_peaks(with_trend, ["model", "mean_trend"]))
     return hours

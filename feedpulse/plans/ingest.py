@@ -26,6 +26,8 @@ def event_logs_by_date(
     only the folders of its own days.
     """
     folder = output_folder(spark, output_dir)
+    if folder.rstrip("/") == data_dir.rstrip("/"):
+        raise ValueError("the dated logs need a folder of their own, not that of the raw logs")
     inventories = []
     for name, log in zip(LOGS, read_logs(spark, data_dir)):
         schema = f"{ddl(COLUMNS[name])}, event_date date"

@@ -66,7 +66,7 @@ def stream_closed_buckets(
     every: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Emit each quarter hour's metrics once, after a wait for its late rows, and never revise it."""
+    """Emit each quarter hour's metrics once, after a wait for late rows, and never revise it."""
     events = all_events(*stream_logs(spark, data_dir))
     with Streams(spark, output_folder(spark, output_dir), every) as streams:
         table = buckets.close_buckets(streams, events, wait_minutes)

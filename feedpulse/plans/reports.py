@@ -146,19 +146,21 @@ def adhoc_sql_report(
     data_dir: str,
     *,
     statement: str = USER_CTR_BY_CHANNEL_AND_OS,
-    run_date: date = defaults.RUN_DATE,
+    tables: Mapping[str, str] | None = None,
     arguments: Mapping[str, Any] | None = None,
+    run_date: date = defaults.RUN_DATE,
 ) -> DataFrame:
     """Run an analyst's SQL against the tables; by default, user CTR by channel and OS.
 
-    The statement names a table as ``{db}.feed_actions`` and an argument as ``:name``.
-    ``:run_date`` is always bound, and the logs have a UTC ``event_date`` column.
+    The statement names a table as ``{db}.feed_actions`` and an argument as ``:name``. It sees the
+    input tables, whose logs have a UTC ``event_date``, and any Parquet paths named in ``tables``.
+    ``:run_date`` is always bound.
     """
-    tables = {}
-    for name in tables_named(statement) & COLUMNS.keys():
+    frames = {name: spark.read.parquet(path) for name, path in (tables or {}).items()}
+    for name in (tables_named(statement) & COLUMNS.keys()) - frames.keys():
         table = read_table(spark, data_dir, name)
-        tables[name] = with_event_date(table) if name in LOGS else table
-    return run_statement(spark, statement, tables, {"run_date": run_date, **(arguments or {})})
+        frames[name] = with_event_date(table) if name in LOGS else table
+    return run_statement(spark, statement, frames, {"run_date": run_date, **(arguments or {})})
 
 
 def _dated(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,7 @@ class Table:
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows with these values in the first partition column, listing no other folder."""
-        wanted = {f"{self.partition_by[0]}={value}" for value in values}
-        stored = _children(self.spark, self.path)
-        return self._read([f"{self.path}/{name}" for name in stored if name in wanted])
+        return self._read(_partition_folders(self.spark, self.path, self.partition_by[0], values))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, and leave all others as they are."""
@@ -114,7 +113,8 @@ class SnapshotTable:
 def store_result(rows: DataFrame, path: str, run: object) -> DataFrame:
     """Store one run's result in the partition ``run=<run>`` of a table, and read it back.
 
-    Repeating a run replaces its own rows and keeps the results of all other runs.
+    Repeating a run replaces its own rows and keeps the results of all other runs. A result without
+    rows writes nothing.
     """
     schema = f"{rows.schema.toNullable().toDDL()}, run string"
     table = Table(rows.sparkSession, path, schema, ["run"], bulky=True)
@@ -124,7 +124,10 @@ def store_result(rows: DataFrame, path: str, run: object) -> DataFrame:
 
 def read_result(spark: SparkSession, path: str, run: object) -> DataFrame:
     """What ``store_result`` stored for a run; it is an error if there is nothing."""
-    return spark.read.parquet(f"{path}/run={run}")
+    folders = _partition_folders(spark, path, "run", [run])
+    if not folders:
+        raise FileNotFoundError(f"{path} holds no result for the run {run}")
+    return spark.read.parquet(*folders)
 
 
 def event_dates(rows: DataFrame) -> set[date]:
@@ -132,6 +135,13 @@ def event_dates(rows: DataFrame) -> set[date]:
     return {row.event_date for row in rows.select("event_date").distinct().collect()}
 
 
+def _partition_folders(
+    spark: SparkSession, path: str, column: str, values: Iterable[object]
+) -> list[str]:
+    wanted = {f"{column}={value}" for value in values}
+    return [f"{path}/{name}" for name in _children(spark, path) if unquote(name) in wanted]
+
+
 def _exists(spark: SparkSession, location: str) -> bool:
     path, file_system = _locate(spark, location)
     return file_system.exists(path)

@@ -35,8 +35,8 @@ def keep_metrics_current(streams: Streams, events: DataFrame) -> Table:
     def merge(batch: DataFrame, batch_id: int) -> None:
         counts = buckets.per_user(batch, "event_date", buckets.bucket_start())
         users.replace_partitions(counts.withColumn("batch", F.lit(batch_id)))
-        known = users.read_partitions(event_dates(batch))
-        metrics.replace_partitions(buckets.labelled(buckets.per_bucket(buckets.merged(known), "ts")))
+        known = buckets.merged(users.read_partitions(event_dates(batch)))
+        metrics.replace_partitions(buckets.labelled(buckets.per_bucket(known, "ts")))
 
     needed = events.select("event_date", "time", "is_feed", "user_id", "action", "receiver_id")
     streams.start("live_metrics", needed.writeStream.foreachBatch(merge))
@@ -47,9 +47,11 @@ def close_buckets(streams: Streams, events: DataFrame, wait_minutes: int = WAIT_
     """Append each bucket to ``closed_buckets`` once, when the wait for its late rows is over.
 
     A row counts if it was loaded after it happened and before its bucket's deadline. That is
-    decided from the row alone, so batching never changes a result, and a device with a fast clock
-    cannot push the watermark ahead. State is kept for the open buckets only. The rows left out
-    are counted per micro-batch in ``rejected_rows``.
+    decided from the row alone, so a device with a fast clock cannot push the watermark ahead. The
+    rows left out are counted per micro-batch in ``rejected_rows``.
+
+    State is kept for the open buckets only. Batching never changes a result as long as the files
+    of both logs land in ``loaded_at`` order; a file held back past a deadline misses that bucket.
     """
     judged = events.withColumn("reason", _rejection(wait_minutes))
     accepted = judged.where(F.col("reason").isNull())

@@ -15,7 +15,6 @@ def spark():
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         # Far from UTC and off the hour, so that any use of the session's zone shows.

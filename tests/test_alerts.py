@@ -19,7 +19,8 @@ def views_per_bucket(first: str, counts: list[int], **columns) -> list[dict]:
 
 
 def judged(spark, rule: Rule, values: list):
-    points = literal_table(spark, [(0, *p) for p in enumerate(values)], "s int, i int, views double")
+    rows = [(0, *point) for point in enumerate(values)]
+    points = literal_table(spark, rows, "s int, i int, views double")
     return anomalies.score_series(points, rule, ["s"], "i").orderBy("i").collect()
 
 

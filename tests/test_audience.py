@@ -35,6 +35,9 @@ def test_sketches_of_small_audiences_are_exact_and_add_up_across_runs(spark, odd
             spark, odd_dir, days=DateRange.parse(days), output_dir=str(outputs)
         )
     assert_matches_sql(estimates, audience_sql.EXACT_DAILY_AND_WEEKLY_USERS, odd_dir)
+    week = DateRange.parse("2023-07-30..2023-08-05")
+    in_week = audience.approx_users_in_range(spark, str(outputs), days=week).first().users
+    assert in_week == estimates.where(F.col("event_date") == week.last).first().wau
 
 
 def test_sketches_of_large_audiences_are_close_small_and_deaf_to_repeats(spark):

@@ -15,7 +15,8 @@ def test_a_day_with_senders_receivers_and_strangers(spark, inputs):
     noon = "2023-09-06 12:00"
     second, third = dict(gender=1, age=30, os="Android"), dict(gender=1, age=20, os="Android")
     feed = [feed_row(1, noon), feed_row(1, noon), feed_row(1, noon, "like")]
-    messages = [message_row(1, 3, noon)] * 2 + [message_row(2, r, noon, **second) for r in (3, 1, 4)]
+    messages = [message_row(1, 3, noon)] * 2
+    messages += [message_row(2, receiver, noon, **second) for receiver in (3, 1, 4)]
     data_dir = deliver(
         inputs, feed_actions=[*feed, feed_row(3, noon, **third)], message_actions=messages
     )
@@ -46,7 +47,8 @@ def test_received_messages_go_to_exactly_one_profile(spark, inputs):
     ]
     inbox = [message_row(2, 1, f"2023-09-0{day} 01:00") for day in range(1, 6)]
     data_dir = deliver(inputs, feed_actions=feed, message_actions=sent + inbox)
-    received = cube.user_day_activity(spark, data_dir).where("user_id = 1 AND messages_received > 0")
+    activity = cube.user_day_activity(spark, data_dir)
+    received = activity.where("user_id = 1 AND messages_received > 0")
     profiles = [row.os for row in received.orderBy("event_date").collect()]
     assert profiles == [None, "old feed", "old feed", "last sent", "new feed"]
 

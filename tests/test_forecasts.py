@@ -186,7 +186,7 @@ def test_r_hat_flags_a_chain_that_sits_apart(spark):
 def test_stored_draws_converge_repeat_and_forecast_near_the_last_week(spark, sample_dir, outputs):
     folder = str(outputs)
     draws = forecasts.forecast_posterior_draws(spark, sample_dir, output_dir=folder)
-    assert [row["count"] for row in draws.groupBy("series", "chain").count().collect()] == [500] * 12
+    assert to_pandas(draws).groupby(["series", "chain"]).size().tolist() == [500] * 12
     checks = forecasts.chain_diagnostics(spark, "no logs needed", models_dir=folder)
     assert_same(checks, forecasts.chain_diagnostics(spark, sample_dir))
     halves = to_pandas(checks)
@@ -215,7 +215,8 @@ def test_the_study_forecasts_with_the_winner_and_stores_its_evidence(spark, samp
     np.testing.assert_allclose(hours.prediction, hours.trend + hours.seasonality)
     assert len(stored("damping_scores")) == 9 and stored("chain_convergence").converged.all()
     peaks = stored("load_peaks")
-    assert peaks.peak_prediction.tolist() == hours.groupby(hours.ts.dt.date).prediction.max().tolist()
+    days = hours.groupby(hours.ts.dt.date)
+    assert peaks.peak_prediction.tolist() == days.prediction.max().tolist()
     assert peaks.mean_trend.to_numpy() == pytest.approx(hours.trend.mean())
     with pytest.raises(ValueError, match="too short"):
         forecasts.load_forecast_study(spark, sample_dir, run_date=date(2023, 7, 20))

@@ -11,7 +11,7 @@ from tests.builders import deliver, feed_row, message_row, unit_rows
 from tests.compare import assert_matches_sql
 
 
-def test_the_feed_report_rounds_half_up_and_is_posted_once(spark, inputs, outputs):
+def test_the_feed_report_takes_ctr_halves_upward_and_is_posted_once(spark, inputs, outputs):
     data_dir = deliver(inputs, feed_actions=unit_rows(1, [(1, 10), (0, 6)], "2023-09-06 23:59:59"))
     for _ in range(2):
         report = reports.feed_report(spark, data_dir, output_dir=str(outputs)).first()
@@ -71,6 +71,14 @@ def test_arguments_are_values_and_cannot_alter_a_statement(spark, inputs):
     assert spark.catalog.listTables() == []
 
 
+def test_a_statement_can_read_other_stored_tables(spark, odd_dir, outputs):
+    spark.range(4).write.parquet(str(outputs))
+    result = reports.adhoc_sql_report(
+        spark, odd_dir, statement="SELECT sum(id) FROM {db}.ids", tables={"ids": str(outputs)}
+    )
+    assert result.collect() == [(6,)]
+
+
 def test_a_statement_on_an_unknown_table_is_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="clicks"):
         reports.adhoc_sql_report(spark, odd_dir, statement="SELECT * FROM {db}.clicks")

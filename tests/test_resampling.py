@@ -11,7 +11,7 @@ from tests.compare import assert_same, run_sql, to_pandas
 
 
 def users_with(spark, *arms):
-    rows = [(arm, user, float(x)) for arm, ratios in enumerate(arms) for user, x in enumerate(ratios)]
+    rows = [(arm, user, float(x)) for arm, xs in enumerate(arms) for user, x in enumerate(xs)]
     return literal_table(spark, rows, "exp_group int, user_id bigint, ctr double")
 
 
@@ -87,7 +87,8 @@ def test_the_three_aa_jobs_agree(spark, sample_dir, outputs):
     assert check.rejected == (p_values <= 0.05).sum()
     bins = to_pandas(spark.read.parquet(str(outputs / "aa_p_value_histogram")))
     assert bins.tests.tolist() == np.histogram(p_values, 20, (0, 1))[0].tolist()
-    pairs = {row[:2]: row for row in studies.aa_all_arm_pairs(spark, sample_dir, runs=1000).collect()}
+    rates = studies.aa_all_arm_pairs(spark, sample_dir, runs=1000)
+    pairs = {row[:2]: row for row in rates.collect()}
     assert len(pairs) == 10 and pairs[2, 3].rejected_pct == check.rejected_pct
 
 

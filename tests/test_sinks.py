@@ -42,10 +42,12 @@ def test_an_unfinished_snapshot_is_never_read(spark, outputs):
 
 
 def test_a_repeated_run_replaces_only_its_own_result(spark, outputs):
-    for run, size in [("first 1,2", 5), ("second", 2), ("first 1,2", 3)]:
+    for run, size in [("10:15 a/b", 5), ("second", 2), ("10:15 a/b", 3)]:
         assert store_result(spark.range(size), str(outputs), run).count() == size
     assert read_result(spark, str(outputs), "second").count() == 2
     assert spark.read.parquet(str(outputs)).count() == 5
+    with pytest.raises(FileNotFoundError, match="third"):
+        read_result(spark, str(outputs), "third")
 
 
 def test_a_cluster_must_name_its_shared_folder():

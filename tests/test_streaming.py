@@ -107,7 +107,8 @@ def test_buckets_verdicts_and_alerts_appear_once_each(spark, inputs, outputs):
     assert len(keys) == len(set(keys)) == verdicts.where("is_alert").count() > 0
 
     left_out = f"""{alerts_sql.EVENTS}
-        SELECT count(*) FROM events WHERE loaded_at < time OR loaded_at >= ts + INTERVAL 45 MINUTE"""
+        SELECT count(*) FROM events
+        WHERE loaded_at < time OR loaded_at >= ts + INTERVAL 45 MINUTE"""
     rejected = spark.read.parquet(str(outputs / "rejected_rows")).collect()
     assert sum(row.row_count for row in rejected) == run_sql(left_out, inputs)[0][0].as_py()
 
