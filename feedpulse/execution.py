@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,13 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     one machine only, so there the setting is required.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="feedpulse-")
-        context.setCheckpointDir(folder)
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named is not None:
+        if current is None or urlsplit(named).path not in current:
+            context.setCheckpointDir(named)
+    elif current is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedpulse-"))
     return context.getCheckpointDir()
 
 

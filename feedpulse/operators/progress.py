@@ -26,11 +26,8 @@ def linearized_test_by_day(feed: DataFrame, plans: Plans, last_day: date) -> Dat
     once. The work follows the number of user-days, not of users times days.
     """
     days = F.sequence("start_date", F.least("end_date", F.lit(last_day)))
-    calendar = plans.arms().where(F.col("start_date") <= last_day).select(
-        *ARM,
-        (F.col("exp_group") == F.col("control_arm")).alias("is_control"),
-        F.explode(days).alias("event_date"),
-    )
+    started = plans.arms().where(F.col("start_date") <= last_day)
+    calendar = started.select(*ARM, "is_control", F.explode(days).alias("event_date"))
     rows = plans.rows_in_arms(feed.where(F.col("event_date") <= last_day))
     daily = (
         stack(_daily_changes(rows), calendar)

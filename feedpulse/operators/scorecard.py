@@ -1,4 +1,4 @@
-"""Five ways to test a change in CTR, side by side."""
+"""Five ways to test a change in CTR, side by side, on units that have their unit metrics."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.execution import stack
 from feedpulse.operators.significance import is_significant, mann_whitney_test, welch_test
-from feedpulse.operators.units import ARM, Plans, hash_buckets, with_unit_metrics
+from feedpulse.operators.units import ARM, Plans, hash_buckets
 
 # The Welch methods with the unit metric that each tests, and the rank methods.
 WELCH_METHODS = {
@@ -20,10 +20,10 @@ RANK_METHODS = ("mann_whitney", "bucket_mann_whitney")
 _TEST = ["experiment", "method"]
 
 
-def welch_tests(units: DataFrame, plans: Plans) -> DataFrame:
+def welch_tests(units: DataFrame) -> DataFrame:
     """All Welch methods in one aggregation, per experiment and ``method``."""
     metrics = [F.col(metric).alias(method) for method, metric in WELCH_METHODS.items()]
-    values = with_unit_metrics(units, plans).unpivot(list(ARM), metrics, "method", "value")
+    values = units.unpivot(list(ARM), metrics, "method", "value")
     return welch_test(values, "value", _TEST)
 
 
@@ -38,9 +38,9 @@ def rank_tests(units: DataFrame) -> DataFrame:
 
 
 def scorecard(units: DataFrame, plans: Plans) -> DataFrame:
-    """One row per plan and method. ``units`` is read several times, so materialize it."""
+    """One row per plan and method, with Welch's t or Mann-Whitney's U as the ``statistic``."""
     tests = stack(
-        welch_tests(units, plans).withColumnRenamed("t", "statistic"),
+        welch_tests(units).withColumnRenamed("t", "statistic"),
         rank_tests(units).withColumnRenamed("u", "statistic"),
     ).select(*_TEST, "n_a", "n_b", "statistic", "p_value")
     methods = F.explode(F.lit([*WELCH_METHODS, *RANK_METHODS])).alias("method")

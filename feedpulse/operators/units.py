@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.execution import broadcast_if_small, literal_table
+from feedpulse.execution import broadcast_if_small, literal_table, materialize
 from feedpulse.functions import metrics
 from feedpulse.functions.hashing import hash_bucket
 from feedpulse.functions.segments import dimension_values, known_age
@@ -82,9 +82,11 @@ class Plans:
         return cls(table, len(rows), len(rows) * (days.days // _BLOCK_DAYS + 2), days)
 
     def arms(self) -> DataFrame:
-        """Each plan twice, once per arm, with ``exp_group`` and ``is_a``."""
-        both = self.table.withColumn("exp_group", F.explode(F.array("arm_a", "arm_b")))
-        return both.withColumn("is_a", F.col("exp_group") == F.col("arm_a"))
+        """Each plan twice, once per arm, with ``exp_group``, ``is_a`` and ``is_control``."""
+        arm = F.col("exp_group")
+        return self.table.withColumn("exp_group", F.explode(F.array("arm_a", "arm_b"))).withColumns(
+            {"is_a": arm == F.col("arm_a"), "is_control": arm == F.col("control_arm")}
+        )
 
     def rows_during(self, feed: DataFrame) -> DataFrame:
         """Each known user's feed row with every plan whose dates hold it, whatever the arm."""
@@ -94,10 +96,6 @@ class Plans:
         """Each known user's feed row with every plan whose dates and arms hold it."""
         return self._match(feed, self.arms(), ["exp_group"])
 
-    def attach(self, rows: DataFrame, per_arm: DataFrame) -> DataFrame:
-        """Give each row its arm's columns from a table of at most one row per arm."""
-        return rows.join(broadcast_if_small(per_arm, 2 * self.count), list(ARM))
-
     def complete(self, tests: DataFrame) -> DataFrame:
         """One test per plan: an experiment without units gets sizes of 0 and no result."""
         every = self.table.select("experiment").join(tests, "experiment", "left")
@@ -122,7 +120,7 @@ def user_totals(feed: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def experiment_units(feed: DataFrame, plans: Plans) -> DataFrame:
     """The units of all plans, from one pass over the feed."""
-    return user_totals(plans.rows_in_arms(feed), ARM)
+    return user_totals(plans.rows_in_arms(feed), [*ARM, "is_control"])
 
 
 def segment_units(feed: DataFrame, plans: Plans, dimensions: Sequence[str]) -> DataFrame:
@@ -147,17 +145,18 @@ def with_unit_metrics(units: DataFrame, plans: Plans, smoothing: float = SMOOTHI
     """Add two steadier stand-ins for a unit's CTR, and the pooled CTRs they rest on.
 
     ``smoothed_ctr`` is pulled toward the unit's own ``arm_ctr``. ``linearized_likes`` are those
-    above what ``control_ctr`` predicts. ``units`` is read twice, so materialize it.
+    above what ``control_ctr`` predicts. The units are materialized here, so the result is cheap
+    to read many times.
     """
-    arm_ctr = F.col("arm_ctr")
-    of_control = F.max(F.when(F.col("exp_group") == F.col("control_arm"), arm_ctr))
+    units, arm_ctr = materialize(units), F.col("arm_ctr")
+    of_control = F.max(F.when(F.col("is_control"), arm_ctr)).over(Window.partitionBy("experiment"))
     pooled = (
-        units.groupBy(*ARM)
+        units.groupBy(*ARM, "is_control")
         .agg(metrics.pooled_ctr().alias("arm_ctr"))
-        .transform(plans.attach, plans.arms())
-        .withColumn("control_ctr", of_control.over(Window.partitionBy("experiment")))
+        .select(*ARM, arm_ctr, of_control.alias("control_ctr"))
     )
-    return plans.attach(units, pooled.select(*ARM, "arm_ctr", "control_ctr")).withColumns(
+    per_arm = broadcast_if_small(materialize(pooled), 2 * plans.count)
+    return units.join(per_arm, list(ARM)).withColumns(
         {
             "smoothed_ctr": metrics.smoothed_ctr(arm_ctr, smoothing),
             "linearized_likes": metrics.linearized_likes(F.col("control_ctr")),

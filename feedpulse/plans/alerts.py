@@ -16,11 +16,10 @@ from feedpulse.operators import anomalies, audience, buckets, replay, units
 from feedpulse.operators.anomalies import IQR, SIGMA, Rule
 from feedpulse.periods import DateRange, yesterday
 from feedpulse.plans import defaults
-from feedpulse.plans.audience import read_events
+from feedpulse.plans.inputs import read_events, read_rules
 from feedpulse.sinks import outbox
 from feedpulse.sinks.tables import store_result
-from feedpulse.sources.schemas import ALERT_RULES
-from feedpulse.sources.tables import read_feed, read_table
+from feedpulse.sources.tables import read_feed
 
 __all__ = [
     "quarter_hour_metrics",
@@ -42,10 +41,6 @@ _VERDICT = ("low", "up", "deviation", "is_alert")
 _CHART = (*_POINT, "low", "up", "display_low", "display_up")
 
 
-def read_rules(spark: SparkSession, data_dir: str) -> list[Rule]:
-    return anomalies.rules_from(read_table(spark, data_dir, ALERT_RULES))
-
-
 def quarter_hour_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the six monitored feed and messenger metrics for every quarter hour in history."""
     return buckets.quarter_hour_metrics(read_events(spark, data_dir))

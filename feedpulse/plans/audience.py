@@ -10,8 +10,9 @@ from feedpulse.execution import output_folder, stack
 from feedpulse.operators import audience, profiles
 from feedpulse.periods import DateRange, Delivery
 from feedpulse.plans import defaults
-from feedpulse.sinks.tables import SnapshotTable, Table
-from feedpulse.sources.tables import read_feed, read_logs
+from feedpulse.plans.inputs import read_events
+from feedpulse.sinks.users import first_seen_table, profile_table, sketch_table
+from feedpulse.sources.tables import read_feed
 
 __all__ = [
     "user_day_presence",
@@ -26,22 +27,6 @@ __all__ = [
 ]
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audience.all_events(*read_logs(spark, data_dir))
-
-
-def first_seen_table(spark: SparkSession, folder: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{folder}/first_seen", audience.FIRST_SEEN_SCHEMA)
-
-
-def profile_table(spark: SparkSession, folder: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{folder}/user_profiles", profiles.PROFILE_SCHEMA)
-
-
-def sketch_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/audience_sketches", audience.SKETCH_SCHEMA, ["event_date"])
-
-
 def user_day_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """List who was active on each day, under which channel and in which of the two products."""
     return audience.presence(audience.of_known_users(read_events(spark, data_dir)), by=["source"])

@@ -13,7 +13,7 @@ from feedpulse.operators.backtest import FOLD, Design
 from feedpulse.operators.series import HOURS_PER_DAY
 from feedpulse.periods import DateRange
 from feedpulse.plans import defaults
-from feedpulse.plans.forecasts import channel_load, segment_load
+from feedpulse.plans.inputs import channel_load, segment_load
 
 __all__ = [
     "backtest_splits",

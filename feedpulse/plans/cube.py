@@ -13,8 +13,8 @@ from feedpulse.functions.times import as_utc
 from feedpulse.operators import cube, profiles
 from feedpulse.periods import DateRange, Delivery, yesterday
 from feedpulse.plans import defaults
-from feedpulse.plans.audience import profile_table
 from feedpulse.sinks.cube import cube_table, merge_late_facts
+from feedpulse.sinks.users import profile_table
 from feedpulse.sources.tables import read_logs, read_messages
 
 __all__ = [

@@ -13,8 +13,8 @@ from feedpulse.operators import bootstrap, histograms, progress, scorecard, unit
 from feedpulse.operators.significance import mann_whitney_test, welch_test
 from feedpulse.periods import yesterday
 from feedpulse.plans import defaults
-from feedpulse.sources.schemas import EXPERIMENT_PLANS
-from feedpulse.sources.tables import read_feed, read_table
+from feedpulse.plans.inputs import read_plans
+from feedpulse.sources.tables import read_feed
 
 __all__ = [
     "experiment_units",
@@ -40,10 +40,6 @@ __all__ = [
 _UNIT = ("experiment", "exp_group", "user_id", "likes", "views")
 
 
-def read_plans(spark: SparkSession, data_dir: str) -> units.Plans:
-    return units.Plans.measure(read_table(spark, data_dir, EXPERIMENT_PLANS))
-
-
 def experiment_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total likes, views and CTR per experiment, arm and user: the table all tests start from."""
     _, rows = _read_units(spark, data_dir)
@@ -132,8 +128,8 @@ def bucket_mann_whitney_test(
 
 def ab_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every experiment by five methods side by side, from one pass over the feed."""
-    plans, rows = _read_units(spark, data_dir)
-    return scorecard.scorecard(materialize(rows), plans)
+    plans, rows = _read_unit_metrics(spark, data_dir)
+    return scorecard.scorecard(rows, plans)
 
 
 def ab_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,4 +183,4 @@ def _read_unit_metrics(
     spark: SparkSession, data_dir: str, smoothing: float = units.SMOOTHING
 ) -> tuple[units.Plans, DataFrame]:
     plans, rows = _read_units(spark, data_dir)
-    return plans, units.with_unit_metrics(materialize(rows), plans, smoothing)
+    return plans, units.with_unit_metrics(rows, plans, smoothing)

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.execution import materialize, output_folder
-from feedpulse.functions.segments import CHANNELS, EVERYONE
 from feedpulse.operators import backtest, forecast, posterior, series
 from feedpulse.periods import DateRange, settled_history
 from feedpulse.plans import defaults
+from feedpulse.plans.inputs import LOAD_ATTRIBUTES, channel_load, segment_load
 from feedpulse.sinks.tables import read_result, store_result
 from feedpulse.sources.tables import read_feed
 
@@ -30,26 +29,10 @@ __all__ = [
     "load_forecast_study",
 ]
 
-LOAD_ATTRIBUTES = ("os", "source", "age")
-
 _BY = ["series"]
 _PREDICTION = ("prediction", "prediction_5", "prediction_95")
 
 
-def segment_load(
-    spark: SparkSession, data_dir: str, days: DateRange, attributes: Sequence[str] = LOAD_ATTRIBUTES
-) -> DataFrame:
-    """The packed hourly series of everyone and of each value of the attributes."""
-    return series.packed(series.hourly_load(read_feed(spark, data_dir), days, attributes))
-
-
-def channel_load(spark: SparkSession, data_dir: str, days: DateRange) -> DataFrame:
-    """The packed hourly series of everyone and of the two acquisition channels."""
-    names = [EVERYONE, *(f"source={channel}" for channel in CHANNELS)]
-    load = series.hourly_load(read_feed(spark, data_dir), days, ["source"], always=names)
-    return series.packed(load.where(F.col("series").isin(names)))
-
-
 def hourly_load_series(
     spark: SparkSession, data_dir: str, *, days: DateRange = defaults.HISTORY
 ) -> DataFrame:

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.execution import output_folder
 from feedpulse.operators.audience import all_events
-from feedpulse.plans.alerts import read_rules
-from feedpulse.plans.experiments import read_plans
+from feedpulse.plans.inputs import read_plans, read_rules
 from feedpulse.sources import exports
 from feedpulse.sources.schemas import EXPORT_LINES, MESSAGE_ACTIONS
 from feedpulse.sources.tables import stream_feed, stream_logs, stream_table
@@ -67,7 +66,7 @@ def stream_closed_buckets(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Emit each quarter hour's metrics once, after a wait for late rows, and never revise it."""
-    events = all_events(*stream_logs(spark, data_dir))
+    events = all_events(*stream_logs(spark, data_dir, in_step=True))
     with Streams(spark, output_folder(spark, output_dir), every) as streams:
         table = buckets.close_buckets(streams, events, wait_minutes)
     return table.read()
@@ -82,7 +81,8 @@ def stream_alerts(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Judge each quarter hour as it closes against its recent history, and post each alert once."""
-    events, rules = all_events(*stream_logs(spark, data_dir)), read_rules(spark, data_dir)
+    events = all_events(*stream_logs(spark, data_dir, in_step=True))
+    rules = read_rules(spark, data_dir)
     with Streams(spark, output_folder(spark, output_dir), every) as streams:
         closed = buckets.close_buckets(streams, events, wait_minutes)
         table = alerts.raise_alerts(streams, streams.follow(closed), rules)

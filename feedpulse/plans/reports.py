@@ -15,9 +15,10 @@ from feedpulse.functions.times import WEEK_DAYS, midnight
 from feedpulse.operators import audience, kpis, series
 from feedpulse.periods import DateRange, yesterday
 from feedpulse.plans import defaults
-from feedpulse.plans.audience import first_seen_table, read_events
+from feedpulse.plans.inputs import read_events
 from feedpulse.sinks import outbox
 from feedpulse.sinks.tables import store_result
+from feedpulse.sinks.users import first_seen_table
 from feedpulse.sources.schemas import COLUMNS, LOGS
 from feedpulse.sources.statements import run_statement, tables_named
 from feedpulse.sources.tables import read_feed, read_table, with_event_date

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.execution import materialize, output_folder
+from feedpulse.execution import materialize, output_folder, stack
 from feedpulse.operators import bootstrap, histograms, sampling, scorecard, units
 from feedpulse.operators.units import ArmPair, Plans
 from feedpulse.periods import DateRange
@@ -120,26 +120,26 @@ def ab_ctr_study(
     smoothed and bootstrap CTR in ``ab_ctr_histograms``.
     """
     plans = Plans.of_pairs(spark, days, [ArmPair(arm_a, arm_b, control_arm=arm_b)])
-    rows = materialize(units.experiment_units(read_feed(spark, data_dir), plans))
+    rows = _unit_metrics(spark, data_dir, plans)
     drawn = materialize(bootstrap.poisson_replicates(rows, seed, replicates))
     samples = {
         "ctr": rows,
         "bucket_ctr": units.hash_buckets(rows),
-        "smoothed_ctr": units.with_unit_metrics(rows, plans),
+        "smoothed_ctr": rows,
         "bootstrap_ctr": drawn.withColumnRenamed("ctr", "bootstrap_ctr"),
     }
     path = f"{output_folder(spark, output_dir)}/ab_ctr_histograms"
     store_result(histograms.arm_histograms(samples, plans), path, f"{days} {arm_a},{arm_b}")
 
-    p_values = scorecard.scorecard(rows, plans).groupBy("experiment").agg(
+    verdict = bootstrap.compare_arms(rows, drawn)
+    return stack(scorecard.welch_tests(rows), scorecard.rank_tests(rows), verdict).agg(
         _of_method("welch", "p_value").alias("welch_p"),
         _of_method("mann_whitney", "p_value").alias("mann_whitney_p"),
         _of_method("bucket_mann_whitney", "p_value").alias("bucket_p"),
         _of_method("smoothed_welch", "p_value").alias("smoothed_p"),
+        *(F.max(name).alias(name) for name in ("ctr_diff", "diff_low", "diff_high")),
+        (F.count_if("significant") > 0).alias("significant"),
     )
-    verdict = bootstrap.compare_arms(rows, drawn).drop("ctr_a", "ctr_b", "replicate_t")
-    study = p_values.join(verdict, "experiment", "left")
-    return study.fillna(False, subset=["significant"]).drop("experiment")
 
 
 def ab_linearized_study(
@@ -155,18 +155,18 @@ def ab_linearized_study(
     Stores each arm's distribution of both metrics in ``ab_linearized_histograms``.
     """
     plans = Plans.of_pairs(spark, days, pairs)
-    rows = materialize(units.experiment_units(read_feed(spark, data_dir), plans))
-    measured = units.with_unit_metrics(rows, plans)
-    shapes = histograms.arm_histograms({"linearized_likes": measured, "ctr": rows}, plans)
+    rows = _unit_metrics(spark, data_dir, plans)
+    shapes = histograms.arm_histograms({"linearized_likes": rows, "ctr": rows}, plans)
     path = f"{output_folder(spark, output_dir)}/ab_linearized_histograms"
     store_result(shapes, path, " ".join(map(str, (days, *pairs))))
 
-    sizes = measured.groupBy("experiment").agg(
+    sizes = rows.groupBy("experiment").agg(
         F.count_if("is_a").alias("units_a"),
         F.count_if(~F.col("is_a")).alias("units_b"),
         F.max("control_ctr").alias("control_ctr"),
     )
-    tests = scorecard.welch_tests(rows, plans).groupBy("experiment").agg(
+    by_method = scorecard.welch_tests(rows)
+    tests = by_method.groupBy("experiment").agg(
         _of_method("linearized_welch", "t").alias("linearized_t"),
         _of_method("linearized_welch", "p_value").alias("linearized_p"),
         _of_method("welch", "t").alias("ctr_t"),
@@ -186,5 +186,9 @@ def _ctr_tally(spark: SparkSession, data_dir: str, days: DateRange, arms: Column
     return sampling.ctr_tally(units.rated_users(feed))
 
 
+def _unit_metrics(spark: SparkSession, data_dir: str, plans: Plans) -> DataFrame:
+    return units.with_unit_metrics(units.experiment_units(read_feed(spark, data_dir), plans), plans)
+
+
 def _of_method(method: str, column: str) -> Column:
     return F.max(F.when(F.col("method") == method, F.col(column)))

@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.functions.times import utc_date
-from feedpulse.sources.schemas import COLUMNS, FEED_ACTIONS, MESSAGE_ACTIONS, ddl
+from feedpulse.sources.schemas import COLUMNS, FEED_ACTIONS, LOGS, MESSAGE_ACTIONS, ddl
+
+MAX_BATCH_BYTES = 2**40
 
 
 class SchemaError(ValueError):
@@ -34,11 +36,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stored.select(*declared, *(["event_date"] if dated else []))
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Follow a table as files are added to it; each micro-batch takes all the new ones."""
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, whole_backlog: bool = False
+) -> DataFrame:
+    """Follow a table as files are added to it, by default in micro-batches of bounded size."""
+    reader = spark.readStream.schema(ddl(COLUMNS[table]))
+    if not whole_backlog:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # The file source wants a folder or a pattern. As a pattern, the path may also be one file.
-    pattern = table_path(data_dir, f"{{{table}}}")
-    return spark.readStream.schema(ddl(COLUMNS[table])).parquet(pattern).select(*COLUMNS[table])
+    return reader.parquet(table_path(data_dir, f"{{{table}}}")).select(*COLUMNS[table])
 
 
 def with_event_date(log: DataFrame) -> DataFrame:
@@ -65,10 +71,13 @@ def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_event_date(stream_table(spark, data_dir, FEED_ACTIONS))
 
 
-def stream_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The feed log and the message log, as streams."""
-    messages = with_event_date(stream_table(spark, data_dir, MESSAGE_ACTIONS))
-    return stream_feed(spark, data_dir), messages
+def stream_logs(spark: SparkSession, data_dir: str, in_step: bool = False) -> list[DataFrame]:
+    """The feed log and the message log, as streams.
+
+    With ``in_step``, every micro-batch takes all new files of both. A shared watermark needs
+    that, or the smaller log would run ahead through a backlog and make the other's rows late.
+    """
+    return [with_event_date(stream_table(spark, data_dir, log, in_step)) for log in LOGS]
 
 
 def _check_columns(table: str, stored_types: dict[str, str]) -> None:

@@ -8,6 +8,7 @@ from feedpulse.execution import literal_table
 from feedpulse.operators import anomalies
 from feedpulse.operators.anomalies import Rule
 from feedpulse.plans import alerts, alerts_sql
+from feedpulse.plans.inputs import read_rules
 from feedpulse.sinks.outbox import outbox
 from tests.builders import RULES, at, deliver, feed_row
 from tests.compare import assert_matches_sql, to_pandas
@@ -51,7 +52,7 @@ def test_values_on_the_edge_or_unknown_do_not_alert(spark):
 )
 def test_unusable_rules_are_refused(spark, inputs, rules):
     with pytest.raises(ValueError):
-        alerts.read_rules(spark, deliver(inputs, alert_rules=rules))
+        read_rules(spark, deliver(inputs, alert_rules=rules))
 
 
 def test_a_poll_ignores_the_open_bucket_and_alerts_once(spark, inputs, outputs):

@@ -90,6 +90,14 @@ def test_a_live_table_ends_equal_to_batch(spark, inputs, outputs, job, statement
     assert_matches_sql(result, statement, inputs)
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, inputs, outputs, monkeypatch):
+    monkeypatch.setattr("feedpulse.sources.tables.MAX_BATCH_BYTES", 1)
+    *_, data_dir = deliveries(inputs)
+    result = live.stream_new_users(spark, data_dir, output_dir=str(outputs))
+    assert len(list((outputs / "new_users").iterdir())) == len(CUTS)
+    assert_matches_sql(result, audience_sql.NEW_USERS, inputs)
+
+
 def test_every_exported_line_is_stored_or_quarantined_once(spark, inputs, outputs):
     stored = run_with_restarts(spark, inputs, outputs, live.stream_export_load)
     assert_matches_sql(stored, ingest_sql.TYPED_MESSAGE_LINES, inputs)
