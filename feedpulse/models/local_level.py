@@ -47,8 +47,8 @@ def counterfactual(
     wander = np.sqrt(_DRIFTS[picks]) * rng.standard_normal((horizon, draws)).cumsum(axis=0)
     start = np.sqrt(variance[picks]) * rng.standard_normal(draws)
     noise = noise_scale * (start + wander + rng.standard_normal((horizon, draws)))
-    mean = expected(np.arange(len(_DRIFTS)), fits.coefficients) @ posterior
-    return mean, expected(picks, season) + noise
+    week = expected(np.arange(len(_DRIFTS)), fits.coefficients)[:WEEK] @ posterior
+    return np.resize(week, horizon), expected(picks, season) + noise
 
 
 def _weekday_columns(seen: np.ndarray, days: int) -> np.ndarray:

@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.execution import stack
-from feedpulse.operators.significance import is_significant, mann_whitney_test, welch_test
+from feedpulse.operators.significance import (
+    ALPHA,
+    is_significant,
+    mann_whitney_test,
+    side_moments,
+    welch_test,
+)
 from feedpulse.operators.units import ARM, Plans, hash_buckets
 
 # The Welch methods with the unit metric that each tests, and the rank methods.
@@ -22,9 +30,26 @@ _TEST = ["experiment", "method"]
 
 def welch_tests(units: DataFrame) -> DataFrame:
     """All Welch methods in one aggregation, per experiment and ``method``."""
-    metrics = [F.col(metric).alias(method) for method, metric in WELCH_METHODS.items()]
-    values = units.unpivot(list(ARM), metrics, "method", "value")
-    return welch_test(values, "value", _TEST)
+    return welch_test(_by_method(units), "value", _TEST)
+
+
+def sensitivity(units: DataFrame, power: float) -> DataFrame:
+    """Each Welch method's estimate of the CTR gap, and the least gap it finds with that power.
+
+    Linearized likes become a CTR through the treated arm's views per unit, which puts all methods
+    on one scale. ``detectable_gap`` uses the normal approximation.
+    """
+    linearized = F.col("method") == "linearized_welch"
+    treated_views = F.avg(F.when(~F.col("is_control"), F.col("views")))
+    scale = F.when(linearized, treated_views).otherwise(1.0).alias("scale")
+    moments = _by_method(units).groupBy(*_TEST).agg(*side_moments("value"), scale)
+    error = F.sqrt(F.try_divide("var_a", "n_a") + F.try_divide("var_b", "n_b"))
+    errors_needed = NormalDist().inv_cdf(1 - ALPHA / 2) + NormalDist().inv_cdf(power)
+    return moments.select(
+        *_TEST,
+        F.try_divide(F.col("mean_a") - F.col("mean_b"), "scale").alias("ctr_gap"),
+        F.try_divide(error, "scale").alias("standard_error"),
+    ).withColumn("detectable_gap", errors_needed * F.col("standard_error"))
 
 
 def rank_tests(units: DataFrame) -> DataFrame:
@@ -46,3 +71,8 @@ def scorecard(units: DataFrame, plans: Plans) -> DataFrame:
     methods = F.explode(F.lit([*WELCH_METHODS, *RANK_METHODS])).alias("method")
     every = plans.table.select("experiment", methods).join(tests, _TEST, "left")
     return every.fillna(0, subset=["n_a", "n_b"]).withColumn("significant", is_significant())
+
+
+def _by_method(units: DataFrame) -> DataFrame:
+    metrics = [F.col(metric).alias(method) for method, metric in WELCH_METHODS.items()]
+    return units.unpivot([*ARM, "is_control", "views"], metrics, "method", "value")

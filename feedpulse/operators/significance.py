@@ -1,7 +1,7 @@
-"""Two-sided Welch and Mann-Whitney tests, for any number of comparisons at once.
+"""Two-sided tests between two sides, for any number of comparisons at once.
 
-Each takes rows with a value and the flag ``is_a``, skips null values, and gives one row per ``by``
-value. Differences are side a minus side b. A test that is undefined is null, never NaN.
+Each takes rows with the flag ``is_a``, skips null values, and gives one row per ``by`` value.
+Differences are side a minus side b. A test that is undefined is null, never NaN.
 """
 
 from __future__ import annotations
@@ -90,6 +90,19 @@ def mann_whitney_test(rows: DataFrame, value: str, by: Sequence[str]) -> DataFra
     return result.withColumn("p_value", normal_p_value(F.col("z")))
 
 
+def size_test(rows: DataFrame, by: Sequence[str], share_a: float = 0.5) -> DataFrame:
+    """Test whether side a holds ``share_a`` of the rows, by the normal approximation."""
+    if not 0 < share_a < 1:
+        raise ValueError(f"a side's share must lie between 0 and 1, not {share_a}")
+    n_a, n = F.count_if("is_a"), F.count("*")
+    sizes = rows.groupBy(*by).agg(
+        n_a.alias("n_a"),
+        (n - n_a).alias("n_b"),
+        ((n_a - n * share_a) / F.sqrt(n * (share_a * (1 - share_a)))).alias("z"),
+    )
+    return sizes.withColumn("p_value", normal_p_value(F.abs("z")))
+
+
 def _merge_ranked(parts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
     """Merge rank statistics of disjoint, ordered parts: each a beats every b in an earlier part."""
     earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -25,6 +25,11 @@ class DateRange:
     def __str__(self) -> str:
         return f"{self.first}..{self.last}"
 
+    @classmethod
+    def starting(cls, first: date, days: int) -> DateRange:
+        """The ``days`` dates from ``first`` on."""
+        return cls(first, first + timedelta(days=days - 1))
+
     @classmethod
     def ending(cls, last: date, days: int = 1) -> DateRange:
         """The ``days`` dates up to and including ``last``."""

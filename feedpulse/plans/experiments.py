@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedpulse.execution import materialize
 from feedpulse.functions.segments import ATTRIBUTES
 from feedpulse.operators import bootstrap, histograms, progress, scorecard, units
-from feedpulse.operators.significance import mann_whitney_test, welch_test
+from feedpulse.operators.significance import mann_whitney_test, size_test, welch_test
 from feedpulse.periods import yesterday
 from feedpulse.plans import defaults
 from feedpulse.plans.inputs import read_plans
@@ -23,6 +23,7 @@ __all__ = [
     "hash_bucket_ctr",
     "arm_summary",
     "arm_crossover_audit",
+    "sample_ratio_check",
     "ctr_histogram",
     "approx_ctr_quantiles",
     "welch_ctr_test",
@@ -31,6 +32,7 @@ __all__ = [
     "mann_whitney_ctr_test",
     "bucket_mann_whitney_test",
     "ab_scorecard",
+    "ab_sensitivity",
     "ab_by_segment",
     "ab_day_by_day",
     "poisson_bootstrap_replicates",
@@ -79,6 +81,15 @@ def arm_crossover_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.crossovers(read_feed(spark, data_dir), read_plans(spark, data_dir))
 
 
+def sample_ratio_check(spark: SparkSession, data_dir: str, *, share_a: float = 0.5) -> DataFrame:
+    """Check the split: test whether arm a holds its intended share of each experiment's users.
+
+    A tiny p-value means that users were lost or misrouted, and the other tests cannot be trusted.
+    """
+    plans, rows = _read_units(spark, data_dir)
+    return plans.complete(size_test(rows, ["experiment"], share_a))
+
+
 def ctr_histogram(spark: SparkSession, data_dir: str, *, bins: int = histograms.BINS) -> DataFrame:
     """Bin user CTR per arm, to reveal a two-humped response that a test of means would miss."""
     plans, rows = _read_units(spark, data_dir)
@@ -132,6 +143,12 @@ def ab_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.scorecard(rows, plans)
 
 
+def ab_sensitivity(spark: SparkSession, data_dir: str, *, power: float = 0.8) -> DataFrame:
+    """Tell no effect from too few users: the least CTR gap that each Welch method could find."""
+    _, rows = _read_unit_metrics(spark, data_dir)
+    return scorecard.sensitivity(rows, power)
+
+
 def ab_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find whom a change helps or hurts: Welch's test within each gender, OS, age and channel.
 

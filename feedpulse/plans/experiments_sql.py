@@ -42,7 +42,7 @@ _STUDENT_P = _two_tails(
     "lgamma((df + 1) / 2) - lgamma(df / 2) - ln(df * pi()) / 2"
     " - (df + 1) / 2 * ln(1 + {x} ** 2 / df)",
 )
-_NORMAL_P = _two_tails("z", "-ln(2 * pi()) / 2 - {x} ** 2 / 2")
+_NORMAL_P = _two_tails("abs(z)", "-ln(2 * pi()) / 2 - {x} ** 2 / 2")
 
 
 def welch(rows: str, value: str, keys: str) -> str:
@@ -147,6 +147,14 @@ FROM (
 GROUP BY experiment, user_id HAVING count(*) > 1 AND bool_or(exp_group IN (arm_a, arm_b))
 """
 
+SAMPLE_RATIO_TEST = f"""{_UNITS}
+SELECT *, {_NORMAL_P} AS p_value FROM (
+    SELECT experiment, count(*) FILTER (is_a) AS n_a, count(*) FILTER (NOT is_a) AS n_b,
+           (n_a - n_b) / sqrt(nullif(n_a + n_b, 0)) AS z
+    FROM every_plan GROUP BY experiment
+)
+"""
+
 CTR_HISTOGRAM = f"""{_UNITS}
 SELECT *, units / nullif(sum(units) OVER (PARTITION BY experiment, exp_group), 0) AS share
 FROM (
@@ -179,6 +187,27 @@ FROM ({test})"""
     for method, (statistic, test) in _TESTS.items()
 )
 
+# The sum of the normal quantiles for a two-sided 5% test and for 80% power.
+_ERRORS_NEEDED = 1.959963984540054 + 0.841621233572914
+
+SENSITIVITY = f"""{_UNITS},
+per_method AS (
+    SELECT experiment, is_a,
+           unnest(['welch', 'smoothed_welch', 'linearized_welch']) AS method,
+           unnest([ctr, smoothed_ctr, linearized_likes / nullif(treated_views, 0)]) AS x
+    FROM (
+        SELECT *, avg(views) FILTER (exp_group <> control_arm) OVER (PARTITION BY experiment)
+            AS treated_views
+        FROM measured
+    )
+)
+SELECT experiment, method, avg(x) FILTER (is_a) - avg(x) FILTER (NOT is_a) AS ctr_gap,
+       sqrt(var_samp(x) FILTER (is_a) / count(x) FILTER (is_a)
+            + var_samp(x) FILTER (NOT is_a) / count(x) FILTER (NOT is_a)) AS standard_error,
+       {_ERRORS_NEEDED} * standard_error AS detectable_gap
+FROM per_method GROUP BY experiment, method
+"""
+
 WELCH_BY_SEGMENT = f"""{_UNITS},
 members AS (
     SELECT experiment, dimension, dimensions_value, is_a, user_id, {CTR} AS ctr

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,13 @@ from feedpulse.sinks.tables import SnapshotTable
 from feedpulse.sources.schemas import CAMPAIGN_PERIODS
 from feedpulse.sources.tables import read_feed, read_table
 
-__all__ = ["daily_metric_series", "impact_pointwise", "campaign_impact_study", "impact_by_segment"]
+__all__ = [
+    "daily_metric_series",
+    "impact_pointwise",
+    "campaign_impact_study",
+    "impact_placebo_check",
+    "impact_by_segment",
+]
 
 _DAILY = (
     "study",
@@ -71,6 +78,29 @@ def campaign_impact_study(
     return impact.summary(points, ["study", "metric"])
 
 
+def impact_placebo_check(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    quiet: DateRange = defaults.BEFORE_CAMPAIGN,
+    min_pre_days: int = 28,
+    post_days: int = 7,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """Check the impact model on days without a campaign, where it should find no effect.
+
+    Pretends that a campaign began on each of the ``quiet`` days that has enough days before and
+    after it. Many a ``false_alarm`` means that the real study's intervals are too narrow.
+    """
+    studies = []
+    for pre_days in range(min_pre_days, quiet.days - post_days + 1):
+        pre = DateRange.starting(quiet.first, pre_days)
+        post = DateRange.starting(quiet.first + timedelta(days=pre_days), post_days)
+        studies += [impact.Study(str(post), metric, pre, post) for metric in series.DAILY_METRICS]
+    effects = impact.summary(_judged_days(spark, data_dir, studies, seed), ["metric", "post_start"])
+    return effects.withColumn("false_alarm", (F.col("effect_low") > 0) | (F.col("effect_high") < 0))
+
+
 def impact_by_segment(
     spark: SparkSession,
     data_dir: str,

@@ -95,6 +95,12 @@ def test_the_study_sums_up_the_days_that_it_stores(spark, request, outputs, tabl
     assert study.effect.between(study.effect_low, study.effect_high).all()
 
 
+def test_weeks_before_the_campaign_show_no_effect(spark, sample_dir):
+    placebos = to_pandas(impact.impact_placebo_check(spark, sample_dir))
+    assert len(placebos) == 3 * 7 and placebos.post_start.max() == date(2023, 8, 6)
+    assert placebos.false_alarm.mean() <= 0.2
+
+
 def test_segments_get_their_true_totals_and_the_large_ones_show_the_campaign(spark, sample_dir):
     week = defaults.CAMPAIGN_WEEK
     statement = f"""

@@ -59,6 +59,7 @@ STATEMENTS = {
     experiments.hash_bucket_ctr: experiments_sql.HASH_BUCKET_CTR,
     experiments.arm_summary: experiments_sql.ARM_SUMMARY,
     experiments.arm_crossover_audit: experiments_sql.ARM_CROSSOVERS,
+    experiments.sample_ratio_check: experiments_sql.SAMPLE_RATIO_TEST,
     experiments.ctr_histogram: experiments_sql.CTR_HISTOGRAM,
     experiments.welch_ctr_test: experiments_sql.WELCH_CTR_TEST,
     experiments.smoothed_ctr_test: experiments_sql.SMOOTHED_CTR_TEST,
@@ -66,6 +67,7 @@ STATEMENTS = {
     experiments.mann_whitney_ctr_test: experiments_sql.MANN_WHITNEY_CTR_TEST,
     experiments.bucket_mann_whitney_test: experiments_sql.BUCKET_MANN_WHITNEY_TEST,
     experiments.ab_scorecard: experiments_sql.SCORECARD,
+    experiments.ab_sensitivity: experiments_sql.SENSITIVITY,
     experiments.ab_by_segment: experiments_sql.WELCH_BY_SEGMENT,
     experiments.ab_day_by_day: experiments_sql.LINEARIZED_TEST_BY_DAY,
     studies.ab_linearized_study: studies_sql.LINEARIZED_STUDY,
