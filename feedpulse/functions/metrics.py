@@ -12,8 +12,12 @@ VIEW = "view"
 
 def action_counts() -> list[Column]:
     """The aggregates ``likes`` and ``views`` over feed rows."""
-    action = F.col("action")
-    return [F.count_if(action == LIKE).alias("likes"), F.count_if(action == VIEW).alias("views")]
+    return _counts(F.col("action"))
+
+
+def known_user_counts() -> list[Column]:
+    """``action_counts`` over just the rows that name a user."""
+    return _counts(F.when(F.col("user_id").isNotNull(), F.col("action")))
 
 
 def total(value: Column | str) -> Column:
@@ -68,3 +72,7 @@ def sample_variance(value: Column | str) -> Column:
     """
     constant = (F.count(value) > 1) & (F.min(value) == F.max(value))
     return F.when(constant, 0.0).otherwise(F.var_samp(value))
+
+
+def _counts(action: Column) -> list[Column]:
+    return [F.count_if(action == LIKE).alias("likes"), F.count_if(action == VIEW).alias("views")]

@@ -36,7 +36,6 @@ def dimension_values(dimensions: Sequence[str]) -> Column:
     )
 
 
-def segment_names(attributes: Sequence[str], everyone: bool = True) -> Column:
-    """A generator of a row's segments, like ``all`` and ``os=iOS``; a null attribute gives null."""
-    names = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in attributes]
-    return F.explode(F.array(*([F.lit(EVERYONE)] if everyone else []), *names))
+def segment_name(attribute: str) -> Column:
+    """The segment of a row's value, like ``os=iOS``; a null value is in none."""
+    return F.concat(F.lit(f"{attribute}="), F.col(attribute).cast("string"))

@@ -8,12 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.execution import materialize, stack
-from feedpulse.functions.metrics import action_counts, ctr, pct_change, totals, trend_label
+from feedpulse.functions.metrics import (
+    action_counts,
+    ctr,
+    known_user_counts,
+    pct_change,
+    totals,
+    trend_label,
+)
 from feedpulse.functions.segments import CHANNELS
 from feedpulse.functions.text import fixed_point, percent
 from feedpulse.functions.times import WEEK_DAYS
 from feedpulse.operators.audience import active_users, new_users, product_flags, users_who
-from feedpulse.operators.series import fill_days, known_user_ctr, or_empty, to_long
+from feedpulse.operators.series import fill_days, or_empty, to_long
 from feedpulse.periods import DateRange
 
 # The KPIs of the whole-app report with their captions, in the order the message lists them.
@@ -37,14 +44,14 @@ _VOLUMES = ("actions_feed", "actions_message", "likes", "views")
 
 def daily_feed_kpis(feed: DataFrame) -> DataFrame:
     """Users, posts, actions, likes, views and CTR for each date with feed rows."""
-    counts = feed.groupBy("event_date").agg(
+    return feed.groupBy("event_date").agg(
         F.count_distinct("user_id").alias("dau"),
         F.count_distinct("post_id").alias("posts"),
         F.count("action").alias("actions"),
         *action_counts(),
-        known_user_ctr().alias("known_user_ctr"),
+        F.try_divide(*action_counts()).alias("ctr"),
+        F.try_divide(*known_user_counts()).alias("known_user_ctr"),
     )
-    return counts.select(*counts.columns[:-1], ctr().alias("ctr"), "known_user_ctr")
 
 
 def daily_app_activity(events: DataFrame) -> DataFrame:

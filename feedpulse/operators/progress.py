@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedpulse.execution import stack
 from feedpulse.functions.metrics import total
 from feedpulse.operators.significance import with_welch
-from feedpulse.operators.units import ARM, Plans, user_totals
+from feedpulse.operators.units import ARM, ARM_PERIOD, Plans, user_totals
 
 _SUMS = ("n", "likes", "views", "likes_likes", "likes_views", "views_views")
 
@@ -30,7 +30,7 @@ def linearized_test_by_day(feed: DataFrame, plans: Plans, last_day: date) -> Dat
     calendar = started.select(*ARM, "is_control", F.explode(days).alias("event_date"))
     rows = plans.rows_in_arms(feed.where(F.col("event_date") <= last_day))
     daily = (
-        stack(_daily_changes(rows), calendar)
+        stack(plans.with_arms(_daily_changes(rows)), calendar)
         .groupBy(*ARM, "event_date")
         .agg(F.max("is_control").alias("is_control"), *(total(s).alias(s) for s in _SUMS))
     )
@@ -53,7 +53,7 @@ def linearized_test_by_day(feed: DataFrame, plans: Plans, last_day: date) -> Dat
 
 def _daily_changes(rows: DataFrame) -> DataFrame:
     """What each user-day adds to its arm's sums, in decimals: a busy account's square is huge."""
-    so_far = Window.partitionBy(*ARM, "user_id").orderBy("event_date")
+    so_far = Window.partitionBy(*ARM_PERIOD, "user_id").orderBy("event_date")
     after = {name: _exact(F.sum(name).over(so_far)) for name in ("likes", "views")}
     before = {name: _exact(F.sum(name).over(so_far) - F.col(name)) for name in after}
     products = {
@@ -61,7 +61,7 @@ def _daily_changes(rows: DataFrame) -> DataFrame:
         for x, y in (("likes", "likes"), ("likes", "views"), ("views", "views"))
     }
     first_day = (F.row_number().over(so_far) == 1).cast("long")
-    return user_totals(rows, [*ARM, "event_date"]).withColumns({"n": first_day, **products})
+    return user_totals(rows, [*ARM_PERIOD, "event_date"]).withColumns({"n": first_day, **products})
 
 
 def _linearized_moments(side: str) -> dict[str, Column]:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.execution import literal_table, stack
-from feedpulse.functions.metrics import LIKE, VIEW, sample_variance, totals
-from feedpulse.functions.segments import EVERYONE, segment_names
+from feedpulse.functions.metrics import known_user_counts, pooled_ctr, sample_variance, totals
+from feedpulse.functions.segments import EVERYONE, segment_name
 from feedpulse.functions.times import (
     DAY,
     HOUR,
@@ -29,12 +29,6 @@ DAILY_METRICS = ("posts", "ctr", "actions")
 HOURS_PER_DAY = DAY // HOUR
 
 
-def known_user_ctr() -> Column:
-    """The aggregate likes per view over the feed rows that name a user."""
-    action = F.when(F.col("user_id").isNotNull(), F.col("action"))
-    return F.try_divide(F.count_if(action == LIKE), F.count_if(action == VIEW))
-
-
 def or_empty(value: str) -> Column:
     """In a table of metrics: the value, or what an empty day gives, 0 for all but the CTR."""
     return F.coalesce(value, F.when(F.col("metric") != "ctr", 0.0))
@@ -72,23 +66,33 @@ def fill_days(points: DataFrame, by: Sequence[str], days: DateRange) -> DataFram
     return fill_gaps(points, by, "event_date", F.lit(days.first), F.lit(days.last))
 
 
-def daily_metrics(feed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Posts acted on, the CTR of known users, and actions, for each date with rows."""
-    return feed.groupBy(*by, "event_date").agg(
-        F.count_distinct("post_id").alias("posts"),
-        known_user_ctr().alias("ctr"),
-        F.count("action").alias("actions"),
+def daily_metrics(feed: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """Posts acted on, the CTR of known users, and actions, for each date with rows.
+
+    There is a ``segment`` for everyone, and one for each value of each of the ``attributes``.
+    """
+    post_day = ["event_date", "post_id"]
+    sets = [post_day, *([*post_day, name] for name in attributes)]
+    is_everyone = F.grouping_id() == 2 ** len(attributes) - 1
+    posts = feed.groupingSets(sets, *post_day, *attributes).agg(
+        is_everyone.alias("is_everyone"), F.count("action").alias("actions"), *known_user_counts()
+    )
+    segment = F.coalesce(F.when(F.col("is_everyone"), EVERYONE), *map(segment_name, attributes))
+    return (
+        posts.groupBy("event_date", "is_everyone", *attributes)
+        .agg(F.count("post_id").alias("posts"), pooled_ctr().alias("ctr"), *totals("actions"))
+        .select(segment.alias("segment"), "event_date", *DAILY_METRICS)
+        .where(F.col("segment").isNotNull())
     )
 
 
 def daily_metric_series(feed: DataFrame, days: DateRange, attributes: Sequence[str]) -> DataFrame:
-    """The daily metrics of everyone and of each attribute value, on every one of ``days``."""
-    observed = daily_metrics(_by_segment(days.select(feed), "segment", attributes), by=["segment"])
+    """The daily metrics as rows, on every one of ``days``; everyone's even if there is no feed."""
     anchor = literal_table(
         feed.sparkSession, [(EVERYONE, days.first)], "segment string, event_date date"
     )
     points = (
-        stack(observed, anchor)
+        stack(daily_metrics(days.select(feed), attributes), anchor)
         .repartition("segment")
         .groupBy("segment", "event_date")
         .agg(*(F.max(name).alias(name) for name in DAILY_METRICS))
@@ -183,5 +187,6 @@ def _action_counts(feed: DataFrame, period: Column, attributes: Sequence[str]) -
 def _by_segment(
     rows: DataFrame, name: str, attributes: Sequence[str], everyone: bool = True
 ) -> DataFrame:
-    members = rows.withColumn(name, segment_names(attributes, everyone))
-    return members.where(F.col(name).isNotNull())
+    """Each row once per segment that it belongs to, which goes into the column ``name``."""
+    segments = [*([F.lit(EVERYONE)] if everyone else []), *map(segment_name, attributes)]
+    return rows.withColumn(name, F.explode(F.array(*segments))).where(F.col(name).isNotNull())

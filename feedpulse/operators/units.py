@@ -21,6 +21,8 @@ from feedpulse.periods import DateRange
 from feedpulse.sources.schemas import COLUMNS, EXPERIMENT_PLANS, ddl
 
 ARM = ("experiment", "exp_group", "is_a")
+PERIOD = ("start_date", "end_date")
+ARM_PERIOD = (*PERIOD, "exp_group")
 
 # Hash buckets per arm, and the imaginary views that smoothing adds to each user.
 HASH_BUCKETS = 75
@@ -57,6 +59,9 @@ class Plans:
 
     The size bounds every per-experiment table, and so decides whether it is broadcast or
     shuffled. The ``span`` of all plans' dates lets the scan skip the rest of the log.
+
+    Feed rows are matched to the plans' periods, and only their totals to the plans themselves.
+    Plans with the same dates thus share their work, and the busiest step has no text in its key.
     """
 
     table: DataFrame
@@ -89,22 +94,32 @@ class Plans:
         )
 
     def rows_during(self, feed: DataFrame) -> DataFrame:
-        """Each known user's feed row with every plan whose dates hold it, whatever the arm."""
-        return self._match(feed, self.table, [])
+        """Each known user's feed row with every plan period that holds it, whatever the arm."""
+        return self._match(feed, self.table.select(*PERIOD), [])
 
     def rows_in_arms(self, feed: DataFrame) -> DataFrame:
-        """Each known user's feed row with every plan whose dates and arms hold it."""
-        return self._match(feed, self.arms(), ["exp_group"])
+        """Each known user's feed row with every period in which a plan tests its arm."""
+        return self._match(feed, self.arms().select(*ARM_PERIOD), ["exp_group"])
+
+    def with_plans(self, per_period: DataFrame) -> DataFrame:
+        """Each row with every plan of its period."""
+        return per_period.join(broadcast_if_small(self.table, self.count), list(PERIOD))
+
+    def with_arms(self, per_arm_period: DataFrame) -> DataFrame:
+        """Each row with every plan that tests its arm in its period."""
+        arms = self.arms().select(*PERIOD, *ARM, "is_control")
+        joined = per_arm_period.join(broadcast_if_small(arms, 2 * self.count), list(ARM_PERIOD))
+        return joined.drop(*PERIOD)
 
     def complete(self, tests: DataFrame) -> DataFrame:
         """One test per plan: an experiment without units gets sizes of 0 and no result."""
         every = self.table.select("experiment").join(tests, "experiment", "left")
         return every.fillna(0, subset=["n_a", "n_b"])
 
-    def _match(self, feed: DataFrame, plans: DataFrame, keys: list[str]) -> DataFrame:
+    def _match(self, feed: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
         rows = of_known_users(self.span.select(feed) if self.span else feed)
         blocks = F.explode(F.sequence(_block("start_date"), _block("end_date")))
-        index = broadcast_if_small(plans.withColumn("block", blocks), 2 * self.blocks)
+        index = broadcast_if_small(periods.distinct().withColumn("block", blocks), 2 * self.blocks)
         return (
             rows.withColumn("block", _block("event_date"))
             .join(index, ["block", *keys])
@@ -120,17 +135,17 @@ def user_totals(feed: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def experiment_units(feed: DataFrame, plans: Plans) -> DataFrame:
     """The units of all plans, from one pass over the feed."""
-    return user_totals(plans.rows_in_arms(feed), [*ARM, "is_control"])
+    return plans.with_arms(user_totals(plans.rows_in_arms(feed), ARM_PERIOD))
 
 
 def segment_units(feed: DataFrame, plans: Plans, dimensions: Sequence[str]) -> DataFrame:
     """The units of all plans within each value of each dimension; rows go by their own values."""
     rows = plans.rows_in_arms(feed).withColumn("age", known_age())
     # With each unit in one place, the rows multiply by dimension after the shuffle.
-    variants = user_totals(rows, [*ARM, *dimensions]).repartition("experiment", "user_id")
-    return (
-        variants.select(*ARM, "user_id", "likes", "views", dimension_values(dimensions))
-        .groupBy(*ARM, "dimension", "dimensions_value", "user_id")
+    variants = user_totals(rows, [*ARM_PERIOD, *dimensions]).repartition(*ARM_PERIOD, "user_id")
+    return plans.with_arms(
+        variants.select(*ARM_PERIOD, "user_id", "likes", "views", dimension_values(dimensions))
+        .groupBy(*ARM_PERIOD, "dimension", "dimensions_value", "user_id")
         .agg(metrics.pooled_ctr().alias("ctr"))
     )
 
@@ -202,24 +217,30 @@ def ctr_quantiles(users: DataFrame, by: Sequence[str], percents: Sequence[int])
 def crossovers(feed: DataFrame, plans: Plans) -> DataFrame:
     """Each experiment's users who were also seen in another arm during its days."""
     arm, rows = F.col("exp_group"), F.col("rows")
-    tested = arm.isin(F.col("arm_a"), F.col("arm_b"))
     per_arm = (
         plans.rows_during(feed.where(arm.isNotNull()))
-        .groupBy("experiment", "user_id", "exp_group", tested.alias("tested"))
+        .groupBy(*ARM_PERIOD, "user_id")
         .agg(F.count("*").alias("rows"))
     )
-    per_user = per_arm.groupBy("experiment", "user_id").agg(
+    per_user = per_arm.groupBy(*PERIOD, "user_id").agg(
         F.sort_array(F.collect_list(arm)).alias("arms"),
         F.sum(rows).alias("row_count"),
         F.min_by(arm, F.struct(-rows, arm)).alias("main_arm"),
         (F.sum(rows) - F.max(rows)).alias("stray_rows"),
-        F.count_if("tested").alias("tested_arms"),
     )
+    in_a, in_b = (F.array_contains("arms", F.col(name)) for name in ("arm_a", "arm_b"))
     return (
-        per_user.where((F.size("arms") > 1) & (F.col("tested_arms") > 0))
-        .withColumn("arms", F.array_join(F.col("arms").cast("array<string>"), ","))
-        .withColumn("in_both", F.col("tested_arms") == 2)
-        .drop("tested_arms")
+        plans.with_plans(per_user.where(F.size("arms") > 1))
+        .where(in_a | in_b)
+        .select(
+            "experiment",
+            "user_id",
+            F.array_join(F.col("arms").cast("array<string>"), ",").alias("arms"),
+            "row_count",
+            "main_arm",
+            "stray_rows",
+            (in_a & in_b).alias("in_both"),
+        )
     )
 
 

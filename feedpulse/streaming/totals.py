@@ -32,7 +32,8 @@ def monitor_experiments(streams: Streams, feed: DataFrame, plans: units.Plans) -
     def test(unit_totals: DataFrame) -> DataFrame:
         return plans.complete(welch_test(unit_totals, "ctr", ["experiment"]))
 
-    unit_totals = units.experiment_units(feed, plans)
+    # The state is keyed by the plan's name, not its dates, so a running plan can be extended.
+    unit_totals = units.user_totals(plans.with_arms(plans.rows_in_arms(feed)), units.ARM)
     return _summarize(streams, "experiment_results", schema, unit_totals, test)
 
 
