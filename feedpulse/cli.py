@@ -47,6 +47,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and save or show its result."""
     options = vars(build_parser(datetime.now(timezone.utc)).parse_args(argv))
     name, save_to, show = options.pop("job"), options.pop("save_to"), options.pop("show")
     result = JOBS[name](build_session(f"feedpulse {name}"), **options)

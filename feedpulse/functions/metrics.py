@@ -56,6 +56,7 @@ def pct_change(value: Column, previous: Column) -> Column:
 
 
 def trend_label(change: Column) -> Column:
+    """The direction of a change in a word; null for an unknown change."""
     return F.when(change > 0, "growth").when(change < 0, "fall").when(change == 0, "no_change")
 
 

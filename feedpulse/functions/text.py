@@ -9,6 +9,7 @@ NOT_AVAILABLE = "n/a"
 
 
 def fixed_point(value: Column, places: int) -> Column:
+    """A number to that many decimal places."""
     return _formatted(f"%.{places}f", value)
 
 

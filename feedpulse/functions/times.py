@@ -49,10 +49,12 @@ def period_start(time: Column | str, seconds: int) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The UTC date of ``time``."""
     return F.date_from_unix_date(period_index(time, DAY).cast("int"))
 
 
 def hours_after(time: Column | str, hours: Column | int) -> Column:
+    """``time`` moved on by whole hours."""
     return F.timestamp_seconds(F.unix_seconds(time) + F.lit(hours).cast("long") * HOUR)
 
 

@@ -35,6 +35,7 @@ class Smoother:
         self._hours = 0
 
     def expected(self):
+        """What the coming hour is expected to be."""
         return self.level + self.damping * self.slope + self._upcoming[0]
 
     def observe(self, value):
@@ -51,6 +52,7 @@ class Smoother:
 
     @property
     def latest_offset(self):
+        """The seasonal offset that the last observed hour left behind."""
         return self._upcoming[-1]
 
     @property

@@ -13,7 +13,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedpulse.execution import broadcast_if_small, literal_table, with_computed_once
+from feedpulse.execution import broadcast_if_small, literal_table, spread, with_computed_once
 from feedpulse.functions.arrays import sorted_quantile
 from feedpulse.functions.metrics import deviation
 from feedpulse.functions.text import fixed_point, percent
@@ -111,8 +111,9 @@ def score(buckets: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) ->
 
 def score_points(points: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """``score`` for buckets that come as ``metric``, ``ts`` and ``value`` rows."""
-    lengths = {rule.n for rule in rules}
-    return with_verdict(with_baseline(with_rules(points, rules), [*by, "metric"], "ts", lengths))
+    series = [*by, "metric"]
+    points = spread(with_rules(points, rules), *series)
+    return with_verdict(with_baseline(points, series, "ts", {rule.n for rule in rules}))
 
 
 def score_series(points: DataFrame, rule: Rule, by: Sequence[str], order: str) -> DataFrame:
@@ -168,7 +169,7 @@ def alert_rates(buckets: DataFrame, candidates: Sequence[Rule]) -> DataFrame:
     """
     lengths = sorted({rule.n for rule in candidates})
     points = to_long(buckets, ["ts"], METRICS).withColumn("n", F.explode(F.lit(lengths)))
-    described = with_baseline(points, ["metric", "n"], "ts", lengths)
+    described = with_baseline(spread(points, "metric", "n"), ["metric", "n"], "ts", lengths)
     rule = ["metric", "detector", "n", "a"]
     counts = (
         with_verdict(with_rules(described, candidates, on=["metric", "n"]))

@@ -32,6 +32,7 @@ def all_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def of_known_users(log: DataFrame) -> DataFrame:
+    """The rows that name a user."""
     return log.where(F.col("user_id").isNotNull())
 
 

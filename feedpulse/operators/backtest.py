@@ -113,6 +113,7 @@ def held_out(fold_rows: DataFrame) -> DataFrame:
 
 
 def with_actuals(predictions: DataFrame, fold_rows: DataFrame) -> DataFrame:
+    """Put the ``held_out`` columns beside each predicted test hour."""
     return predictions.join(held_out(fold_rows), [*FOLD, "hours_ahead"])
 
 

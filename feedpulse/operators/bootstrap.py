@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from feedpulse.execution import spread
 from feedpulse.functions.hashing import derived_seed
 from feedpulse.functions.metrics import pooled_ctr, totals
+from feedpulse.operators.experiment_plans import ARM
 from feedpulse.operators.significance import side_moments, with_welch
-from feedpulse.operators.units import ARM
 
 REPLICATES = 2000
 

@@ -25,6 +25,7 @@ BUCKET_SCHEMA = (
 
 
 def bucket_start() -> Column:
+    """The start ``ts`` of an event's quarter hour."""
     return period_start("time", QUARTER_HOUR).alias("ts")
 
 

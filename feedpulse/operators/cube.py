@@ -34,6 +34,7 @@ FACT_SCHEMA = (
 )
 
 _USER_DAY = ("event_date", "user_id", *PROFILE)
+_MESSAGE_MEASURES = ("messages_sent", "users_sent", "messages_received", "users_received")
 
 
 class Facts(NamedTuple):
@@ -44,6 +45,7 @@ class Facts(NamedTuple):
 
     @classmethod
     def of_logs(cls, feed: DataFrame, messages: DataFrame) -> Facts:
+        """One fact per event, leaving out those that lack a user or a receiver."""
         action = F.col("action")
         feed_facts = of_known_users(feed.withColumn("age", known_age())).select(
             *_USER_DAY,
@@ -73,9 +75,7 @@ def compacted(fact_rows: DataFrame) -> DataFrame:
 def message_activity(messages: DataFrame) -> DataFrame:
     """Messages and distinct counterparties each way, per user and day."""
     ends = _message_ends(_message_facts(messages), by=())
-    return ends.groupBy("event_date", "user_id").agg(
-        *totals("messages_sent", "users_sent", "messages_received", "users_received")
-    )
+    return ends.groupBy("event_date", "user_id").agg(*totals(*_MESSAGE_MEASURES))
 
 
 def user_days(facts: Facts) -> DataFrame:
@@ -87,7 +87,7 @@ def user_days(facts: Facts) -> DataFrame:
     message_days = (
         _message_ends(facts.messages, by=PROFILE)
         .groupBy(*_USER_DAY, "role")
-        .agg(_last_time(), *totals(*MEASURES[2:]))
+        .agg(_last_time(), *totals(*_MESSAGE_MEASURES))
     )
     days = stack(_feed_days(facts.feed).withColumn("role", F.lit("reader")), message_days)
 

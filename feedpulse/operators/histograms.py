@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.execution import broadcast_if_small, stack
-from feedpulse.operators.units import Plans
+from feedpulse.operators.experiment_plans import Plans
 
 BINS = 20
 

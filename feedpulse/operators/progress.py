@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from feedpulse.execution import stack
 from feedpulse.functions.metrics import total
+from feedpulse.operators.experiment_plans import ARM, ARM_PERIOD, Plans
 from feedpulse.operators.significance import with_welch
-from feedpulse.operators.units import ARM, ARM_PERIOD, Plans, user_totals
+from feedpulse.operators.units import user_totals
 
 _SUMS = ("n", "likes", "views", "likes_likes", "likes_views", "views_views")
 

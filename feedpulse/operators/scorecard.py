@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.execution import stack
+from feedpulse.operators.experiment_plans import ARM, Plans
 from feedpulse.operators.significance import (
     ALPHA,
     is_significant,
@@ -15,7 +16,7 @@ from feedpulse.operators.significance import (
     side_moments,
     welch_test,
 )
-from feedpulse.operators.units import ARM, Plans, hash_buckets
+from feedpulse.operators.units import hash_buckets
 
 # The Welch methods with the unit metric that each tests, and the rank methods.
 WELCH_METHODS = {

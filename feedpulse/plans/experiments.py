@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedpulse.execution import materialize
 from feedpulse.functions.segments import ATTRIBUTES
 from feedpulse.operators import bootstrap, histograms, progress, scorecard, units
+from feedpulse.operators.experiment_plans import Plans
 from feedpulse.operators.significance import mann_whitney_test, size_test, welch_test
 from feedpulse.periods import yesterday
 from feedpulse.plans import defaults
@@ -191,13 +192,13 @@ def bootstrap_ctr_comparison(
     return compared.where(F.col("ctr_diff").isNotNull())
 
 
-def _read_units(spark: SparkSession, data_dir: str) -> tuple[units.Plans, DataFrame]:
+def _read_units(spark: SparkSession, data_dir: str) -> tuple[Plans, DataFrame]:
     plans = read_plans(spark, data_dir)
     return plans, units.experiment_units(read_feed(spark, data_dir), plans)
 
 
 def _read_unit_metrics(
     spark: SparkSession, data_dir: str, smoothing: float = units.SMOOTHING
-) -> tuple[units.Plans, DataFrame]:
+) -> tuple[Plans, DataFrame]:
     plans, rows = _read_units(spark, data_dir)
     return plans, units.with_unit_metrics(rows, plans, smoothing)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.segments import CHANNELS, EVERYONE
-from feedpulse.operators import anomalies, audience, series, units
+from feedpulse.operators import anomalies, audience, series
+from feedpulse.operators.experiment_plans import Plans
 from feedpulse.periods import DateRange
 from feedpulse.sources.schemas import ALERT_RULES, EXPERIMENT_PLANS
 from feedpulse.sources.tables import read_feed, read_logs, read_table
@@ -17,14 +18,17 @@ LOAD_ATTRIBUTES = ("os", "source", "age")
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both logs as one table."""
     return audience.all_events(*read_logs(spark, data_dir))
 
 
-def read_plans(spark: SparkSession, data_dir: str) -> units.Plans:
-    return units.Plans.measure(read_table(spark, data_dir, EXPERIMENT_PLANS))
+def read_plans(spark: SparkSession, data_dir: str) -> Plans:
+    """The planned experiments."""
+    return Plans.measure(read_table(spark, data_dir, EXPERIMENT_PLANS))
 
 
 def read_rules(spark: SparkSession, data_dir: str) -> list[anomalies.Rule]:
+    """The alert rules, at most one per monitored metric."""
     return anomalies.rules_from(read_table(spark, data_dir, ALERT_RULES))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.execution import materialize, output_folder, stack
 from feedpulse.operators import bootstrap, histograms, sampling, scorecard, units
-from feedpulse.operators.units import ArmPair, Plans
+from feedpulse.operators.experiment_plans import ArmPair, Plans
 from feedpulse.periods import DateRange
 from feedpulse.plans import defaults
 from feedpulse.sinks.tables import store_result

@@ -10,7 +10,8 @@ OUTBOX_SCHEMA = "kind string, key string, ts timestamp, text string"
 
 
 def outbox(spark: SparkSession, output_dir: str) -> Table:
-    return Table(spark, f"{output_dir}/outbox", OUTBOX_SCHEMA, ["kind"], bulky=True)
+    """The outbox table of an output folder."""
+    return Table(spark, f"{output_dir}/outbox", OUTBOX_SCHEMA, ["kind"])
 
 
 def post(messages: DataFrame, output_dir: str) -> None:

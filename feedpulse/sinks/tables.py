@@ -98,6 +98,7 @@ class SnapshotTable:
         return literal_table(self.spark, [], self.schema)
 
     def publish(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's new content."""
         writer = rows.to(StructType.fromDDL(self.schema)).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(max(self._versions(), default=0) + 1))

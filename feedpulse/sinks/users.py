@@ -10,12 +10,15 @@ from feedpulse.sinks.tables import SnapshotTable, Table
 
 
 def first_seen_table(spark: SparkSession, folder: str) -> SnapshotTable:
+    """Each user's first active date per product."""
     return SnapshotTable(spark, f"{folder}/first_seen", FIRST_SEEN_SCHEMA)
 
 
 def profile_table(spark: SparkSession, folder: str) -> SnapshotTable:
+    """Each user's latest feed profile."""
     return SnapshotTable(spark, f"{folder}/user_profiles", PROFILE_SCHEMA)
 
 
 def sketch_table(spark: SparkSession, folder: str) -> Table:
+    """One sketch of each date's users."""
     return Table(spark, f"{folder}/audience_sketches", SKETCH_SCHEMA, ["event_date"])

@@ -29,6 +29,7 @@ def typed_schema(log: str) -> str:
 
 
 def lines_of(lines: DataFrame, log: str) -> DataFrame:
+    """The lines that belong to one log."""
     if log not in LOGS:
         raise ValueError(f"unknown log {log!r}; the logs are {', '.join(LOGS)}")
     return lines.where(F.col("log_name") == log)

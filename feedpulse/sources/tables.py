@@ -68,6 +68,7 @@ def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed log as a stream."""
     return with_event_date(stream_table(spark, data_dir, FEED_ACTIONS))
 
 

@@ -51,7 +51,8 @@ def close_buckets(streams: Streams, events: DataFrame, wait_minutes: int = WAIT_
     rows left out are counted per micro-batch in ``rejected_rows``.
 
     State is kept for the open buckets only. Batching never changes a result as long as the files
-    of both logs land in ``loaded_at`` order; a file held back past a deadline misses that bucket.
+    of both logs land in ``loaded_at`` order. A file held back past a deadline misses that bucket,
+    and the job logs a warning.
     """
     judged = events.withColumn("reason", _rejection(wait_minutes))
     accepted = judged.where(F.col("reason").isNull())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedpulse.sinks.tables import Table
 
-_POLL_SECONDS = 1
+_POLL_SECONDS = 10
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass
@@ -25,9 +28,11 @@ class Streams:
     spark: SparkSession
     folder: str
     every: str | None = None
-    _queries: list[StreamingQuery] = field(default_factory=list)
+    _queries: list[StreamingQuery] = field(default_factory=list, init=False)
+    _last_warned: dict[str, int] = field(default_factory=dict, init=False)
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
+        """Start a query whose checkpoint goes by ``name``."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = f"{self.folder}/checkpoints/{name}"
         self._queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
@@ -61,3 +66,17 @@ class Streams:
         running = self._queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            for query in self._queries:
+                self._warn_of_dropped_rows(query)
+
+    def _warn_of_dropped_rows(self, query: StreamingQuery) -> None:
+        """A watermark drops rows in silence, which here happens only if files land out of order."""
+        for progress in query.recentProgress:
+            dropped = any(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if dropped and progress.batchId > self._last_warned.get(query.id, -1):
+                self._last_warned[query.id] = progress.batchId
+                _log.warning(
+                    "batch %d of a stream in %s dropped rows of buckets that had already closed",
+                    progress.batchId,
+                    self.folder,
+                )

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from feedpulse.operators import audience, units
+from feedpulse.operators.experiment_plans import ARM, Plans
 from feedpulse.operators.significance import welch_test
 from feedpulse.sinks.tables import SnapshotTable
 from feedpulse.streaming.runner import Streams
@@ -22,7 +23,7 @@ def count_new_users(streams: Streams, events: DataFrame) -> SnapshotTable:
     return _summarize(streams, "new_users", schema, audience.first_seen(events), audience.new_users)
 
 
-def monitor_experiments(streams: Streams, feed: DataFrame, plans: units.Plans) -> SnapshotTable:
+def monitor_experiments(streams: Streams, feed: DataFrame, plans: Plans) -> SnapshotTable:
     """Keep ``experiment_results`` current with Welch's test on each plan's user CTR."""
     schema = (
         "experiment string, n_a bigint, n_b bigint, mean_a double, mean_b double, "
@@ -33,7 +34,7 @@ def monitor_experiments(streams: Streams, feed: DataFrame, plans: units.Plans) -
         return plans.complete(welch_test(unit_totals, "ctr", ["experiment"]))
 
     # The state is keyed by the plan's name, not its dates, so a running plan can be extended.
-    unit_totals = units.user_totals(plans.with_arms(plans.rows_in_arms(feed)), units.ARM)
+    unit_totals = units.user_totals(plans.with_arms(plans.rows_in_arms(feed)), ARM)
     return _summarize(streams, "experiment_results", schema, unit_totals, test)
 
 

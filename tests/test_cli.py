@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from feedpulse import cli
-from feedpulse.operators.units import ArmPair
+from feedpulse.operators.experiment_plans import ArmPair
 from feedpulse.periods import DateRange
 from tests.builders import deliver, feed_row
 

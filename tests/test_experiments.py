@@ -7,8 +7,8 @@ import pytest
 
 from feedpulse import execution
 from feedpulse.execution import literal_table
+from feedpulse.operators.experiment_plans import ArmPair
 from feedpulse.operators.significance import mann_whitney_test, welch_test
-from feedpulse.operators.units import ArmPair
 from feedpulse.plans import experiments, experiments_sql, studies
 from feedpulse.plans.common_sql import CTR, LOGS
 from tests.builders import deliver, unit_rows
@@ -73,6 +73,12 @@ def test_a_study_of_arms_without_users_is_one_undefined_row(spark, two_arms):
     assert study.collect() == [(None,) * 7 + (False,)]
 
 
+def test_a_plan_whose_control_is_neither_arm_is_refused(spark, inputs):
+    plan = ("astray", date(2023, 8, 1), date(2023, 8, 7), 1, 2, 3)
+    with pytest.raises(ValueError, match="'astray' needs"):
+        experiments.welch_ctr_test(spark, deliver(inputs, experiment_plans=[plan]))
+
+
 def test_u_equals_a_count_over_all_pairs(spark):
     rng = np.random.default_rng(3)
     tests = {

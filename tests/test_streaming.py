@@ -122,7 +122,7 @@ def test_buckets_verdicts_and_alerts_appear_once_each(spark, inputs, outputs):
 
 
 def test_a_bucket_closes_exactly_at_its_deadline_and_fast_clocks_cannot_hurry_it(
-    spark, inputs, outputs
+    spark, inputs, outputs, caplog
 ):
     fast_clock = feed_row(3, "2023-09-07 12:00", loaded_at="2023-09-07 10:01")
     data_dir = deliver(inputs, feed_actions=[feed_row(1, "2023-09-07 10:00"), fast_clock])
@@ -134,6 +134,11 @@ def test_a_bucket_closes_exactly_at_its_deadline_and_fast_clocks_cannot_hurry_it
     deliver(inputs, feed_actions=[just_in_time, too_late], message_actions=[closing])
     (bucket,) = live.stream_closed_buckets(spark, data_dir, output_dir=str(outputs)).collect()
     assert (bucket.hm, bucket.users_lenta, bucket.users_mes) == ("10:00", 2, None)
+    assert "dropped rows" not in caplog.text
+
+    deliver(inputs, feed_actions=[feed_row(5, "2023-09-07 10:05")])
+    revised = live.stream_closed_buckets(spark, data_dir, output_dir=str(outputs))
+    assert revised.collect() == [bucket] and "dropped rows" in caplog.text
 
 
 def test_a_late_profile_empties_the_unknown_cells(spark, inputs, outputs):
