@@ -33,6 +33,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(as_utc(moment))
 
 
+def date_literal(day: date) -> Column:
+    """A literal for a date from the data; ``lit`` fails on the ancient ones of a broken clock."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def midnight(day: date, days_later: int = 0) -> Column:
     """A timestamp literal for the start of ``day``, or of a later day."""
     return F.timestamp_seconds(F.lit(epoch_seconds(day) + days_later * DAY))

@@ -50,7 +50,7 @@ class Rule:
 
 def rules_from(table: DataFrame) -> list[Rule]:
     """The rules of a settings table, which may hold one for each metric."""
-    rules = [Rule(*row) for row in table.take(len(METRICS) + 1)]
+    rules = [Rule(**row.asDict()) for row in table.take(len(METRICS) + 1)]
     if len({rule.metric for rule in rules}) < len(rules):
         raise ValueError("a metric has more than one alert rule")
     return rules

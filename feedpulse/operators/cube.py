@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feedpulse.execution import stack
 from feedpulse.functions.metrics import LIKE, VIEW, total, totals
 from feedpulse.functions.segments import dimension_values, known_age
+from feedpulse.functions.times import date_literal
 from feedpulse.operators.audience import of_known_users
 from feedpulse.operators.profiles import PROFILE, by_recency
 from feedpulse.periods import DateRange
@@ -125,16 +126,20 @@ def cube_of_range(facts: Facts, days: DateRange, earlier_profiles: DataFrame) ->
     return cube(user_days(in_range).where(F.col("event_date") > eve))
 
 
+def on_dates(dates: Collection[date]) -> Column:
+    """The condition that a row's ``event_date`` is one of these."""
+    return F.col("event_date").isin([date_literal(day) for day in dates])
+
+
 def cube_of_dates(facts: Facts, dates: Collection[date]) -> DataFrame:
     """The cube of scattered dates. Feed rows of other dates only lend profiles to receivers."""
-    event_date = F.col("event_date")
-    wanted = event_date.isin(list(dates))
+    event_date, wanted = F.col("event_date"), on_dates(dates)
     # Redating a whole gap to its last day folds it into one row per user and profile.
     gap_end = F.when(wanted, event_date)
     for day in sorted(dates):
-        if day == date.min or day - timedelta(days=1) not in dates:
-            gap_end = gap_end.when(event_date < day, F.date_sub(F.lit(day), 1))
-    feed = facts.feed.where(event_date <= F.lit(max(dates, default=None)))
+        if day > date.min and (eve := day - timedelta(days=1)) not in dates:
+            gap_end = gap_end.when(event_date <= date_literal(eve), date_literal(eve))
+    feed = facts.feed.where(event_date <= date_literal(max(dates, default=date.min)))
     folded = Facts(feed.withColumn("event_date", gap_end), facts.messages.where(wanted))
     return cube(user_days(folded).where(wanted))
 

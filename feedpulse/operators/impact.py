@@ -43,6 +43,8 @@ class Study:
 
 def periods_table(spark: SparkSession, studies: Sequence[Study]) -> DataFrame:
     """The studies in the form of the ``campaign_periods`` table."""
+    if len({(study.name, study.metric) for study in studies}) < len(studies):
+        raise ValueError("two studies of one metric have the same name")
     rows = ((s.name, s.metric, s.pre.first, s.pre.last, s.post.first, s.post.last) for s in studies)
     return literal_table(spark, rows, ddl(COLUMNS[CAMPAIGN_PERIODS]))
 

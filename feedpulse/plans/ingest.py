@@ -58,7 +58,7 @@ def export_quarantine(
         ).agg(F.count_if(~failed).alias("passed"))
     )
     broken = outcomes.where(failed).drop("passed")
-    _quarantine(spark, folder).append_new(broken, key=["line_id"])
+    _quarantine(spark, folder).append_new(broken, key=["line_id"], near=exports.id_range(broken))
     counts = outcomes.groupBy("log_name").agg(
         F.sum("passed").alias("passed"), F.count("reason").alias("failed")
     )
@@ -73,7 +73,8 @@ def export_load(
     """Load one log's text export, by default the feed's, into a typed table stored by date.
 
     Broken lines go to ``quarantine`` unchanged. A delivery holds only part of each date, so rows
-    are appended, and ``line_id`` keeps a rerun from adding any twice. Returns the stored table.
+    are appended. ``line_id``, which must not repeat from one delivery to the next, keeps a rerun
+    from adding any twice. Returns the stored table.
     """
     folder = output_folder(spark, output_dir)
     lines = exports.lines_of(read_table(spark, data_dir, EXPORT_LINES), log)

@@ -1,4 +1,4 @@
-"""Streaming jobs, which follow the tables as new files land in them.
+"""Streaming jobs, which follow tables that only ever grow by new files.
 
 By default each works through what is there and ends; with ``every``, such as ``"1 minute"``, it
 keeps running. Run it on the same ``output_dir`` to resume without losing or repeating a row. Each

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.execution import materialize
+from feedpulse.functions.times import date_literal
 from feedpulse.operators import cube
 from feedpulse.sinks.tables import Table, event_dates
 
@@ -24,13 +25,13 @@ def merge_late_facts(table: Table, late: cube.Facts, facts: cube.Facts) -> DataF
     different are rewritten, which also drops their vanished cells. Merging the same facts again
     writes nothing. Returns the cells that were added or changed.
     """
-    event_date = F.col("event_date")
     affected = event_dates(late.rows())
     if affected:
-        elsewhere = facts.messages.where((event_date > min(affected)) & ~event_date.isin(affected))
+        later = facts.messages.where(F.col("event_date") > date_literal(min(affected)))
+        elsewhere = later.where(~cube.on_dates(affected))
         affected |= event_dates(cube.receipts_after(late.feed, elsewhere))
     fresh = materialize(cube.cube_of_dates(facts, affected))
     changes = materialize(cube.differences(fresh, table.read_partitions(affected)))
     if changed := event_dates(changes):
-        table.replace_partitions(fresh.where(event_date.isin(changed)))
+        table.replace_partitions(fresh.where(cube.on_dates(changed)))
     return changes.dropna(subset=cube.MEASURES)

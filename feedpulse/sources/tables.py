@@ -40,7 +40,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, table: str, whole_backlog: bool = False
 ) -> DataFrame:
     """Follow a table as files are added to it, by default in micro-batches of bounded size."""
-    reader = spark.readStream.schema(ddl(COLUMNS[table]))
+    reader = spark.readStream.schema(ddl(COLUMNS[table])).option("recursiveFileLookup", True)
     if not whole_backlog:
         reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # The file source wants a folder or a pattern. As a pattern, the path may also be one file.

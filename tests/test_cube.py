@@ -118,3 +118,13 @@ def test_a_late_profile_repairs_later_days_and_leaves_the_rest(spark, inputs, ou
 
     assert cube.daily_cube_repair(spark, data_dir, since=cutoff, output_dir=folder).isEmpty()
     assert data_files(outputs) == repaired
+
+
+def test_late_rows_from_broken_clocks_are_merged_like_any_other(spark, inputs, outputs):
+    clocks = ["0001-01-01", "1582-10-10", "1970-01-01", "9999-12-31 23:59:59"]
+    feed = [feed_row(user, time, loaded_at="2023-09-02") for user, time in enumerate(clocks)]
+    messages = [message_row(9, user, "2023-08-15 10:00") for user in range(len(clocks))]
+    data_dir = deliver(inputs, feed_actions=feed, message_actions=messages)
+    changes = cube.daily_cube_late_repair(spark, data_dir, output_dir=str(outputs))
+    assert_matches_sql(changes, cube_sql.REPAIRED_CELLS, data_dir)
+    assert_matches_sql(cube_table(spark, str(outputs)).read(), cube_sql.CUBE, data_dir)
