@@ -42,7 +42,7 @@ def pooled_ctr() -> Column:
 
 def smoothed_ctr(prior_ctr: Column, weight: float) -> Column:
     """A row's CTR after adding ``weight`` imaginary views that are liked at ``prior_ctr``."""
-    return (F.col("likes") + weight * prior_ctr) / (F.col("views") + weight)
+    return F.try_divide(F.col("likes") + weight * prior_ctr, F.col("views") + weight)
 
 
 def linearized_likes(control_ctr: Column) -> Column:

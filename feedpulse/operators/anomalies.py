@@ -185,7 +185,7 @@ def alert_rates(buckets: DataFrame, candidates: Sequence[Rule]) -> DataFrame:
 
 
 def alert_messages(scored: DataFrame) -> DataFrame:
-    """The alerting points with their outbox ``kind``, ``key`` and ``text``."""
+    """The alerting points with their outbox ``key`` and ``text``."""
     bucket = F.concat_ws(" ", utc_date("ts").cast("string"), clock_label("ts"))
     text = F.format_string(
         "Metric %s at %s UTC\nCurrent value: %s\nDeviation from the recent mean: %s",
@@ -194,7 +194,7 @@ def alert_messages(scored: DataFrame) -> DataFrame:
         fixed_point(F.col("value"), 2),
         percent(100 * F.col("deviation")),
     )
-    message = {"kind": F.lit("alert"), "key": F.concat_ws(" ", "metric", bucket), "text": text}
+    message = {"key": F.concat_ws(" ", "metric", bucket), "text": text}
     return scored.where("is_alert").withColumns(message)
 
 

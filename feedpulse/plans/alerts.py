@@ -70,7 +70,7 @@ def alert_poll(
     folder = output_folder(spark, output_dir)
     due = now - timedelta(seconds=int(now.timestamp()) % times.QUARTER_HOUR)
     store_result(charts.select(*_CHART), f"{folder}/alert_charts", f"{due:%Y-%m-%dT%H%M}")
-    outbox.post(anomalies.alert_messages(verdicts), folder)
+    outbox.post(outbox.ALERT, anomalies.alert_messages(verdicts), folder)
     return verdicts.select(*_POINT, *_VERDICT)
 
 
@@ -101,9 +101,10 @@ def alert_outbox_backfill(
     folder = output_folder(spark, output_dir)
     scored = _scored_history(spark, data_dir, IQR, SIGMA).select(*_POINT, *_VERDICT)
     alerts = materialize(anomalies.alert_messages(scored))
-    outbox.post(alerts, folder)
-    posted = outbox.outbox(spark, folder).read().withColumnRenamed("text", "alert_text")
-    return alerts.join(posted, ["kind", "key", "ts"]).select(*_POINT, "deviation", "alert_text")
+    outbox.post(outbox.ALERT, alerts, folder)
+    posted = outbox.read(spark, folder).where(F.col("kind") == outbox.ALERT)
+    texts = posted.select("key", F.col("text").alias("alert_text"))
+    return alerts.join(texts, "key").select(*_POINT, "deviation", "alert_text")
 
 
 def alert_poll_replay(spark: SparkSession, data_dir: str) -> DataFrame:

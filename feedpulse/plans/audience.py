@@ -72,7 +72,7 @@ def approx_users_in_range(spark: SparkSession, data_dir: str, *, days: DateRange
 
     Here ``data_dir`` is the folder in which ``approx_active_users`` stores its sketches.
     """
-    return audience.estimated_users(sketch_table(spark, data_dir).read(), days)
+    return audience.estimated_users(sketch_table(spark, data_dir).read(must_exist=True), days)
 
 
 def first_seen_upsert(

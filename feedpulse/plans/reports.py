@@ -172,9 +172,6 @@ def _publish(kind: str, day: date, texts: DataFrame, charts: DataFrame, folder:
     """Store the charts before the message, so whoever picks up the message finds them."""
     store_result(_dated(charts).select("date", "metric", "value"), f"{folder}/{kind}_charts", day)
     message = texts.select(
-        F.lit(kind).alias("kind"),
-        F.lit(day.isoformat()).alias("key"),
-        midnight(day, days_later=1).alias("ts"),
-        "text",
+        F.lit(day.isoformat()).alias("key"), midnight(day, days_later=1).alias("ts"), "text"
     )
-    outbox.post(message, folder)
+    outbox.post(kind, message, folder)

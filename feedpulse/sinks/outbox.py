@@ -6,14 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.sinks.tables import Table
 
-OUTBOX_SCHEMA = "kind string, key string, ts timestamp, text string"
+ALERT = "alert"
 
+_MESSAGE_SCHEMA = "key string, ts timestamp, text string"
 
-def outbox(spark: SparkSession, output_dir: str) -> Table:
-    """The outbox table of an output folder."""
-    return Table(spark, f"{output_dir}/outbox", OUTBOX_SCHEMA, ["kind"])
 
+def read(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every message in an output folder's outbox: its ``kind``, ``key``, ``ts`` and ``text``."""
+    return Table(spark, f"{output_dir}/outbox", f"kind string, {_MESSAGE_SCHEMA}", ["kind"]).read()
 
-def post(messages: DataFrame, output_dir: str) -> None:
-    """Add the messages whose ``(kind, key)`` is new, so that a retry never sends one twice."""
-    outbox(messages.sparkSession, output_dir).append_new(messages, key=["kind", "key"])
+
+def post(kind: str, messages: DataFrame, output_dir: str) -> None:
+    """Add the messages whose ``key`` is new for their kind, so a retry never sends one twice.
+
+    Each kind is written in its own folder, so the reports and the alerts may run at the same time.
+    """
+    table = Table(messages.sparkSession, f"{output_dir}/outbox/kind={kind}", _MESSAGE_SCHEMA)
+    if not messages.isEmpty():
+        table.append_new(messages, key=["key"])

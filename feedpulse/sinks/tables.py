@@ -36,9 +36,13 @@ class Table:
         path, file_system = _locate(self.spark, self.path)
         file_system.mkdirs(path)
 
-    def read(self) -> DataFrame:
+    def read(self, must_exist: bool = False) -> DataFrame:
         """The stored rows, with the declared columns in their order; none for a new table."""
-        return self._read([self.path] if _exists(self.spark, self.path) else [])
+        if _exists(self.spark, self.path):
+            return self._read([self.path])
+        if must_exist:
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self._read([])
 
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows with these values in the first partition column, listing no other folder."""

@@ -29,7 +29,8 @@ def raise_alerts(streams: Streams, buckets: DataFrame, rules: Sequence[anomalies
     def write(batch: DataFrame, batch_id: int) -> None:
         judged = anomalies.score_points(batch, rules).where("is_new")
         verdicts.replace_partitions(judged.withColumn("batch", F.lit(batch_id)))
-        outbox.post(anomalies.alert_messages(verdicts.read_partitions([batch_id])), streams.folder)
+        messages = anomalies.alert_messages(verdicts.read_partitions([batch_id]))
+        outbox.post(outbox.ALERT, messages, streams.folder)
 
     if rules:
         points = _with_recent_history(buckets, rules)

@@ -9,7 +9,7 @@ from feedpulse.operators import anomalies
 from feedpulse.operators.anomalies import Rule
 from feedpulse.plans import alerts, alerts_sql
 from feedpulse.plans.inputs import read_rules
-from feedpulse.sinks.outbox import outbox
+from feedpulse.sinks import outbox
 from tests.builders import RULES, at, deliver, feed_row
 from tests.compare import assert_matches_sql, to_pandas
 
@@ -62,7 +62,7 @@ def test_a_poll_ignores_the_open_bucket_and_alerts_once(spark, inputs, outputs):
         poll = alerts.alert_poll(spark, data_dir, poll_time=at(poll_time), output_dir=str(outputs))
 
     assert [row.metric for row in poll.collect() if row.is_alert] == ["views"]
-    (message,) = outbox(spark, str(outputs)).read().collect()
+    (message,) = outbox.read(spark, str(outputs)).collect()
     assert (message.kind, message.key) == ("alert", "views 2023-09-07 00:15")
     assert "Current value: 50.00" in message.text and "78.00%" in message.text
     chart = to_pandas(spark.read.parquet(str(outputs / "alert_charts")))
@@ -74,7 +74,7 @@ def test_a_backfill_posts_every_alert_once(spark, odd_dir, outputs):
     for _ in range(2):
         raised = alerts.alert_outbox_backfill(spark, odd_dir, output_dir=str(outputs))
     assert_matches_sql(raised.drop("alert_text"), alerts_sql.ALL_ALERTS, odd_dir)
-    posted = outbox(spark, str(outputs)).read().collect()
+    posted = outbox.read(spark, str(outputs)).collect()
     assert sorted(row.text for row in posted) == sorted(row.alert_text for row in raised.collect())
 
 

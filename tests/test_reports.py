@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from feedpulse.plans import audience, reports, reports_sql
-from feedpulse.sinks.outbox import outbox
+from feedpulse.sinks import outbox
 from feedpulse.sinks.tables import read_result
 from tests.builders import deliver, feed_row, message_row, unit_rows
 from tests.compare import assert_matches_sql
@@ -18,7 +18,7 @@ def test_the_feed_report_takes_ctr_halves_upward_and_is_posted_once(spark, input
 
     text = "Feed report for 2023-09-06\nDAU: 2\nCTR: 0.063\nLikes: 1\nViews: 16"
     assert report == (date(2023, 9, 6), 2, 0.063, 1, 16, text)
-    (message,) = outbox(spark, str(outputs)).read().collect()
+    (message,) = outbox.read(spark, str(outputs)).collect()
     assert (message.kind, message.key, message.text) == ("feed_report", "2023-09-06", text)
     charts = read_result(spark, str(outputs / "feed_report_charts"), report.date).collect()
     assert len(charts) == 4 * 7
@@ -33,7 +33,7 @@ def test_the_app_report_compares_by_date_across_gaps(spark, inputs, outputs):
     for _ in range(2):
         reports.app_report(spark, data_dir, output_dir=str(outputs))
 
-    (message,) = outbox(spark, str(outputs)).read().collect()
+    (message,) = outbox.read(spark, str(outputs)).collect()
     assert message.text.replace(" on the week before", "").splitlines() == [
         "App report for 2023-09-06",
         "DAU, whole app: 2 (+0.00%)",

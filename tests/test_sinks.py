@@ -1,12 +1,15 @@
 """Tables that tolerate retries, and the shared folder behind intermediate results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
 
 from feedpulse import execution
 from feedpulse.execution import literal_table
+from feedpulse.sinks import outbox
 from feedpulse.sinks.tables import SnapshotTable, Table, read_result, store_result
 
 SCHEMA = "event_date date, n bigint"
@@ -16,6 +19,8 @@ MONDAY, TUESDAY = date(2023, 9, 4), date(2023, 9, 5)
 def test_replacing_a_partition_keeps_the_others_and_the_declared_types(spark, outputs):
     table = Table(spark, str(outputs), SCHEMA, ["event_date"])
     assert table.read().collect() == []
+    with pytest.raises(FileNotFoundError):
+        table.read(must_exist=True)
     table.replace_partitions(literal_table(spark, [(MONDAY, 1), (TUESDAY, 2)], SCHEMA))
     table.replace_partitions(literal_table(spark, [(3, TUESDAY)], "n int, event_date date"))
     assert sorted(table.read().collect()) == [(MONDAY, 1), (TUESDAY, 3)]
@@ -50,6 +55,17 @@ def test_a_repeated_run_replaces_only_its_own_result(spark, outputs):
         read_result(spark, str(outputs), "third")
 
 
+def test_different_kinds_of_message_can_be_posted_at_once(spark, outputs):
+    messages = spark.range(3).selectExpr("string(id) key", "timestamp_seconds(id) ts", "'-' text")
+    kinds = ["alert", "app_report", "feed_report"]
+    for _ in range(2):
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda kind: outbox.post(kind, messages, str(outputs)), kinds))
+    stored = outbox.read(spark, str(outputs))
+    assert stored.columns == ["kind", "key", "ts", "text"]
+    assert sorted(row[:2] for row in stored.collect()) == list(product(kinds, "012"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -111,7 +111,7 @@ def test_buckets_verdicts_and_alerts_appear_once_each(spark, inputs, outputs):
     assert_matches_sql(verdicts, live_sql.CLOSED_BUCKET_VERDICTS, inputs)
     closed = spark.read.parquet(str(outputs / "closed_buckets"))
     assert_matches_sql(closed, live_sql.CLOSED_BUCKETS, inputs)
-    keys = [row.key for row in outbox.outbox(spark, str(outputs)).read().collect()]
+    keys = [row.key for row in outbox.read(spark, str(outputs)).collect()]
     assert len(keys) == len(set(keys)) == verdicts.where("is_alert").count() > 0
 
     left_out = f"""{alerts_sql.EVENTS}
@@ -161,7 +161,7 @@ def test_a_running_job_alerts_on_files_that_land_after_its_start(spark, inputs,
         deliver(inputs, feed_actions=feed)
         while not messages and time.monotonic() < deadline:
             time.sleep(0.5)
-            messages = outbox.outbox(spark, str(outputs)).read().collect()
+            messages = outbox.read(spark, str(outputs)).collect()
         for query in spark.streams.active:
             query.processAllAvailable()
             query.stop()
