@@ -68,6 +68,14 @@ def test_the_ctr_study_reports_every_method_and_stores_its_histograms(spark, two
     assert 2 <= sizes["bucket_ctr"] <= 10 and 3900 < sizes["bootstrap_ctr"] <= 4000
 
 
+def test_the_ctr_study_has_the_p_values_of_plain_sql(spark, odd_dir):
+    statement = f"FROM ({experiments_sql.SCORECARD}) WHERE experiment = 'week'"
+    expected = run_sql(statement, odd_dir).to_pandas().set_index("method").p_value
+    methods = ["welch", "mann_whitney", "bucket_mann_whitney", "smoothed_welch"]
+    study = studies.ab_ctr_study(spark, odd_dir).first()
+    assert study[:4] == pytest.approx(tuple(expected[methods]))
+
+
 def test_a_study_of_arms_without_users_is_one_undefined_row(spark, two_arms):
     study = studies.ab_ctr_study(spark, two_arms, arm_a=7, arm_b=8)
     assert study.collect() == [(None,) * 7 + (False,)]

@@ -93,6 +93,12 @@ def test_the_study_sums_up_the_days_that_it_stores(spark, request, outputs, tabl
     assert days.predicted.between(days.predicted_low, days.predicted_high).all()
     assert study.effect.to_numpy() == pytest.approx(days.groupby("study").effect.sum().to_numpy())
     assert study.effect.between(study.effect_low, study.effect_high).all()
+    observed = f"""
+        SELECT study, event_date, value AS actual
+        FROM ({impact_sql.DAILY_METRIC_SERIES}) JOIN campaign_periods USING (metric)
+        WHERE segment = 'all' AND event_date BETWEEN post_start AND post_end"""
+    settled = stored.where(stored.event_date <= defaults.HISTORY.last)
+    assert_same(settled.select("study", "event_date", "actual"), run_sql(observed, data_dir))
 
 
 def test_weeks_before_the_campaign_show_no_effect(spark, sample_dir):
