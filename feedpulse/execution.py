@@ -17,6 +17,11 @@ from pyspark.sql.types import StructType
 MAX_BROADCAST_ROWS = 500_000
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -29,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
         if current is None or urlsplit(named).path not in current:
             context.setCheckpointDir(named)
     elif current is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="feedpulse-"))
     return context.getCheckpointDir()

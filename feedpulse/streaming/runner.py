@@ -3,15 +3,26 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from feedpulse.execution import is_local
 from feedpulse.sinks.tables import Table
 
 _POLL_SECONDS = 10
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -35,7 +46,8 @@ class Streams:
         """Start a query whose checkpoint goes by ``name``."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = f"{self.folder}/checkpoints/{name}"
-        self._queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+        with _state_defaults(self.spark):
+            self._queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
 
     def append(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> Table:
         """Append a stream to the table ``name``, each row exactly once."""
@@ -80,3 +92,22 @@ class Streams:
                     progress.batchId,
                     self.folder,
                 )
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves open, for a starting query to copy.
+
+    On a cluster, a row of state per user belongs on disk rather than on the heap. On one machine,
+    the default of 200 state stores would cost more than the work they hold.
+    """
+    one_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    defaults = one_per_core if is_local(spark) else _STATE_ON_DISK
+    open_settings = [name for name in defaults if spark.conf.get(name, None) is None]
+    try:
+        for name in open_settings:
+            spark.conf.set(name, defaults[name])
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)

@@ -98,6 +98,16 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, inputs, outputs, monk
     assert_matches_sql(result, audience_sql.NEW_USERS, inputs)
 
 
+def test_on_a_cluster_the_state_goes_to_disk_and_the_session_stays_as_it_was(
+    spark, inputs, outputs, monkeypatch
+):
+    monkeypatch.setattr("feedpulse.streaming.runner.is_local", lambda spark: False)
+    closed = run_with_restarts(spark, inputs, outputs, live.stream_closed_buckets)
+    assert_matches_sql(closed, live_sql.CLOSED_BUCKETS, inputs)
+    assert list((outputs / "checkpoints" / "closed_buckets" / "state").rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_every_exported_line_is_stored_or_quarantined_once(spark, inputs, outputs):
     stored = run_with_restarts(spark, inputs, outputs, live.stream_export_load)
     assert_matches_sql(stored, ingest_sql.TYPED_MESSAGE_LINES, inputs)
