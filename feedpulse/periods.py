@@ -8,7 +8,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.times import instant, midnight
+from feedpulse.functions.times import date_literal, instant, midnight
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class DateRange:
         """
         time = F.col("time")
         return log.where(
-            F.col("event_date").between(self.first, self.last)
+            F.col("event_date").between(date_literal(self.first), date_literal(self.last))
             & (time >= midnight(self.first))
             & (time < midnight(self.last, days_later=1))
         )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedpulse.execution import materialize, output_folder, stack
 from feedpulse.functions.segments import known_age
 from feedpulse.operators import quality
+from feedpulse.periods import DateRange
 from feedpulse.sinks.tables import SnapshotTable, Table
 from feedpulse.sources import exports
 from feedpulse.sources.schemas import COLUMNS, EXPORT_LINES, FEED_ACTIONS, LOGS, ddl
@@ -17,23 +18,31 @@ __all__ = ["event_logs_by_date", "export_quarantine", "export_load", "log_qualit
 
 
 def event_logs_by_date(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: DateRange | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store both logs by event date, and list what each stored date holds.
 
     Every row is kept, and the only change is that age 0 becomes null. A rerun replaces the dates
-    it reads. ``output_dir`` can serve as any other job's ``data_dir``, and that job then opens
-    only the folders of its own days.
+    it reads: all of them, or just ``days``. ``output_dir`` can serve as any batch job's
+    ``data_dir``, and that job then opens only the folders of its own days.
     """
     folder = output_folder(spark, output_dir)
     if folder.rstrip("/") == data_dir.rstrip("/"):
         raise ValueError("the dated logs need a folder of their own, not that of the raw logs")
+
+    def wanted(log: DataFrame) -> DataFrame:
+        return days.select(log) if days else log
+
     inventories = []
     for name, log in zip(LOGS, read_logs(spark, data_dir)):
         schema = f"{ddl(COLUMNS[name])}, event_date date"
         table = Table(spark, table_path(folder, name), schema, ["event_date"], bulky=True)
-        table.replace_partitions(log.withColumn("age", known_age()))
-        inventories.append(quality.daily_inventory(table.read(), name))
+        table.replace_partitions(wanted(log).withColumn("age", known_age()))
+        inventories.append(quality.daily_inventory(wanted(table.read()), name))
     return stack(*inventories)
 
 
