@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
 from types import NoneType, UnionType
@@ -50,6 +51,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and save or show its result."""
     options = vars(build_parser(datetime.now(timezone.utc)).parse_args(argv))
     name, save_to, show = options.pop("job"), options.pop("save_to"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("feedpulse").setLevel(logging.INFO)
     result = JOBS[name](build_session(f"feedpulse {name}"), **options)
     if save_to:
         result.write.parquet(save_to)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from feedpulse.functions.times import date_literal
 from feedpulse.operators import cube
 from feedpulse.sinks.tables import Table, event_dates
 
+_log = logging.getLogger(__name__)
+
 
 def cube_table(spark: SparkSession, output_dir: str, name: str = "daily_cube") -> Table:
     """The cube table in ``output_dir``, stored by date and created if absent."""
@@ -32,6 +36,8 @@ def merge_late_facts(table: Table, late: cube.Facts, facts: cube.Facts) -> DataF
         affected |= event_dates(cube.receipts_after(late.feed, elsewhere))
     fresh = materialize(cube.cube_of_dates(facts, affected))
     changes = materialize(cube.differences(fresh, table.read_partitions(affected)))
-    if changed := event_dates(changes):
+    changed = event_dates(changes)
+    _log.info("late rows reach %d dates of the cube and change %d", len(affected), len(changed))
+    if changed:
         table.replace_partitions(fresh.where(cube.on_dates(changed)))
     return changes.dropna(subset=cube.MEASURES)

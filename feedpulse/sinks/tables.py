@@ -5,6 +5,7 @@ Neither ever clears its folder. Both assume one writer at a time.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from feedpulse.execution import literal_table, spread
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -54,6 +57,7 @@ class Table:
             raise ValueError(f"{self.path} has no partitions to replace")
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
+        _log.info("replaced partitions of %s", self.path)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], near: Column | None = None) -> None:
         """Append the rows whose ``key`` is not stored yet. Stored files are never rewritten.
@@ -63,6 +67,7 @@ class Table:
         stored = self.read() if near is None else self.read().where(near)
         unseen = rows.join(stored.select(*key), list(key), "left_anti")
         self._writer(unseen).mode("append").parquet(self.path)
+        _log.info("appended to %s", self.path)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -105,7 +110,9 @@ class SnapshotTable:
         """Make ``rows`` the table's new content."""
         writer = rows.to(StructType.fromDDL(self.schema)).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(max(self._versions(), default=0) + 1))
+        folder = self._folder(max(self._versions(), default=0) + 1)
+        writer.parquet(folder)
+        _log.info("published %s", folder)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"

@@ -1,15 +1,19 @@
 """Reading an input table, as a batch or as a stream, under its declared schema.
 
 A table named ``feed_actions`` is the Parquet file or folder ``<data_dir>/feed_actions.parquet``.
+Batch jobs also take a ``data_dir`` like ``catalog:app``, and then read ``app.feed_actions`` from
+the session's catalog, in whatever format it has there.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.functions.times import utc_date
 from feedpulse.sources.schemas import COLUMNS, FEED_ACTIONS, LOGS, MESSAGE_ACTIONS, ddl
 
+CATALOG = "catalog:"
 MAX_BATCH_BYTES = 2**40
 
 
@@ -18,6 +22,7 @@ class SchemaError(ValueError):
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies in a data folder."""
     return f"{data_dir}/{table}.parquet"
 
 
@@ -26,25 +31,30 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
     The stored schema is checked first, because Spark would quietly read a missing column as null.
     """
-    path, declared = table_path(data_dir, table), COLUMNS[table]
-    stored = spark.read.parquet(path)
-    types = dict(stored.dtypes)
-    _check_columns(table, types)
-    if "timestamp_ntz" in types.values():
-        stored = spark.read.schema(ddl(declared)).parquet(path)
+    if data_dir.startswith(CATALOG):
+        stored = spark.read.table(f"{data_dir.removeprefix(CATALOG)}.{table}")
+        _check_columns(table, dict(stored.dtypes))
+    else:
+        stored = _read_parquet(spark, table_path(data_dir, table), table)
     dated = dict(stored.dtypes).get("event_date") == "date"
-    return stored.select(*declared, *(["event_date"] if dated else []))
+    return stored.select(*COLUMNS[table], *(["event_date"] if dated else []))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, whole_backlog: bool = False
 ) -> DataFrame:
     """Follow a table as files are added to it, by default in micro-batches of bounded size."""
+    try:
+        _read_parquet(spark, table_path(data_dir, table), table)
+    except AnalysisException as error:
+        # A folder that still awaits its first file has no schema to check.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     reader = spark.readStream.schema(ddl(COLUMNS[table])).option("recursiveFileLookup", True)
     if not whole_backlog:
         reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     # The file source wants a folder or a pattern. As a pattern, the path may also be one file.
-    return reader.parquet(table_path(data_dir, f"{{{table}}}")).select(*COLUMNS[table])
+    return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 
 
 def with_event_date(log: DataFrame) -> DataFrame:
@@ -81,13 +91,23 @@ def stream_logs(spark: SparkSession, data_dir: str, in_step: bool = False) -> li
     return [with_event_date(stream_table(spark, data_dir, log, in_step)) for log in LOGS]
 
 
+def _read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    stored = spark.read.parquet(path)
+    types = dict(stored.dtypes)
+    _check_columns(table, {name: kind.removesuffix("_ntz") for name, kind in types.items()})
+    if "timestamp_ntz" in types.values():
+        # Under the declared schema, times stored without a zone are read as UTC.
+        return spark.read.schema(ddl(COLUMNS[table])).parquet(path)
+    return stored
+
+
 def _check_columns(table: str, stored_types: dict[str, str]) -> None:
     faults = []
     for name, expected in COLUMNS[table].items():
         found = stored_types.get(name)
         if found is None:
             faults.append(f"column {name} is missing")
-        elif found.removesuffix("_ntz") != expected:
+        elif found != expected:
             faults.append(f"column {name} is {found}, expected {expected}")
     if faults:
         raise SchemaError(f"{table}: {'; '.join(faults)}")
