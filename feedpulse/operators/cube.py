@@ -144,16 +144,24 @@ def cube_of_dates(facts: Facts, dates: Collection[date]) -> DataFrame:
     return cube(user_days(folded).where(wanted))
 
 
-def receipts_after(late_feed: DataFrame, message_facts: DataFrame) -> DataFrame:
-    """The dates on which users received messages after a late feed row of theirs.
+def receipts_reached(late_feed: DataFrame, others: Facts) -> DataFrame:
+    """The receiver-days among the ``others`` that may now count under a late feed row's profile.
 
-    Cells may change there too, since the late row may be the profile those messages count under.
+    A late row reaches its user's later days, up to the user's next feed row. Only each user's
+    first feed date is looked up, which is cheap and stops the rows that reach furthest: those of
+    a clock that was reset to 1970.
     """
-    readers = late_feed.groupBy(F.col("user_id").alias("receiver_id")).agg(
-        F.min("event_date").alias("since")
+    first_days = others.feed.groupBy("user_id").agg(F.min("event_date").alias("first_day"))
+    since, first_day, day = F.col("since"), F.col("first_day"), F.col("event_date")
+    reaches = (
+        late_feed.select("user_id", day.alias("since"))
+        .distinct()
+        .join(first_days, "user_id", "left")
     )
-    receipts = message_facts.select("event_date", "receiver_id").distinct()
-    return receipts.join(readers, "receiver_id").where(F.col("event_date") > F.col("since"))
+    superseded = F.coalesce((since < first_day) & (first_day <= day), F.lit(False))
+    within_reach = (F.col("receiver_id") == F.col("user_id")) & (since < day) & ~superseded
+    receipts = others.messages.select("event_date", "receiver_id").distinct()
+    return receipts.join(reaches, within_reach, "left_semi")
 
 
 def differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:

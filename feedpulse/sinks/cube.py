@@ -31,9 +31,9 @@ def merge_late_facts(table: Table, late: cube.Facts, facts: cube.Facts) -> DataF
     """
     affected = event_dates(late.rows())
     if affected:
-        later = facts.messages.where(F.col("event_date") > date_literal(min(affected)))
-        elsewhere = later.where(~cube.on_dates(affected))
-        affected |= event_dates(cube.receipts_after(late.feed, elsewhere))
+        later = (F.col("event_date") > date_literal(min(affected))) & ~cube.on_dates(affected)
+        others = cube.Facts(facts.feed.where(later), facts.messages.where(later))
+        affected |= event_dates(cube.receipts_reached(late.feed, others))
     fresh = materialize(cube.cube_of_dates(facts, affected))
     changes = materialize(cube.differences(fresh, table.read_partitions(affected)))
     changed = event_dates(changes)

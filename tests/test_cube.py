@@ -120,6 +120,19 @@ def test_a_late_profile_repairs_later_days_and_leaves_the_rest(spark, inputs, ou
     assert data_files(outputs) == repaired
 
 
+def test_a_late_row_reaches_no_further_than_its_users_next_feed_row(spark, inputs, outputs, caplog):
+    feed = [feed_row(2, "2023-08-12"), feed_row(3, "2023-08-01")]
+    feed += [feed_row(2, "1970-01-01", loaded_at="2023-09-02", os="reset clock")]
+    feed += [feed_row(3, "2023-08-20", loaded_at="2023-09-02", os="new phone")]
+    messages = [message_row(1, 2, f"2023-08-{day}") for day in range(10, 18)]
+    messages += [message_row(1, 3, f"2023-08-{day}") for day in (19, 21)]
+    data_dir = deliver(inputs, feed_actions=feed, message_actions=messages)
+    with caplog.at_level("INFO", "feedpulse"):
+        cube.daily_cube_late_repair(spark, data_dir, output_dir=str(outputs))
+    assert "reach 5 dates of the cube and change 5" in caplog.text
+    assert_matches_sql(cube_table(spark, str(outputs)).read(), cube_sql.CUBE, data_dir)
+
+
 def test_late_rows_from_broken_clocks_are_merged_like_any_other(spark, inputs, outputs):
     clocks = ["0001-01-01", "1582-10-10", "1970-01-01", "9999-12-31 23:59:59"]
     feed = [feed_row(user, time, loaded_at="2023-09-02") for user, time in enumerate(clocks)]
