@@ -59,12 +59,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if max_rows <= MAX_BROADCAST_ROWS else df
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """``materialize`` a join side, and mark it for broadcast if its counted size allows."""
+    df = materialize(df)
+    return broadcast_if_small(df, df.count())
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores, evenly or by ``keys``, ahead of work that outweighs their size.
 
-    Adaptive execution sizes tasks by bytes, and would hand a thousand model fits to one core.
+    Adaptive execution sizes tasks by bytes, and would hand a thousand model fits to one core. A
+    cluster that scales on demand may have few cores just now, so there it makes at least as many
+    tasks as a shuffle has partitions. The setting ``spark.feedpulse.minTasks`` overrides that
+    floor.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = df.sparkSession
+    usual_floor = "1" if is_local(spark) else spark.conf.get("spark.sql.shuffle.partitions")
+    floor = int(spark.conf.get("spark.feedpulse.minTasks", usual_floor))
+    return df.repartition(max(floor, spark.sparkContext.defaultParallelism), *keys)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -1,17 +1,23 @@
-"""Folders in any store that Spark can read."""
+"""Folders in any store that Spark can read, and tables that are written once per version."""
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+_NOTES = "_notes.json"
+
 
 class Folder:
-    """A location under the session's Hadoop settings. It can be made, but not removed."""
+    """A location under the session's Hadoop settings. It can be added to, but not removed."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._new_path(location)
         self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def address(self) -> str:
@@ -22,15 +28,42 @@ class Folder:
         """Whether anything is stored here."""
         return self._store.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        """Whether it has a file or folder of that name."""
+        return self._store.exists(self._new_path(self._path, name))
+
     def children(self) -> list[str]:
         """The names of the files and folders in it; none if it does not exist."""
         found = self._store.listStatus(self._path) if self.exists() else []
         return [status.getPath().getName() for status in found]
 
+    def size(self) -> int:
+        """The bytes of all files under it."""
+        return self._store.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._store.mkdirs(self._path)
 
+    def add_file(self, name: str, content: bytes) -> None:
+        """Write a small new file, which appears whole or not at all."""
+        draft = self._new_path(self._path, f".draft-{uuid.uuid4().hex}")
+        stream = self._store.create(draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if not self._store.rename(draft, self._new_path(self._path, name)):
+            raise OSError(f"could not add {name} to {self.address()}")
+
+    def read_file(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._store.open(self._new_path(self._path, name))
+        try:
+            return stream.readAllBytes()
+        finally:
+            stream.close()
+
 
 @dataclass(frozen=True)
 class Versions:
@@ -41,19 +74,27 @@ class Versions:
 
     def latest(self) -> str | None:
         """The last version whose write finished, if any did."""
-        folders = map(self._folder, sorted(self._numbers(), reverse=True))
-        finished = (path for path in folders if Folder(self.spark, f"{path}/_SUCCESS").exists())
-        return next(finished, None)
+        return next(self._holding("_SUCCESS"), None)
 
-    def publish(self, rows: DataFrame) -> str:
+    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         """Write the next version, and give its folder."""
-        folder = self._folder(max(self._numbers(), default=0) + 1)
+        folder = f"{self.path}/version={max(self._numbers(), default=0) + 1}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder)
+        writer.partitionBy(*partition_by).parquet(folder)
         return folder
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/version={number}"
+    def annotate(self, version: str, notes: dict) -> None:
+        """Record, as JSON beside its rows, what a published version stands for."""
+        Folder(self.spark, version).add_file(_NOTES, json.dumps(notes).encode())
+
+    def annotated(self) -> Iterator[tuple[str, dict]]:
+        """The versions that have notes, with those, from the newest back."""
+        for version in self._holding(_NOTES):
+            yield version, json.loads(Folder(self.spark, version).read_file(_NOTES))
+
+    def _holding(self, name: str) -> Iterator[str]:
+        folders = (f"{self.path}/version={n}" for n in sorted(self._numbers(), reverse=True))
+        return (folder for folder in folders if Folder(self.spark, folder).holds(name))
 
     def _numbers(self) -> list[int]:
         names = (name.partition("=") for name in Folder(self.spark, self.path).children())

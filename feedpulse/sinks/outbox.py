@@ -21,6 +21,7 @@ def post(kind: str, messages: DataFrame, output_dir: str) -> None:
 
     Each kind is written in its own folder, so the reports and the alerts may run at the same time.
     """
-    table = Table(messages.sparkSession, f"{output_dir}/outbox/kind={kind}", _MESSAGE_SCHEMA)
+    path = f"{output_dir}/outbox/kind={kind}"
+    table = Table(messages.sparkSession, path, _MESSAGE_SCHEMA, bulky=True)
     if not messages.isEmpty():
         table.append_new(messages, key=["key"])

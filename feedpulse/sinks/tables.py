@@ -5,17 +5,27 @@ Neither ever clears its folder. Both assume one writer at a time.
 
 from __future__ import annotations
 
+import io
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedpulse.execution import literal_table, spread
+from feedpulse.sinks.folders import Folder, Versions
+
+# More than a century of days. Rows with more dates than this come from clocks gone wild.
+MAX_DATES = 50_000
+
+# Where Parquet readers look for the schema of a whole table.
+_SCHEMA_FILE = "_common_metadata"
 
 _log = logging.getLogger(__name__)
 
@@ -35,13 +45,20 @@ class Table:
     bulky: bool = False
 
     def create(self) -> None:
-        """Make an empty table unless there is one."""
-        path, file_system = _locate(self.spark, self.path)
-        file_system.mkdirs(path)
+        """Make an empty table unless there is one. Its schema is stored for outside readers."""
+        folder = Folder(self.spark, self.path)
+        if not folder.holds(_SCHEMA_FILE):
+            footer = io.BytesIO()
+            pq.write_metadata(to_arrow_schema(StructType.fromDDL(self.schema)), footer)
+            folder.add_file(_SCHEMA_FILE, footer.getvalue())
+
+    def literal(self, rows: Iterable[Sequence]) -> DataFrame:
+        """A few given rows, under the table's schema."""
+        return literal_table(self.spark, rows, self.schema)
 
     def read(self, must_exist: bool = False) -> DataFrame:
         """The stored rows, with the declared columns in their order; none for a new table."""
-        if _exists(self.spark, self.path):
+        if Folder(self.spark, self.path).exists():
             return self._read([self.path])
         if must_exist:
             raise FileNotFoundError(f"there is no table at {self.path}")
@@ -71,17 +88,17 @@ class Table:
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return literal_table(self.spark, [], self.schema)
+            return self.literal([])
         declared = StructType.fromDDL(self.schema)
         reader = self.spark.read.schema(declared).option("basePath", self.path)
         return reader.parquet(*folders).select(*declared.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.to(StructType.fromDDL(self.schema))
-        if self.bulky or not self.partition_by:
+        if self.bulky:
             rows = rows.hint("rebalance", *self.partition_by)
         else:
-            rows = spread(rows, *self.partition_by)
+            rows = spread(rows, *self.partition_by) if self.partition_by else rows.repartition(1)
         return rows.write.partitionBy(*self.partition_by)
 
 
@@ -97,41 +114,48 @@ class SnapshotTable:
     path: str
     schema: str
 
+    @property
+    def versions(self) -> Versions:
+        return Versions(self.spark, self.path)
+
     def read(self, must_exist: bool = False) -> DataFrame:
         """The latest published rows; none for a new table."""
-        for version in sorted(self._versions(), reverse=True):
-            if _exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
-                return self.spark.read.schema(self.schema).parquet(self._folder(version))
-        if must_exist:
+        version = self.versions.latest()
+        if version is None and must_exist:
             raise FileNotFoundError(f"nothing has been published to {self.path}")
-        return literal_table(self.spark, [], self.schema)
-
-    def publish(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's new content."""
-        writer = rows.to(StructType.fromDDL(self.schema)).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        folder = self._folder(max(self._versions(), default=0) + 1)
-        writer.parquet(folder)
-        _log.info("published %s", folder)
+        return self.read_version(version)
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    def read_version(self, version: str | None) -> DataFrame:
+        """The rows in one version's folder; none for no version."""
+        if version is None:
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(version)
 
-    def _versions(self) -> list[int]:
-        names = (name.partition("=") for name in _children(self.spark, self.path))
-        return [int(number) for label, _, number in names if label == "version"]
+    def publish(self, rows: DataFrame) -> str:
+        """Make ``rows`` the table's new content, and give that version's folder."""
+        version = self.versions.publish(rows.to(StructType.fromDDL(self.schema)))
+        _log.info("published %s", version)
+        return version
 
 
 def store_result(rows: DataFrame, path: str, run: object) -> DataFrame:
     """Store one run's result in the partition ``run=<run>`` of a table, and read it back.
 
     Repeating a run replaces its own rows and keeps the results of all other runs. A result without
-    rows writes nothing.
+    rows writes nothing, unless it has rows to replace: one row of nulls then takes their place.
     """
-    schema = f"{rows.schema.toNullable().toDDL()}, run string"
-    table = Table(rows.sparkSession, path, schema, ["run"], bulky=True)
+    spark = rows.sparkSession
+    table = Table(spark, path, f"{rows.schema.toNullable().toDDL()}, run string", ["run"], True)
+
+    def stored_files() -> set[str]:
+        folders = _partition_folders(spark, path, "run", [run])
+        return {name for folder in folders for name in Folder(spark, folder).children()}
+
+    earlier = stored_files()
     table.replace_partitions(rows.withColumn("run", F.lit(str(run))))
-    return table.read_partitions([run]).drop("run")
+    if earlier and earlier == stored_files():
+        table.replace_partitions(table.literal([(*[None] * len(rows.columns), str(run))]))
+    return table.read_partitions([run]).drop("run").dropna("all")
 
 
 def read_result(spark: SparkSession, path: str, run: object) -> DataFrame:
@@ -139,33 +163,24 @@ def read_result(spark: SparkSession, path: str, run: object) -> DataFrame:
     folders = _partition_folders(spark, path, "run", [run])
     if not folders:
         raise FileNotFoundError(f"{path} holds no result for the run {run}")
-    return spark.read.parquet(*folders)
+    return spark.read.parquet(*folders).dropna("all")
 
 
 def event_dates(rows: DataFrame) -> set[date]:
     """The distinct dates of some rows, as literals that let a scan skip all other partitions."""
-    return {row.event_date for row in rows.select("event_date").distinct().collect()}
+    return {row.event_date for row in collect_dates(rows.select("event_date").distinct())}
+
+
+def collect_dates(per_date: DataFrame) -> list[Row]:
+    """Collect a table of one row per date. More than ``MAX_DATES`` of them are an error."""
+    rows = per_date.sort(per_date.columns[0]).take(MAX_DATES + 1)
+    if len(rows) > MAX_DATES:
+        raise ValueError(f"the rows have more than {MAX_DATES} dates; merge them in smaller parts")
+    return rows
 
 
 def _partition_folders(
     spark: SparkSession, path: str, column: str, values: Iterable[object]
 ) -> list[str]:
     wanted = {f"{column}={value}" for value in values}
-    return [f"{path}/{name}" for name in _children(spark, path) if unquote(name) in wanted]
-
-
-def _exists(spark: SparkSession, location: str) -> bool:
-    path, file_system = _locate(spark, location)
-    return file_system.exists(path)
-
-
-def _children(spark: SparkSession, location: str) -> list[str]:
-    path, file_system = _locate(spark, location)
-    found = file_system.listStatus(path) if file_system.exists(path) else []
-    return [status.getPath().getName() for status in found]
-
-
-def _locate(spark: SparkSession, location: str):
-    """A Hadoop path and its file system, so that any store Spark can read will do."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [f"{path}/{name}" for name in Folder(spark, path).children() if unquote(name) in wanted]

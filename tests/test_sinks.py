@@ -10,7 +10,7 @@ import pytest
 from feedpulse import execution
 from feedpulse.execution import literal_table
 from feedpulse.sinks import outbox
-from feedpulse.sinks.tables import SnapshotTable, Table, read_result, store_result
+from feedpulse.sinks.tables import SnapshotTable, Table, event_dates, read_result, store_result
 
 SCHEMA = "event_date date, n bigint"
 MONDAY, TUESDAY = date(2023, 9, 4), date(2023, 9, 5)
@@ -55,6 +55,36 @@ def test_a_repeated_run_replaces_only_its_own_result(spark, outputs):
         read_result(spark, str(outputs), "third")
 
 
+def test_a_rerun_without_rows_leaves_none_of_the_earlier_ones(spark, outputs):
+    for size in (0, 3, 0, 0):
+        assert store_result(spark.range(size), str(outputs), "poll").count() == size
+    assert read_result(spark, str(outputs), "poll").collect() == []
+
+
+def test_a_new_table_shows_its_schema_to_any_reader(spark, outputs):
+    table = Table(spark, str(outputs), SCHEMA, ["event_date"])
+    for _ in range(2):
+        table.create()
+    empty = spark.read.parquet(str(outputs))
+    assert empty.dtypes == [("event_date", "date"), ("n", "bigint")] and empty.collect() == []
+    table.replace_partitions(table.literal([(MONDAY, 1)]))
+    assert spark.read.parquet(str(outputs)).select("event_date", "n").collect() == [(MONDAY, 1)]
+
+
+def test_too_many_dates_are_refused_before_they_are_collected(spark, monkeypatch):
+    monkeypatch.setattr("feedpulse.sinks.tables.MAX_DATES", 1)
+    with pytest.raises(ValueError, match="more than 1 dates"):
+        event_dates(literal_table(spark, [(MONDAY, 1), (TUESDAY, 2)], SCHEMA))
+
+
+def test_small_tables_are_spread_over_at_least_the_configured_tasks(spark):
+    spark.conf.set("spark.feedpulse.minTasks", "97")
+    try:
+        assert execution.spread(spark.range(5)).rdd.getNumPartitions() == 97
+    finally:
+        spark.conf.unset("spark.feedpulse.minTasks")
+
+
 def test_different_kinds_of_message_can_be_posted_at_once(spark, outputs):
     messages = spark.range(3).selectExpr("string(id) key", "timestamp_seconds(id) ts", "'-' text")
     kinds = ["alert", "app_report", "feed_report"]
