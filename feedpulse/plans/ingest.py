@@ -9,10 +9,11 @@ from feedpulse.execution import materialize, output_folder, stack
 from feedpulse.functions.segments import known_age
 from feedpulse.operators import quality
 from feedpulse.periods import DateRange
+from feedpulse.sinks.exports import load_lines, quarantine_table
 from feedpulse.sinks.tables import SnapshotTable, Table
 from feedpulse.sources import exports
 from feedpulse.sources.schemas import COLUMNS, EXPORT_LINES, FEED_ACTIONS, LOGS, ddl
-from feedpulse.sources.tables import read_logs, read_table, table_path
+from feedpulse.sources.tables import LOGGED_AGE, read_logs, read_table, table_path
 
 __all__ = ["event_logs_by_date", "export_quarantine", "export_load", "log_quality_audit"]
 
@@ -28,7 +29,8 @@ def event_logs_by_date(
 
     Every row is kept, and the only change is that age 0 becomes null. A rerun replaces the dates
     it reads: all of them, or just ``days``. ``output_dir`` can serve as any batch job's
-    ``data_dir``, and that job then opens only the folders of its own days.
+    ``data_dir``. That job then opens only the folders of its own days, and gives the same result,
+    as the extra column ``logged_age`` keeps the zeros for it.
     """
     folder = output_folder(spark, output_dir)
     if folder.rstrip("/") == data_dir.rstrip("/"):
@@ -39,9 +41,9 @@ def event_logs_by_date(
 
     inventories = []
     for name, log in zip(LOGS, read_logs(spark, data_dir)):
-        schema = f"{ddl(COLUMNS[name])}, event_date date"
+        schema = f"{ddl(COLUMNS[name])}, {LOGGED_AGE} int, event_date date"
         table = Table(spark, table_path(folder, name), schema, ["event_date"], bulky=True)
-        table.replace_partitions(wanted(log).withColumn("age", known_age()))
+        table.replace_partitions(wanted(log).withColumns({LOGGED_AGE: log.age, "age": known_age()}))
         inventories.append(quality.daily_inventory(wanted(table.read()), name))
     return stack(*inventories)
 
@@ -67,7 +69,7 @@ def export_quarantine(
         ).agg(F.count_if(~failed).alias("passed"))
     )
     broken = outcomes.where(failed).drop("passed")
-    _quarantine(spark, folder).append_new(broken, key=["line_id"], near=exports.id_range(broken))
+    quarantine_table(spark, folder).append_new(broken, ["line_id"], near=exports.id_range(broken))
     counts = outcomes.groupBy("log_name").agg(
         F.sum("passed").alias("passed"), F.count("reason").alias("failed")
     )
@@ -85,13 +87,8 @@ def export_load(
     are appended. ``line_id``, which must not repeat from one delivery to the next, keeps a rerun
     from adding any twice. Returns the stored table.
     """
-    folder = output_folder(spark, output_dir)
     lines = exports.lines_of(read_table(spark, data_dir, EXPORT_LINES), log)
-    path = f"{folder}/exported_{log}"
-    table = Table(spark, path, exports.typed_schema(log), ["event_date"], bulky=True)
-    ids = exports.id_range(lines)
-    table.append_new(exports.typed_rows(lines, log), key=["line_id"], near=ids)
-    _quarantine(spark, folder).append_new(exports.broken_lines(lines), key=["line_id"], near=ids)
+    (table,) = load_lines(lines, (log,), output_folder(spark, output_dir))
     return table.read().drop("event_date")
 
 
@@ -102,7 +99,3 @@ def log_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     logs = zip(LOGS, read_logs(spark, data_dir))
     return stack(*(quality.daily_faults(log, name) for name, log in logs))
-
-
-def _quarantine(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/quarantine", exports.QUARANTINE_SCHEMA)

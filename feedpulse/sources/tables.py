@@ -7,14 +7,21 @@ the session's catalog, in whatever format it has there.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from feedpulse.functions.times import utc_date
+from feedpulse.sinks.folders import Folder
 from feedpulse.sources.schemas import COLUMNS, FEED_ACTIONS, LOGS, MESSAGE_ACTIONS, ddl
 
 CATALOG = "catalog:"
-MAX_BATCH_BYTES = 2**40
+MAX_BATCH_BYTES = 2**38
+
+# A log stored by date keeps here the age as it was logged, since its own age column has no zeros.
+LOGGED_AGE = "logged_age"
 
 
 class SchemaError(ValueError):
@@ -36,23 +43,27 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
         _check_columns(table, dict(stored.dtypes))
     else:
         stored = _read_parquet(spark, table_path(data_dir, table), table)
+    if LOGGED_AGE in stored.columns:
+        stored = stored.withColumn("age", stored[LOGGED_AGE])
     dated = dict(stored.dtypes).get("event_date") == "date"
     return stored.select(*COLUMNS[table], *(["event_date"] if dated else []))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: str, whole_backlog: bool = False
-) -> DataFrame:
-    """Follow a table as files are added to it, by default in micro-batches of bounded size."""
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader of every new file. By default Spark skips those dated a week before the newest."""
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: str, share: float = 1.0) -> DataFrame:
+    """Follow a table as files are added, at most that share of ``MAX_BATCH_BYTES`` at a time."""
     try:
         _read_parquet(spark, table_path(data_dir, table), table)
     except AnalysisException as error:
         # A folder that still awaits its first file has no schema to check.
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    reader = spark.readStream.schema(ddl(COLUMNS[table])).option("recursiveFileLookup", True)
-    if not whole_backlog:
-        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = file_stream(spark, ddl(COLUMNS[table])).option("recursiveFileLookup", True)
+    reader = reader.option("maxBytesPerTrigger", math.ceil(share * MAX_BATCH_BYTES))
     # The file source wants a folder or a pattern. As a pattern, the path may also be one file.
     return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 
@@ -82,13 +93,16 @@ def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_event_date(stream_table(spark, data_dir, FEED_ACTIONS))
 
 
-def stream_logs(spark: SparkSession, data_dir: str, in_step: bool = False) -> list[DataFrame]:
+def stream_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The feed log and the message log, as streams.
 
-    With ``in_step``, every micro-batch takes all new files of both. A shared watermark needs
-    that, or the smaller log would run ahead through a backlog and make the other's rows late.
+    They share each micro-batch in proportion to their sizes, so that the smaller one does not run
+    weeks ahead through a backlog. Even a log that is still empty gets a hundredth.
     """
-    return [with_event_date(stream_table(spark, data_dir, log, in_step)) for log in LOGS]
+    sizes = [Folder(spark, table_path(data_dir, log)).size() for log in LOGS]
+    shares = [max(size / max(sum(sizes), 1), 0.01) for size in sizes]
+    streams = (stream_table(spark, data_dir, log, share) for log, share in zip(LOGS, shares))
+    return list(map(with_event_date, streams))
 
 
 def _read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
