@@ -36,6 +36,11 @@ def of_known_users(log: DataFrame) -> DataFrame:
     return log.where(F.col("user_id").isNotNull())
 
 
+def product_name() -> Column:
+    """The ``product`` of a row of ``all_events``: ``feed`` or ``message``."""
+    return F.when(F.col("is_feed"), "feed").otherwise("message").alias("product")
+
+
 def product_flags() -> list[Column]:
     """The aggregates ``in_feed`` and ``in_messages`` over ``all_events``."""
     is_feed = F.col("is_feed")
@@ -88,13 +93,7 @@ def active_users_by_dimension(log: DataFrame, dimensions: Sequence[str]) -> Data
 
 def first_seen(events: DataFrame) -> DataFrame:
     """Each user's first active date in the feed and in the messenger, null if never there."""
-    is_feed, event_date = F.col("is_feed"), F.col("event_date")
-    starts = of_known_users(events).select(
-        "user_id",
-        F.when(is_feed, event_date).alias("feed_start"),
-        F.when(~is_feed, event_date).alias("message_start"),
-    )
-    return earliest_starts(starts)
+    return earliest_starts(_starts(events))
 
 
 def earliest_starts(starts: DataFrame) -> DataFrame:
@@ -104,6 +103,11 @@ def earliest_starts(starts: DataFrame) -> DataFrame:
     )
 
 
+def with_newcomers(starts: DataFrame, feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """A first-seen table after more rows of both logs."""
+    return earliest_starts(stack(starts, _starts(all_events(feed, messages))))
+
+
 def new_users(starts: DataFrame) -> DataFrame:
     """How many users start each product on each date, from a first-seen table."""
     by_product = starts.select(
@@ -149,5 +153,14 @@ def estimated_daily_and_weekly_users(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _starts(events: DataFrame) -> DataFrame:
+    is_feed, event_date = F.col("is_feed"), F.col("event_date")
+    return of_known_users(events).select(
+        "user_id",
+        F.when(is_feed, event_date).alias("feed_start"),
+        F.when(~is_feed, event_date).alias("message_start"),
+    )
+
+
 def _merged_estimate() -> Column:
     return F.theta_sketch_estimate(F.theta_union_agg("sketch", _SKETCH_LOG_SIZE))

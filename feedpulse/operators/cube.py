@@ -9,7 +9,7 @@ else an unknown one. Every dimension of the cube therefore adds up to the same t
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import date, timedelta
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 from feedpulse.execution import stack
 from feedpulse.functions.metrics import LIKE, VIEW, total, totals
 from feedpulse.functions.segments import dimension_values, known_age
-from feedpulse.functions.times import date_literal
+from feedpulse.functions.times import DAY, midnight
 from feedpulse.operators.audience import of_known_users
+from feedpulse.operators.calendars import USER_DAY, profiles_on
 from feedpulse.operators.profiles import PROFILE, by_recency
-from feedpulse.periods import DateRange
+from feedpulse.periods import DateRange, on_dates
 
 DIMENSIONS = ("gender", "os", "age")
 CELL = ("event_date", "dimension", "dimensions_value")
@@ -34,7 +35,7 @@ FACT_SCHEMA = (
     "time timestamp, views bigint, likes bigint, messages bigint"
 )
 
-_USER_DAY = ("event_date", "user_id", *PROFILE)
+_PROFILE_DAY = (*USER_DAY, *PROFILE)
 _MESSAGE_MEASURES = ("messages_sent", "users_sent", "messages_received", "users_received")
 
 
@@ -49,7 +50,7 @@ class Facts(NamedTuple):
         """One fact per event, leaving out those that lack a user or a receiver."""
         action = F.col("action")
         feed_facts = of_known_users(feed.withColumn("age", known_age())).select(
-            *_USER_DAY,
+            *_PROFILE_DAY,
             "time",
             action.eqNullSafe(VIEW).cast("long").alias("views"),
             action.eqNullSafe(LIKE).cast("long").alias("likes"),
@@ -66,10 +67,25 @@ class Facts(NamedTuple):
         """Both kinds of fact in one table, in which only the messages have a receiver."""
         return stack(self.feed, self.messages)
 
+    def on(self, dates: Collection[date]) -> Facts:
+        """The facts of these dates."""
+        return Facts(*(facts.where(on_dates(dates)) for facts in self))
+
+    def user_days(self) -> DataFrame:
+        """Every date and user that a fact is about, as reader, sender or receiver."""
+        return stack(self.rows().select(*USER_DAY), _receivers(self.messages)).distinct()
+
+    def about(self, user_days: DataFrame) -> Facts:
+        """The facts about these dates and users."""
+        sent, others = (self.messages.join(user_days, USER_DAY, how) for how in ("semi", "anti"))
+        receivers = user_days.withColumnRenamed("user_id", "receiver_id")
+        received = others.join(receivers, ["event_date", "receiver_id"], "semi")
+        return Facts(self.feed.join(user_days, USER_DAY, "semi"), stack(sent, received))
+
 
 def compacted(fact_rows: DataFrame) -> DataFrame:
     """The same facts in one row per date, user, profile and receiver."""
-    grouped = fact_rows.groupBy(*_USER_DAY, "receiver_id")
+    grouped = fact_rows.groupBy(*_PROFILE_DAY, "receiver_id")
     return grouped.agg(_last_time(), *totals("views", "likes", "messages"))
 
 
@@ -87,7 +103,7 @@ def user_days(facts: Facts) -> DataFrame:
     """
     message_days = (
         _message_ends(facts.messages, by=PROFILE)
-        .groupBy(*_USER_DAY, "role")
+        .groupBy(*_PROFILE_DAY, "role")
         .agg(_last_time(), *totals(*_MESSAGE_MEASURES))
     )
     days = stack(_feed_days(facts.feed).withColumn("role", F.lit("reader")), message_days)
@@ -111,57 +127,49 @@ def user_days(facts: Facts) -> DataFrame:
     )
 
 
-def cube(activity: DataFrame) -> DataFrame:
+def cube(activity: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Sum user-days by each dimension. ``users_sent`` and ``users_received`` thus count pairs."""
-    by_profile = activity.groupBy("event_date", *PROFILE).agg(*totals(*MEASURES))
-    cells = by_profile.select("event_date", dimension_values(DIMENSIONS), *MEASURES)
-    return cells.groupBy(*CELL).agg(*totals(*MEASURES))
-
-
-def cube_of_range(facts: Facts, days: DateRange, earlier_profiles: DataFrame) -> DataFrame:
-    """The cube of a date range, given the users' profiles from before it, for its receivers."""
-    eve = F.date_sub(F.lit(days.first), 1)
-    lenders = earlier_profiles.withColumns({"event_date": eve, "time": F.col("profile_time")})
-    in_range = Facts(stack(days.select(facts.feed), lenders), days.select(facts.messages))
+    by_profile = activity.groupBy("event_date", *PROFILE).agg(*totals(*measures))
+    cells = by_profile.select("event_date", dimension_values(DIMENSIONS), *measures)
+    return cells.groupBy(*CELL).agg(*totals(*measures))
+
+
+def cube_of_range(facts: Facts, days: DateRange, profiles: DataFrame) -> DataFrame:
+    """The cube of a date range. Of the ``profiles``, its receivers' earlier ones are used."""
+    eve, messages = F.date_sub(F.lit(days.first), 1), days.select(facts.messages)
+    lenders = (
+        profiles.where(F.col("profile_time") < midnight(days.first))
+        .join(_receivers(messages).select("user_id").distinct(), "user_id", "semi")
+        .withColumns({"event_date": eve, "time": F.col("profile_time")})
+    )
+    in_range = Facts(stack(days.select(facts.feed), lenders), messages)
     return cube(user_days(in_range).where(F.col("event_date") > eve))
 
 
-def on_dates(dates: Collection[date]) -> Column:
-    """The condition that a row's ``event_date`` is one of these."""
-    return F.col("event_date").isin([date_literal(day) for day in dates])
+def scattered_user_days(facts: Facts, calendars: DataFrame) -> DataFrame:
+    """``user_days`` for facts that lack the days between: calendars give receivers' profiles."""
+    senders = facts.messages.select(*USER_DAY).distinct()
+    borrowers = _receivers(facts.messages).distinct().join(senders, USER_DAY, "anti")
+    # Dated to the start of its day, a lent profile outranks the feed facts of any earlier day.
+    day_start = F.timestamp_seconds(F.unix_date("event_date").cast("long") * DAY)
+    lenders = profiles_on(calendars, borrowers).withColumn("time", day_start)
+    return user_days(Facts(stack(facts.feed, lenders), facts.messages))
 
 
-def cube_of_dates(facts: Facts, dates: Collection[date]) -> DataFrame:
-    """The cube of scattered dates. Feed rows of other dates only lend profiles to receivers."""
-    event_date, wanted = F.col("event_date"), on_dates(dates)
-    # Redating a whole gap to its last day folds it into one row per user and profile.
-    gap_end = F.when(wanted, event_date)
-    for day in sorted(dates):
-        if day > date.min and (eve := day - timedelta(days=1)) not in dates:
-            gap_end = gap_end.when(event_date <= date_literal(eve), date_literal(eve))
-    feed = facts.feed.where(event_date <= date_literal(max(dates, default=date.min)))
-    folded = Facts(feed.withColumn("event_date", gap_end), facts.messages.where(wanted))
-    return cube(user_days(folded).where(wanted))
+def share_of(wanted: DataFrame, facts: Facts, calendars: DataFrame, sign: int) -> DataFrame:
+    """What some user-days add to the cells, or with ``sign`` -1 take out, given all their facts.
 
+    ``members`` counts a cell's user-days, which tells a cell of zeros from one that has vanished.
+    """
+    activity = scattered_user_days(facts, calendars).join(wanted, USER_DAY, "semi")
+    signed = {name: sign * F.col(name) for name in MEASURES} | {"members": F.lit(sign)}
+    return cube(activity.withColumns(signed), list(signed))
 
-def receipts_reached(late_feed: DataFrame, others: Facts) -> DataFrame:
-    """The receiver-days among the ``others`` that may now count under a late feed row's profile.
 
-    A late row reaches its user's later days, up to the user's next feed row. Only each user's
-    first feed date is looked up, which is cheap and stops the rows that reach furthest: those of
-    a clock that was reset to 1970.
-    """
-    first_days = others.feed.groupBy("user_id").agg(F.min("event_date").alias("first_day"))
-    since, first_day, day = F.col("since"), F.col("first_day"), F.col("event_date")
-    reaches = (
-        late_feed.select("user_id", day.alias("since"))
-        .distinct()
-        .join(first_days, "user_id", "left")
-    )
-    superseded = F.coalesce((since < first_day) & (first_day <= day), F.lit(False))
-    within_reach = (F.col("receiver_id") == F.col("user_id")) & (since < day) & ~superseded
-    receipts = others.messages.select("event_date", "receiver_id").distinct()
-    return receipts.join(reaches, within_reach, "left_semi")
+def merged_cells(shares: DataFrame) -> DataFrame:
+    """Add up shares of cells, leaving out the cells in which they cancel."""
+    counts = (*MEASURES, "members")
+    return shares.groupBy(*CELL).agg(*totals(*counts)).where(F.greatest(*map(F.abs, counts)) > 0)
 
 
 def differences(fresh: DataFrame, stored: DataFrame) -> DataFrame:
@@ -175,14 +183,18 @@ def _last_time() -> Column:
     return F.max("time").alias("time")
 
 
+def _receivers(message_facts: DataFrame) -> DataFrame:
+    return message_facts.select("event_date", F.col("receiver_id").alias("user_id"))
+
+
 def _feed_days(feed_facts: DataFrame) -> DataFrame:
-    return feed_facts.groupBy(*_USER_DAY).agg(_last_time(), *totals("views", "likes"))
+    return feed_facts.groupBy(*_PROFILE_DAY).agg(_last_time(), *totals("views", "likes"))
 
 
 def _message_facts(messages: DataFrame) -> DataFrame:
     addressed = of_known_users(messages).where(F.col("receiver_id").isNotNull())
     return addressed.withColumn("age", known_age()).select(
-        *_USER_DAY, "time", "receiver_id", F.lit(1).cast("long").alias("messages")
+        *_PROFILE_DAY, "time", "receiver_id", F.lit(1).cast("long").alias("messages")
     )
 
 

@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.execution import materialize, stack
-from feedpulse.functions.metrics import (
-    action_counts,
-    ctr,
-    known_user_counts,
-    pct_change,
-    totals,
-    trend_label,
-)
+from feedpulse.functions.metrics import action_counts, ctr, pct_change, totals, trend_label
 from feedpulse.functions.segments import CHANNELS
 from feedpulse.functions.text import fixed_point, percent
 from feedpulse.functions.times import WEEK_DAYS
@@ -41,16 +35,39 @@ FEED_CHARTS = ("dau", "ctr", "likes", "views")
 
 _VOLUMES = ("actions_feed", "actions_message", "likes", "views")
 
+KPI_SCHEMA = "event_date date, metric string, value double"
+ACTIVITY_SCHEMA = "event_date date, ctr double, " + ", ".join(f"{kpi} bigint" for kpi in APP_CHARTS)
+
+
+def daily_feed_audience(feed: DataFrame) -> DataFrame:
+    """The four ``FEED_CHARTS`` for each date with feed rows."""
+    users = F.count_distinct("user_id").alias("dau")
+    rate = F.try_divide(*action_counts()).alias("ctr")
+    return feed.groupBy("event_date").agg(users, rate, *action_counts())
+
 
 def daily_feed_kpis(feed: DataFrame) -> DataFrame:
-    """Users, posts, actions, likes, views and CTR for each date with feed rows."""
-    return feed.groupBy("event_date").agg(
-        F.count_distinct("user_id").alias("dau"),
-        F.count_distinct("post_id").alias("posts"),
+    """Users, posts, actions, likes, views and CTR for each date with feed rows.
+
+    Rows are reduced per user and per post, and the volumes ride along with the users.
+    """
+    keys = ["event_date", "user_id", "post_id"]
+    reduced = feed.groupingSets([keys[:2], keys[::2]], *keys).agg(
+        (F.grouping("post_id") == 1).alias("per_user"),
         F.count("action").alias("actions"),
         *action_counts(),
-        F.try_divide(*action_counts()).alias("ctr"),
-        F.try_divide(*known_user_counts()).alias("known_user_ctr"),
+    )
+
+    def volume(name: str, rows: Column = F.col("per_user")) -> Column:
+        return F.sum(F.when(rows, F.col(name))).alias(name)
+
+    is_known = F.col("user_id").isNotNull()
+    return reduced.groupBy("event_date").agg(
+        F.count("user_id").alias("dau"),
+        F.count("post_id").alias("posts"),
+        *map(volume, ("actions", "likes", "views")),
+        F.try_divide(volume("likes"), volume("views")).alias("ctr"),
+        F.try_divide(volume("likes", is_known), volume("views", is_known)).alias("known_user_ctr"),
     )
 
 
@@ -92,6 +109,21 @@ def app_kpis(activity: DataFrame, starts: DataFrame) -> DataFrame:
     return kpis.withColumn("value", or_empty("value"))
 
 
+def restatement(values: DataFrame, old_values: DataFrame, first_new_date: date) -> DataFrame:
+    """Each KPI beside what an earlier run, which ended before ``first_new_date``, made of it."""
+    is_new = F.col("event_date") >= first_new_date
+    old_value = F.when(~is_new, or_empty("old_value"))
+    status = F.when(is_new, "new").when(old_value.eqNullSafe(F.col("value")), "unchanged")
+    earlier = old_values.withColumnRenamed("value", "old_value")
+    return values.join(earlier, ["event_date", "metric"], "left").select(
+        F.col("event_date").alias("date"),
+        "metric",
+        "value",
+        old_value.alias("old_value"),
+        status.otherwise("restated").alias("status"),
+    )
+
+
 def on_every_day(daily: DataFrame, days: DateRange) -> DataFrame:
     """One row for each of ``days``: where ``daily`` has none, counts are 0 and ratios null."""
     calendar = daily.sparkSession.range(1).select(F.explode(days.dates()).alias("event_date"))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.execution import stack
 from feedpulse.functions.segments import known_age
-from feedpulse.functions.times import midnight
+from feedpulse.functions.times import date_literal, utc_date
 from feedpulse.operators.audience import of_known_users
-from feedpulse.periods import DateRange
 
 PROFILE = ("gender", "age", "os")
 PROFILE_SCHEMA = "user_id bigint, gender int, age int, os string, profile_time timestamp"
@@ -29,36 +30,23 @@ def profile_variants(feed: DataFrame) -> DataFrame:
     return _sightings(feed).withColumn("variants", F.count("*").over(Window.partitionBy("user_id")))
 
 
-def profile_candidates(feed: DataFrame) -> DataFrame:
-    """Every distinct profile of every user, with the ``profile_time`` it was last seen."""
-    return _sightings(feed).select("user_id", *PROFILE, F.col("last_time").alias("profile_time"))
-
-
-def latest_profiles(candidates: DataFrame) -> DataFrame:
-    """Each user's latest candidate. Repeats and order don't matter, so deliveries may overlap."""
-    latest = candidates.groupBy("user_id").agg(F.max(by_recency("profile_time")).alias("latest"))
-    return latest.select("user_id", *(f"latest.{name}" for name in (*PROFILE, "profile_time")))
-
-
-def profiles_before(feed: DataFrame, days: DateRange, stored: DataFrame | None = None) -> DataFrame:
-    """Candidates for the profile that each user brings into ``days``.
+def latest_profiles(stored: DataFrame, feed: DataFrame, through: date | None = None) -> DataFrame:
+    """Each user's latest profile among stored ones and more feed rows, with its ``profile_time``.
 
-    This takes all earlier feed rows, unless a table of ``stored`` latest profiles stands in for
-    those loaded before the days began. Should it be so fresh that it shows some users only as they
-    were later, their history is read after all.
+    With ``through``, that is the latest up to that day's end, and each later day keeps a row of
+    its own. Repeats and order don't matter, so deliveries may overlap.
     """
-    start, profile_time = midnight(days.first), F.col("profile_time")
-    earlier = feed.where((F.col("event_date") < days.first) & (F.col("time") < start))
-    if stored is None:
-        return profile_candidates(earlier)
-    parts = [
-        stored.where(profile_time < start),
-        profile_candidates(earlier.where(F.col("loaded_at") >= start)),
-    ]
-    too_fresh = stored.where(profile_time >= midnight(days.first, days_later=1))
-    if not too_fresh.isEmpty():
-        parts.append(profile_candidates(earlier).join(too_fresh, "user_id", "left_semi"))
-    return stack(*parts)
+    arrived = of_known_users(feed).withColumns({"age": known_age(), "profile_time": F.col("time")})
+    day = F.greatest(utc_date("profile_time"), date_literal(through)) if through else F.lit(None)
+    # The greatest struct takes a sort, so the rows are first reduced by the greatest time.
+    latest = (
+        stack(stored, arrived.select(*stored.columns))
+        .groupBy("user_id", day.alias("day"), *PROFILE)
+        .agg(F.max("profile_time").alias("profile_time"))
+        .groupBy("user_id", "day")
+        .agg(F.max(by_recency("profile_time")).alias("latest"))
+    )
+    return latest.select("user_id", *(f"latest.{name}" for name in (*PROFILE, "profile_time")))
 
 
 def _sightings(feed: DataFrame) -> DataFrame:

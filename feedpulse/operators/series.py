@@ -74,9 +74,14 @@ def daily_metrics(feed: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     post_day = ["event_date", "post_id"]
     sets = [post_day, *([*post_day, name] for name in attributes)]
     is_everyone = F.grouping_id() == 2 ** len(attributes) - 1
-    posts = feed.groupingSets(sets, *post_day, *attributes).agg(
-        is_everyone.alias("is_everyone"), F.count("action").alias("actions"), *known_user_counts()
-    )
+    counts = (F.count("action").alias("actions"), *known_user_counts())
+    reduced = feed.groupBy(*post_day, *attributes).agg(*counts)
+    if attributes:
+        posts = reduced.groupingSets(sets, *post_day, *attributes).agg(
+            is_everyone.alias("is_everyone"), *totals("actions", "likes", "views")
+        )
+    else:
+        posts = reduced.withColumn("is_everyone", F.lit(True))
     segment = F.coalesce(F.when(F.col("is_everyone"), EVERYONE), *map(segment_name, attributes))
     return (
         posts.groupBy("event_date", "is_everyone", *attributes)

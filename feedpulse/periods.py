@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.times import date_literal, instant, midnight
 
+_MAX_TIME_RANGES = 16
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -55,8 +61,12 @@ class DateRange:
         The bound on ``event_date`` prunes the folders of a log stored by date, and the bound on
         ``time`` prunes the row groups of one that is not.
         """
+        return log.where(self.holds_row())
+
+    def holds_row(self) -> Column:
+        """The condition behind ``select``."""
         time = F.col("time")
-        return log.where(
+        return (
             F.col("event_date").between(date_literal(self.first), date_literal(self.last))
             & (time >= midnight(self.first))
             & (time < midnight(self.last, days_later=1))
@@ -88,6 +98,19 @@ class Delivery:
         return log
 
 
+def on_dates(dates: Collection[date]) -> Column:
+    """The condition that a log row has one of these dates, in a form that prunes a scan.
+
+    Runs of dates become bounds on ``time``. If there are very many, the closest share their bounds.
+    """
+    days = sorted(dates)
+    widest = sorted(range(1, len(days)), key=lambda at: days[at - 1] - days[at])[:_MAX_TIME_RANGES]
+    cuts = [0, *sorted(at for at in widest if (days[at] - days[at - 1]).days > 1), len(days)]
+    runs = [DateRange(days[start], days[stop - 1]) for start, stop in pairwise(cuts) if days]
+    listed = F.col("event_date").isin([date_literal(day) for day in days])
+    return listed & reduce(or_, (run.holds_row() for run in runs), F.lit(False))
+
+
 def yesterday(run_date: date) -> date:
     """The last complete day that a job started on ``run_date`` can report."""
     return run_date - timedelta(days=1)

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedpulse.execution import output_folder, stack
-from feedpulse.operators import audience, profiles
+from feedpulse.execution import output_folder
+from feedpulse.functions.times import midnight
+from feedpulse.operators import audience, cohorts, profiles
 from feedpulse.periods import DateRange, Delivery
 from feedpulse.plans import defaults
 from feedpulse.plans.inputs import read_events
 from feedpulse.sinks.users import first_seen_table, profile_table, sketch_table
-from feedpulse.sources.tables import read_feed
+from feedpulse.sources.tables import read_feed, read_logs
 
 __all__ = [
     "user_day_presence",
     "dau_by_product",
     "dau_by_source",
     "new_users_daily",
+    "cohort_retention",
     "approx_active_users",
     "approx_users_in_range",
     "first_seen_upsert",
@@ -49,6 +52,14 @@ def new_users_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.with_total_users(audience.new_users(starts))
 
 
+def cohort_retention(
+    spark: SparkSession, data_dir: str, *, run_date: date = defaults.RUN_DATE
+) -> DataFrame:
+    """Follow each day's new users, by product and channel: how many come back on each later day."""
+    events = read_events(spark, data_dir)
+    return cohorts.retention(events.where(events.time < midnight(run_date)))
+
+
 def approx_active_users(
     spark: SparkSession,
     data_dir: str,
@@ -84,13 +95,13 @@ def first_seen_upsert(
 ) -> DataFrame:
     """Keep each user's first active date per product, reading only the given deliveries.
 
-    New users are added, and a late row can only move a date earlier. Returns the stored table.
+    New users are added, and a late row can only move a date earlier. A delivery that was skipped is
+    made up for. Returns the stored table.
     """
-    events = read_events(spark, data_dir)
+    logs = read_logs(spark, data_dir)
     table = first_seen_table(spark, output_folder(spark, output_dir))
     for delivery in deliveries:
-        delivered = audience.first_seen(delivery.select(events))
-        table.publish(audience.earliest_starts(stack(table.read(), delivered)))
+        table.upsert(audience.with_newcomers, logs, delivery)
     return table.read()
 
 
@@ -108,11 +119,11 @@ def user_profile_upsert(
 ) -> DataFrame:
     """Keep each user's latest feed profile, reading only the given deliveries.
 
-    Event time decides, so a late row never replaces a newer profile. Returns the stored table.
+    Event time decides, so a late row never replaces a newer profile. A delivery that was skipped is
+    made up for. Returns the stored table.
     """
     feed = read_feed(spark, data_dir)
     table = profile_table(spark, output_folder(spark, output_dir))
     for delivery in deliveries:
-        delivered = profiles.profile_candidates(delivery.select(feed))
-        table.publish(profiles.latest_profiles(stack(table.read(), delivered)))
+        table.upsert(profiles.latest_profiles, [feed], delivery)
     return table.read()

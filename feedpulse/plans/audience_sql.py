@@ -1,5 +1,6 @@
 """The results of the audience jobs, in DuckDB SQL."""
 
+from feedpulse.plans import defaults
 from feedpulse.plans.common_sql import LOGS
 
 USER_DAY_PRESENCE = f"""
@@ -47,6 +48,23 @@ SELECT *, (sum(new_users) OVER (PARTITION BY product ORDER BY start_date))::BIGI
 FROM ({NEW_USERS})
 """
 
+COHORT_RETENTION = f"""
+WITH {LOGS},
+members AS (
+    SELECT DISTINCT ON (product, user_id) product, user_id, day AS start_date, source
+    FROM both_logs WHERE user_id IS NOT NULL
+    ORDER BY product, user_id, time, source DESC NULLS LAST
+),
+seen AS (SELECT DISTINCT product, user_id, day, true AS is_active FROM both_logs)
+SELECT product, start_date, source, day AS event_date, (day - start_date)::INT AS days_since,
+       count(*) AS cohort_users, count(is_active) AS active_users,
+       active_users / cohort_users AS retention
+FROM members JOIN (SELECT DISTINCT product, day FROM seen) USING (product)
+LEFT JOIN seen USING (product, user_id, day)
+WHERE day >= start_date AND day < DATE '{defaults.RUN_DATE}'
+GROUP BY product, start_date, source, day
+"""
+
 FIRST_SEEN = f"""
 WITH {LOGS}
 SELECT user_id,

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.execution import output_folder
-from feedpulse.functions.times import as_utc
+from feedpulse.functions.times import as_utc, midnight
 from feedpulse.operators import cube, profiles
 from feedpulse.periods import DateRange, Delivery, yesterday
 from feedpulse.plans import defaults
-from feedpulse.sinks.cube import cube_table, merge_late_facts
-from feedpulse.sinks.users import profile_table
+from feedpulse.sinks.cube import cube_table, current_calendars, merge_late_facts
+from feedpulse.sinks.users import profile_history_table, profile_table
 from feedpulse.sources.tables import read_logs, read_messages
 
 __all__ = [
@@ -51,16 +52,15 @@ def daily_cube_load(
 
     The day replaces any earlier copy of itself, and other days stay untouched.
 
-    Finding the receivers' profiles takes five columns of the whole feed. To avoid that, pass as
-    ``profiles_dir`` the folder where ``user_profile_upsert`` has merged every row that was loaded
-    before yesterday began.
+    Receivers' profiles come from ``profile_history``, which the job keeps beside the cube. The
+    first run builds it from the whole feed, and later ones read only the rows loaded since. With
+    ``profiles_dir``, the table that ``user_profile_upsert`` keeps there is read in its place,
+    unless that already shows some user as they were later.
     """
-    day = yesterday(run_date)
-    stored = profile_table(spark, profiles_dir).read(must_exist=True) if profiles_dir else None
-    cells = _cube_of(read_logs(spark, data_dir), DateRange.ending(day), stored)
-    table = cube_table(spark, output_folder(spark, output_dir))
-    table.replace_partitions(cells)
-    return table.read().where(F.col("event_date") == day)
+    day, folder = DateRange.ending(yesterday(run_date)), output_folder(spark, output_dir)
+    logs, table = read_logs(spark, data_dir), cube_table(spark, folder)
+    table.replace_partitions(_cube_of_days(logs, day, folder, profiles_dir=profiles_dir))
+    return table.read_partitions([day.first])
 
 
 def daily_cube_load_retried(
@@ -89,9 +89,13 @@ def daily_cube_backfill(
     Each date comes out as its own nightly load would. With ``known_at``, rows loaded from then on
     are left out.
     """
-    logs = _delivered(read_logs(spark, data_dir), Delivery(until=known_at))
-    table = cube_table(spark, output_folder(spark, output_dir))
-    table.replace_partitions(_cube_of(logs, days))
+    logs, folder = read_logs(spark, data_dir), output_folder(spark, output_dir)
+    if days is None:
+        cells = cube.cube(cube.user_days(_facts(logs, Delivery(until=known_at))))
+    else:
+        cells = _cube_of_days(logs, days, folder, known_at)
+    table = cube_table(spark, folder)
+    table.replace_partitions(cells)
     return table.read()
 
 
@@ -105,13 +109,13 @@ def daily_cube_append(
     """Keep the cube as first reported: each run appends the day before as it was known then.
 
     A day that is already in ``daily_cube_as_reported`` is never written again. Returns that table.
+    Each run starts from the version of ``profile_history`` that holds no row loaded after it.
     """
-    logs = read_logs(spark, data_dir)
-    table = cube_table(spark, output_folder(spark, output_dir), "daily_cube_as_reported")
+    logs, folder = read_logs(spark, data_dir), output_folder(spark, output_dir)
+    table = cube_table(spark, folder, "daily_cube_as_reported")
     for run_time in run_times:
         day = DateRange.ending(yesterday(as_utc(run_time).date()))
-        known = _delivered(logs, Delivery(until=run_time))
-        table.append_new(_cube_of(known, day), key=["event_date"])
+        table.append_new(_cube_of_days(logs, day, folder, run_time), key=["event_date"])
     return table.read()
 
 
@@ -120,11 +124,13 @@ def daily_cube_repair(
 ) -> DataFrame:
     """Merge the rows loaded ``since`` a moment into a stored cube; return the cells that changed.
 
-    Afterwards the table equals the cube of all rows. Dates without a change are not rewritten.
+    Afterwards the table equals the cube of all rows. Dates without a change are not rewritten. The
+    first repair builds ``user_calendars`` from all history, and later ones read only the dates that
+    the new rows reach.
     """
-    logs = read_logs(spark, data_dir)
-    late = cube.Facts.of_logs(*_delivered(logs, Delivery(since=since)))
-    return merge_late_facts(cube_table(spark, output_dir), late, cube.Facts.of_logs(*logs))
+    logs, table = read_logs(spark, data_dir), cube_table(spark, output_dir)
+    late, facts = _facts(logs, Delivery(since=since)), cube.Facts.of_logs(*logs)
+    return merge_late_facts(table, late, facts, current_calendars(spark, output_dir, logs))
 
 
 def daily_cube_late_repair(
@@ -144,15 +150,23 @@ def daily_cube_late_repair(
     return changes.where(F.col("event_date") < as_utc(cutoff).date())
 
 
-def _delivered(logs: Sequence[DataFrame], delivery: Delivery) -> list[DataFrame]:
-    return [delivery.select(log) for log in logs]
+def _facts(logs: Sequence[DataFrame], delivery: Delivery) -> cube.Facts:
+    return cube.Facts.of_logs(*map(delivery.select, logs))
 
 
-def _cube_of(
-    logs: Sequence[DataFrame], days: DateRange | None, stored_profiles: DataFrame | None = None
+def _cube_of_days(
+    logs: Sequence[DataFrame],
+    days: DateRange,
+    folder: str,
+    known_at: datetime | None = None,
+    profiles_dir: str | None = None,
 ) -> DataFrame:
-    feed, messages = logs
-    facts = cube.Facts.of_logs(feed, messages)
-    if days is None:
-        return cube.cube(cube.user_days(facts))
-    return cube.cube_of_range(facts, days, profiles.profiles_before(feed, days, stored_profiles))
+    feed, eve = logs[0], yesterday(days.first)
+    spark, fold = feed.sparkSession, partial(profiles.latest_profiles, through=eve)
+    shared = profiles_dir and profile_table(spark, profiles_dir)
+    too_fresh = F.col("profile_time") >= midnight(days.first, days_later=1)
+    if shared and shared.read(must_exist=True).where(too_fresh).isEmpty():
+        history = shared.current(fold, [feed])
+    else:
+        history = profile_history_table(spark, folder).catch_up(fold, [feed], known_at, eve)
+    return cube.cube_of_range(_facts(logs, Delivery(until=known_at)), days, history)

@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime, time, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.execution import materialize, output_folder
+from feedpulse.execution import output_folder
 from feedpulse.functions.segments import ATTRIBUTES
-from feedpulse.functions.times import WEEK_DAYS, midnight
+from feedpulse.functions.times import WEEK_DAYS
 from feedpulse.operators import audience, kpis, series
 from feedpulse.periods import DateRange, yesterday
 from feedpulse.plans import defaults
 from feedpulse.plans.inputs import read_events
-from feedpulse.sinks import outbox
-from feedpulse.sinks.tables import store_result
+from feedpulse.sinks.reports import post_app_report, post_feed_report
 from feedpulse.sinks.users import first_seen_table
 from feedpulse.sources.schemas import COLUMNS, LOGS
 from feedpulse.sources.statements import run_statement, tables_named
-from feedpulse.sources.tables import read_feed, read_table, with_event_date
+from feedpulse.sources.tables import read_feed, read_logs, read_table, with_event_date
 
 __all__ = [
     "feed_report",
@@ -43,7 +42,7 @@ SELECT source, os,
 FROM (
     SELECT source, os, count_if(action = 'like') AS likes, count_if(action = 'view') AS views
     FROM {db}.feed_actions
-    WHERE user_id IS NOT NULL AND event_date < :run_date
+    WHERE user_id IS NOT NULL AND event_date < :run_date AND time < :run_start
     GROUP BY source, os, user_id
 )
 GROUP BY source, os
@@ -62,17 +61,8 @@ def feed_report(
     Posts the message to the outbox, once per report date, and stores the last seven days of the
     four metrics in ``feed_report_charts``. Reads only those seven days.
     """
-    day = yesterday(run_date)
-    week = DateRange.ending(day, WEEK_DAYS)
-    observed = kpis.daily_feed_kpis(week.select(read_feed(spark, data_dir)))
-    daily = materialize(kpis.on_every_day(observed.select("event_date", *kpis.FEED_CHARTS), week))
-    report = (
-        daily.where(F.col("event_date") == day)
-        .withColumn("ctr", F.round("ctr", 3))
-        .withColumn("text", kpis.feed_report_text())
-    )
-    charts = series.to_long(daily, ["event_date"], kpis.FEED_CHARTS)
-    _publish("feed_report", day, report, charts, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    report = post_feed_report(read_feed(spark, data_dir), yesterday(run_date), folder)
     return _dated(report).withColumnRenamed("text", "report_text")
 
 
@@ -89,27 +79,16 @@ def app_report(
     Posts one message to the outbox, once per report date, and stores seven days of the audience
     and action metrics in ``app_report_charts``.
 
-    Telling who is new takes two columns of all history. To read only the last eight days, pass the
-    folder that ``first_seen_upsert`` keeps up to date as ``first_seen_dir``.
+    Who is new comes from ``first_seen``, which the job keeps in its folder. The first run builds it
+    from all history, and later ones read only the rows loaded since and the last eight days. With
+    ``first_seen_dir``, the table there is read in its place and topped up with any rows it lacks.
     """
-    day = yesterday(run_date)
-    days = DateRange.ending(day, WEEK_DAYS + 1)
-    events = read_events(spark, data_dir)
+    logs, folder = read_logs(spark, data_dir), output_folder(spark, output_dir)
     if first_seen_dir is None:
-        starts = audience.first_seen(events)
+        starts = first_seen_table(spark, folder).catch_up(audience.with_newcomers, logs)
     else:
-        starts = first_seen_table(spark, first_seen_dir).read(must_exist=True)
-    activity = kpis.on_every_day(kpis.daily_app_activity(days.select(events)), days)
-    changes = materialize(
-        kpis.week_over_week(kpis.app_kpis(activity, starts), ["metric"], series.or_empty)
-    )
-    report = changes.where(F.col("event_date") == day)
-    charts = changes.where(
-        (F.col("event_date") > days.first) & F.col("metric").isin(*kpis.APP_CHARTS)
-    )
-    folder = output_folder(spark, output_dir)
-    _publish("app_report", day, kpis.app_report_texts(report), charts, folder)
-    return _dated(report)
+        starts = first_seen_table(spark, first_seen_dir).current(audience.with_newcomers, logs)
+    return _dated(post_app_report(audience.all_events(*logs), starts, yesterday(run_date), folder))
 
 
 def report_chart_series(
@@ -155,23 +134,15 @@ def adhoc_sql_report(
 
     The statement names a table as ``{db}.feed_actions`` and an argument as ``:name``. It sees the
     input tables, whose logs have a UTC ``event_date``, and any Parquet paths named in ``tables``.
-    ``:run_date`` is always bound.
+    ``:run_date`` and its UTC midnight, ``:run_start``, are always bound.
     """
     frames = {name: spark.read.parquet(path) for name, path in (tables or {}).items()}
     for name in (tables_named(statement) & COLUMNS.keys()) - frames.keys():
         table = read_table(spark, data_dir, name)
         frames[name] = with_event_date(table) if name in LOGS else table
-    return run_statement(spark, statement, frames, {"run_date": run_date, **(arguments or {})})
+    clock = {"run_date": run_date, "run_start": datetime.combine(run_date, time(), timezone.utc)}
+    return run_statement(spark, statement, frames, {**clock, **(arguments or {})})
 
 
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("event_date", "date")
-
-
-def _publish(kind: str, day: date, texts: DataFrame, charts: DataFrame, folder: str) -> None:
-    """Store the charts before the message, so whoever picks up the message finds them."""
-    store_result(_dated(charts).select("date", "metric", "value"), f"{folder}/{kind}_charts", day)
-    message = texts.select(
-        F.lit(day.isoformat()).alias("key"), midnight(day, days_later=1).alias("ts"), "text"
-    )
-    outbox.post(kind, message, folder)

@@ -29,7 +29,7 @@ FROM feed GROUP BY ALL
 """
 
 
-def _metrics_on(dates: str) -> str:
+def metrics_on(dates: str) -> str:
     """Every daily metric as ``date``, ``metric`` and ``value``, for the dates a query lists."""
     return f"""
 SELECT date, metric, value FROM (
@@ -55,7 +55,7 @@ def _kpi_changes(dates: str) -> str:
     return f"""
 WITH {LOGS},
 dates AS ({dates}),
-kpis AS ({_metrics_on("SELECT date FROM dates UNION SELECT date - 7 FROM dates")})
+kpis AS ({metrics_on("SELECT date FROM dates UNION SELECT date - 7 FROM dates")})
 SELECT date, metric, value, previous, {CHANGE}
 FROM kpis JOIN (SELECT date + 7 AS date, metric, value AS previous FROM kpis) USING (date, metric)
 WHERE date IN (FROM dates) AND metric NOT IN ('likes', 'views')
@@ -69,7 +69,7 @@ CHART_SERIES = f"""
 WITH {LOGS},
 dates AS (SELECT {_YESTERDAY} - range::INT AS date FROM range(7)),
 week AS (FROM both_logs WHERE day IN (FROM dates) AND source IS NOT NULL)
-SELECT * FROM ({_metrics_on("FROM dates")})
+SELECT * FROM ({metrics_on("FROM dates")})
 WHERE metric NOT IN ('dau_ads', 'dau_organic', 'new_users_feed', 'new_users_message')
 UNION ALL
 SELECT date, 'dau_source=' || source, count(DISTINCT user_id) FILTER (day = date)

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feedpulse.execution import materialize
-from feedpulse.functions.times import date_literal
-from feedpulse.operators import cube
+from feedpulse.execution import materialize, stack
+from feedpulse.operators import calendars, cube
 from feedpulse.sinks.tables import Table, event_dates
+from feedpulse.sinks.users import calendar_table
 
 _log = logging.getLogger(__name__)
 
@@ -22,22 +22,37 @@ def cube_table(spark: SparkSession, output_dir: str, name: str = "daily_cube") -
     return table
 
 
-def merge_late_facts(table: Table, late: cube.Facts, facts: cube.Facts) -> DataFrame:
+def merge_late_facts(
+    table: Table, late: cube.Facts, facts: cube.Facts, user_calendars: DataFrame
+) -> DataFrame:
     """Bring the stored cube up to ``facts``, of which it lacks at most ``late``.
 
-    Only the dates that the late facts can reach are computed again, and only those that come out
+    The calendars, which must cover all the facts, tell which other dates a late profile reaches.
+    Only those and the late facts' own are read and computed again, and only the ones that come out
     different are rewritten, which also drops their vanished cells. Merging the same facts again
     writes nothing. Returns the cells that were added or changed.
     """
-    affected = event_dates(late.rows())
-    if affected:
-        later = (F.col("event_date") > date_literal(min(affected))) & ~cube.on_dates(affected)
-        others = cube.Facts(facts.feed.where(later), facts.messages.where(later))
-        affected |= event_dates(cube.receipts_reached(late.feed, others))
-    fresh = materialize(cube.cube_of_dates(facts, affected))
+    reached = calendars.receipts_reached(user_calendars, late.feed)
+    affected = event_dates(stack(late.rows(), reached))
+    fresh = materialize(cube.cube(cube.scattered_user_days(facts.on(affected), user_calendars)))
     changes = materialize(cube.differences(fresh, table.read_partitions(affected)))
     changed = event_dates(changes)
     _log.info("late rows reach %d dates of the cube and change %d", len(affected), len(changed))
     if changed:
-        table.replace_partitions(fresh.where(cube.on_dates(changed)))
+        table.replace_partitions(fresh.join(changes, "event_date", "semi"))
     return changes.dropna(subset=cube.MEASURES)
+
+
+def current_calendars(spark: SparkSession, output_dir: str, logs: Sequence[DataFrame]) -> DataFrame:
+    """Bring the folder's ``user_calendars`` up to date, reading only dates that got new rows."""
+
+    def fold(stored: DataFrame, *new_rows: DataFrame) -> DataFrame:
+        return updated_calendars(stored, cube.Facts.of_logs(*new_rows), cube.Facts.of_logs(*logs))
+
+    return calendar_table(spark, output_dir).catch_up(fold, logs)
+
+
+def updated_calendars(stored: DataFrame, late: cube.Facts, facts: cube.Facts) -> DataFrame:
+    """Bring calendars up to ``facts``, of which they lack at most ``late``."""
+    whole_days = facts.on(event_dates(late.feed)).feed
+    return calendars.merged(stack(stored, calendars.changes(stored, whole_days, late.messages)))

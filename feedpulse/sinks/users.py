@@ -2,23 +2,147 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta, timezone
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedpulse.execution import stack
+from feedpulse.functions.times import as_utc
 from feedpulse.operators.audience import FIRST_SEEN_SCHEMA, SKETCH_SCHEMA
+from feedpulse.operators.calendars import CALENDAR_SCHEMA
 from feedpulse.operators.profiles import PROFILE_SCHEMA
+from feedpulse.periods import Delivery
 from feedpulse.sinks.tables import SnapshotTable, Table
 
+# Files land only roughly in the order of their load times, so the last hour is read again.
+OVERLAP = timedelta(hours=1)
+
+# Takes the stored rows and new rows of each log. Rows that it has seen before must change nothing.
+Fold = Callable[..., DataFrame]
+
+
+class Coverage(NamedTuple):
+    """What a version of a ``UserTable`` accounts for.
+
+    It lacks no row loaded before ``complete_until``, and has none loaded after ``last_loaded``. It
+    can answer for the days from ``serves`` on.
+    """
+
+    complete_until: datetime | None = None
+    last_loaded: datetime | None = None
+    serves: date = date.min
+
+    @classmethod
+    def of_notes(cls, notes: dict) -> Coverage:
+        """The reverse of ``notes``."""
+        moments = (notes[name] and datetime.fromisoformat(notes[name]) for name in cls._fields[:2])
+        return cls(*moments, date.fromisoformat(notes["serves"]))
+
+    def notes(self) -> dict:
+        """The fields as text."""
+        return {name: value and value.isoformat() for name, value in self._asdict().items()}
+
+    def after(self, delivery: Delivery, logs: Sequence[DataFrame]) -> Coverage:
+        """The coverage once a delivery of these logs is merged, if it leaves no gap."""
+        reached = _last_load_times([delivery.select(log) for log in logs])
+        complete_until = self.complete_until
+        if reached and (complete_until or delivery.since is None):
+            # A load time in the future must not vouch for rows that are yet to come.
+            landed = min(*reached, datetime.now(timezone.utc))
+            complete_until = _latest(complete_until, landed - OVERLAP)
+        return Coverage(complete_until, _latest(self.last_loaded, *reached), self.serves)
+
+
+@dataclass(frozen=True)
+class UserTable(SnapshotTable):
+    """A summary of the logs whose every version records which load times it accounts for.
+
+    Readers add the rows loaded since, so a table that has fallen behind costs time but never
+    changes an answer.
+    """
+
+    def current(self, fold: Fold, logs: Sequence[DataFrame]) -> DataFrame:
+        """The summary of all the logs' rows, without writing anything."""
+        rows, known = self._start()
+        return fold(rows, *map(Delivery(known.complete_until).select, logs))
+
+    def catch_up(
+        self,
+        fold: Fold,
+        logs: Sequence[DataFrame],
+        until: datetime | None = None,
+        serves: date = date.min,
+    ) -> DataFrame:
+        """The summary of all rows, or of those loaded before ``until``; published if it is news.
 
-def first_seen_table(spark: SparkSession, folder: str) -> SnapshotTable:
+        A fold that keeps only what is needed from some day on names that day in ``serves``. Its
+        versions are then never the start for an earlier one.
+        """
+        rows, known = self._start(until, serves)
+        delivery = Delivery(known.complete_until, until)
+        summary = fold(rows, *map(delivery.select, logs))
+        coverage = known._replace(serves=serves).after(delivery, logs)
+        return summary if coverage == known else self._publish(summary, coverage)
+
+    def upsert(self, fold: Fold, logs: Sequence[DataFrame], delivery: Delivery) -> None:
+        """Merge one delivery, along with any rows that were skipped since the last complete one."""
+        rows, known = self._start()
+        if known.complete_until and delivery.since:
+            delivery = Delivery(min(as_utc(delivery.since), known.complete_until), delivery.until)
+        self._publish(fold(rows, *map(delivery.select, logs)), known.after(delivery, logs))
+
+    def _start(
+        self, until: datetime | None = None, serves: date = date.min
+    ) -> tuple[DataFrame, Coverage]:
+        """The newest version that knows nothing from ``until`` on, and can answer for that day."""
+        for version, notes in self.versions.annotated():
+            known = Coverage.of_notes(notes)
+            knows_too_much = until and known.last_loaded and known.last_loaded >= as_utc(until)
+            if known.serves <= serves and not knows_too_much:
+                return self.read_version(version), known
+        return self.read_version(None), Coverage()
+
+    def _publish(self, summary: DataFrame, coverage: Coverage) -> DataFrame:
+        version = self.publish(summary)
+        self.versions.annotate(version, coverage.notes())
+        return self.read_version(version)
+
+
+def first_seen_table(spark: SparkSession, folder: str) -> UserTable:
     """Each user's first active date per product."""
-    return SnapshotTable(spark, f"{folder}/first_seen", FIRST_SEEN_SCHEMA)
+    return UserTable(spark, f"{folder}/first_seen", FIRST_SEEN_SCHEMA)
 
 
-def profile_table(spark: SparkSession, folder: str) -> SnapshotTable:
+def profile_table(spark: SparkSession, folder: str) -> UserTable:
     """Each user's latest feed profile."""
-    return SnapshotTable(spark, f"{folder}/user_profiles", PROFILE_SCHEMA)
+    return UserTable(spark, f"{folder}/user_profiles", PROFILE_SCHEMA)
+
+
+def profile_history_table(spark: SparkSession, folder: str) -> UserTable:
+    """Each user's feed profile on the eve of the last loaded day, and after each later day."""
+    return UserTable(spark, f"{folder}/profile_history", PROFILE_SCHEMA)
+
+
+def calendar_table(spark: SparkSession, folder: str) -> UserTable:
+    """The days on which each user had each profile, and those on which they received messages."""
+    return UserTable(spark, f"{folder}/user_calendars", CALENDAR_SCHEMA)
 
 
 def sketch_table(spark: SparkSession, folder: str) -> Table:
     """One sketch of each date's users."""
     return Table(spark, f"{folder}/audience_sketches", SKETCH_SCHEMA, ["event_date"])
+
+
+def _last_load_times(logs: Sequence[DataFrame]) -> list[datetime]:
+    """The greatest ``loaded_at`` of each log that has rows."""
+    greatest = stack(*(log.agg(F.max(F.unix_micros("loaded_at")).alias("at")) for log in logs))
+    epoch = datetime.fromtimestamp(0, timezone.utc)
+    return [epoch + timedelta(microseconds=row.at) for row in greatest.dropna().collect()]
+
+
+def _latest(*moments: datetime | None) -> datetime | None:
+    return max(filter(None, moments), default=None)

@@ -9,12 +9,20 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-_TABLE_PLACEHOLDER = re.compile(r"\{db\}\.(\w+)")
+# Quoted text and comments are matched too, only so that placeholders in them are passed over.
+_TABLE_PLACEHOLDER = re.compile(
+    r"""
+    \b[rR](?:'[^']*'|"[^"]*") | '(?:\\.|[^'\\])*' | "(?:\\.|[^"\\])*" | `[^`]*`
+    | --[^\n]* | /\*.*?\*/
+    | \{db\}\.(\w+)
+    """,
+    re.VERBOSE | re.DOTALL,
+)
 
 
 def tables_named(statement: str) -> set[str]:
     """The tables that a statement mentions as ``{db}.name``."""
-    return set(_TABLE_PLACEHOLDER.findall(statement))
+    return set(filter(None, _TABLE_PLACEHOLDER.findall(statement)))
 
 
 def run_statement(
@@ -35,7 +43,7 @@ def run_statement(
     try:
         for name, view in views.items():
             tables[name].select("*").createTempView(view)
-        resolved = _TABLE_PLACEHOLDER.sub(lambda match: views[match[1]], statement)
+        resolved = _TABLE_PLACEHOLDER.sub(lambda match: views.get(match[1], match[0]), statement)
         return spark.sql(resolved, args=dict(arguments or {}))
     finally:
         for view in views.values():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedpulse.operators import audience as operators
 from feedpulse.periods import DateRange, Delivery
 from feedpulse.plans import audience, audience_sql
-from tests.builders import at
+from tests.builders import at, deliver, feed_row
 from tests.compare import assert_matches_sql, assert_same
 
 
@@ -57,3 +57,18 @@ def test_sketches_of_large_audiences_are_close_small_and_deaf_to_repeats(spark):
     assert two_days.first().users == pytest.approx(300_000, rel=0.03)
     repeated = operators.daily_sketches(events.union(events).repartition(5))
     assert_same(operators.estimated_daily_and_weekly_users(repeated), estimates)
+
+
+def test_a_cohort_is_followed_over_every_day_that_its_product_had_rows(spark, inputs):
+    first = "2023-09-01 10:00"
+    feed = [feed_row(1, first, source=source) for source in (None, "ads", "organic")]
+    feed += [feed_row(2, first, source="organic"), feed_row(2, "2023-09-04", source="ads")]
+    feed += [feed_row(None, "2023-09-02"), feed_row(3, "2023-09-04", source=None)]
+    data_dir = deliver(inputs, feed_actions=[*feed, *feed, feed_row(1, "2023-09-07")])
+    rows = audience.cohort_retention(spark, data_dir).orderBy("start_date", "event_date").collect()
+    assert [(row.source, *row[4:]) for row in rows] == [
+        ("organic", 0, 2, 2, 1.0),
+        ("organic", 1, 2, 0, 0.0),
+        ("organic", 3, 2, 1, 0.5),
+        (None, 0, 1, 1, 1.0),
+    ]

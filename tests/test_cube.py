@@ -1,6 +1,6 @@
 """The daily cube: whose profile a received message takes, and the ways the table is loaded."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -56,15 +56,16 @@ def test_received_messages_go_to_exactly_one_profile(spark, inputs):
 def test_a_nightly_load_replaces_its_day_of_a_backfill_and_no_other(spark, odd_dir, outputs):
     days = DateRange.parse("2023-09-03..2023-09-06")
     cube.daily_cube_backfill(spark, odd_dir, days=days, output_dir=str(outputs))
-    before = data_files(outputs)
+    before = data_files(outputs / "daily_cube")
     cube.daily_cube_load(spark, odd_dir, output_dir=str(outputs))
 
-    assert {path.parent.name for path in before ^ data_files(outputs)} == {"event_date=2023-09-06"}
+    rewritten = before ^ data_files(outputs / "daily_cube")
+    assert {path.parent.name for path in rewritten} == {"event_date=2023-09-06"}
     expected = f"FROM ({cube_sql.CUBE}) WHERE event_date BETWEEN '{days.first}' AND '{days.last}'"
     assert_matches_sql(cube_table(spark, str(outputs)).read(), expected, odd_dir)
 
 
-@pytest.mark.parametrize("merged_until", ["2023-08-20", "2023-09-30"])
+@pytest.mark.parametrize("merged_until", ["2023-08-10", "2023-08-20", "2023-09-30"])
 def test_stored_profiles_can_stand_in_for_the_history(spark, odd_dir, outputs, merged_until):
     merged = [Delivery(until=at(merged_until))]
     audience.user_profile_upsert(spark, odd_dir, deliveries=merged, output_dir=str(outputs))
@@ -88,6 +89,35 @@ def test_with_stored_profiles_only_recently_loaded_rows_are_needed(spark, inputs
     assert {row.dimensions_value for row in receivers} == {"stored", "late"}
 
 
+def test_a_missed_profile_merge_changes_nothing(spark, inputs, outputs):
+    feed = [feed_row(2, "2023-09-01", os="old"), feed_row(2, "2023-09-03", os="new")]
+    feed.append(feed_row(3, "2023-09-05"))
+    data_dir = deliver(inputs, feed_actions=feed, message_actions=[message_row(1, 2, "2023-09-06")])
+    for name, first in [("gap", "..2023-09-02"), ("no start", "2023-09-01..2023-09-02")]:
+        merges, folder = [first, "2023-09-04..2023-09-06"], str(outputs / name)
+        deliveries = list(map(Delivery.parse, merges))
+        audience.user_profile_upsert(spark, data_dir, deliveries=deliveries, output_dir=folder)
+        cells = cube.daily_cube_load(spark, data_dir, profiles_dir=folder)
+        assert_matches_sql(cells, cube_sql.CUBE_OF_YESTERDAY, data_dir)
+
+
+def test_nightly_loads_in_any_order_build_on_each_other(spark, odd_dir, outputs):
+    for day in ("2023-08-20", "2023-09-05", "2023-08-30", "2023-08-01"):
+        run_date = date.fromisoformat(day) + timedelta(days=1)
+        cells = cube.daily_cube_load(spark, odd_dir, run_date=run_date, output_dir=str(outputs))
+        assert_matches_sql(cells, f"FROM ({cube_sql.CUBE}) WHERE event_date = '{day}'", odd_dir)
+
+
+def test_an_earlier_append_never_sees_what_a_later_one_knew(spark, inputs, outputs):
+    feed = [feed_row(2, "2023-09-01", os="known")]
+    feed.append(feed_row(2, "2023-09-02", loaded_at="2023-09-07 12:00", os="not yet known"))
+    data_dir = deliver(inputs, feed_actions=feed, message_actions=[message_row(1, 2, "2023-09-06")])
+    cube.daily_cube_load(spark, data_dir, output_dir=str(outputs))
+    early = [at("2023-09-07 01:00")]
+    cells = cube.daily_cube_append(spark, data_dir, run_times=early, output_dir=str(outputs))
+    assert cells.where("dimension = 'os' AND messages_received = 1").first()[2] == "known"
+
+
 def test_an_appended_day_stays_as_first_reported(spark, inputs, outputs):
     late = feed_row(2, "2023-09-06 10:00", loaded_at="2023-09-07 23:00")
     data_dir = deliver(inputs, feed_actions=[feed_row(1, "2023-09-06 10:00"), late])
@@ -96,7 +126,7 @@ def test_an_appended_day_stays_as_first_reported(spark, inputs, outputs):
         stored = cube.daily_cube_append(
             spark, data_dir, run_times=[at(run_time)], output_dir=str(outputs)
         )
-        files.append(data_files(outputs))
+        files.append(data_files(outputs / "daily_cube_as_reported"))
     assert [row.views for row in stored.collect()] == [1, 1, 1]
     assert files[0] == files[1]
 
@@ -133,6 +163,27 @@ def test_a_late_row_reaches_no_further_than_its_users_next_feed_row(spark, input
     assert_matches_sql(cube_table(spark, str(outputs)).read(), cube_sql.CUBE, data_dir)
 
 
+def test_a_second_repair_stops_at_a_regular_users_next_feed_day(spark, inputs, outputs, caplog):
+    feed = [feed_row(2, day) for day in ("2023-03-01", "2023-06-10", "2023-06-13")]
+    messages = [message_row(1, 2, f"2023-06-{day}") for day in range(10, 20)]
+    data_dir, folder = deliver(inputs, feed_actions=feed, message_actions=messages), str(outputs)
+    cube.daily_cube_late_repair(spark, data_dir, output_dir=folder)
+    deliver(inputs, feed_actions=[feed_row(2, "2023-06-10 20:00", loaded_at="2023-09-02", age=21)])
+    with caplog.at_level("INFO", "feedpulse"):
+        cube.daily_cube_repair(spark, data_dir, since=at("2023-09-01"), output_dir=folder)
+    assert "reach 3 dates of the cube and change 3" in caplog.text
+    assert_matches_sql(cube_table(spark, folder).read(), cube_sql.CUBE, data_dir)
+
+
+def test_a_repair_of_two_dates_knows_the_profile_from_between_them(spark, inputs, outputs):
+    late = {"loaded_at": "2023-09-02"}
+    feed = [feed_row(2, "2023-08-01", os="old", **late), feed_row(2, "2023-08-10", os="new")]
+    messages = [message_row(1, 2, "2023-08-20", **late)]
+    data_dir = deliver(inputs, feed_actions=feed, message_actions=messages)
+    cube.daily_cube_late_repair(spark, data_dir, output_dir=str(outputs))
+    assert_matches_sql(cube_table(spark, str(outputs)).read(), cube_sql.CUBE, data_dir)
+
+
 def test_late_rows_from_broken_clocks_are_merged_like_any_other(spark, inputs, outputs):
     clocks = ["0001-01-01", "1582-10-10", "1970-01-01", "9999-12-31 23:59:59"]
     feed = [feed_row(user, time, loaded_at="2023-09-02") for user, time in enumerate(clocks)]

@@ -1,6 +1,8 @@
 """What keeps the jobs viable on large logs: pruned scans, early aggregation, no funnels."""
 
 import re
+from contextlib import contextmanager
+from datetime import date
 
 import pytest
 
@@ -8,7 +10,7 @@ from feedpulse import execution
 from feedpulse.periods import DateRange
 from feedpulse.plans import alerts, audience, cube, experiments, forecasts, ingest, reports
 from feedpulse.sources.tables import read_feed
-from tests.builders import deliver, feed_row
+from tests.builders import at, deliver, feed_row, message_row
 
 SINGLE_PASS_JOBS = [
     audience.dau_by_product,
@@ -46,6 +48,24 @@ def scans(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and table in line]
 
 
+@contextmanager
+def executed_scans(spark):
+    """Fills a list with the description of each file scan that the block runs."""
+
+    def plans() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList().takeRight(100)
+        runs = (recent.apply(place) for place in range(recent.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    last_before, found = max(plans()), []
+    yield found
+    for number, plan in plans().items():
+        if number > last_before:
+            found += [node for node in plan.split("\n\n") if "Location" in node]
+
+
 @pytest.mark.parametrize("job", SINGLE_PASS_JOBS)
 def test_a_job_reads_each_log_once_and_stays_distributed_in_the_jvm(spark, odd_dir, plan_of, job):
     plan = plan_of(job(spark, odd_dir))
@@ -66,6 +86,34 @@ def test_a_log_stored_by_date_is_pruned_by_folder(spark, inputs, outputs, plan_o
     assert re.search(r"PartitionFilters: \[[^\]]*event_date#\d+ >= 2023-09-06", plan_of(one_day))
 
 
+def test_the_default_statement_bounds_the_scan_of_a_raw_log(spark, odd_dir, plan_of):
+    (scan,) = scans(plan_of(reports.adhoc_sql_report(spark, odd_dir)), "feed_actions")
+    assert "LessThan(time," in scan
+
+
+@pytest.mark.parametrize(
+    "job, first, second",
+    [
+        (cube.daily_cube_load, {"run_date": date(2023, 9, 6)}, {}),
+        (reports.app_report, {"run_date": date(2023, 9, 6)}, {}),
+        (reports.feed_report, {"run_date": date(2023, 9, 6)}, {}),
+        (cube.daily_cube_append, *({"run_times": [at(f"2023-09-0{day} 23:00")]} for day in (5, 6))),
+        (cube.daily_cube_repair, *({"since": at(f"2023-09-0{day}")} for day in (5, 6))),
+    ],
+)
+def test_a_second_nightly_run_has_a_lower_bound_on_every_log_scan(
+    spark, inputs, outputs, plan_of, job, first, second
+):
+    days = ("2023-07-01", "2023-09-05", "2023-09-06")
+    feed = [feed_row(2, day) for day in days]
+    data_dir = deliver(inputs, feed_actions=feed, message_actions=[message_row(1, 2, days[-1])])
+    job(spark, data_dir, output_dir=str(outputs), **first)
+    with executed_scans(spark) as every_scan:
+        job(spark, data_dir, output_dir=str(outputs), **second)
+    of_logs = [scan for scan in every_scan if "_actions.parquet" in scan]
+    assert of_logs and all(re.search(r"GreaterThanOrEqual\((time|loaded_at),", s) for s in of_logs)
+
+
 def test_plans_are_broadcast_only_while_they_are_few(spark, odd_dir, plan_of, monkeypatch):
     assert "BroadcastHashJoin" in plan_of(experiments.experiment_units(spark, odd_dir))
     monkeypatch.setattr(execution, "MAX_BROADCAST_ROWS", 5)

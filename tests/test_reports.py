@@ -57,6 +57,25 @@ def test_the_app_report_can_take_newcomers_from_the_first_seen_table(spark, odd_
     assert_matches_sql(report, reports_sql.APP_REPORT, odd_dir)
 
 
+@pytest.mark.parametrize("kept_in", ["first_seen_dir", "output_dir"])
+def test_a_newcomer_loaded_after_the_last_merge_still_counts(spark, inputs, outputs, kept_in):
+    data_dir = deliver(inputs, feed_actions=[feed_row(1, "2023-09-06"), feed_row(3, "2023-07-01")])
+    audience.first_seen_upsert(spark, data_dir, output_dir=str(outputs))
+    late = [feed_row(user, "2023-09-06 23:50", loaded_at="2023-09-07 02:00") for user in (2, 3)]
+    deliver(inputs, feed_actions=late)
+    report = reports.app_report(spark, data_dir, **{kept_in: str(outputs)})
+    assert report.where("metric = 'new_users_feed'").first().value == 2
+
+
+def test_placeholders_in_quotes_and_comments_are_left_alone(spark, inputs):
+    statement = r"""
+        SELECT '{db}.feed_actions', "it's {db}.a", 'a\'{db}.b', r'\' AS `{db}.c` -- {db}.d isn't
+        /* {db}.e */ FROM {db}.feed_actions WHERE os <> ''"""
+    data_dir = deliver(inputs, feed_actions=[feed_row(1, "2023-09-06")])
+    result = reports.adhoc_sql_report(spark, data_dir, statement=statement)
+    assert result.collect() == [("{db}.feed_actions", "it's {db}.a", "a'{db}.b", "\\")]
+
+
 def test_arguments_are_values_and_cannot_alter_a_statement(spark, inputs):
     # A made-up injection attempt.
     hostile = "x' OR {db}.feed_actions.os <> '"
