@@ -39,9 +39,10 @@ def per_user(events: DataFrame, *keys: Column | str) -> DataFrame:
     return events.groupBy(*keys, "is_feed", "user_id").agg(*event_counts())
 
 
-def merged(users: DataFrame) -> DataFrame:
+def merged(users: DataFrame, *more_counts: str) -> DataFrame:
     """Add up first steps that were taken apart, such as those of several micro-batches."""
-    return users.groupBy("ts", "is_feed", "user_id").agg(*totals("likes", "views", "messages_sent"))
+    counts = totals("likes", "views", "messages_sent", *more_counts)
+    return users.groupBy("ts", "is_feed", "user_id").agg(*counts)
 
 
 def per_bucket(users: DataFrame, *keys: Column | str) -> DataFrame:

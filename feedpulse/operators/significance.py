@@ -57,6 +57,25 @@ def welch_test(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return with_welch(rows.groupBy(*by).agg(*side_moments(value))).drop("var_a", "var_b")
 
 
+def welch_test_of_tally(
+    tally: DataFrame, value: Column, count: str, by: Sequence[str]
+) -> DataFrame:
+    """``welch_test`` for rows that each stand for ``count`` equal values."""
+    rows = tally.select(*by, "is_a", value.alias("x"), count).dropna(subset="x")
+    x, weight, side = F.col("x"), F.col(count), [*by, "is_a"]
+    n = F.sum(weight)
+    means = rows.groupBy(*side).agg((F.sum(weight * x) / n).alias("mean"))
+    squares = F.when(F.min(x) < F.max(x), F.sum(weight * (x - F.col("mean")) ** 2)).otherwise(0.0)
+    sides = rows.join(means, side).groupBy(*side, "mean")
+    sides = sides.agg(n.alias("n"), F.try_divide(squares, n - 1).alias("var"))
+    moments = (
+        F.max(F.when(F.col("is_a") == is_a, F.col(name))).alias(f"{name}_{label}")
+        for name in ("n", "mean", "var")
+        for label, is_a in (("a", True), ("b", False))
+    )
+    return with_welch(sides.groupBy(*by).agg(*moments)).drop("var_a", "var_b")
+
+
 def mann_whitney_test(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """The Mann-Whitney test on exact ranks, with tie and continuity corrections.
 

@@ -5,40 +5,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.times import MINUTE, QUARTER_HOUR, period_index
+from feedpulse.execution import broadcast_if_small, materialize, stack
+from feedpulse.functions.metrics import totals
+from feedpulse.functions.times import DAY, MINUTE, QUARTER_HOUR, period_index
 from feedpulse.operators import buckets
-from feedpulse.sinks.tables import Table, event_dates
+from feedpulse.operators.audience import product_name
+from feedpulse.sinks.tables import Table, collect_dates
 from feedpulse.streaming.runner import Streams
+from feedpulse.streaming.stores import Partials
 
 WAIT_MINUTES = 30
 
 _BUCKET_USER_SCHEMA = (
     "ts timestamp, is_feed boolean, user_id bigint, likes bigint, views bigint, "
-    "messages_sent bigint, event_date date, batch bigint"
+    "messages_sent bigint"
 )
 _REJECTION_SCHEMA = "product string, reason string, row_count bigint, batch bigint"
+# In epoch seconds, and earlier than any timestamp.
+_LONG_AGO = -(2**62)
 
 
 def keep_metrics_current(streams: Streams, events: DataFrame) -> Table:
     """Keep the table ``live_metrics`` exact, however late a row arrives.
 
     Exact user counts with no deadline need every bucket's users for ever, which is too much for a
-    state store. Each micro-batch files its per-user counts by date instead, and the dates it
-    touched are summed again. Both writes replace partitions, so a repeated batch does no harm.
+    state store. Each micro-batch files its per-user counts by day and time in ``bucket_users``
+    instead, and only the buckets that it touched are summed again.
     """
-    spark, folder = streams.spark, streams.folder
-    users = Table(
-        spark, f"{folder}/bucket_users", _BUCKET_USER_SCHEMA, ["event_date", "batch"], bulky=True
-    )
-    metrics = Table(spark, f"{folder}/live_metrics", buckets.BUCKET_SCHEMA, ["date"])
+    ledger = streams.ledger("bucket_users", _BUCKET_USER_SCHEMA)
+    metrics = streams.table("live_metrics", buckets.BUCKET_SCHEMA, "date")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        counts = buckets.per_user(batch, "event_date", buckets.bucket_start())
-        users.replace_partitions(counts.withColumn("batch", F.lit(batch_id)))
-        known = buckets.merged(users.read_partitions(event_dates(batch)))
-        metrics.replace_partitions(buckets.labelled(buckets.per_bucket(known, "ts")))
-
-    needed = events.select("event_date", "time", "is_feed", "user_id", "action", "receiver_id")
+        filed = Partials(ledger, batch_id, period_index("ts", DAY), ["ts"], buckets.merged)
+        arrived = materialize(buckets.per_user(batch, buckets.bucket_start()))
+        touched, second = arrived.select("ts").distinct(), F.unix_seconds("ts")
+        count, *span = touched.agg(F.count("*"), F.min(second), F.max(second)).first()
+        if not count:
+            return
+        in_span = F.col("ts").between(*(F.timestamp_seconds(F.lit(end)) for end in span))
+        earlier = filed.near(arrived).where(in_span)
+        earlier = earlier.join(broadcast_if_small(touched, count), "ts", "left_semi")
+        users = buckets.merged(stack(arrived, earlier))
+        fresh = materialize(buckets.labelled(buckets.per_bucket(users, "ts")))
+        dates = [row.date for row in collect_dates(fresh.select("date").distinct())]
+        untouched = metrics.read_partitions(dates).join(fresh, "ts", "left_anti")
+        metrics.replace_partitions(stack(fresh, materialize(untouched)))
+        filed.commit(arrived)
+
+    needed = events.select("time", "is_feed", "user_id", "action", "receiver_id")
     streams.start("live_metrics", needed.writeStream.foreachBatch(merge))
     return metrics
 
@@ -46,34 +60,91 @@ def keep_metrics_current(streams: Streams, events: DataFrame) -> Table:
 def close_buckets(streams: Streams, events: DataFrame, wait_minutes: int = WAIT_MINUTES) -> Table:
     """Append each bucket to ``closed_buckets`` once, when the wait for its late rows is over.
 
-    A row counts if it was loaded after it happened and before its bucket's deadline. That is
-    decided from the row alone, so a device with a fast clock cannot push the watermark ahead. The
-    rows left out are counted per micro-batch in ``rejected_rows``.
+    A row is accepted if it was loaded after it happened and before its bucket's deadline. That is
+    decided from the row alone, so a device with a fast clock cannot hurry a bucket. A bucket closes
+    once an accepted row has reached its deadline. While a log is still delivering, its load times
+    must have passed the deadline too, so a backlog gives the same buckets in any batches.
 
-    State is kept for the open buckets only. Batching never changes a result as long as the files
-    of both logs land in ``loaded_at`` order. A file held back past a deadline misses that bucket,
-    and the job logs a warning.
+    Every row ends up in a closed bucket, in the latest version of ``open_buckets``, or in the
+    counts of ``rejected_rows``. The reasons there are ``early``, ``late``, and ``closed`` for a row
+    whose file landed only after its bucket had been emitted.
     """
-    judged = events.withColumn("reason", _rejection(wait_minutes))
-    accepted = judged.where(F.col("reason").isNull())
-    accepted = accepted.withWatermark("time", f"{wait_minutes} minutes")
-    users = buckets.per_user(accepted, F.window("time", f"{QUARTER_HOUR} seconds"))
-    counts = buckets.per_bucket(users, "window").withColumn("ts", F.col("window.start"))
-    closed = streams.append("closed_buckets", buckets.labelled(counts))
-
-    tally = Table(streams.spark, f"{streams.folder}/rejected_rows", _REJECTION_SCHEMA, ["batch"])
+    closer = _Closer(streams, QUARTER_HOUR + wait_minutes * MINUTE)
+    closer.finish_draining()
+    needed = events.select("time", "loaded_at", "is_feed", "user_id", "action", "receiver_id")
+    streams.start("closed_buckets", needed.writeStream.foreachBatch(closer.merge), closer.drain)
+    return closer.closed
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        counted = batch.groupBy("product", "reason").agg(F.count("*").alias("row_count"))
-        tally.replace_partitions(counted.withColumn("batch", F.lit(batch_id)))
 
-    product = F.when(F.col("is_feed"), "feed").otherwise("message").alias("product")
-    rejected = judged.where(F.col("reason").isNotNull()).select(product, "reason")
-    streams.start("rejected_rows", rejected.writeStream.foreachBatch(count))
-    return closed
+class _Closer:
+    """Carries the per-user counts of the open buckets from one micro-batch to the next.
 
+    A version's notes give, in epoch seconds, the ``horizon`` up to which deadlines have passed, the
+    ``newest`` accepted time, and how far each log that had rows in its batch was ``loaded``.
+    """
 
-def _rejection(wait_minutes: int) -> Column:
-    deadline = (period_index("time", QUARTER_HOUR) + 1) * QUARTER_HOUR + wait_minutes * MINUTE
-    early = F.col("loaded_at") < F.col("time")
-    return F.when(early, "early").when(F.unix_seconds("loaded_at") >= deadline, "late")
+    def __init__(self, streams: Streams, seconds_open: int):
+        self._ledger = streams.ledger("open_buckets", f"{_BUCKET_USER_SCHEMA}, row_count bigint")
+        self._rejected = streams.table("rejected_rows", _REJECTION_SCHEMA, "batch")
+        self.closed = streams.table("closed_buckets", buckets.BUCKET_SCHEMA)
+        self._seconds_open = seconds_open
+        self._deadline = F.unix_seconds("ts") + seconds_open
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a micro-batch, reading it once."""
+        carried, notes = self._ledger.before(batch_id)
+        horizon = notes.get("horizon", _LONG_AGO)
+        counts, reason = materialize(self._count(batch, horizon)), F.col("reason")
+        by_outcome = counts.groupBy(product_name(), "reason")
+        outcomes = by_outcome.agg(*_progress(), *totals("row_count")).collect()
+
+        rejected = [(*row[:2], row.row_count, batch_id) for row in outcomes if row.reason]
+        if rejected:
+            self._rejected.replace_partitions(self._rejected.literal(rejected))
+        accepted = [row.time for row in outcomes if not row.reason]
+        newest = max([notes.get("newest", _LONG_AGO), *accepted])
+        loaded = dict(sorted((row.product, row.loaded_at) for row in outcomes))
+        # A log without rows in two batches running has no backlog, and holds nothing back.
+        passed = min([newest, *(notes.get("loaded", {}) | loaded).values()])
+        users = stack(carried, counts.where(reason.isNull()))
+        self._close(batch_id, users, horizon=max(horizon, passed), newest=newest, loaded=loaded)
+
+    def drain(self) -> None:
+        """All files have been read, so no log can hold a bucket open any longer."""
+        carried, notes = self._ledger.before()
+        if notes and self._last_due(notes["horizon"]) < self._last_due(notes["newest"]):
+            batch_id, newest, loaded = notes.pop("batch"), notes["newest"], notes["loaded"]
+            # Spark repeats a micro-batch that failed, but would not repeat this step.
+            carried = self._ledger.commit(batch_id, carried, **{**notes, "draining": True})
+            self._close(batch_id, carried, horizon=newest, newest=newest, loaded=loaded)
+
+    def finish_draining(self) -> None:
+        """Complete a ``drain`` that failed half-way, before any new row joins its buckets."""
+        if self._ledger.before()[1].get("draining"):
+            self.drain()
+
+    def _last_due(self, horizon: int) -> int:
+        return (horizon - self._seconds_open) // QUARTER_HOUR
+
+    def _count(self, batch: DataFrame, horizon: int) -> DataFrame:
+        """Counts per bucket, log and user; rejected rows only per log and ``reason``."""
+        reason = (
+            F.when(F.col("loaded_at") < F.col("time"), "early")
+            .when(F.unix_seconds("loaded_at") >= self._deadline, "late")
+            .when(self._deadline <= horizon, "closed")
+        )
+        judged = batch.select("*", buckets.bucket_start()).withColumn("reason", reason)
+        judged = judged.withColumns({name: F.unix_seconds(name) for name in ("time", "loaded_at")})
+        keys = (F.when(F.isnull("reason"), F.col(name)).alias(name) for name in ("ts", "user_id"))
+        measures = (*buckets.event_counts(), F.count("*").alias("row_count"), *_progress())
+        return judged.groupBy("is_feed", "reason", *keys).agg(*measures)
+
+    def _close(self, batch_id: int, users: DataFrame, horizon: int, **notes: object) -> None:
+        users, is_open = buckets.merged(users, "row_count"), self._deadline > horizon
+        finished = buckets.labelled(buckets.per_bucket(users.where(~is_open), "ts"))
+        self.closed.append_new(finished, key=["ts"])
+        self._ledger.commit(batch_id, users.where(is_open), horizon=horizon, **notes)
+
+
+def _progress() -> list[Column]:
+    return [F.max(name).alias(name) for name in ("time", "loaded_at")]

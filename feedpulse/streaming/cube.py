@@ -5,30 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.operators.cube import FACT_SCHEMA, Facts, compacted
-from feedpulse.sinks.cube import cube_table, merge_late_facts
+from feedpulse.execution import materialize, measured, stack
+from feedpulse.operators import calendars, cube
+from feedpulse.operators.calendars import CALENDAR_SCHEMA, USER_DAY
+from feedpulse.operators.cube import Facts
+from feedpulse.sinks.cube import cube_table
 from feedpulse.sinks.tables import Table
 from feedpulse.streaming.runner import Streams
+from feedpulse.streaming.stores import Partials
 
 
 def keep_cube_current(streams: Streams, feed: DataFrame, messages: DataFrame) -> Table:
     """Keep the table ``daily_cube`` equal to the cube of all rows so far, however late they are.
 
-    A late profile can move received messages on other days, so no day's state could ever be let
-    go. Each micro-batch files its facts by date in ``cube_facts`` instead, and is then merged like
-    any other late delivery. Both steps can be repeated without harm.
+    A late profile can move received messages on other days, so no day's state could ever be let go.
+    Facts are filed by day in ``cube_facts`` instead, and users' calendars in ``cube_calendars``. A
+    micro-batch works out the user-days that it can change, and replaces just their share of the
+    cells. It opens the facts of no other date.
     """
-    spark, folder = streams.spark, streams.folder
-    schema = f"{FACT_SCHEMA}, batch bigint"
-    facts = Table(spark, f"{folder}/cube_facts", schema, ["event_date", "batch"], bulky=True)
-    cube = cube_table(spark, folder)
+    fact_ledger = streams.ledger("cube_facts", cube.FACT_SCHEMA)
+    calendar_ledger = streams.ledger("cube_calendars", CALENDAR_SCHEMA)
+    cell_ledger = streams.ledger("cube_cells", f"{cube.CUBE_SCHEMA}, members bigint")
+    table = cube_table(streams.spark, streams.folder)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        facts.replace_partitions(compacted(batch).withColumn("batch", F.lit(batch_id)))
-        known = facts.read()
-        arrived = known.where(F.col("batch") == batch_id)
-        merge_late_facts(cube, Facts.of_rows(arrived), Facts.of_rows(known))
+        day, period = F.unix_date("event_date"), F.col("period")
+        facts = Partials(fact_ledger, batch_id, day, ["receiver_id", "user_id"], cube.compacted)
+        known = Partials(calendar_ledger, batch_id, period, ["user_id"], calendars.merged)
+        arrived = materialize(cube.compacted(batch))
+        if arrived.isEmpty():
+            return
+        calendar_changes, cell_changes = _changes(arrived, facts, known)
+        cells = cube.merged_cells(stack(cell_ledger.before(batch_id)[0], cell_changes))
+        cells = cell_ledger.commit(batch_id, cells)
+        table.replace_partitions(cells.join(cell_changes, "event_date", "left_semi"))
+        known.commit(calendar_changes)
+        facts.commit(arrived)
 
     rows = Facts.of_logs(feed, messages).rows()
     streams.start("daily_cube", rows.writeStream.foreachBatch(merge))
-    return cube
+    return table
+
+
+def _changes(arrived: DataFrame, facts: Partials, known: Partials) -> tuple[DataFrame, DataFrame]:
+    """What newly arrived facts do to their users' calendars, and to the cells."""
+    new = Facts.of_rows(arrived)
+    own_days = measured(new.user_days())
+    before = materialize(calendars.merged(known.all().join(own_days, "user_id", "left_semi")))
+    same_days = Facts.of_rows(facts.near(arrived)).feed.join(own_days, USER_DAY, "left_semi")
+    changes = materialize(calendars.changes(before, stack(same_days, new.feed), new.messages))
+    after = materialize(calendars.merged(stack(before, changes)))
+
+    touched = measured(stack(own_days, calendars.receipts_reached(after, new.feed)).distinct())
+    earlier = materialize(Facts.of_rows(facts.near(touched)).about(touched).rows())
+    taken = cube.share_of(touched, Facts.of_rows(earlier), before, sign=-1)
+    added = cube.share_of(touched, Facts.of_rows(stack(earlier, arrived)), after, sign=1)
+    return changes, materialize(cube.merged_cells(stack(taken, added)))

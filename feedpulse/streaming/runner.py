@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -12,6 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedpulse.execution import is_local
 from feedpulse.sinks.tables import Table
+from feedpulse.sources.tables import file_stream
+from feedpulse.streaming.stores import Ledger
 
 _POLL_SECONDS = 10
 
@@ -23,8 +24,6 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_log = logging.getLogger(__name__)
-
 
 @dataclass
 class Streams:
@@ -40,10 +39,27 @@ class Streams:
     folder: str
     every: str | None = None
     _queries: list[StreamingQuery] = field(default_factory=list, init=False)
-    _last_warned: dict[str, int] = field(default_factory=dict, init=False)
+    _last_steps: list[Callable[[], None]] = field(default_factory=list, init=False)
+
+    def table(self, name: str, schema: str, *partition_by: str) -> Table:
+        """One of the job's result tables, created if absent."""
+        table = Table(self.spark, f"{self.folder}/{name}", schema, partition_by)
+        table.create()
+        return table
 
-    def start(self, name: str, writer: DataStreamWriter) -> None:
-        """Start a query whose checkpoint goes by ``name``."""
+    def ledger(self, name: str, schema: str) -> Ledger:
+        """A table that one of the job's queries carries from batch to batch."""
+        return Ledger(self.spark, f"{self.folder}/{name}", schema)
+
+    def start(
+        self, name: str, writer: DataStreamWriter, when_drained: Callable[[], None] | None = None
+    ) -> None:
+        """Start a query whose checkpoint goes by ``name``.
+
+        ``when_drained`` is called once it has worked through all input, so never with ``every``.
+        """
+        if when_drained and not self.every:
+            self._last_steps.append(when_drained)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = f"{self.folder}/checkpoints/{name}"
         with _state_defaults(self.spark):
@@ -51,17 +67,16 @@ class Streams:
 
     def append(self, name: str, rows: DataFrame, partition_by: tuple[str, ...] = ()) -> Table:
         """Append a stream to the table ``name``, each row exactly once."""
-        table = Table(self.spark, f"{self.folder}/{name}", rows.schema.toDDL(), partition_by)
-        table.create()
-        writer = rows.writeStream.format("parquet").partitionBy(*partition_by)
-        self.start(name, writer.option("path", table.path))
+        table = self.table(name, rows.schema.toDDL(), *partition_by)
+        writer = rows.hint("rebalance", *partition_by).writeStream.format("parquet")
+        self.start(name, writer.partitionBy(*partition_by).option("path", table.path))
         return table
 
     def follow(self, table: Table) -> DataFrame:
         """What an earlier query of this job appends to ``table``, as a stream."""
         if self.every is None:
             self._wait()
-        return self.spark.readStream.schema(table.schema).parquet(table.path)
+        return file_stream(self.spark, table.schema).parquet(table.path)
 
     def __enter__(self) -> Streams:
         return self
@@ -78,20 +93,8 @@ class Streams:
         running = self._queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-            for query in self._queries:
-                self._warn_of_dropped_rows(query)
-
-    def _warn_of_dropped_rows(self, query: StreamingQuery) -> None:
-        """A watermark drops rows in silence, which here happens only if files land out of order."""
-        for progress in query.recentProgress:
-            dropped = any(state.numRowsDroppedByWatermark for state in progress.stateOperators)
-            if dropped and progress.batchId > self._last_warned.get(query.id, -1):
-                self._last_warned[query.id] = progress.batchId
-                _log.warning(
-                    "batch %d of a stream in %s dropped rows of buckets that had already closed",
-                    progress.batchId,
-                    self.folder,
-                )
+        while self._last_steps:
+            self._last_steps.pop(0)()
 
 
 @contextmanager

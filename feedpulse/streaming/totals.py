@@ -1,26 +1,40 @@
 """Results that rest on one running total per user: new users, and experiment tests.
 
-The state store holds one row per user, spread evenly over the cluster. After each micro-batch it
-is reduced where it lies, and only the small result is written, as a new version of its table.
+The state store holds a small row per user, and a micro-batch reads and writes only those of its
+own users. Each one that changes takes its old value out of a tally and puts its new one in. The
+tallies are whole numbers, so no error builds up, and the results are computed from them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from feedpulse.operators import audience, units
+from feedpulse.execution import stack
+from feedpulse.functions.metrics import LIKE, VIEW, ctr, totals
+from feedpulse.operators.audience import of_known_users, product_name
 from feedpulse.operators.experiment_plans import ARM, Plans
-from feedpulse.operators.significance import welch_test
+from feedpulse.operators.significance import welch_test_of_tally
 from feedpulse.sinks.tables import SnapshotTable
 from feedpulse.streaming.runner import Streams
 
 
 def count_new_users(streams: Streams, events: DataFrame) -> SnapshotTable:
     """Keep ``new_users`` current; a late, older event moves its user to the earlier date."""
+
+    def counts(tally: DataFrame) -> DataFrame:
+        start_date = F.date_from_unix_date("day").alias("start_date")
+        return tally.select("product", start_date, F.col("users").alias("new_users"))
+
+    day = F.unix_date("event_date").alias("day")
+    days = of_known_users(events).select("user_id", product_name(), day)
     schema = "product string, start_date date, new_users bigint"
-    return _summarize(streams, "new_users", schema, audience.first_seen(events), audience.new_users)
+    return _summarize(streams, "new_users", schema, _changes(days, ["day"], min), counts)
 
 
 def monitor_experiments(streams: Streams, feed: DataFrame, plans: Plans) -> SnapshotTable:
@@ -30,26 +44,73 @@ def monitor_experiments(streams: Streams, feed: DataFrame, plans: Plans) -> Snap
         "t double, df double, p_value double"
     )
 
-    def test(unit_totals: DataFrame) -> DataFrame:
-        return plans.complete(welch_test(unit_totals, "ctr", ["experiment"]))
+    def test(tally: DataFrame) -> DataFrame:
+        return plans.complete(welch_test_of_tally(tally, ctr(), "users", ["experiment"]))
 
     # The state is keyed by the plan's name, not its dates, so a running plan can be extended.
-    unit_totals = units.user_totals(plans.with_arms(plans.rows_in_arms(feed)), ARM)
-    return _summarize(streams, "experiment_results", schema, unit_totals, test)
+    actions = plans.with_arms(plans.rows_in_arms(feed)).select(
+        "user_id",
+        *ARM,
+        F.col("action").eqNullSafe(LIKE).cast("long").alias("likes"),
+        F.col("action").eqNullSafe(VIEW).cast("long").alias("views"),
+    )
+    changes = _changes(actions, ["likes", "views"], sum)
+    return _summarize(streams, "experiment_results", schema, changes, test)
+
+
+def _changes(rows: DataFrame, values: Sequence[str], combine: Callable) -> DataFrame:
+    """Keep the ``min`` or ``sum`` of the last columns, ``values``, per key of all the others.
+
+    A key whose values change gives its old ones with ``users`` -1 and its new ones with +1.
+    """
+    keys = rows.columns[: -len(values)]
+    columns = [*rows.columns, "users"]
+
+    def combine_early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Spark does not aggregate ahead of custom state, and one account may fill the log."""
+        for batch in batches:
+            by_key = pa.table(batch).group_by(keys, use_threads=False)
+            combined = by_key.aggregate([(name, combine.__name__) for name in values])
+            yield from combined.rename_columns([*keys, *values]).to_batches()
+
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> list[pd.DataFrame]:
+        old = [tuple(state.get)] if state.exists else []
+        arrived = (row for frame in frames for row in zip(*(frame[name] for name in values)))
+        new = tuple(int(combine(column)) for column in zip(*old, *arrived))
+        if old == [new]:
+            return []
+        state.update(new)
+        moves = [(*key, *new, 1), *((*key, *previous, -1) for previous in old)]
+        return [pd.DataFrame(moves, columns=columns)]
+
+    return (
+        rows.mapInArrow(combine_early, rows.schema.toNullable())
+        .groupBy(*keys)
+        .applyInPandasWithState(
+            update,
+            outputStructType=rows.schema.toNullable().add("users", "long"),
+            stateStructType=rows.select(*values).schema.toNullable(),
+            outputMode="append",
+            timeoutConf=GroupStateTimeout.NoTimeout,
+        )
+        .drop("user_id")
+    )
 
 
 def _summarize(
     streams: Streams,
     name: str,
     schema: str,
-    state: DataFrame,
+    changes: DataFrame,
     summary: Callable[[DataFrame], DataFrame],
 ) -> SnapshotTable:
     table = SnapshotTable(streams.spark, f"{streams.folder}/{name}", schema)
+    ledger = streams.ledger(f"{name}_tally", changes.schema.toDDL())
 
-    def publish(current: DataFrame, _batch_id: int) -> None:
-        # Fresh column identities let the summary join a table that the state was built from.
-        table.publish(summary(current.toDF(*current.columns)))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        moved = stack(ledger.before(batch_id)[0], batch)
+        tally = moved.groupBy(*moved.columns[:-1]).agg(*totals("users")).where("users != 0")
+        table.publish(summary(ledger.commit(batch_id, tally)))
 
-    streams.start(name, state.writeStream.outputMode("complete").foreachBatch(publish))
+    streams.start(name, changes.writeStream.foreachBatch(merge))
     return table

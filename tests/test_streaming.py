@@ -1,10 +1,13 @@
 """Streams give the batch answer across deliveries, restarts and repeated micro-batches."""
 
+import os
 import time
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from feedpulse.operators.anomalies import Rule
 from feedpulse.operators.audience import all_events
@@ -18,18 +21,23 @@ from feedpulse.plans import (
     live_sql,
 )
 from feedpulse.sinks import outbox
+from feedpulse.sinks.folders import Versions
 from feedpulse.sinks.tables import SnapshotTable, Table
 from feedpulse.sources.tables import stream_logs
 from feedpulse.streaming import alerts, buckets
 from feedpulse.streaming.runner import Streams
-from tests.builders import RULES, at, deliver, feed_row, message_row, odd_tables
+from feedpulse.streaming.stores import Partials
+from tests.builders import RULES, at, deliver, feed_row, message_row, odd_tables, unit_rows
 from tests.compare import assert_matches_sql, run_sql
 
 CUTS = [at("1900-01-01"), at("2023-08-01 00:40"), at("2023-09-05 18:00"), at("2200-01-01")]
 
 
 def deliveries(inputs: Path):
-    """Add some days of the odd tables to ``inputs`` in three parts by load time."""
+    """Add some days of the odd tables to ``inputs`` in three parts by load time.
+
+    The files of the last part are dated a month back, as after a restore.
+    """
 
     def is_kept(row: dict) -> bool:
         return row["time"].day in (1, 5, 30, 31)
@@ -41,7 +49,22 @@ def deliveries(inputs: Path):
             log: [row for row in tables[log] if since <= row["loaded_at"] < until and is_kept(row)]
             for log in ("feed_actions", "message_actions")
         }
-        yield deliver(inputs, export_lines=tables["export_lines"][part::3], **logs)
+        earlier = set(inputs.glob("*/*"))
+        data_dir = deliver(inputs, export_lines=tables["export_lines"][part::3], **logs)
+        if until == CUTS[-1]:
+            for file in set(inputs.glob("*/*")) - earlier:
+                os.utime(file, (time.time() - timedelta(days=30).total_seconds(),) * 2)
+        yield data_dir
+
+
+def carried(spark, table: Path):
+    """The latest version of a table that a stream carries from batch to batch."""
+    return spark.read.parquet(Versions(spark, str(table)).latest())
+
+
+def rejections(spark, outputs: Path) -> dict[tuple[str, str], int]:
+    counts = spark.read.parquet(str(outputs / "rejected_rows")).groupBy("product", "reason")
+    return {(product, reason): rows for product, reason, rows in counts.sum("row_count").collect()}
 
 
 def crash_after(monkeypatch, owner, step: str) -> None:
@@ -75,7 +98,7 @@ def run_with_restarts(spark, inputs, outputs, job, failing_step=None):
             alerts_sql.QUARTER_HOUR_METRICS,
             (Table, "replace_partitions"),
         ),
-        (live.stream_daily_cube, cube_sql.CUBE, (Table, "replace_partitions")),
+        (live.stream_daily_cube, cube_sql.CUBE, (Partials, "commit")),
         (live.stream_new_users, audience_sql.NEW_USERS, (SnapshotTable, "publish")),
         (
             live.stream_experiment_monitor,
@@ -102,9 +125,9 @@ def test_on_a_cluster_the_state_goes_to_disk_and_the_session_stays_as_it_was(
     spark, inputs, outputs, monkeypatch
 ):
     monkeypatch.setattr("feedpulse.streaming.runner.is_local", lambda spark: False)
-    closed = run_with_restarts(spark, inputs, outputs, live.stream_closed_buckets)
-    assert_matches_sql(closed, live_sql.CLOSED_BUCKETS, inputs)
-    assert list((outputs / "checkpoints" / "closed_buckets" / "state").rglob("*.changelog"))
+    counts = run_with_restarts(spark, inputs, outputs, live.stream_new_users)
+    assert_matches_sql(counts, audience_sql.NEW_USERS, inputs)
+    assert list((outputs / "checkpoints" / "new_users" / "state").rglob("*.changelog"))
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
@@ -132,7 +155,7 @@ def test_buckets_verdicts_and_alerts_appear_once_each(spark, inputs, outputs):
 
 
 def test_a_bucket_closes_exactly_at_its_deadline_and_fast_clocks_cannot_hurry_it(
-    spark, inputs, outputs, caplog
+    spark, inputs, outputs
 ):
     fast_clock = feed_row(3, "2023-09-07 12:00", loaded_at="2023-09-07 10:01")
     data_dir = deliver(inputs, feed_actions=[feed_row(1, "2023-09-07 10:00"), fast_clock])
@@ -144,11 +167,109 @@ def test_a_bucket_closes_exactly_at_its_deadline_and_fast_clocks_cannot_hurry_it
     deliver(inputs, feed_actions=[just_in_time, too_late], message_actions=[closing])
     (bucket,) = live.stream_closed_buckets(spark, data_dir, output_dir=str(outputs)).collect()
     assert (bucket.hm, bucket.users_lenta, bucket.users_mes) == ("10:00", 2, None)
-    assert "dropped rows" not in caplog.text
+    assert rejections(spark, outputs) == {("feed", "early"): 1, ("feed", "late"): 1}
 
     deliver(inputs, feed_actions=[feed_row(5, "2023-09-07 10:05")])
     revised = live.stream_closed_buckets(spark, data_dir, output_dir=str(outputs))
-    assert revised.collect() == [bucket] and "dropped rows" in caplog.text
+    assert revised.collect() == [bucket] and rejections(spark, outputs)["feed", "closed"] == 1
+
+
+def test_used_withheld_and_rejected_rows_add_up_when_a_log_lags(spark, inputs, outputs):
+    times = ["1969-12-31 10:00", "2023-09-07 10:00", "2023-09-07 11:00"]
+    data_dir = deliver(inputs, feed_actions=[feed_row(1, time) for time in times])
+    live.stream_closed_buckets(spark, data_dir, output_dir=str(outputs))
+    lagging = [message_row(1, 2, f"2023-09-07 {hm}") for hm in ("10:05", "11:01")]
+    deliver(inputs, message_actions=lagging)
+    closed = live.stream_closed_buckets(spark, data_dir, output_dir=str(outputs)).collect()
+
+    assert sorted((row.date.year, row.views, row.messages_sent) for row in closed) == [
+        (1969, 1, None),
+        (2023, 1, None),
+    ]
+    assert sum(row.row_count for row in carried(spark, outputs / "open_buckets").collect()) == 2
+    assert rejections(spark, outputs) == {("message", "closed"): 1}
+
+
+def test_a_backlog_of_unlike_files_closes_the_same_buckets_with_few_open(
+    spark, inputs, outputs, monkeypatch
+):
+    monkeypatch.setattr("feedpulse.sources.tables.MAX_BATCH_BYTES", 1)
+    times = [at("2023-09-01") + timedelta(minutes=15 * step) for step in range(60)]
+    for part in range(6):
+        # Each file of messages ends an hour before the feed's that is read along with it.
+        lagging = times[max(10 * part - 4, 0) : 10 * part + 6]
+        data_dir = deliver(
+            inputs,
+            feed_actions=[feed_row(1, time) for time in times[10 * part :][:10]],
+            message_actions=[message_row(1, 2, time) for time in lagging],
+        )
+    closed = live.stream_closed_buckets(spark, data_dir, output_dir=str(outputs))
+    assert_matches_sql(closed, live_sql.CLOSED_BUCKETS, inputs)
+    assert rejections(spark, outputs) == {}
+    sizes = spark.read.parquet(str(outputs / "open_buckets")).groupBy("version").count().collect()
+    assert len(sizes) >= 6 and max(size for _, size in sizes) <= 10
+
+
+def test_buckets_emitted_by_a_run_that_then_failed_stay_closed(spark, inputs, outputs, monkeypatch):
+    feed = [feed_row(1, "2023-09-07 10:00"), feed_row(1, "2023-09-07 11:00")]
+    data_dir = deliver(inputs, feed_actions=feed, message_actions=[message_row(1, 2, "2023-09-07")])
+    append_new = Table.append_new
+
+    def fail_once_emitted(table, rows, key):
+        append_new(table, rows, key)
+        if not table.read().isEmpty():
+            raise OSError("made-up failure after the write")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "append_new", fail_once_emitted)
+        live.stream_closed_buckets(spark, data_dir, output_dir=str(outputs))
+    deliver(inputs, message_actions=[message_row(1, 2, "2023-09-07 10:05")])
+    closed = live.stream_closed_buckets(spark, data_dir, output_dir=str(outputs))
+    assert sorted(row.hm for row in closed.collect()) == ["00:00", "10:00"]
+    assert rejections(spark, outputs) == {("message", "closed"): 1}
+
+
+def test_a_late_row_and_a_reset_clock_open_only_their_own_days(spark, inputs, outputs):
+    days = [f"2023-08-{day:02}" for day in range(1, 13)]
+    feed = [feed_row(user, day) for user in (1, 2) for day in days if day[-2:] not in ("09", "10")]
+    messages = [message_row(1, 2, day) for day in days]
+    data_dir = deliver(inputs, feed_actions=feed, message_actions=messages)
+    live.stream_daily_cube(spark, data_dir, output_dir=str(outputs))
+
+    # The facts of all other days are made unreadable on purpose.
+    reached = {f"part={(at(day) - at('1970-01-01')).days}" for day in days[7:10]}
+    for file in (outputs / "cube_facts").rglob("*.parquet"):
+        if file.parent.name not in reached:
+            file.write_text("cut off")
+    late = ["2023-08-08 20:00", "1970-01-01"]
+    deliver(inputs, feed_actions=[feed_row(2, time, os="Android") for time in late])
+    cube = live.stream_daily_cube(spark, data_dir, output_dir=str(outputs))
+    assert_matches_sql(cube, cube_sql.CUBE, inputs)
+
+
+def test_partial_totals_stay_in_few_folders_and_a_repeated_batch_counts_once(spark, outputs):
+    ledger = Streams(spark, str(outputs)).ledger("partials", "id bigint")
+
+    def found_by(batch_id):
+        return Partials(ledger, batch_id, F.lit(0), ["id"], lambda rows: rows)
+
+    for batch_id in [0, 1, 1, *range(2, 9)]:
+        found_by(batch_id).commit(spark.range(batch_id, batch_id + 1))
+    filed = found_by(9).all()
+    assert sorted(row.id for row in filed.collect()) == list(range(9))
+    assert len(filed.inputFiles()) <= 3
+
+
+def test_units_that_come_to_equal_ctrs_leave_no_variance(spark, inputs, outputs):
+    day = "2023-08-01"
+    plan = ("test", at(day).date(), at(day).date(), 1, 2, 1)
+    first = unit_rows(1, [(1, 3), (1, 7), (2, 9)], day) + unit_rows(2, [(1, 7), (2, 14)], day)
+    data_dir = deliver(inputs, feed_actions=first, experiment_plans=[plan])
+    assert live.stream_experiment_monitor(spark, data_dir, output_dir=str(outputs)).first().t > 0
+    deliver(inputs, feed_actions=unit_rows(1, [(0, 7), (0, 3), (1, 21)], day))
+    result = live.stream_experiment_monitor(spark, data_dir, output_dir=str(outputs)).first()
+    assert (result.n_a, result.mean_a, result.t) == (3, pytest.approx(0.1), None)
+    assert carried(spark, outputs / "experiment_results_tally").count() == 4
 
 
 def test_a_late_profile_empties_the_unknown_cells(spark, inputs, outputs):
