@@ -8,7 +8,7 @@ then moves each of the three by a share that the smoothing weights set.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import product
 
 import numpy as np
@@ -16,9 +16,13 @@ import numpy as np
 PERIOD = 24
 
 # The weights are searched by their square roots, since small weights need the finest steps.
-_COARSE_ROOTS = np.array(list(product(np.linspace(0, 1, 5), (0, 0.25, 0.5), (0, 0.25, 0.5, 0.75))))
+_COARSE_ROOTS = np.array(list(product(np.linspace(0, 1, 5), *[np.linspace(0, 1, 4)] * 2)))
 _NEIGHBOURS = np.array(list(product((0, -1, 1), repeat=3)))
-_REFINEMENTS = (0.125, 0.0625, 0.03125)
+_STEPS = np.array([0.12, 0.05, 0.02, 0])
+
+# The shares of the one-step level weight to try, and how much better one must forecast to be taken.
+_CALMING = 0.5 ** np.arange(5)
+_CLEAR_GAIN = 0.02
 
 
 class Smoother:
@@ -92,46 +96,73 @@ def trace(counts: np.ndarray, damping: float, weights: Sequence[float]) -> dict[
     return dict(zip(("fitted", "level", "local_slope", "season"), np.array(steps).T))
 
 
-def fit(counts: np.ndarray, dampings: Sequence[float]) -> dict[str, np.ndarray]:
-    """Fit every row of ``counts`` at every damping; results are indexed by row, then damping.
+def best_weights(hours: np.ndarray, season: np.ndarray, damping, cost=np.square) -> np.ndarray:
+    """The three weights, each from 0 to 1, with the least total ``cost`` of one-step errors.
 
-    The global trend is the least-squares line, and the weights minimize the squared one-step
-    errors, found on a coarse grid that is then refined around its best point.
+    ``hours`` has time first and a last axis of one, along which the candidates are laid. From the
+    best point of a coarse grid, each search walks downhill and shortens its step when it cannot.
     """
-    intercept, slope, line = straight_lines(counts, seasonal=True)
-    around_line = counts - line
-    hours = around_line.T[:, :, None, None]
-    season = mean_season(around_line)[:, :, None, None]
-    damping = np.asarray(dampings, dtype=float)[:, None]
-    shape = (len(counts), len(dampings))
 
     def best_of(roots: np.ndarray) -> np.ndarray:
         smoother = Smoother(damping, np.moveaxis(roots, -1, 0).copy() ** 2, season)
         # Some weights make the recurrence unstable; their errors explode and they lose.
         with np.errstate(over="ignore", invalid="ignore"):
-            loss = sum(np.square(smoother.observe(value)) for value in hours)
+            loss = sum(cost(smoother.observe(value)) for value in hours)
         return np.take_along_axis(roots, np.nanargmin(loss, axis=-1)[..., None, None], axis=-2)
 
+    shape = np.broadcast(hours[0], damping).shape[:-1]
     roots = best_of(np.broadcast_to(_COARSE_ROOTS, shape + _COARSE_ROOTS.shape))
-    for step in _REFINEMENTS:
-        roots = best_of(np.clip(roots + step * _NEIGHBOURS, 0, 1))
+    stages = np.zeros((*shape, 1, 1), int)
+    while (steps := _STEPS.take(stages, mode="clip")).any():
+        before, roots = roots, best_of(np.clip(roots + steps * _NEIGHBOURS, 0, 1))
+        stages += (roots == before).all(axis=-1, keepdims=True)
+    return np.moveaxis(roots, -1, 0) ** 2
+
+
+def fit(counts: np.ndarray, dampings: Sequence[float]) -> dict[str, np.ndarray]:
+    """Fit every row of ``counts`` at every damping; results are indexed by row, then damping.
 
-    weights = np.moveaxis(roots, -1, 0) ** 2
+    The global trend is the least-squares line, and the weights minimize the squared one-step
+    errors. Swings that last only hours would thereby pass for lasting changes of level, so a
+    smaller level weight is taken if it forecasts the history's next 24 hours clearly better. The
+    noise is then scaled to explain the errors that remain a day ahead.
+    """
+    intercept, slope, line = straight_lines(counts, seasonal=True)
+    around_line = counts - line
+    hours = around_line.T[:, :, None, None]
+    season = mean_season(around_line)[:, :, None, None]
+    damping = np.asarray(dampings, dtype=float)[:, None]
+
+    weights = np.repeat(best_weights(hours, season, damping), len(_CALMING), axis=-1)
+    weights[0] *= _CALMING
     smoother = Smoother(damping, weights, season)
-    errors = np.concatenate([smoother.observe(value) for value in hours], axis=-1)
+    with np.errstate(over="ignore", invalid="ignore"):
+        ahead = _errors_ahead(smoother, hours)
+        errors = next(ahead)
+        loss = np.abs(errors).mean(axis=-1)
+        for later_errors in ahead:
+            loss += np.abs(later_errors).mean(axis=-1)
+        impulse = np.multiply.outer(np.eye(1, PERIOD)[0], np.ones_like(loss))
+        echo = np.square(noise_paths(damping, weights, impulse)).sum(axis=0)
+        a_day_ahead = (_CALMING < 1) * np.square(later_errors).mean(axis=-1) / echo
+        variance = np.maximum(np.square(errors).mean(axis=-1), a_day_ahead)
+    loss[..., 0] *= 1 - _CLEAR_GAIN
+    chosen = (*np.indices(loss.shape[:-1]), np.nanargmin(loss, axis=-1))
+
+    shape = (len(counts), len(dampings))
     return {
         "hours": np.full(shape, len(hours)),
         "damping": np.broadcast_to(damping.T, shape),
         "intercept": np.broadcast_to(intercept[:, None], shape),
         "slope": np.broadcast_to(slope[:, None], shape),
-        "level": smoother.level[..., 0],
-        "local_slope": smoother.slope[..., 0],
-        "season": np.moveaxis(smoother.season[..., 0], 0, -1),
-        "level_weight": weights[0, ..., 0],
-        "slope_weight": weights[1, ..., 0],
-        "season_weight": weights[2, ..., 0],
-        "noise_scale": np.sqrt(np.square(errors).mean(axis=-1)),
-        "fit_mae": np.abs(errors[..., PERIOD:]).mean(axis=-1),
+        "level": smoother.level[chosen],
+        "local_slope": smoother.slope[chosen],
+        "season": np.moveaxis(smoother.season, 0, -1)[chosen],
+        "level_weight": weights[0][chosen],
+        "slope_weight": weights[1][chosen],
+        "season_weight": weights[2][chosen],
+        "noise_scale": np.sqrt(variance[chosen]),
+        "fit_mae": np.abs(errors[chosen][..., PERIOD:]).mean(axis=-1),
     }
 
 
@@ -142,3 +173,18 @@ def noise_paths(damping, weights, shocks: np.ndarray) -> np.ndarray:
         paths[hour] = smoother.expected() + shock
         smoother.observe(paths[hour])
     return paths
+
+
+def _errors_ahead(smoother: Smoother, hours: np.ndarray) -> Iterator[np.ndarray]:
+    """Run through the hours, then give all errors 1 hour ahead, 2 and so on to 24; time last."""
+    level, slope, adjusted = np.empty((3, *smoother.level_gain.shape, len(hours)))
+    for hour, value in enumerate(hours):
+        level[..., hour], slope[..., hour] = smoother.level, smoother.slope
+        adjusted[..., hour] = smoother.observe(value)
+    # Each hour less its seasonal offset, which has stood unchanged for the 24 hours before.
+    damping = np.expand_dims(smoother.damping, -1)
+    adjusted += level + damping * slope
+    for lead in range(PERIOD):
+        slope *= damping
+        level += slope
+        yield adjusted[..., lead:] - level[..., : len(hours) - lead]

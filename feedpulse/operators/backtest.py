@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.execution import stack
+from feedpulse.execution import materialize, stack
 from feedpulse.functions.times import hours_after
 from feedpulse.operators import forecast, posterior
 from feedpulse.operators.series import HOURS_PER_DAY
+from feedpulse.periods import DateRange
 
 ROLLING = "rolling"
 EXPANDING = "expanding"
@@ -48,18 +49,26 @@ class Design:
         """Read ``train,step,horizon``, in hours."""
         return cls(*(int(hours) for hours in text.split(",")))
 
+    def check(self, days: DateRange) -> DateRange:
+        """Give back a history that holds at least one fold, and refuse any other."""
+        if days.days * HOURS_PER_DAY < self.train + self.horizon:
+            raise ValueError(f"the history {days} is too short for one fold of {self!r}")
+        return days
+
 
 def folds(series: DataFrame, design: Design, windows: Sequence[str] = (ROLLING,)) -> DataFrame:
     """Each series' folds, with their training ``counts`` and held-out ``actuals``.
 
-    A rolling fold trains on the ``design.train`` hours before its test, an expanding one on all.
+    A rolling fold trains on the ``design.train`` hours before its test, an expanding one on all. A
+    series that is too short for one fold is an error.
     """
     spare = F.size("counts") - design.train - design.horizon
+    refusal = F.format_string(f"series %s is too short for one fold of {design!r}", "series")
+    spare = F.when(spare >= 0, spare).otherwise(F.raise_error(refusal))
     shift = F.col("fold") * design.step
     first = F.when(F.col("window_type") == ROLLING, shift).otherwise(0)
     return (
-        series.where(spare >= 0)
-        .withColumn("window_type", F.explode(F.lit(list(windows))))
+        series.withColumn("window_type", F.explode(F.lit(list(windows))))
         .withColumn("fold", F.explode(F.sequence(F.lit(0), (spare / design.step).cast("int"))))
         .withColumns(
             {
@@ -124,6 +133,35 @@ def point_predictions(
     return forecast.point_forecast(forecast.fit(fold_rows, FOLD, dampings), design.horizon)
 
 
+def bayesian_predictions(fold_rows: DataFrame, design: Design, seed: int) -> DataFrame:
+    """The test hours as predicted, in counts, by a Bayesian fit to each fold's training hours."""
+    return posterior.predict(posterior.sample(fold_rows, FOLD, seed), FOLD, seed, design.horizon)
+
+
+def against_actuals(predictions: DataFrame, load: DataFrame) -> DataFrame:
+    """Each forecast hour beside its count in ``load``, and its series' scores over those hours."""
+    actual = F.zeroifnull("actions")
+    hours = materialize(
+        predictions.join(load, ["series", "ts"], "left").select(
+            "series",
+            "ts",
+            actual.alias("actual"),
+            "prediction",
+            "prediction_5",
+            "prediction_95",
+            (actual - F.col("prediction")).alias("error"),
+            actual.between(F.col("prediction_5"), F.col("prediction_95")).alias("inside"),
+        )
+    )
+    per_series = hours.groupBy("series").agg(
+        F.avg("error").alias("bias"),
+        F.avg(F.abs("error")).alias("mae"),
+        smape().alias("smape"),
+        F.avg(F.col("inside").cast("double")).alias("coverage"),
+    )
+    return hours.join(per_series, "series")
+
+
 def smape(predicted: str = "prediction") -> Column:
     """The aggregate symmetric mean absolute percentage error, from 0 to 2; 0/0 counts as 0."""
     actual, guess = F.col("actual"), F.col(predicted)
@@ -157,10 +195,9 @@ def tune_damping(
 def choose_model(series: DataFrame, design: Design, seed: int) -> DataFrame:
     """Each series' SMAPE under both models, in counts and on the same rolling folds."""
     fold_rows = folds(series, design)
-    draws = posterior.sample(fold_rows, FOLD, seed)
     candidates = {
         POINT_MODEL: point_predictions(fold_rows, design),
-        BAYESIAN_MODEL: posterior.predict(draws, FOLD, seed, design.horizon),
+        BAYESIAN_MODEL: bayesian_predictions(fold_rows, design, seed),
     }
     predictions = (
         hours.select(*FOLD, "hours_ahead", F.lit(model).alias("model"), "prediction")

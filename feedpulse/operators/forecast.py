@@ -7,15 +7,16 @@ A model is a row too, so it can be stored, and point forecasts are plain column
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.hashing import derived_seed
+from feedpulse.functions.tails import student_t_p_value
 from feedpulse.functions.times import hours_after, utc_date
-from feedpulse.models import damped_trend
+from feedpulse.models import damped_trend, student_noise
 from feedpulse.tasks import Columns, Task, map_task_batches, map_tasks
 
 # The damping of the local trend, the hours to forecast, and the paths behind the bounds.
@@ -50,20 +51,27 @@ def fit(series: DataFrame, by: Sequence[str], dampings: Sequence[float] = (DAMPI
     if not all(0 <= damping < 1 for damping in dampings):
         raise ValueError(f"damping must be at least 0 and below 1, not {dampings}")
 
-    def run(tasks: list[Task]) -> list[Columns]:
-        by_length, models = defaultdict(list), {}
-        for number, task in enumerate(tasks):
-            by_length[len(task.counts)].append(number)
-        for numbers in by_length.values():
-            fitted = damped_trend.fit(np.stack([tasks[i].counts for i in numbers]), dampings)
-            for row, number in enumerate(numbers):
-                models[number] = {name: values[row] for name, values in fitted.items()}
-        return [models[number] for number in range(len(tasks))]
-
-    keep = [*by, "start"]
+    keep, run = [*by, "start"], _by_length(lambda counts: damped_trend.fit(counts, dampings))
     return map_task_batches(series.select(*keep, "counts"), keep, run, MODEL_SCHEMA)
 
 
+def surprises(series: DataFrame, by: Sequence[str], damping: float = DAMPING) -> DataFrame:
+    """How improbable each hour after the first day was, under a fit with Student-t noise."""
+    keep, run = [*by, "start"], _by_length(lambda counts: student_noise.fit(counts, damping))
+    returns = "hour_index int, actual bigint, fitted double, noise_scale double, noise_df double"
+    residual = F.col("actual") - F.col("fitted")
+    return map_task_batches(series.select(*keep, "counts"), keep, run, returns).select(
+        *by,
+        hours_after("start", F.col("hour_index")).alias("ts"),
+        "actual",
+        "fitted",
+        residual.alias("residual"),
+        "noise_scale",
+        "noise_df",
+        student_t_p_value(residual / F.col("noise_scale"), F.col("noise_df")).alias("tail_p"),
+    )
+
+
 def point_forecast(models: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Each model's next hours, with ``prediction`` as the sum of ``trend`` and ``seasonality``."""
     if horizon < 1:
@@ -119,3 +127,19 @@ def daily_peaks(forecast: DataFrame, by: Sequence[str]) -> DataFrame:
         F.min_by("ts", F.struct(-F.col("prediction"), "ts")).alias("peak_ts"),
         F.max("prediction_95").alias("peak_upper"),
     )
+
+
+def _by_length(routine: Callable[[np.ndarray], Columns]) -> Callable[[list[Task]], list[Columns]]:
+    """Apply a routine over a matrix of series to tasks, once for each length among them."""
+
+    def run(tasks: list[Task]) -> list[Columns]:
+        by_length, results = defaultdict(list), {}
+        for number, task in enumerate(tasks):
+            by_length[len(task.counts)].append(number)
+        for numbers in by_length.values():
+            columns = routine(np.stack([tasks[number].counts for number in numbers]))
+            for row, number in enumerate(numbers):
+                results[number] = {name: values[row] for name, values in columns.items()}
+        return [results[number] for number in range(len(tasks))]
+
+    return run

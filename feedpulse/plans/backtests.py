@@ -20,6 +20,7 @@ __all__ = [
     "seasonal_naive_scores",
     "backtest_predictions",
     "backtest_scores",
+    "posterior_backtest_scores",
     "backtest_error_by_horizon",
     "damping_grid_search",
     "forecast_model_selection",
@@ -35,7 +36,8 @@ def backtest_splits(
 ) -> DataFrame:
     """Cut every hourly series into rolling and expanding folds of training and test hours."""
     windows = (backtest.ROLLING, backtest.EXPANDING)
-    return backtest.describe(backtest.folds(segment_load(spark, data_dir, days), design, windows))
+    load = segment_load(spark, data_dir, design.check(days))
+    return backtest.describe(backtest.folds(load, design, windows))
 
 
 def seasonal_naive_scores(
@@ -46,7 +48,7 @@ def seasonal_naive_scores(
     design: Design = Design(),
 ) -> DataFrame:
     """Score the baseline that any load model must be judged against: repeat the last day."""
-    folds = backtest.folds(segment_load(spark, data_dir, days), design)
+    folds = backtest.folds(segment_load(spark, data_dir, design.check(days)), design)
     return backtest.scores(backtest.held_out(folds), FOLD, predicted="naive")
 
 
@@ -79,6 +81,21 @@ def backtest_scores(
     return backtest.scores(hours, FOLD)
 
 
+def posterior_backtest_scores(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: DateRange = defaults.HISTORY,
+    design: Design = Design(),
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """Score the Bayesian load model's rolling backtest, for everyone and for each channel."""
+    folds = backtest.folds(materialize(channel_load(spark, data_dir, design.check(days))), design)
+    hours = backtest.with_actuals(backtest.bayesian_predictions(folds, design, seed), folds)
+    sizes = backtest.describe(folds).select(*FOLD, "test_actions")
+    return sizes.join(backtest.scores(hours, FOLD), list(FOLD))
+
+
 def backtest_error_by_horizon(
     spark: SparkSession,
     data_dir: str,
@@ -88,8 +105,7 @@ def backtest_error_by_horizon(
 ) -> DataFrame:
     """Show how far ahead the history supports a forecast: the backtest error of each day ahead.
 
-    ``folds`` is how many forecasts each row rests on. A history too short for the horizon gives
-    no rows at all.
+    ``folds`` is how many forecasts each row rests on.
     """
     folds = _rolling_folds(spark, data_dir, days, design)
     hours = backtest.with_actuals(backtest.point_predictions(folds, design), folds)
@@ -110,7 +126,7 @@ def damping_grid_search(
     dampings: Sequence[float] = backtest.DAMPINGS,
 ) -> DataFrame:
     """Tune the trend damping for everyone and for each OS and channel, by backtest SMAPE."""
-    load = materialize(segment_load(spark, data_dir, days, attributes=("os", "source")))
+    load = materialize(segment_load(spark, data_dir, design.check(days), ("os", "source")))
     return backtest.tune_damping(load, design, dampings)
 
 
@@ -123,10 +139,11 @@ def forecast_model_selection(
     seed: int = defaults.SEED,
 ) -> DataFrame:
     """Choose between the point and the Bayesian model for everyone and for each channel."""
-    return backtest.choose_model(materialize(channel_load(spark, data_dir, days)), design, seed)
+    load = materialize(channel_load(spark, data_dir, design.check(days)))
+    return backtest.choose_model(load, design, seed)
 
 
 def _rolling_folds(
     spark: SparkSession, data_dir: str, days: DateRange, design: Design
 ) -> DataFrame:
-    return backtest.folds(materialize(segment_load(spark, data_dir, days)), design)
+    return backtest.folds(materialize(segment_load(spark, data_dir, design.check(days))), design)

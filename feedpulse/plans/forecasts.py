@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.execution import materialize, output_folder
-from feedpulse.operators import backtest, forecast, posterior, series
+from feedpulse.functions.times import as_utc, hours_after, instant
+from feedpulse.operators import backtest, forecast, posterior, scenario, series
 from feedpulse.periods import DateRange, settled_history
 from feedpulse.plans import defaults
 from feedpulse.plans.inputs import LOAD_ATTRIBUTES, channel_load, segment_load
@@ -23,9 +24,13 @@ __all__ = [
     "forecast_predict",
     "forecast_components",
     "forecast_daily_peaks",
+    "forecast_vs_actual",
+    "campaign_load_scenario",
+    "load_noise_fit",
     "forecast_posterior_draws",
     "chain_diagnostics",
     "posterior_forecast",
+    "posterior_components",
     "load_forecast_study",
 ]
 
@@ -128,6 +133,62 @@ def forecast_daily_peaks(
     )
 
 
+def forecast_vs_actual(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    forecast_dir: str | None = None,
+    check_time: datetime = defaults.POLL_TIME,
+    days: DateRange = defaults.HISTORY,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """Compare a stored load forecast with the hours that have ended by ``check_time``.
+
+    The forecast is the one that ``forecast_predict`` learned from ``days`` and stored in
+    ``forecast_dir``. It is judged as it stands; only without that folder is it made first.
+    """
+    if forecast_dir is None:
+        stored = forecast_predict(spark, data_dir, days=days, seed=seed)
+    else:
+        stored = read_result(spark, f"{forecast_dir}/segment_forecast", days)
+    first = days.last + timedelta(days=1)
+    since = DateRange(first, max(first, as_utc(check_time).date()))
+    load = series.hourly_load(read_feed(spark, data_dir), since, LOAD_ATTRIBUTES)
+    return backtest.against_actuals(stored.where(hours_after("ts", 1) <= instant(check_time)), load)
+
+
+def campaign_load_scenario(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    history_start: date = defaults.HISTORY_START,
+    run_date: date = defaults.RUN_DATE,
+    campaign: DateRange = defaults.CAMPAIGN_WEEK,
+    horizon: int = forecast.HORIZON,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """Plan capacity for another campaign: forecast every segment's load with and without one.
+
+    ``observed_excess`` is how many more actions an hour had during the past ``campaign`` than in
+    the weeks before and after it.
+    """
+    days = settled_history(history_start, run_date)
+    if campaign.first < days.first or campaign.last > days.last or campaign == days:
+        raise ValueError(f"the history {days} must hold the campaign {campaign} and a day more")
+    load = series.hourly_load(read_feed(spark, data_dir), days, LOAD_ATTRIBUTES)
+    return scenario.with_and_without(load, campaign, seed, horizon)
+
+
+def load_noise_fit(
+    spark: SparkSession, data_dir: str, *, days: DateRange = defaults.HISTORY
+) -> DataFrame:
+    """Fit the load model with Student-t noise, and show how improbable each past hour was.
+
+    A small ``tail_p`` marks a burst or an outage, which this noise keeps from distorting the fit.
+    """
+    return forecast.surprises(segment_load(spark, data_dir, days), _BY)
+
+
 def forecast_posterior_draws(
     spark: SparkSession,
     data_dir: str,
@@ -178,6 +239,23 @@ def posterior_forecast(
     return hours.select("series", "ts", "series_mean", "series_sd", "prediction_z", *_PREDICTION)
 
 
+def posterior_components(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: DateRange = defaults.HISTORY,
+    horizon: int = forecast.HORIZON,
+    seed: int = defaults.SEED,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Split the Bayesian load forecast, in counts, into trend and daily rhythm.
+
+    With ``models_dir``, the draws that ``forecast_posterior_draws`` stored there are used.
+    """
+    hours = posterior.predict(_draws(spark, data_dir, days, seed, models_dir), _BY, seed, horizon)
+    return hours.select("series", "ts", "prediction", "trend", "seasonality")
+
+
 def load_forecast_study(
     spark: SparkSession,
     data_dir: str,
@@ -195,9 +273,8 @@ def load_forecast_study(
     ``damping_scores``, ``model_scores`` and ``chain_convergence``, and the outcome in
     ``load_forecast`` and, with the mean trend, ``load_peaks``.
     """
-    days, folder = settled_history(history_start, run_date), output_folder(spark, output_dir)
-    if days.days * series.HOURS_PER_DAY < design.train + design.horizon:
-        raise ValueError(f"the history {days} is too short for one fold of {design!r}")
+    days = design.check(settled_history(history_start, run_date))
+    folder = output_folder(spark, output_dir)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return store_result(rows, f"{folder}/{name}", run_date)

@@ -6,10 +6,12 @@ from itertools import product
 import numpy as np
 import pytest
 
-from feedpulse.execution import literal_table
+from feedpulse.execution import literal_table, materialize
 from feedpulse.models import bayesian_trend
 from feedpulse.operators import backtest, forecast, posterior
-from feedpulse.plans import backtests, forecasts, forecasts_sql
+from feedpulse.periods import DateRange
+from feedpulse.plans import backtests, defaults, forecasts, forecasts_sql
+from feedpulse.plans.inputs import segment_load
 from feedpulse.sinks.tables import read_result
 from tests.builders import SERIES_START, at, packed_series
 from tests.compare import assert_same, run_sql, to_pandas
@@ -113,16 +115,37 @@ def test_the_backtest_beats_repeating_a_day_and_its_scores_can_be_recomputed(spa
     assert scores[scores.series == "all"].mae.mean() < naive[naive.series == "all"].mae.mean()
 
 
+def test_the_forecast_of_a_busy_app_beats_repeating_a_day_within_useful_bounds(spark, busy_dir):
+    load = materialize(segment_load(spark, busy_dir, defaults.HISTORY, attributes=()))
+    folds = backtest.folds(load, backtest.Design())
+    tested = forecast.predict(forecast.fit(folds, backtest.FOLD), backtest.FOLD, 1, horizon=96)
+    hours = to_pandas(backtest.with_actuals(tested, folds))
+    assert (hours.actual - hours.prediction).abs().sum() < (hours.actual - hours.naive).abs().sum()
+    assert 0.75 <= hours.actual.between(hours.prediction_5, hours.prediction_95).mean() <= 0.97
+
+    last_day = to_pandas(forecast.predict(forecast.fit(load, BY), BY, 1).where("hours_ahead > 696"))
+    width = (last_day.prediction_95 - last_day.prediction_5).mean()
+    assert width < 2.5 * np.mean(load.first().counts[-168:])
+
+
 def test_held_out_hours_never_reach_a_fit(spark):
     design, counts = backtest.Design(train=96, step=30, horizon=24), noisy(160)
     tampered = np.where(np.arange(160) >= 126, 0, counts)
-    series = packed_series(spark, honest=counts, tampered=tampered, short=counts[:119])
+    series = packed_series(spark, honest=counts, tampered=tampered)
     folds = backtest.folds(series, design)
     hours = to_pandas(backtest.point_predictions(folds, design)).set_index("series")
     assert set(hours.index) == {"honest", "tampered"} and set(hours.fold) == {0, 1}
     assert hours.prediction["honest"].tolist() == hours.prediction["tampered"].tolist()
 
 
+def test_a_series_too_short_for_one_fold_is_refused(spark):
+    design = backtest.Design(train=96, step=30, horizon=24)
+    with pytest.raises(Exception, match="series short is too short"):
+        backtest.folds(packed_series(spark, long=noisy(120), short=noisy(119)), design).collect()
+    with pytest.raises(ValueError, match="too short"):
+        backtests.backtest_scores(spark, "unread", days=DateRange.starting(date(2023, 7, 3), 23))
+
+
 def test_error_by_horizon_rests_on_the_folds_that_fit(spark, small_dir):
     days = to_pandas(backtests.backtest_error_by_horizon(spark, small_dir).where("series = 'all'"))
     assert days.days_ahead.tolist() == list(range(1, 31)) and set(days.folds) == {4}

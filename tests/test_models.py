@@ -49,9 +49,10 @@ def test_the_kalman_filter_equals_generalized_least_squares(monkeypatch):
     np.testing.assert_allclose(np.cov(paths), noise_variance * spread, rtol=0.06)
 
 
-def test_the_weight_search_does_as_well_as_a_dense_grid():
+@pytest.mark.parametrize("weights", [(0.3, 0.1, 0.3), (0.6, 0.9, 0.1), (0.9, 1.0, 0.0)])
+def test_the_weight_search_does_as_well_as_a_dense_grid(weights):
     rng = np.random.default_rng(3)
-    wander = damped_trend.noise_paths(0.8, (0.3, 0.1, 0.3), rng.normal(0, 20, 720))
+    wander = damped_trend.noise_paths(0.8, weights, rng.normal(0, 20, 720))
     counts = 1000 + 200 * np.sin(np.arange(720) * np.pi / 12) + wander
     model = damped_trend.fit(counts[None], [0.8])
 
@@ -62,6 +63,13 @@ def test_the_weight_search_does_as_well_as_a_dense_grid():
     assert model["noise_scale"].item() <= 1.001 * np.sqrt(losses.min() / len(counts))
 
 
+def test_swings_that_fade_within_hours_do_not_move_the_level():
+    fading = np.convolve(np.random.default_rng(4).normal(0, 50, 990), 0.6 ** np.arange(30), "valid")
+    hours, season = fading[:, None], np.zeros((24, 1))
+    assert damped_trend.best_weights(hours, season, 0.8)[0].item() > 0.5
+    assert damped_trend.fit(1000 + fading[None], [0.8])["level_weight"].item() < 0.1
+
+
 def test_a_shock_echoes_through_level_slope_and_season():
     shocks = np.eye(1, 50)[0]
     echo = damped_trend.noise_paths(0.8, (0.2, 0.05, 0.1), shocks)
