@@ -7,6 +7,9 @@ Kalman filter gives the exact posterior of all else, so the drift is integrated
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 
 from feedpulse.models.regression import Regressions
@@ -29,14 +32,12 @@ def counterfactual(
         only = history[seen][0] if seen.any() else np.nan
         return np.full(horizon, only), np.full((horizon, draws), np.nan)
 
-    weekdays = _weekday_columns(seen, len(history) + horizon)
+    weekdays = _weekday_columns(history, len(history) + horizon)
     past, future = weekdays[: len(history)], weekdays[len(history) :]
     middle = history[seen].mean()
-    products, log_spread, levels, variance = _filter(np.column_stack([past, history - middle]))
-    fits = Regressions(products, seen.sum())
-    log_posterior = fits.log_evidence - 0.5 * log_spread
-    posterior = np.exp(log_posterior - log_posterior.max())
-    posterior /= posterior.sum()
+    *_, last = _filter(np.column_stack([past, history - middle]))
+    fits, posterior = _posterior(last, seen.sum())
+    levels, variance = last.levels, last.variance
 
     def expected(drifts: np.ndarray, season: np.ndarray) -> np.ndarray:
         last_level = levels[drifts, -1] - (levels[drifts, :-1] * season).sum(axis=1)
@@ -51,27 +52,86 @@ def counterfactual(
     return np.resize(week, horizon), expected(picks, season) + noise
 
 
-def _weekday_columns(seen: np.ndarray, days: int) -> np.ndarray:
+def one_day_ahead(
+    history: np.ndarray, draws: int, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each day's expected value given the days before it, and ``draws`` draws around that.
+
+    Drift and noise are those that the whole history gives. Results are NaN until the day's own
+    weekday has been seen.
+    """
+    seen = ~np.isnan(history)
+    expected, paths = np.full(len(history), np.nan), np.full((len(history), draws), np.nan)
+    if seen.sum() < 2:
+        expected[np.cumsum(seen) > seen] = np.nansum(history)
+        return expected, np.repeat(expected[:, None], draws, axis=1)
+
+    weekdays, middle = _weekday_columns(history, len(history)), history[seen].mean()
+    *states, last = _filter(np.column_stack([weekdays, history - middle]))
+    fits, posterior = _posterior(last, seen.sum())
+    picks = rng.choice(len(_DRIFTS), draws, p=posterior)
+    noise = fits.draw(picks, rng)[0] * rng.standard_normal(draws)
+    for day, state in enumerate(states):
+        met = weekdays[:day][seen[:day]].any(axis=0)
+        if weekdays[day, ~met].any():
+            continue
+        products = state.products[:, :-1][:, met]
+        novelty = (weekdays[day] - state.levels[:, :-1])[:, met]
+        leverage = np.linalg.solve(products[:, :, :-1][:, :, met], novelty[:, :, None])[:, :, 0]
+        means = middle + state.levels[:, -1] + (leverage * products[:, :, -1]).sum(axis=1)
+        spreads = state.variance + _DRIFTS + 1 + (leverage * novelty).sum(axis=1)
+        expected[day] = means @ posterior
+        paths[day] = means[picks] + np.sqrt(spreads[picks]) * noise
+    return expected, paths
+
+
+def has_weekly_season(history: np.ndarray) -> bool:
+    """Whether the history has days enough to tell its weekdays from noise."""
+    days = np.flatnonzero(~np.isnan(history))
+    return len(days) >= len(np.unique(days % WEEK)) + 2
+
+
+def _weekday_columns(history: np.ndarray, days: int) -> np.ndarray:
     """One indicator per weekday that was ever seen; any other weekday gets their average."""
-    known = np.unique(np.flatnonzero(seen) % WEEK)
-    if seen.sum() < len(known) + 2:
+    if not has_weekly_season(history):
         return np.ones((days, 1))
+    known = np.unique(np.flatnonzero(~np.isnan(history)) % WEEK)
     indicators = np.equal.outer(np.arange(days) % WEEK, known)
     return np.where(indicators.any(axis=1, keepdims=True), indicators, 1 / len(known))
 
 
-def _filter(columns: np.ndarray):
-    """Track the level of every column under every drift, summing products of the surprises."""
+class _State(NamedTuple):
+    """What the filter knows between two days, with one entry per drift."""
+
+    products: np.ndarray
+    log_spread: np.ndarray
+    levels: np.ndarray
+    variance: np.ndarray
+
+
+def _filter(columns: np.ndarray) -> Iterator[_State]:
+    """Track the level of every column under every drift, summing products of the surprises.
+
+    Gives the state before each day, and then that after the last.
+    """
     width = columns.shape[1]
     levels, products = np.zeros((len(_DRIFTS), width)), np.zeros((len(_DRIFTS), width, width))
     variance, log_spread = np.zeros((2, len(_DRIFTS)))
     for values in columns:
-        variance += _DRIFTS
+        yield _State(products, log_spread, levels, variance)
+        variance = variance + _DRIFTS
         if np.isnan(values[-1]):
             continue
         spread, surprise = variance + 1, values - levels
-        products += np.einsum("k,ki,kj->kij", 1 / spread, surprise, surprise)
-        log_spread += np.log(spread)
-        variance /= spread
-        levels += variance[:, None] * surprise
-    return products, log_spread, levels, variance
+        products = products + np.einsum("k,ki,kj->kij", 1 / spread, surprise, surprise)
+        log_spread, variance = log_spread + np.log(spread), variance / spread
+        levels = levels + variance[:, None] * surprise
+    yield _State(products, log_spread, levels, variance)
+
+
+def _posterior(last: _State, observations: int) -> tuple[Regressions, np.ndarray]:
+    """Each drift's regression, and its posterior probability."""
+    fits = Regressions(last.products, observations)
+    log_posterior = fits.log_evidence - 0.5 * last.log_spread
+    posterior = np.exp(log_posterior - log_posterior.max())
+    return fits, posterior / posterior.sum()

@@ -98,7 +98,8 @@ def pointwise(days: DataFrame, by: Sequence[str], seed: int, draws: int = DRAWS)
 
     ``sum_low`` and ``sum_high`` say how far the counterfactual total up to that day may stray, and
     ``p_value`` how rarely it strays as far as the actual one. They come from whole paths, because
-    the errors of nearby days are correlated.
+    the errors of nearby days are correlated. ``weekly_season`` is false where the pre-period had
+    too few values to learn one, so that the counterfactual is flat.
     """
 
     def run(study: Task) -> Columns:
@@ -106,18 +107,14 @@ def pointwise(days: DataFrame, by: Sequence[str], seed: int, draws: int = DRAWS)
         history, actual = study.values[: study.pre_days], study.values[-study.post_days :]
         horizon = len(study.values) - study.pre_days
         predicted, paths = local_level.counterfactual(history, horizon, draws, rng)
-        return _compared(actual, predicted[-study.post_days :], paths[-study.post_days :])
+        compared = _compared(actual, predicted[-study.post_days :], paths[-study.post_days :])
+        is_seasonal = np.full(study.post_days, local_level.has_weekly_season(history))
+        return {**compared, "weekly_season": is_seasonal}
 
-    event_date = F.col("event_date")
-    studies = days.groupBy(*by, "post_start").agg(
-        F.sort_array(F.collect_list(F.struct(event_date, "value")))["value"].alias("values"),
-        F.count_if(event_date <= F.col("pre_end")).alias("pre_days"),
-        F.count_if(event_date >= F.col("post_start")).alias("post_days"),
-        derived_seed(seed, *by).alias("seed"),
-    )
+    studies = _packed(days, by, seed)
     returns = (
         "day int, actual double, predicted double, predicted_low double, predicted_high double, "
-        "sum_low double, sum_high double, p_value double"
+        "sum_low double, sum_high double, p_value double, weekly_season boolean"
     )
     effect = F.col("actual") - F.col("predicted")
     return map_tasks(studies, [*by, "post_start"], run, returns).withColumns(
@@ -129,6 +126,30 @@ def pointwise(days: DataFrame, by: Sequence[str], seed: int, draws: int = DRAWS)
     )
 
 
+def pre_period_fit(days: DataFrame, by: Sequence[str], seed: int, draws: int = DRAWS) -> DataFrame:
+    """Each pre-period day beside the model's prediction of it from the days before."""
+
+    def run(study: Task) -> Columns:
+        history = study.values[: study.pre_days]
+        fitted, paths = local_level.one_day_ahead(history, draws, np.random.default_rng(study.seed))
+        low, high = fitted + _interval(paths - fitted[:, None])
+        columns = {"actual": history, "fitted": fitted, "fitted_low": low, "fitted_high": high}
+        return {"day": np.arange(len(history)), **columns}
+
+    returns = "day int, actual double, fitted double, fitted_low double, fitted_high double"
+    actual = F.col("actual")
+    return map_tasks(_packed(days, by, seed), [*by, "first_date"], run, returns).select(
+        *by,
+        F.date_add("first_date", "day").alias("event_date"),
+        actual,
+        "fitted",
+        "fitted_low",
+        "fitted_high",
+        (actual - F.col("fitted")).alias("residual"),
+        actual.between(F.col("fitted_low"), F.col("fitted_high")).alias("inside"),
+    )
+
+
 def summary(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each study's total, average and relative effect, with a 95% interval and a p-value."""
     actual, days = F.sum("actual"), F.count("actual")
@@ -147,6 +168,33 @@ def summary(points: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def conclusions(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each study's effect per day and as a share of the counterfactual, with 95% intervals."""
+    days, predicted = F.col("post_days"), F.col("predicted_sum")
+    effects = ("effect", "effect_low", "effect_high")
+    excludes_zero = (F.col("effect_low") > 0) | (F.col("effect_high") < 0)
+    return summary(points, by).select(
+        *by,
+        days,
+        F.try_divide("actual_sum", days).alias("avg_actual"),
+        F.try_divide(predicted, days).alias("avg_predicted"),
+        *(F.try_divide(name, days).alias(f"avg_{name}") for name in effects),
+        *(F.when(predicted > 0, F.col(name) / predicted).alias(f"rel_{name}") for name in effects),
+        F.coalesce(excludes_zero, F.lit(False)).alias("significant"),
+    )
+
+
+def _packed(days: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+    event_date = F.col("event_date")
+    return days.groupBy(*by, "post_start").agg(
+        F.sort_array(F.collect_list(F.struct(event_date, "value")))["value"].alias("values"),
+        F.min(event_date).alias("first_date"),
+        F.count_if(event_date <= F.col("pre_end")).alias("pre_days"),
+        F.count_if(event_date >= F.col("post_start")).alias("post_days"),
+        derived_seed(seed, *by).alias("seed"),
+    )
+
+
 def _compared(actual: np.ndarray, predicted: np.ndarray, paths: np.ndarray) -> Columns:
     judged = ~np.isnan(actual)
     strays = paths - predicted[:, None]

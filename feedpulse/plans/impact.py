@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -21,6 +22,8 @@ __all__ = [
     "daily_metric_series",
     "impact_pointwise",
     "campaign_impact_study",
+    "impact_effect_intervals",
+    "impact_pre_period_fit",
     "impact_placebo_check",
     "impact_by_segment",
 ]
@@ -35,6 +38,9 @@ _DAILY = (
     "effect",
     "cumulative_effect",
 )
+_STUDY = ["study", "metric"]
+
+_log = logging.getLogger(__name__)
 
 
 def daily_metric_series(
@@ -69,13 +75,36 @@ def campaign_impact_study(
     """Estimate a campaign's short- and long-term effect on daily posts, CTR and actions.
 
     Without ``studies``, those in ``campaign_periods`` are run. A long-term study leaves a gap
-    between its periods. Stores each study's days in ``impact_by_day``.
+    between its periods. Stores each study's days in ``impact_by_day``, where ``weekly_season``
+    tells whether the pre-period had values enough to learn one.
     """
-    points = materialize(_judged_days(spark, data_dir, studies, seed))
-    daily = points.select(*_DAILY)
+    points = _judged_days(spark, data_dir, studies, seed)
+    daily = points.select(*_DAILY, "weekly_season")
     path = f"{output_folder(spark, output_dir)}/impact_by_day"
     SnapshotTable(spark, path, daily.schema.toDDL()).publish(daily)
-    return impact.summary(points, ["study", "metric"])
+    return impact.summary(points, _STUDY)
+
+
+def impact_effect_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    studies: Sequence[impact.Study] | None = None,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """State each study's conclusion: the average daily and the relative effect, with intervals."""
+    return impact.conclusions(_judged_days(spark, data_dir, studies, seed), _STUDY)
+
+
+def impact_pre_period_fit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    studies: Sequence[impact.Study] | None = None,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """Show day by day how well each study's model tracked its metric before the campaign."""
+    return impact.pre_period_fit(_study_days(spark, data_dir, studies), _STUDY, seed).drop("metric")
 
 
 def impact_placebo_check(
@@ -125,10 +154,18 @@ def impact_by_segment(
 
 def _judged_days(
     spark: SparkSession, data_dir: str, studies: Sequence[impact.Study] | None, seed: int
+) -> DataFrame:
+    points = materialize(impact.pointwise(_study_days(spark, data_dir, studies), _STUDY, seed))
+    if flat := points.where(~F.col("weekly_season")).orderBy("study").first():
+        _log.warning("study %r has too few values before the campaign to learn a week", flat.study)
+    return points
+
+
+def _study_days(
+    spark: SparkSession, data_dir: str, studies: Sequence[impact.Study] | None
 ) -> DataFrame:
     if studies is None:
         periods = read_table(spark, data_dir, CAMPAIGN_PERIODS)
     else:
         periods = impact.periods_table(spark, studies)
-    days = impact.study_days(read_feed(spark, data_dir), periods)
-    return impact.pointwise(days, ["study", "metric"], seed)
+    return impact.study_days(read_feed(spark, data_dir), periods)

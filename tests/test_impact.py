@@ -10,6 +10,7 @@ from feedpulse.models import local_level
 from feedpulse.operators import impact as operators
 from feedpulse.periods import DateRange
 from feedpulse.plans import defaults, impact, impact_sql
+from tests.builders import deliver, feed_row
 from tests.compare import assert_same, run_sql, to_pandas
 
 START = date(2023, 7, 3)
@@ -88,7 +89,8 @@ def test_the_study_sums_up_the_days_that_it_stores(spark, request, outputs, tabl
     data_dir = request.getfixturevalue(tables)
     study = to_pandas(impact.campaign_impact_study(spark, data_dir, output_dir=str(outputs)))
     stored = spark.read.parquet(str(outputs / "impact_by_day" / "version=1"))
-    assert_same(stored, impact.impact_pointwise(spark, data_dir))
+    seasonal = stored.where("weekly_season").drop("weekly_season")
+    assert_same(seasonal, impact.impact_pointwise(spark, data_dir))
     days = to_pandas(stored)
     assert days.predicted.between(days.predicted_low, days.predicted_high).all()
     assert study.effect.to_numpy() == pytest.approx(days.groupby("study").effect.sum().to_numpy())
@@ -118,3 +120,39 @@ def test_segments_get_their_true_totals_and_the_large_ones_show_the_campaign(spa
     assert_same(effects.select(["segment", "actual_sum"]), run_sql(statement, sample_dir))
     large = to_pandas(effects).set_index("segment").loc[["os=Android", "source=organic"]]
     assert (large.effect_low > 0).all() and (large.rel_effect > 0.5).all()
+
+
+def test_conclusions_restate_a_study_per_day_and_in_shares(spark, sample_dir):
+    totals = to_pandas(impact.campaign_impact_study(spark, sample_dir))
+    stated = to_pandas(impact.impact_effect_intervals(spark, sample_dir))
+    for name in ("effect", "effect_low", "effect_high"):
+        np.testing.assert_allclose(stated[f"avg_{name}"] * totals.post_days, totals[name])
+        np.testing.assert_allclose(stated[f"rel_{name}"] * totals.predicted_sum, totals[name])
+    assert stated.significant.equals((totals.effect_low > 0) | (totals.effect_high < 0))
+
+
+def test_a_pre_period_day_is_predicted_once_its_weekday_has_been_seen():
+    rng = np.random.default_rng(5)
+    history = np.resize(WEEKLY[:7], 300) + rng.normal(0, 2, 300) + rng.normal(0, 0.5, 300).cumsum()
+    history[[2, 50]] = np.nan
+    fitted, paths = local_level.one_day_ahead(history, 4000, rng)
+    assert np.flatnonzero(np.isnan(fitted)).tolist() == [*range(7), 9]
+    low, high = np.quantile(paths[60:], [0.025, 0.975], axis=1)
+    assert ((low <= history[60:]) & (history[60:] <= high)).mean() == pytest.approx(0.95, abs=0.03)
+    assert np.abs(history - fitted)[60:].mean() < np.abs(history[67:] - history[60:-7]).mean()
+
+
+def test_the_pre_period_fit_tracks_every_study(spark, sample_dir):
+    for _, days in to_pandas(impact.impact_pre_period_fit(spark, sample_dir)).groupby("study"):
+        assert days.fitted[:7].isna().all() and days.inside[7:].mean() >= 0.8
+        assert days.residual.abs().mean() <= 1.2 * days.actual.diff(7).abs().mean()
+
+
+def test_a_season_that_could_not_be_learned_is_reported(spark, inputs, outputs, caplog):
+    data_dir = deliver(inputs, feed_actions=[feed_row(1, f"2023-07-0{day}") for day in (3, 4, 5)])
+    periods = "2023-07-03..2023-08-12,2023-08-13"
+    studies = [operators.Study.parse(f"{name},{name},{periods}") for name in ("ctr", "actions")]
+    impact.campaign_impact_study(spark, data_dir, studies=studies, output_dir=str(outputs))
+    stored = spark.read.parquet(str(outputs / "impact_by_day")).select("study", "weekly_season")
+    assert dict(stored.collect()) == {"ctr": False, "actions": True}
+    assert "study 'ctr' has too few values" in caplog.text
