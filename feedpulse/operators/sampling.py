@@ -18,6 +18,7 @@ from feedpulse.tasks import Columns, Task, map_tasks
 # An A/A check makes this many tests, each on at most this many users per arm.
 RUNS = 10_000
 MAX_SAMPLE = 500
+MAX_PAIRED_ARMS = 1000
 
 PAIR = ("arm_a", "arm_b")
 
@@ -32,16 +33,17 @@ def sample_arms(users: DataFrame, seed: int, size: int | None = None) -> DataFra
     """
     users = materialize(users)
     arms = materialize(users.groupBy("exp_group").agg(F.count("*").alias("units")))
-    count, smallest = arms.agg(F.count("*"), F.min(F.struct("units", "exp_group"))).first()
+    wanted = _third_of(F.col("units")) if size is None else F.lit(size)
+    least = F.min(F.struct("units", "exp_group"))
+    count, smallest, due = arms.agg(F.count("*"), least, total(wanted)).first()
     if size is not None and count and smallest.units < size:
         raise ValueError(
             f"cannot draw {size} users from arm {smallest.exp_group}, which has {smallest.units}"
         )
-    wanted = _third_of(F.col("units")) if size is None else F.lit(size)
     # Fewer than the wanted number of hashes fall under this cut with a chance below 1e-20.
     cut = (wanted + 10 * F.sqrt(wanted) + 100) / F.col("units")
     by_hash = Window.partitionBy("exp_group").orderBy("draw", "user_id")
-    return (
+    sample = materialize(
         users.join(broadcast_if_small(arms, count), "exp_group")
         .withColumn("draw", uniform(seed, "exp_group", "user_id"))
         .where(F.col("draw") <= cut)
@@ -49,6 +51,9 @@ def sample_arms(users: DataFrame, seed: int, size: int | None = None) -> DataFra
         .where(F.col("place") <= wanted)
         .select(*users.columns)
     )
+    if (drawn := sample.count()) != due:
+        raise RuntimeError(f"seed {seed} drew only {drawn} of {due} users; choose another")
+    return sample
 
 
 def ctr_tally(users: DataFrame) -> DataFrame:
@@ -76,6 +81,8 @@ def one_pair(tally: DataFrame, arm_a: int, arm_b: int, sample_size: int | None =
 def every_pair(tally: DataFrame, sample_size: int | None = None) -> DataFrame:
     """``one_pair`` for every two arms that have at least two users each."""
     arms = tally.groupBy("exp_group").agg(*totals("units")).where(F.col("units") >= 2)
+    if (count := arms.count()) > MAX_PAIRED_ARMS:
+        raise ValueError(f"{count} arms are too many to pair off; the most is {MAX_PAIRED_ARMS}")
     in_order = arms.agg(F.sort_array(F.collect_list(F.struct("exp_group", "units"))).alias("arms"))
     pairs = (
         in_order.select("arms", F.posexplode("arms").alias("position", "a"))

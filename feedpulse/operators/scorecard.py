@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from statistics import NormalDist
 
 from pyspark.sql import DataFrame
@@ -34,11 +35,12 @@ def welch_tests(units: DataFrame) -> DataFrame:
     return welch_test(_by_method(units), "value", _TEST)
 
 
-def sensitivity(units: DataFrame, power: float) -> DataFrame:
+def sensitivity(units: DataFrame, plans: Plans, power: float) -> DataFrame:
     """Each Welch method's estimate of the CTR gap, and the least gap it finds with that power.
 
     Linearized likes become a CTR through the treated arm's views per unit, which puts all methods
-    on one scale. ``detectable_gap`` uses the normal approximation.
+    on one scale. ``detectable_gap`` uses the normal approximation, and is null for a plan with too
+    few units to tell.
     """
     linearized = F.col("method") == "linearized_welch"
     treated_views = F.avg(F.when(~F.col("is_control"), F.col("views")))
@@ -46,11 +48,14 @@ def sensitivity(units: DataFrame, power: float) -> DataFrame:
     moments = _by_method(units).groupBy(*_TEST).agg(*side_moments("value"), scale)
     error = F.sqrt(F.try_divide("var_a", "n_a") + F.try_divide("var_b", "n_b"))
     errors_needed = NormalDist().inv_cdf(1 - ALPHA / 2) + NormalDist().inv_cdf(power)
-    return moments.select(
+    gaps = moments.select(
         *_TEST,
+        "n_a",
+        "n_b",
         F.try_divide(F.col("mean_a") - F.col("mean_b"), "scale").alias("ctr_gap"),
         F.try_divide(error, "scale").alias("standard_error"),
     ).withColumn("detectable_gap", errors_needed * F.col("standard_error"))
+    return _for_every_plan(gaps, plans, WELCH_METHODS)
 
 
 def rank_tests(units: DataFrame) -> DataFrame:
@@ -69,9 +74,13 @@ def scorecard(units: DataFrame, plans: Plans) -> DataFrame:
         welch_tests(units).withColumnRenamed("t", "statistic"),
         rank_tests(units).withColumnRenamed("u", "statistic"),
     ).select(*_TEST, "n_a", "n_b", "statistic", "p_value")
-    methods = F.explode(F.lit([*WELCH_METHODS, *RANK_METHODS])).alias("method")
-    every = plans.table.select("experiment", methods).join(tests, _TEST, "left")
-    return every.fillna(0, subset=["n_a", "n_b"]).withColumn("significant", is_significant())
+    every = _for_every_plan(tests, plans, [*WELCH_METHODS, *RANK_METHODS])
+    return every.withColumn("significant", is_significant())
+
+
+def _for_every_plan(tests: DataFrame, plans: Plans, methods: Iterable[str]) -> DataFrame:
+    every = plans.table.select("experiment", F.explode(F.lit(list(methods))).alias("method"))
+    return every.join(tests, _TEST, "left").fillna(0, subset=["n_a", "n_b"])
 
 
 def _by_method(units: DataFrame) -> DataFrame:

@@ -146,8 +146,8 @@ def ab_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_sensitivity(spark: SparkSession, data_dir: str, *, power: float = 0.8) -> DataFrame:
     """Tell no effect from too few users: the least CTR gap that each Welch method could find."""
-    _, rows = _read_unit_metrics(spark, data_dir)
-    return scorecard.sensitivity(rows, power)
+    plans, rows = _read_unit_metrics(spark, data_dir)
+    return scorecard.sensitivity(rows, plans, power)
 
 
 def ab_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -194,14 +194,17 @@ SENSITIVITY = f"""{_UNITS},
 per_method AS (
     SELECT experiment, is_a,
            unnest(['welch', 'smoothed_welch', 'linearized_welch']) AS method,
+           unnest([ctr, smoothed_ctr, linearized_likes]) AS unscaled,
            unnest([ctr, smoothed_ctr, linearized_likes / nullif(treated_views, 0)]) AS x
-    FROM (
+    FROM plans LEFT JOIN (
         SELECT *, avg(views) FILTER (exp_group <> control_arm) OVER (PARTITION BY experiment)
             AS treated_views
         FROM measured
-    )
+    ) USING (experiment)
 )
-SELECT experiment, method, avg(x) FILTER (is_a) - avg(x) FILTER (NOT is_a) AS ctr_gap,
+SELECT experiment, method,
+       count(unscaled) FILTER (is_a) AS n_a, count(unscaled) FILTER (NOT is_a) AS n_b,
+       avg(x) FILTER (is_a) - avg(x) FILTER (NOT is_a) AS ctr_gap,
        sqrt(var_samp(x) FILTER (is_a) / count(x) FILTER (is_a)
             + var_samp(x) FILTER (NOT is_a) / count(x) FILTER (NOT is_a)) AS standard_error,
        {_ERRORS_NEEDED} * standard_error AS detectable_gap

@@ -38,6 +38,18 @@ def test_a_sample_larger_than_an_arm_is_refused(spark, sample_dir):
         studies.aa_split_check(spark, sample_dir, sample_size=5000)
 
 
+def test_a_sample_that_comes_out_short_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "uniform", lambda *keys: F.lit(0.9))
+    with pytest.raises(RuntimeError, match="drew only 0 of 5 users"):
+        sampling.sample_arms(users_with(spark, range(1000)), seed=1, size=5)
+
+
+def test_too_many_arms_are_not_paired_off(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "MAX_PAIRED_ARMS", 2)
+    with pytest.raises(ValueError, match="3 arms are too many"):
+        sampling.every_pair(sampling.ctr_tally(users_with(spark, *[range(2)] * 3)))
+
+
 @pytest.mark.parametrize("values_per_block", [250_000, 10])
 def test_sample_means_vary_as_without_replacement(spark, monkeypatch, values_per_block):
     monkeypatch.setattr(sampling, "_VALUES_PER_BLOCK", values_per_block)
