@@ -18,6 +18,7 @@ from feedpulse.plans import (
     audience,
     backtests,
     cube,
+    delivery,
     experiments,
     forecasts,
     impact,
@@ -33,6 +34,7 @@ _AREAS = (
     audience,
     cube,
     reports,
+    delivery,
     experiments,
     studies,
     alerts,
@@ -62,7 +64,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build_parser(now: datetime) -> argparse.ArgumentParser:
     """The parser. Here alone, the run date and the poll time default to the clock."""
-    clock = {"run_date": now.date(), "poll_time": now, "run_times": (now,)}
+    clock = {"run_date": now.date(), "poll_time": now, "check_time": now, "run_times": (now,)}
     parser = argparse.ArgumentParser(prog="feedpulse", description="Product analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():

@@ -16,6 +16,7 @@ NIGHTLY_RUNS = (datetime(2023, 9, 4, 23), datetime(2023, 9, 5, 23), datetime(202
 
 DELIVERY_CUTOFF = datetime(2023, 9, 1)
 DELIVERIES = (Delivery(until=DELIVERY_CUTOFF), Delivery(since=DELIVERY_CUTOFF))
+DELIVERY_RUN_DATE = date(2023, 9, 10)
 
 AA_WEEK = DateRange(date(2023, 7, 23), date(2023, 7, 29))
 AB_WEEK = DateRange(date(2023, 7, 30), date(2023, 8, 5))

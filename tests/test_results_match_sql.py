@@ -13,6 +13,8 @@ from feedpulse.plans import (
     backtests_sql,
     cube,
     cube_sql,
+    delivery,
+    delivery_sql,
     experiments,
     experiments_sql,
     forecasts,
@@ -37,6 +39,7 @@ STATEMENTS = {
     audience.dau_by_product: audience_sql.DAU_BY_PRODUCT,
     audience.dau_by_source: audience_sql.DAU_BY_SOURCE,
     audience.new_users_daily: audience_sql.NEW_AND_TOTAL_USERS,
+    audience.cohort_retention: audience_sql.COHORT_RETENTION,
     audience.first_seen_upsert: audience_sql.FIRST_SEEN,
     audience.user_profile_variants: audience_sql.PROFILE_VARIANTS,
     audience.user_profile_upsert: audience_sql.LATEST_PROFILES,
@@ -48,6 +51,7 @@ STATEMENTS = {
     cube.daily_cube_late_repair: cube_sql.REPAIRED_CELLS,
     reports.feed_report: reports_sql.FEED_REPORT,
     reports.app_report: reports_sql.APP_REPORT,
+    delivery.delivery_to_report: delivery_sql.RESTATED_KPIS,
     reports.report_chart_series: reports_sql.CHART_SERIES,
     reports.daily_feed_metrics: reports_sql.DAILY_FEED_METRICS,
     reports.kpi_week_over_week: reports_sql.KPI_WEEK_OVER_WEEK,
@@ -95,6 +99,7 @@ EVEN_IN_SILENCE = [
     reports.app_report,
     reports.report_chart_series,
     experiments.ab_scorecard,
+    experiments.ab_sensitivity,
     experiments.ab_day_by_day,
     studies.ab_linearized_study,
     alerts.alert_poll,
