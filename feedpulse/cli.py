@@ -44,30 +44,30 @@ _AREAS = (
     live,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(area, name) for area in _AREAS for name in area.__all__
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
+JOBS: Jobs = {name: getattr(area, name) for area in _AREAS for name in area.__all__}
 
-def main(argv: Sequence[str] | None = None) -> None:
+
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name, and save or show its result."""
-    options = vars(build_parser(datetime.now(timezone.utc)).parse_args(argv))
+    options = vars(build_parser(datetime.now(timezone.utc), jobs).parse_args(argv))
     name, save_to, show = options.pop("job"), options.pop("save_to"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("feedpulse").setLevel(logging.INFO)
-    result = JOBS[name](build_session(f"feedpulse {name}"), **options)
+    result = jobs[name](build_session(f"feedpulse {name}"), **options)
     if save_to:
         result.write.parquet(save_to)
     elif show:
         result.show(show, truncate=60)
 
 
-def build_parser(now: datetime) -> argparse.ArgumentParser:
+def build_parser(now: datetime, jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """The parser. Here alone, the run date and the poll time default to the clock."""
     clock = {"run_date": now.date(), "poll_time": now, "check_time": now, "run_times": (now,)}
     parser = argparse.ArgumentParser(prog="feedpulse", description="Product analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
