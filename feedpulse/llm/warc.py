@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from itertools import chain
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedpulse.execution import broadcast_if_small, materialize
+from feedpulse.execution import materialize, measured
 from feedpulse.llm import warc_format
 from feedpulse.llm.files import new_folder, open_file, publish
 from feedpulse.llm.frames import salted_lookup
@@ -101,7 +101,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for address in (unquote(path) for batch in batches for path in batch["path"].to_pylist()):
+        for address in (path for batch in batches for path in batch["path"].to_pylist()):
             for row in _read_file(address):
                 rows.append(row if payloads else {**row, "payload": None})
                 size += len(rows[-1]["payload"] or b"")
@@ -130,8 +130,7 @@ def _revisits(pages: DataFrame) -> DataFrame:
     )
     copies = salted_lookup(slim, shared.where(F.col("copies") > 1), ["content"], "page_id")
     later = copies.where(F.col("page_id") > F.col("original.page_id"))
-    revisits = materialize(later.select("page_id", "content", "original").distinct())
-    return broadcast_if_small(revisits, revisits.count())
+    return measured(later.select("page_id", "content", "original").distinct())
 
 
 def _file_record(folder: str, name: str, date: str) -> bytes:

@@ -50,7 +50,7 @@ def record(kind, name, *others, block=b"", **fields):
 
 
 def test_every_page_comes_back_whole_through_its_capture(spark, tmp_path):
-    folder = str(tmp_path / "an archive 100%")
+    folder = str(tmp_path / "an archive %20")
     manifest = warc.write_warc(pages(spark, PAGES).repartition(3), folder)
     captures = resolve_revisits(assemble_captures(warc.read_warc(spark, folder)))
     rows = captures.withColumn("page_id", warc.page_id("metadata")).orderBy("page_id").collect()
