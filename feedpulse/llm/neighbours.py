@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedpulse.execution import broadcast_if_small, materialize
+from feedpulse.execution import materialize, measured
 from feedpulse.llm.batches import ranges, run_offsets
 from feedpulse.llm.frames import require_positive
 
@@ -197,18 +197,13 @@ def _in_blocks(vectors: DataFrame, block_rows: int, name: str) -> DataFrame:
     ).select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimensions"))
     blocks = usable.groupBy("dimensions").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
-    return _with_per_length(usable, blocks).withColumn(name, block).drop("blocks")
+    return usable.join(measured(blocks), "dimensions").withColumn(name, block).drop("blocks")
 
 
 def _for_each_block(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
     """A copy of each row for every block ``name`` that ``other`` has for vectors of its length."""
-    last = other.groupBy("dimensions").agg(F.max(name).alias(name))
-    return _with_per_length(rows, last).withColumn(name, F.explode(F.sequence(F.lit(0), name)))
-
-
-def _with_per_length(rows: DataFrame, per_length: DataFrame) -> DataFrame:
-    per_length = materialize(per_length)
-    return rows.join(broadcast_if_small(per_length, per_length.count()), "dimensions")
+    last = measured(other.groupBy("dimensions").agg(F.max(name).alias(name)))
+    return rows.join(last, "dimensions").withColumn(name, F.explode(F.sequence(F.lit(0), name)))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
