@@ -10,17 +10,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from feedpulse.llm.batches import cut_bytes, flatten_bytes, offsets_of, ranges
+from feedpulse.llm.batches import cut_bytes, flatten_bytes, offsets_of
 
 # How a ``token_ids`` column holds ids: little-endian unsigned 32-bit integers, end to end.
 TOKEN_ID = np.dtype("<u4")
 END_ID = 2
-ENCODE_BYTES = 2**22
+ENCODE_BYTES = 2**20
 
-_MEMO_BYTES = 2**24
+_MEMO_WORDS = 2**20
+_LONGEST_MEMO_WORD = 32
 _WORDS_PER_STRING = 64
 _STRINGS_PER_CALL = 256
 # The first bytes of every character that Unicode counts as white space.
@@ -40,6 +42,8 @@ def shared_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Cal
         # A worker keeps a broadcast value between tasks, and with it the words already encoded.
         state = shared.value
         if "encoder" not in state:
+            # Spark already gives every core a task.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["encoder"] = Encoder(state["definition"], end_id)
         return state["encoder"]
 
@@ -72,9 +76,7 @@ class Encoder:
             self._starts_word[content[0]] = False
             self._token_bytes[token["id"]] = len(content)
 
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = np.empty(0, TOKEN_ID)
-        self._word_offsets = np.zeros(1, np.int64)
+        self._memo: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that separate them."""
@@ -95,39 +97,37 @@ class Encoder:
         is_cut = self._word_starts(data)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = self._memorize(cut_bytes(data, cuts))
-        starts = self._word_offsets[words]
-        lengths = self._word_offsets[words + 1] - starts
-        ids = self._word_ids[ranges(starts, lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
+        words = cut_bytes(data, cuts).dictionary_encode()
+        ids, offsets = flatten_bytes(self._recall(words.dictionary).take(words.indices))
+        return ids.view(TOKEN_ID), offsets[np.searchsorted(cuts, text_offsets)] // TOKEN_ID.itemsize
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         is_start = np.zeros(len(data) + 1, bool)
         is_start[:-2] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
         return is_start
 
-    def _memorize(self, words: pa.Array) -> np.ndarray:
-        """Encode the words not met before, and give every word's place in the memo."""
-        while self._words.nbytes > _MEMO_BYTES:
-            # Common words were met early, so it is the rare ones that are forgotten.
-            self._words = self._words[: len(self._words) * 3 // 4]
-            self._word_offsets = self._word_offsets[: len(self._words) + 1]
-            self._word_ids = self._word_ids[: self._word_offsets[-1]]
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-
-        # New words go to the library many to a string, and their ids are parted by byte counts.
-        data, offsets = flatten_bytes(numbered.dictionary[known:])
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """Each word's ids as bytes. Common words are met early, so a full memo takes no more."""
+        known = pa.array(list(map(self._memo.get, _as_bytes(distinct))), pa.large_binary())
+        words = distinct.filter(known.is_null())
+        encoded = self._encode_words(words)
+        if len(self._memo) < _MEMO_WORDS:
+            pairs = zip(_as_bytes(words), _as_bytes(encoded))
+            self._memo.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_MEMO_WORD)
+        return pc.replace_with_mask(known, known.is_null(), encoded)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words go to the library many to a string, and their ids are parted by byte counts."""
+        data, offsets = flatten_bytes(words)
         starts_string = ~self._word_starts(data)[offsets]
         starts_string[:-1] |= np.diff(offsets) == 1
         starts_string[::_WORDS_PER_STRING] = True
         ids, _ = self._encode_whole(cut_bytes(data, offsets[starts_string]))
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
+        return cut_bytes(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
-        self._words = numbered.dictionary
-        self._word_offsets = np.concatenate([self._word_offsets, len(self._word_ids) + ends])
-        self._word_ids = np.concatenate([self._word_ids, ids])
-        return numbered.indices.to_numpy()[known:]
+
+def _as_bytes(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
 
 
 def _splits_before_words(settings: dict) -> bool:

@@ -53,8 +53,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert encode_all(ENCODER, texts) == list(map(ids_of, texts))
 
 
-def test_a_full_memo_forgets_words_and_stays_right(monkeypatch, small_dir):
-    monkeypatch.setattr(tokens, "_MEMO_BYTES", 5000)
+def test_words_beyond_a_full_memo_are_still_encoded(monkeypatch, small_dir):
+    monkeypatch.setattr(tokens, "_MEMO_WORDS", 0)
     for _, text in stored_documents(small_dir)[:40]:
         assert encode_all(ENCODER, [text]) == [ids_of(text)]
 
