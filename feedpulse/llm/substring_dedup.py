@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from feedpulse.execution import materialize
 from feedpulse.llm.batches import cut_bytes, flatten_bytes, offsets_of, run_offsets
 from feedpulse.llm.frames import require_positive
 from feedpulse.llm.shards import open_shard, ordered_shards
@@ -87,10 +86,11 @@ def remove_repeated_passages(
     def parse(parcels: pa.Table, blocks: pa.Table) -> pa.Table:
         return _parse_shard(open_shard(parcels), blocks, min_words)
 
+    # All three passes over the shards are in one plan, so they share one shuffle of the texts.
     by_shard = shards.groupBy("shard")
     entries = by_shard.applyInArrow(index, from_arrow_schema(_INDEX))
     matches = entries.groupBy("bucket").applyInArrow(_match, from_arrow_schema(_MATCHES))
-    needs = materialize(matches.groupBy("reader").applyInArrow(_needs, "reader int, block long"))
+    needs = matches.groupBy("reader").applyInArrow(_needs, "reader int, block long")
     owner = F.shiftright("block", _BLOCK_BITS).cast("int")
     wanted = needs.select("block").distinct().withColumn("owner", owner).groupBy("owner")
     blocks = by_shard.cogroup(wanted).applyInArrow(cut, from_arrow_schema(_BLOCKS))
