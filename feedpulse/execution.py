@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -25,8 +26,8 @@ def is_local(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    A local session without one gets a temporary folder. On a cluster that folder would exist on
-    one machine only, so there the setting is required.
+    A local session without one gets a temporary folder, which lasts as long as the program. On a
+    cluster that folder would exist on one machine only, so there the setting is required.
     """
     context = spark.sparkContext
     named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -36,7 +37,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedpulse-"))
+        scratch = tempfile.TemporaryDirectory(prefix="feedpulse-", ignore_cleanup_errors=True)
+        atexit.register(scratch.cleanup)
+        context.setCheckpointDir(scratch.name)
     return context.getCheckpointDir()
 
 
