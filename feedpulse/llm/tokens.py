@@ -10,19 +10,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from feedpulse.llm.batches import cut_bytes, flatten_bytes, offsets_of
+from feedpulse.llm.word_memo import WordMemo
 
 # How a ``token_ids`` column holds ids: little-endian unsigned 32-bit integers, end to end.
 TOKEN_ID = np.dtype("<u4")
 END_ID = 2
 ENCODE_BYTES = 2**20
 
-_MEMO_WORDS = 2**20
-_LONGEST_MEMO_WORD = 32
 _WORDS_PER_STRING = 64
 _STRINGS_PER_CALL = 256
 # The first bytes of every character that Unicode counts as white space.
@@ -76,7 +74,7 @@ class Encoder:
             self._starts_word[content[0]] = False
             self._token_bytes[token["id"]] = len(content)
 
-        self._memo: dict[bytes, bytes] = {}
+        self._memo = WordMemo(max(vocabulary.values()))
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets that separate them."""
@@ -98,7 +96,8 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
-        ids, offsets = flatten_bytes(self._recall(words.dictionary).take(words.indices))
+        encoded = self._memo.ids_of(words.dictionary, self._encode_words)
+        ids, offsets = flatten_bytes(encoded.take(words.indices))
         return ids.view(TOKEN_ID), offsets[np.searchsorted(cuts, text_offsets)] // TOKEN_ID.itemsize
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
@@ -106,28 +105,14 @@ class Encoder:
         is_start[:-2] = (data[:-1] == ord(" ")) & self._starts_word[data[1:]]
         return is_start
 
-    def _recall(self, distinct: pa.Array) -> pa.Array:
-        """Each word's ids as bytes. Common words are met early, so a full memo takes no more."""
-        known = pa.array(list(map(self._memo.get, _as_bytes(distinct))), pa.large_binary())
-        words = distinct.filter(known.is_null())
-        encoded = self._encode_words(words)
-        if len(self._memo) < _MEMO_WORDS:
-            pairs = zip(_as_bytes(words), _as_bytes(encoded))
-            self._memo.update(pair for pair in pairs if len(pair[0]) <= _LONGEST_MEMO_WORD)
-        return pc.replace_with_mask(known, known.is_null(), encoded)
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words go to the library many to a string, and their ids are parted by byte counts."""
         data, offsets = flatten_bytes(words)
         starts_string = ~self._word_starts(data)[offsets]
         starts_string[:-1] |= np.diff(offsets) == 1
         starts_string[::_WORDS_PER_STRING] = True
         ids, _ = self._encode_whole(cut_bytes(data, offsets[starts_string]))
-        return cut_bytes(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
-
-
-def _as_bytes(values: pa.Array) -> np.ndarray:
-    return values.to_numpy(zero_copy_only=False)
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
 
 def _splits_before_words(settings: dict) -> bool:

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from feedpulse.llm import jobs, tokens
+from feedpulse.llm import jobs
 from feedpulse.llm.token_files import (
     TokenFile,
     pack_bits,
@@ -53,10 +53,12 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(texts):
     assert encode_all(ENCODER, texts) == list(map(ids_of, texts))
 
 
-def test_words_beyond_a_full_memo_are_still_encoded(monkeypatch, small_dir):
-    monkeypatch.setattr(tokens, "_MEMO_WORDS", 0)
-    for _, text in stored_documents(small_dir)[:40]:
-        assert encode_all(ENCODER, [text]) == [ids_of(text)]
+def test_words_that_share_a_slot_or_overflow_one_are_still_encoded(monkeypatch, small_dir):
+    monkeypatch.setattr("feedpulse.llm.word_memo.SLOTS", 50)
+    encoder = Encoder(VOCABULARY.read_text("utf-8"), 2)
+    awkward = [" " + "a" * 23, " " + "a" * 24, " " + "\x00" * 13, "\x00" * 24]
+    for text in awkward * 2 + [text for _, text in stored_documents(small_dir)[:40]]:
+        assert encode_all(encoder, [text]) == [ids_of(text)]
 
 
 def test_another_kind_of_vocabulary_gets_whole_texts():
@@ -94,7 +96,7 @@ def test_any_range_is_read_from_its_own_blocks():
 
 def test_many_files_read_back_in_id_order(spark, tmp_path):
     rows = ODD_ROWS + [(number, f"document {number} " * (number % 40)) for number in range(300)]
-    folder = str(tmp_path / "a folder 100%")
+    folder = str(tmp_path / "a folder %20")
     manifest = write_token_files(documents(spark, rows), folder, str(VOCABULARY), 2, 9000, 500)
     columns, expected = ("doc_id", "start", "n_tokens", "token_ids"), inventory_of(rows)
     assert manifest.count() > 5
