@@ -4,12 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 4 MB at a time, unless the session has chosen another size.
+
+    A batch is copied several times outside the JVM's heap, so Spark's default of 64 MB costs an
+    executor hundreds. The setting changes no result.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` of the rows that have an id, with null texts made empty."""
+    limit_batches(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     identified = docs.where(F.col("doc_id").isNotNull())
     return identified.select(F.col("doc_id").cast("long"), text.alias("text"))

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from feedpulse.execution import materialize, measured
 from feedpulse.llm import warc_format
 from feedpulse.llm.files import new_folder, open_file, publish
-from feedpulse.llm.frames import salted_lookup
+from feedpulse.llm.frames import limit_batches, salted_lookup
 from feedpulse.llm.warc_format import Record, WarcError, compress_record, format_fields, sha1_base32
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -60,6 +60,7 @@ def write_warc(pages: DataFrame, path: str, captured_at: datetime = EPOCH) -> Da
     folder that already holds anything is refused.
     """
     spark = pages.sparkSession
+    limit_batches(spark)
     folder = new_folder(spark, path)
     in_utc = captured_at.astimezone(timezone.utc) if captured_at.tzinfo else captured_at
     date = in_utc.strftime("%Y-%m-%dT%H:%M:%SZ")
