@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -54,7 +54,7 @@ def open_shard(parcels: pa.Table) -> pa.Table:
 
 
 def _first_ids(docs: DataFrame, shard_bytes: int) -> np.ndarray:
-    """The id at which each shard but the first begins; fewer than ``MAX_SHARDS`` of them.
+    """The id at which each shard but the first begins; at most ``MAX_SHARDS`` of them.
 
     Documents leave marks in proportion to their size, and every so many marks start a shard. In
     a very large corpus the shards grow with the square root of its size, so that what one shard
@@ -64,14 +64,26 @@ def _first_ids(docs: DataFrame, shard_bytes: int) -> np.ndarray:
     expected = (F.octet_length("text") + _ROW_OVERHEAD_BYTES) / bytes_per_mark
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
     repeated = F.array_repeat("doc_id", F.floor(expected + chance).cast("int"))
-    marks = materialize(docs.select(F.explode(repeated).alias("doc_id")).orderBy("doc_id"))
+    marks = materialize(docs.select(F.explode(repeated).alias("doc_id")))
     count = marks.count()
     most_shards = min(MAX_SHARDS, 1 + math.isqrt(int(count * bytes_per_mark)) // 10)
     stride = max(_MARKS_PER_SHARD, parts_for(count, most_shards))
-    chosen = marks.where(F.monotonically_increasing_id() % stride == stride - 1)
+    chosen = _ranked(marks).where(F.col("rank") % stride == 0)
     return np.unique(chosen.toArrow()["doc_id"].to_numpy())
 
 
+def _ranked(marks: DataFrame) -> DataFrame:
+    """Each mark with its ``rank`` by id, from 1. Only the partitions' counts meet in one task."""
+    place = F.monotonically_increasing_id()
+    in_order = materialize(
+        marks.sort("doc_id").withColumns({"part": F.spark_partition_id(), "place": place})
+    )
+    parts = in_order.groupBy("part").agg(F.count("*").alias("count"), F.max("place").alias("last"))
+    shift = F.sum("count").over(Window.orderBy("part")) - F.col("last")
+    shifted = in_order.join(parts.select("part", shift.alias("shift")), "part")
+    return shifted.select("doc_id", (F.col("place") + F.col("shift")).alias("rank"))
+
+
 def _compress(docs: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

@@ -75,7 +75,9 @@ def test_a_corpus_without_windows_is_left_alone(spark, rows):
     assert sorted_rows(result, "doc_id", "text") == identified(rows)
 
 
-def test_shards_are_ordered_and_of_like_size(spark):
+def test_shards_are_ordered_and_of_like_size_however_many_partitions_there_are(spark, configure):
+    configure("spark.sql.shuffle.partitions", "60")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = [(number**3, "x" * 200) for number in range(2000)]
     parcels, count = ordered_shards(documents(spark, rows), shard_bytes=20_000)
     parcels = parcels.toArrow()
