@@ -24,6 +24,8 @@ from feedpulse.llm.frames import id_and_text, parts_for, require_positive, salte
 
 _SLICE_BYTES = 2**24
 _FIRST_CELLS = 16
+# With more buckets than this, a task takes several, one after the other.
+_MAX_TASKS = 2**17
 
 _TALLIES = pa.schema(
     {"digest": pa.binary(), "content": pa.binary(), "keep_id": pa.int64(), "copies": pa.int64()}
@@ -153,7 +155,8 @@ class DigestIndex:
         tallies = id_and_text(docs).mapInArrow(_tally, from_arrow_schema(_TALLIES))
         bucket = F.pmod(F.xxhash64("digest"), F.lit(self.buckets)).cast("int")
         both = stack(self.rows, tallies.withColumns({"bucket": bucket, "is_tally": F.lit(True)}))
-        in_order = both.repartition("bucket").sortWithinPartitions("bucket", "is_tally")
+        tasks = both.repartitionById(min(self.buckets, _MAX_TASKS), "bucket")
+        in_order = tasks.sortWithinPartitions("bucket", "is_tally")
         return in_order.mapInArrow(run, from_arrow_schema(_ROWS))
 
 
