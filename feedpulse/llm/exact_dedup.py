@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedpulse.execution import literal_table, materialize, stack
-from feedpulse.llm.batches import slices_by_text
 from feedpulse.llm.cuckoo import CuckooFilter
 from feedpulse.llm.frames import id_and_text, parts_for, require_positive, salted_lookup
 
-_SLICE_BYTES = 2**24
+_HELD_BYTES = 2**22
 _FIRST_CELLS = 16
 # With more buckets than this, a task takes several, one after the other.
 _MAX_TASKS = 2**17
@@ -40,6 +39,9 @@ def exact_duplicate_groups(docs: DataFrame, bucket_bytes: int = 2**23) -> DataFr
 
     Of equal texts the one with the largest id stays. A repeated row counts in its group's size each
     time, and is ``kept`` each time if it has that id.
+
+    Null and empty texts form one group, and long ones are compared whole. Rows with a null id are
+    left out, other columns are ignored, and no rows give no rows.
     """
     require_positive(bucket_bytes=bucket_bytes)
     docs = id_and_text(docs)
@@ -136,8 +138,8 @@ class DigestIndex:
     ) -> DataFrame:
         """Load each bucket, and stream past it the tallies of the documents that belong there.
 
-        Equal texts are tallied within each batch before the shuffle, and a task holds only distinct
-        texts, so a text with any number of copies does not swell its bucket.
+        Equal texts are tallied within each task before the shuffle, and a bucket holds only
+        distinct texts, so a text with any number of copies does not swell it.
         """
 
         def run(batches: Batches) -> Batches:
@@ -200,13 +202,23 @@ class _Bucket:
 
 
 def _tally(batches: Batches) -> Batches:
+    """Count equal texts. Those that repeat are held back, so a hot one leaves a task only once."""
+
+    def with_digests(tallies: pa.Table) -> Batches:
+        for batch in tallies.to_batches():
+            yield pa.record_batch([_digests(batch["content"]), *batch.columns], _TALLIES)
+
+    held = _TALLIES.empty_table().drop_columns("digest")
     for batch in batches:
-        for some in slices_by_text(batch, _SLICE_BYTES):
-            docs = pa.table({"content": _contents(some["text"]), "id": some["doc_id"]})
-            by_content = docs.group_by("content", use_threads=False)
-            for own in by_content.aggregate([("id", "max"), ("id", "count")]).to_batches():
-                columns = [_digests(own["content"]), own["content"], own["id_max"], own["id_count"]]
-                yield pa.record_batch(columns, _TALLIES)
+        columns = [_contents(batch["text"]), batch["doc_id"], pa.repeat(1, batch.num_rows)]
+        rows = pa.concat_tables([held, pa.table(columns, schema=held.schema)])
+        by_content = rows.group_by("content", use_threads=False)
+        tallies = by_content.aggregate([("keep_id", "max"), ("copies", "sum")])
+        tallies = tallies.rename_columns(held.schema.names)
+        stays = (tallies["copies"].to_numpy() > 1) & (held.nbytes < _HELD_BYTES)
+        held = tallies.filter(stays)
+        yield from with_digests(tallies.filter(~stays))
+    yield from with_digests(held)
 
 
 def _contents(texts: pa.Array) -> pa.Array:

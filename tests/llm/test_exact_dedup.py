@@ -38,7 +38,9 @@ def test_a_filter_grows_forgets_and_rarely_errs():
     assert sum(gone in cuckoo for gone in held[:1500]) <= 2
 
 
-def test_groups_equal_a_plain_grouping(spark):
+def test_groups_equal_a_plain_grouping(spark, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    monkeypatch.setattr("feedpulse.llm.exact_dedup._HELD_BYTES", 60)
     rows = ODD_ROWS + [(n, "Hot" if n % 3 == 0 else f"Text {n % 400}") for n in range(900)]
     rows += [(950, "hOT"), (951, "hot "), (952, "É"), (953, "é")]
     members = {}
