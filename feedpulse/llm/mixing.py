@@ -23,7 +23,7 @@ from feedpulse.llm.frames import parts_for, require_positive
 MAX_SOURCES = 2**16
 MAX_PERIOD = 2**18
 
-ADDED_COLUMNS = ("epoch", "block", "release", "deadline", "slot", "position", "selected")
+ADDED_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "position", "selected")
 
 Source = str | None
 
@@ -40,15 +40,17 @@ def mix_sources(
     """Schedule documents so that every prefix of the mix has each ``source`` at its weight.
 
     The mix is the first ``slots`` blocks. Every row comes back with all its columns and those of
-    ``ADDED_COLUMNS``, which replace any of the same name: its source's ``block`` with that block's
-    ``release``, ``deadline`` and ``slot``, its ``position`` in the mix, and whether it is early
-    enough to be ``selected``. A source that runs out starts another ``epoch``, which adds rows, up
-    to ``max_epochs``; after that its slots stay vacant, and the others keep their proportions.
+    ``ADDED_COLUMNS``, which replace any of the same name: its source's ``weight`` as a share, its
+    ``block`` with that block's ``release``, ``deadline`` and ``slot``, its ``position`` in the mix,
+    and whether it is early enough to be ``selected``. A source that runs out starts another
+    ``epoch``, which adds rows, up to ``max_epochs``; after that its slots stay vacant, and the
+    others keep their proportions.
 
     Null is a source like any other. Rows of a source without a positive weight are not selected and
     have no slot. Rows are shuffled by a hash of ``seed`` and ``doc_id``; those with a null id are
-    left out, and repeated rows each take a position. Shares are exact if whole numbers that sum to
-    at most ``MAX_PERIOD`` can express them, and else are rounded to that resolution.
+    left out, and repeated rows each take a position. Texts are not read, and no rows give no rows.
+    Shares are exact if whole numbers that sum to at most ``MAX_PERIOD`` can express them, and else
+    are rounded to that resolution.
     """
     require_positive(block_docs=block_docs, max_epochs=max_epochs, docs_per_task=docs_per_task)
     shares, sizes = whole_shares(weights), source_sizes(docs)
@@ -82,6 +84,7 @@ def mix_sources(
         .join(schedule, ["source", "turn"], "left")
         .select(
             "given.*",
+            F.zeroifnull(share / period).alias("weight"),
             "epoch",
             "block",
             _div(block * period, share).alias("release"),

@@ -66,6 +66,7 @@ def test_every_prefix_is_on_target_and_small_sources_repeat(spark):
         (None, 3),
     }
     assert {row.rank for row in rows} == {"extra"}
+    assert {row.source: row.weight for row in rows} == {"web": 0.5, "code": 0.3, None: 0.2}
 
 
 def test_the_order_depends_on_the_seed_alone(spark):
