@@ -57,6 +57,9 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     Gives per row its ``doc_id``, the remaining ``text``, ``n_lines`` and ``n_removed`` (neither
     counts blank lines), and the deleted ``runs`` by first and last line number, from 0. Rows that
     share an id are ordered by a hash of their text, and identical rows get identical results.
+
+    A null text comes back empty, and a long one is searched whole. Rows with a null id are left
+    out, other columns are ignored, and no rows give no rows.
     """
     require_positive(min_lines=min_lines)
     docs = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))

@@ -48,6 +48,8 @@ def build_index(
     A code has a bit per dimension, and at least ``min_bits``: short vectors are rotated into a
     larger space, which tightens the bound. Nothing is trained. Rows with a null id, and vectors
     that are null, empty, zero or hold a null or non-finite value, take no part.
+
+    Other columns are ignored, and no rows give an empty index, in which nothing is found.
     """
     require_positive(min_bits=min_bits, block_rows=block_rows)
 

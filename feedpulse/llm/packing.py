@@ -36,6 +36,8 @@ def cut_into_pieces(
     Gives ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``token_ids``. All pieces but a
     document's first are full. An empty or null text is the end id alone, and a repeated row gives
     its pieces again.
+
+    Rows with a null id are left out, other columns are ignored, and no rows give no rows.
     """
     require_positive(capacity=capacity)
     encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id)

@@ -60,7 +60,11 @@ class QualityModel:
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and the ``statistics`` of its text, which alone decide a score."""
+    """Each row's ``doc_id`` and the ``statistics`` of its text, which alone decide a score.
+
+    A null text is measured as the empty one, a long one whole, and a repeated row each time. Rows
+    with a null id are left out, other columns are ignored, and no rows give no rows.
+    """
     return id_and_text(docs).select("doc_id", text_statistics("text").alias("statistics"))
 
 

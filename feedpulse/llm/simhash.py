@@ -34,6 +34,9 @@ def near_duplicate_groups(
     the smallest id in its group. Texts without words have fingerprint zero and link like any other.
     Rows that share an id are grouped each by its own text. No link is ever missed: ``bucket_limit``
     only decides when a bucket is split further.
+
+    A null text has no words, and every shingle of a long one counts. Rows with a null id are left
+    out, other columns are ignored, and no rows give no rows.
     """
     require_positive(shingle_words=shingle_words)
     if not 0 <= max_distance <= MAX_DISTANCE:

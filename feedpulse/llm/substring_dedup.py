@@ -72,6 +72,9 @@ def remove_repeated_passages(
     Rows that share an id each get a result and never count as earlier than one another. Block and
     shard sizes do not change which words go. A collision of two 64-bit window hashes cannot remove
     a word; at worst it hides that one window.
+
+    A null or empty text has no words, and a long one is parsed whole. Rows with a null id are left
+    out, other columns are ignored, and no rows give no rows.
     """
     require_positive(min_words=min_words, block_words=block_words)
     shards, buckets = ordered_shards(docs, shard_bytes)

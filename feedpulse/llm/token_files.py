@@ -62,6 +62,9 @@ def write_token_files(
 
     An empty or null text is the end id alone. Rows that share an id are all written, in the order
     of their texts. A folder that already holds anything is refused.
+
+    A long text is stored whole, in one file. Rows with a null id are left out, other columns are
+    ignored, and no rows give an empty manifest.
     """
     require_positive(ids_per_block=ids_per_block)
     spark = docs.sparkSession

@@ -58,6 +58,8 @@ def write_warc(pages: DataFrame, path: str, captured_at: datetime = EPOCH) -> Da
     Null html is an empty payload, a page without a URL is named ``urn:page:<id>``, and a row with a
     null id is left out. Record ids derive from the row, so a repeated row repeats its records. A
     folder that already holds anything is refused.
+
+    Long pages are stored whole, other columns are ignored, and no rows give an empty manifest.
     """
     spark = pages.sparkSession
     limit_batches(spark)
