@@ -1,7 +1,7 @@
 """Results that rest on one running total per user: new users, and experiment tests.
 
-The state store holds a small row per user, and a micro-batch reads and writes only those of its
-own users. Each one that changes takes its old value out of a tally and puts its new one in. The
+The state store holds every user's totals, and a micro-batch reads and writes only the rows of its
+own users. Each user who changes takes their old value out of a tally and puts the new one in. The
 tallies are whole numbers, so no error builds up, and the results are computed from them.
 """
 
@@ -23,6 +23,9 @@ from feedpulse.operators.significance import welch_test_of_tally
 from feedpulse.sinks.tables import SnapshotTable
 from feedpulse.streaming.runner import Streams
 
+# Up to 32 consecutive ids share a row of state, as every row costs a call into Python.
+_NEIGHBOUR_BITS = 5
+
 
 def count_new_users(streams: Streams, events: DataFrame) -> SnapshotTable:
     """Keep ``new_users`` current; a late, older event moves its user to the earlier date."""
@@ -59,41 +62,46 @@ def monitor_experiments(streams: Streams, feed: DataFrame, plans: Plans) -> Snap
 
 
 def _changes(rows: DataFrame, values: Sequence[str], combine: Callable) -> DataFrame:
-    """Keep the ``min`` or ``sum`` of the last columns, ``values``, per key of all the others.
+    """Keep the ``min`` or ``sum`` of ``values`` per user and value of the columns between them.
 
-    A key whose values change gives its old ones with ``users`` -1 and its new ones with +1.
+    The rows start with ``user_id`` and end with the ``values``. A user whose values change gives
+    the old ones with ``users`` -1 and the new ones with +1.
     """
-    keys = rows.columns[: -len(values)]
-    columns = [*rows.columns, "users"]
+    by = rows.columns[1 : -len(values)]
+    changes = rows.drop("user_id").schema.toNullable().add("users", "long")
 
     def combine_early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Spark does not aggregate ahead of custom state, and one account may fill the log."""
         for batch in batches:
-            by_key = pa.table(batch).group_by(keys, use_threads=False)
-            combined = by_key.aggregate([(name, combine.__name__) for name in values])
-            yield from combined.rename_columns([*keys, *values]).to_batches()
+            by_user = pa.table(batch).group_by(["user_id", *by], use_threads=False)
+            combined = by_user.aggregate([(name, combine.__name__) for name in values])
+            yield from combined.rename_columns(["user_id", *by, *values]).to_batches()
 
     def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> list[pd.DataFrame]:
-        old = [tuple(state.get)] if state.exists else []
-        arrived = (row for frame in frames for row in zip(*(frame[name] for name in values)))
-        new = tuple(int(combine(column)) for column in zip(*old, *arrived))
-        if old == [new]:
+        old = {user: own for user, *own in state.get[0]} if state.exists else {}
+        new = dict(old)
+        for frame in frames:
+            for user, *own in frame[["user_id", *values]].to_numpy().tolist():
+                new[user] = list(map(combine, zip(new[user], own))) if user in new else own
+        if new == old:
             return []
-        state.update(new)
-        moves = [(*key, *new, 1), *((*key, *previous, -1) for previous in old)]
-        return [pd.DataFrame(moves, columns=columns)]
+        state.update(([[user, *own] for user, own in new.items()],))
+        changed = [user for user in new if new[user] != old.get(user)]
+        moves = [(*key[1:], *new[user], 1) for user in changed]
+        moves += [(*key[1:], *old[user], -1) for user in changed if user in old]
+        return [pd.DataFrame(moves, columns=changes.names)]
 
     return (
         rows.mapInArrow(combine_early, rows.schema.toNullable())
-        .groupBy(*keys)
+        .withColumn("neighbours", F.shiftright("user_id", _NEIGHBOUR_BITS))
+        .groupBy("neighbours", *by)
         .applyInPandasWithState(
             update,
-            outputStructType=rows.schema.toNullable().add("users", "long"),
-            stateStructType=rows.select(*values).schema.toNullable(),
+            outputStructType=changes,
+            stateStructType="users array<array<bigint>>",
             outputMode="append",
             timeoutConf=GroupStateTimeout.NoTimeout,
         )
-        .drop("user_id")
     )
 
 
