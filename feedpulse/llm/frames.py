@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedpulse.execution import materialize
+
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -20,12 +23,37 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, "4m")
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """The ``doc_id`` and ``text`` of the rows that have an id, with null texts made empty."""
+def id_and_text(docs: DataFrame, *others: str) -> DataFrame:
+    """``doc_id``, ``text`` and any ``others`` of the rows with an id; null texts become empty."""
     limit_batches(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     identified = docs.where(F.col("doc_id").isNotNull())
-    return identified.select(F.col("doc_id").cast("long"), text.alias("text"))
+    return identified.select(F.col("doc_id").cast("long"), text.alias("text"), *others)
+
+
+def with_stored_order(rows: DataFrame, name: str) -> DataFrame:
+    """Add a column that sorts the rows of a Parquet table into the order they were written in.
+
+    Spark hands out the largest files first, so a sorted table does not read back sorted. Rows that
+    are not those of one Parquet table go by the order of their partitions.
+    """
+    try:
+        stored = rows.metadataColumn("_metadata")
+        path = stored["file_path"]
+        # Part numbers are padded to only five digits, so a longer name is a later one.
+        return rows.withColumn(name, F.struct(F.length(path), path, stored["row_index"]))
+    except AnalysisException:
+        return rows.withColumn(name, F.monotonically_increasing_id())
+
+
+def ranked(rows: DataFrame, *order: str) -> DataFrame:
+    """Add each row's ``rank`` in an order, from 1. Only the partitions' counts meet in one task."""
+    marks = {"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    in_order = materialize(rows.sort(*order).withColumns(marks))
+    parts = in_order.groupBy("_part").agg(F.count("*").alias("rows"), F.max("_place").alias("last"))
+    shift = F.sum("rows").over(Window.orderBy("_part")) - F.col("last")
+    shifted = in_order.join(parts.select("_part", shift.alias("_shift")), "_part")
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias("rank"))
 
 
 def salted_lookup(

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from feedpulse.execution import materialize
 from feedpulse.llm.batches import cut_bytes, offsets_of, ranges, slices_by_text
 from feedpulse.llm.bins import best_fit_decreasing, improve_by_swaps
-from feedpulse.llm.frames import id_and_text, parts_for, require_positive
+from feedpulse.llm.frames import id_and_text, parts_for, ranked, require_positive
 from feedpulse.llm.tokens import ENCODE_BYTES, END_ID, shared_encoder
 
 _PIECES = pa.schema(
@@ -29,7 +30,11 @@ _PLACES = pa.schema({"row": pa.int64(), "sequence_id": pa.int64(), "offset": pa.
 
 
 def cut_into_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = END_ID
+    docs: DataFrame,
+    tokenizer_file: str,
+    capacity: int,
+    end_id: int = END_ID,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Encode each document, append ``end_id``, and cut it only if it exceeds ``capacity``.
 
@@ -37,9 +42,11 @@ def cut_into_pieces(
     document's first are full. An empty or null text is the end id alone, and a repeated row gives
     its pieces again.
 
-    Rows with a null id are left out, other columns are ignored, and no rows give no rows.
+    The columns named in ``keep`` are repeated on each piece, unless a piece has its own of that
+    name; all others are ignored. Rows with a null id are left out, and no rows give no rows.
     """
     require_positive(capacity=capacity)
+    keep = [name for name in keep if name not in ("text", *_PIECES.names)]
     encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,51 +59,59 @@ def cut_into_pieces(
                 ends = offsets[doc + 1] - (counts[doc] - 1 - piece) * capacity
                 cuts = np.concatenate([[0], ends])
                 columns = [some["doc_id"].take(doc), piece, cuts[:-1] - offsets[doc]]
-                yield pa.record_batch([*columns, np.diff(cuts), cut_bytes(ids, cuts)], _PIECES)
+                columns += [np.diff(cuts), cut_bytes(ids, cuts)]
+                kept = some.select(keep).take(doc)
+                yield pa.record_batch(columns + kept.columns, pa.schema([*_PIECES, *kept.schema]))
 
-    readable = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
-    return readable.mapInArrow(cut, from_arrow_schema(_PIECES))
+    readable = id_and_text(docs, *keep).withColumn("text", F.make_valid_utf8("text"))
+    schema = StructType([*from_arrow_schema(_PIECES), *(readable.schema[name] for name in keep)])
+    return readable.mapInArrow(cut, schema)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_task: int = 2**16) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, pieces_per_task: int = 2**16, order_by: str | None = None
+) -> DataFrame:
     """Give each piece a ``sequence_id`` and a gapless ``offset``, using as few sequences as found.
 
     Pieces are dealt at random into groups of about ``pieces_per_task``, so each group has the whole
     corpus's mix of lengths. A group is packed by best fit and then by swaps between its underfull
     sequences. Only lengths reach the search; the result does not depend on the partitioning.
 
+    With ``order_by``, the groups are consecutive stretches of that column's order instead, and a
+    group's sequences are numbered by where their longest pieces stand in it. Read by ascending
+    ``sequence_id``, they follow that order, and no piece strays by as much as ``pieces_per_task``
+    places. Nulls come first, and ties go by ``doc_id`` and ``piece``.
+
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``; any other length
     is an error. All its columns are kept, except earlier ones named ``sequence_id`` or ``offset``.
-    Repeated rows are each given a place.
+    Repeated rows are each given a place, and no rows give no rows.
     """
     require_positive(capacity=capacity, pieces_per_task=pieces_per_task)
     pieces = pieces.drop("sequence_id", "offset")
     numbered = materialize(
         pieces.select(F.struct("*").alias("given"), F.monotonically_increasing_id().alias("row"))
     )
-    fits = F.col("given.length").between(1, capacity)
-    count, fitting = numbered.agg(F.count("*"), F.count_if(fits)).first()
+    order = F.col("given")[order_by] if order_by else F.xxhash64("given.doc_id", "given.piece")
+    slim = materialize(
+        numbered.select("row", "given.doc_id", "given.piece", "given.length", order.alias("order"))
+    )
+    count, fitting = slim.agg(F.count("*"), F.count_if(slim["length"].between(1, capacity))).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}")
 
-    def place(key: tuple, group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
-        bins = best_fit_decreasing(group["length"].to_pylist(), capacity)
-        bins = improve_by_swaps(bins, capacity)
-        lengths, counts = np.concatenate(bins), np.array(list(map(len, bins)))
-        sequence = np.repeat(np.arange(len(bins)), counts)
-        starts = offsets_of(lengths)[:-1]
-        offset = starts - starts[offsets_of(counts)[sequence]]
-        # Pieces of one length are interchangeable: the n-th shortest takes the n-th shortest place.
-        order = np.argsort(lengths, kind="stable")
-        sequence_id = (key[0].as_py() << 32) + sequence[order]
-        return pa.table([group["row"], sequence_id, offset[order]], schema=_PLACES)
-
     groups = parts_for(count, pieces_per_task)
+    if order_by:
+        slim = ranked(slim, "order", "doc_id", "piece").withColumn("order", F.col("rank") - 1)
+        group = F.floor(F.col("order") / parts_for(count, groups))
+    else:
+        group = F.pmod("order", F.lit(groups))
+
+    def place(key: tuple, members: pa.Table) -> pa.Table:
+        return _place_group(members, capacity, first_sequence_id=key[0].as_py() << 32)
+
     places = (
-        numbered.select("row", "given.doc_id", "given.piece", "given.length")
-        .withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-        .repartition(groups, "group")
+        slim.select("row", "length", "order", group.cast("int").alias("group"))
+        .repartitionById(groups, "group")
         .groupBy("group")
         .applyInArrow(place, from_arrow_schema(_PLACES))
     )
@@ -117,3 +132,20 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
             joined.alias("token_ids"),
         )
     )
+
+
+def _place_group(pieces: pa.Table, capacity: int, first_sequence_id: int) -> pa.Table:
+    """Pack one group. A sequence starts with its longest piece, whose ``order`` numbers it."""
+    pieces = pieces.sort_by([("length", "ascending"), ("order", "ascending")])
+    bins = improve_by_swaps(best_fit_decreasing(pieces["length"].to_pylist(), capacity), capacity)
+    lengths = np.concatenate([sorted(each, reverse=True) for each in bins])
+    counts = np.array(list(map(len, bins)))
+    sequence, starts = np.repeat(np.arange(len(bins)), counts), offsets_of(lengths)[:-1]
+    offset = starts - starts[offsets_of(counts)[sequence]]
+
+    # Pieces of one length are interchangeable: the n-th shortest takes the n-th shortest place.
+    by_length = np.argsort(lengths, kind="stable")
+    sequence, offset = sequence[by_length], offset[by_length]
+    in_order = np.argsort(pieces["order"].to_numpy(), kind="stable")
+    numbers = np.argsort(sequence[in_order][offset[in_order] == 0])
+    return pa.table([pieces["row"], first_sequence_id + numbers[sequence], offset], schema=_PLACES)

@@ -8,13 +8,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedpulse.execution import materialize
 from feedpulse.llm.batches import run_offsets, slices_by_text
-from feedpulse.llm.frames import id_and_text, parts_for, require_positive
+from feedpulse.llm.frames import id_and_text, parts_for, ranked, require_positive
 
 MAX_SHARDS = 2**20
 
@@ -68,22 +68,10 @@ def _first_ids(docs: DataFrame, shard_bytes: int) -> np.ndarray:
     count = marks.count()
     most_shards = min(MAX_SHARDS, 1 + math.isqrt(int(count * bytes_per_mark)) // 10)
     stride = max(_MARKS_PER_SHARD, parts_for(count, most_shards))
-    chosen = _ranked(marks).where(F.col("rank") % stride == 0)
+    chosen = ranked(marks, "doc_id").where(F.col("rank") % stride == 0)
     return np.unique(chosen.toArrow()["doc_id"].to_numpy())
 
 
-def _ranked(marks: DataFrame) -> DataFrame:
-    """Each mark with its ``rank`` by id, from 1. Only the partitions' counts meet in one task."""
-    place = F.monotonically_increasing_id()
-    in_order = materialize(
-        marks.sort("doc_id").withColumns({"part": F.spark_partition_id(), "place": place})
-    )
-    parts = in_order.groupBy("part").agg(F.count("*").alias("count"), F.max("place").alias("last"))
-    shift = F.sum("count").over(Window.orderBy("part")) - F.col("last")
-    shifted = in_order.join(parts.select("part", shift.alias("shift")), "part")
-    return shifted.select("doc_id", (F.col("place") + F.col("shift")).alias("rank"))
-
-
 def _compress(docs: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)

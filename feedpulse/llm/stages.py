@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedpulse.execution import output_folder
 from feedpulse.llm import jobs, mixing, packing, quality
 from feedpulse.llm.exact_dedup import exact_duplicate_groups
+from feedpulse.llm.frames import with_stored_order
 from feedpulse.llm.simhash import near_duplicate_groups
 from feedpulse.llm.text_statistics import text_statistics
 from feedpulse.llm.tokens import default_tokenizer_file
@@ -51,9 +52,13 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode and pack all rows; gives every piece with its ids and its place in a sequence."""
-    pieces = packing.cut_into_pieces(docs, default_tokenizer_file(), jobs.SEQUENCE_TOKENS)
-    return packing.pack_pieces(jobs.with_checksum(pieces), jobs.SEQUENCE_TOKENS)
+    """Encode and pack all rows; gives every piece with its ids and its place in a sequence.
+
+    Sequences are numbered in the order that the rows are stored in, which is that of the mix.
+    """
+    docs, capacity = with_stored_order(docs, "order"), jobs.SEQUENCE_TOKENS
+    pieces = packing.cut_into_pieces(docs, default_tokenizer_file(), capacity, keep=["order"])
+    return packing.pack_pieces(jobs.with_checksum(pieces), capacity, order_by="order").drop("order")
 
 
 def run_stages(

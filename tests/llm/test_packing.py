@@ -96,6 +96,18 @@ def test_places_do_not_depend_on_partitions_or_other_columns(spark):
     assert sorted_rows(few, *columns) == sorted_rows(many, *columns)
 
 
+def test_sequences_follow_a_given_order(spark):
+    rows = [(number, 0, number * 7 % 50 + 1, number * 77 % 600 or None) for number in range(600)]
+    pieces = literal_table(spark, rows, "doc_id long, piece int, length long, rank long")
+    placed = pack_pieces(pieces.repartition(4), 50, 200, order_by="rank").fillna(0).checkpoint()
+    places = sorted_rows(placed, "sequence_id", "offset", "rank")
+    assert [rank // 200 for *_, rank in places] == [place // 200 for place in range(600)]
+    leaders = [rank for _, offset, rank in places if offset == 0]
+    assert leaders == sorted(leaders)
+    fills = fills_of(placed, 50)
+    assert len(fills) <= 1.01 * sum(fills) / 50
+
+
 @pytest.mark.parametrize("length", [0, 11, None])
 def test_a_piece_that_cannot_fit_is_refused(spark, length):
     pieces = literal_table(spark, [(1, 0, length)], "doc_id long, piece int, length long")

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from feedpulse.execution import literal_table
 from feedpulse.llm import jobs, stages
+from feedpulse.llm.mixing import tempered_mix
 from tests.llm.corpus import ODD_ROWS, documents, sorted_rows, stored_documents
 from tests.llm.test_packing import fills_of, pieces_of
 from tests.llm.test_simhash import by_brute_force as near_copy_groups
@@ -36,6 +38,18 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, sample_dir, inputs,
     assert len(fills) <= 1.01 * sum(fills) / 1024
 
 
+def test_the_sequences_come_in_the_order_of_the_mix(spark, small_dir, outputs, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Each text fills over half a sequence, so no two share one.
+    rows = [(at, " word" * (520 + at * 37 % 400), "aabc"[at % 4], "extra") for at in range(96)]
+    docs = literal_table(spark, rows, "doc_id long, text string, source string, order string")
+    stages.mix(spark, docs, small_dir).write.option("maxRecordsPerFile", 7).parquet(str(outputs))
+    packed = stages.pack(spark, spark.read.parquet(str(outputs)), small_dir)
+    mix = tempered_mix(docs, jobs.TEMPERATURE, jobs.BLOCK_DOCS).where("selected")
+    scheduled = [doc_id for _, doc_id in sorted_rows(mix, "position", "doc_id")]
+    assert [doc_id for _, doc_id in sorted_rows(packed, "sequence_id", "doc_id")] == scheduled
+
+
 def test_a_rerun_resumes_after_the_last_finished_stage(spark, small_dir, outputs):
     def evens(spark, docs, data_dir):
         return docs.where("doc_id % 2 = 0")
