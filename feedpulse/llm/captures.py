@@ -23,8 +23,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     names or that names it, or else to the capture of a record that it names; among several, to the
     one with the least id. If there is none it makes a capture of its own, with a null ``response``.
 
-    Records that repeat an id count once. Those of other types, or with a null id, are left out.
-    ``records`` is read more than once, so store it first if it is costly to compute.
+    Records that repeat an id count once, and are reduced before a capture is gathered. Those of
+    other types, or with a null id, are left out, and no records give no rows. ``records`` is read
+    more than once, so store it first if it is costly to compute.
     """
     kind = F.col("record_type")
     is_answer = kind.isin(*_ANSWERS)
@@ -33,20 +34,24 @@ def assemble_captures(records: DataFrame) -> DataFrame:
 
     part = F.struct(*_PART).alias("part")
     parts = records.select("record_id", "record_type", "target_uri", "date", part)
-    companions = parts.where(~is_answer).join(owners, "record_id", "left")
+    companions = parts.where(~is_answer).dropDuplicates(["record_id"])
     leading = F.struct((~is_answer).alias("follows"), "record_id", "target_uri", "date")
     gathered = (
-        stack(parts.where(is_answer), companions)
+        stack(parts.where(is_answer), companions.join(owners, "record_id", "left"))
         .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
-        .agg(F.min(leading).alias("lead"), F.collect_list("part").alias("parts"))
+        .agg(
+            F.min(leading).alias("lead"),
+            F.first(F.when(is_answer, F.col("part")), ignorenulls=True).alias("response"),
+            F.collect_list(F.when(~is_answer, F.col("part"))).alias("companions"),
+        )
     )
     return gathered.select(
         "capture_id",
         "lead.target_uri",
         "lead.date",
-        F.get(_parts_of_type(*_ANSWERS), 0).alias("response"),
-        _parts_of_type("request").alias("requests"),
-        _parts_of_type("metadata").alias("metadata"),
+        "response",
+        _companions_of_type("request").alias("requests"),
+        _companions_of_type("metadata").alias("metadata"),
     )
 
 
@@ -77,28 +82,28 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
 
 
 def _owners(records: DataFrame) -> DataFrame:
-    """The ``capture_id`` of each request and metadata record that has one."""
+    """The ``capture_id`` of each request and metadata record that has one.
+
+    Any number of records may name one id, such as that of a crawl's own log, so lookups are salted.
+    """
     named = records.select("record_id", "is_answer", F.explode("concurrent_to").alias("other"))
     answers = records.where("is_answer").select(F.col("record_id").alias("other")).distinct()
-    pointers = materialize(
-        named.where(~F.col("is_answer"))
-        .join(answers.withColumn("capture_id", F.col("other")), "other", "left")
-        .select("record_id", "other", "capture_id")
-    )
+    answers = answers.withColumn("capture_id", F.col("other"))
+    pointers = named.where(~F.col("is_answer")).drop("is_answer")
+    pointers = materialize(salted_lookup(pointers, answers, ["other"], "record_id", "left"))
     claimed = named.where("is_answer").select("other", "record_id").toDF("record_id", "capture_id")
     direct = stack(claimed, pointers.dropna(subset="capture_id").drop("other"))
     direct = direct.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
     loose = pointers.where(F.col("capture_id").isNull()).drop("capture_id")
-    indirect = loose.join(direct.toDF("other", "fallback"), "other").drop("other")
+    indirect = salted_lookup(loose, direct.toDF("other", "fallback"), ["other"], "record_id")
     least = F.coalesce(F.min("capture_id"), F.min("fallback"))
     return stack(direct, indirect).groupBy("record_id").agg(least.alias("capture_id"))
 
 
-def _parts_of_type(*kinds: str) -> Column:
-    """A capture's records of these types, one per id and in the order of their ids."""
+def _companions_of_type(kind: str) -> Column:
+    """A capture's records of this type, in the order of their ids."""
 
-    def first_with(record_id: Column) -> Column:
-        return F.element_at("parts", F.array_position("parts.record_id", record_id).cast("int"))
+    def by_id(left: Column, right: Column) -> Column:
+        return F.when(left["record_id"] < right["record_id"], -1).otherwise(1)
 
-    own = F.filter("parts", lambda part: part["record_type"].isin(*kinds))
-    return F.transform(F.array_sort(F.array_distinct(own["record_id"])), first_with)
+    return F.array_sort(F.filter("companions", lambda part: part["record_type"] == kind), by_id)

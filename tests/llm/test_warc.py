@@ -99,6 +99,16 @@ def test_links_in_either_direction_and_across_files_make_one_capture(spark, tmp_
     assert responses["urn:r3"].payload_digest == "ABC" and responses["urn:orphan"] is None
 
 
+def test_an_id_that_most_records_name_or_repeat_makes_no_large_capture(spark, tmp_path):
+    repeated = [record("response", "r", block=b"page"), record("request", "q", "r")] * 300
+    notes = [record("metadata", f"m{number:03d}", "log") for number in range(300)]
+    (tmp_path / "hot.warc").write_bytes(b"".join([record("warcinfo", "log"), *repeated, *notes]))
+    captures = assemble_captures(warc.read_warc(spark, str(tmp_path)).checkpoint())
+    columns = ("capture_id", "requests.record_id", "metadata.record_id", "response.payload")
+    alone = [(name := f"urn:m{number:03d}", [], [name], None) for number in range(300)]
+    assert sorted_rows(captures, *columns) == [*alone, ("urn:r", ["urn:q"], [], b"page")]
+
+
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_a_file_that_is_cut_short_is_named(spark, tmp_path, pack):
     (tmp_path / "cut.warc").write_bytes(pack(record("resource", "r", block=b"x" * 50))[:-20])
