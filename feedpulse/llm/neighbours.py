@@ -14,15 +14,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from feedpulse.execution import materialize, measured
+from feedpulse.execution import literal_table, materialize, measured, stack
 from feedpulse.llm.batches import ranges, run_offsets
 from feedpulse.llm.frames import require_positive
 
 _VALUES_AT_ONCE = 2**20
+# Blocks of long vectors get fewer rows, so that none holds more components than this.
+_VALUES_PER_BLOCK = 2**21
+
+_WAVE_GROWTH = 4
+# A large wave gives each tile several blocks, which then share one copy of the queries.
+_TILES_PER_WAVE = 8
+_MOST_BLOCKS_PER_TILE = 8
 
 _INDEX = pa.schema(
     {
@@ -38,6 +45,7 @@ _INDEX = pa.schema(
     }
 )
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 
 def build_index(
@@ -84,7 +92,7 @@ def search(
     queries: DataFrame,
     k: int = 20,
     confidence: float = 3.0,
-    query_rows: int = 2**13,
+    query_rows: int = 2**15,
 ) -> DataFrame:
     """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -94,29 +102,37 @@ def search(
     queries that share an id share one list.
 
     ``confidence`` is the width of the error bound in standard deviations. At 3, a true neighbour is
-    missed less than once in 700 times. Every block of ``query_rows`` queries meets every block of
-    the index in a group of its own, so neither side has to fit one machine.
+    missed less than once in 700 times.
+
+    Blocks of ``query_rows`` queries meet blocks of the index in tiles, so neither side has to fit
+    one machine. The index is searched in ever larger waves, and a query's ``k``-th best so far is
+    the bar for the next. Blocks are random draws, so a wave gives a query about ``3 * k`` new
+    candidates however large it is, and reranks an ever smaller share of its vectors.
     """
     require_positive(k=k, confidence=confidence, query_rows=query_rows)
-    queries = materialize(_in_blocks(queries, query_rows, "query_block"))
-    tile = ["dimensions", "block", "query_block"]
-    codes = _for_each_block(index, queries, "query_block")
-    asked = _for_each_block(queries, index, "block")
-
-    def nearest(block: pa.Table, rows: pa.Table) -> pa.Table:
-        if not (block.num_rows and rows.num_rows):
-            return _FOUND.empty_table()
-        query_ids = rows["vec_id"].to_numpy()
-        found = IndexBlock.of(block).nearest(query_ids, _matrix(rows), k, confidence)
+    sizes = measured(index.groupBy("dimensions").agg((F.max("block") + 1).alias("blocks")))
+    queries = materialize(_in_blocks(queries, query_rows, "query_block").join(sizes, "dimensions"))
+    last = measured(queries.groupBy("dimensions").agg(F.max("query_block").alias("last")))
+    codes = index.join(last, "dimensions").withColumn("query_block", _up_to(F.col("last")))
+
+    def nearest(blocks: pa.Table, asked: pa.Table) -> pa.Table:
+        unpacked = (IndexBlock.of(blocks.slice(row, 1)) for row in range(blocks.num_rows))
+        found = [batch for block in unpacked for batch in block.nearest(asked, k, confidence)]
         return pa.Table.from_batches(found, _FOUND)
 
-    tiles = codes.groupBy(*tile).cogroup(asked.groupBy(*tile))
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        tiles.applyInArrow(nearest, from_arrow_schema(_FOUND))
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    best = literal_table(index.sparkSession, [], _NEIGHBOURS)
+    tile = ["dimensions", "query_block", "tile"]
+    for wave in _waves(sizes.agg(F.max("blocks")).first()[0] or 0):
+        bars = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "bar_id", "bar")
+        asked = queries.where(F.col("blocks") > wave.start).join(bars, "vec_id", "left")
+        last_block = F.least("blocks", F.lit(wave.stop)) - 1
+        asked = asked.withColumn("tile", _up_to(_tile_of(last_block, wave)))
+        blocks = codes.where(F.col("block").between(wave[0], wave[-1]))
+        blocks = blocks.withColumn("tile", _tile_of(F.col("block"), wave))
+        tiles = blocks.groupBy(*tile).cogroup(asked.groupBy(*tile))
+        found = tiles.applyInArrow(nearest, from_arrow_schema(_FOUND))
+        best = materialize(_best_of(stack(best, found), k))
+    return best
 
 
 @dataclass(frozen=True)
@@ -145,39 +161,40 @@ class IndexBlock:
         along_signs = (queries @ self.rotation).astype(np.float32) @ self.signs.T
         return along_signs * self.scales + (queries @ self.centre)[:, None]
 
-    def nearest(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, confidence: float
-    ) -> Iterator[pa.RecordBatch]:
+    def nearest(self, asked: pa.Table, k: int, confidence: float) -> Iterator[pa.RecordBatch]:
+        """Up to ``k`` vectors per query that beat its ``bar``, the score of the one ``bar_id``."""
         step = max(1, _VALUES_AT_ONCE // len(self.ids))
-        for start in range(0, len(queries), step):
-            ids, some = query_ids[start : start + step], queries[start : start + step]
-            query, vector, scores = self._contenders(ids, some, min(k, len(self.ids)), confidence)
-            order = np.lexsort((-scores, query))
+        for some in (asked.slice(start, step) for start in range(0, asked.num_rows, step)):
+            query, vector, scores = self._contenders(some, min(k, len(self.ids)), confidence)
             runs = run_offsets(query)
-            best = order[ranges(runs[:-1], np.minimum(np.diff(runs), k))]
-            yield pa.record_batch([ids[query[best]], self.ids[vector[best]], scores[best]], _FOUND)
+            best = np.lexsort((-scores, query))[ranges(runs[:-1], np.minimum(np.diff(runs), k))]
+            query_ids = some["vec_id"].to_numpy()[query[best]]
+            yield pa.record_batch([query_ids, self.ids[vector[best]], scores[best]], _FOUND)
 
     def _contenders(
-        self, ids: np.ndarray, queries: np.ndarray, k: int, confidence: float
+        self, asked: pa.Table, k: int, confidence: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs that may be among their query's best, by query and id, with exact scores."""
-        lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-        ceilings = self.estimates(queries / lengths)
+        queries, is_other = _matrix(asked), asked["vec_id"].to_numpy()[:, None] != self.ids
+        bars = asked["bar"].fill_null(-np.inf).to_numpy().copy()
+        bar_ids = asked["bar_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+        lengths = np.linalg.norm(queries, axis=1)
+        ceilings = self.estimates(queries / lengths[:, None])
         ceilings += confidence * self.errors
-        is_other = ids[:, None] != self.ids
         ceilings[~is_other] = -np.inf
 
-        # The k most promising vectors, scored exactly, set the bar that any other has to reach.
-        rows = np.arange(len(queries))[:, None]
-        leaders = np.argpartition(ceilings, -k, axis=1)[:, -k:]
-        exact = self._scores(queries, np.repeat(rows, k), leaders.ravel()).reshape(-1, k)
-        bars = np.where(is_other[rows, leaders], exact, -np.inf).min(axis=1, keepdims=True)
-        in_reach = ~(ceilings < bars / lengths - 1e-6 * np.abs(bars / lengths))
-        in_reach[rows, leaders] = True
+        # A query without a bar gets one from its k most promising vectors, scored exactly.
+        fresh = np.flatnonzero(asked["bar"].is_null())
+        leaders = np.argpartition(ceilings[fresh], -k, axis=1)[:, -k:]
+        exact = self._scores(queries, np.repeat(fresh, k), leaders.ravel()).reshape(-1, k)
+        bars[fresh] = np.where(is_other[fresh[:, None], leaders], exact, -np.inf).min(axis=1)
+        in_reach = ~(ceilings < ((bars - 1e-6 * np.abs(bars)) / lengths)[:, None])
+        in_reach[fresh[:, None], leaders] = True
 
         query, vector = np.divmod(np.flatnonzero(in_reach & is_other), len(self.ids))
         scores = self._scores(queries, query, vector)
-        clears = scores >= bars[query, 0]
+        wins_tie = (scores == bars[query]) & (self.ids[vector] <= bar_ids[query])
+        clears = (scores > bars[query]) | wins_tie
         return query[clears], vector[clears], scores[clears]
 
     def _scores(self, queries: np.ndarray, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
@@ -197,15 +214,33 @@ def _in_blocks(vectors: DataFrame, block_rows: int, name: str) -> DataFrame:
     usable = vectors.where(
         F.col("vec_id").isNotNull() & is_finite & F.exists(embedding, lambda value: value != 0)
     ).select(F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("dimensions"))
-    blocks = usable.groupBy("dimensions").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    rows = F.least(F.lit(block_rows), F.ceil(_VALUES_PER_BLOCK / F.col("dimensions")))
+    blocks = usable.groupBy("dimensions").agg(F.ceil(F.count("*") / rows).alias("blocks"))
     block = F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int")
     return usable.join(measured(blocks), "dimensions").withColumn(name, block).drop("blocks")
 
 
-def _for_each_block(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
-    """A copy of each row for every block ``name`` that ``other`` has for vectors of its length."""
-    last = measured(other.groupBy("dimensions").agg(F.max(name).alias(name)))
-    return rows.join(last, "dimensions").withColumn(name, F.explode(F.sequence(F.lit(0), name)))
+def _waves(blocks: int) -> Iterator[range]:
+    """The first block, and then each time a multiple of all the blocks before."""
+    wave = range(1)
+    while wave.start < blocks:
+        yield wave
+        wave = range(wave.stop, min(_WAVE_GROWTH * wave.stop, blocks))
+
+
+def _tile_of(block: Column, wave: range) -> Column:
+    width = min(max(1, len(wave) // _TILES_PER_WAVE), _MOST_BLOCKS_PER_TILE)
+    return F.floor((block - wave.start) / width).cast("int")
+
+
+def _up_to(last: Column) -> Column:
+    """A copy of the row for each number from 0 to ``last``."""
+    return F.explode(F.sequence(F.lit(0), last))
+
+
+def _best_of(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:

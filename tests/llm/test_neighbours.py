@@ -1,6 +1,7 @@
 """One-bit codes and the search over them, against exact inner products."""
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -63,6 +64,26 @@ def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
     assert sorted_rows(found, "rank", "vec_id") == list(enumerate([0, 3, 9, 12, 15], 1))
 
 
+def test_a_block_gives_only_what_beats_each_bar(spark):
+    rows = list(enumerate([[1.0, 0.0], [2.0, 1.0], [2.0, 1.0], [2.0, 1.0], [3.0, -1.0]]))
+    block = IndexBlock.of(build_index(vectors(spark, rows)).toArrow())
+    bars = {"vec_id": [10, 11, 12], "bar": [None, 2.0, 3.5], "bar_id": [None, 1, 99]}
+    asked = pa.table({**bars, "embedding": [[1.0, 0.0]] * 3})
+    found = pa.Table.from_batches(block.nearest(asked, k=4, confidence=3.0)).to_pydict()
+    assert found["query_id"] == [10, 10, 10, 10, 11, 11]
+    assert found["vec_id"] == [4, 1, 2, 3, 4, 1]
+
+
+def test_lists_fill_up_over_blocks_smaller_than_they_are(spark):
+    # Vectors of another length have fewer blocks, so their search ends some waves earlier.
+    points, others = scattered(120, 5), [(1000 + at, [at + 1.0]) for at in range(4)]
+    table = vectors(spark, [*enumerate(points.tolist()), *others])
+    found = search(build_index(table, block_rows=3), table.where("vec_id % 20 = 0"), 15, 5.0)
+    *long, first, second, third = sorted_rows(found, *COLUMNS)
+    assert recall_of(long, points, range(0, 120, 20), 15) == 1
+    assert [first, second, third] == [(1000, rank, 1004 - rank, 5 - rank) for rank in (1, 2, 3)]
+
+
 def test_odd_vectors_take_no_part_and_short_lists_are_whole(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [float("nan"), 1.0], [float("-inf"), 1.0]]
     rows = [(0, [1.0, 0.0]), (1, [-2.0, 1.0]), (2, [3.0, 5.0]), (2, [3.0, 5.0]), (3, [7.0])]
