@@ -6,7 +6,6 @@ as a normal distribution, fitted on every labelled row from sums that the execut
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -101,21 +100,18 @@ def fit_quality_model(
 
 
 def _moment_sums(examples: DataFrame) -> np.ndarray:
-    """Per label, the sum of z z' over its rows, where z is 1 followed by the row's statistics."""
-    width = len(STATISTICS) + 1
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = batch["statistics"].flatten().to_numpy().reshape(-1, width - 1)
-            points = np.insert(points, 0, 1, axis=1)
-            classes = [points[batch["label"].to_numpy() == label] for label in (0, 1)]
-            sums = np.ravel([own.T @ own for own in classes])
-            yield pa.record_batch({"cell": np.arange(len(sums)), "sum": sums})
-
-    partial = examples.select("label", "statistics").mapInArrow(add_up, "cell long, sum double")
-    sums = np.zeros((2, width, width))
-    for cell, total in partial.groupBy("cell").agg(F.sum("sum")).collect():
-        sums.flat[cell] = total
+    """Per label, the sum of z z' over its rows, where z is 1 followed by the row's statistics.
+
+    Summed in the JVM: a second Python step in the stage that measures the texts would double an
+    executor's workers, and these stay, each with its own memory, for the rest of the application.
+    """
+    z = [F.lit(1.0), *(F.col("statistics")[place] for place in range(len(STATISTICS)))]
+    rows, columns = np.triu_indices(len(z))
+    products = F.array(*(F.sum(z[row] * z[column]) for row, column in zip(rows, columns)))
+    by_label = examples.where(F.col("label").isin(0, 1)).groupBy(F.col("label").cast("int"))
+    sums = np.zeros((2, len(z), len(z)))
+    for label, totals in by_label.agg(products).collect():
+        sums[label, rows, columns] = sums[label, columns, rows] = totals
     return sums
 
 
