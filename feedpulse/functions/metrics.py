@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The two feed actions. Labels compare exactly: 'Like' and 'view ' are faults, not actions.
@@ -30,6 +30,11 @@ def totals(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
+def members(rows: DataFrame) -> Column:
+    """How many units each row stands for: its ``members`` in a table of cohorts, else one."""
+    return F.col("members") if "members" in rows.columns else F.lit(1)
+
+
 def ctr() -> Column:
     """A row's likes per view. Views get lost, so it may exceed 1; it is null without views."""
     return F.try_divide("likes", "views")

@@ -14,6 +14,7 @@ from feedpulse.functions.hashing import derived_seed
 from feedpulse.functions.metrics import pooled_ctr, totals
 from feedpulse.operators.experiment_plans import ARM
 from feedpulse.operators.significance import side_moments, with_welch
+from feedpulse.operators.units import cohorts
 
 REPLICATES = 2000
 
@@ -31,11 +32,7 @@ def poisson_replicates(units: DataFrame, seed: int, replicates: int = REPLICATES
     distinct (likes, views) pairs instead of the number of users. Each cohort has its own seed and
     the totals are integers, so partitioning cannot change a result.
     """
-    cohorts = (
-        units.groupBy(*ARM, "likes", "views")
-        .agg(F.count("*").alias("members"))
-        .withColumn("seed", derived_seed(seed, "experiment", "exp_group", "likes", "views"))
-    )
+    own_seed = derived_seed(seed, "experiment", "exp_group", "likes", "views")
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -43,7 +40,7 @@ def poisson_replicates(units: DataFrame, seed: int, replicates: int = REPLICATES
                 yield _weighted_totals(of_arm, replicates).assign(**dict(zip(ARM, arm)))
 
     return (
-        spread(cohorts)
+        spread(cohorts(units).withColumn("seed", own_seed))
         .sortWithinPartitions(*ARM)
         .mapInPandas(weigh, _PARTIAL_SCHEMA)
         .groupBy(*ARM, "replicate")
@@ -77,9 +74,9 @@ def compare_arms(units: DataFrame, replicates: DataFrame) -> DataFrame:
     )
 
 
-def _weighted_totals(cohorts: pd.DataFrame, replicates: int) -> pd.DataFrame:
+def _weighted_totals(of_arm: pd.DataFrame, replicates: int) -> pd.DataFrame:
     likes, views = np.zeros((2, replicates), dtype=np.int64)
-    for cohort in cohorts.itertuples():
+    for cohort in of_arm.itertuples():
         weights = np.random.default_rng(cohort.seed).poisson(cohort.members, replicates)
         likes += cohort.likes * weights
         views += cohort.views * weights

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.execution import broadcast_if_small, stack
+from feedpulse.functions.metrics import members
 from feedpulse.operators.experiment_plans import Plans
 
 BINS = 20
@@ -48,12 +49,13 @@ def arm_histograms(samples: Mapping[str, DataFrame], plans: Plans, bins: int = 5
     """Per-arm counts of several metrics, each taken from the column of its name in its table.
 
     Both arms of an experiment share equal bins from a metric's least value to its greatest, so
-    they can be drawn over each other. Empty bins have no row. The tables are read twice.
+    they can be drawn over each other. Empty bins have no row. The tables, whose rows may be
+    cohorts, are read twice.
     """
-    scale = ["experiment", "metric"]
+    scale, kept = ["experiment", "metric"], ["experiment", "exp_group", "members"]
     values = stack(
         *(
-            rows.unpivot(["experiment", "exp_group"], metric, "metric", "value")
+            rows.withColumn("members", members(rows)).unpivot(kept, metric, "metric", "value")
             for metric, rows in samples.items()
         )
     ).where(F.col("value").isNotNull())
@@ -62,7 +64,7 @@ def arm_histograms(samples: Mapping[str, DataFrame], plans: Plans, bins: int = 5
     return (
         values.join(broadcast_if_small(ranges, plans.count * len(samples)), scale)
         .groupBy(*scale, "exp_group", low, high, _bin_of(F.col("value"), low, high, bins))
-        .count()
+        .agg(F.sum("members").alias("count"))
         .select(
             *scale,
             "exp_group",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.execution import stack
+from feedpulse.functions.metrics import members
 from feedpulse.operators.experiment_plans import ARM, Plans
 from feedpulse.operators.significance import (
     ALPHA,
@@ -58,11 +59,16 @@ def sensitivity(units: DataFrame, plans: Plans, power: float) -> DataFrame:
     return _for_every_plan(gaps, plans, WELCH_METHODS)
 
 
-def rank_tests(units: DataFrame) -> DataFrame:
-    """Mann-Whitney on user CTR and on hash bucket CTR, per experiment and ``method``."""
-    samples = zip(RANK_METHODS, (units, hash_buckets(units)), ("ctr", "bucket_ctr"))
+def rank_tests(units: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Mann-Whitney on the CTR of units or cohorts and of buckets, per experiment and ``method``."""
+    samples = zip(RANK_METHODS, (units, buckets), ("ctr", "bucket_ctr"))
     values = (
-        rows.select(*ARM, F.lit(method).alias("method"), F.col(value).alias("value"))
+        rows.select(
+            *ARM,
+            F.lit(method).alias("method"),
+            F.col(value).alias("value"),
+            members(rows).alias("members"),
+        )
         for method, rows, value in samples
     )
     return mann_whitney_test(stack(*values), "value", _TEST)
@@ -72,7 +78,7 @@ def scorecard(units: DataFrame, plans: Plans) -> DataFrame:
     """One row per plan and method, with Welch's t or Mann-Whitney's U as the ``statistic``."""
     tests = stack(
         welch_tests(units).withColumnRenamed("t", "statistic"),
-        rank_tests(units).withColumnRenamed("u", "statistic"),
+        rank_tests(units, hash_buckets(units)).withColumnRenamed("u", "statistic"),
     ).select(*_TEST, "n_a", "n_b", "statistic", "p_value")
     every = _for_every_plan(tests, plans, [*WELCH_METHODS, *RANK_METHODS])
     return every.withColumn("significant", is_significant())

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.metrics import sample_variance
+from feedpulse.functions.metrics import members, sample_variance, total
 from feedpulse.functions.tails import normal_p_value, student_t_p_value
 
 ALPHA = 0.05
@@ -81,15 +81,16 @@ def mann_whitney_test(rows: DataFrame, value: str, by: Sequence[str]) -> DataFra
 
     ``u`` counts the pairs in which side a is greater, ties as half. No task sorts a whole side:
     equal values collapse into counts, the counts are ranked within narrow ranges of the value,
-    and the ranges' totals then supply what lies below each range.
+    and the ranges' totals then supply what lies below each range. The rows may be cohorts.
     """
     x, a, b = F.col(value), F.col("a"), F.col("b")
     value_range = F.floor(F.signum(x) * F.log1p(F.abs(x)) * _RANK_RANGES).alias("value_range")
     tied = (a + b).cast("double")
+    in_a, in_b = (total(F.when(F.col("is_a") == side, members(rows))) for side in (True, False))
     distinct_values = (
         rows.where(x.isNotNull())
         .groupBy(*by, value)
-        .agg(F.count_if("is_a").alias("a"), F.count_if(~F.col("is_a")).alias("b"))
+        .agg(in_a.alias("a"), in_b.alias("b"))
         .select(
             "*",
             value_range,

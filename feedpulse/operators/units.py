@@ -75,6 +75,15 @@ def with_unit_metrics(units: DataFrame, plans: Plans, smoothing: float = SMOOTHI
     )
 
 
+def cohorts(units: DataFrame, *unit_metrics: str) -> DataFrame:
+    """One row, with its number of ``members``, for an arm's units with equal likes and views.
+
+    These share every unit metric, so ranks, histograms and the bootstrap need no more than this.
+    """
+    alike = units.groupBy(*ARM, "likes", "views", *unit_metrics)
+    return alike.agg(F.sum(metrics.members(units)).alias("members"))
+
+
 def hash_buckets(units: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
     """Fold each arm's units into stable hash buckets, each with its pooled CTR."""
     return units.groupBy(*ARM, hash_bucket(F.col("user_id"), buckets).alias("bucket")).agg(

@@ -121,18 +121,20 @@ def ab_ctr_study(
     """
     plans = Plans.of_pairs(spark, days, [ArmPair(arm_a, arm_b, control_arm=arm_b)])
     rows = _unit_metrics(spark, data_dir, plans)
-    drawn = materialize(bootstrap.poisson_replicates(rows, seed, replicates))
+    cohorts = materialize(units.cohorts(rows, "ctr", "smoothed_ctr"))
+    buckets = materialize(units.hash_buckets(rows))
+    drawn = materialize(bootstrap.poisson_replicates(cohorts, seed, replicates))
     samples = {
-        "ctr": rows,
-        "bucket_ctr": units.hash_buckets(rows),
-        "smoothed_ctr": rows,
+        "ctr": cohorts,
+        "bucket_ctr": buckets,
+        "smoothed_ctr": cohorts,
         "bootstrap_ctr": drawn.withColumnRenamed("ctr", "bootstrap_ctr"),
     }
     path = f"{output_folder(spark, output_dir)}/ab_ctr_histograms"
     store_result(histograms.arm_histograms(samples, plans), path, f"{days} {arm_a},{arm_b}")
 
-    verdict = bootstrap.compare_arms(rows, drawn)
-    return stack(scorecard.welch_tests(rows), scorecard.rank_tests(rows), verdict).agg(
+    verdict = bootstrap.compare_arms(buckets, drawn)
+    return stack(scorecard.welch_tests(rows), scorecard.rank_tests(cohorts, buckets), verdict).agg(
         _of_method("welch", "p_value").alias("welch_p"),
         _of_method("mann_whitney", "p_value").alias("mann_whitney_p"),
         _of_method("bucket_mann_whitney", "p_value").alias("bucket_p"),

@@ -100,6 +100,18 @@ def test_u_equals_a_count_over_all_pairs(spark):
         assert row.u == (gaps > 0).sum() + (gaps == 0).sum() / 2
 
 
+def test_a_study_counts_every_user_of_a_cohort(spark, inputs, outputs):
+    feed = unit_rows(1, [(1, 4)] * 3 + [(2, 4)], DAY) + unit_rows(2, [(2, 4)] * 2, DAY)
+    data_dir = deliver(inputs, feed_actions=feed)
+    study = studies.ab_ctr_study(spark, data_dir, output_dir=str(outputs)).first()
+    # U is 1 of 8 pairs, and two ties of three leave a variance of 3.6, so z is 2.5 / 1.897.
+    assert study.mann_whitney_p == pytest.approx(0.18763, abs=1e-5)
+    assert study.ctr_diff == pytest.approx(5 / 16 - 4 / 8)
+    shapes = spark.read.parquet(str(outputs / "ab_ctr_histograms")).where("metric = 'ctr'")
+    counts = sorted(shapes.select("exp_group", "bin", "count").collect())
+    assert counts == [(1, 0, 3), (1, 49, 1), (2, 49, 2)]
+
+
 def test_undefined_tests_are_null(spark):
     rows = sides(
         spark, constant=([0.1] * 7, [0.1] * 3), lone=([1, None], [2, 3]), one_sided=([1, 2], [])
