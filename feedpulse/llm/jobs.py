@@ -88,9 +88,16 @@ def repeated_passages(spark: SparkSession, data_dir: str, *, min_words: int = 13
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "spans")
 
 
-def repeated_lines(spark: SparkSession, data_dir: str, *, min_lines: int = 3) -> DataFrame:
+def repeated_lines(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_lines: int = 3,
+    min_words: int = 13,
+    min_docs: int = 5,
+) -> DataFrame:
     """Give every document without the runs of lines that it repeats from earlier places."""
-    return remove_repeated_lines(read_corpus_table(spark, data_dir), min_lines)
+    return remove_repeated_lines(read_corpus_table(spark, data_dir), min_lines, min_words, min_docs)
 
 
 def source_mix(

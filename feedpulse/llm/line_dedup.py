@@ -2,7 +2,8 @@
 
 Winnowing is from Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document
 fingerprinting" (2003). Of every ``min_lines`` consecutive line hashes the least is a fingerprint,
-so two equal runs of that length are certain to share one, at the same place.
+so two equal runs of that length are certain to share one, at the same place. Shorter runs are found
+with a window of one, where every line is a fingerprint.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from feedpulse.execution import materialize
-from feedpulse.llm.batches import offsets_of, ranges, run_offsets, slices_by_text
+from feedpulse.llm.batches import flatten_bytes, offsets_of, ranges, run_offsets, slices_by_text
 from feedpulse.llm.frames import id_and_text, require_positive, salted_lookup
 
 _SLICE_BYTES = 2**22
@@ -32,6 +33,8 @@ _FINGERPRINTS = pa.schema(
         "fingerprint": pa.int64(),
         "context_start": pa.int32(),
         "context": pa.list_(pa.int64()),
+        "window": pa.int32(),
+        "enough_lines": pa.int32(),
     }
 )
 _RUN = pa.struct({"first_line": pa.int32(), "last_line": pa.int32()})
@@ -46,8 +49,13 @@ _RESULT = pa.schema(
 )
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every run of ``min_lines`` or more lines that also starts at an earlier place.
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, min_words: int = 13, min_docs: int = 5
+) -> DataFrame:
+    """Delete every run of lines that also starts at an earlier place, unless it may be chance.
+
+    A repeat goes if it has ``min_lines`` lines, or has ``min_words`` words, or occurs under
+    ``min_docs`` ids, or is all of its text. Words are separated by ASCII white space.
 
     Earlier means in a document with a smaller id, or higher up in the same one, so the first
     occurrence of every line stays. Lines end at line feeds and are compared, by 64-bit hash,
@@ -61,39 +69,51 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     A null text comes back empty, and a long one is searched whole. Rows with a null id are left
     out, other columns are ignored, and no rows give no rows.
     """
-    require_positive(min_lines=min_lines)
+    require_positive(min_lines=min_lines, min_words=min_words, min_docs=min_docs)
     docs = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
 
     def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_winnow(some, min_lines) for some in slices_by_text(batch, _SLICE_BYTES))
+            for some in slices_by_text(batch, _SLICE_BYTES):
+                yield from _fingerprints(some, min_lines, min_words)
 
     def delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_delete(some, min_lines) for some in slices_by_text(batch, _SLICE_BYTES))
+            yield from map(_delete, slices_by_text(batch, _SLICE_BYTES))
 
     fingerprints = materialize(docs.mapInArrow(winnow, from_arrow_schema(_FINGERPRINTS)))
-    repeats = _later_runs(fingerprints, min_lines)
-    starts = repeats.groupBy(*_TEXT).agg(F.collect_list("start").alias("starts"))
-    return docs.join(starts, _TEXT, "left").mapInArrow(delete, from_arrow_schema(_RESULT))
+    repeats = _later_runs(fingerprints, min_docs).groupBy(*_TEXT)
+    repeats = repeats.agg(F.collect_list(F.struct("start", "length")).alias("repeats"))
+    return docs.join(repeats, _TEXT, "left").mapInArrow(delete, from_arrow_schema(_RESULT))
 
 
-def _later_runs(fingerprints: DataFrame, min_lines: int) -> DataFrame:
-    """The text and ``start`` of every run of ``min_lines`` lines that is not the first of its kind.
+def _later_runs(fingerprints: DataFrame, min_docs: int) -> DataFrame:
+    """The text, ``start`` and ``length`` of every run that has to go.
 
-    The positions of a shared fingerprint are not paired off. All are extended at once, by every
-    split of the run's length into lines before and lines after, and those that still agree are
-    held against the first among them. Longer matches are chains of such runs.
+    The positions of a shared fingerprint are not paired off. All are extended at once, a winnowed
+    one by every split of its window into lines before and lines after, and a single line to every
+    shorter run that it starts. Those that still agree are held against the first among them.
+    Longer matches are chains of such runs.
     """
-    shared = fingerprints.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
-    matched = salted_lookup(fingerprints, shared, ["fingerprint"], "doc_id")
-    steps = F.explode(F.sequence(F.lit(0), F.size("context") - min_lines))
-    run = F.slice("context", F.col("step") + 1, min_lines).alias("run")
-    place = F.struct(*_TEXT, (F.col("context_start") + F.col("step")).alias("start"))
-    runs = materialize(matched.withColumn("step", steps).select(run, place.alias("place")))
-    firsts = runs.groupBy("run").agg(F.min("place").alias("first"), F.count("*").alias("count"))
+    key = ["fingerprint", "window"]
+    shared = fingerprints.groupBy(*key).count().where(F.col("count") > 1).drop("count")
+    matched = salted_lookup(fingerprints, shared, key, "doc_id")
+    window, step = F.col("window"), F.col("step")
+    steps = F.explode(F.sequence(F.lit(0), F.size("context") - window))
+    skipped = F.when(window == 1, 0).otherwise(step)
+    length = window + step - skipped
+    run = F.slice("context", skipped + 1, length).alias("run")
+    place = F.struct(*_TEXT, (F.col("context_start") + skipped).alias("start")).alias("place")
+    enough = (length >= F.col("enough_lines")).alias("enough")
+    runs = materialize(matched.withColumn("step", steps).select(run, place, enough))
+    firsts = runs.groupBy("run").agg(
+        F.min("place").alias("first"),
+        F.count("*").alias("count"),
+        (F.count_distinct("place.doc_id") >= min_docs).alias("common"),
+    )
     repeated = salted_lookup(runs, firsts.where(F.col("count") > 1), ["run"], "place")
-    return repeated.where(F.col("place") > F.col("first")).select("place.*")
+    goes = (F.col("place") > F.col("first")) & (F.col("enough") | F.col("common"))
+    return repeated.where(goes).select("place.*", F.size("run").alias("length"))
 
 
 class _Lines:
@@ -109,13 +129,47 @@ class _Lines:
         self.text_of_filled = np.repeat(np.arange(len(texts)), np.diff(self.first_filled_of_text))
 
 
-def _winnow(docs: pa.RecordBatch, min_lines: int) -> pa.RecordBatch:
-    """Each fingerprint, with as ``context`` the line hashes of all the windows that chose it."""
+def _fingerprints(docs: pa.RecordBatch, min_lines: int, min_words: int) -> Iterator[pa.RecordBatch]:
+    """The fingerprints for runs of ``min_lines`` lines, and those for all shorter runs."""
     lines = _Lines(docs["text"])
-    if len(lines.filled) < min_lines:
-        return pa.RecordBatch.from_pylist([], _FINGERPRINTS)
-    contents = lines.trimmed.take(lines.filled).cast(pa.binary()).to_pylist()
-    hashes = np.fromiter(map(xxh3_64_intdigest, contents), np.uint64).view(np.int64)
+    contents = lines.trimmed.take(lines.filled).cast(pa.binary())
+    hashes = np.fromiter(map(xxh3_64_intdigest, contents.to_pylist()), np.uint64).view(np.int64)
+    if len(hashes) >= min_lines:
+        yield _winnow(docs, lines, hashes, min_lines)
+    if len(hashes) and min_lines > 1:
+        yield _single_lines(docs, lines, hashes, _lines_to_reach(contents, min_words), min_lines)
+
+
+def _lines_to_reach(contents: pa.Array, min_words: int) -> np.ndarray:
+    """How many of the trimmed lines, from each one on, it takes to have ``min_words`` words."""
+    data, offsets = flatten_bytes(contents)
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    gaps = np.flatnonzero(space[:-1] & ~space[1:])
+    words_before = np.searchsorted(gaps, offsets) + np.arange(len(offsets))
+    return np.searchsorted(words_before, words_before[:-1] + min_words) - np.arange(len(contents))
+
+
+def _single_lines(
+    docs: pa.RecordBatch, lines: _Lines, hashes: np.ndarray, enough: np.ndarray, min_lines: int
+) -> pa.RecordBatch:
+    """Every line, with as ``context`` the longest run of under ``min_lines`` lines that it starts.
+
+    From ``enough_lines`` lines on, such a run has enough words or is all of its text.
+    """
+    first, text = np.arange(len(hashes)), lines.text_of_filled
+    start = first - lines.first_filled_of_text[text]
+    remaining = lines.first_filled_of_text[text + 1] - first
+    lengths = np.minimum(remaining, min_lines - 1)
+    context = pa.ListArray.from_arrays(offsets_of(lengths), hashes[ranges(first, lengths)])
+    enough = np.where(start == 0, np.minimum(enough, remaining), enough)
+    columns = [hashes, start, context, np.ones_like(first), enough]
+    return pa.record_batch([*docs.select(_TEXT).take(text).columns, *columns], _FINGERPRINTS)
+
+
+def _winnow(
+    docs: pa.RecordBatch, lines: _Lines, hashes: np.ndarray, min_lines: int
+) -> pa.RecordBatch:
+    """Each fingerprint, with as ``context`` the line hashes of all the windows that chose it."""
     owners = sliding_window_view(lines.text_of_filled, min_lines)
     windows = np.flatnonzero(owners[:, 0] == owners[:, -1])
     chosen = windows + sliding_window_view(hashes, min_lines).argmin(axis=1)[windows]
@@ -125,15 +179,16 @@ def _winnow(docs: pa.RecordBatch, min_lines: int) -> pa.RecordBatch:
     context = pa.ListArray.from_arrays(offsets_of(lengths), hashes[ranges(first, lengths)])
     text = lines.text_of_filled[first]
     columns = [hashes[chosen[runs[:-1]]], first - lines.first_filled_of_text[text], context]
+    columns += [np.full(len(first), min_lines)] * 2
     return pa.record_batch([*docs.select(_TEXT).take(text).columns, *columns], _FINGERPRINTS)
 
 
-def _delete(docs: pa.RecordBatch, min_lines: int) -> pa.RecordBatch:
+def _delete(docs: pa.RecordBatch) -> pa.RecordBatch:
     """Merge each text's repeated runs where they touch, and take their lines out."""
     lines = _Lines(docs["text"])
-    owners = np.repeat(np.arange(docs.num_rows), docs["starts"].value_lengths().fill_null(0))
-    starts = lines.first_filled_of_text[owners] + docs["starts"].flatten().to_numpy()
-    doomed = np.unique(ranges(starts, np.full(len(starts), min_lines)))
+    owners = np.repeat(np.arange(docs.num_rows), docs["repeats"].value_lengths().fill_null(0))
+    starts, lengths = (field.to_numpy() for field in docs["repeats"].flatten().flatten())
+    doomed = np.unique(ranges(lines.first_filled_of_text[owners] + starts, lengths))
     runs = run_offsets(doomed - np.arange(len(doomed)), lines.text_of_filled[doomed])
     first, last = lines.filled[doomed[runs[:-1]]], lines.filled[doomed[runs[1:] - 1]]
 

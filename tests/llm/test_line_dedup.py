@@ -12,22 +12,38 @@ from tests.llm.corpus import (
     patchwork,
     sorted_rows,
     stored_documents,
+    words_of,
 )
 
 COLUMNS = ("doc_id", "text", "n_lines", "n_removed")
 
 
-def by_brute_force(rows, size):
-    first_place, results = {}, []
+def runs_of(text, size):
+    trimmed = [line.strip(" \t\r\x0b\x0c") for line in text.split("\n")]
+    filled = [number for number, line in enumerate(trimmed) if line]
+    return filled, [
+        (start, tuple(trimmed[number] for number in filled[start : start + length]))
+        for length in range(1, size + 1)
+        for start in range(len(filled) - length + 1)
+    ]
+
+
+def by_brute_force(rows, size, min_words=13, min_docs=5):
+    first_place, holders, results = {}, {}, []
+    for doc_id, text in identified(rows):
+        for _, run in runs_of(text, size)[1]:
+            holders.setdefault(run, set()).add(doc_id)
     for doc_id, text in identified(rows):
         lines = text.split("\n")
-        trimmed = [line.strip(" \t\r\x0b\x0c") for line in lines]
-        filled = [number for number, line in enumerate(trimmed) if line]
+        filled, runs = runs_of(text, size)
         doomed = set()
-        for start in range(len(filled) - size + 1):
-            run = tuple(trimmed[number] for number in filled[start : start + size])
-            if first_place.setdefault(run, (doc_id, start)) < (doc_id, start):
-                doomed.update(range(start, start + size))
+        for start, run in runs:
+            if first_place.setdefault(run, (doc_id, start)) < (doc_id, start) and (
+                len(run) in (size, len(filled))
+                or len(words_of(" ".join(run))) >= min_words
+                or len(holders[run]) >= min_docs
+            ):
+                doomed.update(range(start, start + len(run)))
         gone = {filled[place] for place in doomed}
         for place in doomed & {place - 1 for place in doomed}:
             gone.update(range(filled[place], filled[place + 1]))
@@ -43,6 +59,30 @@ def test_every_later_run_goes_and_nothing_else(spark, symbols, min_lines):
     assert sorted_rows(result, *COLUMNS) == by_brute_force(rows, min_lines)
 
 
+@pytest.mark.parametrize(
+    ("symbols", "limits"),
+    [(400, (3, 999, 999)), (3, (7, 999, 999)), (60, (2, 999, 999)), (60, (5, 3, 40))],
+)
+def test_long_runs_go_even_if_their_lines_alone_would_stay(spark, symbols, limits):
+    rows = patchwork(symbols, 120, symbols, "\n")
+    result = remove_repeated_lines(documents(spark, rows), *limits)
+    assert sorted_rows(result, *COLUMNS) == by_brute_force(rows, *limits)
+
+
+def test_a_long_line_a_long_pair_a_footer_and_a_short_copy_go(spark):
+    passage = " ".join(f"w{number}" for number in range(51))
+    pair, brief = "a b c d e f\ng h i j k l m", "1 2  3\t4 5 6 7 8 9 10 11 12"
+    firsts = [(1, f"{passage}\n{pair}\nfooter\n{brief}"), (2, "short\ntext")]
+    later = [(3, f"x\n{passage}"), (4, f"{pair}\ny"), (5, "short\ntext"), (6, f"z\n{brief}")]
+    footed = [(number, f"own {number}\nfooter") for number in range(7, 11)]
+    result = remove_repeated_lines(documents(spark, firsts + later + footed))
+    assert sorted_rows(result, "doc_id", "text") == [
+        *firsts,
+        *[(3, "x"), (4, "y"), (5, ""), (6, f"z\n{brief}")],
+        *[(number, f"own {number}") for number in range(7, 11)],
+    ]
+
+
 def test_a_match_is_extended_both_ways_over_blank_lines(spark):
     rows = [
         (1, "a\nb\nc\nd\ne"),
