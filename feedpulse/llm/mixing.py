@@ -9,7 +9,6 @@ w * t blocks, give or take less than one.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
@@ -17,11 +16,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.execution import broadcast_if_small, literal_table
-from feedpulse.llm.frames import parts_for, require_positive
+from feedpulse.execution import broadcast_if_small, literal_table, materialize
+from feedpulse.llm.frames import require_positive
+from feedpulse.llm.pfair import pfair_schedule, serve
 
 MAX_SOURCES = 2**16
-MAX_PERIOD = 2**18
 
 ADDED_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "position", "selected")
 
@@ -36,6 +35,7 @@ def mix_sources(
     max_epochs: int = 1,
     seed: int = 0,
     docs_per_task: int = 2**12,
+    slots_per_task: int = 2**16,
 ) -> DataFrame:
     """Schedule documents so that every prefix of the mix has each ``source`` at its weight.
 
@@ -49,52 +49,17 @@ def mix_sources(
     Null is a source like any other. Rows of a source without a positive weight are not selected and
     have no slot. Rows are shuffled by a hash of ``seed`` and ``doc_id``; those with a null id are
     left out, and repeated rows each take a position. Texts are not read, and no rows give no rows.
-    Shares are exact if whole numbers that sum to at most ``MAX_PERIOD`` can express them, and else
-    are rounded to that resolution.
+    Shares are exact. Slots are scheduled up to the last deadline of any row, or until the pattern
+    repeats, so a tiny weight on a large source is costly.
     """
-    require_positive(block_docs=block_docs, max_epochs=max_epochs, docs_per_task=docs_per_task)
-    shares, sizes = whole_shares(weights), source_sizes(docs)
-    period = sum(shares.values())
-    settings = [
-        (source, number, size, parts_for(size, docs_per_task), shares.get(source))
-        for number, (source, size) in enumerate(sizes.items())
-    ]
-    numbers = {source: number for source, number, *_ in settings}
-    turns = [
-        (numbers[source], turn, slot)
-        for source, own in zip(shares, pfair_slots(list(shares.values())))
-        for turn, slot in enumerate(own)
-        if source in numbers
-    ]
-    columns = "name string, source int, size long, ranges int, share long"
-    sources = _small_table(docs, settings, columns)
-    schedule = _small_table(docs, turns, "source int, turn long, slot_in_period long")
-
-    share, block, place = F.col("share"), F.col("block"), F.col("place")
-    most_docs = (_div(share * slots, F.lit(max(period, 1))) + 1) * block_docs
-    repeats = F.coalesce(_div(most_docs, F.col("size")), F.lit(0))
-    last_epoch = F.least(repeats, F.lit(max_epochs - 1))
-    slot = _div(block, share) * period + F.col("slot_in_period")
-    return (
-        _ranked(docs.drop(*ADDED_COLUMNS), sources, seed)
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch.cast("int"))))
-        .withColumn("place", F.col("epoch") * F.col("size") + F.col("rank"))
-        .withColumn("block", _div(place, F.lit(block_docs)))
-        .withColumn("turn", block % share)
-        .join(schedule, ["source", "turn"], "left")
-        .select(
-            "given.*",
-            F.zeroifnull(share / period).alias("weight"),
-            "epoch",
-            "block",
-            _div(block * period, share).alias("release"),
-            _div((block + 1) * period + share - 1, share).alias("deadline"),
-            slot.alias("slot"),
-            (slot * block_docs + place % block_docs).alias("position"),
-            F.coalesce(slot < slots, F.lit(False)).alias("selected"),
-        )
-        .where(F.col("selected") | (F.col("epoch") == 0))
-    )
+    require_positive(block_docs=block_docs, max_epochs=max_epochs)
+    require_positive(docs_per_task=docs_per_task, slots_per_task=slots_per_task)
+    columns = "weighted string, share decimal(38, 0)"
+    shares = literal_table(docs.sparkSession, whole_shares(weights).items(), columns)
+    sizes = literal_table(docs.sparkSession, source_sizes(docs).items(), "name string, size long")
+    sources = sizes.join(shares, F.col("name").eqNullSafe(F.col("weighted")), "full")
+    sources = sources.select(F.coalesce("name", "weighted").alias("name"), "size", "share")
+    return _mix(docs, sources, slots, block_docs, max_epochs, seed, docs_per_task, slots_per_task)
 
 
 def tempered_mix(docs: DataFrame, temperature: float = 2.0, block_docs: int = 8) -> DataFrame:
@@ -129,8 +94,8 @@ def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
     names = sorted(weights, key=lambda name: (name is not None, name))
     exact = {name: Fraction(str(weights[name])) for name in names if weights[name]}
     total = sum(exact.values())
-    period = min(MAX_PERIOD, math.lcm(*((own / total).denominator for own in exact.values())))
-    return {name: max(1, round(own / total * period)) for name, own in exact.items()}
+    period = math.lcm(*((own / total).denominator for own in exact.values()))
+    return {name: int(own / total * period) for name, own in exact.items()}
 
 
 def pfair_slots(shares: Sequence[int]) -> list[list[int]]:
@@ -138,20 +103,62 @@ def pfair_slots(shares: Sequence[int]) -> list[list[int]]:
 
     Equal deadlines go to the source that is listed first.
     """
-    period = sum(shares)
     slots: list[list[int]] = [[] for _ in shares]
-    unreleased, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        _, source = heapq.heappop(released)
+    for source, *_, slot in serve(shares, range(sum(shares)), lows=[]):
         slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
     return slots
 
 
+def _mix(
+    docs: DataFrame,
+    sources: DataFrame,
+    slots: int,
+    block_docs: int,
+    max_epochs: int = 1,
+    seed: int = 0,
+    docs_per_task: int = 2**12,
+    slots_per_task: int = 2**16,
+) -> DataFrame:
+    """``mix_sources`` for a table of each source's ``name``, ``size`` and whole ``share``."""
+    size, share, block, place = F.col("size"), F.col("share"), F.col("block"), F.col("place")
+    sources = materialize(sources.withColumn("source", F.monotonically_increasing_id()))
+    most_blocks = _parts(size * max_epochs, block_docs)
+    laps = _parts(size, block_docs) / share.cast("double")
+    count, period, laps = sources.agg(F.count("*"), F.sum(share), F.max(laps)).first()
+    period = int(period or 1)
+    length = min(period, max(slots, math.ceil((laps or 0) * period) + 1))
+    weighted = sources.where(share.isNotNull()).withColumn("blocks", F.zeroifnull(most_blocks))
+    # Every stretch reads all sources, so it gets at least as many slots.
+    schedule = pfair_schedule(weighted, length, max(slots_per_task, count))
+
+    weight = F.zeroifnull(share.cast("double") / float(period))
+    most_docs = (F.ceil(weight * slots) + 1) * block_docs
+    last_epoch = F.least(_div(most_docs, size), F.lit(max_epochs - 1))
+    lap_start = _div(block, share) * length
+    slot = lap_start + F.col("slot")
+    settings = broadcast_if_small(sources.withColumn("ranges", _parts(size, docs_per_task)), count)
+    return (
+        _ranked(docs.drop(*ADDED_COLUMNS), settings, seed)
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch.cast("int"))))
+        .withColumn("place", F.col("epoch") * size + F.col("rank"))
+        .withColumn("block", _div(place, F.lit(block_docs)))
+        .withColumn("turn", (block % share).cast("long"))
+        .join(broadcast_if_small(schedule, length), ["source", "turn"], "left")
+        .select(
+            "given.*",
+            weight.alias("weight"),
+            "epoch",
+            "block",
+            (lap_start + F.col("release")).alias("release"),
+            (lap_start + F.col("deadline")).alias("deadline"),
+            slot.alias("slot"),
+            (slot * block_docs + place % block_docs).alias("position"),
+            F.coalesce(slot < slots, F.lit(False)).alias("selected"),
+        )
+        .where(F.col("selected") | (F.col("epoch") == 0))
+    )
+
+
 def _ranked(docs: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Each row as the struct ``given``, beside its source's settings and its ``rank`` there.
 
@@ -174,8 +181,8 @@ def _ranked(docs: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     return rows.join(before, ["source", "range"]).withColumn("rank", F.col("before") + within - 1)
 
 
-def _small_table(like: DataFrame, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    return broadcast_if_small(literal_table(like.sparkSession, rows, schema), len(rows))
+def _parts(total: Column, per_part: int) -> Column:
+    return _div(total + per_part - 1, F.lit(per_part))
 
 
 def _div(dividend: Column, divisor: Column) -> Column:

@@ -3,13 +3,16 @@
 from collections import Counter
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from feedpulse.execution import literal_table
 from feedpulse.llm import jobs
-from feedpulse.llm.mixing import MAX_PERIOD, mix_sources, pfair_slots, tempered_mix, whole_shares
+from feedpulse.llm.mixing import mix_sources, pfair_slots, tempered_mix, whole_shares
+from feedpulse.llm.pfair import backlog_lows, serve
 from tests.llm.corpus import sorted_rows, with_clashes
 
 
@@ -39,9 +42,44 @@ def test_no_source_ever_drifts_by_a_whole_block(shares):
     assert_fair([at for _, at in owners] * 2, dict(enumerate(shares)))
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=20), st.integers(1, 30))
+def test_stretches_give_the_schedule_of_one_loop(shares, step):
+    period, lows, served = sum(shares), np.zeros(len(shares), int), []
+    for start in range(0, period, step):
+        slots = range(start, min(start + step, period))
+        served += serve(shares, slots, lows.tolist())
+        lows = np.maximum(lows, backlog_lows(shares, slots))
+    assert served == list(serve(shares, range(period), []))
+
+
+def test_a_mix_of_very_many_blocks_keeps_its_exact_shares(spark):
+    sizes = {"a": 500_005, "b": 300_001, "c": 199_993, "d": 1}
+    total = sum(sizes.values())
+    source = F.expr("if(id < 500005, 'a', if(id < 800006, 'b', if(id < 999999, 'c', 'd')))")
+    docs = spark.range(total).select(F.col("id").alias("doc_id"), source.alias("source"))
+    mixed = mix_sources(docs, sizes, total, block_docs=1).toArrow().sort_by("slot")
+    assert mixed["selected"].to_numpy().all()
+    assert np.array_equal(mixed["slot"], np.arange(total))
+    for name, size in sizes.items():
+        served = np.cumsum(mixed["source"].to_numpy() == name)
+        assert np.abs(served * total - size * np.arange(1, total + 1)).max() < total
+
+
+def test_weights_with_many_digits_hold_across_stretches(spark):
+    weights = {"a": 1 / 3, None: 2**0.5, "c": 1 / 70}
+    docs = sources(spark, {"a": 2000, None: 2000, "c": 30})
+    rows = mix_sources(docs, weights, 900, block_docs=1, slots_per_task=97).collect()
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert len({row.slot for row in rows}) == 4030
+    chosen = sorted((row.slot, row.source) for row in rows if row.selected)
+    assert [slot for slot, _ in chosen] == list(range(900))
+    assert_fair([source for _, source in chosen], whole_shares(weights))
+
+
 def test_weights_become_small_whole_shares():
     assert whole_shares({"b": 0.3, "a": 0.1, None: 0.6, "c": 0}) == {None: 6, "a": 1, "b": 3}
-    assert whole_shares({"a": 1, "b": 1e-12}) == {"a": MAX_PERIOD, "b": 1}
+    assert whole_shares({"a": 1, "b": 1e-12}) == {"a": 10**12, "b": 1}
     for weight in (-1, float("nan"), float("inf")):
         with pytest.raises(ValueError):
             whole_shares({"a": weight})
