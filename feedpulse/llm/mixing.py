@@ -20,8 +20,6 @@ from feedpulse.execution import broadcast_if_small, literal_table, materialize
 from feedpulse.llm.frames import require_positive
 from feedpulse.llm.pfair import pfair_schedule, serve
 
-MAX_SOURCES = 2**16
-
 ADDED_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "position", "selected")
 
 Source = str | None
@@ -56,8 +54,7 @@ def mix_sources(
     require_positive(docs_per_task=docs_per_task, slots_per_task=slots_per_task)
     columns = "weighted string, share decimal(38, 0)"
     shares = literal_table(docs.sparkSession, whole_shares(weights).items(), columns)
-    sizes = literal_table(docs.sparkSession, source_sizes(docs).items(), "name string, size long")
-    sources = sizes.join(shares, F.col("name").eqNullSafe(F.col("weighted")), "full")
+    sources = source_sizes(docs).join(shares, F.col("name").eqNullSafe(F.col("weighted")), "full")
     sources = sources.select(F.coalesce("name", "weighted").alias("name"), "size", "share")
     return _mix(docs, sources, slots, block_docs, max_epochs, seed, docs_per_task, slots_per_task)
 
@@ -69,28 +66,23 @@ def tempered_mix(docs: DataFrame, temperature: float = 2.0, block_docs: int = 8)
     only ``r ** (1 / temperature)`` times the mean.
     """
     require_positive(temperature=temperature, block_docs=block_docs)
-    sizes = source_sizes(docs)
-    mean = sum(sizes.values()) / max(len(sizes), 1)
-    blocks = {
-        source: math.ceil(min(size, mean * (size / mean) ** (1 / temperature)) / block_docs)
-        for source, size in sizes.items()
-    }
-    return mix_sources(docs, blocks, sum(blocks.values()), block_docs)
+    sizes, size = materialize(source_sizes(docs)), F.col("size")
+    mean = sizes.agg(F.avg(size)).first()[0] or 1.0
+    quota = F.ceil(F.least(size, mean * (size / mean) ** (1 / temperature)) / block_docs)
+    sources = sizes.withColumn("share", quota)
+    return _mix(docs, sources, sources.agg(F.sum("share")).first()[0] or 0, block_docs)
 
 
-def source_sizes(docs: DataFrame) -> dict[Source, int]:
-    """The number of documents of each source. More than ``MAX_SOURCES`` sources are an error."""
+def source_sizes(docs: DataFrame) -> DataFrame:
+    """Each source's ``name``, and as ``size`` its number of documents."""
     identified = docs.where(F.col("doc_id").isNotNull())
-    counted = identified.groupBy(F.col("source").cast("string")).count().take(MAX_SOURCES + 1)
-    if len(counted) > MAX_SOURCES:
-        raise ValueError(f"a mix can have at most {MAX_SOURCES} sources")
-    return dict(counted)
+    return identified.groupBy(F.col("source").cast("string")).count().toDF("name", "size")
 
 
 def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
     """The positive weights as whole numbers in the same proportions, ordered by name."""
-    if len(weights) > MAX_SOURCES or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError(f"weights must be finite, not negative, and at most {MAX_SOURCES}")
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("weights must be finite and not negative")
     names = sorted(weights, key=lambda name: (name is not None, name))
     exact = {name: Fraction(str(weights[name])) for name in names if weights[name]}
     total = sum(exact.values())

@@ -132,6 +132,14 @@ def test_tempering_curbs_only_the_large_source(spark):
     assert tempered_mix(sources(spark, {})).collect() == []
 
 
+def test_every_web_domain_can_be_a_source(spark):
+    domain = F.format_string("%d.example", F.col("id") % 70_000).alias("source")
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), domain)
+    mixed = tempered_mix(docs, temperature=1, block_docs=1)
+    on_time = mixed.where("selected and release <= slot and slot < deadline")
+    assert np.array_equal(np.sort(on_time.select("slot").toArrow()["slot"]), np.arange(100_000))
+
+
 def test_the_job_places_every_document_once(spark, sample_dir):
     rows = jobs.source_mix(spark, sample_dir).collect()
     assert len({row.doc_id for row in rows}) == len({row.position for row in rows}) == 1000
