@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.execution import materialize, stack
+from feedpulse.llm.components import connected_components
 from feedpulse.llm.frames import salted_lookup
 
 _ANSWERS = ("response", "revisit", "resource")
@@ -20,8 +21,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     A capture is a response, revisit or resource record, and has that record's id as ``capture_id``.
     Its row holds ``target_uri``, ``date``, the struct ``response``, and the arrays ``requests`` and
     ``metadata``, ordered by record id. A request or metadata record belongs to the capture that it
-    names or that names it, or else to the capture of a record that it names; among several, to the
-    one with the least id. If there is none it makes a capture of its own, with a null ``response``.
+    names or that names it, or else to the capture of a record that it names, or else to one that it
+    reaches over any number of such records, linked either way; among several, to the one with the
+    least id. If there is none it makes a capture of its own, with a null ``response``.
 
     Records that repeat an id count once, and are reduced before a capture is gathered. Those of
     other types, or with a null id, are left out, and no records give no rows. ``records`` is read
@@ -95,9 +97,29 @@ def _owners(records: DataFrame) -> DataFrame:
     direct = stack(claimed, pointers.dropna(subset="capture_id").drop("other"))
     direct = direct.groupBy("record_id").agg(F.min("capture_id").alias("capture_id"))
     loose = pointers.where(F.col("capture_id").isNull()).drop("capture_id")
+    if loose.isEmpty():
+        return direct
     indirect = salted_lookup(loose, direct.toDF("other", "fallback"), ["other"], "record_id")
     least = F.coalesce(F.min("capture_id"), F.min("fallback"))
-    return stack(direct, indirect).groupBy("record_id").agg(least.alias("capture_id"))
+    near = materialize(stack(direct, indirect).groupBy("record_id").agg(least.alias("capture_id")))
+    companions = records.where(~F.col("is_answer")).select("record_id").distinct()
+    return stack(near, _distant_owners(companions.join(near, "record_id", "anti"), loose, near))
+
+
+def _distant_owners(unowned: DataFrame, links: DataFrame, owners: DataFrame) -> DataFrame:
+    """Give each linked group of ``unowned`` records the least capture that any of them touches."""
+    nodes = materialize(unowned.withColumn("node", F.monotonically_increasing_id()))
+    links = links.select("record_id", "other")
+    links = stack(links, links.toDF("other", "record_id"))
+    links = materialize(salted_lookup(links, nodes, ["record_id"], "other"))
+    inner = salted_lookup(links, nodes.toDF("other", "root"), ["other"], "record_id")
+    groups = nodes.join(connected_components(inner), "node", "left")
+    groups = groups.select("record_id", F.coalesce("root", "node").alias("root"))
+    exits = salted_lookup(links, owners.toDF("other", "capture_id"), ["other"], "record_id")
+    least = F.min("capture_id").alias("capture_id")
+    exits = exits.groupBy("record_id").agg(least)
+    chosen = exits.join(groups, "record_id").groupBy("root").agg(least)
+    return salted_lookup(groups, chosen, ["root"], "record_id").drop("root")
 
 
 def _companions_of_type(kind: str) -> Column:

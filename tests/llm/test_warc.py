@@ -99,6 +99,24 @@ def test_links_in_either_direction_and_across_files_make_one_capture(spark, tmp_
     assert responses["urn:r3"].payload_digest == "ABC" and responses["urn:orphan"] is None
 
 
+def test_links_are_followed_both_ways_however_long_the_chain(spark, tmp_path):
+    chain = [record("metadata", f"m{at + 1:02d}", f"m{at:02d}") for at in range(20)]
+    others = [
+        record("response", "r"),
+        record("request", "q", "r", "named"),
+        record("metadata", "named"),
+        record("metadata", "m00", "q", "log"),
+        record("metadata", "stranger", "log"),
+        record("warcinfo", "log"),
+    ]
+    (tmp_path / "chain.warc").write_bytes(b"".join(chain + others))
+    captures = assemble_captures(warc.read_warc(spark, str(tmp_path)).checkpoint())
+    assert sorted_rows(captures, "capture_id", "requests.record_id", "metadata.record_id") == [
+        ("urn:r", ["urn:q"], [*(f"urn:m{at:02d}" for at in range(21)), "urn:named"]),
+        ("urn:stranger", [], ["urn:stranger"]),
+    ]
+
+
 def test_an_id_that_most_records_name_or_repeat_makes_no_large_capture(spark, tmp_path):
     repeated = [record("response", "r", block=b"page"), record("request", "q", "r")] * 300
     notes = [record("metadata", f"m{number:03d}", "log") for number in range(300)]
