@@ -1,6 +1,7 @@
 """The corpus jobs: each runs one operator over a whole table and reports on every row.
 
-The data folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as Parquet.
+The data folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as
+Parquet.
 """
 
 from __future__ import annotations
@@ -9,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.execution import materialize, output_folder
-from feedpulse.llm import mixing, neighbours, packing, quality, warc
+from feedpulse.llm import decontamination, mixing, neighbours, packing, quality, warc
 from feedpulse.llm.captures import assemble_captures, resolve_revisits
 from feedpulse.llm.exact_dedup import exact_duplicate_groups
+from feedpulse.llm.hard_negatives import mine_hard_negatives
 from feedpulse.llm.line_dedup import remove_repeated_lines
+from feedpulse.llm.periodic_runs import collapse_periodic_runs
 from feedpulse.llm.simhash import near_duplicate_groups
 from feedpulse.llm.substring_dedup import remove_repeated_passages
 from feedpulse.llm.token_files import read_token_files, write_token_files
@@ -25,11 +28,15 @@ __all__ = [
     "near_duplicates",
     "repeated_passages",
     "repeated_lines",
+    "periodic_runs",
+    "benchmark_contamination",
+    "decontaminated_documents",
     "source_mix",
     "packed_pieces",
     "token_file_inventory",
     "archived_pages",
     "nearest_neighbours",
+    "hard_negatives",
 ]
 
 QUALITY_THRESHOLD = 0.3
@@ -83,8 +90,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, *, min_words: int = 13
     it.
     """
     cleaned = remove_repeated_passages(read_corpus_table(spark, data_dir), min_words)
-    words = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
-    digest = F.sha2(words, 256).alias("kept_sha256")
+    digest = words_sha256("text").alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest, "spans")
 
 
@@ -100,6 +106,45 @@ def repeated_lines(
     return remove_repeated_lines(read_corpus_table(spark, data_dir), min_lines, min_words, min_docs)
 
 
+def periodic_runs(
+    spark: SparkSession, data_dir: str, *, min_words: int = 24, min_repeats: int = 3
+) -> DataFrame:
+    """Give every document with its periodic runs listed, and each cut down to its first period."""
+    return collapse_periodic_runs(read_corpus_table(spark, data_dir), min_words, min_repeats)
+
+
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, *, window_words: int = 10
+) -> DataFrame:
+    """Tell for every document which of its words, if any, come from which benchmark items.
+
+    ``items_sha256`` covers the item ids, sorted as text and joined by commas, so documents that
+    leak the same items share it.
+    """
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return decontamination.find_contamination(docs, items, window_words).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "spans",
+    )
+
+
+def decontaminated_documents(
+    spark: SparkSession, data_dir: str, *, window_words: int = 10, max_share: float = 0.5
+) -> DataFrame:
+    """Cut benchmark passages out of all documents, and drop those with over ``max_share`` of them."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    findings = decontamination.find_contamination(docs, items, window_words)
+    leaks = materialize(findings.where("n_hit > 0"))
+    kept = decontamination.drop_contaminated(docs, leaks, max_share)
+    return decontamination.remove_contaminated_spans(kept, leaks)
+
+
 def source_mix(
     spark: SparkSession,
     data_dir: str,
@@ -166,6 +211,17 @@ def nearest_neighbours(
     return neighbours.search(neighbours.build_index(vectors), queries, k)
 
 
+def hard_negatives(spark: SparkSession, data_dir: str, *, anchor_every: int = 50) -> DataFrame:
+    """Mine training triples for each labelled embedding whose id ``anchor_every`` divides."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(vectors, vectors.where(F.col("vec_id") % anchor_every == 0))
+
+
+def words_sha256(text: Column | str) -> Column:
+    """The SHA-256, in hex, of a text's words joined by single spaces."""
+    return F.sha2(F.trim(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " ")), 256)
+
+
 def with_checksum(rows: DataFrame) -> DataFrame:
     """Add ``ids_crc32``, the CRC-32 of the ``token_ids`` column."""
     return rows.withColumn("ids_crc32", F.crc32("token_ids"))
