@@ -32,13 +32,13 @@ def find_contamination(
 ) -> DataFrame:
     """Find the words of each document that lie in a window of some benchmark item.
 
-    ``benchmark`` has an ``item_id`` and a ``text``. Its windows are all ``window_words`` consecutive
-    words of an item; a shorter item is one window, and one without words has none. Gives per row of
-    ``docs`` its ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``, the sorted ``item_ids`` that occur
-    in it, and the ``spans`` of hit words, each a ``start`` from 0 and a ``length``.
+    ``benchmark`` has an ``item_id`` and a ``text``. Any ``window_words`` consecutive words of an
+    item are a window; a shorter item is one window, and one without words has none. Gives per row
+    of ``docs`` its ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``, the sorted ``item_ids`` that
+    occur in it, and the ``spans`` of hit words, each a ``start`` from 0 and a ``length``.
 
-    The broadcast set has at most ``max_set_rows`` rows of 16 bytes. A benchmark with more windows is
-    folded into that many, which gives more false hits to refute and the same result.
+    The broadcast set has at most ``max_set_rows`` rows of 16 bytes. A benchmark with more windows
+    is folded into that many, which gives more false hits to refute and the same result.
 
     Null and empty texts have no words, and long ones are scanned whole. Repeated documents each get
     their result, and items that share an id count as one. A document with a null id is left out;

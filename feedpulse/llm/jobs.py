@@ -137,7 +137,7 @@ def benchmark_contamination(
 def decontaminated_documents(
     spark: SparkSession, data_dir: str, *, window_words: int = 10, max_share: float = 0.5
 ) -> DataFrame:
-    """Cut benchmark passages out of all documents, and drop those with over ``max_share`` of them."""
+    """Cut benchmark passages out of all documents, and drop those with over ``max_share``."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     findings = decontamination.find_contamination(docs, items, window_words)
     leaks = materialize(findings.where("n_hit > 0"))

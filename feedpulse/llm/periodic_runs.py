@@ -103,7 +103,7 @@ def _collapse(docs: pa.RecordBatch, min_words: int, min_repeats: int) -> pa.Reco
 
 
 def _numbered_words(data: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each word in turn, a number that only equal words share, and the byte at which it ends."""
+    """For each word in turn, a number that only equal words share, and the byte where it ends."""
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     is_break = np.ones(len(data) + 1, bool)
     is_break[1:-1] = ~(in_word[:-1] & in_word[1:])

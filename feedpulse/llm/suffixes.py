@@ -10,7 +10,7 @@ _COMPARISONS_AT_ONCE = 2**20
 
 
 def sorted_suffixes(symbols: np.ndarray, min_shared: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes' positions in sorted order, and how many symbols each shares with the one before.
+    """The suffixes' positions in sorted order, and how many symbols each shares with the last.
 
     Shared prefixes under ``min_shared`` are given as 0. The last symbol must occur nowhere else.
     Each round of prefix doubling sorts only the suffixes that are still tied, after Larsson and

@@ -4,7 +4,6 @@ import hashlib
 import re
 
 import pyarrow.parquet as pq
-import pytest
 
 from feedpulse.execution import literal_table
 from feedpulse.llm import decontamination, jobs
@@ -137,8 +136,8 @@ def test_the_job_matches_brute_force_and_starts_no_python_worker(spark, sample_d
 
     table = pq.read_table(f"{sample_dir}/benchmark.parquet")
     items = list(zip(table["item_id"].to_pylist(), table["text"].to_pylist()))
-    expected = []
-    for doc_id, n_words, hit, found in by_comparing_all_windows(stored_documents(sample_dir), items):
+    expected, rows = [], stored_documents(sample_dir)
+    for doc_id, n_words, hit, found in by_comparing_all_windows(rows, items):
         digest = hashlib.sha256(",".join(sorted(map(str, found))).encode()).hexdigest()
         expected.append((doc_id, n_words, len(hit), len(found), digest, bool(hit)))
     assert sorted_rows(result, *result.columns[:6]) == expected
