@@ -68,18 +68,23 @@ def measured(df: DataFrame) -> DataFrame:
     return broadcast_if_small(df, df.count())
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores, evenly or by ``keys``, ahead of work that outweighs their size.
+def task_count(spark: SparkSession) -> int:
+    """How many tasks it takes to keep all cores busy.
 
-    Adaptive execution sizes tasks by bytes, and would hand a thousand model fits to one core. A
-    cluster that scales on demand may have few cores just now, so there it makes at least as many
-    tasks as a shuffle has partitions. The setting ``spark.feedpulse.minTasks`` overrides that
-    floor.
+    A cluster that scales on demand may have few cores just now, so there it is at least as many as
+    a shuffle has partitions. The setting ``spark.feedpulse.minTasks`` overrides that floor.
     """
-    spark = df.sparkSession
     usual_floor = "1" if is_local(spark) else spark.conf.get("spark.sql.shuffle.partitions")
     floor = int(spark.conf.get("spark.feedpulse.minTasks", usual_floor))
-    return df.repartition(max(floor, spark.sparkContext.defaultParallelism), *keys)
+    return max(floor, spark.sparkContext.defaultParallelism)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores, evenly or by ``keys``, ahead of work that outweighs their size.
+
+    Adaptive execution sizes tasks by bytes, and would hand a thousand model fits to one core.
+    """
+    return df.repartition(task_count(df.sparkSession), *keys)
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

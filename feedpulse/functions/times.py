@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def epoch_seconds(day: date) -> int:
     return (day - _EPOCH).days * DAY
 
 
+def epoch_micros(moment: datetime) -> int:
+    """Microseconds from the epoch to ``moment``."""
+    return (as_utc(moment) - datetime.fromtimestamp(0, timezone.utc)) // timedelta(microseconds=1)
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
     return F.lit(as_utc(moment))
@@ -58,6 +63,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(period_index(time, DAY).cast("int"))
 
 
+def week_start(day: Column | str) -> Column:
+    """The Monday on or before a date."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def hours_after(time: Column | str, hours: Column | int) -> Column:
     """``time`` moved on by whole hours."""
     return F.timestamp_seconds(F.unix_seconds(time) + F.lit(hours).cast("long") * HOUR)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 from itertools import pairwise
 from operator import or_
@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.times import date_literal, instant, midnight
+from feedpulse.functions.times import as_utc, date_literal, instant, midnight
 
 _MAX_TIME_RANGES = 16
 
@@ -91,11 +91,40 @@ class Delivery:
 
     def select(self, log: DataFrame) -> DataFrame:
         """The log rows of this delivery, whatever their event time."""
-        if self.since is not None:
-            log = log.where(F.col("loaded_at") >= instant(self.since))
-        if self.until is not None:
-            log = log.where(F.col("loaded_at") < instant(self.until))
-        return log
+        return log.where(self.holds(F.col("loaded_at")))
+
+    def holds(self, loaded_at: Column) -> Column:
+        """Whether a load time lies within this delivery."""
+        has_begun = loaded_at >= instant(self.since) if self.since else F.lit(True)
+        return has_begun & (loaded_at < instant(self.until)) if self.until else has_begun
+
+
+@dataclass(frozen=True)
+class Clock:
+    """The time that a watch goes by: a replay from ``start`` to ``stop``, or else real time.
+
+    Without a ``start``, the watch begins when it is first run.
+    """
+
+    start: datetime | None = None
+    stop: datetime | None = None
+
+    def __post_init__(self) -> None:
+        if self.stop and not (self.start and as_utc(self.start) <= as_utc(self.stop)):
+            raise ValueError(f"the replay {self} needs a start, at or before its stop")
+
+    def __str__(self) -> str:
+        return str(Delivery(self.start, self.stop))
+
+    @classmethod
+    def parse(cls, text: str) -> Clock:
+        """Read ``2023-09-01T00:00..2023-09-02T00:00``, or for real time ``..`` or ``START..``."""
+        span = Delivery.parse(text)
+        return cls(span.since, span.until)
+
+    def now(self) -> datetime:
+        """How far time has got. A replay does not wait, so there only its input holds it back."""
+        return self.stop or datetime.now(timezone.utc)
 
 
 def on_dates(dates: Collection[date]) -> Column:

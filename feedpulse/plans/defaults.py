@@ -6,12 +6,13 @@ clock: a scheduler passes the run date, so any past run can be repeated exactly.
 
 from datetime import date, datetime
 
-from feedpulse.periods import DateRange, Delivery, settled_history
+from feedpulse.periods import Clock, DateRange, Delivery, settled_history
 
 HISTORY_START = date(2023, 7, 3)
 RUN_DATE = date(2023, 9, 7)
 HISTORY = settled_history(HISTORY_START, RUN_DATE)
 POLL_TIME = datetime(2023, 9, 7, 18, 7)
+REPLAY = Clock(datetime(2023, 7, 3), datetime(2023, 9, 7, 19))
 NIGHTLY_RUNS = (datetime(2023, 9, 4, 23), datetime(2023, 9, 5, 23), datetime(2023, 9, 6, 23))
 
 DELIVERY_CUTOFF = datetime(2023, 9, 1)

@@ -6,6 +6,7 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ class Folder:
     """A location under the session's Hadoop settings. It can be added to, but not removed."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(location)
         self._store = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -76,9 +77,24 @@ class Versions:
         """The last version whose write finished, if any did."""
         return next(self._holding("_SUCCESS"), None)
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write the next version, and give its folder."""
-        folder = f"{self.path}/version={max(self._numbers(), default=0) + 1}"
+    def folder(self, number: int) -> str:
+        """Where the version of that number lies."""
+        return f"{self.path}/version={number}"
+
+    def taken_from(self, first: int) -> range:
+        """The numbers in use from ``first`` up to the next free one, found without a listing."""
+        parent = Folder(self.spark, self.path)
+        return range(first, next(n for n in count(first) if not parent.holds(f"version={n}")))
+
+    def next_folder(self) -> str:
+        """Where the version after all existing ones goes."""
+        return self.folder(max(self._numbers(), default=0) + 1)
+
+    def publish(
+        self, rows: DataFrame, partition_by: Sequence[str] = (), folder: str | None = None
+    ) -> str:
+        """Write a version, by default the next, and give its folder."""
+        folder = folder or self.next_folder()
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(folder)
         return folder
@@ -87,13 +103,17 @@ class Versions:
         """Record, as JSON beside its rows, what a published version stands for."""
         Folder(self.spark, version).add_file(_NOTES, json.dumps(notes).encode())
 
+    def notes(self, version: str) -> dict:
+        """What ``annotate`` recorded for a version; nothing if it never did."""
+        folder = Folder(self.spark, version)
+        return json.loads(folder.read_file(_NOTES)) if folder.holds(_NOTES) else {}
+
     def annotated(self) -> Iterator[tuple[str, dict]]:
         """The versions that have notes, with those, from the newest back."""
-        for version in self._holding(_NOTES):
-            yield version, json.loads(Folder(self.spark, version).read_file(_NOTES))
+        return ((version, self.notes(version)) for version in self._holding(_NOTES))
 
     def _holding(self, name: str) -> Iterator[str]:
-        folders = (f"{self.path}/version={n}" for n in sorted(self._numbers(), reverse=True))
+        folders = map(self.folder, sorted(self._numbers(), reverse=True))
         return (folder for folder in folders if Folder(self.spark, folder).holds(name))
 
     def _numbers(self) -> list[int]:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedpulse.sinks.tables import Table
 
 ALERT = "alert"
+OUTAGE = "outage"
 
 _MESSAGE_SCHEMA = "key string, ts timestamp, text string"
 

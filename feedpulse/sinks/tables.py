@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import io
 import logging
+import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -27,6 +28,9 @@ MAX_DATES = 50_000
 # Where Parquet readers look for the schema of a whole table.
 _SCHEMA_FILE = "_common_metadata"
 
+_FEW_PARTITIONS = 32
+_PLAIN_NAME = re.compile(r"\w+=[\w.-]+", re.ASCII)
+
 _log = logging.getLogger(__name__)
 
 
@@ -82,8 +86,11 @@ class Table:
         ``near`` is a condition that all their keys meet, so that the check can skip older files.
         """
         stored = self.read() if near is None else self.read().where(near)
-        unseen = rows.join(stored.select(*key), list(key), "left_anti")
-        self._writer(unseen).mode("append").parquet(self.path)
+        self.append(rows.join(stored.select(*key), list(key), "left_anti"))
+
+    def append(self, rows: DataFrame) -> None:
+        """Append rows that are known to be new, without opening a stored file."""
+        self._writer(rows).mode("append").parquet(self.path)
         _log.info("appended to %s", self.path)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
@@ -118,6 +125,10 @@ class SnapshotTable:
     def versions(self) -> Versions:
         return Versions(self.spark, self.path)
 
+    def literal(self, rows: Iterable[Sequence]) -> DataFrame:
+        """A few given rows, under the table's schema."""
+        return literal_table(self.spark, rows, self.schema)
+
     def read(self, must_exist: bool = False) -> DataFrame:
         """The latest published rows; none for a new table."""
         version = self.versions.latest()
@@ -128,12 +139,12 @@ class SnapshotTable:
     def read_version(self, version: str | None) -> DataFrame:
         """The rows in one version's folder; none for no version."""
         if version is None:
-            return literal_table(self.spark, [], self.schema)
+            return self.literal([])
         return self.spark.read.schema(self.schema).parquet(version)
 
-    def publish(self, rows: DataFrame) -> str:
+    def publish(self, rows: DataFrame, folder: str | None = None) -> str:
         """Make ``rows`` the table's new content, and give that version's folder."""
-        version = self.versions.publish(rows.to(StructType.fromDDL(self.schema)))
+        version = self.versions.publish(rows.to(StructType.fromDDL(self.schema)), folder=folder)
         _log.info("published %s", version)
         return version
 
@@ -182,5 +193,8 @@ def collect_dates(per_date: DataFrame) -> list[Row]:
 def _partition_folders(
     spark: SparkSession, path: str, column: str, values: Iterable[object]
 ) -> list[str]:
-    wanted = {f"{column}={value}" for value in values}
-    return [f"{path}/{name}" for name in Folder(spark, path).children() if unquote(name) in wanted]
+    """A few names that need no escaping are looked for directly, however many others there are."""
+    folder, wanted = Folder(spark, path), {f"{column}={value}" for value in values}
+    if len(wanted) <= _FEW_PARTITIONS and all(map(_PLAIN_NAME.fullmatch, wanted)):
+        return [f"{path}/{name}" for name in sorted(wanted) if folder.holds(name)]
+    return [f"{path}/{name}" for name in folder.children() if unquote(name) in wanted]

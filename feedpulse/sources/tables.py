@@ -8,13 +8,18 @@ the session's catalog, in whatever format it has there.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from feedpulse.functions.times import utc_date
 from feedpulse.sinks.folders import Folder
+from feedpulse.sources.files import has_files
 from feedpulse.sources.schemas import COLUMNS, FEED_ACTIONS, LOGS, MESSAGE_ACTIONS, ddl
 
 CATALOG = "catalog:"
@@ -23,11 +28,25 @@ MAX_BATCH_BYTES = 2**38
 # A log stored by date keeps here the age as it was logged, since its own age column has no zeros.
 LOGGED_AGE = "logged_age"
 
+# In a streamed log, the first row of each file has that file's path here, and all others null.
+OPENS_FILE = "opens_file"
+
 
 class SchemaError(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
 
+class Logs(NamedTuple):
+    """Some logs' rows, and where their files lie; no locations if any log cannot tell its files."""
+
+    rows: list[DataFrame]
+    locations: list[str]
+
+    def feed(self) -> Logs:
+        """The first log alone."""
+        return Logs(self.rows[:1], self.locations[:1])
+
+
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
     return f"{data_dir}/{table}.parquet"
@@ -88,13 +107,20 @@ def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_feed(spark, data_dir), read_messages(spark, data_dir)
 
 
+def locate_logs(spark: SparkSession, data_dir: str, logs: Sequence[str] = LOGS) -> Logs:
+    """Read logs, by default both, for a job that keeps track of the files it has merged."""
+    rows = [with_event_date(read_table(spark, data_dir, log)) for log in logs]
+    locations = [_location(spark, data_dir, log) for log in logs]
+    return Logs(rows, locations if all(locations) and all(map(has_files, rows)) else [])
+
+
 def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed log as a stream."""
     return with_event_date(stream_table(spark, data_dir, FEED_ACTIONS))
 
 
 def stream_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The feed log and the message log, as streams.
+    """The feed log and the message log, as streams with the extra column ``OPENS_FILE``.
 
     They share each micro-batch in proportion to their sizes, so that the smaller one does not run
     weeks ahead through a backlog. Even a log that is still empty gets a hundredth.
@@ -102,7 +128,20 @@ def stream_logs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     sizes = [Folder(spark, table_path(data_dir, log)).size() for log in LOGS]
     shares = [max(size / max(sum(sizes), 1), 0.01) for size in sizes]
     streams = (stream_table(spark, data_dir, log, share) for log, share in zip(LOGS, shares))
-    return list(map(with_event_date, streams))
+    path = F.when(F.col("_metadata.row_index") == 0, F.col("_metadata.file_path"))
+    return [with_event_date(stream.withColumn(OPENS_FILE, path)) for stream in streams]
+
+
+def _location(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    if not data_dir.startswith(CATALOG):
+        return table_path(data_dir, table)
+    name = f"{data_dir.removeprefix(CATALOG)}.{table}"
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [name]).collect()
+    location = next((row.data_type for row in details if row.col_name == "Location"), None)
+    # Partitions may have been given locations of their own, which a listing would miss.
+    inside = location and f"{unquote(urlsplit(location).path)}/"
+    paths = (unquote(urlsplit(file).path) for file in spark.table(name).inputFiles())
+    return location if inside and all(f"{path}/".startswith(inside) for path in paths) else None
 
 
 def _read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import uuid
 from collections.abc import Iterable, Sequence
@@ -79,6 +80,14 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*.parquet"))
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Make files unreadable on purpose, keeping their size and date, so that any read shows."""
+    for file in files:
+        status = file.stat()
+        file.write_bytes(b"x" * status.st_size)
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 def packed_series(spark: SparkSession, **counts: Sequence[float]) -> DataFrame:
     """Hourly series by name, in the form that the models take."""
     rows = [(name, SERIES_START, np.rint(c).astype(int).tolist()) for name, c in counts.items()]

@@ -11,12 +11,13 @@ from tests.builders import deliver, odd_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC and off the hour, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
