@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.execution import output_folder
 from feedpulse.operators.audience import all_events
+from feedpulse.periods import Clock
+from feedpulse.plans import defaults
 from feedpulse.plans.inputs import read_plans, read_rules
 from feedpulse.sources import exports
 from feedpulse.sources.schemas import EXPORT_LINES, MESSAGE_ACTIONS
 from feedpulse.sources.tables import stream_feed, stream_logs, stream_table
-from feedpulse.streaming import alerts, buckets, cube, totals
+from feedpulse.streaming import alerts, buckets, cube, outages, totals
 from feedpulse.streaming.runner import Streams
 
 __all__ = [
@@ -23,6 +25,7 @@ __all__ = [
     "stream_quarter_hour_metrics",
     "stream_closed_buckets",
     "stream_alerts",
+    "stream_outage_alerts",
     "stream_daily_cube",
     "stream_new_users",
     "stream_experiment_monitor",
@@ -66,9 +69,8 @@ def stream_closed_buckets(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Emit each quarter hour's metrics once, after a wait for late rows, and never revise it."""
-    events = all_events(*stream_logs(spark, data_dir))
     with Streams(spark, output_folder(spark, output_dir), every) as streams:
-        table = buckets.close_buckets(streams, events, wait_minutes)
+        table = buckets.close_buckets(streams, data_dir, wait_minutes)
     return table.read()
 
 
@@ -81,14 +83,33 @@ def stream_alerts(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Judge each quarter hour as it closes against its recent history, and post each alert once."""
-    events = all_events(*stream_logs(spark, data_dir))
     rules = read_rules(spark, data_dir)
     with Streams(spark, output_folder(spark, output_dir), every) as streams:
-        closed = buckets.close_buckets(streams, events, wait_minutes)
+        closed = buckets.close_buckets(streams, data_dir, wait_minutes)
         table = alerts.raise_alerts(streams, streams.follow(closed), rules)
     return table.read().drop("deviation", "batch")
 
 
+def stream_outage_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    clock: Clock = defaults.REPLAY,
+    every: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Watch both logs by the clock, and post one alert when a log falls silent.
+
+    A quarter hour is silent if none of its rows had arrived by its end, and an outage is a run of
+    those. The alert needs no later row, and late rows never withdraw it. ``recovered_at`` is the
+    end of the next quarter hour with a row, and null while the outage lasts. ``Clock()`` is real
+    time, and one with a start and a stop replays that span.
+    """
+    with Streams(spark, output_folder(spark, output_dir), every) as streams:
+        table = outages.watch_for_silence(streams, data_dir, clock)
+    return table.read()
+
+
 def stream_daily_cube(
     spark: SparkSession, data_dir: str, *, every: str | None = None, output_dir: str | None = None
 ) -> DataFrame:

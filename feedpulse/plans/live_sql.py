@@ -1,5 +1,7 @@
 """The final tables of the streams that have no batch twin, in DuckDB SQL."""
 
+from feedpulse.periods import Clock
+from feedpulse.plans import defaults
 from feedpulse.plans.alerts_sql import EVENTS, buckets, scored
 
 _CLOSED = f"""{EVENTS},
@@ -11,3 +13,28 @@ CLOSED_BUCKETS = _CLOSED + buckets("closed")
 CLOSED_BUCKET_VERDICTS = f"""{_CLOSED}
 SELECT metric, ts, value, low, up, is_alert FROM ({scored(buckets("closed"))})
 """
+
+
+def silent_runs(clock: Clock) -> str:
+    """Each log's outages during a replay that starts and stops on quarter hours."""
+    quarter = "INTERVAL 15 MINUTE"
+    return f"""{EVENTS},
+silent AS (
+    SELECT product, ts
+    FROM (VALUES ('feed'), ('message')) logs(product),
+         range(TIMESTAMP '{clock.start}', TIMESTAMP '{clock.stop}', {quarter}) quarters(ts)
+    EXCEPT
+    SELECT product, ts FROM events WHERE loaded_at < ts + {quarter}
+),
+numbered AS (
+    SELECT *, ts - row_number() OVER (PARTITION BY product ORDER BY ts) * {quarter} AS run
+    FROM silent
+)
+SELECT product || '_actions' AS log_name, min(ts) AS outage_start,
+       min(ts) + {quarter} AS alerted_at, count(*)::INT AS silent_buckets,
+       nullif(max(ts) + {quarter}, TIMESTAMP '{clock.stop}') + {quarter} AS recovered_at
+FROM numbered GROUP BY product, run
+"""
+
+
+SILENT_RUNS = silent_runs(defaults.REPLAY)

@@ -9,8 +9,10 @@ from feedpulse.execution import broadcast_if_small, materialize, stack
 from feedpulse.functions.metrics import totals
 from feedpulse.functions.times import DAY, MINUTE, QUARTER_HOUR, period_index
 from feedpulse.operators import buckets
-from feedpulse.operators.audience import product_name
+from feedpulse.operators.audience import all_events, product_name
 from feedpulse.sinks.tables import Table, collect_dates
+from feedpulse.sources.tables import OPENS_FILE, stream_logs
+from feedpulse.streaming.backlog import Backlog
 from feedpulse.streaming.runner import Streams
 from feedpulse.streaming.stores import Partials
 
@@ -57,22 +59,24 @@ def keep_metrics_current(streams: Streams, events: DataFrame) -> Table:
     return metrics
 
 
-def close_buckets(streams: Streams, events: DataFrame, wait_minutes: int = WAIT_MINUTES) -> Table:
+def close_buckets(streams: Streams, data_dir: str, wait_minutes: int = WAIT_MINUTES) -> Table:
     """Append each bucket to ``closed_buckets`` once, when the wait for its late rows is over.
 
     A row is accepted if it was loaded after it happened and before its bucket's deadline. That is
     decided from the row alone, so a device with a fast clock cannot hurry a bucket. A bucket closes
-    once an accepted row has reached its deadline. While a log is still delivering, its load times
-    must have passed the deadline too, so a backlog gives the same buckets in any batches.
+    once an accepted row has reached its deadline and no unread file holds a row loaded before it.
+    Files in any order and batches of any size therefore give the same buckets. A job that keeps
+    running also waits for a log that is still delivering to pass the deadline.
 
     Every row ends up in a closed bucket, in the latest version of ``open_buckets``, or in the
     counts of ``rejected_rows``. The reasons there are ``early``, ``late``, and ``closed`` for a row
     whose file landed only after its bucket had been emitted.
     """
-    closer = _Closer(streams, QUARTER_HOUR + wait_minutes * MINUTE)
-    closer.finish_draining()
-    needed = events.select("time", "loaded_at", "is_feed", "user_id", "action", "receiver_id")
-    streams.start("closed_buckets", needed.writeStream.foreachBatch(closer.merge), closer.drain)
+    closer = _Closer(streams, data_dir, QUARTER_HOUR + wait_minutes * MINUTE)
+    needed = all_events(*stream_logs(streams.spark, data_dir)).select(
+        OPENS_FILE, "time", "loaded_at", "is_feed", "user_id", "action", "receiver_id"
+    )
+    streams.start("closed_buckets", needed.writeStream.foreachBatch(closer.merge))
     return closer.closed
 
 
@@ -83,45 +87,51 @@ class _Closer:
     ``newest`` accepted time, and how far each log that had rows in its batch was ``loaded``.
     """
 
-    def __init__(self, streams: Streams, seconds_open: int):
+    def __init__(self, streams: Streams, data_dir: str, seconds_open: int):
         self._ledger = streams.ledger("open_buckets", f"{_BUCKET_USER_SCHEMA}, row_count bigint")
+        self._backlog = Backlog(streams, "closed_buckets_files", data_dir)
         self._rejected = streams.table("rejected_rows", _REJECTION_SCHEMA, "batch")
         self.closed = streams.table("closed_buckets", buckets.BUCKET_SCHEMA)
-        self._seconds_open = seconds_open
+        self._seconds_open, self._keeps_running = seconds_open, streams.every is not None
         self._deadline = F.unix_seconds("ts") + seconds_open
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a micro-batch, reading it once."""
         carried, notes = self._ledger.before(batch_id)
         horizon = notes.get("horizon", _LONG_AGO)
-        counts, reason = materialize(self._count(batch, horizon)), F.col("reason")
-        by_outcome = counts.groupBy(product_name(), "reason")
-        outcomes = by_outcome.agg(*_progress(), *totals("row_count")).collect()
+        counts = materialize(self._count(batch, horizon))
+        users = buckets.merged(stack(carried, counts.where(F.isnull("reason"))), "row_count")
+
+        # The horizon is stored before a bucket is emitted, and a repeated batch stands by it. Only
+        # such a batch has to look at the buckets that are already there.
+        _, attempt = self._ledger.attempted(batch_id)
+        progress = attempt or self._progress(counts, batch_id, notes)
+        is_open = self._deadline > progress["horizon"]
+        finished = buckets.labelled(buckets.per_bucket(users.where(~is_open), "ts"))
+        if attempt:
+            self.closed.append_new(finished, ["ts"])
+            return
+        self._ledger.commit(batch_id, users.where(is_open), **progress)
+        if self._last_due(progress["horizon"]) > self._last_due(horizon):
+            self.closed.append(finished)
 
+    def _progress(self, counts: DataFrame, batch_id: int, notes: dict) -> dict:
+        """Record a batch's rejections, and give the notes of its version."""
+        by_outcome = counts.groupBy(product_name(), "reason")
+        outcomes = by_outcome.agg(*_latest_times(), *totals("row_count")).collect()
         rejected = [(*row[:2], row.row_count, batch_id) for row in outcomes if row.reason]
         if rejected:
             self._rejected.replace_partitions(self._rejected.literal(rejected))
+
         accepted = [row.time for row in outcomes if not row.reason]
         newest = max([notes.get("newest", _LONG_AGO), *accepted])
         loaded = dict(sorted((row.product, row.loaded_at) for row in outcomes))
-        # A log without rows in two batches running has no backlog, and holds nothing back.
-        passed = min([newest, *(notes.get("loaded", {}) | loaded).values()])
-        users = stack(carried, counts.where(reason.isNull()))
-        self._close(batch_id, users, horizon=max(horizon, passed), newest=newest, loaded=loaded)
-
-    def drain(self) -> None:
-        """All files have been read, so no log can hold a bucket open any longer."""
-        carried, notes = self._ledger.before()
-        if notes and self._last_due(notes["horizon"]) < self._last_due(notes["newest"]):
-            batch_id, newest, loaded = notes.pop("batch"), notes["newest"], notes["loaded"]
-            # Spark repeats a micro-batch that failed, but would not repeat this step.
-            carried = self._ledger.commit(batch_id, carried, **{**notes, "draining": True})
-            self._close(batch_id, carried, horizon=newest, newest=newest, loaded=loaded)
-
-    def finish_draining(self) -> None:
-        """Complete a ``drain`` that failed half-way, before any new row joins its buckets."""
-        if self._ledger.before()[1].get("draining"):
-            self.drain()
+        bounds = [newest, self._backlog.complete_until(counts, batch_id)]
+        if self._keeps_running:
+            # A log without rows in two batches running is not delivering, and holds nothing back.
+            bounds += (notes.get("loaded", {}) | loaded).values()
+        horizon = max(notes.get("horizon", _LONG_AGO), min(bounds))
+        return {"horizon": horizon, "newest": newest, "loaded": loaded}
 
     def _last_due(self, horizon: int) -> int:
         return (horizon - self._seconds_open) // QUARTER_HOUR
@@ -136,15 +146,9 @@ class _Closer:
         judged = batch.select("*", buckets.bucket_start()).withColumn("reason", reason)
         judged = judged.withColumns({name: F.unix_seconds(name) for name in ("time", "loaded_at")})
         keys = (F.when(F.isnull("reason"), F.col(name)).alias(name) for name in ("ts", "user_id"))
-        measures = (*buckets.event_counts(), F.count("*").alias("row_count"), *_progress())
-        return judged.groupBy("is_feed", "reason", *keys).agg(*measures)
-
-    def _close(self, batch_id: int, users: DataFrame, horizon: int, **notes: object) -> None:
-        users, is_open = buckets.merged(users, "row_count"), self._deadline > horizon
-        finished = buckets.labelled(buckets.per_bucket(users.where(~is_open), "ts"))
-        self.closed.append_new(finished, key=["ts"])
-        self._ledger.commit(batch_id, users.where(is_open), horizon=horizon, **notes)
+        measures = (*buckets.event_counts(), F.count("*").alias("row_count"), *_latest_times())
+        return judged.groupBy("is_feed", "reason", OPENS_FILE, *keys).agg(*measures)
 
 
-def _progress() -> list[Column]:
+def _latest_times() -> list[Column]:
     return [F.max(name).alias(name) for name in ("time", "loaded_at")]

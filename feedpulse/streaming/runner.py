@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from feedpulse.execution import is_local
+from feedpulse.execution import is_local, stack
 from feedpulse.sinks.tables import Table
 from feedpulse.sources.tables import file_stream
 from feedpulse.streaming.stores import Ledger
@@ -39,7 +39,6 @@ class Streams:
     folder: str
     every: str | None = None
     _queries: list[StreamingQuery] = field(default_factory=list, init=False)
-    _last_steps: list[Callable[[], None]] = field(default_factory=list, init=False)
 
     def table(self, name: str, schema: str, *partition_by: str) -> Table:
         """One of the job's result tables, created if absent."""
@@ -51,15 +50,13 @@ class Streams:
         """A table that one of the job's queries carries from batch to batch."""
         return Ledger(self.spark, f"{self.folder}/{name}", schema)
 
-    def start(
-        self, name: str, writer: DataStreamWriter, when_drained: Callable[[], None] | None = None
-    ) -> None:
-        """Start a query whose checkpoint goes by ``name``.
+    def with_heartbeat(self, rows: DataFrame) -> DataFrame:
+        """Add a row of nulls on every trigger, so that a micro-batch runs even without input."""
+        beats = self.spark.readStream.format("rate-micro-batch")
+        return stack(rows, beats.load(rowsPerBatch=1, numPartitions=1).select())
 
-        ``when_drained`` is called once it has worked through all input, so never with ``every``.
-        """
-        if when_drained and not self.every:
-            self._last_steps.append(when_drained)
+    def start(self, name: str, writer: DataStreamWriter) -> None:
+        """Start a query whose checkpoint goes by ``name``."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         checkpoint = f"{self.folder}/checkpoints/{name}"
         with _state_defaults(self.spark):
@@ -93,8 +90,6 @@ class Streams:
         running = self._queries
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-        while self._last_steps:
-            self._last_steps.pop(0)()
 
 
 @contextmanager

@@ -6,9 +6,9 @@ that runs again after a failure therefore starts from the same place, and counts
 
 from __future__ import annotations
 
-import math
+from collections import deque
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,27 +17,59 @@ from pyspark.sql.types import StructType
 from feedpulse.execution import stack
 from feedpulse.sinks.tables import SnapshotTable, collect_dates
 
+# Each micro-batch has this many version numbers to itself. Further attempts take the next free.
+_NUMBERS_PER_BATCH = 10
+
 
 @dataclass(frozen=True)
 class Ledger(SnapshotTable):
-    """A small table that every micro-batch writes anew."""
+    """A small table that every micro-batch writes anew.
+
+    A version's number follows from its batch id, so a batch finds the one before it without listing
+    the folder, and costs the same however old the stream is.
+    """
+
+    _last_commit: deque[str] = field(default_factory=lambda: deque(maxlen=1), compare=False)
+
+    def read(self, must_exist: bool = False) -> DataFrame:
+        """The latest rows. The folder is listed only if this run has committed none."""
+        if self._last_commit:
+            return self.read_version(self._last_commit[0])
+        return super().read(must_exist)
 
-    def before(self, batch_id: float = math.inf) -> tuple[DataFrame, dict]:
+    def before(self, batch_id: int) -> tuple[DataFrame, dict]:
         """The rows and notes last committed by an earlier micro-batch; empty for the first."""
-        version, notes = self.committed(batch_id)
+        version, notes = self.committed(range(batch_id))
         return self.read_version(version), notes
 
-    def committed(self, before: float) -> tuple[str | None, dict]:
-        """The folder and notes of the last version of a micro-batch before the given one."""
-        earlier = (each for each in self.versions.annotated() if each[1]["batch"] < before)
-        return next(earlier, (None, {}))
+    def attempted(self, batch_id: int) -> tuple[DataFrame, dict]:
+        """What this very micro-batch committed before it failed; empty on its first attempt."""
+        version, notes = self.committed([batch_id])
+        return self.read_version(version), notes
+
+    def committed(self, batch_ids: Sequence[int]) -> tuple[str | None, dict]:
+        """The folder and notes of the last version that one of these micro-batches committed."""
+        for batch_id in reversed(batch_ids):
+            for folder in map(self.versions.folder, reversed(self._numbers_of(batch_id))):
+                notes = self.versions.notes(folder)
+                if notes.get("batch") == batch_id:
+                    return folder, notes
+        return None, {}
+
+    def free_folder(self, batch_id: int) -> str:
+        """Where a micro-batch's next attempt writes."""
+        return self.versions.folder(self._numbers_of(batch_id).stop)
 
     def commit(self, batch_id: int, rows: DataFrame, **notes: object) -> DataFrame:
         """Store what a micro-batch leaves to the next, and read it back."""
-        version = self.publish(rows)
+        version = self.publish(rows, self.free_folder(batch_id))
         self.versions.annotate(version, {**notes, "batch": batch_id})
+        self._last_commit.append(version)
         return self.read_version(version)
 
+    def _numbers_of(self, batch_id: int) -> range:
+        return self.versions.taken_from(batch_id * _NUMBERS_PER_BATCH + 1)
+
 
 class Partials:
     """Partial totals that are too many to write anew, as one micro-batch finds them.
@@ -57,12 +89,17 @@ class Partials:
     ):
         self._ledger, self._batch_id = ledger, batch_id
         self._part, self._order, self._merge = part.alias("part"), order, merge
-        self._files: dict[str, list] = ledger.committed(batch_id)[1].get("files", {})
+        self._files: dict[str, list] = ledger.committed(range(batch_id))[1].get("files", {})
 
     def all(self) -> DataFrame:
         """Every partial total of the earlier micro-batches."""
         return self._read(name for files in self._files.values() for name, _ in files)
 
+    def since(self, first: int) -> DataFrame:
+        """Those of the part ``first`` and all later ones."""
+        later = (files for part, files in self._files.items() if int(part) >= first)
+        return self._read(name for files in later for name, _ in files)
+
     def near(self, rows: DataFrame) -> DataFrame:
         """Those of the parts that ``rows`` fall in. No other folder is opened."""
         parts = self._sizes(rows)
@@ -81,7 +118,8 @@ class Partials:
             rows = self._merge(stack(rows, self._read(absorbed)))
         rows = rows.to(StructType.fromDDL(self._ledger.schema)).select("*", self._part)
         in_order = rows.hint("rebalance", "part").sortWithinPartitions("part", *self._order)
-        version = self._ledger.versions.publish(in_order, ["part"])
+        version = self._ledger.free_folder(self._batch_id)
+        self._ledger.versions.publish(in_order, ["part"], version)
         for part, size in sizes.items():
             files[part].append((f"{version.rpartition('/')[2]}/part={part}", size))
         self._ledger.versions.annotate(version, {"batch": self._batch_id, "files": files})

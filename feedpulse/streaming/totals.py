@@ -1,124 +1,135 @@
 """Results that rest on one running total per user: new users, and experiment tests.
 
-The state store holds every user's totals, and a micro-batch reads and writes only the rows of its
-own users. Each user who changes takes their old value out of a tally and puts the new one in. The
-tallies are whole numbers, so no error builds up, and the results are computed from them.
+A streaming aggregate in update mode holds every user's totals, so a micro-batch reads and writes
+only the state of its own users, all within the JVM. Each user who changes takes their old value out
+of a tally and puts the new one in. The tallies are whole numbers, so no error builds up, and the
+results are computed from them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from feedpulse.execution import stack
+from feedpulse.execution import broadcast_if_small, materialize, stack
 from feedpulse.functions.metrics import LIKE, VIEW, ctr, totals
 from feedpulse.operators.audience import of_known_users, product_name
 from feedpulse.operators.experiment_plans import ARM, Plans
 from feedpulse.operators.significance import welch_test_of_tally
-from feedpulse.sinks.tables import SnapshotTable
 from feedpulse.streaming.runner import Streams
+from feedpulse.streaming.stores import Ledger, Partials
 
-# Up to 32 consecutive ids share a row of state, as every row costs a call into Python.
-_NEIGHBOUR_BITS = 5
+# A sighting is a day with the second of its micro-batch in this many lower bits.
+_SECOND_BITS = 32
+# Start dates are filed in parts of 2**5 days.
+_PART_BITS = 5
 
 
-def count_new_users(streams: Streams, events: DataFrame) -> SnapshotTable:
-    """Keep ``new_users`` current; a late, older event moves its user to the earlier date."""
+class RunningTotals:
+    """A streaming aggregate whose every batch also tells what that batch alone contributed.
 
-    def counts(tally: DataFrame) -> DataFrame:
-        start_date = F.date_from_unix_date("day").alias("start_date")
-        return tally.select("product", start_date, F.col("users").alias("new_users"))
+    Update mode gives only the new totals. The batch's own rows therefore pass by the aggregate as
+    well, and both meet in ``of_batch``. The number of ``rows`` is always among the totals.
+    """
 
-    day = F.unix_date("event_date").alias("day")
-    days = of_known_users(events).select("user_id", product_name(), day)
-    schema = "product string, start_date date, new_users bigint"
-    return _summarize(streams, "new_users", schema, _changes(days, ["day"], min), counts)
+    def __init__(self, keys: Sequence[str], **aggregates: Callable[[Column | str], Column]):
+        self._keys, self._aggregates = keys, {**aggregates, "rows": F.sum}
+
+    def stream(self, rows: DataFrame) -> DataFrame:
+        """The stream to write in update mode, from rows with the keys and a column per total."""
+        rows = rows.withColumn("rows", F.lit(1)).select(*self._keys, *self._aggregates)
+        so_far = (total(name).alias(name) for name, total in self._aggregates.items())
+        own = rows.withColumnsRenamed({name: f"own_{name}" for name in self._aggregates})
+        return stack(rows.groupBy(*self._keys).agg(*so_far), own)
+
+    def of_batch(self, batch: DataFrame) -> DataFrame:
+        """Per key with rows in a batch: each total so far, its ``own_`` part, and ``is_new``."""
+        both = (
+            total(column).alias(column)
+            for name, total in self._aggregates.items()
+            for column in (name, f"own_{name}")
+        )
+        per_key = batch.groupBy(*self._keys).agg(*both)
+        return per_key.withColumn("is_new", F.col("rows") == F.col("own_rows"))
 
 
-def monitor_experiments(streams: Streams, feed: DataFrame, plans: Plans) -> SnapshotTable:
-    """Keep ``experiment_results`` current with Welch's test on each plan's user CTR."""
-    schema = (
-        "experiment string, n_a bigint, n_b bigint, mean_a double, mean_b double, "
-        "t double, df double, p_value double"
-    )
+def count_new_users(streams: Streams, events: DataFrame) -> Ledger:
+    """Keep ``new_users`` current; a late, older event moves its user to the earlier date.
 
-    def test(tally: DataFrame) -> DataFrame:
-        return plans.complete(welch_test_of_tally(tally, ctr(), "users", ["experiment"]))
+    A minimum cannot be undone, so every start that is counted is also filed in ``user_starts``.
+    Those files are read only for users who move, and only from the date that they move to.
+    """
+    user = ["is_feed", "user_id"]
+    running = RunningTotals(user, sighting=F.min)
+    starts = streams.ledger("user_starts", "is_feed boolean, user_id bigint, day int")
+    tally = streams.ledger("new_users_tally", "is_feed boolean, day int, users bigint")
+    table = streams.ledger("new_users", "product string, start_date date, new_users bigint")
 
-    # The state is keyed by the plan's name, not its dates, so a running plan can be extended.
-    actions = plans.with_arms(plans.rows_in_arms(feed)).select(
-        "user_id",
-        *ARM,
-        F.col("action").eqNullSafe(LIKE).cast("long").alias("likes"),
-        F.col("action").eqNullSafe(VIEW).cast("long").alias("views"),
-    )
-    changes = _changes(actions, ["likes", "views"], sum)
-    return _summarize(streams, "experiment_results", schema, changes, test)
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*user).agg(F.min("day").alias("day"))
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        filed = Partials(starts, batch_id, F.shiftright("day", _PART_BITS), ["user_id"], earliest)
+        day = F.shiftright("sighting", _SECOND_BITS).cast("int").alias("day")
+        changed = running.of_batch(batch).where("sighting = own_sighting")
+        changed = materialize(changed.select(*user, day, "is_new"))
+        moves, moved = changed.withColumn("users", F.lit(1)), changed.where("NOT is_new")
+        count, least_day = moved.agg(F.count("*"), F.min("day")).first()
+        if count:
+            later = filed.since(least_day >> _PART_BITS)
+            left = earliest(later.join(broadcast_if_small(moved, count), user, "left_semi"))
+            moves = stack(moves, left.withColumn("users", F.lit(-1)))
+        start_date = F.date_from_unix_date("day").alias("start_date")
+        counts = _tallied(tally, batch_id, moves).withColumnRenamed("users", "new_users")
+        filed.commit(changed)
+        table.commit(batch_id, counts.select(product_name(), start_date, "new_users"))
+
+    # With the batch's time in it, a later row of a user's first day is no new minimum. A clock that
+    # errs only has such a user looked up in vain.
+    second = F.unix_seconds(F.current_timestamp()) % 2**_SECOND_BITS
+    sighting = F.shiftleft(F.unix_date("event_date").cast("long"), _SECOND_BITS) + second
+    updates = running.stream(of_known_users(events).withColumn("sighting", sighting))
+    streams.start("new_users", updates.writeStream.outputMode("update").foreachBatch(merge))
+    return table
 
-def _changes(rows: DataFrame, values: Sequence[str], combine: Callable) -> DataFrame:
-    """Keep the ``min`` or ``sum`` of ``values`` per user and value of the columns between them.
 
-    The rows start with ``user_id`` and end with the ``values``. A user whose values change gives
-    the old ones with ``users`` -1 and the new ones with +1.
-    """
-    by = rows.columns[1 : -len(values)]
-    changes = rows.drop("user_id").schema.toNullable().add("users", "long")
-
-    def combine_early(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Spark does not aggregate ahead of custom state, and one account may fill the log."""
-        for batch in batches:
-            by_user = pa.table(batch).group_by(["user_id", *by], use_threads=False)
-            combined = by_user.aggregate([(name, combine.__name__) for name in values])
-            yield from combined.rename_columns(["user_id", *by, *values]).to_batches()
-
-    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> list[pd.DataFrame]:
-        old = {user: own for user, *own in state.get[0]} if state.exists else {}
-        new = dict(old)
-        for frame in frames:
-            for user, *own in frame[["user_id", *values]].to_numpy().tolist():
-                new[user] = list(map(combine, zip(new[user], own))) if user in new else own
-        if new == old:
-            return []
-        state.update(([[user, *own] for user, own in new.items()],))
-        changed = [user for user in new if new[user] != old.get(user)]
-        moves = [(*key[1:], *new[user], 1) for user in changed]
-        moves += [(*key[1:], *old[user], -1) for user in changed if user in old]
-        return [pd.DataFrame(moves, columns=changes.names)]
-
-    return (
-        rows.mapInArrow(combine_early, rows.schema.toNullable())
-        .withColumn("neighbours", F.shiftright("user_id", _NEIGHBOUR_BITS))
-        .groupBy("neighbours", *by)
-        .applyInPandasWithState(
-            update,
-            outputStructType=changes,
-            stateStructType="users array<array<bigint>>",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
+def monitor_experiments(streams: Streams, feed: DataFrame, plans: Plans) -> Ledger:
+    """Keep ``experiment_results`` current with Welch's test on each plan's user CTR."""
+    # The state is keyed by the plan's name, not its dates, so a running plan can be extended.
+    running = RunningTotals([*ARM, "user_id"], likes=F.sum, views=F.sum)
+    tally = streams.ledger(
+        "experiment_results_tally",
+        "experiment string, exp_group int, is_a boolean, likes bigint, views bigint, users bigint",
+    )
+    table = streams.ledger(
+        "experiment_results",
+        "experiment string, n_a bigint, n_b bigint, mean_a double, mean_b double, "
+        "t double, df double, p_value double",
     )
-
-
-def _summarize(
-    streams: Streams,
-    name: str,
-    schema: str,
-    changes: DataFrame,
-    summary: Callable[[DataFrame], DataFrame],
-) -> SnapshotTable:
-    table = SnapshotTable(streams.spark, f"{streams.folder}/{name}", schema)
-    ledger = streams.ledger(f"{name}_tally", changes.schema.toDDL())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        moved = stack(ledger.before(batch_id)[0], batch)
-        tally = moved.groupBy(*moved.columns[:-1]).agg(*totals("users")).where("users != 0")
-        table.publish(summary(ledger.commit(batch_id, tally)))
-
-    streams.start(name, changes.writeStream.foreachBatch(merge))
+        old = "named_struct('likes', likes - own_likes, 'views', views - own_views, 'users', -1)"
+        both = F.inline(F.expr(f"array(struct(likes, views, 1 AS users), {old})"))
+        moves = running.of_batch(batch).select(*ARM, "is_new", both)
+        units = _tallied(tally, batch_id, moves.where("users = 1 OR NOT is_new"))
+        tests = welch_test_of_tally(units, ctr(), "users", ["experiment"])
+        table.commit(batch_id, plans.complete(tests))
+
+    actions = plans.with_arms(plans.rows_in_arms(feed)).withColumns(
+        {
+            "likes": F.col("action").eqNullSafe(LIKE).cast("long"),
+            "views": F.col("action").eqNullSafe(VIEW).cast("long"),
+        }
+    )
+    writer = running.stream(actions).writeStream.outputMode("update")
+    streams.start("experiment_results", writer.foreachBatch(merge))
     return table
+
+
+def _tallied(tally: Ledger, batch_id: int, moves: DataFrame) -> DataFrame:
+    """Store the tally after a batch's moves, each of which adds to the ``users`` of one value."""
+    before = tally.before(batch_id)[0]
+    by_value = stack(before, moves.select(*before.columns)).groupBy(*before.columns[:-1])
+    return tally.commit(batch_id, by_value.agg(*totals("users")).where("users != 0"))

@@ -1,6 +1,7 @@
 """Streams give the batch answer across deliveries, restarts and repeated micro-batches."""
 
 import os
+import re
 import time
 from datetime import timedelta
 from pathlib import Path
@@ -10,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from feedpulse.operators.anomalies import Rule
-from feedpulse.operators.audience import all_events
 from feedpulse.plans import (
     alerts_sql,
     audience_sql,
@@ -21,13 +21,12 @@ from feedpulse.plans import (
     live_sql,
 )
 from feedpulse.sinks import outbox
-from feedpulse.sinks.folders import Versions
+from feedpulse.sinks.folders import Folder, Versions
 from feedpulse.sinks.tables import SnapshotTable, Table
-from feedpulse.sources.tables import stream_logs
 from feedpulse.streaming import alerts, buckets
 from feedpulse.streaming.runner import Streams
 from feedpulse.streaming.stores import Partials
-from tests.builders import RULES, at, deliver, feed_row, message_row, odd_tables, unit_rows
+from tests.builders import RULES, at, deliver, feed_row, message_row, odd_tables, spoil, unit_rows
 from tests.compare import assert_matches_sql, run_sql
 
 CUTS = [at("1900-01-01"), at("2023-08-01 00:40"), at("2023-09-05 18:00"), at("2200-01-01")]
@@ -210,18 +209,86 @@ def test_a_backlog_of_unlike_files_closes_the_same_buckets_with_few_open(
     assert len(sizes) >= 6 and max(size for _, size in sizes) <= 10
 
 
+@pytest.mark.parametrize("layout", ["by user", "by date", "in reverse"])
+def test_tiny_batches_of_files_in_any_order_give_the_one_batch_alerts(
+    spark, inputs, outputs, monkeypatch, layout
+):
+    monkeypatch.setattr("feedpulse.sources.tables.MAX_BATCH_BYTES", 1)
+    times = [at("2023-09-01") + timedelta(minutes=7 * step) for step in range(610)]
+    rows = [
+        feed_row(step % 9, time, receiver_id=1, loaded_at=time + timedelta(minutes=step % 29))
+        for step, time in enumerate(times)
+    ]
+    file_of = {
+        "by user": lambda row: row["user_id"] % 3,
+        "by date": lambda row: row["time"].day % 3,
+        "in reverse": lambda row: max(3 - row["loaded_at"].day, 0),
+    }[layout]
+    deliver(inputs, alert_rules=RULES, feed_actions=rows[:1], message_actions=rows[-1:])
+    for part in range(3):
+        own = [row for row in rows if file_of(row) == part]
+        data_dir = deliver(inputs, feed_actions=own, message_actions=own[::2])
+    verdicts = live.stream_alerts(spark, data_dir, output_dir=str(outputs))
+    assert_matches_sql(verdicts, live_sql.CLOSED_BUCKET_VERDICTS, inputs)
+    closed = spark.read.parquet(str(outputs / "closed_buckets"))
+    assert_matches_sql(closed, live_sql.CLOSED_BUCKETS, inputs)
+    assert rejections(spark, outputs) == {} and len(os.listdir(outputs / "open_buckets")) == 4
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        live.stream_quarter_hour_metrics,
+        live.stream_closed_buckets,
+        live.stream_outage_alerts,
+        live.stream_daily_cube,
+        live.stream_new_users,
+        live.stream_experiment_monitor,
+    ],
+)
+def test_a_later_batch_lists_no_versions_and_calls_no_python_worker(
+    spark, inputs, outputs, monkeypatch, job
+):
+    plan = ("test", at("2023-09-07").date(), at("2023-09-07").date(), 1, 2, 1)
+    feed = [feed_row(hour, f"2023-09-07 {hour}:00") for hour in (10, 11, 12)]
+    data_dir = deliver(inputs, feed_actions=feed[:2], experiment_plans=[plan])
+    job(spark, data_dir, output_dir=str(outputs))
+    spoil((outputs / "closed_buckets").glob("*.parquet"))
+
+    listed, plans, wait = [], [], Streams._wait
+
+    def watched(streams):
+        with monkeypatch.context() as patch:
+            patch.setattr(Folder, "children", lambda folder: listed.append(folder.address()))
+            wait(streams)
+        plans.extend(query._jsq.explainInternal(False) for query in streams._queries)
+
+    monkeypatch.setattr(Streams, "_wait", watched)
+    job(spark, deliver(inputs, feed_actions=feed[2:]), output_dir=str(outputs))
+    assert listed == [] and "FileScan" in plans[0] and not re.search("Python|Pandas|Arrow", *plans)
+
+
+def test_a_user_moves_again_and_again_and_only_movers_are_looked_up(spark, inputs, outputs):
+    def starts_after(*rows):
+        counts = live.stream_new_users(
+            spark, deliver(inputs, feed_actions=rows), output_dir=str(outputs)
+        )
+        return {str(row.start_date): row.new_users for row in counts.collect()}
+
+    far = -(2**63)
+    assert starts_after(feed_row(1, "2023-09-07"), feed_row(far, "2023-09-07")) == {"2023-09-07": 2}
+    assert starts_after(feed_row(far, "2023-09-06")) == {"2023-09-06": 1, "2023-09-07": 1}
+    assert starts_after(feed_row(far, "1969-12-31")) == {"1969-12-31": 1, "2023-09-07": 1}
+    spoil((outputs / "user_starts").rglob("*.parquet"))
+    same_day = [feed_row(1, "2023-09-07 10:00"), feed_row(far, "2023-09-07")]
+    assert starts_after(*same_day) == {"1969-12-31": 1, "2023-09-07": 1}
+
+
 def test_buckets_emitted_by_a_run_that_then_failed_stay_closed(spark, inputs, outputs, monkeypatch):
     feed = [feed_row(1, "2023-09-07 10:00"), feed_row(1, "2023-09-07 11:00")]
     data_dir = deliver(inputs, feed_actions=feed, message_actions=[message_row(1, 2, "2023-09-07")])
-    append_new = Table.append_new
-
-    def fail_once_emitted(table, rows, key):
-        append_new(table, rows, key)
-        if not table.read().isEmpty():
-            raise OSError("made-up failure after the write")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Table, "append_new", fail_once_emitted)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        crash_after(patch, Table, "append")
         live.stream_closed_buckets(spark, data_dir, output_dir=str(outputs))
     deliver(inputs, message_actions=[message_row(1, 2, "2023-09-07 10:05")])
     closed = live.stream_closed_buckets(spark, data_dir, output_dir=str(outputs))
@@ -282,12 +349,11 @@ def test_a_late_profile_empties_the_unknown_cells(spark, inputs, outputs):
 
 
 def test_a_running_job_alerts_on_files_that_land_after_its_start(spark, inputs, outputs):
-    events = all_events(*stream_logs(spark, deliver(inputs)))
     views = {"10:00": 2, "10:15": 2, "10:30": 40, "11:15": 1}
     feed = [feed_row(1, f"2023-09-07 {hm}") for hm, count in views.items() for _ in range(count)]
     messages, deadline = [], time.monotonic() + 120
     with Streams(spark, str(outputs), every="1 second") as streams:
-        closed = buckets.close_buckets(streams, events)
+        closed = buckets.close_buckets(streams, deliver(inputs))
         alerts.raise_alerts(streams, streams.follow(closed), [Rule(*rule) for rule in RULES])
         deliver(inputs, feed_actions=feed)
         while not messages and time.monotonic() < deadline:
