@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.execution import stack
 from feedpulse.functions.segments import dimension_values, known_age
-from feedpulse.functions.times import WEEK_DAYS
+from feedpulse.functions.times import WEEK_DAYS, week_start
 from feedpulse.periods import DateRange
 
 FIRST_SEEN_SCHEMA = "user_id bigint, feed_start date, message_start date"
@@ -23,6 +23,8 @@ SKETCH_SCHEMA = "event_date date, sketch binary"
 # A sketch keeps at most 2**14 hashes: 128 KiB, exact up to that many users, then about 0.8% off.
 _SKETCH_LOG_SIZE = 14
 
+_WEEKLY_STATES = ("new", "retained", "returned", "gone")
+
 
 def all_events(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Both logs in one, told apart by ``is_feed``, so one aggregation can replace an outer join."""
@@ -126,6 +128,28 @@ def with_total_users(daily_new_users: DataFrame) -> DataFrame:
     return daily_new_users.withColumn("total_users", F.sum("new_users").over(so_far))
 
 
+def weekly_flow(events: DataFrame) -> DataFrame:
+    """Each product's active users per week from Monday, by where they came from, and those gone.
+
+    A user is new in their first week, retained after an active one and returned after a gap. They
+    are gone in the first week of each gap, and in the one after their last.
+    """
+    weeks = of_known_users(events).select(
+        product_name(), "user_id", week_start("event_date").alias("week")
+    )
+    week, in_order = F.col("week"), Window.partitionBy("product", "user_id").orderBy("week")
+    gap, week_after = F.date_diff(week, F.lag(week).over(in_order)), F.date_add(week, WEEK_DAYS)
+    origin = F.when(gap.isNull(), "new").when(gap == WEEK_DAYS, "retained").otherwise("returned")
+    stays = F.lead(week).over(in_order).eqNullSafe(week_after)
+    marked = weeks.distinct().withColumns({"origin": origin, "left": F.when(~stays, week_after)})
+    both = F.stack(F.lit(2), week, "origin", "left", F.lit("gone")).alias("week_start", "state")
+    moves, state = marked.select("product", both).dropna(subset="week_start"), F.col("state")
+    return moves.groupBy("product", "week_start").agg(
+        F.count_if(state != "gone").alias("active_users"),
+        *(F.count_if(state == name).alias(f"{name}_users") for name in _WEEKLY_STATES),
+    )
+
+
 def daily_sketches(events: DataFrame) -> DataFrame:
     """A mergeable summary of bounded size of each date's users.
 

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.execution import stack
 from feedpulse.functions.segments import known_age
 from feedpulse.functions.times import date_literal, utc_date
 from feedpulse.operators.audience import of_known_users
@@ -30,23 +29,30 @@ def profile_variants(feed: DataFrame) -> DataFrame:
     return _sightings(feed).withColumn("variants", F.count("*").over(Window.partitionBy("user_id")))
 
 
-def latest_profiles(stored: DataFrame, feed: DataFrame, through: date | None = None) -> DataFrame:
-    """Each user's latest profile among stored ones and more feed rows, with its ``profile_time``.
+def last_sightings(feed: DataFrame, through: date | None = None) -> DataFrame:
+    """The profile rows among which ``latest`` finds what it would among all feed rows.
+
+    The greatest struct takes a sort, so the rows are first reduced here by the greatest time.
+    """
+    rows = of_known_users(feed).withColumns({"age": known_age(), "profile_time": F.col("time")})
+    variants = rows.groupBy("user_id", _own_day(through), *PROFILE)
+    return variants.agg(F.max("profile_time").alias("profile_time")).drop("day")
+
+
+def latest(profiles: DataFrame, through: date | None = None) -> DataFrame:
+    """Each user's latest profile among rows with a ``profile_time``.
 
     With ``through``, that is the latest up to that day's end, and each later day keeps a row of
     its own. Repeats and order don't matter, so deliveries may overlap.
     """
-    arrived = of_known_users(feed).withColumns({"age": known_age(), "profile_time": F.col("time")})
+    by_day = profiles.groupBy("user_id", _own_day(through))
+    last = by_day.agg(F.max(by_recency("profile_time")).alias("last"))
+    return last.select("user_id", *(f"last.{name}" for name in (*PROFILE, "profile_time")))
+
+
+def _own_day(through: date | None) -> Column:
     day = F.greatest(utc_date("profile_time"), date_literal(through)) if through else F.lit(None)
-    # The greatest struct takes a sort, so the rows are first reduced by the greatest time.
-    latest = (
-        stack(stored, arrived.select(*stored.columns))
-        .groupBy("user_id", day.alias("day"), *PROFILE)
-        .agg(F.max("profile_time").alias("profile_time"))
-        .groupBy("user_id", "day")
-        .agg(F.max(by_recency("profile_time")).alias("latest"))
-    )
-    return latest.select("user_id", *(f"latest.{name}" for name in (*PROFILE, "profile_time")))
+    return day.alias("day")
 
 
 def _sightings(feed: DataFrame) -> DataFrame:

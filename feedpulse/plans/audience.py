@@ -6,15 +6,18 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedpulse.execution import output_folder
-from feedpulse.functions.times import midnight
+from feedpulse.functions.times import WEEK_DAYS, midnight
 from feedpulse.operators import audience, cohorts, profiles
 from feedpulse.periods import DateRange, Delivery
 from feedpulse.plans import defaults
 from feedpulse.plans.inputs import read_events
+from feedpulse.sinks import users
 from feedpulse.sinks.users import first_seen_table, profile_table, sketch_table
-from feedpulse.sources.tables import read_feed, read_logs
+from feedpulse.sources.schemas import FEED_ACTIONS
+from feedpulse.sources.tables import locate_logs, read_feed
 
 __all__ = [
     "user_day_presence",
@@ -22,6 +25,7 @@ __all__ = [
     "dau_by_source",
     "new_users_daily",
     "cohort_retention",
+    "weekly_audience_flow",
     "approx_active_users",
     "approx_users_in_range",
     "first_seen_upsert",
@@ -60,6 +64,18 @@ def cohort_retention(
     return cohorts.retention(events.where(events.time < midnight(run_date)))
 
 
+def weekly_audience_flow(
+    spark: SparkSession, data_dir: str, *, run_date: date = defaults.RUN_DATE
+) -> DataFrame:
+    """Split each week's audience per product into new, retained, returned and gone users.
+
+    The week of ``run_date`` is there with all its rows so far, but not marked ``is_complete``.
+    """
+    days_since = F.date_diff(F.lit(run_date), "week_start")
+    weeks = audience.weekly_flow(read_events(spark, data_dir)).where(days_since >= 0)
+    return weeks.withColumn("is_complete", days_since >= WEEK_DAYS)
+
+
 def approx_active_users(
     spark: SparkSession,
     data_dir: str,
@@ -98,10 +114,10 @@ def first_seen_upsert(
     New users are added, and a late row can only move a date earlier. A delivery that was skipped is
     made up for. Returns the stored table.
     """
-    logs = read_logs(spark, data_dir)
+    logs = locate_logs(spark, data_dir)
     table = first_seen_table(spark, output_folder(spark, output_dir))
     for delivery in deliveries:
-        table.upsert(audience.with_newcomers, logs, delivery)
+        table.upsert(users.NEWCOMERS, logs, delivery)
     return table.read()
 
 
@@ -122,8 +138,8 @@ def user_profile_upsert(
     Event time decides, so a late row never replaces a newer profile. A delivery that was skipped is
     made up for. Returns the stored table.
     """
-    feed = read_feed(spark, data_dir)
+    feed = locate_logs(spark, data_dir, [FEED_ACTIONS])
     table = profile_table(spark, output_folder(spark, output_dir))
     for delivery in deliveries:
-        table.upsert(profiles.latest_profiles, [feed], delivery)
+        table.upsert(users.latest_profiles(), feed, delivery)
     return table.read()

@@ -89,3 +89,22 @@ SELECT DISTINCT ON (user_id) user_id, gender, age, os, time AS profile_time
 FROM (SELECT * REPLACE (nullif(age, 0) AS age) FROM feed WHERE user_id IS NOT NULL)
 ORDER BY user_id, time DESC, gender DESC NULLS LAST, age DESC NULLS LAST, os DESC NULLS LAST
 """
+
+WEEKLY_FLOW = f"""
+WITH {LOGS},
+active AS (
+    SELECT DISTINCT product, user_id, date_trunc('week', day)::DATE AS week_start, true AS now
+    FROM both_logs WHERE user_id IS NOT NULL
+),
+earlier AS (SELECT product, user_id, week_start + 7 AS week_start, true AS last FROM active),
+starts AS (SELECT product, user_id, min(week_start) AS first_week FROM active GROUP BY ALL)
+SELECT product, week_start, count(now) AS active_users,
+       count(now) FILTER (week_start = first_week) AS new_users,
+       count(now) FILTER (last) AS retained_users,
+       active_users - new_users - retained_users AS returned_users,
+       count(last) - retained_users AS gone_users,
+       week_start + 6 < DATE '{defaults.RUN_DATE}' AS is_complete
+FROM active FULL JOIN earlier USING (product, user_id, week_start)
+     JOIN starts USING (product, user_id)
+WHERE week_start <= DATE '{defaults.RUN_DATE}' GROUP BY product, week_start
+"""

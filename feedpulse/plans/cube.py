@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.execution import output_folder
+from feedpulse.execution import materialize, output_folder
 from feedpulse.functions.times import as_utc, midnight
-from feedpulse.operators import cube, profiles
+from feedpulse.operators import cube
 from feedpulse.periods import DateRange, Delivery, yesterday
 from feedpulse.plans import defaults
-from feedpulse.sinks.cube import cube_table, current_calendars, merge_late_facts
-from feedpulse.sinks.users import profile_history_table, profile_table
-from feedpulse.sources.tables import read_logs, read_messages
+from feedpulse.sinks.cube import cube_table, named_cube_table, repair
+from feedpulse.sinks.users import latest_profiles, profile_history_table, profile_table
+from feedpulse.sources.tables import Logs, locate_logs, read_logs, read_messages
 
 __all__ = [
     "message_activity",
@@ -27,8 +27,25 @@ __all__ = [
     "daily_cube_append",
     "daily_cube_repair",
     "daily_cube_late_repair",
+    "daily_cube_publish",
+    "cube_sql_report",
 ]
 
+WEEKLY_SEGMENT_REPORT = """
+SELECT date_sub(event_date, weekday(event_date)) AS week_start, dimension, dimensions_value,
+       int(count(*)) AS days,
+       sum(views) AS views,
+       sum(likes) AS likes,
+       sum(messages_received) AS messages_received,
+       sum(messages_sent) AS messages_sent,
+       sum(users_received) AS users_received,
+       sum(users_sent) AS users_sent,
+       try_divide(sum(likes), sum(views)) AS ctr
+FROM IDENTIFIER(:cube)
+WHERE event_date < :run_date
+GROUP BY week_start, dimension, dimensions_value
+"""
+
 
 def message_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each user's daily messages and distinct counterparties, sent and received."""
@@ -53,12 +70,12 @@ def daily_cube_load(
     The day replaces any earlier copy of itself, and other days stay untouched.
 
     Receivers' profiles come from ``profile_history``, which the job keeps beside the cube. The
-    first run builds it from the whole feed, and later ones read only the rows loaded since. With
+    first run builds it from the whole feed, and later ones read only the files it lacks. With
     ``profiles_dir``, the table that ``user_profile_upsert`` keeps there is read in its place,
     unless that already shows some user as they were later.
     """
     day, folder = DateRange.ending(yesterday(run_date)), output_folder(spark, output_dir)
-    logs, table = read_logs(spark, data_dir), cube_table(spark, folder)
+    logs, table = locate_logs(spark, data_dir), cube_table(spark, folder)
     table.replace_partitions(_cube_of_days(logs, day, folder, profiles_dir=profiles_dir))
     return table.read_partitions([day.first])
 
@@ -89,7 +106,7 @@ def daily_cube_backfill(
     Each date comes out as its own nightly load would. With ``known_at``, rows loaded from then on
     are left out.
     """
-    logs, folder = read_logs(spark, data_dir), output_folder(spark, output_dir)
+    logs, folder = locate_logs(spark, data_dir), output_folder(spark, output_dir)
     if days is None:
         cells = cube.cube(cube.user_days(_facts(logs, Delivery(until=known_at))))
     else:
@@ -111,7 +128,7 @@ def daily_cube_append(
     A day that is already in ``daily_cube_as_reported`` is never written again. Returns that table.
     Each run starts from the version of ``profile_history`` that holds no row loaded after it.
     """
-    logs, folder = read_logs(spark, data_dir), output_folder(spark, output_dir)
+    logs, folder = locate_logs(spark, data_dir), output_folder(spark, output_dir)
     table = cube_table(spark, folder, "daily_cube_as_reported")
     for run_time in run_times:
         day = DateRange.ending(yesterday(as_utc(run_time).date()))
@@ -126,11 +143,9 @@ def daily_cube_repair(
 
     Afterwards the table equals the cube of all rows. Dates without a change are not rewritten. The
     first repair builds ``user_calendars`` from all history, and later ones read only the dates that
-    the new rows reach.
+    the new rows reach. They also take every file that has landed since, whatever its load times.
     """
-    logs, table = read_logs(spark, data_dir), cube_table(spark, output_dir)
-    late, facts = _facts(logs, Delivery(since=since)), cube.Facts.of_logs(*logs)
-    return merge_late_facts(table, late, facts, current_calendars(spark, output_dir, logs))
+    return repair(spark, output_dir, locate_logs(spark, data_dir), Delivery(since=since))
 
 
 def daily_cube_late_repair(
@@ -150,23 +165,66 @@ def daily_cube_late_repair(
     return changes.where(F.col("event_date") < as_utc(cutoff).date())
 
 
-def _facts(logs: Sequence[DataFrame], delivery: Delivery) -> cube.Facts:
-    return cube.Facts.of_logs(*map(delivery.select, logs))
+def daily_cube_publish(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str,
+    run_date: date = defaults.RUN_DATE,
+    output_dir: str,
+) -> DataFrame:
+    """Load yesterday into the cube that SQL knows as ``table``, and return that day as stored.
+
+    This is ``daily_cube_load`` for a name like ``marts.daily_cube``. The table and its database are
+    created if absent, and SQL sees the day as soon as the job ends.
+    """
+    day, named = yesterday(run_date), named_cube_table(spark, output_dir, table)
+    cells = _cube_of_days(locate_logs(spark, data_dir), DateRange.ending(day), output_dir)
+    named.replace_day(day, cells)
+    return named.read().where(F.col("event_date") == day)
+
+
+def cube_sql_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str | None = None,
+    run_date: date = defaults.RUN_DATE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish the cube as a named table, and answer a weekly segment report from it with SQL.
+
+    The days before yesterday that the table lacks are added in one pass. Yesterday is then written
+    twice, as by a nightly run and its retry. Without a ``table``, the name is made from the output
+    folder. The report sums each segment's days per week from Monday, partial weeks included.
+    """
+    folder, day = output_folder(spark, output_dir), yesterday(run_date)
+    name = table or f"feedpulse.daily_cube_{sha256(folder.encode()).hexdigest()[:12]}"
+    named = named_cube_table(spark, folder, name)
+    ended = (log.where(F.col("time") < midnight(run_date)) for log in read_logs(spark, data_dir))
+    cells = materialize(cube.cube(cube.user_days(cube.Facts.of_logs(*ended))))
+    named.append_new_days(cells.where(F.col("event_date") < day))
+    for _ in ("nightly run", "retry"):
+        named.replace_day(day, cells.where(F.col("event_date") == day))
+    return spark.sql(WEEKLY_SEGMENT_REPORT, {"cube": name, "run_date": run_date})
+
+
+def _facts(logs: Logs, delivery: Delivery) -> cube.Facts:
+    return cube.Facts.of_logs(*map(delivery.select, logs.rows))
 
 
 def _cube_of_days(
-    logs: Sequence[DataFrame],
+    logs: Logs,
     days: DateRange,
     folder: str,
     known_at: datetime | None = None,
     profiles_dir: str | None = None,
 ) -> DataFrame:
-    feed, eve = logs[0], yesterday(days.first)
-    spark, fold = feed.sparkSession, partial(profiles.latest_profiles, through=eve)
-    shared = profiles_dir and profile_table(spark, profiles_dir)
+    spark, eve = logs.rows[0].sparkSession, yesterday(days.first)
+    fold, shared = latest_profiles(eve), profiles_dir and profile_table(spark, profiles_dir)
     too_fresh = F.col("profile_time") >= midnight(days.first, days_later=1)
     if shared and shared.read(must_exist=True).where(too_fresh).isEmpty():
-        history = shared.current(fold, [feed])
+        history = shared.current(fold, logs.feed())
     else:
-        history = profile_history_table(spark, folder).catch_up(fold, [feed], known_at, eve)
+        history = profile_history_table(spark, folder).catch_up(fold, logs.feed(), known_at, eve)
     return cube.cube_of_range(_facts(logs, Delivery(until=known_at)), days, history)

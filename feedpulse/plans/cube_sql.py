@@ -84,3 +84,9 @@ SELECT * FROM ({CUBE}) WHERE event_date < DATE '{defaults.DELIVERY_CUTOFF.date()
 EXCEPT
 SELECT * FROM ({_cube(defaults.DELIVERY_CUTOFF)})
 """
+
+WEEKLY_SEGMENTS = f"""
+SELECT date_trunc('week', event_date)::DATE AS week_start, dimension, dimensions_value,
+       count(*)::INT AS days, {_TOTALS}, sum(likes) / nullif(sum(views), 0) AS ctr
+FROM ({CUBE}) WHERE event_date < DATE '{defaults.RUN_DATE}' GROUP BY ALL
+"""

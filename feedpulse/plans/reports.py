@@ -17,10 +17,10 @@ from feedpulse.periods import DateRange, yesterday
 from feedpulse.plans import defaults
 from feedpulse.plans.inputs import read_events
 from feedpulse.sinks.reports import post_app_report, post_feed_report
-from feedpulse.sinks.users import first_seen_table
+from feedpulse.sinks.users import NEWCOMERS, first_seen_table
 from feedpulse.sources.schemas import COLUMNS, LOGS
 from feedpulse.sources.statements import run_statement, tables_named
-from feedpulse.sources.tables import read_feed, read_logs, read_table, with_event_date
+from feedpulse.sources.tables import locate_logs, read_feed, read_table, with_event_date
 
 __all__ = [
     "feed_report",
@@ -80,15 +80,16 @@ def app_report(
     and action metrics in ``app_report_charts``.
 
     Who is new comes from ``first_seen``, which the job keeps in its folder. The first run builds it
-    from all history, and later ones read only the rows loaded since and the last eight days. With
+    from all history, and later ones read only the files it lacks and the last eight days. With
     ``first_seen_dir``, the table there is read in its place and topped up with any rows it lacks.
     """
-    logs, folder = read_logs(spark, data_dir), output_folder(spark, output_dir)
+    logs, folder = locate_logs(spark, data_dir), output_folder(spark, output_dir)
     if first_seen_dir is None:
-        starts = first_seen_table(spark, folder).catch_up(audience.with_newcomers, logs)
+        starts = first_seen_table(spark, folder).catch_up(NEWCOMERS, logs)
     else:
-        starts = first_seen_table(spark, first_seen_dir).current(audience.with_newcomers, logs)
-    return _dated(post_app_report(audience.all_events(*logs), starts, yesterday(run_date), folder))
+        starts = first_seen_table(spark, first_seen_dir).current(NEWCOMERS, logs)
+    events = audience.all_events(*logs.rows)
+    return _dated(post_app_report(events, starts, yesterday(run_date), folder))
 
 
 def report_chart_series(

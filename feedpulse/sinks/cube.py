@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.execution import materialize, stack
 from feedpulse.operators import calendars, cube
+from feedpulse.periods import Delivery
+from feedpulse.sinks.catalog import NamedTable
 from feedpulse.sinks.tables import Table, event_dates
-from feedpulse.sinks.users import calendar_table
+from feedpulse.sinks.users import Fold, calendar_table
+from feedpulse.sources.tables import Logs
 
 _log = logging.getLogger(__name__)
 
@@ -22,6 +24,13 @@ def cube_table(spark: SparkSession, output_dir: str, name: str = "daily_cube") -
     return table
 
 
+def named_cube_table(spark: SparkSession, output_dir: str, name: str) -> NamedTable:
+    """The cube table that SQL knows by that name, created in ``output_dir`` if absent."""
+    table = NamedTable(spark, name, cube.CUBE_SCHEMA)
+    table.create(output_dir)
+    return table
+
+
 def merge_late_facts(
     table: Table, late: cube.Facts, facts: cube.Facts, user_calendars: DataFrame
 ) -> DataFrame:
@@ -43,16 +52,27 @@ def merge_late_facts(
     return changes.dropna(subset=cube.MEASURES)
 
 
-def current_calendars(spark: SparkSession, output_dir: str, logs: Sequence[DataFrame]) -> DataFrame:
-    """Bring the folder's ``user_calendars`` up to date, reading only dates that got new rows."""
+def repair(spark: SparkSession, output_dir: str, logs: Logs, delivery: Delivery) -> DataFrame:
+    """``merge_late_facts`` for a delivery, and for all files that landed since the last repair.
 
-    def fold(stored: DataFrame, *new_rows: DataFrame) -> DataFrame:
-        return updated_calendars(stored, cube.Facts.of_logs(*new_rows), cube.Facts.of_logs(*logs))
+    The folder's ``user_calendars`` are brought up to date on the way, from the dates with new rows.
+    """
+    facts = cube.Facts.of_logs(*logs.rows)
 
-    return calendar_table(spark, output_dir).catch_up(fold, logs)
+    def additions(stored: DataFrame, *new_rows: DataFrame) -> DataFrame:
+        return _calendar_changes(stored, cube.Facts.of_logs(*new_rows), facts)
+
+    table, fold = calendar_table(spark, output_dir), Fold(additions, calendars.merged)
+    with table.catching_up(fold, logs) as (user_calendars, landed):
+        late = [delivery.select(log) for log in logs.rows]
+        late = cube.Facts.of_logs(*(map(stack, late, landed) if landed else late))
+        return merge_late_facts(cube_table(spark, output_dir), late, facts, user_calendars)
 
 
 def updated_calendars(stored: DataFrame, late: cube.Facts, facts: cube.Facts) -> DataFrame:
     """Bring calendars up to ``facts``, of which they lack at most ``late``."""
-    whole_days = facts.on(event_dates(late.feed)).feed
-    return calendars.merged(stack(stored, calendars.changes(stored, whole_days, late.messages)))
+    return calendars.merged(stack(stored, _calendar_changes(stored, late, facts)))
+
+
+def _calendar_changes(stored: DataFrame, late: cube.Facts, facts: cube.Facts) -> DataFrame:
+    return calendars.changes(stored, facts.on(event_dates(late.feed)).feed, late.messages)

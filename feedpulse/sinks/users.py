@@ -1,130 +1,221 @@
-"""The stored tables about users, which spare other jobs a pass over all history."""
+"""The stored tables about users, which spare other jobs a pass over all history.
+
+Beside each lies a table of the log files that have been merged into it, such as
+``first_seen_files``. A job opens only the others, however late they land and however old their rows
+are. The users are stored in buckets, so a merge shuffles only what the new rows add.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedpulse.execution import stack
-from feedpulse.functions.times import as_utc
-from feedpulse.operators.audience import FIRST_SEEN_SCHEMA, SKETCH_SCHEMA
+from feedpulse.execution import stack, task_count
+from feedpulse.functions.times import epoch_micros
+from feedpulse.operators import audience, profiles
 from feedpulse.operators.calendars import CALENDAR_SCHEMA
-from feedpulse.operators.profiles import PROFILE_SCHEMA
 from feedpulse.periods import Delivery
+from feedpulse.sinks.catalog import Bucketing
+from feedpulse.sinks.folders import Folder
 from feedpulse.sinks.tables import SnapshotTable, Table
+from feedpulse.sources.files import FILE, FILE_SCHEMA, list_files, rows_in, with_file
+from feedpulse.sources.tables import Logs
+
+# The buckets are doubled when they have grown beyond this.
+MAX_BUCKET_BYTES = 2**28
 
-# Files land only roughly in the order of their load times, so the last hour is read again.
-OVERLAP = timedelta(hours=1)
+# In epoch microseconds: the least load time of a file's rows that are still to be merged, if any
+# are, and the greatest of those that its last merge took.
+_MERGED_FILE_SCHEMA = f"{FILE_SCHEMA}, pending_from bigint, last_loaded bigint"
 
-# Takes the stored rows and new rows of each log. Rows that it has seen before must change nothing.
-Fold = Callable[..., DataFrame]
+_log = logging.getLogger(__name__)
 
 
-class Coverage(NamedTuple):
-    """What a version of a ``UserTable`` accounts for.
+class Fold(NamedTuple):
+    """How log rows enter a user table. Rows that it has seen before must change nothing.
 
-    It lacks no row loaded before ``complete_until``, and has none loaded after ``last_loaded``. It
-    can answer for the days from ``serves`` on.
+    ``additions`` takes the stored table and new rows of each log, and gives rows like the table's.
+    ``merged`` combines those with the stored ones, and groups by nothing coarser than ``user_id``.
     """
 
-    complete_until: datetime | None = None
-    last_loaded: datetime | None = None
-    serves: date = date.min
+    additions: Callable[..., DataFrame]
+    merged: Callable[[DataFrame], DataFrame]
+
+
+NEWCOMERS = Fold(
+    lambda stored, *logs: audience.first_seen(audience.all_events(*logs)), audience.earliest_starts
+)
+
 
-    @classmethod
-    def of_notes(cls, notes: dict) -> Coverage:
-        """The reverse of ``notes``."""
-        moments = (notes[name] and datetime.fromisoformat(notes[name]) for name in cls._fields[:2])
-        return cls(*moments, date.fromisoformat(notes["serves"]))
+def latest_profiles(through: date | None = None) -> Fold:
+    """The fold of the feed into profiles; ``through`` is as in ``profiles.latest``."""
+    merged = partial(profiles.latest, through=through)
+    return Fold(lambda stored, feed: profiles.last_sightings(feed, through), merged)
 
-    def notes(self) -> dict:
-        """The fields as text."""
-        return {name: value and value.isoformat() for name, value in self._asdict().items()}
 
-    def after(self, delivery: Delivery, logs: Sequence[DataFrame]) -> Coverage:
-        """The coverage once a delivery of these logs is merged, if it leaves no gap."""
-        reached = _last_load_times([delivery.select(log) for log in logs])
-        complete_until = self.complete_until
-        if reached and (complete_until or delivery.since is None):
-            # A load time in the future must not vouch for rows that are yet to come.
-            landed = min(*reached, datetime.now(timezone.utc))
-            complete_until = _latest(complete_until, landed - OVERLAP)
-        return Coverage(complete_until, _latest(self.last_loaded, *reached), self.serves)
+class _Version(NamedTuple):
+    """A version's folder and notes. It has no row loaded after ``last_loaded``."""
+
+    folder: str | None
+    buckets: int
+    files: str | None = None
+    last_loaded: int | None = None
+    serves: str = date.min.isoformat()
 
 
 @dataclass(frozen=True)
 class UserTable(SnapshotTable):
-    """A summary of the logs whose every version records which load times it accounts for.
+    """A summary of the logs whose every version records which of their rows it accounts for.
 
-    Readers add the rows loaded since, so a table that has fallen behind costs time but never
-    changes an answer.
+    Readers add all others, so a table that has fallen behind costs time but never changes an
+    answer. What came from files that have since been retired stays. Logs that cannot tell their
+    files, such as views, are merged whole every time.
     """
 
-    def current(self, fold: Fold, logs: Sequence[DataFrame]) -> DataFrame:
+    @property
+    def merged_files(self) -> SnapshotTable:
+        """The log files that have been merged, wholly or up to some load time."""
+        return SnapshotTable(self.spark, f"{self.path}_files", _MERGED_FILE_SCHEMA)
+
+    def current(self, fold: Fold, logs: Logs) -> DataFrame:
         """The summary of all the logs' rows, without writing anything."""
-        rows, known = self._start()
-        return fold(rows, *map(Delivery(known.complete_until).select, logs))
+        start = self._start()
+        unmerged = self._unmerged(start, logs, Delivery())
+        return self._folded(start, fold, unmerged, start.buckets) if unmerged else self._read(start)
 
     def catch_up(
-        self,
-        fold: Fold,
-        logs: Sequence[DataFrame],
-        until: datetime | None = None,
-        serves: date = date.min,
+        self, fold: Fold, logs: Logs, until: datetime | None = None, serves: date = date.min
     ) -> DataFrame:
         """The summary of all rows, or of those loaded before ``until``; published if it is news.
 
         A fold that keeps only what is needed from some day on names that day in ``serves``. Its
         versions are then never the start for an earlier one.
         """
-        rows, known = self._start(until, serves)
-        delivery = Delivery(known.complete_until, until)
-        summary = fold(rows, *map(delivery.select, logs))
-        coverage = known._replace(serves=serves).after(delivery, logs)
-        return summary if coverage == known else self._publish(summary, coverage)
-
-    def upsert(self, fold: Fold, logs: Sequence[DataFrame], delivery: Delivery) -> None:
-        """Merge one delivery, along with any rows that were skipped since the last complete one."""
-        rows, known = self._start()
-        if known.complete_until and delivery.since:
-            delivery = Delivery(min(as_utc(delivery.since), known.complete_until), delivery.until)
-        self._publish(fold(rows, *map(delivery.select, logs)), known.after(delivery, logs))
-
-    def _start(
-        self, until: datetime | None = None, serves: date = date.min
-    ) -> tuple[DataFrame, Coverage]:
+        start = self._start(until, serves)._replace(serves=serves.isoformat())
+        with self._merging(start, fold, logs, Delivery(until=until)) as (version, _):
+            return self._read(version)
+
+    @contextmanager
+    def catching_up(self, fold: Fold, logs: Logs) -> Iterator[tuple[DataFrame, list[DataFrame]]]:
+        """Gives the summary of all rows, and each log's rows that an existing table lacked, if any.
+
+        Those count as merged only once the block has ended well, so a job can act on each of them.
+        """
+        start = self._start()
+        with self._merging(start, fold, logs, Delivery()) as (version, unmerged):
+            yield self._read(version), unmerged if start.folder else []
+
+    def upsert(self, fold: Fold, logs: Logs, delivery: Delivery) -> None:
+        """Merge one delivery. After the first, any earlier rows that were skipped come along."""
+        start = self._start()
+        due = Delivery(until=delivery.until) if start.folder else delivery
+        with self._merging(start, fold, logs, due) as (version, _):
+            _log.info("%s accounts for the delivery %s", version.folder, due)
+
+    def _start(self, until: datetime | None = None, serves: date = date.min) -> _Version:
         """The newest version that knows nothing from ``until`` on, and can answer for that day."""
-        for version, notes in self.versions.annotated():
-            known = Coverage.of_notes(notes)
-            knows_too_much = until and known.last_loaded and known.last_loaded >= as_utc(until)
-            if known.serves <= serves and not knows_too_much:
-                return self.read_version(version), known
-        return self.read_version(None), Coverage()
+        limit = epoch_micros(until) if until else float("inf")
+        for folder, notes in self.versions.annotated():
+            # A version without a table of files cannot say what it lacks.
+            if "files" in notes and notes["serves"] <= serves.isoformat():
+                if notes["last_loaded"] is None or notes["last_loaded"] < limit:
+                    return _Version(folder, **notes)
+        return _Version(None, task_count(self.spark))
+
+    @contextmanager
+    def _merging(
+        self, start: _Version, fold: Fold, logs: Logs, delivery: Delivery
+    ) -> Iterator[tuple[_Version, list[DataFrame]]]:
+        unmerged = self._unmerged(start, logs, delivery)
+        if not unmerged:
+            yield start, unmerged
+            return
+        buckets, folder = start.buckets, self.versions.next_folder()
+        size = Folder(self.spark, start.folder).size() if start.folder else 0
+        while buckets * MAX_BUCKET_BYTES < size:
+            buckets *= 2
+        summary = self._folded(start, fold, [delivery.select(log) for log in unmerged], buckets)
+        Bucketing("user_id", buckets).write(summary, folder)
+
+        files = self.merged_files.publish(self._files_after(start, logs, unmerged, delivery))
+        newest = F.greatest(F.max("last_loaded"), F.lit(start.last_loaded))
+        (last_loaded,) = self.merged_files.read_version(files).agg(newest).first()
+        version = _Version(folder, buckets, files.rpartition("/")[2], last_loaded, start.serves)
+        yield version, unmerged
+        self.versions.annotate(folder, dict(zip(version._fields[1:], version[1:])))
+
+    def _unmerged(self, start: _Version, logs: Logs, delivery: Delivery) -> list[DataFrame]:
+        """Each log's rows that the table lacks, in the files that the delivery touches, if any."""
+        if not logs.locations:
+            return [log.withColumns(dict.fromkeys(FILE, F.lit(None))) for log in logs.rows]
+        filed = list(map(with_file, logs.rows))
+        if not start.folder:
+            return filed
+        known = self._files_of(start)
+        parts = [rows_in(filed, list_files(self.spark, *logs.locations).join(known, FILE, "anti"))]
+        begun = known.where(delivery.holds(F.timestamp_micros("pending_from")))
+        begun = begun.dropna(subset="pending_from")
+        (since,) = begun.agg(F.min("pending_from")).first()
+        if since is not None:
+            is_pending = F.col("loaded_at") >= F.timestamp_micros(F.lit(since))
+            parts.append(rows_in([log.where(is_pending) for log in filed], begun.select(*FILE)))
+        return [stack(*rows) for rows in zip(*filter(None, parts))]
+
+    def _files_after(
+        self, start: _Version, logs: Logs, unmerged: list[DataFrame], delivery: Delivery
+    ) -> DataFrame:
+        """A file is entered from the very scan that merged it, and leaves with its retirement."""
+        loaded, is_merged = F.unix_micros("loaded_at"), delivery.holds(F.col("loaded_at"))
+        by_file = stack(*(log.select(*FILE, "loaded_at") for log in unmerged)).groupBy(*FILE)
+        opened = by_file.agg(
+            F.min(F.when(~is_merged, loaded)).alias("pending_from"),
+            F.max(F.when(is_merged, loaded)).alias("last_loaded"),
+        )
+        if not (start.folder and logs.locations):
+            return opened
+        others = self._files_of(start).join(opened, FILE, "anti")
+        return stack(opened, others.join(list_files(self.spark, *logs.locations), FILE, "semi"))
+
+    def _folded(
+        self, start: _Version, fold: Fold, rows: list[DataFrame], buckets: int
+    ) -> DataFrame:
+        stored, bucketing = self._read(start), Bucketing("user_id", buckets)
+        additions = fold.additions(stored, *rows).to(StructType.fromDDL(self.schema))
+        if start.folder and start.buckets == buckets:
+            return fold.merged(stack(stored, bucketing.align(additions)))
+        return fold.merged(bucketing.align(stack(stored, additions)))
+
+    def _read(self, version: _Version) -> DataFrame:
+        if not version.folder:
+            return self.read_version(None)
+        return Bucketing("user_id", version.buckets).read(self.spark, version.folder, self.schema)
 
-    def _publish(self, summary: DataFrame, coverage: Coverage) -> DataFrame:
-        version = self.publish(summary)
-        self.versions.annotate(version, coverage.notes())
-        return self.read_version(version)
+    def _files_of(self, version: _Version) -> DataFrame:
+        return self.merged_files.read_version(f"{self.merged_files.path}/{version.files}")
 
 
 def first_seen_table(spark: SparkSession, folder: str) -> UserTable:
     """Each user's first active date per product."""
-    return UserTable(spark, f"{folder}/first_seen", FIRST_SEEN_SCHEMA)
+    return UserTable(spark, f"{folder}/first_seen", audience.FIRST_SEEN_SCHEMA)
 
 
 def profile_table(spark: SparkSession, folder: str) -> UserTable:
     """Each user's latest feed profile."""
-    return UserTable(spark, f"{folder}/user_profiles", PROFILE_SCHEMA)
+    return UserTable(spark, f"{folder}/user_profiles", profiles.PROFILE_SCHEMA)
 
 
 def profile_history_table(spark: SparkSession, folder: str) -> UserTable:
     """Each user's feed profile on the eve of the last loaded day, and after each later day."""
-    return UserTable(spark, f"{folder}/profile_history", PROFILE_SCHEMA)
+    return UserTable(spark, f"{folder}/profile_history", profiles.PROFILE_SCHEMA)
 
 
 def calendar_table(spark: SparkSession, folder: str) -> UserTable:
@@ -134,15 +225,4 @@ def calendar_table(spark: SparkSession, folder: str) -> UserTable:
 
 def sketch_table(spark: SparkSession, folder: str) -> Table:
     """One sketch of each date's users."""
-    return Table(spark, f"{folder}/audience_sketches", SKETCH_SCHEMA, ["event_date"])
-
-
-def _last_load_times(logs: Sequence[DataFrame]) -> list[datetime]:
-    """The greatest ``loaded_at`` of each log that has rows."""
-    greatest = stack(*(log.agg(F.max(F.unix_micros("loaded_at")).alias("at")) for log in logs))
-    epoch = datetime.fromtimestamp(0, timezone.utc)
-    return [epoch + timedelta(microseconds=row.at) for row in greatest.dropna().collect()]
-
-
-def _latest(*moments: datetime | None) -> datetime | None:
-    return max(filter(None, moments), default=None)
+    return Table(spark, f"{folder}/audience_sketches", audience.SKETCH_SCHEMA, ["event_date"])

@@ -110,7 +110,9 @@ def test_a_second_nightly_run_has_a_lower_bound_on_every_log_scan(
     job(spark, data_dir, output_dir=str(outputs), **first)
     with executed_scans(spark) as every_scan:
         job(spark, data_dir, output_dir=str(outputs), **second)
-    of_logs = [scan for scan in every_scan if "_actions.parquet" in scan]
+    # A listing of the files is a scan too, but one that reads nothing from them.
+    is_listing = re.compile(r"Scan binaryFile.*ReadSchema: struct<>", re.DOTALL).search
+    of_logs = [scan for scan in every_scan if "_actions.parquet" in scan and not is_listing(scan)]
     assert of_logs and all(re.search(r"GreaterThanOrEqual\((time|loaded_at),", s) for s in of_logs)
 
 
