@@ -9,7 +9,7 @@ from feedpulse.execution import materialize, output_folder, stack
 from feedpulse.functions.segments import known_age
 from feedpulse.operators import quality
 from feedpulse.periods import DateRange
-from feedpulse.sinks.exports import load_lines, quarantine_table
+from feedpulse.sinks.exports import append_lines, load_lines, quarantine_table
 from feedpulse.sinks.tables import SnapshotTable, Table
 from feedpulse.sources import exports
 from feedpulse.sources.schemas import COLUMNS, EXPORT_LINES, FEED_ACTIONS, LOGS, ddl
@@ -69,7 +69,7 @@ def export_quarantine(
         ).agg(F.count_if(~failed).alias("passed"))
     )
     broken = outcomes.where(failed).drop("passed")
-    quarantine_table(spark, folder).append_new(broken, ["line_id"], near=exports.id_range(broken))
+    append_lines(broken, [(quarantine_table(spark, folder), broken)])
     counts = outcomes.groupBy("log_name").agg(
         F.sum("passed").alias("passed"), F.count("reason").alias("failed")
     )
@@ -84,8 +84,8 @@ def export_load(
     """Load one log's text export, by default the feed's, into a typed table stored by date.
 
     Broken lines go to ``quarantine`` unchanged. A delivery holds only part of each date, so rows
-    are appended. ``line_id``, which must not repeat from one delivery to the next, keeps a rerun
-    from adding any twice. Returns the stored table.
+    are appended. ``line_id`` keeps a rerun from adding any twice, and a delivery that uses a stored
+    one for another line is refused. Returns the stored table.
     """
     lines = exports.lines_of(read_table(spark, data_dir, EXPORT_LINES), log)
     (table,) = load_lines(lines, (log,), output_folder(spark, output_dir))

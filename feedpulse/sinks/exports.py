@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedpulse.sinks.tables import Table
 from feedpulse.sources import exports
@@ -14,14 +17,34 @@ def quarantine_table(spark: SparkSession, folder: str) -> Table:
 
 
 def load_lines(lines: DataFrame, logs: tuple[str, ...], folder: str) -> list[Table]:
-    """Append the good lines to each log's ``exported_<log>``, and all others to the quarantine.
+    """Append the good lines to each log's ``exported_<log>``, and all others to the quarantine."""
+    spark, loads = lines.sparkSession, []
+    for log in logs:
+        path, schema = f"{folder}/exported_{log}", exports.typed_schema(log)
+        table = Table(spark, path, schema, ["event_date"], bulky=True)
+        loads.append((table, exports.typed_rows(lines, log)))
+    append_lines(lines, [*loads, (quarantine_table(spark, folder), exports.broken_lines(lines))])
+    return [table for table, _ in loads]
+
 
-    A ``line_id`` that is already stored is skipped, so a rerun adds nothing twice.
+def append_lines(lines: DataFrame, loads: Sequence[tuple[Table, DataFrame]]) -> None:
+    """Append to each table its share of a delivery's lines.
+
+    A line that is already stored is skipped, so a rerun adds nothing twice. If a stored ``line_id``
+    comes with other content, the delivery is refused before anything is written.
     """
-    spark, ids, tables = lines.sparkSession, exports.id_range(lines), []
-    for log in logs:
-        path = f"{folder}/exported_{log}"
-        tables.append(Table(spark, path, exports.typed_schema(log), ["event_date"], bulky=True))
-        tables[-1].append_new(exports.typed_rows(lines, log), ["line_id"], near=ids)
-    quarantine_table(spark, folder).append_new(exports.broken_lines(lines), ["line_id"], near=ids)
-    return tables
+    in_range = exports.id_range(lines)
+    for table, rows in loads:
+        stored = table.read().where(in_range)
+        if stored.isEmpty():
+            continue
+        again = stored.join(lines, "line_id", "left_semi")
+        reused = again.subtract(rows.select(*again.columns))
+        count, example = reused.agg(F.count("*"), F.min("line_id")).first()
+        if count:
+            raise ValueError(
+                f"{table.path} holds other lines under {count} ids of this delivery, such as "
+                f"{example}; line_id must not be used again"
+            )
+    for table, rows in loads:
+        table.append_new(rows, ["line_id"], near=in_range)
