@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from feedpulse.models.damped_trend import PERIOD, Smoother, mean_season, noise_paths
+from feedpulse.models.damped_trend import PERIOD, TREND_SHAPES, Smoother, mean_season, noise_paths
 from feedpulse.models.regression import Regressions
 
 _WARMUP_STAGES = 5
@@ -20,31 +20,66 @@ _MIN_EFFECTIVE_SHARE = 0.1
 # Errors this many times a regressor's own size mean that the recurrence is unstable.
 _EXPLODED = 1e6
 
+log_trend = TREND_SHAPES["loglinear"]
 
-def log_trend(hours: np.ndarray) -> np.ndarray:
-    """The shape of the global trend: the logarithm of one plus the days gone by."""
-    return np.log1p(hours / PERIOD)
+
+class WeightOffers:
+    """Smoothing weights to offer a chain, from a Student distribution fitted to their logits."""
+
+    def __init__(self, rng: np.random.Generator):
+        self._rng, self._centre, self._root = rng, np.full(3, -2.0), 2.0 * np.eye(3)
+        self._logits = rng.uniform(-4, -1, (1, 3))
+
+    def draw(self, steps: int) -> tuple[np.ndarray, np.ndarray]:
+        """The chain's weights and ``steps`` offers as columns; their log prior less log odds."""
+        spread = np.sqrt(_PROPOSAL_FREEDOM / self._rng.chisquare(_PROPOSAL_FREEDOM, (steps, 1)))
+        offers = self._centre + spread * self._rng.standard_normal((steps, 3)) @ self._root.T
+        self._logits = logits = np.vstack([self._logits, offers])
+        log_prior = -(np.logaddexp(0, logits) + np.logaddexp(0, -logits)).sum(axis=1)
+        weights = np.exp(-np.logaddexp(0, -logits.T))
+        return weights, log_prior - _log_proposal(logits, self._centre, self._root)
+
+    def adapt(self, here: int, log_ratio: np.ndarray) -> None:
+        """Go on from the column ``here``, with offers fitted to all columns' importance ratios."""
+        self._centre, self._root = _fitted_proposal(self._logits, log_ratio)
+        self._logits = self._logits[[here]]
+
+
+def stretches(warmup: int, draws: int) -> list[int]:
+    """The lengths of a chain's stretches. Offers adapt between them, and only the last is kept."""
+    return [max(warmup // _WARMUP_STAGES, 1)] * _WARMUP_STAGES + [draws]
 
 
 def sample_chain(
     z: np.ndarray, damping: float, warmup: int, draws: int, rng: np.random.Generator
 ) -> dict[str, np.ndarray]:
     """One chain's kept draws of every parameter, with the state each leaves after the last hour."""
-    centre, root = np.full(3, -2.0), 2.0 * np.eye(3)
-    current = rng.uniform(-4, -1, 3)
-    for steps in [max(warmup // _WARMUP_STAGES, 1)] * _WARMUP_STAGES + [draws]:
-        spread = np.sqrt(_PROPOSAL_FREEDOM / rng.chisquare(_PROPOSAL_FREEDOM, (steps, 1)))
-        logits = np.vstack([current, centre + spread * rng.standard_normal((steps, 3)) @ root.T])
-        weights = np.exp(-np.logaddexp(0, -logits.T))
+    offers = WeightOffers(rng)
+    for steps in stretches(warmup, draws):
+        weights, log_prior_odds = offers.draw(steps)
         smoother, fits, log_likelihood = _evaluate(z, damping, weights)
-        log_prior = -(np.logaddexp(0, logits) + np.logaddexp(0, -logits)).sum(axis=1)
-        log_ratio = log_likelihood + log_prior - _log_proposal(logits, centre, root)
-        picks = _walk(log_ratio, rng)
-        current = logits[picks[-1]]
-        centre, root = _fitted_proposal(logits, log_ratio)
+        picks = _walk(log_likelihood + log_prior_odds, rng)
+        offers.adapt(picks[-1], log_likelihood + log_prior_odds)
 
     noise_scale, coefficients = fits.draw(picks, rng)
-    mix = np.vstack([-coefficients.T, np.ones(draws)])
+    return {**drawn_states(smoother, weights, picks, coefficients), "noise_scale": noise_scale}
+
+
+def start_filter(
+    z: np.ndarray, damping: float, weights: np.ndarray, first_season: np.ndarray
+) -> tuple[Smoother, np.ndarray]:
+    """A smoother for each column of weights, and its hours: both trend regressors and the data."""
+    columns = np.column_stack([np.ones(len(z)), log_trend(np.arange(len(z))), z])
+    season = np.zeros((PERIOD, 3, 1))
+    season[:, -1, 0] = first_season
+    return Smoother(damping, np.ascontiguousarray(weights), season), columns[:, :, None]
+
+
+def drawn_states(
+    smoother: Smoother, weights: np.ndarray, picks: np.ndarray, coefficients: np.ndarray
+) -> dict[str, np.ndarray]:
+    """The trend, final state and weights of each draw, from a filter that has seen all hours."""
+    mix = np.vstack([-coefficients.T, np.ones(len(picks))])
     return {
         "intercept": coefficients[:, 0],
         "slope": coefficients[:, 1],
@@ -54,14 +89,14 @@ def sample_chain(
         "level_weight": weights[0, picks],
         "slope_weight": weights[1, picks],
         "season_weight": weights[2, picks],
-        "noise_scale": noise_scale,
     }
 
 
 def predict(draws, horizon: int, rng: np.random.Generator) -> dict[str, np.ndarray]:
     """The predictive median, its 5% and 95% bounds and the mean season, from all chains' draws.
 
-    Each draw gives one noise path and its mirror image, which steadies the median.
+    Each draw gives one noise path and its mirror image, which steadies the median. The noise is
+    Student-t if the draws have a ``noise_df``, and else normal.
     """
     ahead = np.arange(1, horizon + 1)
     hours = draws.hours - 1 + ahead
@@ -74,8 +109,11 @@ def predict(draws, horizon: int, rng: np.random.Generator) -> dict[str, np.ndarr
         + season
     )
     weights = (draws.level_weight, draws.slope_weight, draws.season_weight)
-    shocks = draws.noise_scale * rng.standard_normal(expected.shape)
-    noise = noise_paths(draws.damping, weights, shocks)
+    if hasattr(draws, "noise_df"):
+        shocks = rng.standard_t(draws.noise_df, expected.shape)
+    else:
+        shocks = rng.standard_normal(expected.shape)
+    noise = noise_paths(draws.damping, weights, draws.noise_scale * shocks)
     paths = np.hstack([expected + noise, expected - noise])
     low, median, high = np.quantile(paths, [0.05, 0.5, 0.95], axis=1)
     return {
@@ -89,13 +127,10 @@ def predict(draws, horizon: int, rng: np.random.Generator) -> dict[str, np.ndarr
 
 def _evaluate(z: np.ndarray, damping: float, weights: np.ndarray):
     """Filter both trend regressors and the data under each column of weights."""
-    columns = np.column_stack([np.ones(len(z)), log_trend(np.arange(len(z))), z])
-    season = np.zeros((PERIOD, 3, 1))
-    season[:, -1, 0] = mean_season(z - z.mean())
-    smoother = Smoother(damping, np.ascontiguousarray(weights), season)
+    smoother, hours = start_filter(z, damping, weights, mean_season(z - z.mean()))
     products = np.zeros((3, 3, weights.shape[1]))
     with np.errstate(over="ignore", invalid="ignore"):
-        for values in columns[:, :, None]:
+        for values in hours:
             errors = smoother.observe(values)
             products += errors[:, None] * errors
     stable = products[0, 0] < _EXPLODED * len(z)

@@ -1,4 +1,4 @@
-"""Exponential smoothing with a global trend, a damped local trend and a daily season.
+"""Exponential smoothing with a global trend, a damped local trend and a season.
 
 The model is that of Ng, Wang, Chen, Yang and Smyl (2020, arXiv:2004.08492) with normal noise.
 Around the global trend, an hour is expected at ``level + damping * slope + season``, and its error
@@ -13,8 +13,16 @@ from itertools import product
 
 import numpy as np
 
+# The season's length unless another is chosen, and how far ahead a fit is judged.
 PERIOD = 24
 
+# The global trend is a straight line in one of these functions of the hours gone by.
+TREND_SHAPES = {
+    "flat": np.zeros_like,
+    "linear": np.positive,
+    "loglinear": lambda hours: np.log1p(hours / PERIOD),
+}
+
 # The weights are searched by their square roots, since small weights need the finest steps.
 _COARSE_ROOTS = np.array(list(product(np.linspace(0, 1, 5), *[np.linspace(0, 1, 4)] * 2)))
 _NEIGHBOURS = np.array(list(product((0, -1, 1), repeat=3)))
@@ -65,24 +73,27 @@ class Smoother:
         return np.roll(np.stack(np.broadcast_arrays(*self._upcoming)), self._hours, axis=0)
 
 
-def straight_lines(counts: np.ndarray, seasonal: bool) -> tuple[np.ndarray, ...]:
-    """The least-squares line of each series along the last axis: intercept, slope and values.
+def straight_lines(
+    counts: np.ndarray, seasonal: bool, period: int = PERIOD, trend_form: str = "linear"
+) -> tuple[np.ndarray, ...]:
+    """The least-squares trend of each series along the last axis: intercept, slope and values.
 
-    With ``seasonal``, hours are compared only with the same hour of other days, so that busy
+    With ``seasonal``, hours are compared only with the same hour of other seasons, so that busy
     evenings after quiet mornings do not pass for growth.
     """
     hours = np.arange(counts.shape[-1])
-    centred = hours - (mean_season(hours)[hours % PERIOD] if seasonal else hours.mean())
-    slope = (counts * centred).sum(axis=-1) / np.square(centred).sum()
-    intercept = counts.mean(axis=-1) - slope * hours.mean()
-    return intercept, slope, np.asarray(intercept)[..., None] + np.multiply.outer(slope, hours)
+    shape = TREND_SHAPES[trend_form](hours)
+    centred = shape - (mean_season(shape, period)[hours % period] if seasonal else shape.mean())
+    slope = (counts * centred).sum(axis=-1) / (np.square(centred).sum() or 1.0)
+    intercept = counts.mean(axis=-1) - slope * shape.mean()
+    return intercept, slope, np.asarray(intercept)[..., None] + np.multiply.outer(slope, shape)
 
 
-def mean_season(values: np.ndarray) -> np.ndarray:
-    """Each series' mean at each time of day, which starts the season off; time of day first."""
-    if values.shape[-1] < 2 * PERIOD:
-        raise ValueError(f"a model needs at least {2 * PERIOD} hours, not {values.shape[-1]}")
-    return np.stack([values[..., hour::PERIOD].mean(axis=-1) for hour in range(PERIOD)])
+def mean_season(values: np.ndarray, period: int = PERIOD) -> np.ndarray:
+    """Each series' mean at each hour of the season, which starts that off; those hours first."""
+    if values.shape[-1] < 2 * period:
+        raise ValueError(f"a model needs at least {2 * period} hours, not {values.shape[-1]}")
+    return np.stack([values[..., hour::period].mean(axis=-1) for hour in range(period)])
 
 
 def trace(counts: np.ndarray, damping: float, weights: Sequence[float]) -> dict[str, np.ndarray]:
@@ -119,7 +130,12 @@ def best_weights(hours: np.ndarray, season: np.ndarray, damping, cost=np.square)
     return np.moveaxis(roots, -1, 0) ** 2
 
 
-def fit(counts: np.ndarray, dampings: Sequence[float]) -> dict[str, np.ndarray]:
+def fit(
+    counts: np.ndarray,
+    dampings: Sequence[float],
+    season_hours: int = PERIOD,
+    trend_form: str = "linear",
+) -> dict[str, np.ndarray]:
     """Fit every row of ``counts`` at every damping; results are indexed by row, then damping.
 
     The global trend is the least-squares line, and the weights minimize the squared one-step
@@ -127,22 +143,23 @@ def fit(counts: np.ndarray, dampings: Sequence[float]) -> dict[str, np.ndarray]:
     smaller level weight is taken if it forecasts the history's next 24 hours clearly better. The
     noise is then scaled to explain the errors that remain a day ahead.
     """
-    intercept, slope, line = straight_lines(counts, seasonal=True)
+    intercept, slope, line = straight_lines(counts, True, season_hours, trend_form)
     around_line = counts - line
     hours = around_line.T[:, :, None, None]
-    season = mean_season(around_line)[:, :, None, None]
+    season = mean_season(around_line, season_hours)[:, :, None, None]
     damping = np.asarray(dampings, dtype=float)[:, None]
 
     weights = np.repeat(best_weights(hours, season, damping), len(_CALMING), axis=-1)
     weights[0] *= _CALMING
     smoother = Smoother(damping, weights, season)
     with np.errstate(over="ignore", invalid="ignore"):
-        ahead = _errors_ahead(smoother, hours)
-        errors = next(ahead)
+        leads = min(season_hours, PERIOD)
+        ahead = _errors_ahead(smoother, hours, leads)
+        errors = later_errors = next(ahead)
         loss = np.abs(errors).mean(axis=-1)
         for later_errors in ahead:
             loss += np.abs(later_errors).mean(axis=-1)
-        impulse = np.multiply.outer(np.eye(1, PERIOD)[0], np.ones_like(loss))
+        impulse = np.multiply.outer(np.eye(1, leads)[0], np.ones_like(loss))
         echo = np.square(noise_paths(damping, weights, impulse)).sum(axis=0)
         a_day_ahead = (_CALMING < 1) * np.square(later_errors).mean(axis=-1) / echo
         variance = np.maximum(np.square(errors).mean(axis=-1), a_day_ahead)
@@ -175,16 +192,16 @@ def noise_paths(damping, weights, shocks: np.ndarray) -> np.ndarray:
     return paths
 
 
-def _errors_ahead(smoother: Smoother, hours: np.ndarray) -> Iterator[np.ndarray]:
-    """Run through the hours, then give all errors 1 hour ahead, 2 and so on to 24; time last."""
+def _errors_ahead(smoother: Smoother, hours: np.ndarray, leads: int) -> Iterator[np.ndarray]:
+    """Run through the hours, then give all errors 1 to ``leads`` hours ahead; time last."""
     level, slope, adjusted = np.empty((3, *smoother.level_gain.shape, len(hours)))
     for hour, value in enumerate(hours):
         level[..., hour], slope[..., hour] = smoother.level, smoother.slope
         adjusted[..., hour] = smoother.observe(value)
-    # Each hour less its seasonal offset, which has stood unchanged for the 24 hours before.
+    # Each hour less its seasonal offset, which has stood unchanged for a whole season.
     damping = np.expand_dims(smoother.damping, -1)
     adjusted += level + damping * slope
-    for lead in range(PERIOD):
+    for lead in range(leads):
         slope *= damping
         level += slope
         yield adjusted[..., lead:] - level[..., : len(hours) - lead]

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -30,6 +31,9 @@ PARAMETER_SCHEMA = (
 )
 MODEL_SCHEMA = f"hours int, damping double, {PARAMETER_SCHEMA}, fit_mae double"
 
+# Optional settings of a series and its model. The default is a daily season and a linear trend.
+STRUCTURE = ("season_hours", "trend_form")
+
 
 def smoothing_states(
     series: DataFrame, by: Sequence[str], weights: Sequence[float], damping: float = DAMPING
@@ -47,12 +51,16 @@ def smoothing_states(
 
 
 def fit(series: DataFrame, by: Sequence[str], dampings: Sequence[float] = (DAMPING,)) -> DataFrame:
-    """One model per series and damping. Series of one length share a pass of the recurrence."""
+    """One model per series and damping. Series of one length share a pass of the recurrence.
+
+    Any ``STRUCTURE`` columns among ``by`` set each model's season length and form of global trend.
+    """
     if not all(0 <= damping < 1 for damping in dampings):
         raise ValueError(f"damping must be at least 0 and below 1, not {dampings}")
 
-    keep, run = [*by, "start"], _by_length(lambda counts: damped_trend.fit(counts, dampings))
-    return map_task_batches(series.select(*keep, "counts"), keep, run, MODEL_SCHEMA)
+    keep, settings = [*by, "start"], [name for name in STRUCTURE if name in by]
+    run = _by_length(partial(damped_trend.fit, dampings=dampings), settings)
+    return map_task_batches(series.select(*keep, "counts"), keep, run, MODEL_SCHEMA, settings)
 
 
 def surprises(series: DataFrame, by: Sequence[str], damping: float = DAMPING) -> DataFrame:
@@ -80,10 +88,16 @@ def point_forecast(models: DataFrame, horizon: int = HORIZON) -> DataFrame:
     hour = F.col("hours") - 1 + ahead
     slope_carried = damping * (1 - damping**ahead) / (1 - damping)
     local_trend = F.col("level") + slope_carried * F.col("local_slope")
+    # A flat trend is a straight one whose slope is 0.
+    is_log = F.col("trend_form") == "loglinear" if "trend_form" in models.columns else F.lit(False)
+    shape = F.when(is_log, F.log1p(hour / damped_trend.PERIOD)).otherwise(hour)
+    global_trend = F.col("intercept") + F.col("slope") * shape
     components = {
         "ts": hours_after("start", hour),
-        "trend": F.col("intercept") + F.col("slope") * hour + local_trend,
-        "seasonality": F.get("season", hour % damped_trend.PERIOD),
+        "global_trend": global_trend,
+        "local_trend": local_trend,
+        "trend": global_trend + local_trend,
+        "seasonality": F.get("season", hour % F.size("season")),
     }
     return (
         models.withColumn("hours_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
@@ -129,15 +143,18 @@ def daily_peaks(forecast: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _by_length(routine: Callable[[np.ndarray], Columns]) -> Callable[[list[Task]], list[Columns]]:
-    """Apply a routine over a matrix of series to tasks, once for each length among them."""
+def _by_length(
+    routine: Callable[..., Columns], settings: Sequence[str] = ()
+) -> Callable[[list[Task]], list[Columns]]:
+    """Apply a routine over a matrix of series to tasks, once for each length and ``settings``."""
 
     def run(tasks: list[Task]) -> list[Columns]:
         by_length, results = defaultdict(list), {}
         for number, task in enumerate(tasks):
-            by_length[len(task.counts)].append(number)
-        for numbers in by_length.values():
-            columns = routine(np.stack([tasks[number].counts for number in numbers]))
+            by_length[len(task.counts), tuple(map(vars(task).get, settings))].append(number)
+        for (_, values), numbers in by_length.items():
+            counts = np.stack([tasks[number].counts for number in numbers])
+            columns = routine(counts, **dict(zip(settings, values)))
             for row, number in enumerate(numbers):
                 results[number] = {name: values[row] for name, values in columns.items()}
         return [results[number] for number in range(len(tasks))]

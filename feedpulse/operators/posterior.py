@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from feedpulse.functions.arrays import array_mean, array_sd
 from feedpulse.functions.hashing import derived_seed
 from feedpulse.functions.times import hours_after
-from feedpulse.models import bayesian_trend
+from feedpulse.models import bayesian_trend, heavy_tails
 from feedpulse.operators.forecast import DAMPING, HORIZON, PARAMETER_SCHEMA
 from feedpulse.tasks import Columns, Task, map_tasks
 
@@ -39,17 +39,20 @@ def sample(
     warmup: int = WARMUP,
     kept: int = KEPT,
     damping: float = DAMPING,
+    student_noise: bool = False,
 ) -> DataFrame:
     """One row of parameters per series, ``chain`` and ``draw``, in units of z-scores.
 
     Each series is standardized by its own hours alone, so a backtest fold never sees its future.
+    With ``student_noise``, the noise's degrees of freedom are drawn as well, as ``noise_df``.
     """
-    draws = kept // chains
+    draws, model = kept // chains, heavy_tails if student_noise else bayesian_trend
+    returns = f"draw int, {PARAMETER_SCHEMA}{', noise_df double' if student_noise else ''}"
 
     def run(task: Task) -> Columns:
         z = (task.counts - task.series_mean) / (task.series_sd or 1.0)
         rng = np.random.default_rng(task.seed)
-        chain = bayesian_trend.sample_chain(z, damping, warmup // chains, draws, rng)
+        chain = model.sample_chain(z, damping, warmup // chains, draws, rng)
         return {"draw": np.arange(1, draws + 1), **chain}
 
     counts = F.col("counts")
@@ -60,7 +63,7 @@ def sample(
         .withColumn("chain", F.explode(F.sequence(F.lit(1), F.lit(chains))))
         .withColumn("seed", derived_seed(seed, *by, "chain"))
     )
-    return map_tasks(tasks, [*by, *_PER_SERIES, "chain"], run, f"draw int, {PARAMETER_SCHEMA}")
+    return map_tasks(tasks, [*by, *_PER_SERIES, "chain"], run, returns)
 
 
 def predict(draws: DataFrame, by: Sequence[str], seed: int, horizon: int = HORIZON) -> DataFrame:
@@ -69,7 +72,7 @@ def predict(draws: DataFrame, by: Sequence[str], seed: int, horizon: int = HORIZ
     def run(task: Task) -> Columns:
         return bayesian_trend.predict(task, horizon, np.random.default_rng(task.seed))
 
-    parameters = StructType.fromDDL(PARAMETER_SCHEMA).names
+    parameters = [*StructType.fromDDL(PARAMETER_SCHEMA).names, *{"noise_df"} & set(draws.columns)]
     in_order = F.sort_array(F.collect_list(F.struct("chain", "draw", *parameters)))
     keep = [*by, *_PER_SERIES]
     tasks = (

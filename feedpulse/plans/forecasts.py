@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from feedpulse.execution import materialize, output_folder
 from feedpulse.functions.times import as_utc, hours_after, instant
-from feedpulse.operators import backtest, forecast, posterior, scenario, series
+from feedpulse.operators import backtest, conformal, forecast, posterior, scenario, series
+from feedpulse.operators.structure import CANDIDATE, SEASON_HOURS, TREND_FORMS, Candidates
 from feedpulse.periods import DateRange, settled_history
 from feedpulse.plans import defaults
 from feedpulse.plans.inputs import LOAD_ATTRIBUTES, channel_load, segment_load
@@ -22,6 +24,8 @@ __all__ = [
     "damped_trend_states",
     "forecast_fit",
     "forecast_predict",
+    "forecast_calibrated_bounds",
+    "forecast_structure_study",
     "forecast_components",
     "forecast_daily_peaks",
     "forecast_vs_actual",
@@ -31,6 +35,7 @@ __all__ = [
     "chain_diagnostics",
     "posterior_forecast",
     "posterior_components",
+    "posterior_noise_study",
     "load_forecast_study",
 ]
 
@@ -103,6 +108,60 @@ def forecast_predict(
     return store_result(hours.select("series", "ts", "hours_ahead", *_PREDICTION), path, days)
 
 
+def forecast_calibrated_bounds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    history_start: date = defaults.HISTORY_START,
+    run_date: date = defaults.RUN_DATE,
+    level: float = 0.9,
+    horizon: int = forecast.HORIZON,
+    design: backtest.Design = backtest.Design(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Give every segment's forecast a band from its backtest errors, into ``calibrated_forecast``.
+
+    Returns the backtest's folds, each with a band set by the others, and the forecast as the last
+    fold. ``coverage`` is how often those bands held. It speaks only for as far ahead as the folds
+    reach; lengthen the ``design``'s horizon to vouch for more.
+    """
+    days = design.check(settled_history(history_start, run_date))
+    load = materialize(segment_load(spark, data_dir, days))
+    hours = conformal.with_bands(conformal.backtest_and_forecast(load, design, horizon), level)
+    future = hours.where(F.isnull("actual")).drop("fold", "actual", "inside")
+    path = f"{output_folder(spark, output_dir)}/calibrated_forecast"
+    store_result(future.withColumn("level", F.lit(level)), path, run_date)
+    return hours
+
+
+def forecast_structure_study(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    history_start: date = defaults.HISTORY_START,
+    run_date: date = defaults.RUN_DATE,
+    season_hours: Sequence[int] = SEASON_HOURS,
+    trend_forms: Sequence[str] = TREND_FORMS,
+    horizon: int = forecast.HORIZON,
+    design: backtest.Design = backtest.Design(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Find the season length and trend form that suit everyone and each OS and channel.
+
+    Every combination is backtested on the same rolling folds, and the lowest SMAPE is chosen.
+    Stores all scores in ``structure_scores`` and the chosen forecasts in ``structure_forecast``.
+    Returns every candidate's forecast with its score.
+    """
+    days = design.check(settled_history(history_start, run_date))
+    candidates = Candidates(season_hours, trend_forms, design)
+    load = materialize(segment_load(spark, data_dir, days, ("os", "source")))
+    folder = output_folder(spark, output_dir)
+    scores = store_result(candidates.scores(load), f"{folder}/structure_scores", run_date)
+    hours = materialize(candidates.forecasts(load, horizon).join(scores, CANDIDATE))
+    store_result(hours.where("chosen").drop("chosen"), f"{folder}/structure_forecast", run_date)
+    return hours
+
+
 def forecast_components(
     spark: SparkSession,
     data_dir: str,
@@ -256,6 +315,37 @@ def posterior_components(
     return hours.select("series", "ts", "prediction", "trend", "seasonality")
 
 
+def posterior_noise_study(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    history_start: date = defaults.HISTORY_START,
+    run_date: date = defaults.RUN_DATE,
+    horizon: int = forecast.HORIZON,
+    seed: int = defaults.SEED,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Learn how heavy bursts and outages are, from the Bayesian load model with Student-t noise.
+
+    Fits everyone and each channel, unless constant. The fewer ``noise_df``, the heavier the tails;
+    above about 30 the noise is as good as normal. Stores the draws of all parameters in
+    ``student_posterior``, and the forecast in counts, with 5% and 95% bounds, in
+    ``student_forecast``. Returns the noise's draws with the split R-hat of both its parameters.
+    """
+    days, folder = settled_history(history_start, run_date), output_folder(spark, output_dir)
+    load = posterior.varying(channel_load(spark, data_dir, days))
+    draws = posterior.sample(load, _BY, seed, student_noise=True)
+    draws = store_result(draws, f"{folder}/student_posterior", run_date)
+    hours = posterior.predict(draws, _BY, seed, horizon).select("series", "ts", *_PREDICTION)
+    store_result(hours, f"{folder}/student_forecast", run_date)
+
+    noise = draws.select("series", "chain", "draw", "noise_scale", "noise_df")
+    for name in ("scale", "df"):
+        halves = posterior.split_r_hat(draws, _BY, f"noise_{name}").groupBy(*_BY)
+        noise = noise.join(halves.agg(F.max("r_hat").alias(f"{name}_r_hat")), _BY)
+    return noise
+
+
 def load_forecast_study(
     spark: SparkSession,
     data_dir: str,

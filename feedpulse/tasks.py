@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import chain
 from types import SimpleNamespace
 
 import numpy as np
@@ -31,12 +32,14 @@ def map_task_batches(
     keep: Sequence[str],
     routine: Callable[[list[Task]], list[Columns]],
     returns: str,
+    alike: Sequence[str] = (),
 ) -> DataFrame:
     """Replace each task by the rows that ``routine`` gives for it, beside its ``keep`` columns.
 
     The routine sees a few tasks at a time, their columns as attributes and their arrays as NumPy
     arrays. For each it gives the columns of the schema ``returns``, all of one length; a
     two-dimensional one becomes an array column. Nulls arrive as NaN, and NaN leaves as null.
+    Tasks with equal ``alike`` columns are passed together where they can be.
     """
     results = StructType.fromDDL(returns)
     schema = StructType([*(tasks.schema[name] for name in keep), *results]).toNullable()
@@ -51,12 +54,13 @@ def map_task_batches(
                 owners = np.repeat(np.arange(some.num_rows), lengths)
                 columns = {name: some[name].take(owners) for name in keep}
                 for field in fields:
-                    values = np.concatenate([output[field.name] for output in outputs])
-                    cells = values if values.ndim == 1 else list(values)
+                    parts = [np.asarray(output[field.name]) for output in outputs]
+                    cells = np.concatenate(parts) if parts[0].ndim == 1 else list(chain(*parts))
                     columns[field.name] = pa.array(cells, field.type, from_pandas=True)
                 yield pa.record_batch(columns)
 
-    return spread(tasks).mapInArrow(run, schema)
+    tasks = spread(tasks).sortWithinPartitions(*alike) if alike else spread(tasks)
+    return tasks.mapInArrow(run, schema)
 
 
 def _as_tasks(batch: pa.RecordBatch) -> list[Task]:
