@@ -13,6 +13,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
+from feedpulse.periods import Clock
 from feedpulse.plans import (
     alerts,
     audience,
@@ -24,6 +25,7 @@ from feedpulse.plans import (
     impact,
     ingest,
     live,
+    posts,
     reports,
     studies,
 )
@@ -32,6 +34,7 @@ from feedpulse.session import build_session
 _AREAS = (
     ingest,
     audience,
+    posts,
     cube,
     reports,
     delivery,
@@ -65,6 +68,7 @@ def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
 def build_parser(now: datetime, jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """The parser. Here alone, the run date and the poll time default to the clock."""
     clock = {"run_date": now.date(), "poll_time": now, "check_time": now, "run_times": (now,)}
+    clock["clock"] = Clock()
     parser = argparse.ArgumentParser(prog="feedpulse", description="Product analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in jobs.items():

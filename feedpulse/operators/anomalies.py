@@ -116,6 +116,13 @@ def score_points(points: DataFrame, rules: Sequence[Rule], by: Sequence[str] = (
     return with_verdict(with_baseline(points, series, "ts", {rule.n for rule in rules}))
 
 
+def over_baseline(aggregate: Column, rules: Sequence[Rule]) -> Column:
+    """In ``score_points``' result: any aggregate over the points that each was judged against."""
+    in_order = Window.partitionBy("metric").orderBy("ts")
+    lengths = {rule.n for rule in rules} or {1}
+    return _over_own_frame(aggregate, {n: in_order.rowsBetween(-n, -1) for n in lengths})
+
+
 def score_series(points: DataFrame, rule: Rule, by: Sequence[str], order: str) -> DataFrame:
     """Judge many series of one metric, such as one per post or per user, by one rule."""
     points = points.withColumn("value", F.col(rule.metric).cast("double"))

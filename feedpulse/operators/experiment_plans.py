@@ -88,6 +88,14 @@ class Plans:
         table = literal_table(spark, sorted(rows), ddl(COLUMNS[EXPERIMENT_PLANS]))
         return cls(table, len(rows), len(rows) * (days.days // _BLOCK_DAYS + 2), days)
 
+    def days_before(self, days: int) -> Plans:
+        """The same plans over that many days up to the eve of each one's start."""
+        if days < 1:
+            raise ValueError(f"a period before the start needs at least one day, not {days}")
+        start = F.col("start_date")
+        period = {"start_date": F.date_sub(start, days), "end_date": F.date_sub(start, 1)}
+        return Plans.measure(self.table.withColumns(period))
+
     def arms(self) -> DataFrame:
         """Each plan twice, once per arm, with ``exp_group``, ``is_a`` and ``is_control``."""
         arm = F.col("exp_group")

@@ -57,6 +57,16 @@ def welch_test(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return with_welch(rows.groupBy(*by).agg(*side_moments(value))).drop("var_a", "var_b")
 
 
+def with_holm(tests: DataFrame, family: Sequence[str]) -> DataFrame:
+    """Add ``p_adjusted``: Holm's correction for the number of defined tests in each family."""
+    whole, p_value = Window.partitionBy(*family), F.col("p_value")
+    ascending = whole.orderBy(p_value.asc_nulls_last())
+    remaining = F.count(p_value).over(whole) - F.rank().over(ascending) + 1
+    scaled = tests.withColumn("p_adjusted", remaining * p_value)
+    adjusted = F.least(F.max("p_adjusted").over(ascending), F.lit(1.0))
+    return scaled.withColumn("p_adjusted", F.when(p_value.isNotNull(), adjusted))
+
+
 def welch_test_of_tally(
     tally: DataFrame, value: Column, count: str, by: Sequence[str]
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from feedpulse.execution import materialize, output_folder
 from feedpulse.functions import times
 from feedpulse.functions.metrics import VIEW
-from feedpulse.operators import anomalies, audience, buckets, replay, units
+from feedpulse.functions.segments import ATTRIBUTES
+from feedpulse.operators import anomalies, audience, buckets, causes, replay, units
 from feedpulse.operators.anomalies import IQR, SIGMA, Rule
 from feedpulse.periods import DateRange, yesterday
 from feedpulse.plans import defaults
@@ -28,6 +29,7 @@ __all__ = [
     "anomaly_sigma_history",
     "alert_chart_bands",
     "alert_outbox_backfill",
+    "alert_root_cause",
     "alert_poll_replay",
     "outage_alerts",
     "segment_alerts",
@@ -107,6 +109,16 @@ def alert_outbox_backfill(
     return alerts.join(texts, "key").select(*_POINT, "deviation", "alert_text")
 
 
+def alert_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain every alert in history: split its jump or drop by gender, OS, age and channel.
+
+    ``expected`` is a segment's mean over the alert's baseline, and ``share`` its part of the whole
+    metric's change. A segment with a share far above its size is where to look.
+    """
+    events, rules = read_events(spark, data_dir), read_rules(spark, data_dir)
+    return causes.segment_changes(events, rules, ATTRIBUTES)
+
+
 def alert_poll_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every past poll on the rows it could see, to tell incidents from late data."""
     replayed = replay.replay_polls(read_events(spark, data_dir), read_rules(spark, data_dir))

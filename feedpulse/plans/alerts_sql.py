@@ -1,7 +1,8 @@
 """The results of the alert jobs, in DuckDB SQL."""
 
+from feedpulse.functions.segments import ATTRIBUTES
 from feedpulse.plans import defaults
-from feedpulse.plans.common_sql import CTR, LIKES, LOGS, VIEWS
+from feedpulse.plans.common_sql import CTR, LIKES, LOGS, VIEWS, by_dimension
 
 _POLL_END = f"time_bucket(INTERVAL 15 MINUTE, TIMESTAMP '{defaults.POLL_TIME}')"
 _METRICS = "users_lenta, likes, views, ctr, users_mes, messages_sent"
@@ -154,3 +155,32 @@ points AS (
 SELECT user_id, day AS event_date, value AS ctr, size::INT AS baseline_days, low, up
 FROM ({_judged("points", "user_id", order="day")}) WHERE is_alert
 """
+
+SEGMENT_CHANGES = f"""{EVENTS},
+history AS MATERIALIZED (
+    SELECT *, row_number() OVER (PARTITION BY metric ORDER BY ts) AS place FROM ({_HISTORY})
+),
+used AS (
+    SELECT metric, ts AS alert_ts, value - mean AS gap, size,
+           unnest(range(place - n, place + 1)) AS place
+    FROM history WHERE is_alert
+),
+members AS ({by_dimension("events", ATTRIBUTES)}),
+segments AS (
+    SELECT * REPLACE (likes / nullif(sum(views) OVER (PARTITION BY ts, dimension), 0) AS ctr)
+    FROM ({buckets("members", "dimension, dimensions_value,")})
+),
+parts AS (
+    SELECT metric, ts, dimension, dimensions_value, value AS part FROM {_points("FROM segments")}
+),
+changes AS (
+    SELECT metric, alert_ts AS ts, dimension, dimensions_value, gap,
+           coalesce(sum(part) FILTER (history.ts = alert_ts), 0) AS own,
+           coalesce(sum(part) FILTER (history.ts < alert_ts), 0) / max(used.size) AS expected
+    FROM used JOIN history USING (metric, place) JOIN parts USING (metric, ts)
+    WHERE history.value IS NOT NULL AND part IS NOT NULL GROUP BY ALL
+)
+SELECT metric, ts, dimension, dimensions_value, own AS value, expected, own - expected AS change,
+       if(abs(gap) >= 1e-9, change / gap, NULL) AS share
+FROM changes
+"""

@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 
 from feedpulse.execution import materialize
 from feedpulse.functions.segments import ATTRIBUTES
-from feedpulse.operators import bootstrap, histograms, progress, scorecard, units
+from feedpulse.operators import (
+    bootstrap,
+    guardrails,
+    histograms,
+    progress,
+    ratio_tests,
+    scorecard,
+    units,
+)
 from feedpulse.operators.experiment_plans import Plans
 from feedpulse.operators.significance import mann_whitney_test, size_test, welch_test
 from feedpulse.periods import yesterday
 from feedpulse.plans import defaults
-from feedpulse.plans.inputs import read_plans
+from feedpulse.plans.inputs import read_events, read_plans
 from feedpulse.sources.tables import read_feed
 
 __all__ = [
@@ -30,12 +38,15 @@ __all__ = [
     "welch_ctr_test",
     "smoothed_ctr_test",
     "linearized_likes_test",
+    "pre_period_adjusted_test",
+    "delta_method_ctr_test",
     "mann_whitney_ctr_test",
     "bucket_mann_whitney_test",
     "ab_scorecard",
     "ab_sensitivity",
     "ab_by_segment",
     "ab_day_by_day",
+    "experiment_guardrails",
     "poisson_bootstrap_replicates",
     "bootstrap_ctr_comparison",
 ]
@@ -123,6 +134,28 @@ def linearized_likes_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.complete(welch_test(rows, "linearized_likes", ["experiment"]))
 
 
+def pre_period_adjusted_test(
+    spark: SparkSession, data_dir: str, *, pre_days: int = 28
+) -> DataFrame:
+    """Test linearized likes after adjusting for each user's own weeks before the experiment.
+
+    ``theta`` is how much of a user's earlier liking carries over. Taking that out leaves less
+    noise, so smaller effects show.
+    """
+    plans = read_plans(spark, data_dir)
+    rows = ratio_tests.units_with_pre_period(read_feed(spark, data_dir), plans, pre_days)
+    return ratio_tests.adjusted_test(rows, plans)
+
+
+def delta_method_ctr_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test pooled CTR with a variance taken over users, and give the gap's 95% interval.
+
+    This is the closed form of what ``bootstrap_ctr_comparison`` finds by resampling.
+    """
+    plans, rows = _read_units(spark, data_dir)
+    return ratio_tests.delta_method_test(rows, plans)
+
+
 def mann_whitney_ctr_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every experiment by the Mann-Whitney test, on exact ranks of all users' CTR."""
     plans, rows = _read_units(spark, data_dir)
@@ -167,6 +200,19 @@ def ab_day_by_day(
     return progress.linearized_test_by_day(feed, plans, yesterday(run_date))
 
 
+def experiment_guardrails(
+    spark: SparkSession, data_dir: str, *, run_date: date = defaults.RUN_DATE
+) -> DataFrame:
+    """Before a rollout, test whether each experiment harms reading, messaging, activity or return.
+
+    Users count from their first row in an arm. A plan's four tests are corrected together, and
+    ``harmed`` marks a metric on which the control arm does significantly better.
+    """
+    plans = read_plans(spark, data_dir)
+    rows = guardrails.unit_metrics(read_events(spark, data_dir), plans, run_date)
+    return guardrails.harm_tests(rows, plans)
+
+
 def poisson_bootstrap_replicates(
     spark: SparkSession,
     data_dir: str,

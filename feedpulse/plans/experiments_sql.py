@@ -252,3 +252,92 @@ FROM (
 JOIN ({welch("rated", "likes - control_ctr * views", "experiment, through_date")})
 USING (experiment, through_date)
 """
+
+_ARM_ERRORS = ", ".join(
+    f"max({name}) FILTER ({test}) AS {name}_{side}"
+    for name in ("n", "ctr", "se")
+    for side, test in (("a", "is_a"), ("b", "NOT is_a"))
+)
+
+DELTA_METHOD_TEST = f"""{_UNITS},
+errors AS (
+    SELECT experiment, is_a, count(*) AS n, max(arm_ctr) AS ctr,
+           sqrt(var_samp(likes - arm_ctr * views) / n) / nullif(avg(views), 0) AS se
+    FROM measured GROUP BY experiment, is_a
+)
+SELECT *, {_NORMAL_P} AS p_value, coalesce(abs(z) >= 1.959963984540054, false) AS significant
+FROM (
+    SELECT experiment, coalesce(n_a, 0) AS n_a, coalesce(n_b, 0) AS n_b, ctr_a, ctr_b,
+           ctr_a - ctr_b AS ctr_diff, se_a, se_b, sqrt(se_a ** 2 + se_b ** 2) AS se,
+           ctr_diff - 1.959963984540054 * se AS diff_low,
+           ctr_diff + 1.959963984540054 * se AS diff_high, ctr_diff / nullif(se, 0) AS z
+    FROM (SELECT experiment, {_ARM_ERRORS}
+          FROM plans LEFT JOIN errors USING (experiment) GROUP BY experiment)
+)
+"""
+
+PRE_PERIOD_ADJUSTED_TEST = f"""{_UNITS},
+earlier AS (
+    SELECT experiment, user_id, {LIKES} AS pre_likes, {VIEWS} AS pre_views
+    FROM plans JOIN feed ON day BETWEEN start_date - 28 AND start_date - 1 GROUP BY ALL
+),
+paired AS (
+    SELECT experiment, is_a, linearized_likes AS y,
+           coalesce(sum(pre_likes) OVER whole / nullif(sum(pre_views) OVER whole, 0), 0) AS k,
+           coalesce(pre_likes - k * pre_views, 0) AS covariate
+    FROM every_plan LEFT JOIN earlier USING (experiment, user_id)
+    WINDOW whole AS (PARTITION BY experiment)
+),
+slopes AS (
+    SELECT experiment,
+           CASE WHEN count(y) = 0 THEN NULL WHEN min(covariate) = max(covariate) THEN 0
+                ELSE covar_samp(covariate, y) / var_samp(covariate) END AS theta
+    FROM paired GROUP BY experiment
+),
+adjusted AS (SELECT *, y - theta * covariate AS rest FROM paired JOIN slopes USING (experiment)),
+gains AS (
+    SELECT experiment, theta, avg(y) FILTER (is_a) - avg(y) FILTER (NOT is_a) AS raw_diff,
+           1 - var_samp(rest) / nullif(var_samp(y), 0) AS variance_reduction
+    FROM adjusted GROUP BY ALL
+)
+SELECT experiment, n_a, n_b, theta, raw_diff, mean_a - mean_b AS adjusted_diff, t, df, p_value,
+       variance_reduction
+FROM ({welch("adjusted", "rest", "experiment")}) JOIN gains USING (experiment)
+"""
+
+GUARDRAIL_TESTS = f"""{_UNITS},
+entries AS (
+    SELECT experiment, is_a, end_date, user_id, min(time) AS entry
+    FROM trial WHERE day < DATE '{defaults.RUN_DATE}' GROUP BY ALL
+),
+activity AS (
+    SELECT experiment, is_a, user_id,
+           count(*) FILTER (day <= end_date AND action = 'view') AS views,
+           count(receiver_id) FILTER (day <= end_date) AS messages_sent,
+           count(DISTINCT day) FILTER (day <= end_date) AS active_days,
+           max(if(DATE '{defaults.RUN_DATE}' - end_date > 7,
+                  (day - end_date BETWEEN 1 AND 7)::BIGINT, NULL)) AS returned
+    FROM entries JOIN both_logs USING (user_id)
+    WHERE time >= entry AND day < DATE '{defaults.RUN_DATE}' GROUP BY ALL
+),
+outcomes AS (
+    FROM (SELECT experiment,
+                 unnest(['views', 'messages_sent', 'active_days', 'returned']) AS metric FROM plans)
+    LEFT JOIN (
+        FROM activity UNPIVOT (value FOR metric IN (views, messages_sent, active_days, returned))
+    ) USING (experiment, metric)
+),
+tests AS MATERIALIZED ({welch("outcomes", "value", "experiment, metric")}),
+scaled AS (
+    SELECT *, p_value * (SELECT count(*) FROM tests other
+                         WHERE other.experiment = tests.experiment
+                           AND other.p_value >= tests.p_value) AS bound
+    FROM tests
+)
+SELECT experiment, metric, n_a, n_b, mean_a, mean_b, t, p_value,
+       if(p_value IS NULL, NULL,
+          least(max(bound) OVER (PARTITION BY experiment ORDER BY p_value), 1)) AS p_adjusted,
+       coalesce(p_adjusted <= 0.05
+                AND if(control_arm = arm_a, mean_a > mean_b, mean_b > mean_a), false) AS harmed
+FROM scaled JOIN plans USING (experiment)
+"""

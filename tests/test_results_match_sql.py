@@ -23,6 +23,8 @@ from feedpulse.plans import (
     impact_sql,
     ingest,
     ingest_sql,
+    posts,
+    posts_sql,
     reports,
     reports_sql,
     studies,
@@ -40,15 +42,18 @@ STATEMENTS = {
     audience.dau_by_source: audience_sql.DAU_BY_SOURCE,
     audience.new_users_daily: audience_sql.NEW_AND_TOTAL_USERS,
     audience.cohort_retention: audience_sql.COHORT_RETENTION,
+    audience.weekly_audience_flow: audience_sql.WEEKLY_FLOW,
     audience.first_seen_upsert: audience_sql.FIRST_SEEN,
     audience.user_profile_variants: audience_sql.PROFILE_VARIANTS,
     audience.user_profile_upsert: audience_sql.LATEST_PROFILES,
+    posts.post_performance: posts_sql.POST_PERFORMANCE,
     cube.message_activity: cube_sql.MESSAGE_ACTIVITY,
     cube.user_day_activity: cube_sql.USER_DAY_ACTIVITY,
     cube.daily_cube_load_retried: cube_sql.CUBE_OF_YESTERDAY,
     cube.daily_cube_backfill: cube_sql.CUBE,
     cube.daily_cube_append: cube_sql.CUBE_AS_REPORTED,
     cube.daily_cube_late_repair: cube_sql.REPAIRED_CELLS,
+    cube.cube_sql_report: cube_sql.WEEKLY_SEGMENTS,
     reports.feed_report: reports_sql.FEED_REPORT,
     reports.app_report: reports_sql.APP_REPORT,
     delivery.delivery_to_report: delivery_sql.RESTATED_KPIS,
@@ -68,6 +73,9 @@ STATEMENTS = {
     experiments.welch_ctr_test: experiments_sql.WELCH_CTR_TEST,
     experiments.smoothed_ctr_test: experiments_sql.SMOOTHED_CTR_TEST,
     experiments.linearized_likes_test: experiments_sql.LINEARIZED_LIKES_TEST,
+    experiments.pre_period_adjusted_test: experiments_sql.PRE_PERIOD_ADJUSTED_TEST,
+    experiments.delta_method_ctr_test: experiments_sql.DELTA_METHOD_TEST,
+    experiments.experiment_guardrails: experiments_sql.GUARDRAIL_TESTS,
     experiments.mann_whitney_ctr_test: experiments_sql.MANN_WHITNEY_CTR_TEST,
     experiments.bucket_mann_whitney_test: experiments_sql.BUCKET_MANN_WHITNEY_TEST,
     experiments.ab_scorecard: experiments_sql.SCORECARD,
@@ -80,6 +88,7 @@ STATEMENTS = {
     alerts.anomaly_iqr_history: alerts_sql.IQR_HISTORY,
     alerts.anomaly_sigma_history: alerts_sql.SIGMA_HISTORY,
     alerts.alert_chart_bands: alerts_sql.CHART_BANDS,
+    alerts.alert_root_cause: alerts_sql.SEGMENT_CHANGES,
     alerts.alert_poll_replay: alerts_sql.REPLAYED_POLLS,
     alerts.outage_alerts: alerts_sql.OUTAGES,
     alerts.segment_alerts: alerts_sql.SEGMENT_ALERTS,
@@ -101,6 +110,9 @@ EVEN_IN_SILENCE = [
     experiments.ab_scorecard,
     experiments.ab_sensitivity,
     experiments.ab_day_by_day,
+    experiments.pre_period_adjusted_test,
+    experiments.delta_method_ctr_test,
+    experiments.experiment_guardrails,
     studies.ab_linearized_study,
     alerts.alert_poll,
     alerts.alert_rule_sweep,
