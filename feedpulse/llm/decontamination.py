@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.execution import materialize, measured, stack, with_computed_once
 from feedpulse.llm.frames import require_positive, salted_lookup
+from feedpulse.llm.hash_sets import MAX_ROWS, HashSet
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 
@@ -28,7 +29,7 @@ _DOCUMENT = ["doc_id", "text_hash"]
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, max_set_rows: int = 2**21
+    docs: DataFrame, benchmark: DataFrame, window_words: int = 10, max_set_rows: int = MAX_ROWS
 ) -> DataFrame:
     """Find the words of each document that lie in a window of some benchmark item.
 
@@ -54,8 +55,8 @@ def find_contamination(
     windows = materialize(windows.select("item_id", "hash", _phrase()).distinct())
     count, size = windows.agg(F.count("*"), F.sum(F.octet_length("phrase"))).first()
 
-    hash_set = _HashSet(max_set_rows if count > max_set_rows else None)
-    scanned = materialize(_scan(docs, hash_set, windows, lengths))
+    hash_set = HashSet(windows, F.col("hash"), max_set_rows if count > max_set_rows else None)
+    scanned = materialize(_scan(docs, hash_set, lengths))
     suspects = scanned.where(F.col("phrase").isNotNull()).groupBy(*_DOCUMENT, "phrase", "length")
     suspects = suspects.agg(F.collect_set("start").alias("starts"))
     findings = _verified(suspects, windows.select("phrase", "item_id"), _is_small(count, size))
@@ -112,32 +113,10 @@ def normalized_words(text: Column | str) -> Column:
     return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
-class _HashSet:
-    """A set of hashes as a table: each has a row of its own, or sets three bits in one of a few."""
-
-    def __init__(self, folded_rows: int | None):
-        self._slot = F.col("hash")
-        if folded_rows:
-            self._slot = F.pmod(F.shiftright("hash", 18), F.lit(folded_rows))
-        # A shift reads only the low six bits of its count.
-        self._bits = F.expr("1L << int(hash & 63)")
-        for skipped in (6, 12):
-            self._bits = self._bits.bitwiseOR(F.expr(f"1L << int(hash >> {skipped} & 63)"))
-
-    def probe(self, rows: DataFrame, members: DataFrame) -> DataFrame:
-        """Tell in ``is_hit`` which rows have a ``hash`` that may be one of the members'."""
-        table = members.groupBy(self._slot.alias("slot")).agg(F.bit_or(self._bits).alias("bits"))
-        joined = rows.join(F.broadcast(table), self._slot == F.col("slot"), "left")
-        is_hit = F.col("slot").isNotNull() & (F.col("bits").bitwiseAND(self._bits) == self._bits)
-        return joined.withColumn("is_hit", is_hit)
-
-
-def _scan(
-    docs: DataFrame, hash_set: _HashSet, windows: DataFrame, lengths: Sequence[int]
-) -> DataFrame:
+def _scan(docs: DataFrame, hash_set: HashSet, lengths: Sequence[int]) -> DataFrame:
     """One pass over the texts: a row with each one's ``n_words``, and one per hit ``phrase``."""
     texts = _wrapped(docs).select(*_DOCUMENT, normalized_words("document.text").alias("words"))
-    probed = hash_set.probe(_windows(texts, lengths), windows)
+    probed = hash_set.probe(_windows(texts, lengths), F.col("hash"), "is_hit")
     is_first = (F.col("start") == 0) & (F.col("length") == lengths[0])
     is_hit = F.col("is_hit") & _is_whole()
     return probed.where(is_first | is_hit).select(
