@@ -5,6 +5,9 @@ approximate nearest neighbor search" (2024). A vector's offset from its block's
 random and stored as its signs, with two scalars: one makes the signs' product with a query an
 unbiased estimate, and one bounds that estimate's error. Only vectors whose upper bound could still
 reach a query's best are scored exactly.
+
+The codes stay packed: a query gets a table of its product with every possible byte, and a code's
+bytes are looked up there.
 """
 
 from __future__ import annotations
@@ -16,13 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import ArrayType, IntegerType
 
 from feedpulse.execution import literal_table, materialize, measured, stack
-from feedpulse.llm.batches import ranges, run_offsets
+from feedpulse.llm.batches import run_offsets
 from feedpulse.llm.frames import require_positive
 
-_VALUES_AT_ONCE = 2**20
+_VALUES_AT_ONCE = 2**19
 # Blocks of long vectors get fewer rows, so that none holds more components than this.
 _VALUES_PER_BLOCK = 2**21
 
@@ -45,6 +49,10 @@ _INDEX = pa.schema(
     }
 )
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_CODES = [name for name in _INDEX.names if name != "vectors"]
+_QUERY = ["vec_id", "embedding", "bar", "bar_id"]
+# The eight signs that each value of a byte stands for.
+_SIGNS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * np.float32(2) - 1
 _NEIGHBOURS = "query_id long, rank int, vec_id long, score double"
 
 
@@ -104,107 +112,142 @@ def search(
     ``confidence`` is the width of the error bound in standard deviations. At 3, a true neighbour is
     missed less than once in 700 times.
 
-    Blocks of ``query_rows`` queries meet blocks of the index in tiles, so neither side has to fit
-    one machine. The index is searched in ever larger waves, and a query's ``k``-th best so far is
-    the bar for the next. Blocks are random draws, so a wave gives a query about ``3 * k`` new
-    candidates however large it is, and reranks an ever smaller share of its vectors.
+    Blocks of ``query_rows`` queries meet the index's codes in tiles, so neither side has to fit one
+    machine. Tiles carry no indexed vector. They give shortlists, which then go to their blocks'
+    vectors to be scored. The index is searched in ever larger waves, and a query's ``k``-th best so
+    far is the bar for the next. Blocks are random draws, so a wave gives a query about ``3 * k``
+    new candidates however large it is, and reranks an ever smaller share of its vectors.
     """
     require_positive(k=k, confidence=confidence, query_rows=query_rows)
     sizes = measured(index.groupBy("dimensions").agg((F.max("block") + 1).alias("blocks")))
     queries = materialize(_in_blocks(queries, query_rows, "query_block").join(sizes, "dimensions"))
     last = measured(queries.groupBy("dimensions").agg(F.max("query_block").alias("last")))
-    codes = index.join(last, "dimensions").withColumn("query_block", _up_to(F.col("last")))
-
-    def nearest(blocks: pa.Table, asked: pa.Table) -> pa.Table:
-        unpacked = (IndexBlock.of(blocks.slice(row, 1)) for row in range(blocks.num_rows))
-        found = [batch for block in unpacked for batch in block.nearest(asked, k, confidence)]
-        return pa.Table.from_batches(found, _FOUND)
+    codes = index.select(*_CODES).join(last, "dimensions")
+    codes = codes.withColumn("query_block", _up_to(F.col("last")))
 
     best = literal_table(index.sparkSession, [], _NEIGHBOURS)
-    tile = ["dimensions", "query_block", "tile"]
     for wave in _waves(sizes.agg(F.max("blocks")).first()[0] or 0):
         bars = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "bar_id", "bar")
         asked = queries.where(F.col("blocks") > wave.start).join(bars, "vec_id", "left")
         last_block = F.least("blocks", F.lit(wave.stop)) - 1
         asked = asked.withColumn("tile", _up_to(_tile_of(last_block, wave)))
-        blocks = codes.where(F.col("block").between(wave[0], wave[-1]))
-        blocks = blocks.withColumn("tile", _tile_of(F.col("block"), wave))
-        tiles = blocks.groupBy(*tile).cogroup(asked.groupBy(*tile))
-        found = tiles.applyInArrow(nearest, from_arrow_schema(_FOUND))
+        in_wave = F.col("block").between(wave[0], wave[-1])
+        blocks = codes.where(in_wave).withColumn("tile", _tile_of(F.col("block"), wave))
+        shortlists = materialize(_shortlists(blocks, asked, k, confidence))
+        found = _reranked(index.where(in_wave), shortlists, k, query_rows)
         best = materialize(_best_of(stack(best, found), k))
     return best
 
 
 @dataclass(frozen=True)
-class IndexBlock:
-    """One row of the index, unpacked inside a task."""
+class CodeBlock:
+    """The codes and scalars of one row of the index, inside a task."""
 
     ids: np.ndarray
     centre: np.ndarray
     scales: np.ndarray
     errors: np.ndarray
-    signs: np.ndarray
+    codes: np.ndarray
     rotation: np.ndarray
-    vectors: np.ndarray
 
     @classmethod
-    def of(cls, row: pa.Table) -> IndexBlock:
+    def of(cls, row: pa.Table) -> CodeBlock:
         lists = [row[name][0].values.to_numpy() for name in ("ids", "centre", "scales", "errors")]
         codes = np.frombuffer(row["codes"][0].as_buffer(), np.uint8).reshape(len(lists[0]), -1)
-        signs = np.unpackbits(codes, axis=1).astype(np.float32) * 2 - 1
-        vectors = np.frombuffer(row["vectors"][0].as_py(), "<f8").reshape(len(codes), -1)
-        rotation = _rotation(vectors.shape[1], signs.shape[1], row["seed"][0].as_py())
-        return cls(*lists, signs, rotation, vectors)
+        rotation = _rotation(len(lists[1]), 8 * codes.shape[1], row["seed"][0].as_py())
+        return cls(*lists, codes, rotation)
 
     def estimates(self, queries: np.ndarray) -> np.ndarray:
-        """The inner products of unit-length queries with all vectors, from the codes alone."""
-        along_signs = (queries @ self.rotation).astype(np.float32) @ self.signs.T
-        return along_signs * self.scales + (queries @ self.centre)[:, None]
-
-    def nearest(self, asked: pa.Table, k: int, confidence: float) -> Iterator[pa.RecordBatch]:
-        """Up to ``k`` vectors per query that beat its ``bar``, the score of the one ``bar_id``."""
-        step = max(1, _VALUES_AT_ONCE // len(self.ids))
+        """Each vector's inner products with unit-length queries, from its packed code alone."""
+        code_bytes = self.codes.shape[1]
+        # No sum of a unit vector's components exceeds the root of their number, so all fit 16 bits.
+        unit = (2**15 - 1 - min(code_bytes, 2**14)) / (8 * code_bytes) ** 0.5
+        rotated = (unit * self.rotation.T @ queries.T).astype(np.float32)
+        tables = np.rint(_SIGNS @ rotated.reshape(code_bytes, 8, -1)).astype(np.int16)
+        along_signs = np.zeros((len(self.ids), len(queries)), np.int16)
+        for table, values in zip(tables, self.codes.T):
+            along_signs += table.take(values, axis=0)
+        estimates = along_signs * (self.scales / unit)[:, None]
+        estimates += queries @ self.centre
+        return estimates
+
+    def shortlists(self, asked: pa.Table, k: int, confidence: float) -> Iterator[pa.Table]:
+        """The queries for which some vectors may reach the ``bar``, with those vectors' ``places``.
+
+        For a query without a bar, the ``k``-th highest lower bound in the block serves as one.
+        """
+        step, margins = max(1, _VALUES_AT_ONCE // len(self.ids)), confidence * self.errors[:, None]
         for some in (asked.slice(start, step) for start in range(0, asked.num_rows, step)):
-            query, vector, scores = self._contenders(some, min(k, len(self.ids)), confidence)
+            queries, query_ids = _matrix(some), some["vec_id"].to_numpy()
+            lengths = np.linalg.norm(queries, axis=1)
+            bars = some["bar"].fill_null(-np.inf).to_numpy() / lengths
+            ceilings = self.estimates(queries / lengths[:, None])
+            if len(self.ids) >= k and len(fresh := np.flatnonzero(some["bar"].is_null())):
+                is_other = self.ids[:, None] != query_ids[fresh]
+                floors = np.where(is_other, ceilings[:, fresh] - margins, -np.inf)
+                bars[fresh] = np.partition(floors, -k, axis=0)[-k]
+            ceilings += margins
+            query, place = np.nonzero((~(ceilings < bars - 1e-6 * np.abs(bars))).T)
+            is_other = self.ids[place] != query_ids[query]
+            query, place = query[is_other], place[is_other].astype(np.int32)
             runs = run_offsets(query)
-            best = np.lexsort((-scores, query))[ranges(runs[:-1], np.minimum(np.diff(runs), k))]
-            query_ids = some["vec_id"].to_numpy()[query[best]]
-            yield pa.record_batch([query_ids, self.ids[vector[best]], scores[best]], _FOUND)
-
-    def _contenders(
-        self, asked: pa.Table, k: int, confidence: float
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs that may be among their query's best, by query and id, with exact scores."""
-        queries, is_other = _matrix(asked), asked["vec_id"].to_numpy()[:, None] != self.ids
-        bars = asked["bar"].fill_null(-np.inf).to_numpy().copy()
-        bar_ids = asked["bar_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
-        lengths = np.linalg.norm(queries, axis=1)
-        ceilings = self.estimates(queries / lengths[:, None])
-        ceilings += confidence * self.errors
-        ceilings[~is_other] = -np.inf
-
-        # A query without a bar gets one from its k most promising vectors, scored exactly.
-        fresh = np.flatnonzero(asked["bar"].is_null())
-        leaders = np.argpartition(ceilings[fresh], -k, axis=1)[:, -k:]
-        exact = self._scores(queries, np.repeat(fresh, k), leaders.ravel()).reshape(-1, k)
-        bars[fresh] = np.where(is_other[fresh[:, None], leaders], exact, -np.inf).min(axis=1)
-        in_reach = ~(ceilings < ((bars - 1e-6 * np.abs(bars)) / lengths)[:, None])
-        in_reach[fresh[:, None], leaders] = True
-
-        query, vector = np.divmod(np.flatnonzero(in_reach & is_other), len(self.ids))
-        scores = self._scores(queries, query, vector)
-        wins_tie = (scores == bars[query]) & (self.ids[vector] <= bar_ids[query])
-        clears = (scores > bars[query]) | wins_tie
-        return query[clears], vector[clears], scores[clears]
-
-    def _scores(self, queries: np.ndarray, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
-        """Row by row and not as a matrix product, so that equal vectors get the very same score."""
-        runs = run_offsets(query)
-        products = [
-            np.einsum("ij,j->i", self.vectors[vector[start:stop]], queries[query[start]])
-            for start, stop in zip(runs, runs[1:])
+            places = pa.ListArray.from_arrays(runs, place)
+            yield some.take(query[runs[:-1]]).append_column("places", places)
+
+
+def rerank(block: pa.Table, shortlists: pa.Table, k: int) -> pa.Table:
+    """Score one block's shortlists exactly: up to ``k`` vectors each that beat the ``bar``.
+
+    That is the score of the vector ``bar_id``, which wins a tie against larger ids.
+    """
+    if not shortlists.num_rows:
+        return _FOUND.empty_table()
+    ids, places = block["ids"][0].values.to_numpy(), shortlists["places"].combine_chunks()
+    vectors = np.frombuffer(block["vectors"][0].as_py(), "<f8").reshape(len(ids), -1)
+    bars = shortlists["bar"].fill_null(-np.inf).to_numpy()
+    bar_ids = shortlists["bar_id"].fill_null(np.iinfo(np.int64).max).to_numpy()
+    listed = np.split(places.flatten().to_numpy(), np.cumsum(places.value_lengths())[:-1])
+    found_ids, found_scores = [], []
+    for query, own, bar, bar_id in zip(_matrix(shortlists), listed, bars, bar_ids):
+        # Row by row and not as a matrix product, so that equal vectors get the very same score.
+        scores = np.einsum("ij,j->i", vectors[own], query)
+        clears = np.flatnonzero((scores > bar) | (scores == bar) & (ids[own] <= bar_id))
+        best = clears[np.argsort(-scores[clears], kind="stable")[:k]]
+        found_ids.append(ids[own[best]])
+        found_scores.append(scores[best])
+    query_ids = np.repeat(shortlists["vec_id"].to_numpy(), list(map(len, found_ids)))
+    return pa.table([query_ids, *map(np.concatenate, (found_ids, found_scores))], schema=_FOUND)
+
+
+def _shortlists(codes: DataFrame, asked: DataFrame, k: int, confidence: float) -> DataFrame:
+    """Per query and block with any: the places of the vectors that have to be scored exactly."""
+    tile, kept = ["dimensions", "query_block", "tile"], ["dimensions", *_QUERY]
+    schema = asked.select(*kept).schema.toNullable()
+    schema = schema.add("places", ArrayType(IntegerType())).add("block", IntegerType())
+    nothing = to_arrow_schema(schema).empty_table()
+
+    def in_tile(blocks: pa.Table, queries: pa.Table) -> pa.Table:
+        lists = [
+            some.append_column("block", pa.repeat(row["block"][0], some.num_rows))
+            for row in (blocks.slice(at, 1) for at in range(blocks.num_rows))
+            for some in CodeBlock.of(row).shortlists(queries.select(kept), k, confidence)
         ]
-        return np.concatenate([np.empty(0), *products])
+        conformed = (some.cast(nothing.schema) for some in lists)
+        return pa.concat_tables([nothing, *conformed]).combine_chunks()
+
+    return codes.groupBy(*tile).cogroup(asked.groupBy(*tile)).applyInArrow(in_tile, schema)
+
+
+def _reranked(index: DataFrame, shortlists: DataFrame, k: int, query_rows: int) -> DataFrame:
+    """A block's vectors are sent once per ``query_rows`` shortlists, and never without one."""
+    block = ["dimensions", "block"]
+    by_block = shortlists.groupBy(*block)
+    parts = measured(by_block.agg(F.ceil(F.count("*") / query_rows).alias("parts")))
+    vectors = index.select(*block, "ids", "vectors").join(parts, block)
+    vectors = vectors.withColumn("part", _up_to(F.col("parts") - 1))
+    lists = shortlists.join(parts, block).withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
+    pairs = vectors.groupBy(*block, "part").cogroup(lists.groupBy(*block, "part"))
+    return pairs.applyInArrow(lambda own, asked: rerank(own, asked, k), from_arrow_schema(_FOUND))
 
 
 def _in_blocks(vectors: DataFrame, block_rows: int, name: str) -> DataFrame:

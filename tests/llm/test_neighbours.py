@@ -7,7 +7,7 @@ import pytest
 
 from feedpulse.execution import literal_table
 from feedpulse.llm import jobs
-from feedpulse.llm.neighbours import IndexBlock, build_index, search
+from feedpulse.llm.neighbours import CodeBlock, build_index, rerank, search
 from tests.llm.corpus import sorted_rows, with_clashes
 
 COLUMNS = ("query_id", "rank", "vec_id", "score")
@@ -33,11 +33,11 @@ def scattered(count, dimensions):
 
 def test_estimates_are_unbiased_and_within_their_bounds(spark):
     points = scattered(600, 48)
-    block = IndexBlock.of(build_index(vectors(spark, list(enumerate(points.tolist())))).toArrow())
+    block = CodeBlock.of(build_index(vectors(spark, list(enumerate(points.tolist())))).toArrow())
     queries = scattered(100, 48)
     queries /= np.linalg.norm(queries, axis=1, keepdims=True)
-    misses = (block.estimates(queries) - queries @ points.T) / block.errors
-    assert block.signs.shape == (600, 256)
+    misses = (block.estimates(queries).T - queries @ points.T) / block.errors
+    assert block.codes.shape == (600, 256 // 8)
     assert abs(misses.mean()) < 0.05 and 0.9 < misses.std() < 1.1
     assert (np.abs(misses) < 3).mean() > 0.99
 
@@ -66,10 +66,12 @@ def test_ties_among_many_copies_go_to_the_smaller_ids(spark):
 
 def test_a_block_gives_only_what_beats_each_bar(spark):
     rows = list(enumerate([[1.0, 0.0], [2.0, 1.0], [2.0, 1.0], [2.0, 1.0], [3.0, -1.0]]))
-    block = IndexBlock.of(build_index(vectors(spark, rows)).toArrow())
+    block = build_index(vectors(spark, rows)).toArrow()
     bars = {"vec_id": [10, 11, 12], "bar": [None, 2.0, 3.5], "bar_id": [None, 1, 99]}
     asked = pa.table({**bars, "embedding": [[1.0, 0.0]] * 3})
-    found = pa.Table.from_batches(block.nearest(asked, k=4, confidence=3.0)).to_pydict()
+    (lists,) = CodeBlock.of(block.drop_columns("vectors")).shortlists(asked, k=4, confidence=3.0)
+    assert lists["places"].to_pylist() == [[1, 2, 3, 4]] * 2
+    found = rerank(block, lists, k=4).to_pydict()
     assert found["query_id"] == [10, 10, 10, 10, 11, 11]
     assert found["vec_id"] == [4, 1, 2, 3, 4, 1]
 
