@@ -52,6 +52,27 @@ def test_swaps_empty_a_bin_that_best_fit_needed():
     assert sorted(map(sorted, improve_by_swaps(start, 10))) == [[2, 3, 5], [2, 4, 4]]
 
 
+def fewest_bins(lengths, capacity):
+    """The exact optimum: for every subset, the fewest bins and then the emptiest last one."""
+    best = [(1, 0)]
+    for subset in range(1, 2 ** len(lengths)):
+        last = [(best[subset ^ 1 << at], own) for at, own in enumerate(lengths) if subset >> at & 1]
+        joined = [(n, fill + own) for (n, fill), own in last if fill + own <= capacity]
+        best.append(min(joined + [(n + 1, own) for (n, _), own in last]))
+    return best[-1][0]
+
+
+def test_swaps_bring_best_fit_closer_to_the_exact_optimum():
+    chance, excess = np.random.default_rng(0), []
+    for _ in range(200):
+        lengths = chance.integers(15, 50, 10).tolist()
+        start, optimum = best_fit_decreasing(lengths, 100), fewest_bins(lengths, 100)
+        excess.append((len(start) - optimum, len(improve_by_swaps(start, 100)) - optimum))
+    before, after = np.transpose(excess)
+    assert ((0 <= after) & (after <= before) & (after <= 1)).all()
+    assert after.sum() <= before.sum() / 2 and before.sum() > 10
+
+
 def test_swaps_mend_the_worst_case_of_best_fit():
     start = best_fit_decreasing([51] * 60 + [27] * 60 + [26] * 60 + [23] * 120, 100)
     assert len(start) == 110

@@ -77,3 +77,12 @@ def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     again = jobs.quality_scores(spark, str(tmp_path)).orderBy("doc_id").toPandas()
     pd.testing.assert_frame_equal(again, scored)
+
+
+def test_the_statistics_of_a_text_worked_by_hand(spark):
+    # 25 bytes, 7 words and 2 lines. Five words differ, and "go" comes three times in a row.
+    (row,) = measure_documents(documents(spark, [(1, "Go, go go go\nnow 42 #OK!?")])).collect()
+    sizes, shares = np.expm1(row.statistics[:3]), np.sin(row.statistics[3:]) ** 2
+    assert sizes == pytest.approx([7, 25 / 7, 3.5])
+    assert shares[:3] * 17 == pytest.approx([15, 2, 2])
+    assert shares[3:] * 25 == pytest.approx([3, 2, 1, 2, 1])
