@@ -6,7 +6,8 @@ from math import sqrt
 import pytest
 from pytest import approx
 
-from feedpulse.plans import alerts, experiments, forecasts, ingest, reports
+from feedpulse.periods import DateRange
+from feedpulse.plans import alerts, audience, experiments, forecasts, impact, ingest, reports
 from tests.builders import at, deliver, feed_row, message_row, unit_rows
 from tests.compare import to_pandas
 
@@ -173,3 +174,56 @@ def test_the_load_summary_skips_empty_hours_and_takes_the_earlier_peak(run):
     assert rows.iloc[:, 2:].to_numpy().tolist() == [
         [4, 2, 5, 4.0, approx(sqrt(2)), at(DAY), 2, at(f"{DAY} 04"), 4, at(f"{DAY} 01")]
     ]
+
+
+def test_a_days_audience_by_product_channel_and_profile(spark, inputs):
+    feed = [feed_row(1, DAY), feed_row(1, f"{DAY} 23:59:59", source="organic", age=0)]
+    feed += [feed_row(2, DAY), feed_row(2, DAY), feed_row(None, DAY)]
+    messages = [message_row(2, 9, DAY), message_row(3, None, DAY, source="organic")]
+    data_dir = deliver(inputs, feed_actions=feed, message_actions=messages)
+
+    def rows_of(job, *columns):
+        return sorted(map(tuple, job(spark, data_dir).select(*columns).collect()), key=str)
+
+    products = ("dau_feed", "dau_message", "dau_all", "dau_both")
+    assert rows_of(audience.dau_by_product, *products) == [(2, 2, 3, 1)]
+    assert rows_of(audience.dau_by_source, "source", "dau") == [("ads", 2), ("organic", 2)]
+    assert rows_of(audience.user_day_presence, "user_id", "source", "in_feed", "in_messages") == [
+        (1, "ads", True, False),
+        (1, "organic", True, False),
+        (2, "ads", True, True),
+        (3, "organic", False, True),
+    ]
+    variants = rows_of(audience.user_profile_variants, "user_id", "age", "variants")
+    assert variants == [(1, 20, 2), (1, None, 2), (2, 20, 1)]
+
+
+def test_an_arms_pooled_ctr_is_not_its_mean_ctr(spark, inputs):
+    feed = unit_rows(1, [(1, 2), (0, 6), (2, 0)], DAY)
+    data_dir = deliver(inputs, feed_actions=feed, experiment_plans=[PLAN])
+    filled, empty = sorted(experiments.arm_summary(spark, data_dir).collect())
+    assert filled[2:] == approx((3, 2, 3, 8, 3 / 8, 0.25, sqrt(0.125), 0, 0.5))
+    assert empty[2:] == (0, 0, 0, 0, *[None] * 5)
+
+
+def test_daily_and_hourly_series_fill_their_gaps(spark, inputs):
+    feed = [feed_row(1, f"{DAY} 00:59:59"), feed_row(1, f"{DAY} 01:00", "like", post_id=2)]
+    feed += [feed_row(None, f"{DAY} 01:00"), feed_row(2, f"{DAY} 02:00", None, post_id=3)]
+    data_dir, days = deliver(inputs, feed_actions=feed), DateRange(*PLAN[1:3])
+
+    daily = to_pandas(impact.daily_metric_series(spark, data_dir, days=days)).fillna(-1)
+    values = daily[daily.segment == "all"].groupby("metric").value.agg(list).to_dict()
+    assert values == {"actions": [3, 0], "ctr": [1, -1], "posts": [3, 0]}
+
+    hourly = to_pandas(forecasts.hourly_load_series(spark, data_dir, days=days))
+    total = hourly[hourly.series == "all"]
+    assert total.actions.tolist() == [1, 2] + [0] * 46
+    assert total.z.iloc[1] == approx((2 - 3 / 48) / sqrt((5 - 9 / 48) / 47))
+
+    charts = reports.report_chart_series(spark, data_dir, run_date=date(2023, 8, 8)).collect()
+    first, last = ({r.metric: r.value for r in charts if r.date.day == day} for day in (1, 7))
+    assert {name: value for name, value in first.items() if value} == {
+        **dict.fromkeys(("dau_all", "dau_feed", "dau_source=ads", "views"), 2),
+        **{"actions_feed": 3, "likes": 1, "ctr": 0.5},
+    }
+    assert last == {**dict.fromkeys(first, 0), "ctr": None} and len(charts) == 7 * len(first)
