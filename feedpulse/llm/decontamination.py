@@ -19,7 +19,8 @@ from feedpulse.execution import materialize, measured, stack, with_computed_once
 from feedpulse.llm.frames import require_positive, salted_lookup
 from feedpulse.llm.hash_sets import MAX_ROWS, HashSet
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# The characters of words. Ranges are tried in turn, so the commonest comes first.
+_LETTERS = r"a-z0-9A-Z\x{80}-\x{10FFFF}"
 
 _MAX_BROADCAST_BYTES = 2**25
 _ROW_OVERHEAD_BYTES = 48
@@ -91,7 +92,7 @@ def remove_contaminated_spans(docs: DataFrame, findings: DataFrame) -> DataFrame
     if _is_small(*cuts.agg(F.count("*"), F.sum(F.size("spans")) * _ROW_OVERHEAD_BYTES).first()):
         cuts = F.broadcast(cuts)
     text, spans = F.col("document.text"), F.col("spans")
-    words = F.regexp_extract_all(text, F.lit(f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"), 0)
+    words = F.regexp_extract_all(text, F.lit(f"[{_LETTERS}]+[^{_LETTERS}]*"), 0)
     rows = _wrapped(docs).join(cuts, _DOCUMENT, "left")
     rows = with_computed_once(rows, words=F.when(spans.isNotNull(), words))
 
@@ -101,7 +102,7 @@ def remove_contaminated_spans(docs: DataFrame, findings: DataFrame) -> DataFrame
         stop = F.coalesce(F.get(spans, number)["start"], F.size("words"))
         return F.array_join(F.slice("words", start + 1, stop - start), "")
 
-    lead = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
+    lead = F.regexp_extract(text, f"^[^{_LETTERS}]*", 0)
     rest = F.concat_ws("", lead, F.transform(F.sequence(F.lit(0), F.size(spans)), before_span))
     cleaned = F.col("document").withField("text", F.when(spans.isNull(), text).otherwise(rest))
     return rows.select(F.inline(F.array(cleaned)))
@@ -110,7 +111,7 @@ def remove_contaminated_spans(docs: DataFrame, findings: DataFrame) -> DataFrame
 def normalized_words(text: Column | str) -> Column:
     """A text's words with A-Z lower-cased; none for a null text."""
     lowered = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(f"[^{_SEPARATORS}]+"), 0)
+    return F.regexp_extract_all(lowered, F.lit(f"[{_LETTERS}]+"), 0)
 
 
 def _scan(docs: DataFrame, hash_set: HashSet, lengths: Sequence[int]) -> DataFrame:
