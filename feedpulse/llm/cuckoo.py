@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import struct
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 import numpy as np
 
@@ -28,10 +28,22 @@ class CuckooFilter:
     @classmethod
     def holding(cls, digests: Collection[bytes], cells: int) -> CuckooFilter:
         """A filter of all these distinct digests, with ``cells`` doubled until they fit."""
-        while not all(map((built := cls(cells)).add, digests)):
+        while cells * _SLOTS < len(digests) or not all(map((built := cls(cells)).add, digests)):
             cells *= 2
         return built
 
+    @classmethod
+    def repeats(cls, digests: Collection[bytes]) -> Iterator[bytes]:
+        """Insert digests in turn, and give those that hit: every repeat, and a very few others."""
+        seen, keys = cls(2 ** (len(digests) // _SLOTS).bit_length()), []
+        for digest in digests:
+            if digest in seen:
+                yield digest
+                continue
+            keys.append(digest)
+            if not seen.add(digest):
+                seen = cls.holding(keys, 2 * seen.cells)
+
     @classmethod
     def from_bytes(cls, stored: bytes) -> CuckooFilter:
         """The filter that ``to_bytes`` stored."""

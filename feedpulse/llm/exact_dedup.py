@@ -1,40 +1,44 @@
 """Exact deduplication through a cuckoo-filter index of the texts that are live in a corpus.
 
 Texts are equal when they are identical after lower-casing A-Z, and a null text is the empty one.
+
+Only digests go to the filters. A miss proves a text new, so it is neither shuffled nor held against
+anything stored. Only the texts that hit are fetched, from both sides, and compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from hashlib import sha256
-from itertools import chain, groupby
-from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedpulse.execution import literal_table, materialize, stack
 from feedpulse.llm.cuckoo import CuckooFilter
 from feedpulse.llm.frames import id_and_text, parts_for, require_positive, salted_lookup
+from feedpulse.llm.hash_sets import Sieve
 
 _HELD_BYTES = 2**22
 _FIRST_CELLS = 16
-# With more buckets than this, a task takes several, one after the other.
-_MAX_TASKS = 2**17
+# Up to this many buckets are named in a scan's filter, so that it can skip the others.
+_MAX_NAMED_BUCKETS = 1000
 
-_TALLIES = pa.schema(
-    {"digest": pa.binary(), "content": pa.binary(), "keep_id": pa.int64(), "copies": pa.int64()}
-)
-_ROWS = pa.schema([("bucket", pa.int32()), ("filter", pa.binary()), *_TALLIES])
+_TALLY = "key binary, keep_id long, copies long"
+_TABLES = {
+    "filters": "bucket int, filter binary",
+    "entries": "bucket int, digest binary, keep_id long, copies long",
+    "contents": "bucket int, digest binary, content binary",
+}
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def exact_duplicate_groups(docs: DataFrame, bucket_bytes: int = 2**23) -> DataFrame:
+def exact_duplicate_groups(docs: DataFrame, bucket_texts: int = 2**14) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the text's SHA-256 ``digest``.
 
     Of equal texts the one with the largest id stays. A repeated row counts in its group's size each
@@ -43,13 +47,12 @@ def exact_duplicate_groups(docs: DataFrame, bucket_bytes: int = 2**23) -> DataFr
     Null and empty texts form one group, and long ones are compared whole. Rows with a null id are
     left out, other columns are ignored, and no rows give no rows.
     """
-    require_positive(bucket_bytes=bucket_bytes)
-    docs = id_and_text(docs)
-    size = F.octet_length("text").alias("size")
-    members = materialize(docs.select("doc_id", content_digest("text").alias("digest"), size))
-    (total,) = members.agg(F.sum(F.col("size") + F.octet_length("digest"))).first()
-    index = DigestIndex.empty(docs.sparkSession, parts_for(total, bucket_bytes)).insert(docs)
-    return salted_lookup(members, index.entries().drop("content"), ["digest"], "doc_id").select(
+    require_positive(bucket_texts=bucket_texts)
+    spark, batch = docs.sparkSession, _Batch.of(docs)
+    least_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(parts_for(batch.members.count(), bucket_texts), least_buckets)
+    index = DigestIndex.empty(spark, buckets)
+    return salted_lookup(batch.members, index.admit(batch), ["digest"], "doc_id").select(
         "doc_id",
         "keep_id",
         F.col("copies").alias("group_size"),
@@ -63,167 +66,211 @@ def content_digest(text: Column | str) -> Column:
 
     @F.arrow_udf("binary")
     def digests(texts: pa.Array) -> pa.Array:
-        return _digests(_contents(texts))
+        return pa.array([sha256(own.as_buffer()).digest() for own in _contents(texts)], pa.binary())
 
     return digests(text)
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """Documents on their way to the index, and each one's id and digest as ``members``."""
+
+    docs: DataFrame
+    members: DataFrame
+
+    @classmethod
+    def of(cls, docs: DataFrame) -> _Batch:
+        docs = id_and_text(docs)
+        return cls(docs, materialize(docs.select("doc_id", content_digest("text").alias("digest"))))
+
+    def digests(self) -> DataFrame:
+        """Each task's tally of its digests."""
+        tally = partial(_tally, key_of=lambda batch: batch["digest"])
+        return self.members.mapInArrow(tally, _TALLY).withColumnRenamed("key", "digest")
+
+    def contents(self, wanted: DataFrame) -> DataFrame:
+        """Each task's tally of the texts with the wanted digests. No other text leaves its task."""
+        docs = Sieve(Sieve(wanted, "digest").passing(self.members), "doc_id").passing(self.docs)
+        tally = partial(_tally, key_of=lambda batch: _contents(batch["text"]))
+        tallies = docs.mapInArrow(tally, _TALLY).withColumnRenamed("key", "content")
+        tallies = tallies.withColumn("digest", F.unhex(F.sha2("content", 256)))
+        return tallies.join(wanted.select("digest"), "digest", "left_semi")
+
+
 @dataclass(frozen=True)
 class DigestIndex:
     """The live texts of a corpus, hashed by digest into a fixed number of buckets.
 
-    Each bucket has one row with its cuckoo filter, and one entry per text. The filter answers
-    first, and only a hit is checked against the stored content, so a false hit changes no answer.
-    Choose ``buckets`` so that a task can hold one bucket's distinct texts.
+    It is three tables, which are stored and read apart: a cuckoo filter per bucket, of a few bytes
+    per text; per text its ``digest``, largest id ``keep_id`` and ``copies``; and per text its
+    content. A filter's hit is checked against the content, so a false one changes no answer. Choose
+    ``buckets`` so that a task can hold one bucket's digests.
 
-    Every change gives a new, lazy index. ``save`` it to a new folder to carry it to the next run.
+    Every change gives a new index. ``save`` it to a new folder to carry it to the next run.
     """
 
-    rows: DataFrame
+    filters: DataFrame
+    entries: DataFrame
+    contents: DataFrame
     buckets: int
 
     @classmethod
     def empty(cls, spark: SparkSession, buckets: int) -> DigestIndex:
         """An index of no texts."""
         require_positive(buckets=buckets)
-        return cls(literal_table(spark, [], from_arrow_schema(_ROWS).toDDL()), buckets)
+        return cls(*(literal_table(spark, [], schema) for schema in _TABLES.values()), buckets)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> DigestIndex:
         """The index that ``save`` stored."""
         (buckets,) = spark.read.parquet(f"{path}/settings").first()
-        rows = spark.read.schema(from_arrow_schema(_ROWS)).parquet(f"{path}/rows")
-        return cls(rows, buckets)
+        tables = (spark.read.schema(_TABLES[name]).parquet(f"{path}/{name}") for name in _TABLES)
+        return cls(*tables, buckets)
 
     def save(self, path: str) -> DigestIndex:
-        """Store the index in a new folder, and give the stored one."""
-        spark = self.rows.sparkSession
-        self.rows.write.parquet(f"{path}/rows")
+        """Store the index in a new folder, each table in bucket order, and give the stored one."""
+        spark = self.filters.sparkSession
+        for name in _TABLES:
+            rows = getattr(self, name).hint("rebalance", "bucket").sortWithinPartitions("bucket")
+            rows.write.parquet(f"{path}/{name}")
         literal_table(spark, [(self.buckets,)], "buckets int").write.parquet(f"{path}/settings")
         return self.load(spark, path)
 
-    def entries(self) -> DataFrame:
-        """Per live text: ``digest``, ``content``, its largest id ``keep_id``, and ``copies``."""
-        return self.rows.where(F.col("digest").isNotNull()).select(*_TALLIES.names)
+    def lookup(self, docs: DataFrame) -> DataFrame:
+        """The ``doc_id`` of each document whose text is live, and that text's ``keep_id``."""
+        batch = _Batch.of(docs)
+        found = salted_lookup(batch.members, self._live(batch), ["digest"], "doc_id")
+        return found.select("doc_id", "keep_id")
 
     def insert(self, docs: DataFrame) -> DigestIndex:
         """Add documents. A filter that overflows is rebuilt, larger, from its bucket's digests."""
-        return self._change(docs, _Bucket.insert)
+        batch = _Batch.of(docs)
+        admitted = materialize(self.admit(batch))
+        entries = stack(_without(self.entries, admitted), admitted.drop("was_live"))
+        fresh = admitted.where("NOT was_live")
+        contents = self._in_buckets(batch.contents(fresh).select("digest", "content").distinct())
+
+        def add(cuckoo: CuckooFilter, rows: pa.Table) -> pa.Table:
+            return _filter_row(rows, cuckoo if all(map(cuckoo.add, _keys(rows))) else None)
+
+        def rebuild(rows: pa.Table) -> pa.Table:
+            return _filter_row(rows, CuckooFilter.holding(_keys(rows), _FIRST_CELLS))
+
+        filters = materialize(self._with_filters(fresh, add, _TABLES["filters"]))
+        overflowed = filters.where("filter IS NULL").select("bucket")
+        keys = entries.where(_near(overflowed)).join(overflowed, "bucket", "left_semi")
+        rebuilt = keys.groupBy("bucket").applyInArrow(rebuild, _TABLES["filters"])
+        filters = stack(self.filters.join(filters, "bucket", "anti"), filters.dropna(), rebuilt)
+        return DigestIndex(filters, entries, stack(self.contents, contents), self.buckets)
 
     def delete(self, docs: DataFrame) -> DigestIndex:
         """Forget these documents' texts with all their copies. Unknown texts are ignored."""
-        return self._change(docs, _Bucket.delete)
+        # Deleting on a false hit would take another text's tag out of the filter.
+        gone = materialize(self._live(_Batch.of(docs)))
+
+        def remove(cuckoo: CuckooFilter, rows: pa.Table) -> pa.Table:
+            for digest in _keys(rows):
+                cuckoo.remove(digest)
+            return _filter_row(rows, cuckoo)
+
+        changed = self._with_filters(gone, remove, _TABLES["filters"])
+        filters = stack(self.filters.join(gone, "bucket", "anti"), changed)
+        rest = (_without(table, gone) for table in (self.entries, self.contents))
+        return DigestIndex(filters, *rest, self.buckets)
+
+    def admit(self, batch: _Batch) -> DataFrame:
+        """The entry that each of a batch's texts has once inserted, and whether it ``was_live``."""
+
+        def probe(cuckoo: CuckooFilter, rows: pa.Table) -> pa.Table:
+            digests = _keys(rows)
+            hits = {*CuckooFilter.repeats(digests), *filter(cuckoo.__contains__, digests)}
+            return rows.append_column("is_hit", pa.array(digest in hits for digest in digests))
+
+        returns = f"{_TABLES['entries']}, is_hit boolean"
+        probed = materialize(self._with_filters(self._in_buckets(batch.digests()), probe, returns))
+        hits = probed.where("is_hit").select("bucket", "digest")
+        misses = probed.where("NOT is_hit").withColumnRenamed("is_hit", "was_live")
+        stored = self._stored(hits).withColumn("was_live", F.lit(True))
+        verified = stack(batch.contents(hits), stored).groupBy("digest", "content")
+        verified = verified.agg(
+            F.max("keep_id").alias("keep_id"),
+            F.sum("copies").alias("copies"),
+            (F.count("was_live") > 0).alias("was_live"),
+        )
+        return stack(misses, self._in_buckets(verified.drop("content")))
+
+    def _live(self, batch: _Batch) -> DataFrame:
+        """The entries whose content is that of a document in the batch."""
+
+        def probe(cuckoo: CuckooFilter, rows: pa.Table) -> pa.Table:
+            return rows.filter(pa.array(digest in cuckoo for digest in _keys(rows)))
+
+        digests = self._in_buckets(batch.digests())
+        hits = materialize(self._with_filters(digests, probe, _TABLES["entries"]))
+        same = self._stored(hits).join(batch.contents(hits), ["digest", "content"], "left_semi")
+        return same.drop("content")
+
+    def _stored(self, hits: DataFrame) -> DataFrame:
+        """The entries and contents with these digests. Buckets without any are skipped."""
+        sieve, is_near = Sieve(hits, "digest"), _near(hits)
+        entries, contents = (sieve.passing(t.where(is_near)) for t in (self.entries, self.contents))
+        return entries.join(hits, "digest", "left_semi").join(contents.drop("bucket"), "digest")
+
+    def _with_filters(
+        self, rows: DataFrame, visit: Callable[[CuckooFilter, pa.Table], pa.Table], returns: str
+    ) -> DataFrame:
+        """Apply ``visit`` to the filter and the rows of each bucket that has rows."""
 
-    def lookup(self, docs: DataFrame) -> DataFrame:
-        """The ``doc_id`` of each document whose text is live, and that text's ``keep_id``."""
+        def run(stored: pa.Table, own: pa.Table) -> pa.Table:
+            if stored.num_rows:
+                return visit(CuckooFilter.from_bytes(stored["filter"][0].as_py()), own)
+            return visit(CuckooFilter(_FIRST_CELLS), own)
 
-        def answer(bucket: _Bucket, tallies: Iterator[dict]) -> Iterable[dict]:
-            return {entry["digest"]: entry for entry in map(bucket.find, tallies) if entry}.values()
+        filters = self.filters.join(rows.select("bucket").distinct(), "bucket", "left_semi")
+        # Fresh column ids, in case both sides stem from one table.
+        sides = (side.toDF(*side.columns).groupBy("bucket") for side in (filters, rows))
+        return next(sides).cogroup(next(sides)).applyInArrow(run, returns)
 
-        live = self._visit_buckets(docs, answer).select("digest", "keep_id")
-        digest = content_digest("text").alias("digest")
-        members = materialize(id_and_text(docs).select("doc_id", digest))
-        return salted_lookup(members, live, ["digest"], "doc_id").select("doc_id", "keep_id")
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.hash("digest"), F.lit(self.buckets)))
 
-    def _change(self, docs: DataFrame, change: Callable[[_Bucket, dict], None]) -> DigestIndex:
-        def apply(bucket: _Bucket, tallies: Iterator[dict]) -> Iterable[dict]:
-            for tally in tallies:
-                change(bucket, tally)
-            return bucket.rows()
 
-        return DigestIndex(self._visit_buckets(docs, apply), self.buckets)
+def _near(rows: DataFrame) -> Column:
+    """A condition that rules out the buckets that ``rows`` do not touch, if they touch few."""
+    touched = rows.select("bucket").distinct().sort("bucket").take(_MAX_NAMED_BUCKETS + 1)
+    if len(touched) > _MAX_NAMED_BUCKETS:
+        return F.lit(True)
+    return F.col("bucket").isin([row.bucket for row in touched])
+
+
+def _without(table: DataFrame, gone: DataFrame) -> DataFrame:
+    sieve = Sieve(gone, "digest")
+    return stack(sieve.others(table), sieve.passing(table).join(gone, "digest", "left_anti"))
 
-    def _visit_buckets(
-        self, docs: DataFrame, visit: Callable[[_Bucket, Iterator[dict]], Iterable[dict]]
-    ) -> DataFrame:
-        """Load each bucket, and stream past it the tallies of the documents that belong there.
-
-        Equal texts are tallied within each task before the shuffle, and a bucket holds only
-        distinct texts, so a text with any number of copies does not swell it.
-        """
-
-        def run(batches: Batches) -> Batches:
-            rows = (row for batch in batches for row in batch.to_pylist())
-            for number, own in groupby(rows, itemgetter("bucket")):
-                bucket, first_tally = _Bucket(number), []
-                for row in own:
-                    if row.pop("is_tally"):
-                        first_tally.append(row)
-                        break
-                    bucket.restore(row)
-                results = visit(bucket, chain(first_tally, own))
-                yield pa.RecordBatch.from_pylist(list(results), _ROWS)
-
-        tallies = id_and_text(docs).mapInArrow(_tally, from_arrow_schema(_TALLIES))
-        bucket = F.pmod(F.xxhash64("digest"), F.lit(self.buckets)).cast("int")
-        both = stack(self.rows, tallies.withColumns({"bucket": bucket, "is_tally": F.lit(True)}))
-        tasks = both.repartitionById(min(self.buckets, _MAX_TASKS), "bucket")
-        in_order = tasks.sortWithinPartitions("bucket", "is_tally")
-        return in_order.mapInArrow(run, from_arrow_schema(_ROWS))
-
-
-class _Bucket:
-    """One bucket's filter and entries, inside a task."""
-
-    def __init__(self, number: int):
-        self._number = number
-        self._filter = CuckooFilter(_FIRST_CELLS)
-        self._entries: dict[bytes, dict] = {}
-
-    def restore(self, row: dict) -> None:
-        if row["digest"] is None:
-            self._filter = CuckooFilter.from_bytes(row["filter"])
-        else:
-            self._entries[row["content"]] = row
-
-    def rows(self) -> list[dict]:
-        filter_row = {"bucket": self._number, "filter": self._filter.to_bytes()}
-        return [filter_row, *self._entries.values()]
-
-    def find(self, tally: dict) -> dict | None:
-        """The entry with this very content. It is looked for only if the filter has the digest."""
-        return self._entries.get(tally["content"]) if tally["digest"] in self._filter else None
-
-    def insert(self, tally: dict) -> None:
-        if entry := self.find(tally):
-            entry["copies"] += tally["copies"]
-            entry["keep_id"] = max(entry["keep_id"], tally["keep_id"])
-            return
-        self._entries[tally["content"]] = tally
-        if not self._filter.add(tally["digest"]):
-            digests = [entry["digest"] for entry in self._entries.values()]
-            self._filter = CuckooFilter.holding(digests, 2 * self._filter.cells)
-
-    def delete(self, tally: dict) -> None:
-        # Deleting on a false hit would take another text's tag out of the filter.
-        if self.find(tally):
-            del self._entries[tally["content"]]
-            self._filter.remove(tally["digest"])
 
+def _keys(rows: pa.Table) -> list[bytes]:
+    return rows["digest"].to_pylist()
 
-def _tally(batches: Batches) -> Batches:
-    """Count equal texts. Those that repeat are held back, so a hot one leaves a task only once."""
 
-    def with_digests(tallies: pa.Table) -> Batches:
-        for batch in tallies.to_batches():
-            yield pa.record_batch([_digests(batch["content"]), *batch.columns], _TALLIES)
+def _filter_row(rows: pa.Table, cuckoo: CuckooFilter | None) -> pa.Table:
+    stored = pa.array([cuckoo and cuckoo.to_bytes()], pa.binary())
+    return pa.table({"bucket": rows["bucket"][:1], "filter": stored})
 
-    held = _TALLIES.empty_table().drop_columns("digest")
+
+def _tally(batches: Batches, key_of: Callable[[pa.RecordBatch], pa.Array]) -> Batches:
+    """Count equal keys. Those that repeat are held back, so a hot one leaves a task only once."""
+    schema = pa.schema({"key": pa.binary(), "keep_id": pa.int64(), "copies": pa.int64()})
+    held = schema.empty_table()
     for batch in batches:
-        columns = [_contents(batch["text"]), batch["doc_id"], pa.repeat(1, batch.num_rows)]
-        rows = pa.concat_tables([held, pa.table(columns, schema=held.schema)])
-        by_content = rows.group_by("content", use_threads=False)
-        tallies = by_content.aggregate([("keep_id", "max"), ("copies", "sum")])
-        tallies = tallies.rename_columns(held.schema.names)
+        columns = [key_of(batch), batch["doc_id"], pa.repeat(1, batch.num_rows)]
+        by_key = pa.concat_tables([held, pa.table(columns, schema=schema)]).group_by("key", False)
+        tallies = by_key.aggregate([("keep_id", "max"), ("copies", "sum")])
+        tallies = tallies.rename_columns(schema.names)
         stays = (tallies["copies"].to_numpy() > 1) & (held.nbytes < _HELD_BYTES)
         held = tallies.filter(stays)
-        yield from with_digests(tallies.filter(~stays))
-    yield from with_digests(held)
+        yield from tallies.filter(~stays).to_batches()
+    yield from held.to_batches()
 
 
 def _contents(texts: pa.Array) -> pa.Array:
     return pc.ascii_lower(texts.fill_null("")).cast(pa.binary())
-
-
-def _digests(contents: pa.Array) -> pa.Array:
-    return pa.array([sha256(content.as_buffer()).digest() for content in contents], pa.binary())

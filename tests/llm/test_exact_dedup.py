@@ -8,6 +8,7 @@ import duckdb
 from feedpulse.llm import jobs, jobs_sql
 from feedpulse.llm.cuckoo import CuckooFilter
 from feedpulse.llm.exact_dedup import DigestIndex, exact_duplicate_groups
+from tests.builders import spoil
 from tests.compare import assert_same
 from tests.llm.corpus import ODD_ROWS, documents, identified, sorted_rows
 
@@ -17,7 +18,7 @@ def digest(text):
 
 
 def only_filter(index):
-    (stored,) = index.rows.where("filter IS NOT NULL").select("filter").first()
+    (stored,) = index.filters.select("filter").first()
     return CuckooFilter.from_bytes(stored)
 
 
@@ -51,7 +52,7 @@ def test_groups_equal_a_plain_grouping(spark, configure, monkeypatch):
         for key, ids in members.items()
         for doc_id in ids
     ]
-    result = exact_duplicate_groups(documents(spark, rows), bucket_bytes=150_000)
+    result = exact_duplicate_groups(documents(spark, rows), bucket_texts=300)
     assert sorted_rows(result, *result.columns) == sorted(expected)
 
 
@@ -66,7 +67,7 @@ def test_a_stored_index_takes_insertions_and_deletions(spark, tmp_path):
 
     live = {n: n if n < 90 else 1000 + n for n in range(1, 600) if n != 500} | {95: -5}
     assert dict(index.lookup(texts(range(800))).collect()) == live
-    twice = sorted_rows(index.entries().where("copies = 2"), "keep_id")
+    twice = sorted_rows(index.entries.where("copies = 2"), "keep_id")
     assert twice == [(1000 + number,) for number in range(90, 100) if number != 95]
 
 
@@ -76,7 +77,14 @@ def test_a_false_hit_is_neither_a_copy_nor_deleted(spark):
     impostor = documents(spark, [(99, next(str(n) for n in count(50) if digest(n) in cuckoo))])
     assert index.lookup(impostor).collect() == []
     assert only_filter(index.delete(impostor)).to_bytes() == cuckoo.to_bytes()
-    assert index.insert(impostor).entries().count() == 51
+    assert index.insert(impostor).entries.count() == 51
+
+
+def test_misses_read_nothing_but_the_filters(spark, tmp_path):
+    known = documents(spark, [(n, f"known {n}") for n in range(60)])
+    index = DigestIndex.empty(spark, 3).insert(known).save(str(tmp_path))
+    spoil(file for name in ("entries", "contents") for file in (tmp_path / name).glob("*.parquet"))
+    assert index.lookup(documents(spark, [(n, f"new {n}") for n in range(60)])).collect() == []
 
 
 def test_no_documents_give_no_rows(spark):
