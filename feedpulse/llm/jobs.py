@@ -6,6 +6,8 @@ Parquet.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,12 +151,19 @@ def source_mix(
     spark: SparkSession,
     data_dir: str,
     *,
+    weights: Mapping[str, float] | None = None,
     temperature: float = TEMPERATURE,
     block_docs: int = BLOCK_DOCS,
 ) -> DataFrame:
-    """Give every document its position in an evenly interleaved mix that curbs large sources."""
+    """Give every document its position in a mix whose every prefix has the sources on target.
+
+    With ``weights``, the mix goes on until a source runs out. Without them, the targets are the
+    sources' sizes, with the large ones curbed by ``temperature``.
+    """
     docs = read_corpus_table(spark, data_dir).select("doc_id", "source")
-    return mixing.tempered_mix(docs, temperature, block_docs)
+    if weights is None:
+        return mixing.tempered_mix(docs, temperature, block_docs)
+    return mixing.longest_mix(docs, weights, block_docs)
 
 
 def packed_pieces(

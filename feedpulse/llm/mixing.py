@@ -24,6 +24,9 @@ ADDED_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "pos
 
 Source = str | None
 
+# A short pattern repeats, so all rows would meet at its few slots. A long one spreads them itself.
+_FEW_SLOTS = 2**14
+
 
 def mix_sources(
     docs: DataFrame,
@@ -63,14 +66,37 @@ def tempered_mix(docs: DataFrame, temperature: float = 2.0, block_docs: int = 8)
     """``mix_sources`` with target weights that curb the large sources and need no repeats.
 
     A source up to the mean size is taken whole. One that is r times the mean gets the weight of
-    only ``r ** (1 / temperature)`` times the mean.
+    only ``r ** (1 / temperature)`` times the mean, rounded up to a multiple of ``block_docs``.
+
+    Weights count documents. A part-filled block would take a slot that it cannot fill, so blocks
+    have the largest size up to ``block_docs`` that divides every source's part of the mix.
     """
     require_positive(temperature=temperature, block_docs=block_docs)
     sizes, size = materialize(source_sizes(docs)), F.col("size")
     mean = sizes.agg(F.avg(size)).first()[0] or 1.0
-    quota = F.ceil(F.least(size, mean * (size / mean) ** (1 / temperature)) / block_docs)
-    sources = sizes.withColumn("share", quota)
-    return _mix(docs, sources, sources.agg(F.sum("share")).first()[0] or 0, block_docs)
+    curbed = F.ceil(mean * (size / mean) ** (1 / temperature) / block_docs) * block_docs
+    quota = F.least(size, curbed)
+    divides = (F.bool_and(quota % length == 0) for length in range(1, block_docs + 1))
+    total, *fits = sizes.agg(F.sum(quota), *divides).first()
+    block_docs = max((length for length, fit in enumerate(fits, 1) if fit), default=1)
+    sources = sizes.withColumn("share", _div(quota, F.lit(block_docs)))
+    return _mix(docs, sources, (total or 0) // block_docs, block_docs)
+
+
+def longest_mix(docs: DataFrame, weights: Mapping[Source, float], block_docs: int = 8) -> DataFrame:
+    """``mix_sources`` for as long as every weighted source can fill its blocks without repeats.
+
+    It is an error if a source with a positive weight cannot fill even one.
+    """
+    require_positive(block_docs=block_docs)
+    shares, name = whole_shares(weights), F.col("name")
+    sizes = dict(source_sizes(docs).where(name.isin(list(shares)) | name.isNull()).collect())
+    blocks = {source: sizes.get(source, 0) // block_docs for source in shares}
+    if short := [source for source in shares if not blocks[source]]:
+        raise ValueError(f"the sources {short} have a weight, but under {block_docs} documents")
+    period = sum(shares.values())
+    slots = min((blocks[source] * period // share for source, share in shares.items()), default=0)
+    return mix_sources(docs, weights, slots, block_docs)
 
 
 def source_sizes(docs: DataFrame) -> DataFrame:
@@ -122,6 +148,8 @@ def _mix(
     weighted = sources.where(share.isNotNull()).withColumn("blocks", F.zeroifnull(most_blocks))
     # Every stretch reads all sources, so it gets at least as many slots.
     schedule = pfair_schedule(weighted, length, max(slots_per_task, count))
+    # Unhinted, the planner would take any schedule to be as small as the table of sources.
+    schedule = schedule.hint("broadcast" if length <= _FEW_SLOTS else "merge")
 
     weight = F.zeroifnull(share.cast("double") / float(period))
     most_docs = (F.ceil(weight * slots) + 1) * block_docs
@@ -135,7 +163,7 @@ def _mix(
         .withColumn("place", F.col("epoch") * size + F.col("rank"))
         .withColumn("block", _div(place, F.lit(block_docs)))
         .withColumn("turn", (block % share).cast("long"))
-        .join(broadcast_if_small(schedule, length), ["source", "turn"], "left")
+        .join(schedule, ["source", "turn"], "left")
         .select(
             "given.*",
             weight.alias("weight"),

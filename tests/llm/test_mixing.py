@@ -1,9 +1,11 @@
 """Pfair schedules, and mixes that stay within one block of their targets."""
 
+import math
 from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,6 +32,17 @@ def assert_fair(owners, weights):
             assert abs(served[source] - Fraction(weight * elapsed, sum(weights.values()))) < 1
 
 
+def slot_by_slot(shares: dict, slots: int) -> list:
+    """Give each slot to the source that is not ahead of its share and would fall behind first."""
+    served, total, owners = dict.fromkeys(shares, 0), sum(shares.values()), []
+    for slot in range(slots):
+        ready = [name for name in shares if served[name] * total < (slot + 1) * shares[name]]
+        owner = min(ready, key=lambda name: math.ceil((served[name] + 1) * total / shares[name]))
+        served[owner] += 1
+        owners.append(owner)
+    return owners
+
+
 def test_a_schedule_worked_by_hand():
     assert pfair_slots([3, 2, 1]) == [[0, 2, 4], [1, 3], [5]]
 
@@ -51,6 +64,7 @@ def test_stretches_give_the_schedule_of_one_loop(shares, step):
         served += serve(shares, slots, lows.tolist())
         lows = np.maximum(lows, backlog_lows(shares, slots))
     assert served == list(serve(shares, range(period), []))
+    assert [source for source, *_ in served] == slot_by_slot(dict(enumerate(shares)), period)
 
 
 def test_a_mix_of_very_many_blocks_keeps_its_exact_shares(spark):
@@ -140,8 +154,31 @@ def test_every_web_domain_can_be_a_source(spark):
     assert np.array_equal(np.sort(on_time.select("slot").toArrow()["slot"]), np.arange(100_000))
 
 
+def test_a_thousand_tiny_sources_leave_the_large_one_its_weight(spark):
+    sizes = {"large": 8000, **{f"tiny {number:03}": 1 for number in range(1000)}}
+    rows = sorted_rows(tempered_mix(sources(spark, sizes)).where("selected"), "position", "source")
+    # The mean size is 8.99, so the large source counts as the root of 8000 times that: 268.2.
+    quotas = {**sizes, "large": 272}
+    assert rows == list(enumerate(slot_by_slot(quotas, 1272)))
+    large_so_far = np.cumsum([source == "large" for _, source in rows])
+    assert np.abs(large_so_far - np.arange(1, 1273) * 272 / 1272).max() < 1
+
+
 def test_the_job_places_every_document_once(spark, sample_dir):
-    rows = jobs.source_mix(spark, sample_dir).collect()
+    rows = sorted(jobs.source_mix(spark, sample_dir).collect(), key=lambda row: row.position)
     assert len({row.doc_id for row in rows}) == len({row.position for row in rows}) == 1000
-    owners = [source for _, source in sorted({(row.slot, row.source) for row in rows})]
-    assert_fair(owners, Counter(owners))
+    sizes = Counter(pq.read_table(f"{sample_dir}/documents.parquet")["source"].to_pylist())
+    # Every source has 50 documents, which fill blocks of five.
+    owners = slot_by_slot(dict(sorted(sizes.items())), 200)
+    assert [row.source for row in rows] == [source for source in owners for _ in range(5)]
+    assert_fair(owners, sizes)
+
+
+def test_the_job_keeps_given_weights_until_a_source_runs_out(spark, inputs):
+    sizes, weights = {"a": 100, "b": 500, "c": 90, "d": 5}, {"a": 0.5, "b": 0.3, "c": 0.2}
+    sources(spark, sizes).write.parquet(str(inputs / "documents.parquet"))
+    mixed = jobs.source_mix(spark, str(inputs), weights=weights).where("selected")
+    order = [source for source in slot_by_slot(whole_shares(weights), 24) for _ in range(8)]
+    assert sorted_rows(mixed, "position", "source") == list(enumerate(order))
+    with pytest.raises(ValueError, match="'d'"):
+        jobs.source_mix(spark, str(inputs), weights={"a": 1, "d": 1})
