@@ -102,9 +102,10 @@ def _links(fingerprints: DataFrame, max_distance: int, bucket_limit: int) -> Dat
     A bucket over the limit is hashed again, by covering masks over the bits on which its members
     may still differ. Those run out, so every bucket ends up small enough to search.
     """
-    pending, found = fingerprints.withColumn("mask", F.lit(0).cast("long")), []
+    pending, masks, found = fingerprints, F.lit(_signed(covering_masks(max_distance))), []
     while True:
-        hashed = _into_buckets(pending, max_distance)
+        hashed = pending.select("fingerprint", F.explode(masks).alias("mask"))
+        hashed = hashed.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
         sizes = hashed.groupBy(*_BUCKET).count()
         crowded = materialize(sizes.where(F.col("count") > bucket_limit).drop("count"))
         if not (count := crowded.count()):
@@ -112,18 +113,21 @@ def _links(fingerprints: DataFrame, max_distance: int, bucket_limit: int) -> Dat
         crowded = broadcast_if_small(crowded, count)
         found.append(_search(hashed.join(crowded, _BUCKET, "left_anti"), max_distance))
         pending = materialize(hashed.join(crowded, _BUCKET, "left_semi").drop("masked").distinct())
+        masks = _finer_masks("mask", max_distance)
 
 
-def _into_buckets(rows: DataFrame, max_distance: int) -> DataFrame:
+def _finer_masks(mask: Column | str, max_distance: int) -> Column:
     @F.arrow_udf("array<long>")
     def finer(masks: pa.Array) -> pa.Array:
         distinct = masks.view(pa.uint64()).dictionary_encode()
-        families = [covering_masks(max_distance, mask) for mask in distinct.dictionary.to_pylist()]
-        signed = [np.unique(np.array(family, np.uint64)).view(np.int64) for family in families]
-        return pa.array(signed, pa.list_(pa.int64())).take(distinct.indices)
+        families = (covering_masks(max_distance, mask) for mask in distinct.dictionary.to_pylist())
+        return pa.array(map(_signed, families), pa.list_(pa.int64())).take(distinct.indices)
 
-    hashed = rows.select("fingerprint", F.explode(finer("mask")).alias("mask"))
-    return hashed.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
+    return finer(mask)
+
+
+def _signed(masks: list[int]) -> np.ndarray:
+    return np.unique(np.array(masks, np.uint64)).view(np.int64)
 
 
 def _search(hashed: DataFrame, max_distance: int) -> DataFrame:
