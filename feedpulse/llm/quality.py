@@ -46,6 +46,11 @@ class QualityModel:
     bad: ClassDensity
     good: ClassDensity
 
+    @property
+    def tells_apart(self) -> bool:
+        """Whether scores depend on the text at all, for which both classes need an example."""
+        return not np.array_equal(self.bad.mean, self.good.mean)
+
     def score(self, statistics: Column | str) -> Column:
         """The probability, from 0 to 1, that a text with these ``text_statistics`` is good."""
 

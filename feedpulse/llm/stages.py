@@ -1,60 +1,90 @@
 """Steps from raw documents to training sequences, and a runner that stores each step's result.
 
 A stage takes the session, the documents that the stage before kept, and the data folder. All but
-``pack`` give rows of their input, with all its columns. Rows without a ``doc_id`` are dropped, a
-null text counts as empty and stays null, and no documents give no rows.
+``pack`` give rows of their input, with all its columns, whatever their names. In every stage, rows
+without a ``doc_id`` are dropped, a null text counts as empty and stays null, a long text is taken
+whole, and no documents give no rows.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.execution import output_folder
+from feedpulse.execution import materialize, output_folder, stack
 from feedpulse.llm import jobs, mixing, packing, quality
 from feedpulse.llm.exact_dedup import exact_duplicate_groups
 from feedpulse.llm.frames import with_stored_order
+from feedpulse.llm.hash_sets import Sieve
 from feedpulse.llm.simhash import near_duplicate_groups
 from feedpulse.llm.text_statistics import text_statistics
 from feedpulse.llm.tokens import default_tokenizer_file
-from feedpulse.sinks.folders import Versions
+from feedpulse.sinks.folders import Folder, Versions
+from feedpulse.sources.files import list_files
+from feedpulse.sources.tables import table_path
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the rows that a classifier, fitted on the folder's ``labels``, accepts."""
+    """Keep the rows that a classifier, fitted on the folder's ``labels``, accepts.
+
+    Each row is judged by its own text, so repeated rows stay or go together. Without examples of
+    both good and bad documents nothing can be told apart: all rows stay, and a warning says so.
+    """
     labels = jobs.read_corpus_table(spark, data_dir, "labels").where(~jobs.is_held_out())
     model = quality.fit_quality_model(quality.measure_documents(docs), labels)
+    docs = docs.where(F.col("doc_id").isNotNull())
+    if not model.tells_apart:
+        _log.warning("the labels lack good or bad documents, so none is dropped for its quality")
+        return docs
     # Measuring the texts a second time costs less than shuffling them to their scores.
-    accepted = model.score(text_statistics("text")) >= jobs.QUALITY_THRESHOLD
-    return docs.where(F.col("doc_id").isNotNull() & accepted)
+    return docs.where(model.score(text_statistics("text")) >= jobs.QUALITY_THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each text: that with the largest id."""
-    return _one_row_per_id(docs, exact_duplicate_groups(docs).where("kept"))
+    """Keep one row of each text: that with the largest id.
+
+    A repeated row stays once. Of different texts under one id, the least stands for it.
+    """
+    return _one_row_per_id(docs, exact_duplicate_groups(docs), F.col("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: that with the smallest id."""
+    """Keep one row of each group of near copies: that with the smallest id.
+
+    A repeated row stays once. Of different texts under one id, the least stands for it.
+    """
     groups = near_duplicate_groups(docs, shingle_words=3, max_distance=3)
-    return _one_row_per_id(docs, groups.where(F.col("doc_id") == F.col("component_id")))
+    return _one_row_per_id(docs, groups, F.col("doc_id") == F.col("component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the rows of a mix that curbs the large sources, in the order of that mix."""
-    rows = docs.select("doc_id", "source", F.struct("*").alias("document"))
-    mixed = mixing.tempered_mix(rows, jobs.TEMPERATURE, jobs.BLOCK_DOCS)
-    return mixed.where("selected").orderBy("position").select("document.*")
+    """Keep the rows of a mix that curbs the large sources, in the order of that mix.
+
+    Null is a source like any other, and repeated rows each take a position. The schedule is worked
+    out on ids alone.
+    """
+    key = F.struct("doc_id", "source").alias("key")
+    mixed = mixing.tempered_mix(docs.select("doc_id", "source"), jobs.TEMPERATURE, jobs.BLOCK_DOCS)
+    positions = F.sort_array(F.collect_list("position")).alias("positions")
+    places = mixed.where("selected").groupBy(key).agg(positions)
+    turn = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("document.text")))
+    rows = docs.select(key, F.struct("*").alias("document")).withColumn("turn", turn)
+    placed = rows.join(places, "key").withColumn("position", F.try_element_at("positions", "turn"))
+    return placed.dropna(subset="position").orderBy("position").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode and pack all rows; gives every piece with its ids and its place in a sequence.
 
-    Sequences are numbered in the order that the rows are stored in, which is that of the mix.
+    Sequences are numbered in the order that the rows are stored in, which is that of the mix. A
+    repeated row gives its pieces again, and columns other than the id and the text are not read.
     """
     docs, capacity = with_stored_order(docs, "order"), jobs.SEQUENCE_TOKENS
     pieces = packing.cut_into_pieces(docs, default_tokenizer_file(), capacity, keep=["order"])
@@ -69,20 +99,49 @@ def run_stages(
 ) -> DataFrame:
     """Apply the stages to ``documents``; each result is written as Parquet and read by the next.
 
-    Run again with the same ``output_dir``, it resumes after the last stage that finished.
+    Each result records the input files, the settings and the earlier result that it came from. Run
+    again with the same ``output_dir``, a stage is skipped only if all three are still the same.
     """
     folder, docs = output_folder(spark, output_dir), jobs.read_corpus_table(spark, data_dir)
+    origin = {"files": _input_files(spark, data_dir), "settings": _settings(), "after": None}
     for number, (name, stage) in enumerate(stages, 1):
         versions = Versions(spark, f"{folder}/{number}_{name}")
-        if versions.latest() is None:
-            versions.publish(stage(spark, docs, data_dir))
-        docs = spark.read.parquet(versions.latest())
+        version = versions.latest()
+        if version is None or versions.notes(version) != origin:
+            version = versions.publish(stage(spark, docs, data_dir))
+            versions.annotate(version, origin)
+        docs, origin = spark.read.parquet(version), {**origin, "after": _listing(spark, version)}
     return docs
 
 
-def _one_row_per_id(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents with the chosen ids. Of rows that share one, the least text stands for it."""
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
+def _input_files(spark: SparkSession, data_dir: str) -> str:
+    tables = (table_path(data_dir, name) for name in ("documents", "labels"))
+    return _listing(spark, *(path for path in tables if Folder(spark, path).exists()))
+
+
+def _listing(spark: SparkSession, *locations: str) -> str:
+    """A digest of the paths, sizes and dates of all files there."""
+    files = list_files(spark, *locations)
+    return str(files.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()[0])
+
+
+def _settings() -> dict:
+    names = ("QUALITY_THRESHOLD", "TEMPERATURE", "BLOCK_DOCS", "SEQUENCE_TOKENS")
+    return {"tokenizer": default_tokenizer_file(), **{name: getattr(jobs, name) for name in names}}
+
+
+def _one_row_per_id(docs: DataFrame, verdicts: DataFrame, stays: Column) -> DataFrame:
+    """The documents whose id stays in some row of ``verdicts``, which has one per document.
+
+    Most ids stay and have one row. Their texts go straight from the scan to the result.
+    """
+    per_id = verdicts.groupBy("doc_id")
+    per_id = per_id.agg(F.bool_or(stays).alias("stays"), F.count("*").alias("n"))
+    unusual = materialize(per_id.where("n > 1 OR NOT stays"))
+    sieve = Sieve(unusual, "doc_id")
+    rows = docs.where(F.col("doc_id").isNotNull())
+    rows = rows.select(F.col("doc_id").cast("long"), F.struct("*").alias("document"))
     turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
-    matching = rows.join(chosen.select("doc_id"), "doc_id", "left_semi")
-    return matching.withColumn("turn", turn).where(F.col("turn") == 1).select("document.*")
+    checked = sieve.passing(rows).join(unusual.where("NOT stays"), "doc_id", "left_anti")
+    checked = checked.withColumn("turn", turn).where("turn = 1")
+    return stack(sieve.others(rows), checked).select("document.*")

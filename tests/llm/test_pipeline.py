@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from feedpulse.execution import literal_table
-from feedpulse.llm import jobs, stages
+from feedpulse.llm import jobs, quality, stages
 from feedpulse.llm.mixing import tempered_mix
 from tests.llm.corpus import ODD_ROWS, documents, sorted_rows, stored_documents
 from tests.llm.test_packing import fills_of, pieces_of
@@ -63,6 +63,27 @@ def test_a_rerun_resumes_after_the_last_finished_stage(spark, small_dir, outputs
     assert resumed.count() == 100
 
 
+def test_other_input_or_settings_never_return_an_earlier_result(
+    spark, inputs, outputs, monkeypatch
+):
+    def above_threshold(spark, docs, data_dir):
+        return docs.where(docs.doc_id >= jobs.QUALITY_THRESHOLD)
+
+    def run_after_adding(name, *ids):
+        rows = documents(spark, [(doc_id, "text") for doc_id in ids], 1)
+        if ids:
+            rows.write.mode("append").parquet(str(inputs / name / "documents.parquet"))
+        steps = [("a", above_threshold), ("b", lambda spark, docs, data_dir: docs)]
+        result = stages.run_stages(spark, str(inputs / name), steps, str(outputs))
+        return sorted(row.doc_id for row in result.collect())
+
+    assert run_after_adding("first", 1) == [1]
+    assert run_after_adding("second", 2) == [2]
+    assert run_after_adding("second", 3) == [2, 3]
+    monkeypatch.setattr(jobs, "QUALITY_THRESHOLD", 3)
+    assert run_after_adding("second") == [3]
+
+
 @pytest.mark.parametrize(
     ("stage", "kept"),
     [
@@ -87,6 +108,26 @@ def test_odd_rows_are_scored_and_packed(spark, small_dir):
     assert sorted_rows(stages.pack(spark, docs, small_dir), *PIECE) == pieces_of(ODD_ROWS, 1024)
 
 
+def test_a_fitted_classifier_judges_odd_rows_by_their_texts(spark, sample_dir):
+    # Very long spam, made up for the test, comes twice.
+    rows = [*stored_documents(sample_dir), *ODD_ROWS, *[(2000, "BUY NOW!!! " * 20_000)] * 2]
+    kept = stages.drop_low_quality(spark, documents(spark, rows), sample_dir)
+    labels = jobs.read_corpus_table(spark, sample_dir, "labels").where(~jobs.is_held_out())
+    measured = quality.measure_documents(documents(spark, rows))
+    score = quality.fit_quality_model(measured, labels).score("statistics")
+    accepted = sorted_rows(measured.where(score >= jobs.QUALITY_THRESHOLD), "doc_id")
+    assert sorted_rows(kept, "doc_id") == accepted and kept.first().score == "extra"
+    assert (2000,) not in accepted and ((-3,) in accepted) == ((-2,) in accepted)
+
+
+def test_labels_of_one_kind_drop_nothing_and_say_so(spark, inputs, caplog):
+    labels = spark.range(9).selectExpr("id AS doc_id", "0 AS quality")
+    labels.write.parquet(str(inputs / "labels.parquet"))
+    docs = documents(spark, [(n, f"text {n}") for n in range(20)])
+    assert stages.drop_low_quality(spark, docs, str(inputs)).count() == 20
+    assert "none is dropped" in caplog.text
+
+
 def test_no_documents_give_no_sequences(spark, small_dir, inputs):
     nothing = jobs.read_corpus_table(spark, small_dir).limit(0)
     nothing.write.parquet(str(inputs / "documents.parquet"))
