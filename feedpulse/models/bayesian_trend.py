@@ -70,8 +70,7 @@ def start_filter(
 ) -> tuple[Smoother, np.ndarray]:
     """A smoother for each column of weights, and its hours: both trend regressors and the data."""
     columns = np.column_stack([np.ones(len(z)), log_trend(np.arange(len(z))), z])
-    season = np.zeros((PERIOD, 3, 1))
-    season[:, -1, 0] = first_season
+    season = first_season.reshape(PERIOD, 1, -1) * np.array([[0], [0], [1]])
     return Smoother(damping, np.ascontiguousarray(weights), season), columns[:, :, None]
 
 

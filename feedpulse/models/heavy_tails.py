@@ -5,13 +5,10 @@ Each step of a chain has three parts:
 - The smoothing weights are offered independently of where the chain stands, so the recurrence runs
   once for a whole stretch of it. The trend moves along, keeping its place in the new weights' fit.
 - Student-t noise is normal noise with a random precision per hour. Given those precisions, which
-  are small for bursts and outages, the trend is drawn exactly.
+  are small for bursts and outages, the trend and the starting season are drawn exactly.
 - The scale and the degrees of freedom take random-walk steps with the precisions integrated out,
   which mixes far better than drawing them from the precisions.
 
-One burst would distort a season that starts from the mean by hour. Warm-up corrects that start,
-weighing each hour by its precision, and the kept draws take it as given.
-
 The prior of the degrees of freedom is 1 plus Gamma(2, 0.1), after Juárez and Steel, "Model-based
 clustering of non-Gaussian panel data based on skew-t distributions" (2010).
 """
@@ -21,13 +18,12 @@ from __future__ import annotations
 from math import exp, lgamma, log
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from feedpulse.models.bayesian_trend import WeightOffers, drawn_states, start_filter, stretches
 from feedpulse.models.damped_trend import PERIOD, Smoother, mean_season
 
 _FREEDOM_PRIOR_RATE = 0.1
-# Where nearly every hour is predicted exactly, a prior must keep the scale from falling to zero.
-_LEAST_SCALE = 1e-3
 # The widths, times the root of the series' length, of the walk's steps in log degrees of freedom.
 _FREEDOM_STEPS = (8, 20, 50)
 # Errors this many times a regressor's own size mean that the recurrence is unstable.
@@ -38,11 +34,11 @@ def sample_chain(
     z: np.ndarray, damping: float, warmup: int, draws: int, rng: np.random.Generator
 ) -> dict[str, np.ndarray]:
     """One chain's kept draws of every parameter, with the state each leaves after the last hour."""
-    offers, noise = WeightOffers(rng), _Noise(rng)
-    precisions, place, season = np.ones(len(z)), np.zeros(2), mean_season(z - z.mean())
+    offers, noise = WeightOffers(rng), _Noise(np.diff(np.unique(z)).min(initial=1), rng)
+    precisions, place, season = np.ones(len(z)), np.zeros(1 + PERIOD), mean_season(z - z.mean())
     for steps in stretches(warmup, draws):
         weights, log_prior_odds = offers.draw(steps)
-        fits = _Fits(*start_filter(z, damping, weights, season), precisions)
+        fits = _Fits(z, damping, weights, season, precisions)
         log_odds, here, chain = log_prior_odds + fits.log_volume, 0, []
         errors = fits.errors(here, place)
         for offered in range(1, steps + 1):
@@ -54,76 +50,98 @@ def sample_chain(
             precisions = noise.draw_precisions(errors)
             place = fits.draw_place(here, precisions, noise.scale, rng)
             errors = fits.errors(here, place)
-            chain.append((here, fits.coefficients(here, place), noise.scale, noise.freedom))
+            trend = fits.trend(here, place)
+            chain.append((here, trend, _offsets(place), noise.scale, noise.freedom))
         fitness = [noise.log_density(fits.errors(offer, place)) for offer in range(steps + 1)]
         offers.adapt(here, log_odds + fitness)
-        season = season + _season_error(errors, precisions, fits.smoother.season_gain[here])
 
-    picks, coefficients, scales, freedoms = map(np.array, zip(*chain))
-    states = drawn_states(fits.smoother, weights, picks, coefficients)
+    picks, trends, offsets, scales, freedoms = map(np.array, zip(*chain))
+    smoother, hours = start_filter(z, damping, weights[:, picks], (season + offsets).T)
+    for values in hours:
+        smoother.observe(values)
+    states = drawn_states(smoother, weights[:, picks], np.arange(draws), trends)
     return {**states, "noise_scale": scales, "noise_df": freedoms}
 
 
-def _season_error(errors: np.ndarray, precisions: np.ndarray, season_gain: float) -> np.ndarray:
-    """How far off the starting season is, judged by the days on which that has not yet faded."""
-    remaining = (1 - season_gain) ** (np.arange(len(errors)) // PERIOD)
-    error = mean_season(precisions * remaining * errors) / mean_season(precisions * remaining**2)
-    return error - error.mean()
-
-
 class _Fits:
-    """Under each column of weights: the one-step errors as a linear function of the trend.
+    """Under each column of weights: the one-step errors as a linear function of a ``place``.
 
-    A trend is named by its ``place``: its offset from the weighted least-squares fit, in units in
-    which that fit's doubt is the same under all weights. ``log_volume`` is the log of that unit.
+    Its first two numbers are the trend's offset from the weighted least-squares fit, in units in
+    which that fit's doubt is the same under all weights; ``log_volume`` is the log of that unit.
+    The others move the starting season.
     """
 
-    def __init__(self, smoother: Smoother, hours: np.ndarray, precisions: np.ndarray):
-        self.smoother, filtered = smoother, np.empty((len(smoother.level_gain), 3, len(hours)))
+    def __init__(
+        self,
+        z: np.ndarray,
+        damping: float,
+        weights: np.ndarray,
+        season: np.ndarray,
+        precisions: np.ndarray,
+    ):
+        smoother, hours = start_filter(z, damping, weights, season)
+        # What the season's first hour does to all errors. Any other hour does the same, but later.
+        impulse = Smoother(damping, weights, np.eye(PERIOD)[0])
+        filtered = np.empty((weights.shape[1], 4, len(z)))
         with np.errstate(over="ignore", invalid="ignore"):
             for hour, values in enumerate(hours):
-                filtered[..., hour] = self.smoother.observe(values).T
+                filtered[:, :3, hour] = smoother.observe(values).T
+                filtered[:, 3, hour] = -impulse.observe(0.0)
             stable = np.square(filtered[:, 0]).mean(axis=1) < _EXPLODED
-        filtered[~stable] = hours.T
-        products = (filtered * precisions) @ filtered.swapaxes(1, 2)
-        covariance = np.linalg.inv(products[:, :2, :2])
-        self._centres = (covariance @ products[:, :2, 2:])[..., 0]
+        filtered[~stable] = hours.T[:, [0, 1, 2, 2]]
+        trends, data, self._echoes = filtered[:, :2], filtered[:, 2], filtered[:, 3]
+        weighted = trends * precisions
+        covariance = np.linalg.inv(weighted @ trends.swapaxes(1, 2))
+        self._centres = (covariance @ (weighted @ data[..., None]))[..., 0]
         self._roots = np.linalg.cholesky(covariance)
-        self._residuals = filtered[:, 2] - np.einsum("ki,kit->kt", self._centres, filtered[:, :2])
-        self._regressors = self._roots.swapaxes(1, 2) @ filtered[:, :2]
+        self._residuals = data - np.einsum("ki,kit->kt", self._centres, trends)
+        self._trends = self._roots.swapaxes(1, 2) @ trends
         self.log_volume = np.where(stable, np.linalg.slogdet(self._roots)[1], -np.inf)
 
     def errors(self, offer: int, place: np.ndarray) -> np.ndarray:
-        return self._residuals[offer] - place @ self._regressors[offer]
+        of_season = np.convolve(self._echoes[offer], _offsets(place))[: 1 - PERIOD]
+        return self._residuals[offer] - place[:2] @ self._trends[offer] - of_season
 
-    def coefficients(self, offer: int, place: np.ndarray) -> np.ndarray:
-        return self._centres[offer] + self._roots[offer] @ place
+    def trend(self, offer: int, place: np.ndarray) -> np.ndarray:
+        return self._centres[offer] + self._roots[offer] @ place[:2]
 
     def draw_place(
         self, offer: int, precisions: np.ndarray, scale: float, rng: np.random.Generator
     ) -> np.ndarray:
-        weighted = self._regressors[offer] * precisions
-        covariance = np.linalg.inv(weighted @ self._regressors[offer].T)
-        centre = covariance @ (weighted @ self._residuals[offer])
-        return centre + scale * np.linalg.cholesky(covariance) @ rng.standard_normal(2)
+        padded = np.concatenate([np.zeros(PERIOD - 1), self._echoes[offer]])
+        by_hour = sliding_window_view(padded, len(precisions))[::-1]
+        regressors = np.vstack([self._trends[offer], by_hour[:-1] - by_hour[-1]])
+        weighted = regressors * precisions
+        root = np.linalg.cholesky(weighted @ regressors.T)
+        centre = np.linalg.solve(root, weighted @ self._residuals[offer])
+        return np.linalg.solve(root.T, centre + scale * rng.standard_normal(len(root)))
+
+
+def _offsets(place: np.ndarray) -> np.ndarray:
+    """The starting season less the mean by hour. This sums to 0, as the trend has the level."""
+    return np.append(place[2:], -place[2:].sum())
 
 
 class _Noise:
-    """A chain's current scale and degrees of freedom, which start far apart between chains."""
+    """A chain's current scale and degrees of freedom, which start far apart between chains.
+
+    Counts come in whole steps, so each error is taken to hold a step's rounding variance. Without
+    that, the many equal hours of a quiet series would drive the scale to zero.
+    """
 
-    def __init__(self, rng: np.random.Generator):
-        self._rng = rng
+    def __init__(self, step: float, rng: np.random.Generator):
+        self._rounding, self._rng = step**2 / 12, rng
         self.scale, self.freedom = exp(rng.uniform(-2, 0)), 1 + exp(rng.uniform(0, 4))
 
     def log_density(self, errors: np.ndarray) -> float:
-        return _log_posterior(np.square(errors), self.scale, self.freedom)
+        return _log_posterior(errors**2 + self._rounding, self.scale, self.freedom)
 
     def draw_precisions(self, errors: np.ndarray) -> np.ndarray:
-        spread = self.freedom + np.square(errors / self.scale)
+        spread = self.freedom + (errors**2 + self._rounding) / self.scale**2
         return self._rng.chisquare(self.freedom + 1, len(errors)) / spread
 
     def walk(self, errors: np.ndarray) -> None:
-        squares, unit = np.square(errors), len(errors) ** -0.5
+        squares, unit = errors**2 + self._rounding, len(errors) ** -0.5
         height = _log_posterior(squares, self.scale, self.freedom)
         for width in _FREEDOM_STEPS:
             scale = self.scale * exp(self._rng.normal(0, 2.5 * unit))
@@ -145,5 +163,5 @@ def _log_posterior(squares: np.ndarray, scale: float, freedom: float) -> float:
     """Up to a constant, the density over the logs of the scale and of the freedom beyond 1."""
     per_hour = lgamma((freedom + 1) / 2) - lgamma(freedom / 2) - log(freedom) / 2 - log(scale)
     surprise = (freedom + 1) / 2 * np.log1p(squares / (freedom * scale**2)).sum()
-    prior = 2 * log(freedom - 1) - _FREEDOM_PRIOR_RATE * freedom - (_LEAST_SCALE / scale) ** 2
+    prior = 2 * log(freedom - 1) - _FREEDOM_PRIOR_RATE * freedom
     return len(squares) * per_hour - surprise + prior
