@@ -51,7 +51,10 @@ def _changes(arrived: DataFrame, facts: Partials, known: Partials) -> tuple[Data
     """What newly arrived facts do to their users' calendars, and to the cells."""
     new = Facts.of_rows(arrived)
     own_days = measured(new.user_days())
-    before = materialize(calendars.merged(known.all().join(own_days, "user_id", "left_semi")))
+    # Calendars are filed in user order, so a batch of few users skips most of each file.
+    least, greatest = own_days.agg(F.min("user_id"), F.max("user_id")).first()
+    in_reach = known.all().where(F.col("user_id").between(least, greatest))
+    before = materialize(calendars.merged(in_reach.join(own_days, "user_id", "left_semi")))
     same_days = Facts.of_rows(facts.near(arrived)).feed.join(own_days, USER_DAY, "left_semi")
     changes = materialize(calendars.changes(before, stack(same_days, new.feed), new.messages))
     after = materialize(calendars.merged(stack(before, changes)))

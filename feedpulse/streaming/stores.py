@@ -52,7 +52,7 @@ class Ledger(SnapshotTable):
         for batch_id in reversed(batch_ids):
             for folder in map(self.versions.folder, reversed(self._numbers_of(batch_id))):
                 notes = self.versions.notes(folder)
-                if notes.get("batch") == batch_id:
+                if notes and notes["batch"] in batch_ids:
                     return folder, notes
         return None, {}
 
