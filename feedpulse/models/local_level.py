@@ -1,13 +1,14 @@
-"""A random-walk level plus a weekly season, as the counterfactual of a daily metric.
+"""A random-walk level, a season and control series, as the counterfactual of a daily metric.
 
 This is the structural model of Brodersen et al., "Inferring causal impact using Bayesian
-structural time-series models" (2015), without covariates. Given how fast the level drifts, a
-Kalman filter gives the exact posterior of all else, so the drift is integrated over a grid.
+structural time-series models" (2015), with flat priors on the controls' weights. Given how fast the
+level drifts, a Kalman filter gives the exact posterior of all else, so the drift is integrated over
+a grid. The season has ``season_days`` phases, by default the weekdays; with 1 there is none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,46 +20,55 @@ WEEK = 7
 # The level's daily variance over the noise variance; the prior is uniform on this grid.
 _DRIFTS = np.geomspace(1e-3, 1e2, 41)
 
+# A control is left out if the columns before it explain all but this share of its spread.
+_LEAST_NOVELTY = 1e-4
+
 
 def counterfactual(
-    history: np.ndarray, horizon: int, draws: int, rng: np.random.Generator
+    history: np.ndarray,
+    horizon: int,
+    draws: int,
+    rng: np.random.Generator,
+    season_days: int = WEEK,
+    controls: Sequence[np.ndarray] = (),
 ) -> tuple[np.ndarray, np.ndarray]:
     """The expected value of the next ``horizon`` days, and ``draws`` whole paths through them.
 
-    NaN days of the history are skipped. Results are NaN where it is too short to give them.
+    NaN days of the history are skipped. Results are NaN where it is too short to give them. Each of
+    the ``controls`` has a value on every day of the history and of the horizon.
     """
     seen = ~np.isnan(history)
     if seen.sum() < 2:
         only = history[seen][0] if seen.any() else np.nan
         return np.full(horizon, only), np.full((horizon, draws), np.nan)
 
-    weekdays = _weekday_columns(history, len(history) + horizon)
-    past, future = weekdays[: len(history)], weekdays[len(history) :]
+    columns = _phase_columns(history, len(history) + horizon, season_days)
+    past, future = np.split(_with_controls(columns, controls, np.flatnonzero(seen)), [len(history)])
     middle = history[seen].mean()
     *_, last = _filter(np.column_stack([past, history - middle]))
     fits, posterior = _posterior(last, seen.sum())
     levels, variance = last.levels, last.variance
 
-    def expected(drifts: np.ndarray, season: np.ndarray) -> np.ndarray:
-        last_level = levels[drifts, -1] - (levels[drifts, :-1] * season).sum(axis=1)
-        return middle + last_level + future @ season.T
+    def expected(drifts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        last_level = levels[drifts, -1] - (levels[drifts, :-1] * weights).sum(axis=1)
+        return middle + last_level + future @ weights.T
 
     picks = rng.choice(len(_DRIFTS), draws, p=posterior)
-    noise_scale, season = fits.draw(picks, rng)
+    noise_scale, weights = fits.draw(picks, rng)
     wander = np.sqrt(_DRIFTS[picks]) * rng.standard_normal((horizon, draws)).cumsum(axis=0)
     start = np.sqrt(variance[picks]) * rng.standard_normal(draws)
     noise = noise_scale * (start + wander + rng.standard_normal((horizon, draws)))
-    week = expected(np.arange(len(_DRIFTS)), fits.coefficients)[:WEEK] @ posterior
-    return np.resize(week, horizon), expected(picks, season) + noise
+    by_drift = expected(np.arange(len(_DRIFTS)), fits.coefficients)
+    return (by_drift * posterior).sum(axis=1), expected(picks, weights) + noise
 
 
 def one_day_ahead(
-    history: np.ndarray, draws: int, rng: np.random.Generator
+    history: np.ndarray, draws: int, rng: np.random.Generator, season_days: int = WEEK
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each day's expected value given the days before it, and ``draws`` draws around that.
 
     Drift and noise are those that the whole history gives. Results are NaN until the day's own
-    weekday has been seen.
+    phase has been seen.
     """
     seen = ~np.isnan(history)
     expected, paths = np.full(len(history), np.nan), np.full((len(history), draws), np.nan)
@@ -66,17 +76,17 @@ def one_day_ahead(
         expected[np.cumsum(seen) > seen] = np.nansum(history)
         return expected, np.repeat(expected[:, None], draws, axis=1)
 
-    weekdays, middle = _weekday_columns(history, len(history)), history[seen].mean()
-    *states, last = _filter(np.column_stack([weekdays, history - middle]))
+    phases, middle = _phase_columns(history, len(history), season_days), history[seen].mean()
+    *states, last = _filter(np.column_stack([phases, history - middle]))
     fits, posterior = _posterior(last, seen.sum())
     picks = rng.choice(len(_DRIFTS), draws, p=posterior)
     noise = fits.draw(picks, rng)[0] * rng.standard_normal(draws)
     for day, state in enumerate(states):
-        met = weekdays[:day][seen[:day]].any(axis=0)
-        if weekdays[day, ~met].any():
+        met = phases[:day][seen[:day]].any(axis=0)
+        if phases[day, ~met].any():
             continue
         products = state.products[:, :-1][:, met]
-        novelty = (weekdays[day] - state.levels[:, :-1])[:, met]
+        novelty = (phases[day] - state.levels[:, :-1])[:, met]
         leverage = np.linalg.solve(products[:, :, :-1][:, :, met], novelty[:, :, None])[:, :, 0]
         means = middle + state.levels[:, -1] + (leverage * products[:, :, -1]).sum(axis=1)
         spreads = state.variance + _DRIFTS + 1 + (leverage * novelty).sum(axis=1)
@@ -85,21 +95,35 @@ def one_day_ahead(
     return expected, paths
 
 
-def has_weekly_season(history: np.ndarray) -> bool:
-    """Whether the history has days enough to tell its weekdays from noise."""
+def has_season(history: np.ndarray, season_days: int = WEEK) -> bool:
+    """Whether the history has days enough to tell its phases from noise."""
     days = np.flatnonzero(~np.isnan(history))
-    return len(days) >= len(np.unique(days % WEEK)) + 2
+    return len(days) >= len(np.unique(days % season_days)) + 2
 
 
-def _weekday_columns(history: np.ndarray, days: int) -> np.ndarray:
-    """One indicator per weekday that was ever seen; any other weekday gets their average."""
-    if not has_weekly_season(history):
+def _phase_columns(history: np.ndarray, days: int, season_days: int) -> np.ndarray:
+    """One indicator per phase that was ever seen; any other phase gets their average."""
+    if not has_season(history, season_days):
         return np.ones((days, 1))
-    known = np.unique(np.flatnonzero(~np.isnan(history)) % WEEK)
-    indicators = np.equal.outer(np.arange(days) % WEEK, known)
+    known = np.unique(np.flatnonzero(~np.isnan(history)) % season_days)
+    indicators = np.equal.outer(np.arange(days) % season_days, known)
     return np.where(indicators.any(axis=1, keepdims=True), indicators, 1 / len(known))
 
 
+def _with_controls(
+    columns: np.ndarray, controls: Sequence[np.ndarray], seen: np.ndarray
+) -> np.ndarray:
+    """Add each control, standardized, if the days ``seen`` are enough to give it its own weight."""
+    for control in controls:
+        if len(seen) < columns.shape[1] + 3 or not np.ptp(control[seen]):
+            continue
+        scaled = (control - control[seen].mean()) / control[seen].std()
+        explained = columns[seen] @ np.linalg.lstsq(columns[seen], scaled[seen], rcond=None)[0]
+        if np.std(scaled[seen] - explained) > _LEAST_NOVELTY:
+            columns = np.column_stack([columns, scaled])
+    return columns
+
+
 class _State(NamedTuple):
     """What the filter knows between two days, with one entry per drift."""
 

@@ -2,7 +2,7 @@
 
 The input is one row per study and day, from ``pre_start`` through ``post_end``, with the metric's
 ``value`` and the study's four period dates. Null days are skipped. Days between the periods are
-predicted through, which keeps the weekdays aligned, but are not judged.
+predicted through, which keeps the season aligned, but are not judged.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedpulse.execution import literal_table
+from feedpulse.execution import literal_table, stack
 from feedpulse.functions.hashing import derived_seed
 from feedpulse.models import local_level
+from feedpulse.models.local_level import WEEK
 from feedpulse.operators import series
 from feedpulse.periods import DateRange
 from feedpulse.sources.schemas import CAMPAIGN_PERIODS, COLUMNS, ddl
@@ -24,6 +25,10 @@ from feedpulse.tasks import Columns, Task, map_tasks
 
 DRAWS = 10_000
 
+MESSENGER_CONTROLS = ("senders", "messages")
+
+_EFFECTS = ("effect", "effect_low", "effect_high")
+
 
 @dataclass(frozen=True)
 class Study:
@@ -93,25 +98,51 @@ def segment_days(
     )
 
 
-def pointwise(days: DataFrame, by: Sequence[str], seed: int, draws: int = DRAWS) -> DataFrame:
+def with_messenger(days: DataFrame, messages: DataFrame) -> DataFrame:
+    """Add each day's ``MESSENGER_CONTROLS``, 0 if it has no message. No other dates are read."""
+    first, last = days.agg(F.min("event_date"), F.max("event_date")).first()
+    messages = DateRange(first, last).select(messages) if first else messages.limit(0)
+    senders = messages.groupBy("event_date", "user_id").agg(F.count("receiver_id").alias("sent"))
+    daily = senders.groupBy("event_date").agg(
+        F.count("user_id").alias("senders"), F.sum("sent").alias("messages")
+    )
+    return days.join(daily, "event_date", "left").fillna(0, subset=MESSENGER_CONTROLS)
+
+
+def pointwise(
+    days: DataFrame,
+    by: Sequence[str],
+    seed: int,
+    draws: int = DRAWS,
+    season_days: int = WEEK,
+    controls: Sequence[str] = (),
+) -> DataFrame:
     """Each judged day's ``actual``, its counterfactual with a 95% interval, and the effects.
 
     ``sum_low`` and ``sum_high`` say how far the counterfactual total up to that day may stray, and
     ``p_value`` how rarely it strays as far as the actual one. They come from whole paths, because
     the errors of nearby days are correlated. ``weekly_season`` is false where the pre-period had
-    too few values to learn one, so that the counterfactual is flat.
+    too few values to learn the season, so that the counterfactual has none.
+
+    ``controls`` names columns that the counterfactual follows as the metric did before. A study
+    goes without one that is null on any of its days, or that adds nothing to those before it.
     """
+    _check_season(season_days)
 
     def run(study: Task) -> Columns:
         rng = np.random.default_rng(study.seed)
         history, actual = study.values[: study.pre_days], study.values[-study.post_days :]
         horizon = len(study.values) - study.pre_days
-        predicted, paths = local_level.counterfactual(history, horizon, draws, rng)
+        others = (getattr(study, f"control_{number}") for number in range(len(controls)))
+        whole = [values for values in others if np.isfinite(values).all()]
+        predicted, paths = local_level.counterfactual(
+            history, horizon, draws, rng, season_days, whole
+        )
         compared = _compared(actual, predicted[-study.post_days :], paths[-study.post_days :])
-        is_seasonal = np.full(study.post_days, local_level.has_weekly_season(history))
+        is_seasonal = np.full(study.post_days, local_level.has_season(history, season_days))
         return {**compared, "weekly_season": is_seasonal}
 
-    studies = _packed(days, by, seed)
+    studies = _packed(days, by, seed, controls)
     returns = (
         "day int, actual double, predicted double, predicted_low double, predicted_high double, "
         "sum_low double, sum_high double, p_value double, weekly_season boolean"
@@ -126,12 +157,15 @@ def pointwise(days: DataFrame, by: Sequence[str], seed: int, draws: int = DRAWS)
     )
 
 
-def pre_period_fit(days: DataFrame, by: Sequence[str], seed: int, draws: int = DRAWS) -> DataFrame:
+def pre_period_fit(
+    days: DataFrame, by: Sequence[str], seed: int, draws: int = DRAWS, season_days: int = WEEK
+) -> DataFrame:
     """Each pre-period day beside the model's prediction of it from the days before."""
+    _check_season(season_days)
 
     def run(study: Task) -> Columns:
-        history = study.values[: study.pre_days]
-        fitted, paths = local_level.one_day_ahead(history, draws, np.random.default_rng(study.seed))
+        history, rng = study.values[: study.pre_days], np.random.default_rng(study.seed)
+        fitted, paths = local_level.one_day_ahead(history, draws, rng, season_days)
         low, high = fitted + _interval(paths - fitted[:, None])
         columns = {"actual": history, "fitted": fitted, "fitted_low": low, "fitted_high": high}
         return {"day": np.arange(len(history)), **columns}
@@ -171,23 +205,65 @@ def summary(points: DataFrame, by: Sequence[str]) -> DataFrame:
 def conclusions(points: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each study's effect per day and as a share of the counterfactual, with 95% intervals."""
     days, predicted = F.col("post_days"), F.col("predicted_sum")
-    effects = ("effect", "effect_low", "effect_high")
-    excludes_zero = (F.col("effect_low") > 0) | (F.col("effect_high") < 0)
     return summary(points, by).select(
         *by,
         days,
         F.try_divide("actual_sum", days).alias("avg_actual"),
         F.try_divide(predicted, days).alias("avg_predicted"),
-        *(F.try_divide(name, days).alias(f"avg_{name}") for name in effects),
-        *(F.when(predicted > 0, F.col(name) / predicted).alias(f"rel_{name}") for name in effects),
-        F.coalesce(excludes_zero, F.lit(False)).alias("significant"),
+        *(F.try_divide(name, days).alias(f"avg_{name}") for name in _EFFECTS),
+        *(F.when(predicted > 0, F.col(name) / predicted).alias(f"rel_{name}") for name in _EFFECTS),
+        _excludes_zero().alias("significant"),
+    )
+
+
+def controlled_summary(
+    days: DataFrame, by: Sequence[str], controls: Sequence[str], seed: int, season_days: int = WEEK
+) -> DataFrame:
+    """Each study's ``summary`` given the ``controls``, beside its effect without them.
+
+    Controls take out whatever moved both them and the metric, such as a holiday. If the campaign
+    moved one too, part of its effect goes with that. So each control is also judged like a metric,
+    and ``moved_controls`` counts those that left their own 95% interval. ``days`` is read several
+    times, so it should be cheap to scan.
+    """
+    if not controls:
+        raise ValueError("name at least one control")
+    given = summary(pointwise(days, by, seed, season_days=season_days, controls=controls), by)
+
+    def as_metric(name: str) -> DataFrame:
+        return days.withColumns({"control": F.lit(name), "value": F.col(name).cast("double")})
+
+    each, is_metric = [*by, "control"], F.col("control").isNull()
+    alone = stack(days, *map(as_metric, dict.fromkeys(controls)))
+    alone = summary(pointwise(alone, each, seed, season_days=season_days), each)
+    plain = alone.groupBy(*by).agg(
+        *(F.max(F.when(is_metric, F.col(name))).alias(f"plain_{name}") for name in _EFFECTS),
+        F.count_if(~is_metric & _excludes_zero()).cast("int").alias("moved_controls"),
     )
+    return given.withColumn("significant", _excludes_zero()).join(plain, list(by))
+
+
+def _excludes_zero() -> Column:
+    return F.coalesce((F.col("effect_low") > 0) | (F.col("effect_high") < 0), F.lit(False))
 
 
-def _packed(days: DataFrame, by: Sequence[str], seed: int) -> DataFrame:
+def _check_season(season_days: int) -> None:
+    if season_days < 1:
+        raise ValueError(f"season_days must be at least 1, not {season_days}")
+
+
+def _packed(
+    days: DataFrame, by: Sequence[str], seed: int, controls: Sequence[str] = ()
+) -> DataFrame:
     event_date = F.col("event_date")
+
+    def in_order(name: str) -> Column:
+        day = F.struct(event_date, F.col(name).cast("double").alias("value"))
+        return F.sort_array(F.collect_list(day))["value"]
+
     return days.groupBy(*by, "post_start").agg(
-        F.sort_array(F.collect_list(F.struct(event_date, "value")))["value"].alias("values"),
+        in_order("value").alias("values"),
+        *(in_order(name).alias(f"control_{number}") for number, name in enumerate(controls)),
         F.min(event_date).alias("first_date"),
         F.count_if(event_date <= F.col("pre_end")).alias("pre_days"),
         F.count_if(event_date >= F.col("post_start")).alias("post_days"),

@@ -1,4 +1,7 @@
-"""Campaign impact: what the daily feed metrics would have been without it."""
+"""Campaign impact: what the daily feed metrics would have been without it.
+
+In every job ``season_days`` is the length of the metrics' rhythm: a week by default, or 1 for none.
+"""
 
 from __future__ import annotations
 
@@ -11,12 +14,13 @@ from pyspark.sql import functions as F
 
 from feedpulse.execution import materialize, output_folder
 from feedpulse.functions.segments import ATTRIBUTES
+from feedpulse.models.local_level import WEEK
 from feedpulse.operators import impact, series
 from feedpulse.periods import DateRange
 from feedpulse.plans import defaults
 from feedpulse.sinks.tables import SnapshotTable
 from feedpulse.sources.schemas import CAMPAIGN_PERIODS
-from feedpulse.sources.tables import read_feed, read_table
+from feedpulse.sources.tables import read_feed, read_messages, read_table
 
 __all__ = [
     "daily_metric_series",
@@ -26,6 +30,7 @@ __all__ = [
     "impact_pre_period_fit",
     "impact_placebo_check",
     "impact_by_segment",
+    "impact_with_controls",
 ]
 
 _DAILY = (
@@ -55,13 +60,14 @@ def impact_pointwise(
     data_dir: str,
     *,
     studies: Sequence[impact.Study] | None = None,
+    season_days: int = WEEK,
     seed: int = defaults.SEED,
 ) -> DataFrame:
     """Give each study's counterfactual day by day, with the daily and the cumulative effect.
 
     Without ``studies``, those in ``campaign_periods`` are run.
     """
-    return _judged_days(spark, data_dir, studies, seed).select(*_DAILY)
+    return _judged_days(spark, data_dir, studies, seed, season_days).select(*_DAILY)
 
 
 def campaign_impact_study(
@@ -69,6 +75,7 @@ def campaign_impact_study(
     data_dir: str,
     *,
     studies: Sequence[impact.Study] | None = None,
+    season_days: int = WEEK,
     seed: int = defaults.SEED,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -76,9 +83,9 @@ def campaign_impact_study(
 
     Without ``studies``, those in ``campaign_periods`` are run. A long-term study leaves a gap
     between its periods. Stores each study's days in ``impact_by_day``, where ``weekly_season``
-    tells whether the pre-period had values enough to learn one.
+    tells whether the pre-period had values enough to learn the season.
     """
-    points = _judged_days(spark, data_dir, studies, seed)
+    points = _judged_days(spark, data_dir, studies, seed, season_days)
     daily = points.select(*_DAILY, "weekly_season")
     path = f"{output_folder(spark, output_dir)}/impact_by_day"
     SnapshotTable(spark, path, daily.schema.toDDL()).publish(daily)
@@ -90,10 +97,11 @@ def impact_effect_intervals(
     data_dir: str,
     *,
     studies: Sequence[impact.Study] | None = None,
+    season_days: int = WEEK,
     seed: int = defaults.SEED,
 ) -> DataFrame:
     """State each study's conclusion: the average daily and the relative effect, with intervals."""
-    return impact.conclusions(_judged_days(spark, data_dir, studies, seed), _STUDY)
+    return impact.conclusions(_judged_days(spark, data_dir, studies, seed, season_days), _STUDY)
 
 
 def impact_pre_period_fit(
@@ -101,10 +109,12 @@ def impact_pre_period_fit(
     data_dir: str,
     *,
     studies: Sequence[impact.Study] | None = None,
+    season_days: int = WEEK,
     seed: int = defaults.SEED,
 ) -> DataFrame:
     """Show day by day how well each study's model tracked its metric before the campaign."""
-    return impact.pre_period_fit(_study_days(spark, data_dir, studies), _STUDY, seed).drop("metric")
+    days = _study_days(spark, data_dir, studies)
+    return impact.pre_period_fit(days, _STUDY, seed, season_days=season_days).drop("metric")
 
 
 def impact_placebo_check(
@@ -114,6 +124,7 @@ def impact_placebo_check(
     quiet: DateRange = defaults.BEFORE_CAMPAIGN,
     min_pre_days: int = 28,
     post_days: int = 7,
+    season_days: int = WEEK,
     seed: int = defaults.SEED,
 ) -> DataFrame:
     """Check the impact model on days without a campaign, where it should find no effect.
@@ -126,7 +137,8 @@ def impact_placebo_check(
         pre = DateRange.starting(quiet.first, pre_days)
         post = DateRange.starting(quiet.first + timedelta(days=pre_days), post_days)
         studies += [impact.Study(str(post), metric, pre, post) for metric in series.DAILY_METRICS]
-    effects = impact.summary(_judged_days(spark, data_dir, studies, seed), ["metric", "post_start"])
+    points = _judged_days(spark, data_dir, studies, seed, season_days)
+    effects = impact.summary(points, ["metric", "post_start"])
     return effects.withColumn("false_alarm", (F.col("effect_low") > 0) | (F.col("effect_high") < 0))
 
 
@@ -136,11 +148,13 @@ def impact_by_segment(
     *,
     pre: DateRange = defaults.BEFORE_CAMPAIGN,
     post: DateRange = defaults.CAMPAIGN_WEEK,
+    season_days: int = WEEK,
     seed: int = defaults.SEED,
 ) -> DataFrame:
     """Estimate the campaign's effect on feed actions within every gender, OS, age and channel."""
     days = impact.segment_days(read_feed(spark, data_dir), ATTRIBUTES, pre, post)
-    return impact.summary(impact.pointwise(days, ["segment"], seed), ["segment"]).select(
+    points = impact.pointwise(days, ["segment"], seed, season_days=season_days)
+    return impact.summary(points, ["segment"]).select(
         "segment",
         F.col("actual_sum").cast("long"),
         "predicted_sum",
@@ -152,12 +166,40 @@ def impact_by_segment(
     )
 
 
+def impact_with_controls(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    studies: Sequence[impact.Study] | None = None,
+    controls: Sequence[str] = impact.MESSENGER_CONTROLS,
+    season_days: int = WEEK,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """Estimate a campaign's effect on the feed beyond what the messenger's traffic explains.
+
+    The counterfactual follows the daily ``senders`` and ``messages``, so a lift of the whole app is
+    not put down to a feed campaign. The ``plain_`` columns give the effect without them. Where
+    ``moved_controls`` is not 0, the messenger changed as well; if the campaign did that, the
+    controlled effect understates it.
+    """
+    if unknown := set(controls) - set(impact.MESSENGER_CONTROLS):
+        raise ValueError(f"{sorted(unknown)} are not among {impact.MESSENGER_CONTROLS}")
+    days = materialize(_study_days(spark, data_dir, studies))
+    days = materialize(impact.with_messenger(days, read_messages(spark, data_dir)))
+    return impact.controlled_summary(days, _STUDY, controls, seed, season_days)
+
+
 def _judged_days(
-    spark: SparkSession, data_dir: str, studies: Sequence[impact.Study] | None, seed: int
+    spark: SparkSession,
+    data_dir: str,
+    studies: Sequence[impact.Study] | None,
+    seed: int,
+    season_days: int,
 ) -> DataFrame:
-    points = materialize(impact.pointwise(_study_days(spark, data_dir, studies), _STUDY, seed))
+    days = _study_days(spark, data_dir, studies)
+    points = materialize(impact.pointwise(days, _STUDY, seed, season_days=season_days))
     if flat := points.where(~F.col("weekly_season")).orderBy("study").first():
-        _log.warning("study %r has too few values before the campaign to learn a week", flat.study)
+        _log.warning("study %r has too few values before the campaign for a season", flat.study)
     return points
 
 
