@@ -4,6 +4,9 @@ Winnowing is from Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms f
 fingerprinting" (2003). Of every ``min_lines`` consecutive line hashes the least is a fingerprint,
 so two equal runs of that length are certain to share one, at the same place. Shorter runs are found
 with a window of one, where every line is a fingerprint.
+
+A fingerprint has 64 bits and only proposes matches. What is deleted is decided on 128 bits a line,
+since a trillion lines would collide in 64.
 """
 
 from __future__ import annotations
@@ -17,13 +20,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_128_digest
 
 from feedpulse.execution import materialize
 from feedpulse.llm.batches import flatten_bytes, offsets_of, ranges, run_offsets, slices_by_text
 from feedpulse.llm.frames import id_and_text, require_positive, salted_lookup
+from feedpulse.llm.hash_sets import Sieve
 
 _SLICE_BYTES = 2**22
+_DIGEST_BYTES = 16
 _TEXT = ["doc_id", "text_hash"]
 
 _FINGERPRINTS = pa.schema(
@@ -32,7 +37,7 @@ _FINGERPRINTS = pa.schema(
         "text_hash": pa.int64(),
         "fingerprint": pa.int64(),
         "context_start": pa.int32(),
-        "context": pa.list_(pa.int64()),
+        "context": pa.binary(),
         "window": pa.int32(),
         "enough_lines": pa.int32(),
     }
@@ -58,7 +63,7 @@ def remove_repeated_lines(
     ``min_docs`` ids, or is all of its text. Words are separated by ASCII white space.
 
     Earlier means in a document with a smaller id, or higher up in the same one, so the first
-    occurrence of every line stays. Lines end at line feeds and are compared, by 64-bit hash,
+    occurrence of every line stays. Lines end at line feeds and are compared, by 128-bit hash,
     without the ASCII white space around them. Blank lines are passed over, and go only inside a
     deleted run.
 
@@ -97,15 +102,20 @@ def _later_runs(fingerprints: DataFrame, min_docs: int) -> DataFrame:
     """
     key = ["fingerprint", "window"]
     shared = fingerprints.groupBy(*key).count().where(F.col("count") > 1).drop("count")
-    matched = salted_lookup(fingerprints, shared, key, "doc_id")
+    shared = materialize(shared)
+    proposed = Sieve(shared, "fingerprint").passing(fingerprints)
+    matched = salted_lookup(proposed, shared, key, "doc_id")
     window, step = F.col("window"), F.col("step")
-    steps = F.explode(F.sequence(F.lit(0), F.size("context") - window))
+    context_lines = (F.length("context") / _DIGEST_BYTES).cast("int")
+    steps = F.explode(F.sequence(F.lit(0), context_lines - window))
     skipped = F.when(window == 1, 0).otherwise(step)
     length = window + step - skipped
-    run = F.slice("context", skipped + 1, length).alias("run")
+    digests = F.substring("context", skipped * _DIGEST_BYTES + 1, length * _DIGEST_BYTES)
+    run = F.unhex(F.md5(digests)).alias("run")
     place = F.struct(*_TEXT, (F.col("context_start") + skipped).alias("start")).alias("place")
     enough = (length >= F.col("enough_lines")).alias("enough")
-    runs = materialize(matched.withColumn("step", steps).select(run, place, enough))
+    runs = matched.withColumn("step", steps).select(run, place, length.alias("length"), enough)
+    runs = materialize(runs)
     firsts = runs.groupBy("run").agg(
         F.min("place").alias("first"),
         F.count("*").alias("count"),
@@ -113,7 +123,7 @@ def _later_runs(fingerprints: DataFrame, min_docs: int) -> DataFrame:
     )
     repeated = salted_lookup(runs, firsts.where(F.col("count") > 1), ["run"], "place")
     goes = (F.col("place") > F.col("first")) & (F.col("enough") | F.col("common"))
-    return repeated.where(goes).select("place.*", F.size("run").alias("length"))
+    return repeated.where(goes).select("place.*", "length")
 
 
 class _Lines:
@@ -133,7 +143,8 @@ def _fingerprints(docs: pa.RecordBatch, min_lines: int, min_words: int) -> Itera
     """The fingerprints for runs of ``min_lines`` lines, and those for all shorter runs."""
     lines = _Lines(docs["text"])
     contents = lines.trimmed.take(lines.filled).cast(pa.binary())
-    hashes = np.fromiter(map(xxh3_64_intdigest, contents.to_pylist()), np.uint64).view(np.int64)
+    digests = b"".join(map(xxh3_128_digest, contents.to_pylist()))
+    hashes = np.frombuffer(digests, np.int64).reshape(-1, 2)
     if len(hashes) >= min_lines:
         yield _winnow(docs, lines, hashes, min_lines)
     if len(hashes) and min_lines > 1:
@@ -160,9 +171,8 @@ def _single_lines(
     start = first - lines.first_filled_of_text[text]
     remaining = lines.first_filled_of_text[text + 1] - first
     lengths = np.minimum(remaining, min_lines - 1)
-    context = pa.ListArray.from_arrays(offsets_of(lengths), hashes[ranges(first, lengths)])
     enough = np.where(start == 0, np.minimum(enough, remaining), enough)
-    columns = [hashes, start, context, np.ones_like(first), enough]
+    columns = [hashes[:, 0], start, _context(hashes, first, lengths), np.ones_like(first), enough]
     return pa.record_batch([*docs.select(_TEXT).take(text).columns, *columns], _FINGERPRINTS)
 
 
@@ -172,17 +182,23 @@ def _winnow(
     """Each fingerprint, with as ``context`` the line hashes of all the windows that chose it."""
     owners = sliding_window_view(lines.text_of_filled, min_lines)
     windows = np.flatnonzero(owners[:, 0] == owners[:, -1])
-    chosen = windows + sliding_window_view(hashes, min_lines).argmin(axis=1)[windows]
+    chosen = windows + sliding_window_view(hashes[:, 0], min_lines).argmin(axis=1)[windows]
 
     runs = run_offsets(chosen)
     first, lengths = windows[runs[:-1]], np.diff(runs) + min_lines - 1
-    context = pa.ListArray.from_arrays(offsets_of(lengths), hashes[ranges(first, lengths)])
-    text = lines.text_of_filled[first]
-    columns = [hashes[chosen[runs[:-1]]], first - lines.first_filled_of_text[text], context]
+    text, context = lines.text_of_filled[first], _context(hashes, first, lengths)
+    columns = [hashes[chosen[runs[:-1]], 0], first - lines.first_filled_of_text[text], context]
     columns += [np.full(len(first), min_lines)] * 2
     return pa.record_batch([*docs.select(_TEXT).take(text).columns, *columns], _FINGERPRINTS)
 
 
+def _context(hashes: np.ndarray, first: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Both halves of the hashes of each stretch of lines, as one binary value."""
+    offsets = pa.array(offsets_of(lengths * _DIGEST_BYTES), pa.int32()).buffers()[1]
+    data = pa.py_buffer(hashes[ranges(first, lengths)].tobytes())
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, offsets, data])
+
+
 def _delete(docs: pa.RecordBatch) -> pa.RecordBatch:
     """Merge each text's repeated runs where they touch, and take their lines out."""
     lines = _Lines(docs["text"])

@@ -1,8 +1,9 @@
 """Repeated runs of lines, against a table of every run."""
 
 import pytest
+from xxhash import xxh3_64_digest
 
-from feedpulse.llm import jobs
+from feedpulse.llm import jobs, line_dedup
 from feedpulse.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import (
     LONG_TEXT,
@@ -106,6 +107,14 @@ def test_odd_rows_and_a_footer_that_everyone_shares(spark):
     assert sorted_rows(result, *COLUMNS) == by_brute_force(rows, 3)
 
 
+@pytest.mark.parametrize("pad", [bytes.ljust, bytes.rjust])
+def test_lines_that_collide_in_half_of_their_hash_are_told_apart(spark, monkeypatch, pad):
+    monkeypatch.setattr(line_dedup, "xxh3_128_digest", lambda line: pad(xxh3_64_digest(line), 16))
+    rows = patchwork(400, 120, 400, "\n")
+    result = remove_repeated_lines(documents(spark, rows))
+    assert sorted_rows(result, *COLUMNS) == by_brute_force(rows, 3)
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
