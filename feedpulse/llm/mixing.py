@@ -16,8 +16,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.execution import broadcast_if_small, literal_table, materialize
-from feedpulse.llm.frames import require_positive
+from feedpulse.execution import MAX_BROADCAST_ROWS, literal_table, materialize
+from feedpulse.llm.frames import require_positive, salted_lookup
 from feedpulse.llm.pfair import pfair_schedule, serve
 
 ADDED_COLUMNS = ("weight", "epoch", "block", "release", "deadline", "slot", "position", "selected")
@@ -156,9 +156,9 @@ def _mix(
     last_epoch = F.least(_div(most_docs, size), F.lit(max_epochs - 1))
     lap_start = _div(block, share) * length
     slot = lap_start + F.col("slot")
-    settings = broadcast_if_small(sources.withColumn("ranges", _parts(size, docs_per_task)), count)
+    settings = sources.withColumn("ranges", _parts(size, docs_per_task))
     return (
-        _ranked(docs.drop(*ADDED_COLUMNS), settings, seed)
+        _ranked(_with_settings(docs.drop(*ADDED_COLUMNS), settings, count), seed)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch.cast("int"))))
         .withColumn("place", F.col("epoch") * size + F.col("rank"))
         .withColumn("block", _div(place, F.lit(block_docs)))
@@ -179,20 +179,26 @@ def _mix(
     )
 
 
-def _ranked(docs: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Each row as the struct ``given``, beside its source's settings and its ``rank`` there.
+def _with_settings(docs: DataFrame, sources: DataFrame, count: int) -> DataFrame:
+    """Each row as the struct ``given``, beside the settings of its source, one of ``count``."""
+    rows = docs.where(F.col("doc_id").isNotNull()).select(F.struct("*").alias("given"))
+    name = F.col("given.source").cast("string")
+    if count <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(sources), name.eqNullSafe(F.col("name")))
+    # Inside a struct, a null name equals another.
+    rows = rows.withColumn("key", F.struct(name.alias("name")))
+    return salted_lookup(rows, sources.withColumn("key", F.struct("name")), ["key"], "given.doc_id")
+
+
+def _ranked(rows: DataFrame, seed: int) -> DataFrame:
+    """Add each row's ``rank`` in its shuffled source.
 
     A source is cut into ranges of the shuffling hash, more of them the larger it is. Rows are
     ranked within their range, and only the ranges' counts meet in one task.
     """
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("long"), F.col("given.doc_id")), 24)
-    rows = (
-        docs.where(F.col("doc_id").isNotNull())
-        .select(F.struct("*").alias("given"))
-        .join(sources, F.col("given.source").cast("string").eqNullSafe(F.col("name")))
-        .withColumn("draw", draw)
-        .withColumn("range", F.floor(F.col("draw") / 2**40 * F.col("ranges")))
-    )
+    rows = rows.withColumn("draw", draw)
+    rows = rows.withColumn("range", F.floor(F.col("draw") / 2**40 * F.col("ranges")))
     so_far = F.sum("count").over(Window.partitionBy("source").orderBy("range"))
     counts = rows.groupBy("source", "range").count()
     before = counts.select("source", "range", (so_far - F.col("count")).alias("before"))

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feedpulse.execution import literal_table
-from feedpulse.llm import jobs
+from feedpulse.llm import jobs, mixing
 from feedpulse.llm.mixing import mix_sources, pfair_slots, tempered_mix, whole_shares
 from feedpulse.llm.pfair import backlog_lows, serve
 from tests.llm.corpus import sorted_rows, with_clashes
@@ -91,6 +91,16 @@ def test_weights_with_many_digits_hold_across_stretches(spark):
     assert_fair([source for _, source in chosen], whole_shares(weights))
 
 
+def test_sources_too_many_to_broadcast_give_the_same_mix(spark, monkeypatch, capsys):
+    docs = sources(spark, {"hot": 600, None: 40, "": 9, **{f"s{n}": 2 for n in range(50)}})
+    broadcast = sorted(tempered_mix(docs).collect())
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_ROWS", 10)
+    salted = tempered_mix(docs)
+    salted.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert sorted(salted.collect()) == broadcast and len(broadcast) == 749
+
+
 def test_weights_become_small_whole_shares():
     assert whole_shares({"b": 0.3, "a": 0.1, None: 0.6, "c": 0}) == {None: 6, "a": 1, "b": 3}
     assert whole_shares({"a": 1, "b": 1e-12}) == {"a": 10**12, "b": 1}
