@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from feedpulse.execution import stack
 from feedpulse.functions.metrics import total
 from feedpulse.operators.experiment_plans import ARM, ARM_PERIOD, Plans
-from feedpulse.operators.significance import with_welch
+from feedpulse.operators.significance import ALPHA, is_significant, with_welch
 from feedpulse.operators.units import user_totals
 
 _SUMS = ("n", "likes", "views", "likes_likes", "likes_views", "views_views")
@@ -26,6 +28,87 @@ def linearized_test_by_day(feed: DataFrame, plans: Plans, last_day: date) -> Dat
     arm's sums of likes, views and their products, so each user-day adds its change to those sums
     once. The work follows the number of user-days, not of users times days.
     """
+    paired = _sums_by_day(feed, plans, last_day)
+    moments = paired.withColumns({**_linearized_moments("a"), **_linearized_moments("b")})
+    return with_welch(moments).select(
+        "experiment", "through_date", "n_a", "n_b", "control_ctr", "t", "df", "p_value"
+    )
+
+
+def sequential_test_by_day(
+    feed: DataFrame,
+    plans: Plans,
+    last_day: date,
+    expected_gap: float,
+    min_users: int,
+    alpha: float = ALPHA,
+) -> DataFrame:
+    """An always-valid test of the gap in pooled CTR after each day of each plan, to ``last_day``.
+
+    The gap's standard error is the delta method's, with users as the sample. It is null, and the
+    day is no evidence, while an arm has under ``min_users`` users or no views.
+    """
+
+    def pooled(side: str) -> Column:
+        return F.try_divide(f"{side}.likes", f"{side}.views")
+
+    def squared_error(side: str) -> Column:
+        sums = F.col(side)
+        squared = F.try_divide(sums.n * _variance(sums, pooled(side)), sums.views**2)
+        return F.when(sums.n >= min_users, squared)
+
+    looks = _sums_by_day(feed, plans, last_day).select(
+        "experiment",
+        "through_date",
+        *(F.col(f"{side}.n").alias(f"n_{side}") for side in "ab"),
+        (pooled("a") - pooled("b")).alias("ctr_diff"),
+        F.sqrt(squared_error("a") + squared_error("b")).alias("se"),
+    )
+    return with_always_valid(looks, "ctr_diff", ["experiment"], "through_date", expected_gap, alpha)
+
+
+def with_always_valid(
+    looks: DataFrame,
+    gap: str,
+    by: Sequence[str],
+    order: str,
+    expected_gap: float,
+    alpha: float = ALPHA,
+) -> DataFrame:
+    """Add a ``p_value`` and an interval that hold however often a growing sample is looked at.
+
+    This is the mixture sequential probability ratio test of Johari et al., "Peeking at A/B tests"
+    (2017). Each look has an estimated ``gap`` with its standard error ``se``; one whose error is
+    null or 0 is passed over. ``expected_gap`` is the spread of the true gaps that are mixed over.
+    It sets which gaps are found soonest, and must be chosen before the first look.
+
+    The p-value never rises, and ``diff_low`` to ``diff_high`` never widens. If the bounds cross, no
+    one gap fits all looks: the effect has changed over time. ``stopped_at`` is the first
+    ``significant`` look, once there has been one.
+    """
+    if not (0 < expected_gap < math.inf and 0 < alpha < 1):
+        raise ValueError("expected_gap must be positive, and alpha between 0 and 1")
+    estimate, error = F.col(gap), F.nullif(F.col("se"), F.lit(0.0))
+    precision = (expected_gap / error) ** 2
+    shrinkage, penalty = precision / (1 + precision), F.log1p(precision)
+    log_ratio = (shrinkage * (estimate / error) ** 2 - penalty) / 2
+    margin = error * F.sqrt((penalty - 2 * math.log(alpha)) / shrinkage)
+
+    so_far = Window.partitionBy(*by).orderBy(order)
+    evidence = F.max(log_ratio).over(so_far)
+    tested = looks.withColumns(
+        {
+            "p_value": F.when(evidence <= 0, 1.0).otherwise(F.exp(-evidence)),
+            "diff_low": F.max(estimate - margin).over(so_far),
+            "diff_high": F.min(estimate + margin).over(so_far),
+        }
+    )
+    stop = F.min(F.when(is_significant(alpha), F.col(order))).over(so_far)
+    return tested.withColumns({"significant": is_significant(alpha), "stopped_at": stop})
+
+
+def _sums_by_day(feed: DataFrame, plans: Plans, last_day: date) -> DataFrame:
+    """Per plan and ``through_date``: the sums ``a`` and ``b`` so far, and the control's CTR."""
     days = F.sequence("start_date", F.least("end_date", F.lit(last_day)))
     started = plans.arms().where(F.col("start_date") <= last_day)
     calendar = started.select(*ARM, "is_control", F.explode(days).alias("event_date"))
@@ -41,15 +124,11 @@ def linearized_test_by_day(feed: DataFrame, plans: Plans, last_day: date) -> Dat
     )
     sums = F.col("sums")
     control_ctr = F.when(F.col("is_control"), F.try_divide(sums.likes, sums.views))
-    paired = arms.groupBy("experiment", F.col("event_date").alias("through_date")).agg(
+    return arms.groupBy("experiment", F.col("event_date").alias("through_date")).agg(
         F.max(F.when(F.col("is_a"), sums)).alias("a"),
         F.max(F.when(~F.col("is_a"), sums)).alias("b"),
         F.max(control_ctr).alias("control_ctr"),
     )
-    moments = paired.withColumns({**_linearized_moments("a"), **_linearized_moments("b")})
-    return with_welch(moments).select(
-        "experiment", "through_date", "n_a", "n_b", "control_ctr", "t", "df", "p_value"
-    )
 
 
 def _daily_changes(rows: DataFrame) -> DataFrame:
@@ -68,6 +147,15 @@ def _daily_changes(rows: DataFrame) -> DataFrame:
 def _linearized_moments(side: str) -> dict[str, Column]:
     """Size, mean and variance of likes - control_ctr * views, from one side's sums."""
     sums, rate = F.col(side), F.col("control_ctr")
+    return {
+        f"n_{side}": sums.n,
+        f"mean_{side}": F.try_divide(sums.likes - rate * sums.views, sums.n),
+        f"var_{side}": _variance(sums, rate),
+    }
+
+
+def _variance(sums: Column, rate: Column) -> Column:
+    """The sample variance of likes - rate * views over one side's users."""
 
     def covariance(x: str, y: str) -> Column:
         centred = _exact(sums.n) * sums[f"{x}_{y}"] - _exact(sums[x]) * _exact(sums[y])
@@ -75,11 +163,7 @@ def _linearized_moments(side: str) -> dict[str, Column]:
 
     squares = covariance("likes", "likes") + rate * rate * covariance("views", "views")
     variance = squares - 2 * rate * covariance("likes", "views")
-    return {
-        f"n_{side}": sums.n,
-        f"mean_{side}": F.try_divide(sums.likes - rate * sums.views, sums.n),
-        f"var_{side}": F.when(variance <= _CANCELLED * squares, 0.0).otherwise(variance),
-    }
+    return F.when(variance <= _CANCELLED * squares, 0.0).otherwise(variance)
 
 
 def _exact(count: Column) -> Column:

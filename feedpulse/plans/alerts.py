@@ -13,7 +13,7 @@ from feedpulse.execution import materialize, output_folder
 from feedpulse.functions import times
 from feedpulse.functions.metrics import VIEW
 from feedpulse.functions.segments import ATTRIBUTES
-from feedpulse.operators import anomalies, audience, buckets, causes, replay, units
+from feedpulse.operators import anomalies, audience, buckets, causes, incidents, replay, units
 from feedpulse.operators.anomalies import IQR, SIGMA, Rule
 from feedpulse.periods import DateRange, yesterday
 from feedpulse.plans import defaults
@@ -32,6 +32,7 @@ __all__ = [
     "alert_root_cause",
     "alert_poll_replay",
     "outage_alerts",
+    "alert_incidents",
     "segment_alerts",
     "alert_rule_sweep",
     "post_view_anomalies",
@@ -139,6 +140,32 @@ def outage_alerts(
     return zeros.select("metric", "ts", "low", "up", "is_alert", "silent_buckets")
 
 
+def alert_incidents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    history_start: date = defaults.HISTORY_START,
+    poll_time: datetime = defaults.POLL_TIME,
+    quiet_buckets: int = 2,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Merge the alerts and outages of all metrics into incidents, with their span and their lead.
+
+    An incident is over once ``quiet_buckets`` quarter hours have finished without a signal. It is
+    then posted to the outbox, once per start; until then it ``is_open``. Late rows that move an
+    incident's start make it a new one.
+    """
+    rules, now = read_rules(spark, data_dir), times.as_utc(poll_time)
+    finished = _finished(history_start, now)
+    observed = materialize(_finished_buckets(spark, data_dir, history_start, now))
+    found = incidents.merge(incidents.signals(observed, rules, finished), quiet_buckets)
+    is_open = F.unix_seconds("settled_at") > finished.stop * times.QUARTER_HOUR
+    found = materialize(found.withColumn("is_open", is_open).drop("settled_at"))
+    messages = incidents.messages(found.where("NOT is_open"))
+    outbox.post(outbox.INCIDENT, messages, output_folder(spark, output_dir))
+    return found
+
+
 def segment_alerts(
     spark: SparkSession, data_dir: str, *, by: Sequence[str] = ("os", "source")
 ) -> DataFrame:

@@ -99,7 +99,7 @@ JOIN {_points(buckets())} AS final USING (metric, ts)
 WHERE poll = ts + INTERVAL 15 MINUTE
 """
 
-OUTAGES = f"""{EVENTS},
+_FILLED = f"""{EVENTS},
 calendar AS (
     SELECT *, unnest(range(TIMESTAMP '{defaults.HISTORY_START}', {_POLL_END}, INTERVAL 15 MINUTE))
         AS ts
@@ -109,12 +109,41 @@ filled AS (
     SELECT calendar.*, coalesce(value, 0) AS value,
            count(nullif(value, 0)) OVER (PARTITION BY metric ORDER BY ts) AS spell
     FROM calendar LEFT JOIN {_points(buckets())} USING (metric, ts)
-)
+)"""
+
+OUTAGES = f"""{_FILLED}
 SELECT metric, ts, low, up, coalesce(low > 1e-9, false) AS is_alert,
        (row_number() OVER (PARTITION BY metric, spell ORDER BY ts))::INT AS silent_buckets
 FROM ({_judged("filled", "metric")}) WHERE value = 0
 """
 
+INCIDENTS = f"""{_FILLED},
+finished AS (FROM events WHERE day >= DATE '{defaults.HISTORY_START}' AND time < {_POLL_END}),
+down AS (
+    SELECT metric, ts, 'outage' AS kind, 1::DOUBLE AS deviation
+    FROM ({_judged("filled", "metric")}) WHERE value = 0
+    QUALIFY bool_or(is_alert) OVER (PARTITION BY metric, spell ORDER BY ts)
+),
+signals AS (
+    FROM down UNION ALL
+    SELECT metric, ts, if(value < low, 'drop', 'surge'), deviation
+    FROM ({scored(buckets("finished"))}) ANTI JOIN down USING (metric, ts) WHERE is_alert
+),
+starts AS (
+    SELECT ts AS started_at FROM (SELECT DISTINCT ts FROM signals)
+    QUALIFY coalesce(ts - lag(ts) OVER (ORDER BY ts) > INTERVAL 30 MINUTE, true)
+)
+SELECT started_at, max(ts) + INTERVAL 15 MINUTE AS ended_at,
+       date_diff('minute', started_at, ended_at) AS minutes,
+       CASE WHEN bool_or(kind = 'outage') THEN 'outage'
+            WHEN sum(if(kind = 'surge', 1, -1)) FILTER (ts = started_at) > 0 THEN 'surge'
+            ELSE 'drop' END AS kind,
+       first(metric ORDER BY ts, round(deviation, 9) DESC, metric) AS lead_metric,
+       string_agg(DISTINCT metric, ', ' ORDER BY metric) AS metrics, count(*) AS signals,
+       max(deviation) AS peak_deviation, ended_at + INTERVAL 30 MINUTE > {_POLL_END} AS is_open
+FROM signals ASOF JOIN starts ON ts >= started_at GROUP BY started_at
+"""
+
 SEGMENT_ALERTS = f"""{EVENTS}
 SELECT os, source, metric, ts, value, low, up
 FROM ({scored(buckets(keys="os, source,"), "os, source,")}) WHERE is_alert

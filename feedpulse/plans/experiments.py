@@ -19,7 +19,7 @@ from feedpulse.operators import (
     units,
 )
 from feedpulse.operators.experiment_plans import Plans
-from feedpulse.operators.significance import mann_whitney_test, size_test, welch_test
+from feedpulse.operators.significance import ALPHA, mann_whitney_test, size_test, welch_test
 from feedpulse.periods import yesterday
 from feedpulse.plans import defaults
 from feedpulse.plans.inputs import read_events, read_plans
@@ -46,6 +46,7 @@ __all__ = [
     "ab_sensitivity",
     "ab_by_segment",
     "ab_day_by_day",
+    "sequential_ctr_test",
     "experiment_guardrails",
     "poisson_bootstrap_replicates",
     "bootstrap_ctr_comparison",
@@ -200,6 +201,26 @@ def ab_day_by_day(
     return progress.linearized_test_by_day(feed, plans, yesterday(run_date))
 
 
+def sequential_ctr_test(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    run_date: date = defaults.RUN_DATE,
+    expected_gap: float = 0.02,
+    min_users: int = 30,
+    alpha: float = ALPHA,
+) -> DataFrame:
+    """Test each plan's pooled CTR so that it may be watched daily and stopped at any time.
+
+    Stopping an ordinary test on its first significant day finds far more than ``alpha`` of idle
+    changes to work. This p-value and interval allow for every look. ``expected_gap`` is the size of
+    CTR gap to find soonest, and days count once both arms have ``min_users`` users.
+    """
+    feed, plans = read_feed(spark, data_dir), read_plans(spark, data_dir)
+    last_day = yesterday(run_date)
+    return progress.sequential_test_by_day(feed, plans, last_day, expected_gap, min_users, alpha)
+
+
 def experiment_guardrails(
     spark: SparkSession, data_dir: str, *, run_date: date = defaults.RUN_DATE
 ) -> DataFrame:

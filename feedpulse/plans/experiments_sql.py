@@ -219,7 +219,7 @@ members AS (
 {welch("members", "ctr", "experiment, dimension, dimensions_value")}
 """
 
-LINEARIZED_TEST_BY_DAY = f"""{_UNITS},
+_UNITS_SO_FAR = f"""{_UNITS},
 calendar AS (
     SELECT experiment, unnest(generate_series(
         start_date, least(end_date, DATE '{defaults.RUN_DATE}' - 1), INTERVAL 1 DAY
@@ -237,7 +237,46 @@ so_far AS (
     FROM calendar
     LEFT JOIN user_days ON user_days.experiment = calendar.experiment AND day <= through_date
     GROUP BY ALL
+)"""
+
+ALWAYS_VALID_CTR_TEST = f"""{_UNITS_SO_FAR},
+residuals AS (
+    SELECT *, likes - views * sum(likes) OVER arm / nullif(sum(views) OVER arm, 0) AS residual
+    FROM so_far WINDOW arm AS (PARTITION BY experiment, through_date, is_a)
+),
+sides AS (
+    SELECT experiment, through_date, is_a, count(user_id) AS n,
+           sum(likes) / nullif(sum(views), 0) AS ctr,
+           if(n >= 30, var_samp(residual) / n / nullif(avg(views), 0) ** 2, NULL) AS error
+    FROM residuals GROUP BY experiment, through_date, is_a
+),
+looks AS (
+    SELECT experiment, through_date, coalesce(max(n) FILTER (is_a), 0) AS n_a,
+           coalesce(max(n) FILTER (NOT is_a), 0) AS n_b,
+           max(ctr) FILTER (is_a) - max(ctr) FILTER (NOT is_a) AS ctr_diff,
+           sqrt(max(error) FILTER (is_a) + max(error) FILTER (NOT is_a)) AS se
+    FROM sides GROUP BY ALL
 ),
+mixed AS (
+    SELECT *, nullif(se, 0) ** 2 AS v, 0.02::DOUBLE ** 2 AS w,
+           sqrt((v + w) / v) * exp(-w * ctr_diff ** 2 / (2 * v * (v + w))) AS inverse_ratio,
+           sqrt(v * (v + w) / w * ln((v + w) / v / 0.05 ** 2)) AS margin
+    FROM looks
+),
+tested AS (
+    SELECT experiment, through_date, n_a, n_b, ctr_diff, se,
+           min(if(inverse_ratio > 1, 1, inverse_ratio)) OVER earlier AS p_value,
+           max(ctr_diff - margin) OVER earlier AS diff_low,
+           min(ctr_diff + margin) OVER earlier AS diff_high
+    FROM mixed WINDOW earlier AS (PARTITION BY experiment ORDER BY through_date)
+)
+SELECT *, coalesce(p_value <= 0.05, false) AS significant,
+       min(through_date) FILTER (p_value <= 0.05)
+           OVER (PARTITION BY experiment ORDER BY through_date) AS stopped_at
+FROM tested
+"""
+
+LINEARIZED_TEST_BY_DAY = f"""{_UNITS_SO_FAR},
 rated AS (
     SELECT *, sum(likes) FILTER (is_control) OVER test
                   / nullif(sum(views) FILTER (is_control) OVER test, 0) AS control_ctr

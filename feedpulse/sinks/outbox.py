@@ -8,6 +8,7 @@ from feedpulse.sinks.tables import Table
 
 ALERT = "alert"
 OUTAGE = "outage"
+INCIDENT = "incident"
 
 _MESSAGE_SCHEMA = "key string, ts timestamp, text string"
 

@@ -22,6 +22,7 @@ SINGLE_PASS_JOBS = [
     experiments.mann_whitney_ctr_test,
     experiments.ab_by_segment,
     experiments.ab_day_by_day,
+    experiments.sequential_ctr_test,
     alerts.alert_chart_bands,
     alerts.alert_poll_replay,
     alerts.alert_rule_sweep,

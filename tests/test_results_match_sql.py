@@ -82,6 +82,7 @@ STATEMENTS = {
     experiments.ab_sensitivity: experiments_sql.SENSITIVITY,
     experiments.ab_by_segment: experiments_sql.WELCH_BY_SEGMENT,
     experiments.ab_day_by_day: experiments_sql.LINEARIZED_TEST_BY_DAY,
+    experiments.sequential_ctr_test: experiments_sql.ALWAYS_VALID_CTR_TEST,
     studies.ab_linearized_study: studies_sql.LINEARIZED_STUDY,
     alerts.quarter_hour_metrics: alerts_sql.QUARTER_HOUR_METRICS,
     alerts.alert_poll: alerts_sql.LATEST_VERDICTS,
@@ -89,6 +90,7 @@ STATEMENTS = {
     alerts.anomaly_sigma_history: alerts_sql.SIGMA_HISTORY,
     alerts.alert_chart_bands: alerts_sql.CHART_BANDS,
     alerts.alert_root_cause: alerts_sql.SEGMENT_CHANGES,
+    alerts.alert_incidents: alerts_sql.INCIDENTS,
     alerts.alert_poll_replay: alerts_sql.REPLAYED_POLLS,
     alerts.outage_alerts: alerts_sql.OUTAGES,
     alerts.segment_alerts: alerts_sql.SEGMENT_ALERTS,
@@ -110,12 +112,14 @@ EVEN_IN_SILENCE = [
     experiments.ab_scorecard,
     experiments.ab_sensitivity,
     experiments.ab_day_by_day,
+    experiments.sequential_ctr_test,
     experiments.pre_period_adjusted_test,
     experiments.delta_method_ctr_test,
     experiments.experiment_guardrails,
     studies.ab_linearized_study,
     alerts.alert_poll,
     alerts.alert_rule_sweep,
+    alerts.alert_incidents,
     impact.daily_metric_series,
     forecasts.hourly_load_series,
 ]
