@@ -17,7 +17,8 @@ def limit_batches(spark: SparkSession) -> None:
     """Have texts reach Python 4 MB at a time, unless the session has chosen another size.
 
     A batch is copied several times outside the JVM's heap, so Spark's default of 64 MB costs an
-    executor hundreds. The setting changes no result.
+    executor hundreds. The setting changes no result. It has to outlast the call, as DataFrames are
+    lazy, so the jobs and stages make it and the operators leave the session alone.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, "4m")
@@ -25,7 +26,6 @@ def limit_batches(spark: SparkSession) -> None:
 
 def id_and_text(docs: DataFrame, *others: str) -> DataFrame:
     """``doc_id``, ``text`` and any ``others`` of the rows with an id; null texts become empty."""
-    limit_batches(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     identified = docs.where(F.col("doc_id").isNotNull())
     return identified.select(F.col("doc_id").cast("long"), text.alias("text"), *others)

@@ -15,6 +15,7 @@ from feedpulse.execution import materialize, output_folder
 from feedpulse.llm import decontamination, mixing, neighbours, packing, quality, warc
 from feedpulse.llm.captures import assemble_captures, resolve_revisits
 from feedpulse.llm.exact_dedup import exact_duplicate_groups
+from feedpulse.llm.frames import limit_batches
 from feedpulse.llm.hard_negatives import mine_hard_negatives
 from feedpulse.llm.line_dedup import remove_repeated_lines
 from feedpulse.llm.periodic_runs import collapse_periodic_runs
@@ -49,6 +50,8 @@ TEMPERATURE = 2.0
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """One of the data folder's tables, with whatever columns it has."""
+    if table in ("documents", "pages"):
+        limit_batches(spark)
     return spark.read.parquet(table_path(data_dir, table))
 
 

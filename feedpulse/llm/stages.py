@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedpulse.execution import materialize, output_folder, stack
 from feedpulse.llm import jobs, mixing, packing, quality
 from feedpulse.llm.exact_dedup import exact_duplicate_groups
-from feedpulse.llm.frames import with_stored_order
+from feedpulse.llm.frames import limit_batches, with_stored_order
 from feedpulse.llm.hash_sets import Sieve
 from feedpulse.llm.simhash import near_duplicate_groups
 from feedpulse.llm.text_statistics import text_statistics
@@ -37,6 +37,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Each row is judged by its own text, so repeated rows stay or go together. Without examples of
     both good and bad documents nothing can be told apart: all rows stay, and a warning says so.
     """
+    limit_batches(spark)
     labels = jobs.read_corpus_table(spark, data_dir, "labels").where(~jobs.is_held_out())
     model = quality.fit_quality_model(quality.measure_documents(docs), labels)
     docs = docs.where(F.col("doc_id").isNotNull())
@@ -52,6 +53,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
     A repeated row stays once. Of different texts under one id, the least stands for it.
     """
+    limit_batches(spark)
     return _one_row_per_id(docs, exact_duplicate_groups(docs), F.col("kept"))
 
 
@@ -60,6 +62,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
     A repeated row stays once. Of different texts under one id, the least stands for it.
     """
+    limit_batches(spark)
     groups = near_duplicate_groups(docs, shingle_words=3, max_distance=3)
     return _one_row_per_id(docs, groups, F.col("doc_id") == F.col("component_id"))
 
@@ -86,6 +89,7 @@ def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     Sequences are numbered in the order that the rows are stored in, which is that of the mix. A
     repeated row gives its pieces again, and columns other than the id and the text are not read.
     """
+    limit_batches(spark)
     docs, capacity = with_stored_order(docs, "order"), jobs.SEQUENCE_TOKENS
     pieces = packing.cut_into_pieces(docs, default_tokenizer_file(), capacity, keep=["order"])
     return packing.pack_pieces(jobs.with_checksum(pieces), capacity, order_by="order").drop("order")
