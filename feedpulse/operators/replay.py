@@ -24,9 +24,10 @@ def replay_polls(events: DataFrame, rules: Sequence[anomalies.Rule]) -> DataFram
     The events are read once, not once per poll: they reduce to what each poll adds to each
     bucket, and all later steps work on that calendar-sized table.
     """
+    first_poll = F.greatest(*(period_index(name, QUARTER_HOUR) for name in ("time", "loaded_at")))
     newest_first = Window.partitionBy("poll").orderBy(F.col("bucket").desc())
     seen = (
-        _as_seen_by_polls(_additions(events))
+        _as_seen_by_polls(additions(events, first_poll))
         .withColumn("place", F.row_number().over(newest_first))
         .where(F.col("place") <= max((rule.n for rule in rules), default=0) + 1)
         .withColumn("metric", F.lit(list(buckets.METRICS)))
@@ -50,17 +51,16 @@ def replay_polls(events: DataFrame, rules: Sequence[anomalies.Rule]) -> DataFram
     return anomalies.with_verdict(anomalies.with_quartiles(points))
 
 
-def _additions(events: DataFrame) -> DataFrame:
+def additions(events: DataFrame, first_poll: Column) -> DataFrame:
     """By how much each poll finds each bucket's count metrics grown.
 
     An event adds to the counts at the first poll that sees it, and a user at the first poll that
     sees any of their events. Taking each event in both roles gets both from one aggregation.
     """
-    bucket = period_index("time", QUARTER_HOUR)
     as_user = F.col("as_user")
     roles = events.withColumn("as_user", F.explode(F.lit([True, False]))).select(
-        bucket.alias("bucket"),
-        F.greatest(bucket, period_index("loaded_at", QUARTER_HOUR)).alias("seen_by"),
+        period_index("time", QUARTER_HOUR).alias("bucket"),
+        first_poll.alias("seen_by"),
         "is_feed",
         as_user,
         F.when(as_user, F.col("user_id")).alias("user_id"),
@@ -74,10 +74,10 @@ def _additions(events: DataFrame) -> DataFrame:
     return buckets.per_bucket(arrivals, "bucket", "poll")
 
 
-def _as_seen_by_polls(additions: DataFrame) -> DataFrame:
+def _as_seen_by_polls(growth: DataFrame) -> DataFrame:
     """Each bucket once per poll that sees it, with its metrics ``so_far`` and ``final``."""
     # The rows multiply below, so they are spread first; by day, to keep a poll's buckets together.
-    days = spread(additions.withColumn("day", F.floor(F.col("bucket") / _POLLS_PER_DAY)), "day")
+    days = spread(growth.withColumn("day", F.floor(F.col("bucket") / _POLLS_PER_DAY)), "day")
     whole = Window.partitionBy("day", "bucket")
     in_order = whole.orderBy("poll")
 

@@ -15,6 +15,7 @@ from feedpulse.functions.metrics import VIEW
 from feedpulse.functions.segments import ATTRIBUTES
 from feedpulse.operators import anomalies, audience, buckets, causes, incidents, replay, units
 from feedpulse.operators.anomalies import IQR, SIGMA, Rule
+from feedpulse.operators.waits import compare_waits
 from feedpulse.periods import DateRange, yesterday
 from feedpulse.plans import defaults
 from feedpulse.plans.inputs import read_events, read_rules
@@ -35,6 +36,7 @@ __all__ = [
     "alert_incidents",
     "segment_alerts",
     "alert_rule_sweep",
+    "closing_wait_study",
     "post_view_anomalies",
     "user_ctr_anomalies",
 ]
@@ -188,6 +190,17 @@ def alert_rule_sweep(
     return anomalies.alert_rates(quarter_hour_metrics(spark, data_dir), candidates)
 
 
+def closing_wait_study(
+    spark: SparkSession, data_dir: str, *, wait_minutes: Sequence[int] = defaults.CLOSING_WAITS
+) -> DataFrame:
+    """Choose how long the streams wait for late rows: try each wait on all history.
+
+    Gives, per wait and watched metric, how far the closed buckets would have been from their final
+    values, and how many alerts would have been false or missed. The logs are read once.
+    """
+    return compare_waits(read_events(spark, data_dir), read_rules(spark, data_dir), wait_minutes)
+
+
 def post_view_anomalies(
     spark: SparkSession, data_dir: str, *, n: int = 3, a: float = 5.0
 ) -> DataFrame:

@@ -213,3 +213,21 @@ SELECT metric, ts, dimension, dimensions_value, own AS value, expected, own - ex
        if(abs(gap) >= 1e-9, change / gap, NULL) AS share
 FROM changes
 """
+
+WAIT_COMPARISON = f"""{EVENTS},
+waits AS (SELECT unnest({list(defaults.CLOSING_WAITS)}) AS wait_minutes),
+happened AS (FROM events WHERE time <= loaded_at),
+accepted AS (FROM happened, waits WHERE loaded_at < ts + to_minutes(15 + wait_minutes)),
+settled AS (SELECT metric, ts, value AS final, is_alert AS is_real
+            FROM ({scored(buckets("happened"))}))
+SELECT wait_minutes, metric, count(final) AS buckets,
+       count(*) FILTER (value = final) AS exact_buckets,
+       sum(abs(coalesce(value, 0) - final)) / nullif(sum(final), 0) AS relative_error,
+       count(*) FILTER (is_alert) AS alerts,
+       count(*) FILTER (is_alert AND NOT is_real) AS false_alerts,
+       count(*) FILTER (is_real AND is_alert IS NOT TRUE) AS missed_alerts
+FROM settled CROSS JOIN waits
+LEFT JOIN ({scored(buckets("accepted", "wait_minutes,"), "wait_minutes,")})
+USING (wait_minutes, metric, ts)
+GROUP BY wait_minutes, metric
+"""

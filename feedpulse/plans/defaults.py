@@ -13,6 +13,7 @@ RUN_DATE = date(2023, 9, 7)
 HISTORY = settled_history(HISTORY_START, RUN_DATE)
 POLL_TIME = datetime(2023, 9, 7, 18, 7)
 REPLAY = Clock(datetime(2023, 7, 3), datetime(2023, 9, 7, 19))
+CLOSING_WAITS = (0, 5, 15, 30, 60, 180, 720, 1440)
 NIGHTLY_RUNS = (datetime(2023, 9, 4, 23), datetime(2023, 9, 5, 23), datetime(2023, 9, 6, 23))
 
 DELIVERY_CUTOFF = datetime(2023, 9, 1)

@@ -95,6 +95,7 @@ STATEMENTS = {
     alerts.outage_alerts: alerts_sql.OUTAGES,
     alerts.segment_alerts: alerts_sql.SEGMENT_ALERTS,
     alerts.alert_rule_sweep: alerts_sql.RULE_SWEEP,
+    alerts.closing_wait_study: alerts_sql.WAIT_COMPARISON,
     alerts.post_view_anomalies: alerts_sql.POST_VIEW_ANOMALIES,
     alerts.user_ctr_anomalies: alerts_sql.USER_CTR_ANOMALIES,
     impact.daily_metric_series: impact_sql.DAILY_METRIC_SERIES,
@@ -119,6 +120,7 @@ EVEN_IN_SILENCE = [
     studies.ab_linearized_study,
     alerts.alert_poll,
     alerts.alert_rule_sweep,
+    alerts.closing_wait_study,
     alerts.alert_incidents,
     impact.daily_metric_series,
     forecasts.hourly_load_series,
