@@ -56,6 +56,7 @@ def repair(spark: SparkSession, output_dir: str, logs: Logs, delivery: Delivery)
     """``merge_late_facts`` for a delivery, and for all files that landed since the last repair.
 
     The folder's ``user_calendars`` are brought up to date on the way, from the dates with new rows.
+    If a merged file has been replaced, every date that still has rows is computed again.
     """
     facts = cube.Facts.of_logs(*logs.rows)
 

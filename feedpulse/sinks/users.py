@@ -3,6 +3,9 @@
 Beside each lies a table of the log files that have been merged into it, such as
 ``first_seen_files``. A job opens only the others, however late they land and however old their rows
 are. The users are stored in buckets, so a merge shuffles only what the new rows add.
+
+A first date or a latest profile cannot be taken back. So when merged files are replaced by
+corrected ones, a job starts again from the last version that had not seen them.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 from typing import NamedTuple
 
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedpulse.execution import stack, task_count
+from feedpulse.execution import materialize, side_by_side, stack, task_count
 from feedpulse.functions.times import epoch_micros
 from feedpulse.operators import audience, profiles
 from feedpulse.operators.calendars import CALENDAR_SCHEMA
@@ -27,7 +30,14 @@ from feedpulse.periods import Delivery
 from feedpulse.sinks.catalog import Bucketing
 from feedpulse.sinks.folders import Folder
 from feedpulse.sinks.tables import SnapshotTable, Table
-from feedpulse.sources.files import FILE, FILE_SCHEMA, list_files, rows_in, with_file
+from feedpulse.sources.files import (
+    FILE,
+    FILE_SCHEMA,
+    list_files,
+    rows_in,
+    superseded_files,
+    with_file,
+)
 from feedpulse.sources.tables import Logs
 
 # The buckets are doubled when they have grown beyond this.
@@ -63,13 +73,17 @@ def latest_profiles(through: date | None = None) -> Fold:
 
 
 class _Version(NamedTuple):
-    """A version's folder and notes. It has no row loaded after ``last_loaded``."""
+    """A version's folder and notes. It has no row loaded after ``last_loaded``.
+
+    ``parent`` names the version that it was merged from. It is empty for none, and None if unknown.
+    """
 
     folder: str | None
     buckets: int
     files: str | None = None
     last_loaded: int | None = None
     serves: str = date.min.isoformat()
+    parent: str | None = None
 
 
 @dataclass(frozen=True)
@@ -77,7 +91,8 @@ class UserTable(SnapshotTable):
     """A summary of the logs whose every version records which of their rows it accounts for.
 
     Readers add all others, so a table that has fallen behind costs time but never changes an
-    answer. What came from files that have since been retired stays. Logs that cannot tell their
+    answer. What came from files that have since been retired stays, and what came from replaced
+    ones goes. Where the two conflict, all stays and a warning says so. Logs that cannot tell their
     files, such as views, are merged whole every time.
     """
 
@@ -88,8 +103,7 @@ class UserTable(SnapshotTable):
 
     def current(self, fold: Fold, logs: Logs) -> DataFrame:
         """The summary of all the logs' rows, without writing anything."""
-        start = self._start()
-        unmerged = self._unmerged(start, logs, Delivery())
+        start, _, unmerged = self._outstanding(self._start(), logs, Delivery())
         return self._folded(start, fold, unmerged, start.buckets) if unmerged else self._read(start)
 
     def catch_up(
@@ -109,9 +123,12 @@ class UserTable(SnapshotTable):
         """Gives the summary of all rows, and each log's rows that an existing table lacked, if any.
 
         Those count as merged only once the block has ended well, so a job can act on each of them.
+        After a correction all rows are given, as nothing tells which dates the removed ones had.
         """
         start = self._start()
         with self._merging(start, fold, logs, Delivery()) as (version, unmerged):
+            if unmerged and start.folder != f"{self.path}/{version.parent}":
+                unmerged = logs.rows
             yield self._read(version), unmerged if start.folder else []
 
     def upsert(self, fold: Fold, logs: Logs, delivery: Delivery) -> None:
@@ -135,7 +152,7 @@ class UserTable(SnapshotTable):
     def _merging(
         self, start: _Version, fold: Fold, logs: Logs, delivery: Delivery
     ) -> Iterator[tuple[_Version, list[DataFrame]]]:
-        unmerged = self._unmerged(start, logs, delivery)
+        start, delivery, unmerged = self._outstanding(start, logs, delivery)
         if not unmerged:
             yield start, unmerged
             return
@@ -144,15 +161,61 @@ class UserTable(SnapshotTable):
         while buckets * MAX_BUCKET_BYTES < size:
             buckets *= 2
         summary = self._folded(start, fold, [delivery.select(log) for log in unmerged], buckets)
-        Bucketing("user_id", buckets).write(summary, folder)
-
-        files = self.merged_files.publish(self._files_after(start, logs, unmerged, delivery))
-        newest = F.greatest(F.max("last_loaded"), F.lit(start.last_loaded))
-        (last_loaded,) = self.merged_files.read_version(files).agg(newest).first()
-        version = _Version(folder, buckets, files.rpartition("/")[2], last_loaded, start.serves)
+        _, (files, last_loaded) = side_by_side(
+            self.spark,
+            lambda: Bucketing("user_id", buckets).write(summary, folder),
+            lambda: self._record(start, self._files_after(start, logs, unmerged, delivery)),
+        )
+        parent = (start.folder or "").rpartition("/")[2]
+        version = _Version(folder, buckets, files, last_loaded, start.serves, parent)
         yield version, unmerged
         self.versions.annotate(folder, dict(zip(version._fields[1:], version[1:])))
 
+    def _record(self, start: _Version, files: DataFrame) -> tuple[str, int | None]:
+        """Publish the merged files; gives that version's name and the greatest load time so far."""
+        folder = self.merged_files.publish(files)
+        newest = F.greatest(F.max("last_loaded"), F.lit(start.last_loaded))
+        (last_loaded,) = self.merged_files.read_version(folder).agg(newest).first()
+        return folder.rpartition("/")[2], last_loaded
+
+    def _outstanding(
+        self, start: _Version, logs: Logs, delivery: Delivery
+    ) -> tuple[_Version, Delivery, list[DataFrame]]:
+        """The version to merge into, the load times to merge, and the rows to find them in."""
+        unmerged = self._unmerged(start, logs, delivery)
+        # A corrected file is a new one, so there is none unless something is unmerged.
+        if not (unmerged and start.folder and logs.locations):
+            return start, delivery, unmerged
+        sound = self._before_corrections(start, logs)._replace(serves=start.serves)
+        if sound == start:
+            return start, delivery, unmerged
+        if delivery.until and start.last_loaded is not None:
+            # The table must again get as far as it had.
+            behind = max(start.last_loaded + 1 - epoch_micros(delivery.until), 0)
+            delivery = Delivery(until=delivery.until + timedelta(microseconds=behind))
+        return sound, delivery, self._unmerged(sound, logs, delivery)
+
+    def _before_corrections(self, start: _Version, logs: Logs) -> _Version:
+        """The last version on the way to ``start`` that took nothing from a replaced file."""
+        present, version = list_files(self.spark, *logs.locations), start
+        replaced = materialize(superseded_files(self._files_of(start), present))
+        while version.folder and not self._files_of(version).join(replaced, FILE).isEmpty():
+            parent = self._parent_of(version)
+            added = parent and self._files_of(version).subtract(self._files_of(parent))
+            if not (parent and added.join(stack(present, replaced), FILE, "anti").isEmpty()):
+                _log.warning("%s cannot go back, and keeps rows of replaced files", self.path)
+                return start
+            version = parent
+        return version
+
+    def _parent_of(self, version: _Version) -> _Version | None:
+        """What a version was merged from, unless that is unknown or no longer stored."""
+        if version.parent == "":
+            return _Version(None, version.buckets)
+        folder = f"{self.path}/{version.parent}"
+        notes = version.parent and self.versions.notes(folder)
+        return _Version(folder, **notes) if notes else None
+
     def _unmerged(self, start: _Version, logs: Logs, delivery: Delivery) -> list[DataFrame]:
         """Each log's rows that the table lacks, in the files that the delivery touches, if any."""
         if not logs.locations:
@@ -200,7 +263,8 @@ class UserTable(SnapshotTable):
         return Bucketing("user_id", version.buckets).read(self.spark, version.folder, self.schema)
 
     def _files_of(self, version: _Version) -> DataFrame:
-        return self.merged_files.read_version(f"{self.merged_files.path}/{version.files}")
+        table = self.merged_files
+        return table.read_version(version.files and f"{table.path}/{version.files}")
 
 
 def first_seen_table(spark: SparkSession, folder: str) -> UserTable:

@@ -22,6 +22,17 @@ def list_files(spark: SparkSession, *locations: str) -> DataFrame:
     return with_file(reader.load(list(locations))).select(*FILE)
 
 
+def superseded_files(earlier: DataFrame, present: DataFrame) -> DataFrame:
+    """The files of an earlier listing that others have replaced, as opposed to just gone.
+
+    Either the file was written again under its path, or its partition folder now holds new files
+    only, which is what an overwrite by Spark leaves.
+    """
+    place = F.regexp_replace("file_path", "(/[^/]+=[^/]*)/[^/]+$", "$1").alias("place")
+    renewed = present.select(place).subtract(present.join(earlier, FILE, "semi").select(place))
+    return earlier.select(*FILE, place).join(renewed, "place", "semi").select(*FILE)
+
+
 def has_files(rows: DataFrame) -> bool:
     """Whether the rows can tell their files, which those of a view or a database cannot."""
     try:
