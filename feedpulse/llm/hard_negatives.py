@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from feedpulse.execution import materialize, measured, stack
 from feedpulse.llm.frames import parts_for, require_positive
-from feedpulse.llm.kronecker import PackedCandidates, largest_norm
+from feedpulse.llm.kronecker import PackedCandidates, largest_norm, magnitude_classes
 
 _SCORES_AT_ONCE = 2**17
 # Blocks of long vectors get fewer rows, so that none holds more components than this.
@@ -123,9 +124,14 @@ class _Search:
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= self.k)
 
     def _in_tile(self, vectors: pa.Table, anchors: pa.Table) -> Iterator[pa.RecordBatch]:
-        if not (vectors.num_rows and anchors.num_rows):
-            return
-        vectors = vectors.sort_by("vec_id")
+        if vectors.num_rows and anchors.num_rows:
+            for sides in product(*map(self._by_magnitude, (vectors.sort_by("vec_id"), anchors))):
+                yield from self._in_pack(*sides)
+
+    def _by_magnitude(self, rows: pa.Table) -> list[pa.Table]:
+        return [rows.take(numbers) for numbers in magnitude_classes(self._points(rows))]
+
+    def _in_pack(self, vectors: pa.Table, anchors: pa.Table) -> Iterator[pa.RecordBatch]:
         ids, known_labels = vectors["vec_id"].to_numpy(), vectors["label"].unique()
         labels, anchor_labels = (
             pc.index_in(side["label"], known_labels).fill_null(-1).to_numpy()

@@ -14,6 +14,8 @@ import numpy as np
 _MACHINE_BITS = 64
 # Scores too large for a machine word share one of Python's integers between this many.
 _FIELDS_PER_BIG_INTEGER = 16
+# The sizes of component from which a vector is packed apart from those with smaller ones.
+_MAGNITUDES = 2.0 ** np.array([11, 24, 48, 160])
 
 
 class PackedCandidates:
@@ -52,6 +54,15 @@ class PackedCandidates:
         return values.astype(np.int64) if self._is_native else np.frompyfunc(int, 1, 1)(values)
 
 
+def magnitude_classes(vectors: np.ndarray) -> list[np.ndarray]:
+    """The row numbers in groups of like size, ascending within each.
+
+    The largest vector of a pack sets the width of all its fields, so an outlier has to stay apart.
+    """
+    classes = np.digitize(np.abs(vectors).max(axis=1, initial=0), _MAGNITUDES)
+    return [np.flatnonzero(classes == each) for each in np.unique(classes)]
+
+
 def largest_norm(vectors: np.ndarray) -> int:
     """A positive whole number that the Euclidean length of no row exceeds."""
     # Dividing by a power of two is exact, and keeps the squares of huge values finite.
