@@ -71,14 +71,54 @@ def find_contamination(
     )
 
 
+def decontaminate(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = 10,
+    max_share: float = 0.5,
+    max_cuts: int = 3,
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, and no benchmark window left in any ``text``.
+
+    A document with over ``max_share`` of its words hit goes, and the others lose the hit words. A
+    cut joins the words on its two sides, which can complete another window. So the cut documents,
+    and only they, are searched again, and one that is still hit after ``max_cuts`` passes goes too.
+
+    Odd rows fare as in ``remove_contaminated_spans``.
+    """
+    require_positive(max_cuts=max_cuts)
+
+    def leaks_in(rows: DataFrame) -> DataFrame:
+        return materialize(find_contamination(rows, benchmark, window_words).where("n_hit > 0"))
+
+    leaks = leaks_in(docs)
+    untouched = drop_contaminated(docs, leaks)
+    cut = _by_finding(docs, leaks.where(~_is_over(max_share)), "left_semi")
+    for _ in range(max_cuts):
+        cut = materialize(remove_contaminated_spans(cut, leaks))
+        leaks = leaks_in(cut)
+        if leaks.isEmpty():
+            return stack(untouched, cut)
+    return stack(untouched, drop_contaminated(cut, leaks))
+
+
+def leaks_per_item(benchmark: DataFrame, findings: DataFrame) -> DataFrame:
+    """Per ``item_id``: in how many rows of ``findings`` it occurs, and the least such ``doc_id``.
+
+    Items with ``n_documents`` 0 can still judge a model that was trained on the corpus as it is.
+    Items that share an id count as one, and those with a null id are left out.
+    """
+    occurrences = findings.select(F.explode("item_ids").alias("item_id"), "doc_id")
+    per_item = stack(benchmark.select("item_id").dropna(), occurrences).groupBy("item_id")
+    return per_item.agg(F.count("doc_id").alias("n_documents"), F.min("doc_id").alias("doc_id"))
+
+
 def drop_contaminated(docs: DataFrame, findings: DataFrame, max_share: float = 0.0) -> DataFrame:
     """The rows of ``docs``, with all their columns, of which at most that share of words is hit.
 
     ``findings`` is their ``find_contamination``. Rows with a null id were not checked, and go.
     """
-    failed = findings.where(F.col("n_hit") > max_share * F.col("n_words"))
-    failed = measured(failed.select(*_DOCUMENT).distinct())
-    return _wrapped(docs).join(failed, _DOCUMENT, "left_anti").select("document.*")
+    return _by_finding(docs, findings.where(_is_over(max_share)), "left_anti")
 
 
 def remove_contaminated_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -185,6 +225,15 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     )
 
 
+def _by_finding(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    keys = measured(findings.select(*_DOCUMENT).distinct())
+    return _wrapped(docs).join(keys, _DOCUMENT, how).select("document.*")
+
+
+def _is_over(share: float) -> Column:
+    return F.col("n_hit") > share * F.col("n_words")
+
+
 def _is_whole() -> Column:
     return F.col("start") + F.col("length") <= F.size("words")
 

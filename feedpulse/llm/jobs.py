@@ -34,6 +34,7 @@ __all__ = [
     "periodic_runs",
     "benchmark_contamination",
     "decontaminated_documents",
+    "leaked_items",
     "source_mix",
     "packed_pieces",
     "token_file_inventory",
@@ -144,10 +145,14 @@ def decontaminated_documents(
 ) -> DataFrame:
     """Cut benchmark passages out of all documents, and drop those with over ``max_share``."""
     docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.decontaminate(docs, items, window_words, max_share)
+
+
+def leaked_items(spark: SparkSession, data_dir: str, *, window_words: int = 10) -> DataFrame:
+    """Count for every benchmark item the documents that it has leaked into, and name the first."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     findings = decontamination.find_contamination(docs, items, window_words)
-    leaks = materialize(findings.where("n_hit > 0"))
-    kept = decontamination.drop_contaminated(docs, leaks, max_share)
-    return decontamination.remove_contaminated_spans(kept, leaks)
+    return decontamination.leaks_per_item(items, findings)
 
 
 def source_mix(

@@ -8,8 +8,10 @@ import pyarrow.parquet as pq
 from feedpulse.execution import literal_table
 from feedpulse.llm import decontamination, jobs
 from feedpulse.llm.decontamination import (
+    decontaminate,
     drop_contaminated,
     find_contamination,
+    leaks_per_item,
     remove_contaminated_spans,
 )
 from tests.llm.corpus import (
@@ -122,6 +124,35 @@ def test_spans_or_whole_documents_are_removed_and_all_else_stays(spark):
     assert sorted_rows(drop_contaminated(docs, findings, 0.95), "doc_id") == [(1,), (2,), (3,)]
 
 
+def test_a_window_that_a_cut_completes_is_cut_too_or_its_document_goes(spark):
+    rest = "and many more words that are all quite harmless"
+    rows = [
+        (1, f"red {rest} fox"),
+        (2, f"red fox {rest}"),
+        *[(3, f"red (red fox) fox {rest}")] * 2,
+        (4, f"red red red fox fox fox {rest}"),
+        (5, "a red fox"),
+        (6, None),
+        (None, rest),
+    ]
+    docs, items = documents(spark, rows), benchmark(spark, [(1, "Red fox.")])
+    cleaned = decontaminate(docs, items, max_cuts=2)
+    assert cleaned.columns == docs.columns
+    expected = [rows[0], (2, rest), (3, rest), (3, rest), (6, None)]
+    assert sorted_rows(cleaned, "doc_id", "text") == expected
+    assert decontaminate(documents(spark, []), items).isEmpty()
+
+
+def test_every_item_is_listed_with_the_documents_that_leak_it(spark):
+    items, found = benchmark(spark, ODD_ITEMS), list(by_comparing_all_windows(ODD_ROWS, ODD_ITEMS))
+    expected = []
+    for item_id in sorted({item_id for item_id, _ in ODD_ITEMS} - {None}):
+        leaking = [doc_id for doc_id, _, _, item_ids in found if item_id in item_ids]
+        expected.append((item_id, len(leaking), min(leaking, default=None)))
+    report = leaks_per_item(items, find_contamination(documents(spark, ODD_ROWS), items))
+    assert sorted_rows(report, "item_id", "n_documents", "doc_id") == expected
+
+
 def test_the_job_matches_brute_force_and_starts_no_python_worker(spark, sample_dir, monkeypatch):
     plans, materialize = [], decontamination.materialize
 
