@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.execution import literal_table, stack
+from feedpulse.execution import literal_table, materialize, measured, stack
 from feedpulse.functions.metrics import known_user_counts, pooled_ctr, sample_variance, totals
 from feedpulse.functions.segments import EVERYONE, segment_name
 from feedpulse.functions.times import (
@@ -28,6 +28,8 @@ from feedpulse.periods import DateRange
 DAILY_METRICS = ("posts", "ctr", "actions")
 HOURS_PER_DAY = DAY // HOUR
 
+_WORD_BITS = 64
+
 
 def or_empty(value: str) -> Column:
     """In a table of metrics: the value, or what an empty day gives, 0 for all but the CTR."""
@@ -71,23 +73,20 @@ def daily_metrics(feed: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
 
     There is a ``segment`` for everyone, and one for each value of each of the ``attributes``.
     """
-    post_day = ["event_date", "post_id"]
-    sets = [post_day, *([*post_day, name] for name in attributes)]
-    is_everyone = F.grouping_id() == 2 ** len(attributes) - 1
     counts = (F.count("action").alias("actions"), *known_user_counts())
-    reduced = feed.groupBy(*post_day, *attributes).agg(*counts)
-    if attributes:
-        posts = reduced.groupingSets(sets, *post_day, *attributes).agg(
-            is_everyone.alias("is_everyone"), *totals("actions", "likes", "views")
-        )
-    else:
-        posts = reduced.withColumn("is_everyone", F.lit(True))
-    segment = F.coalesce(F.when(F.col("is_everyone"), EVERYONE), *map(segment_name, attributes))
+    volumes = (pooled_ctr().alias("ctr"), *totals("actions"))
+    if not attributes:
+        posts = feed.groupBy("event_date", "post_id").agg(*counts)
+        days = posts.groupBy("event_date").agg(F.count("post_id").alias("posts"), *volumes)
+        return days.select(F.lit(EVERYONE).alias("segment"), "event_date", *DAILY_METRICS)
+    cells = materialize(feed.groupBy("event_date", *attributes).agg(*counts))
+    members, point = _by_segment(cells, "segment", attributes), ["segment", "event_date"]
     return (
-        posts.groupBy("event_date", "is_everyone", *attributes)
-        .agg(F.count("post_id").alias("posts"), pooled_ctr().alias("ctr"), *totals("actions"))
-        .select(segment.alias("segment"), "event_date", *DAILY_METRICS)
-        .where(F.col("segment").isNotNull())
+        members.groupBy(*point)
+        .agg(*volumes)
+        .join(_daily_posts(feed, members, attributes), point, "left")
+        .fillna(0, subset="posts")
+        .select(*point, *DAILY_METRICS)
     )
 
 
@@ -189,6 +188,36 @@ def _action_counts(feed: DataFrame, period: Column, attributes: Sequence[str]) -
     return actions.groupBy(period, *attributes).agg(F.count("*").alias("actions"))
 
 
+def _daily_posts(feed: DataFrame, members: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Exact distinct ``posts`` per segment and date; ``members`` maps attributes to segments.
+
+    Each segment is a bit of some word, the busiest first. A post's day is then one row per word,
+    not one per segment or per combination of attributes, and those rows merge before the shuffle.
+    """
+    sizes = members.groupBy("segment").agg(*totals("actions")).sort(F.desc("actions"))
+    number = F.col("number")
+    places = materialize(sizes.withColumn("number", F.monotonically_increasing_id())).select(
+        "segment",
+        F.floor(number / _WORD_BITS).alias("word"),
+        (number % _WORD_BITS).cast("int").alias("bit"),
+    )
+    mask = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit")))
+    keys = (F.col(name).alias(f"mask_{name}") for name in attributes)
+    masks = measured(members.join(places, "segment").groupBy(*keys, "word").agg(mask.alias("mask")))
+    return (
+        feed.where(F.col("post_id").isNotNull())
+        .join(masks, [F.col(name).eqNullSafe(F.col(f"mask_{name}")) for name in attributes])
+        .groupBy("event_date", "post_id", "word")
+        .agg(F.bit_or("mask").alias("mask"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))))
+        .where(F.bit_get("mask", "bit") == 1)
+        .groupBy("event_date", "word", "bit")
+        .agg(F.count("*").alias("posts"))
+        .join(places, ["word", "bit"])
+        .select("segment", "event_date", "posts")
+    )
+
+
 def _by_segment(
     rows: DataFrame, name: str, attributes: Sequence[str], everyone: bool = True
 ) -> DataFrame:
