@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.execution import broadcast_if_small, materialize
+from feedpulse.execution import broadcast_if_small, materialize, spread_for, task_loads
 from feedpulse.functions.metrics import total, totals
 from feedpulse.functions.segments import dimension_values, known_age
 from feedpulse.operators import anomalies, buckets
@@ -15,6 +15,9 @@ from feedpulse.operators.series import to_long
 
 _SEGMENT = ("dimension", "dimensions_value")
 
+# Slices are dealt out by hash, so several of the largest must fit into one task.
+_SLICES_PER_TASK = 8
+
 
 def segment_changes(
     events: DataFrame, rules: Sequence[anomalies.Rule], dimensions: Sequence[str]
@@ -25,11 +28,13 @@ def segment_changes(
     total. Every ``share`` thus sums to 1 per dimension, but for user counts, as one user may be in
     two segments. Only the buckets that some alert rests on are split.
     """
-    evidence = materialize(_evidence(buckets.quarter_hour_metrics(events), rules))
+    metrics = materialize(buckets.quarter_hour_metrics(events))
+    evidence = materialize(_evidence(metrics, rules))
     count = evidence.count()
     wanted = broadcast_if_small(evidence.select("ts").distinct(), count)
     rows = events.select("*", buckets.bucket_start()).join(wanted, "ts", "left_semi")
-    counts = _per_segment(rows.withColumn("age", known_age()), dimensions)
+    overall = metrics.join(wanted, "ts", "left_semi")
+    counts = _per_segment(rows.withColumn("age", known_age()), overall, dimensions)
     # A metric is null where its log has no row of the segment.
     points = to_long(counts.withColumn("ctr", F.col("likes")), ["ts", *_SEGMENT], buckets.METRICS)
     points = points.dropna(subset="value")
@@ -63,10 +68,19 @@ def _evidence(metrics: DataFrame, rules: Sequence[anomalies.Rule]) -> DataFrame:
     )
 
 
-def _per_segment(events: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def _per_segment(events: DataFrame, overall: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The count metrics per bucket and segment, in as many tasks as the ``overall`` ones call for.
+
+    A task holds a row per bucket, user and segment. Buckets stay whole, so that it can sum them
+    up, unless one is too large for that. They are then cut into slices of their users.
+    """
+    size = (F.zeroifnull("users_lenta") + F.zeroifnull("users_mes")) * len(dimensions)
+    held, largest = overall.agg(total(size), F.zeroifnull(F.max(size))).first()
+    own_slice = F.pmod(F.xxhash64("user_id"), F.lit(task_loads(largest * _SLICES_PER_TASK)))
+    variants = buckets.per_user(events, "ts", *dimensions).withColumn("slice", own_slice)
     # With each user's bucket in one place, the rows multiply by dimension after the shuffle.
-    variants = buckets.per_user(events, "ts", *dimensions).repartition("ts", "user_id")
+    variants = spread_for(variants, held, "ts", "slice")
     members = variants.select("*", dimension_values(dimensions))
-    users = members.groupBy("ts", *_SEGMENT, "is_feed", "user_id")
+    users = members.groupBy("ts", "slice", *_SEGMENT, "is_feed", "user_id")
     users = users.agg(*totals("likes", "views", "messages_sent"))
     return buckets.per_bucket(users, "ts", *_SEGMENT)
