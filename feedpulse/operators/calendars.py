@@ -23,10 +23,12 @@ CALENDAR_SCHEMA = (
 def changes(calendars: DataFrame, feed_facts: DataFrame, message_facts: DataFrame) -> DataFrame:
     """The rows that, ``merged`` with the calendars, bring them up to these facts.
 
-    The feed facts must be all there are of their user-days. Facts that the calendars have seen
-    before change nothing.
+    The feed facts must be all there are of their user-days, and should be reduced to a few rows
+    for each, as one task sorts all of a user's. Facts that the calendars have seen before change
+    nothing.
     """
-    endings = feed_facts.groupBy(*USER_DAY).agg(F.max(by_recency("time")).alias("last"))
+    by_day = feed_facts.repartition("user_id").groupBy("user_id", "event_date")
+    endings = by_day.agg(F.max(by_recency("time")).alias("last"))
     profile = (f"last.{name}" for name in PROFILE)
     fresh = endings.groupBy("user_id", _period(), *profile).agg(F.bit_or(_bit()).alias("ended"))
     days = fresh.groupBy("user_id", "period").agg(F.bit_or("ended").alias("days"))

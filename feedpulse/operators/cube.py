@@ -15,8 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.execution import stack
-from feedpulse.functions.metrics import LIKE, VIEW, total, totals
+from feedpulse.execution import spread_for, stack
+from feedpulse.functions.metrics import counted, total, totals
 from feedpulse.functions.segments import dimension_values, known_age
 from feedpulse.functions.times import DAY, midnight
 from feedpulse.operators.audience import of_known_users
@@ -47,14 +47,9 @@ class Facts(NamedTuple):
 
     @classmethod
     def of_logs(cls, feed: DataFrame, messages: DataFrame) -> Facts:
-        """One fact per event, leaving out those that lack a user or a receiver."""
-        action = F.col("action")
-        feed_facts = of_known_users(feed.withColumn("age", known_age())).select(
-            *_PROFILE_DAY,
-            "time",
-            action.eqNullSafe(VIEW).cast("long").alias("views"),
-            action.eqNullSafe(LIKE).cast("long").alias("likes"),
-        )
+        """One fact per row, leaving out those that lack a user or a receiver."""
+        known = of_known_users(counted(feed).withColumn("age", known_age()))
+        feed_facts = known.select(*_PROFILE_DAY, "time", "views", "likes")
         return cls(feed_facts, _message_facts(messages))
 
     @classmethod
@@ -69,7 +64,11 @@ class Facts(NamedTuple):
 
     def on(self, dates: Collection[date]) -> Facts:
         """The facts of these dates."""
-        return Facts(*(facts.where(on_dates(dates)) for facts in self))
+        return self._make(facts.where(on_dates(dates)) for facts in self)
+
+    def feed_days(self) -> DataFrame:
+        """The feed facts in a few rows per user and day, however busy the user."""
+        return self.feed.groupBy(*_PROFILE_DAY).agg(_last_time(), *totals("views", "likes"))
 
     def user_days(self) -> DataFrame:
         """Every date and user that a fact is about, as reader, sender or receiver."""
@@ -83,6 +82,13 @@ class Facts(NamedTuple):
         return Facts(self.feed.join(user_days, USER_DAY, "semi"), stack(sent, received))
 
 
+class CondensedFacts(Facts):
+    """Facts of logs that have been summed up by user and day, which is not worth doing again."""
+
+    def feed_days(self) -> DataFrame:
+        return self.feed
+
+
 def compacted(fact_rows: DataFrame) -> DataFrame:
     """The same facts in one row per date, user, profile and receiver."""
     grouped = fact_rows.groupBy(*_PROFILE_DAY, "receiver_id")
@@ -95,18 +101,21 @@ def message_activity(messages: DataFrame) -> DataFrame:
     return ends.groupBy("event_date", "user_id").agg(*totals(*_MESSAGE_MEASURES))
 
 
-def user_days(facts: Facts) -> DataFrame:
+def user_days(facts: Facts, max_rows: int | None = None) -> DataFrame:
     """All six measures per date, user and profile.
 
     One sort of each user's days finds the profile for every day they received messages on, in
-    place of a join between receivers and all their earlier feed rows.
+    place of a join between receivers and all their earlier feed rows. ``max_rows``, a bound on
+    the days to sort, lets that sort run in small tasks.
     """
     message_days = (
         _message_ends(facts.messages, by=PROFILE)
         .groupBy(*_PROFILE_DAY, "role")
         .agg(_last_time(), *totals(*_MESSAGE_MEASURES))
     )
-    days = stack(_feed_days(facts.feed).withColumn("role", F.lit("reader")), message_days)
+    days = stack(facts.feed_days().withColumn("role", F.lit("reader")), message_days)
+    if max_rows is not None:
+        days = spread_for(days, max_rows, "user_id")
 
     role = F.col("role")
     so_far = Window.partitionBy("user_id").orderBy("event_date")
@@ -187,14 +196,10 @@ def _receivers(message_facts: DataFrame) -> DataFrame:
     return message_facts.select("event_date", F.col("receiver_id").alias("user_id"))
 
 
-def _feed_days(feed_facts: DataFrame) -> DataFrame:
-    return feed_facts.groupBy(*_PROFILE_DAY).agg(_last_time(), *totals("views", "likes"))
-
-
 def _message_facts(messages: DataFrame) -> DataFrame:
-    addressed = of_known_users(messages).where(F.col("receiver_id").isNotNull())
+    addressed = of_known_users(counted(messages)).where(F.col("receiver_id").isNotNull())
     return addressed.withColumn("age", known_age()).select(
-        *_PROFILE_DAY, "time", "receiver_id", F.lit(1).cast("long").alias("messages")
+        *_PROFILE_DAY, "time", "receiver_id", "messages"
     )
 
 

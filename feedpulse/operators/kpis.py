@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.execution import materialize, stack
-from feedpulse.functions.metrics import action_counts, ctr, pct_change, totals, trend_label
+from feedpulse.functions.metrics import action_counts, counted, ctr, pct_change, totals, trend_label
 from feedpulse.functions.segments import CHANNELS
 from feedpulse.functions.text import fixed_point, percent
 from feedpulse.functions.times import WEEK_DAYS
@@ -42,8 +42,9 @@ ACTIVITY_SCHEMA = "event_date date, ctr double, " + ", ".join(f"{kpi} bigint" fo
 def daily_feed_audience(feed: DataFrame) -> DataFrame:
     """The four ``FEED_CHARTS`` for each date with feed rows."""
     users = F.count_distinct("user_id").alias("dau")
-    rate = F.try_divide(*action_counts()).alias("ctr")
-    return feed.groupBy("event_date").agg(users, rate, *action_counts())
+    counts = totals("likes", "views")
+    rate = F.try_divide(*counts).alias("ctr")
+    return counted(feed).groupBy("event_date").agg(users, rate, *counts)
 
 
 def daily_feed_kpis(feed: DataFrame) -> DataFrame:
@@ -73,13 +74,13 @@ def daily_feed_kpis(feed: DataFrame) -> DataFrame:
 
 def daily_app_activity(events: DataFrame) -> DataFrame:
     """Audience by product and channel, volumes and CTR for each date, in one pass over the logs."""
-    source = F.col("source")
-    user_days = events.groupBy("event_date", "user_id").agg(
+    rows, source = counted(events), F.col("source")
+    user_days = rows.groupBy("event_date", "user_id").agg(
         *product_flags(),
         *(F.bool_or(source == channel).alias(channel) for channel in CHANNELS),
-        F.count("action").alias("actions_feed"),
-        F.count("receiver_id").alias("actions_message"),
-        *action_counts(),
+        F.sum("actions").alias("actions_feed"),
+        F.sum("messages").alias("actions_message"),
+        *totals("likes", "views"),
     )
     days = user_days.groupBy("event_date").agg(
         F.count("user_id").alias("dau_all"),

@@ -8,11 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.execution import output_folder, stack
-from feedpulse.functions.times import midnight
+from feedpulse.execution import output_folder, side_by_side, stack
+from feedpulse.functions.metrics import counted, totals
+from feedpulse.functions.segments import ATTRIBUTES
+from feedpulse.functions.times import date_literal, midnight
 from feedpulse.operators import audience, cube, kpis
 from feedpulse.operators.calendars import CALENDAR_SCHEMA
-from feedpulse.operators.cube import Facts
+from feedpulse.operators.cube import CondensedFacts, Facts
 from feedpulse.periods import on_dates, yesterday
 from feedpulse.plans import defaults
 from feedpulse.sinks.cube import cube_table, merge_late_facts, updated_calendars
@@ -25,6 +27,8 @@ from feedpulse.sources.tables import read_logs, read_table
 
 __all__ = ["delivery_to_report"]
 
+_USER_DAY = ("event_date", "user_id", *ATTRIBUTES)
+
 
 def delivery_to_report(
     spark: SparkSession,
@@ -51,15 +55,15 @@ def delivery_to_report(
     folder, snapshot = output_folder(spark, output_dir), read_logs(spark, data_dir)
     marts = _Marts(spark, folder)
     if not marts.published():
-        marts.restate(snapshot, snapshot, snapshot_date)
+        snapshot = marts.build(*snapshot, snapshot_date)
     published = marts.published()
     if run_date < max(published):
         raise ValueError(f"{folder} has already been brought up to {max(published)}")
 
     lines = read_table(spark, delivery_dir or data_dir, EXPORT_LINES)
-    loaded = [table.read() for table in load_lines(lines, LOGS, folder)]
+    loaded = [counted(table.read()) for table in load_lines(lines, LOGS, folder)]
     in_delivery = id_range(lines)
-    logs = [stack(own, more) for own, more in zip(snapshot, loaded)]
+    logs = [stack(counted(own), more) for own, more in zip(snapshot, loaded)]
     unseen = [
         stack(log.where(~_before(max(published))), more.where(in_delivery))
         for log, more in zip(logs, loaded)
@@ -79,39 +83,74 @@ class _Marts:
         self.cube = cube_table(spark, folder)
         self.kpis = SnapshotTable(spark, f"{folder}/daily_kpis", kpis.KPI_SCHEMA)
         summaries = f"{folder}/delivery_summaries"
+        self.spark, self.summaries = spark, summaries
         self.activity = SnapshotTable(spark, f"{summaries}/activity", kpis.ACTIVITY_SCHEMA)
         self.starts = SnapshotTable(spark, f"{summaries}/first_seen", audience.FIRST_SEEN_SCHEMA)
         self.calendars = SnapshotTable(spark, f"{summaries}/calendars", CALENDAR_SCHEMA)
 
+    def build(self, feed: DataFrame, messages: DataFrame, run_date: date) -> list[DataFrame]:
+        """Fill the new tables from all history, reading each log once.
+
+        Gives the logs as summed up by user and day, which holds all that tables and reports need.
+        """
+        logs = [
+            self._condensed("feed_days", feed, _USER_DAY, ("actions", "likes", "views")),
+            self._condensed("message_days", messages, (*_USER_DAY, "receiver_id"), ("messages",)),
+        ]
+        self.restate(logs, logs, run_date, CondensedFacts)
+        return logs
+
     def published(self) -> dict[date, str]:
         """The latest version of the KPIs for each run date."""
         versions = reversed(list(self.kpis.versions.annotated()))
         return {date.fromisoformat(notes["run_date"]): version for version, notes in versions}
 
     def restate(
-        self, logs: Sequence[DataFrame], unseen: Sequence[DataFrame], run_date: date
+        self,
+        logs: Sequence[DataFrame],
+        unseen: Sequence[DataFrame],
+        run_date: date,
+        form: type[Facts] = Facts,
     ) -> DataFrame:
         """Cover the dates before ``run_date``, and give their KPIs.
 
         ``unseen`` holds the rows that the tables may lack. It only says what to compute again, so
         it may repeat rows, and every step can be run twice.
         """
-        self.starts.publish(audience.with_newcomers(self.starts.read(), *unseen))
         ended, late = ([log.where(_before(run_date)) for log in each] for each in (logs, unseen))
-        facts, late_facts = Facts.of_logs(*ended), Facts.of_logs(*late)
-        self.calendars.publish(updated_calendars(self.calendars.read(), late_facts, facts))
-        if self.published():
-            merge_late_facts(self.cube, late_facts, facts, self.calendars.read())
-        else:
-            self.cube.replace_partitions(cube.cube(cube.user_days(facts)))
-
-        is_outdated = on_dates(event_dates(audience.all_events(*late)))
-        fresh = kpis.daily_app_activity(audience.all_events(*ended).where(is_outdated))
-        self.activity.publish(stack(fresh, self.activity.read().join(fresh, "event_date", "anti")))
+        side_by_side(
+            self.spark,
+            lambda: self.starts.publish(audience.with_newcomers(self.starts.read(), *unseen)),
+            lambda: self._restate_cube(form.of_logs(*ended), form.of_logs(*late)),
+            lambda: self._restate_activity(audience.all_events(*ended), audience.all_events(*late)),
+        )
         version = self.kpis.publish(kpis.app_kpis(self.activity.read(), self.starts.read()))
         self.kpis.versions.annotate(version, {"run_date": run_date.isoformat()})
         return self.kpis.read_version(version)
 
+    def _condensed(
+        self, name: str, log: DataFrame, keys: Sequence[str], counts: Sequence[str]
+    ) -> DataFrame:
+        """Store a log's counts and latest ``time`` per key, in date order for scans to skip by."""
+        rows = counted(log).groupBy(*keys).agg(F.max("time").alias("time"), *totals(*counts))
+        schema = rows.schema.toNullable().toDDL()
+        table = SnapshotTable(self.spark, f"{self.summaries}/{name}", schema)
+        return table.read_version(table.publish(rows.sortWithinPartitions("event_date")))
+
+    def _restate_cube(self, facts: Facts, late: Facts) -> None:
+        self.calendars.publish(updated_calendars(self.calendars.read(), late, facts))
+        if self.published():
+            merge_late_facts(self.cube, late, facts, self.calendars.read())
+        else:
+            max_rows = facts.feed.count() + 2 * facts.messages.count()
+            self.cube.replace_partitions(cube.cube(cube.user_days(facts, max_rows)))
+
+    def _restate_activity(self, events: DataFrame, late: DataFrame) -> None:
+        outdated = event_dates(late)
+        fresh = kpis.daily_app_activity(events.where(on_dates(outdated)))
+        is_outdated = F.col("event_date").isin([date_literal(day) for day in outdated])
+        self.activity.publish(stack(fresh, self.activity.read().where(~is_outdated)))
+
 
 def _before(day: date) -> Column:
     return F.col("time") < midnight(day)

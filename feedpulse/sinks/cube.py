@@ -76,4 +76,4 @@ def updated_calendars(stored: DataFrame, late: cube.Facts, facts: cube.Facts) ->
 
 
 def _calendar_changes(stored: DataFrame, late: cube.Facts, facts: cube.Facts) -> DataFrame:
-    return calendars.changes(stored, facts.on(event_dates(late.feed)).feed, late.messages)
+    return calendars.changes(stored, facts.on(event_dates(late.feed)).feed_days(), late.messages)

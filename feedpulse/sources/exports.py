@@ -19,6 +19,16 @@ _NULL = r"\N"
 _INTEGER = r"\A-?[0-9]+\z"
 _UTC_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+# Fields that are sure to pass: numbers too short to overflow, and days that every year has.
+_PLAIN_DAY = "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)"
+_PLAIN_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_PLAIN_FIELDS = {
+    "string": r"[^\t]*+",
+    "int": r"(?:-?[0-9]{1,9}+|\\N)",
+    "bigint": r"(?:-?[0-9]{1,18}+|\\N)",
+    "timestamp": f"[1-9][0-9]{{3}}-(?:{_PLAIN_DAY}|(?:0[13578]|1[02])-31) {_PLAIN_CLOCK}",
+}
+
 # One field more than the widest log is enough to tell that a line has too many.
 _SPLIT_LIMIT = max(len(COLUMNS[log]) for log in LOGS) + 1
 
@@ -57,7 +67,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def broken_lines(lines: DataFrame) -> DataFrame:
     """The failing lines, unchanged, each with its reason."""
-    return check_lines(lines).where(F.col("reason").isNotNull())
+    is_plain = (F.when(F.col("log_name") == log, _is_plain(log)) for log in LOGS)
+    doubtful = lines.where(~F.coalesce(*is_plain, F.lit(False)))
+    return check_lines(doubtful).where(F.col("reason").isNotNull())
 
 
 def typed_rows(lines: DataFrame, log: str) -> DataFrame:
@@ -66,7 +78,7 @@ def typed_rows(lines: DataFrame, log: str) -> DataFrame:
         _typed(F.get("fields", position), data_type).alias(name)
         for position, (name, data_type) in enumerate(COLUMNS[log].items())
     )
-    good = _with_fields(lines_of(lines, log)).where(_first_fault(log).isNull())
+    good = _with_fields(lines_of(lines, log)).where(_is_plain(log) | _first_fault(log).isNull())
     return with_event_date(good.select("line_id", *columns))
 
 
@@ -74,6 +86,12 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return with_computed_once(lines, fields=F.split("raw_line", "\t", _SPLIT_LIMIT))
 
 
+def _is_plain(log: str) -> Column:
+    """Whether one match shows a line to be good. Any other line is checked field by field."""
+    fields = r"\t".join(_PLAIN_FIELDS[data_type] for data_type in COLUMNS[log].values())
+    return F.col("raw_line").rlike(rf"\A{fields}\z")
+
+
 def _first_fault(log: str) -> Column:
     columns = COLUMNS[log]
     fault = F.when(F.ifnull(F.col("raw_line"), F.lit("")) == "", "empty")

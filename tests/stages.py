@@ -28,6 +28,8 @@ def executed_stages(spark: SparkSession) -> Iterator[list[Stage]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+    numbers = {number for job in jobs for number in job.stageIds}
+    # A long session forgets stages, first of all those that were skipped.
+    for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, numbers)):
         figures = stage.numCompleteTasks(), stage.inputRecords(), stage.shuffleWriteRecords()
         found.append(Stage(*figures))

@@ -8,9 +8,12 @@ from feedpulse.plans import cube_sql, delivery_sql
 from feedpulse.plans.delivery import delivery_to_report
 from feedpulse.sinks import outbox
 from feedpulse.sinks.cube import cube_table
-from feedpulse.sources.schemas import COLUMNS, FEED_ACTIONS, MESSAGE_ACTIONS
+from feedpulse.sources import exports
+from feedpulse.sources.schemas import COLUMNS, EXPORT_LINES, FEED_ACTIONS, LOGS, MESSAGE_ACTIONS
+from feedpulse.sources.tables import read_table
 from tests.builders import deliver, feed_row, message_row
 from tests.compare import assert_matches_sql, assert_same
+from tests.stages import executed_stages
 
 
 def line(line_id: int, row: dict) -> tuple:
@@ -65,3 +68,40 @@ def test_two_deliveries_and_a_retry_end_like_one(spark, inputs, outputs):
     ]
     with pytest.raises(ValueError, match="already been brought up to 2023-09-10"):
         run(second_dir, 9)
+
+
+def test_a_first_run_reads_the_snapshot_once(spark, inputs, outputs):
+    visits = [(1, "view", "iOS"), (1, "like", None), (2, None, "iOS"), (None, "view", "iOS")]
+    feed = [
+        feed_row(user, f"2023-09-0{day} 10:0{minute}", action, os=os)
+        for day in (1, 5, 7)
+        for minute, (user, action, os) in enumerate(visits)
+    ] * 1000
+    pairs = [(3, 1), (1, 2), (3, None), (None, 2)]
+    messages = [message_row(*pair, f"2023-09-0{day}") for pair in pairs for day in (2, 6)] * 1000
+    lines = [line(1, feed_row(1, "2023-09-05 23:00", age=30)), line(2, feed_row(4, "2023-09-09"))]
+    data_dir = deliver(inputs, feed_actions=feed, message_actions=messages, export_lines=lines)
+    with executed_stages(spark) as stages:
+        result = delivery_to_report(spark, data_dir, output_dir=str(outputs))
+    assert 1 <= sum(stage.rows_scanned for stage in stages) / len(feed + messages) < 1.2
+    assert_matches_sql(result, delivery_sql.RESTATED_KPIS, data_dir)
+    cube = delivery_sql.over_extended_logs(cube_sql.CUBE)
+    assert_matches_sql(cube_table(spark, str(outputs)).read(), cube, data_dir)
+
+
+def test_lines_at_the_edge_of_validity_are_sorted_as_by_the_full_check(spark, inputs):
+    # Made up for the test: most of these fields are damaged on purpose.
+    days = [f"{month:02}-{day:02}" for month in range(14) for day in (0, 1, 28, 29, 30, 31, 32)]
+    times = [f"{year}-{day} 10:00:00" for year in ("0000", "1500", "2024") for day in days]
+    times += [f"2023-09-08 {clock}" for clock in ("23:59:59", "24:00:00", "10:60:00", "10:00:60")]
+    numbers = [sign + "9" * digits for sign in ("", "-", "+") for digits in (0, 9, 10, 18, 19)]
+    fields = [*times, *numbers, r"\N", "N", "1\n", "1\t1", "2023-09-08 10:00:00\n"]
+    good = (feed_row(1, "2023-09-08"), message_row(1, 2, "2023-09-08"))
+    rows = [row | {name: field} for row in good for name in row for field in fields]
+    data_dir = deliver(inputs, export_lines=[line(*numbered) for numbered in enumerate(rows)])
+    lines = read_table(spark, data_dir, EXPORT_LINES)
+    checked = exports.check_lines(lines)
+    assert_same(exports.broken_lines(lines), checked.where("reason IS NOT NULL"))
+    for log in LOGS:
+        passed = exports.lines_of(checked, log).where("reason IS NULL")
+        assert_same(exports.typed_rows(lines, log).select("line_id"), passed.select("line_id"))
