@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.execution import spread_for, stack
+from feedpulse.execution import materialize, spread_for, stack
 from feedpulse.functions.metrics import counted, total, totals
 from feedpulse.functions.segments import dimension_values, known_age
 from feedpulse.functions.times import DAY, midnight
@@ -70,6 +70,10 @@ class Facts(NamedTuple):
         """The feed facts in a few rows per user and day, however busy the user."""
         return self.feed.groupBy(*_PROFILE_DAY).agg(_last_time(), *totals("views", "likes"))
 
+    def materialized(self) -> CondensedFacts:
+        """The same facts, read once for the steps that share them, with the feed summed up."""
+        return CondensedFacts(materialize(self.feed_days()), materialize(self.messages))
+
     def user_days(self) -> DataFrame:
         """Every date and user that a fact is about, as reader, sender or receiver."""
         return stack(self.rows().select(*USER_DAY), _receivers(self.messages)).distinct()
@@ -156,13 +160,17 @@ def cube_of_range(facts: Facts, days: DateRange, profiles: DataFrame) -> DataFra
 
 
 def scattered_user_days(facts: Facts, calendars: DataFrame) -> DataFrame:
-    """``user_days`` for facts that lack the days between: calendars give receivers' profiles."""
-    senders = facts.messages.select(*USER_DAY).distinct()
-    borrowers = _receivers(facts.messages).distinct().join(senders, USER_DAY, "anti")
+    """``user_days`` for facts that lack the days between: calendars give receivers' profiles.
+
+    The facts are read several times, so they should be materialized.
+    """
+    own = facts.rows().select(*USER_DAY, F.lit(True).alias("has_profile"))
+    seen = stack(own, _receivers(facts.messages)).groupBy(*USER_DAY)
+    borrowers = seen.agg(F.max("has_profile").alias("has_profile")).where("has_profile IS NULL")
     # Dated to the start of its day, a lent profile outranks the feed facts of any earlier day.
     day_start = F.timestamp_seconds(F.unix_date("event_date").cast("long") * DAY)
     lenders = profiles_on(calendars, borrowers).withColumn("time", day_start)
-    return user_days(Facts(stack(facts.feed, lenders), facts.messages))
+    return user_days(facts._replace(feed=stack(facts.feed, lenders)))
 
 
 def share_of(wanted: DataFrame, facts: Facts, calendars: DataFrame, sign: int) -> DataFrame:

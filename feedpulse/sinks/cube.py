@@ -41,9 +41,11 @@ def merge_late_facts(
     different are rewritten, which also drops their vanished cells. Merging the same facts again
     writes nothing. Returns the cells that were added or changed.
     """
+    late = late._replace(feed=materialize(late.feed.select(*calendars.USER_DAY).distinct()))
     reached = calendars.receipts_reached(user_calendars, late.feed)
     affected = event_dates(stack(late.rows(), reached))
-    fresh = materialize(cube.cube(cube.scattered_user_days(facts.on(affected), user_calendars)))
+    activity = cube.scattered_user_days(facts.on(affected).materialized(), user_calendars)
+    fresh = materialize(cube.cube(activity))
     changes = materialize(cube.differences(fresh, table.read_partitions(affected)))
     changed = event_dates(changes)
     _log.info("late rows reach %d dates of the cube and change %d", len(affected), len(changed))
@@ -58,13 +60,17 @@ def repair(spark: SparkSession, output_dir: str, logs: Logs, delivery: Delivery)
     The folder's ``user_calendars`` are brought up to date on the way, from the dates with new rows.
     If a merged file has been replaced, every date that still has rows is computed again.
     """
-    facts = cube.Facts.of_logs(*logs.rows)
+    facts, table = cube.Facts.of_logs(*logs.rows), calendar_table(spark, output_dir)
+    is_first = table.versions.latest() is None
+    if is_first:
+        # New calendars take the whole feed by user and day, and the cube can use the same sums.
+        facts = cube.CondensedFacts(materialize(facts.feed_days()), facts.messages)
 
     def additions(stored: DataFrame, *new_rows: DataFrame) -> DataFrame:
-        return _calendar_changes(stored, cube.Facts.of_logs(*new_rows), facts)
+        new = facts if is_first else cube.Facts.of_logs(*new_rows)
+        return _calendar_changes(stored, new, facts)
 
-    table, fold = calendar_table(spark, output_dir), Fold(additions, calendars.merged)
-    with table.catching_up(fold, logs) as (user_calendars, landed):
+    with table.catching_up(Fold(additions, calendars.merged), logs) as (user_calendars, landed):
         late = [delivery.select(log) for log in logs.rows]
         late = cube.Facts.of_logs(*(map(stack, late, landed) if landed else late))
         return merge_late_facts(cube_table(spark, output_dir), late, facts, user_calendars)

@@ -9,6 +9,7 @@ from feedpulse.plans import audience, cube, cube_sql
 from feedpulse.sinks.cube import cube_table
 from tests.builders import at, data_files, deliver, feed_row, message_row
 from tests.compare import assert_matches_sql
+from tests.stages import executed_stages
 
 
 def test_a_day_with_senders_receivers_and_strangers(spark, inputs):
@@ -192,3 +193,28 @@ def test_late_rows_from_broken_clocks_are_merged_like_any_other(spark, inputs, o
     changes = cube.daily_cube_late_repair(spark, data_dir, output_dir=str(outputs))
     assert_matches_sql(changes, cube_sql.REPAIRED_CELLS, data_dir)
     assert_matches_sql(cube_table(spark, str(outputs)).read(), cube_sql.CUBE, data_dir)
+
+
+def test_a_first_repair_sums_up_the_feed_once_odd_rows_and_all(spark, inputs, outputs):
+    late = {"loaded_at": "2023-09-02"}
+    visits = [(1, "view", "iOS"), (1, "like", None), (2, None, "Android"), (None, "view", "iOS")]
+    feed = [
+        feed_row(user, f"2023-08-{day} 10:00", action, os=os)
+        for day in (10, 12)
+        for user, action, os in visits
+    ] * 1000
+    pairs = [(3, 1), (3, 1), (1, 2), (2, 4), (3, 3), (3, None), (None, 2)]
+    messages = [message_row(*pair, f"2023-08-{day}") for pair in pairs for day in (10, 11, 12)]
+    deliver(inputs, feed_actions=feed, message_actions=messages)
+    stragglers = [feed_row(user, "2023-08-10 11:00", age=0, **late) for user in (1, 4, 4, None)]
+    data_dir = deliver(
+        inputs, feed_actions=stragglers, message_actions=[message_row(5, 2, "2023-08-12", **late)]
+    )
+    options = {"output_dir": str(outputs)}
+    cube.daily_cube_backfill(spark, data_dir, known_at=at("2023-09-01"), **options)
+    with executed_stages(spark) as stages:
+        changes = cube.daily_cube_repair(spark, data_dir, since=at("2023-09-01"), **options)
+    # One pass sums up the feed, and one notes the load times of each file.
+    assert sum(stage.rows_scanned for stage in stages) / len(feed) < 2.2
+    assert_matches_sql(changes, cube_sql.REPAIRED_CELLS, data_dir)
+    assert_matches_sql(cube_table(spark, str(outputs)).read(), cube_sql.CUBE, data_dir)
