stream_daily_cube: look up only dates and users seen before

Symptom: The streaming cube shuffled four times as much as it read.
Evidence: On 0.12 GB it wrote 472 MB of shuffle and read 454 MB in 61 stages. Every user-day of a batch went through the calendar lookups, a second sum and a final semi join, even when nothing was stored for its date or user.
Fix: Earlier facts are looked up for filed dates only, and calendars for returning users only. Summed facts are not summed again, and the semi join is gone, as untouched user-days cancel between the two shares.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1071 -> 618 s, shuffle 5.09 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 772 -> 839 MB; at 6 GB of input CPU 4241 -> 2324 s, shuffle 31.53 -> 19.20 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 5.15 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1143 -> 699 s, shuffle 5.27 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 839 -> 873 MB.

@@ -74,6 +74,10 @@ class Facts(NamedTuple):
         """The same facts, read once for the steps that share them, with the feed summed up."""
         return CondensedFacts(materialize(self.feed_days()), materialize(self.messages))
 
+    def users(self) -> DataFrame:
+        """Every user that a fact is about, as reader, sender or receiver."""
+        return stack(self.rows(), _receivers(self.messages)).select("user_id").distinct()
+
     def user_days(self) -> DataFrame:
         """Every date and user that a fact is about, as reader, sender or receiver."""
         return stack(self.rows().select(*USER_DAY), _receivers(self.messages)).distinct()
@@ -173,12 +177,12 @@ def scattered_user_days(facts: Facts, calendars: DataFrame) -> DataFrame:
     return user_days(facts._replace(feed=stack(facts.feed, lenders)))
 
 
-def share_of(wanted: DataFrame, facts: Facts, calendars: DataFrame, sign: int) -> DataFrame:
-    """What some user-days add to the cells, or with ``sign`` -1 take out, given all their facts.
+def share_of(facts: Facts, calendars: DataFrame, sign: int) -> DataFrame:
+    """What the user-days of some facts add to the cells, or with ``sign`` -1 take out.
 
     ``members`` counts a cell's user-days, which tells a cell of zeros from one that has vanished.
     """
-    activity = scattered_user_days(facts, calendars).join(wanted, USER_DAY, "semi")
+    activity = scattered_user_days(facts, calendars)
     signed = {name: sign * F.col(name) for name in MEASURES} | {"members": F.lit(sign)}
     return cube(activity.withColumns(signed), list(signed))
 

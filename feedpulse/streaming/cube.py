@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedpulse.execution import materialize, measured, stack
 from feedpulse.operators import calendars, cube
 from feedpulse.operators.calendars import CALENDAR_SCHEMA, USER_DAY
-from feedpulse.operators.cube import Facts
+from feedpulse.operators.cube import CondensedFacts, Facts
 from feedpulse.sinks.cube import cube_table
 from feedpulse.sinks.tables import Table
 from feedpulse.streaming.runner import Streams
@@ -35,7 +35,7 @@ def keep_cube_current(streams: Streams, feed: DataFrame, messages: DataFrame) ->
         arrived = materialize(cube.compacted(batch))
         if arrived.isEmpty():
             return
-        calendar_changes, cell_changes = _changes(arrived, facts, known)
+        calendar_changes, cell_changes = _changes(arrived, facts, _calendars_of(arrived, known))
         cells = cube.merged_cells(stack(cell_ledger.before(batch_id)[0], cell_changes))
         cells = cell_ledger.commit(batch_id, cells)
         table.replace_partitions(cells.join(cell_changes, "event_date", "left_semi"))
@@ -47,20 +47,40 @@ def keep_cube_current(streams: Streams, feed: DataFrame, messages: DataFrame) ->
     return table
 
 
-def _changes(arrived: DataFrame, facts: Partials, known: Partials) -> tuple[DataFrame, DataFrame]:
-    """What newly arrived facts do to their users' calendars, and to the cells."""
-    new = Facts.of_rows(arrived)
-    own_days = measured(new.user_days())
+def _calendars_of(arrived: DataFrame, known: Partials) -> DataFrame:
+    """The stored calendars of the users that newly arrived facts are about."""
+    stored = known.all()
+    if known.is_empty():
+        return stored
+    users = measured(Facts.of_rows(arrived).users())
     # Calendars are filed in user order, so a batch of few users skips most of each file.
-    least, greatest = own_days.agg(F.min("user_id"), F.max("user_id")).first()
-    in_reach = known.all().where(F.col("user_id").between(least, greatest))
-    before = materialize(calendars.merged(in_reach.join(own_days, "user_id", "left_semi")))
-    same_days = Facts.of_rows(facts.near(arrived)).feed.join(own_days, USER_DAY, "left_semi")
+    least, greatest = users.agg(F.min("user_id"), F.max("user_id")).first()
+    in_reach = stored.where(F.col("user_id").between(least, greatest))
+    return _looked_up(calendars.merged(in_reach.join(users, "user_id", "left_semi")))
+
+
+def _changes(arrived: DataFrame, facts: Partials, before: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What newly arrived facts do to their users' calendars, and to the cells.
+
+    A new date has no earlier facts to look up. A new user needs no calendar to find their profile,
+    as all their facts are at hand.
+    """
+    new = CondensedFacts.of_rows(arrived)
+    own_days = measured(Facts.of_rows(facts.in_filed_parts(arrived)).user_days())
+    same_days = Facts.of_rows(facts.near(own_days)).feed.join(own_days, USER_DAY, "left_semi")
     changes = materialize(calendars.changes(before, stack(same_days, new.feed), new.messages))
-    after = materialize(calendars.merged(stack(before, changes)))
+    of_returning_users = changes.join(before, "user_id", "left_semi")
+    after = _looked_up(calendars.merged(stack(before, of_returning_users)))
 
     touched = measured(stack(own_days, calendars.receipts_reached(after, new.feed)).distinct())
-    earlier = materialize(Facts.of_rows(facts.near(touched)).about(touched).rows())
-    taken = cube.share_of(touched, Facts.of_rows(earlier), before, sign=-1)
-    added = cube.share_of(touched, Facts.of_rows(stack(earlier, arrived)), after, sign=1)
+    earlier = _looked_up(Facts.of_rows(facts.near(touched)).about(touched).rows())
+    # The untouched end of an earlier message comes out the same in both shares, and cancels.
+    taken = cube.share_of(CondensedFacts.of_rows(earlier), before, sign=-1)
+    added = cube.share_of(CondensedFacts.of_rows(stack(earlier, arrived)), after, sign=1)
     return changes, materialize(cube.merged_cells(stack(taken, added)))
+
+
+def _looked_up(rows: DataFrame) -> DataFrame:
+    """``materialize`` rows. If there are none the plan says so, and joins with them are skipped."""
+    rows = materialize(rows)
+    return rows.limit(0) if rows.isEmpty() else rows

@@ -91,6 +91,10 @@ class Partials:
         self._part, self._order, self._merge = part.alias("part"), order, merge
         self._files: dict[str, list] = ledger.committed(range(batch_id))[1].get("files", {})
 
+    def is_empty(self) -> bool:
+        """Whether the earlier micro-batches have filed nothing."""
+        return not self._files
+
     def all(self) -> DataFrame:
         """Every partial total of the earlier micro-batches."""
         return self._read(name for files in self._files.values() for name, _ in files)
@@ -105,6 +109,10 @@ class Partials:
         parts = self._sizes(rows)
         return self._read(name for part in parts for name, _ in self._files.get(part, []))
 
+    def in_filed_parts(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` that fall in a part with partial totals of earlier micro-batches."""
+        return rows.where(self._part.isin([int(part) for part in self._files]))
+
     def commit(self, rows: DataFrame) -> None:
         """File this micro-batch's own partial totals."""
         files, sizes, absorbed = dict(self._files), self._sizes(rows), []

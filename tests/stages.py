@@ -25,11 +25,16 @@ def executed_stages(spark: SparkSession) -> Iterator[list[Stage]]:
         yield found
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    found.extend(stages_of(spark, group))
+
+
+def stages_of(spark: SparkSession, group: str) -> Iterator[Stage]:
+    """The stages of a job group. That of a streaming query goes by the query's run id."""
+    context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     numbers = {number for job in jobs for number in job.stageIds}
     # A long session forgets stages, first of all those that were skipped.
     for stage in map(store.lastStageAttempt, filter(tracker.getStageInfo, numbers)):
-        figures = stage.numCompleteTasks(), stage.inputRecords(), stage.shuffleWriteRecords()
-        found.append(Stage(*figures))
+        yield Stage(stage.numCompleteTasks(), stage.inputRecords(), stage.shuffleWriteRecords())

@@ -28,6 +28,7 @@ from feedpulse.streaming.runner import Streams
 from feedpulse.streaming.stores import Partials
 from tests.builders import RULES, at, deliver, feed_row, message_row, odd_tables, spoil, unit_rows
 from tests.compare import assert_matches_sql, run_sql
+from tests.stages import stages_of
 
 CUTS = [at("1900-01-01"), at("2023-08-01 00:40"), at("2023-09-05 18:00"), at("2200-01-01")]
 
@@ -348,6 +349,42 @@ def test_a_late_profile_empties_the_unknown_cells(spark, inputs, outputs):
     assert after.where("dimensions_value = 'unknown'").count() == 0
 
 
+def test_new_users_on_new_dates_enter_the_cube_in_few_shuffles(spark, inputs, outputs, monkeypatch):
+    runs, wait = [], Streams._wait
+
+    def watched(streams):
+        runs.extend(query.runId for query in streams._queries)
+        wait(streams)
+
+    monkeypatch.setattr(Streams, "_wait", watched)
+    for month, users in [(7, range(50)), (8, range(50, 100))]:
+        visits = [(user, f"2023-0{month}-{day}") for user in users for day in range(10, 30)]
+        feed = [feed_row(user, day) for user, day in visits]
+        messages = [message_row(user, user + 1000, day) for user, day in visits]
+        data_dir = deliver(inputs, feed_actions=feed, message_actions=messages)
+        cube = live.stream_daily_cube(spark, data_dir, output_dir=str(outputs))
+        shuffled = sum(stage.rows_shuffled for stage in stages_of(spark, runs[-1]))
+        assert 1 < shuffled / len(feed + messages) < 8
+    assert_matches_sql(cube, cube_sql.CUBE, inputs)
+
+
+def test_a_late_batch_leaves_the_far_ends_of_its_users_messages_alone(spark, inputs, outputs):
+    day, next_day = "2023-08-10 10:00", "2023-08-11 10:00"
+    feed = [feed_row(2, day, os="reads"), feed_row(3, "2023-08-01", os=None), feed_row(None, day)]
+    pairs = [(1, 2), (1, 2), (1, 3), (1, 4), (1, 5), (1, 1), (6, 2), (1, None), (None, 1)]
+    messages = [message_row(*pair, day) for pair in pairs]
+    messages += [message_row(4, 1, day, os="first"), message_row(4, 6, day, os="last")]
+    deliver(inputs, feed_actions=feed, message_actions=[*messages, message_row(6, 7, day)])
+    live.stream_daily_cube(spark, str(inputs), output_dir=str(outputs))
+
+    # User 7 is known as a receiver only, and user 8 is new.
+    feed = [feed_row(user, "2023-08-05", None, os="late", age=0) for user in (7, 8, 8, None)]
+    messages = [message_row(1, 8, day, os="other"), message_row(8, 3, next_day)] * 2
+    data_dir = deliver(inputs, feed_actions=feed, message_actions=messages)
+    cube = live.stream_daily_cube(spark, data_dir, output_dir=str(outputs))
+    assert_matches_sql(cube, cube_sql.CUBE, inputs)
+
+
 def test_a_running_job_alerts_on_files_that_land_after_its_start(spark, inputs, outputs):
     views = {"10:00": 2, "10:15": 2, "10:30": 40, "11:15": 1}
     feed = [feed_row(1, f"2023-09-07 {hm}") for hm, count in views.items() for _ in range(count)]
