delivery_to_report: work out once what each step needs

Symptom: A run read 3.7 times as many rows as its tables hold.
Evidence: On 0.12 GB it read 39,751,607 rows in 44 scanning stages of 129. Each step selected the unseen rows again, the first build scanned its summaries only to list dates and count rows, and the id range and the calendars' fresh rows were each computed twice.
Fix: Reuse those results. Unseen rows are selected by date and summed once for all steps, the first build needs no date list and counts rows as it writes them, the id range is passed on, and both uses of the fresh calendar rows share one exchange.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1125 -> 1071 s, shuffle 4.32 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 2.63 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4591 -> 4449 s, shuffle 33.21 -> 33.31 GB, spill 3.87 -> 3.87 GB, read 27.97 -> 15.90 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1179 -> 1165 s, shuffle 4.48 -> 4.47 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 2.76 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -31,6 +31,8 @@ def changes(calendars: DataFrame, feed_facts: DataFrame, message_facts: DataFram
     endings = by_day.agg(F.max(by_recency("time")).alias("last"))
     profile = (f"last.{name}" for name in PROFILE)
     fresh = endings.groupBy("user_id", _period(), *profile).agg(F.bit_or(_bit()).alias("ended"))
+    # The join implies this filter. With it on both uses of these rows, they share one scan.
+    fresh = fresh.where(F.col("user_id").isNotNull() & F.col("period").isNotNull())
     days = fresh.groupBy("user_id", "period").agg(F.bit_or("ended").alias("days"))
     outdated = calendars.join(days, ["user_id", "period"]).select(
         "user_id", "period", *PROFILE, F.col("ended").bitwiseAND(F.col("days")).alias("ended")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.execution import output_folder, side_by_side, stack
+from feedpulse.execution import materialize, output_folder, side_by_side, stack
 from feedpulse.functions.metrics import counted, totals
 from feedpulse.functions.segments import ATTRIBUTES
 from feedpulse.functions.times import date_literal, midnight
@@ -27,7 +27,8 @@ from feedpulse.sources.tables import read_logs, read_table
 
 __all__ = ["delivery_to_report"]
 
-_USER_DAY = ("event_date", "user_id", *ATTRIBUTES)
+_KEYS = ("event_date", "user_id", *ATTRIBUTES, "receiver_id")
+_COUNTS = ("actions", "likes", "views", "messages")
 
 
 def delivery_to_report(
@@ -61,12 +62,12 @@ def delivery_to_report(
         raise ValueError(f"{folder} has already been brought up to {max(published)}")
 
     lines = read_table(spark, delivery_dir or data_dir, EXPORT_LINES)
-    loaded = [counted(table.read()) for table in load_lines(lines, LOGS, folder)]
-    in_delivery = id_range(lines)
+    in_delivery, unpublished = id_range(lines), _since(max(published))
+    loaded = [counted(table.read()) for table in load_lines(lines, LOGS, folder, in_delivery)]
     logs = [stack(counted(own), more) for own, more in zip(snapshot, loaded)]
     unseen = [
-        stack(log.where(~_before(max(published))), more.where(in_delivery))
-        for log, more in zip(logs, loaded)
+        stack(counted(own).where(unpublished), more.where(unpublished | in_delivery))
+        for own, more in zip(snapshot, loaded)
     ]
     values = marts.restate(logs, unseen, run_date)
     post_feed_report(logs[0], yesterday(run_date), folder)
@@ -93,12 +94,16 @@ class _Marts:
 
         Gives the logs as summed up by user and day, which holds all that tables and reports need.
         """
-        logs = [
-            self._condensed("feed_days", feed, _USER_DAY, ("actions", "likes", "views")),
-            self._condensed("message_days", messages, (*_USER_DAY, "receiver_id"), ("messages",)),
-        ]
-        self.restate(logs, logs, run_date, CondensedFacts)
-        return logs
+        feed, feed_rows = self._condensed("feed_days", feed)
+        messages, message_rows = self._condensed("message_days", messages)
+        ended = [log.where(_before(run_date)) for log in (feed, messages)]
+        self._publish_kpis(
+            run_date,
+            lambda: self._add_newcomers(feed, messages),
+            lambda: self._build_cube(CondensedFacts.of_logs(*ended), feed_rows + 2 * message_rows),
+            lambda: self.activity.publish(kpis.daily_app_activity(audience.all_events(*ended))),
+        )
+        return [feed, messages]
 
     def published(self) -> dict[date, str]:
         """The latest version of the KPIs for each run date."""
@@ -106,44 +111,47 @@ class _Marts:
         return {date.fromisoformat(notes["run_date"]): version for version, notes in versions}
 
     def restate(
-        self,
-        logs: Sequence[DataFrame],
-        unseen: Sequence[DataFrame],
-        run_date: date,
-        form: type[Facts] = Facts,
+        self, logs: Sequence[DataFrame], unseen: Sequence[DataFrame], run_date: date
     ) -> DataFrame:
         """Cover the dates before ``run_date``, and give their KPIs.
 
         ``unseen`` holds the rows that the tables may lack. It only says what to compute again, so
-        it may repeat rows, and every step can be run twice.
+        it may repeat rows, and every step can be run twice. It is read once for all the steps.
         """
+        unseen = [materialize(_by_user_and_day(log)) for log in unseen]
         ended, late = ([log.where(_before(run_date)) for log in each] for each in (logs, unseen))
-        side_by_side(
-            self.spark,
-            lambda: self.starts.publish(audience.with_newcomers(self.starts.read(), *unseen)),
-            lambda: self._restate_cube(form.of_logs(*ended), form.of_logs(*late)),
+        return self._publish_kpis(
+            run_date,
+            lambda: self._add_newcomers(*unseen),
+            lambda: self._restate_cube(Facts.of_logs(*ended), Facts.of_logs(*late)),
             lambda: self._restate_activity(audience.all_events(*ended), audience.all_events(*late)),
         )
+
+    def _publish_kpis(self, run_date: date, *updates: Callable[[], object]) -> DataFrame:
+        """Update the other tables, and only then store the KPIs, which mark the run date done."""
+        side_by_side(self.spark, *updates)
         version = self.kpis.publish(kpis.app_kpis(self.activity.read(), self.starts.read()))
         self.kpis.versions.annotate(version, {"run_date": run_date.isoformat()})
         return self.kpis.read_version(version)
 
-    def _condensed(
-        self, name: str, log: DataFrame, keys: Sequence[str], counts: Sequence[str]
-    ) -> DataFrame:
-        """Store a log's counts and latest ``time`` per key, in date order for scans to skip by."""
-        rows = counted(log).groupBy(*keys).agg(F.max("time").alias("time"), *totals(*counts))
+    def _condensed(self, name: str, log: DataFrame) -> tuple[DataFrame, int]:
+        """Store a log by user and day, in date order for scans to skip by, and count those rows."""
+        rows, written = _by_user_and_day(log).sortWithinPartitions("event_date"), Observation()
         schema = rows.schema.toNullable().toDDL()
         table = SnapshotTable(self.spark, f"{self.summaries}/{name}", schema)
-        return table.read_version(table.publish(rows.sortWithinPartitions("event_date")))
+        version = table.publish(rows.observe(written, F.count("*").alias("rows")))
+        return table.read_version(version), written.get["rows"]
+
+    def _add_newcomers(self, feed: DataFrame, messages: DataFrame) -> None:
+        self.starts.publish(audience.with_newcomers(self.starts.read(), feed, messages))
+
+    def _build_cube(self, facts: Facts, max_rows: int) -> None:
+        self.calendars.publish(updated_calendars(self.calendars.read(), facts, facts))
+        self.cube.replace_partitions(cube.cube(cube.user_days(facts, max_rows)))
 
     def _restate_cube(self, facts: Facts, late: Facts) -> None:
         self.calendars.publish(updated_calendars(self.calendars.read(), late, facts))
-        if self.published():
-            merge_late_facts(self.cube, late, facts, self.calendars.read())
-        else:
-            max_rows = facts.feed.count() + 2 * facts.messages.count()
-            self.cube.replace_partitions(cube.cube(cube.user_days(facts, max_rows)))
+        merge_late_facts(self.cube, late, facts, self.calendars.read())
 
     def _restate_activity(self, events: DataFrame, late: DataFrame) -> None:
         outdated = event_dates(late)
@@ -152,5 +160,17 @@ class _Marts:
         self.activity.publish(stack(fresh, self.activity.read().where(~is_outdated)))
 
 
+def _by_user_and_day(log: DataFrame) -> DataFrame:
+    """A log's counts and latest ``time`` per date, user, attributes and, for messages, receiver."""
+    rows = counted(log)
+    keys, counts = ([name for name in names if name in rows.columns] for names in (_KEYS, _COUNTS))
+    return rows.groupBy(*keys).agg(F.max("time").alias("time"), *totals(*counts))
+
+
 def _before(day: date) -> Column:
     return F.col("time") < midnight(day)
+
+
+def _since(day: date) -> Column:
+    """The rows from a day on. Scans can skip by the date even where times have no statistics."""
+    return (F.col("event_date") >= date_literal(day)) & ~_before(day)

@@ -82,4 +82,5 @@ def updated_calendars(stored: DataFrame, late: cube.Facts, facts: cube.Facts) ->
 
 
 def _calendar_changes(stored: DataFrame, late: cube.Facts, facts: cube.Facts) -> DataFrame:
-    return calendars.changes(stored, facts.on(event_dates(late.feed)).feed_days(), late.messages)
+    same_dates = facts if late is facts else facts.on(event_dates(late.feed))
+    return calendars.changes(stored, same_dates.feed_days(), late.messages)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.sinks.tables import Table
@@ -16,24 +16,31 @@ def quarantine_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/quarantine", exports.QUARANTINE_SCHEMA, bulky=True)
 
 
-def load_lines(lines: DataFrame, logs: tuple[str, ...], folder: str) -> list[Table]:
+def load_lines(
+    lines: DataFrame, logs: tuple[str, ...], folder: str, in_range: Column | None = None
+) -> list[Table]:
     """Append the good lines to each log's ``exported_<log>``, and all others to the quarantine."""
     spark, loads = lines.sparkSession, []
     for log in logs:
         path, schema = f"{folder}/exported_{log}", exports.typed_schema(log)
         table = Table(spark, path, schema, ["event_date"], bulky=True)
         loads.append((table, exports.typed_rows(lines, log)))
-    append_lines(lines, [*loads, (quarantine_table(spark, folder), exports.broken_lines(lines))])
+    quarantined = (quarantine_table(spark, folder), exports.broken_lines(lines))
+    append_lines(lines, [*loads, quarantined], in_range)
     return [table for table, _ in loads]
 
 
-def append_lines(lines: DataFrame, loads: Sequence[tuple[Table, DataFrame]]) -> None:
+def append_lines(
+    lines: DataFrame, loads: Sequence[tuple[Table, DataFrame]], in_range: Column | None = None
+) -> None:
     """Append to each table its share of a delivery's lines.
 
     A line that is already stored is skipped, so a rerun adds nothing twice. If a stored ``line_id``
-    comes with other content, the delivery is refused before anything is written.
+    comes with other content, the delivery is refused before anything is written. A caller that has
+    the lines' ``id_range`` already saves a scan by passing it as ``in_range``.
     """
-    in_range = exports.id_range(lines)
+    if in_range is None:
+        in_range = exports.id_range(lines)
     for table, rows in loads:
         stored = table.read().where(in_range)
         if stored.isEmpty():

@@ -89,6 +89,31 @@ def test_a_first_run_reads_the_snapshot_once(spark, inputs, outputs):
     assert_matches_sql(cube_table(spark, str(outputs)).read(), cube, data_dir)
 
 
+def test_summaries_that_condense_nothing_are_read_once_per_table(spark, inputs, outputs):
+    days = [f"2023-08-{day}" for day in range(10, 30)]
+    visits = [(user, day) for user in (None, *range(100)) for day in days]
+    feed = [feed_row(user, day) for user, day in visits]
+    messages = [message_row(7, user, day) for user, day in visits]
+    rows = [feed_row(user, "2023-09-09", None, os=None) for user in (1, 1, None, 500)]
+    rows += [message_row(*pair, "2023-09-08") for pair in [(1, 2), (1, 2), (3, None), (None, 4)]]
+    lines = [line(*numbered) for numbered in enumerate(rows)]
+    lines = [(number, log, text.replace("None", r"\N")) for number, log, text in lines]
+    data_dir = deliver(inputs, feed_actions=feed, message_actions=messages, export_lines=lines)
+    with executed_stages(spark) as stages:
+        result = delivery_to_report(spark, data_dir, output_dir=str(outputs))
+    # One pass makes the summaries; first dates, activity, calendars and cube then take one each.
+    assert sum(stage.rows_scanned for stage in stages) / len(feed + messages) < 5.8
+    assert_matches_sql(result, delivery_sql.RESTATED_KPIS, data_dir)
+    cube = delivery_sql.over_extended_logs(cube_sql.CUBE)
+    assert_matches_sql(cube_table(spark, str(outputs)).read(), cube, data_dir)
+
+
+def test_a_delivery_can_extend_a_snapshot_without_rows(spark, inputs, outputs):
+    data_dir = deliver(inputs, export_lines=[line(1, feed_row(1, "2023-09-09"))])
+    result = delivery_to_report(spark, data_dir, output_dir=str(outputs))
+    assert_matches_sql(result, delivery_sql.RESTATED_KPIS, data_dir)
+
+
 def test_lines_at_the_edge_of_validity_are_sorted_as_by_the_full_check(spark, inputs):
     # Made up for the test: most of these fields are damaged on purpose.
     days = [f"{month:02}-{day:02}" for month in range(14) for day in (0, 1, 28, 29, 30, 31, 32)]
