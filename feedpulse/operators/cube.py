daily_cube_late_repair: read each log once

Symptom: A run read 3.3 times as many rows as the two logs hold.
Evidence: On 0.12 GB it read 34,034,582 rows in 13 scanning stages and shuffled 268 MB. The backfill, the calendars, the list of merged files, the late rows and the repaired dates each went back to the raw logs.
Fix: Sum each log once by user and day, keeping late rows apart and noting each file's last load time in the same pass. The backfill and the repair both start from these sums, and the backfill does not group the senders' pairs again.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1025 -> 783 s, shuffle 3.54 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 4.02 -> 1.04 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 3549 -> 3192 s, shuffle 27.24 -> 25.74 GB, spill 0.00 -> 0.00 GB, read 24.06 -> 6.18 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 873 -> 1007 MB; with hot keys, at 1 GB of input CPU 836 -> 777 s, shuffle 3.61 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 1.03 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 739 -> 739 MB.

@@ -70,6 +70,10 @@ class Facts(NamedTuple):
         """The feed facts in a few rows per user and day, however busy the user."""
         return self.feed.groupBy(*_PROFILE_DAY).agg(_last_time(), *totals("views", "likes"))
 
+    def message_ends(self) -> DataFrame:
+        """Each day's conversations, once under the sender's profile and once for the receiver."""
+        return _message_ends(self.messages, by=PROFILE)
+
     def materialized(self) -> CondensedFacts:
         """The same facts, read once for the steps that share them, with the feed summed up."""
         return CondensedFacts(materialize(self.feed_days()), materialize(self.messages))
@@ -97,6 +101,16 @@ class CondensedFacts(Facts):
         return self.feed
 
 
+class CompactedFacts(CondensedFacts):
+    """Facts with exactly one row per date, user, profile and receiver."""
+
+    def message_ends(self) -> DataFrame:
+        """Only the receivers' ends need grouping, as a sender may have had several profiles."""
+        received = super().message_ends().where(F.col("role") == "receiver").drop("time")
+        sent = {"role": F.lit("sender"), "messages_sent": F.col("messages"), "users_sent": F.lit(1)}
+        return stack(self.messages.withColumns(sent), received)
+
+
 def compacted(fact_rows: DataFrame) -> DataFrame:
     """The same facts in one row per date, user, profile and receiver."""
     grouped = fact_rows.groupBy(*_PROFILE_DAY, "receiver_id")
@@ -117,7 +131,7 @@ def user_days(facts: Facts, max_rows: int | None = None) -> DataFrame:
     the days to sort, lets that sort run in small tasks.
     """
     message_days = (
-        _message_ends(facts.messages, by=PROFILE)
+        facts.message_ends()
         .groupBy(*_PROFILE_DAY, "role")
         .agg(_last_time(), *totals(*_MESSAGE_MEASURES))
     )

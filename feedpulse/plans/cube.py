@@ -15,6 +15,7 @@ from feedpulse.operators import cube
 from feedpulse.periods import DateRange, Delivery, yesterday
 from feedpulse.plans import defaults
 from feedpulse.sinks.cube import cube_table, named_cube_table, repair
+from feedpulse.sinks.sums import LogSums
 from feedpulse.sinks.users import latest_profiles, profile_history_table, profile_table
 from feedpulse.sources.tables import Logs, locate_logs, read_logs, read_messages
 
@@ -96,6 +97,7 @@ def daily_cube_load_retried(
 def daily_cube_backfill(
     spark: SparkSession,
     data_dir: str,
+    sums: LogSums | None = None,
     *,
     days: DateRange | None = None,
     known_at: datetime | None = None,
@@ -104,10 +106,13 @@ def daily_cube_backfill(
     """Rebuild the cube for ``days``, or for all history, in one pass; return the stored table.
 
     Each date comes out as its own nightly load would. With ``known_at``, rows loaded from then on
-    are left out.
+    are left out. All history is taken from ``sums``, if the caller has summed up the logs already.
     """
     logs, folder = locate_logs(spark, data_dir), output_folder(spark, output_dir)
-    if days is None:
+    if days is None and sums:
+        known = _facts(sums.split_by(Delivery(since=known_at)), Delivery(until=known_at))
+        cells = cube.cube(cube.user_days(cube.CompactedFacts(*known)))
+    elif days is None:
         cells = cube.cube(cube.user_days(_facts(logs, Delivery(until=known_at))))
     else:
         cells = _cube_of_days(logs, days, folder, known_at)
@@ -137,15 +142,22 @@ def daily_cube_append(
 
 
 def daily_cube_repair(
-    spark: SparkSession, data_dir: str, *, since: datetime, output_dir: str
+    spark: SparkSession,
+    data_dir: str,
+    sums: LogSums | None = None,
+    *,
+    since: datetime,
+    output_dir: str,
 ) -> DataFrame:
     """Merge the rows loaded ``since`` a moment into a stored cube; return the cells that changed.
 
     Afterwards the table equals the cube of all rows. Dates without a change are not rewritten. The
     first repair builds ``user_calendars`` from all history, and later ones read only the dates that
     the new rows reach. They also take every file that has landed since, whatever its load times.
+    With ``sums``, the logs are taken as they were when the caller summed them up.
     """
-    return repair(spark, output_dir, locate_logs(spark, data_dir), Delivery(since=since))
+    logs = sums.source if sums else locate_logs(spark, data_dir)
+    return repair(spark, output_dir, logs, Delivery(since=since), sums)
 
 
 def daily_cube_late_repair(
@@ -160,8 +172,9 @@ def daily_cube_late_repair(
     Returns, with their final values, the added or changed cells of the days before the cut-off.
     """
     folder = output_folder(spark, output_dir)
-    daily_cube_backfill(spark, data_dir, known_at=cutoff, output_dir=folder)
-    changes = daily_cube_repair(spark, data_dir, since=cutoff, output_dir=folder)
+    sums = LogSums.of(locate_logs(spark, data_dir), Delivery(since=cutoff))
+    daily_cube_backfill(spark, data_dir, sums, known_at=cutoff, output_dir=folder)
+    changes = daily_cube_repair(spark, data_dir, sums, since=cutoff, output_dir=folder)
     return changes.where(F.col("event_date") < as_utc(cutoff).date())
 
 

@@ -7,9 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.execution import materialize, stack
+from feedpulse.functions.metrics import counted
 from feedpulse.operators import calendars, cube
 from feedpulse.periods import Delivery
 from feedpulse.sinks.catalog import NamedTable
+from feedpulse.sinks.sums import LogSums
 from feedpulse.sinks.tables import Table, event_dates
 from feedpulse.sinks.users import Fold, calendar_table
 from feedpulse.sources.tables import Logs
@@ -54,25 +56,39 @@ def merge_late_facts(
     return changes.dropna(subset=cube.MEASURES)
 
 
-def repair(spark: SparkSession, output_dir: str, logs: Logs, delivery: Delivery) -> DataFrame:
+def repair(
+    spark: SparkSession,
+    output_dir: str,
+    logs: Logs,
+    delivery: Delivery,
+    sums: LogSums | None = None,
+) -> DataFrame:
     """``merge_late_facts`` for a delivery, and for all files that landed since the last repair.
 
     The folder's ``user_calendars`` are brought up to date on the way, from the dates with new rows.
-    If a merged file has been replaced, every date that still has rows is computed again.
+    If a merged file has been replaced, every date that still has rows is computed again. The logs'
+    ``sums``, if the caller has them, are read in their place.
     """
-    facts, table = cube.Facts.of_logs(*logs.rows), calendar_table(spark, output_dir)
+    table = calendar_table(spark, output_dir)
     is_first = table.versions.latest() is None
-    if is_first:
-        # New calendars take the whole feed by user and day, and the cube can use the same sums.
-        facts = cube.CondensedFacts(materialize(facts.feed_days()), facts.messages)
+    if is_first and not sums:
+        # New calendars take all history by user and day, and the cube can use the same sums.
+        sums = LogSums.of(logs, delivery)
+    if sums:
+        rows, load_times = sums.split_by(delivery).rows, sums.load_times
+        facts = cube.CondensedFacts.of_logs(*rows)
+    else:
+        rows, load_times = logs.rows, []
+        facts = cube.Facts.of_logs(*rows)
 
     def additions(stored: DataFrame, *new_rows: DataFrame) -> DataFrame:
         new = facts if is_first else cube.Facts.of_logs(*new_rows)
         return _calendar_changes(stored, new, facts)
 
-    with table.catching_up(Fold(additions, calendars.merged), logs) as (user_calendars, landed):
-        late = [delivery.select(log) for log in logs.rows]
-        late = cube.Facts.of_logs(*(map(stack, late, landed) if landed else late))
+    fold = Fold(additions, calendars.merged)
+    with table.catching_up(fold, logs, load_times) as (user_calendars, landed):
+        late = [delivery.select(counted(log)) for log in rows]
+        late = cube.Facts.of_logs(*(map(stack, late, map(counted, landed)) if landed else late))
         return merge_late_facts(cube_table(spark, output_dir), late, facts, user_calendars)
 
 

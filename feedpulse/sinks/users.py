@@ -11,7 +11,7 @@ corrected ones, a job starts again from the last version that had not seen them.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
@@ -72,6 +72,13 @@ def latest_profiles(through: date | None = None) -> Fold:
     return Fold(lambda stored, feed: profiles.last_sightings(feed, through), merged)
 
 
+def filed_rows(logs: Logs) -> list[DataFrame]:
+    """Each log's rows with the ``FILE`` columns, which are null if the logs cannot tell them."""
+    if not logs.locations:
+        return [log.withColumns(dict.fromkeys(FILE, F.lit(None))) for log in logs.rows]
+    return list(map(with_file, logs.rows))
+
+
 class _Version(NamedTuple):
     """A version's folder and notes. It has no row loaded after ``last_loaded``.
 
@@ -119,14 +126,17 @@ class UserTable(SnapshotTable):
             return self._read(version)
 
     @contextmanager
-    def catching_up(self, fold: Fold, logs: Logs) -> Iterator[tuple[DataFrame, list[DataFrame]]]:
+    def catching_up(
+        self, fold: Fold, logs: Logs, load_times: Sequence[DataFrame] = ()
+    ) -> Iterator[tuple[DataFrame, list[DataFrame]]]:
         """Gives the summary of all rows, and each log's rows that an existing table lacked, if any.
 
         Those count as merged only once the block has ended well, so a job can act on each of them.
         After a correction all rows are given, as nothing tells which dates the removed ones had.
+        ``load_times``, the last ``loaded_at`` of every file of each log, saves a scan for those.
         """
         start = self._start()
-        with self._merging(start, fold, logs, Delivery()) as (version, unmerged):
+        with self._merging(start, fold, logs, Delivery(), load_times) as (version, unmerged):
             if unmerged and start.folder != f"{self.path}/{version.parent}":
                 unmerged = logs.rows
             yield self._read(version), unmerged if start.folder else []
@@ -150,7 +160,12 @@ class UserTable(SnapshotTable):
 
     @contextmanager
     def _merging(
-        self, start: _Version, fold: Fold, logs: Logs, delivery: Delivery
+        self,
+        start: _Version,
+        fold: Fold,
+        logs: Logs,
+        delivery: Delivery,
+        load_times: Sequence[DataFrame] = (),
     ) -> Iterator[tuple[_Version, list[DataFrame]]]:
         start, delivery, unmerged = self._outstanding(start, logs, delivery)
         if not unmerged:
@@ -161,10 +176,11 @@ class UserTable(SnapshotTable):
         while buckets * MAX_BUCKET_BYTES < size:
             buckets *= 2
         summary = self._folded(start, fold, [delivery.select(log) for log in unmerged], buckets)
+        opened = list(load_times) or unmerged
         _, (files, last_loaded) = side_by_side(
             self.spark,
             lambda: Bucketing("user_id", buckets).write(summary, folder),
-            lambda: self._record(start, self._files_after(start, logs, unmerged, delivery)),
+            lambda: self._record(start, self._files_after(start, logs, opened, delivery)),
         )
         parent = (start.folder or "").rpartition("/")[2]
         version = _Version(folder, buckets, files, last_loaded, start.serves, parent)
@@ -218,10 +234,8 @@ class UserTable(SnapshotTable):
 
     def _unmerged(self, start: _Version, logs: Logs, delivery: Delivery) -> list[DataFrame]:
         """Each log's rows that the table lacks, in the files that the delivery touches, if any."""
-        if not logs.locations:
-            return [log.withColumns(dict.fromkeys(FILE, F.lit(None))) for log in logs.rows]
-        filed = list(map(with_file, logs.rows))
-        if not start.folder:
+        filed = filed_rows(logs)
+        if not (start.folder and logs.locations):
             return filed
         known = self._files_of(start)
         parts = [rows_in(filed, list_files(self.spark, *logs.locations).join(known, FILE, "anti"))]

@@ -4,9 +4,13 @@ from datetime import date, timedelta
 
 import pytest
 
+from feedpulse.functions.times import epoch_micros
 from feedpulse.periods import DateRange, Delivery
 from feedpulse.plans import audience, cube, cube_sql
 from feedpulse.sinks.cube import cube_table
+from feedpulse.sinks.sums import LogSums
+from feedpulse.sinks.users import calendar_table
+from feedpulse.sources.tables import Logs, read_logs
 from tests.builders import at, data_files, deliver, feed_row, message_row
 from tests.compare import assert_matches_sql
 from tests.stages import executed_stages
@@ -218,3 +222,43 @@ def test_a_first_repair_sums_up_the_feed_once_odd_rows_and_all(spark, inputs, ou
     assert sum(stage.rows_scanned for stage in stages) / len(feed) < 2.2
     assert_matches_sql(changes, cube_sql.REPAIRED_CELLS, data_dir)
     assert_matches_sql(cube_table(spark, str(outputs)).read(), cube_sql.CUBE, data_dir)
+
+
+def test_a_backfill_and_its_repair_share_one_pass_over_the_logs(spark, inputs, outputs):
+    visits = [(1, "view", 20), (1, "like", 0), (1, "view", None), (2, None, 20), (None, "view", 20)]
+    pairs = [(3, 1), (1, 2), (2, 4), (3, 3), (3, None), (None, 2)]
+    # The same users and days come on both sides of the cut-off, within one file.
+    loads = ["2023-08-31 23:59:59"] * 500 + ["2023-09-01 00:00:00"] * 500
+    feed = [
+        feed_row(user, "2023-08-10", action, age=age, loaded_at=loaded)
+        for user, action, age in visits
+        for loaded in loads
+    ]
+    messages = [message_row(*pair, "2023-08-11", loaded_at=t) for pair in pairs for t in loads]
+    # No late row reaches this day, so the backfill alone must get it right.
+    messages += [message_row(5, 6, "2023-08-01", age=age) for age in (0, None, 20, 20)]
+    deliver(inputs, feed_actions=feed, message_actions=messages)
+    data_dir = deliver(inputs, feed_actions=[feed_row(None, "2023-09-03")])
+    with executed_stages(spark) as stages:
+        changes = cube.daily_cube_late_repair(spark, data_dir, output_dir=str(outputs))
+    assert 1 <= sum(stage.rows_scanned for stage in stages) / len(feed + messages) < 1.1
+    assert_matches_sql(changes, cube_sql.REPAIRED_CELLS, data_dir)
+    assert_matches_sql(cube_table(spark, str(outputs)).read(), cube_sql.CUBE, data_dir)
+
+    # A file without a single known user counts as merged too.
+    files = calendar_table(spark, str(outputs)).merged_files.read().collect()
+    last_loads = [epoch_micros(at(f"2023-09-0{day}")) for day in (1, 1, 3)]
+    assert sorted(file.last_loaded for file in files) == last_loads
+    assert all(file.file_path and file.pending_from is None for file in files)
+
+
+def test_sums_serve_logs_without_files_and_only_their_own_cutoff(spark, inputs, outputs):
+    feed = [feed_row(2, "2023-08-10", loaded_at="2023-09-02")]
+    data_dir = deliver(inputs, feed_actions=feed, message_actions=[message_row(1, 2, "2023-08-11")])
+    cutoff, options = at("2023-09-01"), {"output_dir": str(outputs)}
+    sums = LogSums.of(Logs(list(read_logs(spark, data_dir)), []), Delivery(since=cutoff))
+    with pytest.raises(ValueError, match="cannot tell the rows"):
+        cube.daily_cube_backfill(spark, data_dir, sums, known_at=at("2023-08-20"), **options)
+    cube.daily_cube_backfill(spark, data_dir, sums, known_at=cutoff, **options)
+    changes = cube.daily_cube_repair(spark, data_dir, sums, since=cutoff, **options)
+    assert_matches_sql(changes, cube_sql.REPAIRED_CELLS, data_dir)
